@@ -1,0 +1,44 @@
+"""An append-only Parquet table with one folder per batch of a stream."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from oddsloom.schemas import LONG, schema_of
+from oddsloom.sources import files
+
+
+@dataclass(frozen=True)
+class BatchLog:
+    """A batch that is written again replaces its own folder, so its rows are there exactly once."""
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the rows of one batch."""
+        rows.select(*self.schema.names).write.mode("overwrite").parquet(self._folder(batch_id))
+
+    def read(self) -> DataFrame:
+        """The rows of all batches."""
+        return self._batches("true")
+
+    def read_before(self, batch_id: int) -> DataFrame:
+        """The rows of the earlier batches, whether or not this one was begun before a stop."""
+        return self._batches(f"batch < {batch_id}")
+
+    def written_in(self, batch_id: int) -> DataFrame:
+        """The rows of one batch."""
+        return self.spark.read.schema(self.schema).parquet(self._folder(batch_id))
+
+    def _batches(self, condition: str) -> DataFrame:
+        files.make_folder(self.spark, self.path)
+        reader = self.spark.read.schema(StructType([*self.schema, *schema_of(batch=LONG)]))
+        return reader.parquet(self.path).where(condition).drop("batch")
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.path}/batch={batch_id}"
