@@ -132,7 +132,7 @@ def stages_of(dump: Dump, options: LoadOptions = DEFAULT_OPTIONS) -> Stages:
     return Stages(spark).depending_on(listing, options)
 
 
-def account_for_records(dump: Dump, tables: Tables) -> DataFrame:
+def account_for_records(dump: Dump, tables: Tables, kinds: Sequence[str] = KINDS) -> DataFrame:
     """Per kind: the dump's files, and how many of its records were written, skipped and rejected."""
 
     def account(kind: str) -> DataFrame:
@@ -158,4 +158,4 @@ def account_for_records(dump: Dump, tables: Tables) -> DataFrame:
             )
         )
 
-    return reduce(DataFrame.unionByName, map(account, KINDS))
+    return reduce(DataFrame.unionByName, map(account, kinds))

@@ -116,11 +116,13 @@ def _is_refused(column: StructField, record_type: RecordType) -> str:
     if column.dataType == schemas.TAGS:
         only_strings = f"schema_of_variant({raw}) IN ('ARRAY<STRING>', 'ARRAY<VOID>')"
         return f"{prefix_is(prefix, 'array')} AND NOT {only_strings}"
+    # The double 2^63 is one too large, but Spark rounds it down instead of refusing it.
+    in_range = f"{name} IS NOT NULL AND ({name} < {2**63 - 1}L OR schema_of_variant({raw}) <> 'DOUBLE')"
     fits = {
         schemas.TEXT: prefix_is(prefix, "string"),
         schemas.FLAG: prefix_is(prefix, "boolean"),
         schemas.DOUBLE: f"{prefix_is(prefix, 'number')} AND {finite}",
-        schemas.LONG: f"{prefix_is(prefix, 'number')} AND {name} IS NOT NULL",
+        schemas.LONG: f"{prefix_is(prefix, 'number')} AND {in_range}",
     }[column.dataType]
     return f"NOT ({prefix_is(prefix, 'null')} OR {fits})"
 

@@ -156,11 +156,16 @@ def _residual_shape(residuals: DataFrame, order_by: str, n: int) -> dict[str, fl
         "durbin_watson": durbin_watson,
     }
     if n >= _MIN_ROWS_FOR_OMNIBUS:
-        omnibus = _skew_score(skew, n) ** 2 + _kurtosis_score(excess + 3, n) ** 2
-        figures |= {"omnibus": omnibus, "omnibus_p_value": chi_squared_tail(omnibus, 2)}
+        statistic = omnibus(skew, excess + 3, n)
+        figures |= {"omnibus": statistic, "omnibus_p_value": chi_squared_tail(statistic, 2)}
     return figures
 
 
+def omnibus(skew: float, kurtosis: float, n: int) -> float:
+    """The K-squared test of normality: chi-squared on 2 degrees of freedom for a normal sample."""
+    return _skew_score(skew, n) ** 2 + _kurtosis_score(kurtosis, n) ** 2
+
+
 def _skew_score(skew: float, n: int) -> float:
     """Sample skewness as a standard normal score, after D'Agostino (1970)."""
     standardised = skew * math.sqrt((n + 1) * (n + 3) / (6 * (n - 2)))

@@ -216,7 +216,7 @@ class _Search:
         self.result: LogitFit | None = None
         self._counts = (0, 0)
         self._best = -math.inf
-        self._gram_root: np.ndarray | None = None
+        self._gram: np.ndarray | None = None
 
     def without_maximum(self) -> LogitFit:
         """The result for no rows, collinear predictors or separated classes."""
@@ -235,34 +235,30 @@ class _Search:
 
         size = len(self.point)
         information = symmetric_matrix(sums.information, width)[:size, :size]
-        if _separates(sums) or self._is_flat(information):
+        covariance = _inverse(information)
+        if covariance is None or _separates(sums):
             self.result = self.without_maximum()
             return
-        covariance = np.linalg.inv(information)
+        if self._gram is None:
+            # The search starts at zero, where the information is a quarter of X'X.
+            self._gram = 4 * information
         self._best = sums.log_likelihood
         self.step = covariance @ sums.gradient[:size]
         self.point = self.point + self.step
-        if np.linalg.norm(self._gram_root.T @ self.step) < _SETTLED:
+        if self.step @ self._gram @ self.step < _SETTLED**2:
             estimates = tuple(self.point.tolist()), tuple(np.sqrt(np.diag(covariance)).tolist())
             self.result = LogitFit(self.predictors, *self._counts, *estimates, sums.log_likelihood)
 
-    def _is_flat(self, information: np.ndarray) -> bool:
-        """Whether the likelihood has no curvature in some direction.
 
-        At the start the information is a quarter of X'X, and this means collinearity. Later it is
-        measured against X'X, and means that the coefficients are running off to infinity.
-        """
-        if self._gram_root is None:
-            scale = np.sqrt(np.diag(information))
-            if not scale.all() or _least_eigenvalue(information / np.outer(scale, scale)) < _NEGLIGIBLE:
-                return True
-            self._gram_root = np.linalg.cholesky(4 * information)
-        whiten = np.linalg.inv(self._gram_root)
-        return _least_eigenvalue(whiten @ information @ whiten.T) < _NEGLIGIBLE
-
-
-def _least_eigenvalue(matrix: np.ndarray) -> float:
-    return np.linalg.eigvalsh(matrix)[0]
+def _inverse(information: np.ndarray) -> np.ndarray | None:
+    """None if the likelihood is flat in some direction, by collinearity or on the way to infinity."""
+    scale = np.sqrt(np.diag(information))
+    if not scale.all():
+        return None
+    scales = np.outer(scale, scale)
+    if np.linalg.eigvalsh(information / scales)[0] < _NEGLIGIBLE:
+        return None
+    return np.linalg.inv(information / scales) / scales
 
 
 def _separates(sums: Row) -> bool:

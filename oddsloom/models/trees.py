@@ -111,6 +111,7 @@ def train_boosted_regressor(
     predictors: Sequence[str],
     seed: int = 42,
     num_trees: int = BOOSTED_TREES,
+    depth: int = BOOSTED_DEPTH,
 ) -> TreeModel:
     """Gradient-boosted regression trees with squared loss.
 
@@ -119,7 +120,7 @@ def train_boosted_regressor(
     """
     learner = GBTRegressor(
         maxIter=num_trees,
-        maxDepth=BOOSTED_DEPTH,
+        maxDepth=depth,
         # MLlib fits each tree to twice the residual, so half the step adds the intended share.
         stepSize=LEARNING_RATE / 2,
         lossType="squared",

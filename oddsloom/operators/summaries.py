@@ -31,14 +31,19 @@ def long_form(
 
 
 def numeric_values(rows: DataFrame) -> DataFrame:
-    """All numbers and timestamps of a table in long form, the timestamps as epoch milliseconds."""
+    """All numbers and timestamps of a table in long form, the timestamps as epoch milliseconds.
+
+    Every column also gets one null value, so that it is still listed if the table is empty.
+    """
     cells = []
     for field in rows.schema:
         is_time = isinstance(field.dataType, TimestampType)
         if is_time or isinstance(field.dataType, NumericType):
             number = f"unix_millis({field.name})" if is_time else field.name
             cells.append(f"'{field.name}', {is_time}, CAST({number} AS DOUBLE)")
-    return rows.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (feature, is_time, value)")
+    blank_row = rows.sparkSession.range(0, 1, numPartitions=1).select()
+    padded = rows.unionByName(blank_row, allowMissingColumns=True)
+    return padded.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (feature, is_time, value)")
 
 
 def describe(values: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -226,6 +226,8 @@ def _structure(marks: np.ndarray, in_string: bool) -> tuple[np.ndarray, np.ndarr
 
 def _scan(body: bytes) -> list[_Scan]:
     """The scans of a segment that starts outside a string, inside one, and after a backslash."""
+    if not body:
+        return [_Scan(state, 0) for state in (_OUTSIDE, _IN_STRING, _AFTER_BACKSLASH)]
     text = np.frombuffer(body, np.uint8)
 
     def scan(positions: np.ndarray, mid_escape: bool, in_string: bool) -> _Scan:
