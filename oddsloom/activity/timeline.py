@@ -93,6 +93,7 @@ def pace(bets: DataFrame) -> DataFrame:
         pauses.select("*", *named(pause=f"coalesce(gap, {across_blocks})"))
         # The first bet of an instant follows that pause, and the others follow at once.
         .selectExpr("*", "stack(2, pause, instants, 0L, bets - instants) AS (waited, weight)")
+        .where("weight > 0")
         .groupBy("userId")
         .agg(
             *named(

@@ -9,6 +9,7 @@ from oddsloom.functions.markets import IS_DATED_BET
 from oddsloom.functions.times import period_no, whole_days
 from oddsloom.operators.joins import with_market
 from oddsloom.operators.running import EARLIER_ROWS, over
+from oddsloom.sources.scratch import materialize
 from oddsloom.study import DEFAULT_STUDY, Study
 
 
@@ -38,7 +39,8 @@ def user_anchors(bets: DataFrame, contracts: DataFrame, study: Study = DEFAULT_S
     streak that ends there.
 
     The window runs over one row per user and day, not over bets, so a very busy account is no
-    heavier than a daily visitor.
+    heavier than a daily visitor. The result is stored, because joining it back to all events can
+    only avoid shuffling them if its size is known.
     """
     flagged = with_market(bets.where(IS_DATED_BET), contracts, "true AS known", how="left")
     periods = flagged.groupBy(
@@ -65,9 +67,6 @@ def user_anchors(bets: DataFrame, contracts: DataFrame, study: Study = DEFAULT_S
         )
     )
     in_cohort = study.in_cohort(study.days_since("first_time"), study.days_since("last_time"))
-    return users.where(f"{in_cohort} AND anchor IS NOT NULL").select(
-        "userId",
-        "first_time",
-        "anchor",
-        *named(dailyStreak=f"CAST({whole_days('anchor - streak_start')} AS DOUBLE)"),
-    )
+    streak = f"CAST({whole_days('anchor - streak_start')} AS DOUBLE)"
+    anchored = users.where(f"{in_cohort} AND anchor IS NOT NULL")
+    return materialize(anchored.select("userId", "first_time", "anchor", *named(dailyStreak=streak)))

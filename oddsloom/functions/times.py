@@ -32,8 +32,8 @@ def whole_days(duration: str) -> str:
 
 
 def date_of_day(day_no: str) -> str:
-    """The DATE of a UTC day number."""
-    return f"date_from_unix_date(CAST({day_no} AS INT))"
+    """The DATE of a UTC day number; null for one beyond the range of dates."""
+    return f"date_from_unix_date(try_cast({day_no} AS INT))"
 
 
 def utc_date(time: str) -> str:

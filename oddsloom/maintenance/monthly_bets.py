@@ -19,7 +19,8 @@ HISTORY = "history"
 
 _FOLDERS = schemas.schema_of(bet_month=schemas.TEXT, delivery=schemas.TEXT)
 _OPTIONAL = StructType([*schemas.OPTIONAL_BET_COLUMNS, *schemas.schema_of(id=schemas.TEXT)])
-_BET_MONTH = f"coalesce(date_format({utc_date('createdTime')}, 'yyyy-MM'), 'unknown')"
+_BET_DATE = utc_date("createdTime")
+_BET_MONTH = f"coalesce(left(string({_BET_DATE}), length(string({_BET_DATE})) - length('-dd')), 'unknown')"
 
 
 @dataclass(frozen=True)

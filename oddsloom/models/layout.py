@@ -8,17 +8,17 @@ from pyspark.sql import DataFrame
 
 from oddsloom.sources.scratch import materialize
 
-ROWS_PER_TASK = 20_000
-MAX_TASKS = 4_096
 
-
-def repeatable_layout(rows: DataFrame, *key: str) -> tuple[DataFrame, int]:
+def repeatable_layout(rows: DataFrame, *key: str, rows_for_one_task: int = 5_000) -> tuple[DataFrame, int]:
     """``rows`` in partitions and an order that depend only on their unique ``key``, and their count.
 
     MLlib draws its random numbers per partition and row position. A seed alone therefore gives
     another model whenever the files, the cluster size or a retried shuffle order rows differently.
+
+    Each task of a learner sends statistics of a fixed size, so tasks and their rows both grow with
+    the square root of the count.
     """
     stored = materialize(rows)
     count = stored.count()
-    tasks = min(max(math.ceil(count / ROWS_PER_TASK), 1), MAX_TASKS)
+    tasks = max(math.ceil(math.sqrt(count / rows_for_one_task)), 1)
     return stored.repartition(tasks, *key).sortWithinPartitions(*key), count

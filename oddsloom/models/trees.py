@@ -75,10 +75,9 @@ def _training_users(users: DataFrame, target: str, predictors: Sequence[str]) ->
     )
 
 
-def _fit(
-    learner: JavaEstimator, rows: DataFrame, key: Sequence[str], predictors: Sequence[str]
-) -> JavaModel | None:
-    rows, count = repeatable_layout(rows, *key)
+def _fit_forest(learner: JavaEstimator, users: DataFrame, predictors: Sequence[str]) -> JavaModel | None:
+    # Every row feeds all trees in each pass, so few rows already keep a task busy.
+    rows, count = repeatable_layout(users, "userId", rows_for_one_task=300)
     return learner.fit(_with_features(rows, predictors)) if count else None
 
 
@@ -90,7 +89,7 @@ def train_forest_regressor(
         numTrees=FOREST_TREES, maxDepth=FOREST_DEPTH, featureSubsetStrategy="all", seed=seed
     )
     training = _training_users(users, target, predictors)
-    return TreeModel(target, predictors, _fit(learner, training, ["userId"], predictors))
+    return TreeModel(target, predictors, _fit_forest(learner, training, predictors))
 
 
 def train_forest_classifier(
@@ -102,7 +101,7 @@ def train_forest_classifier(
     )
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
     training = _training_users(users, target, predictors).withMetadata("label", two_classes)
-    return TreeClassifier(target, predictors, _fit(learner, training, ["userId"], predictors))
+    return TreeClassifier(target, predictors, _fit_forest(learner, training, predictors))
 
 
 def train_boosted_regressor(
@@ -132,4 +131,5 @@ def train_boosted_regressor(
         .groupBy(*predictors)
         .agg(*named(label="avg(label)", weight="count(*)"))
     )
-    return TreeModel(target, predictors, _fit(learner, patterns, predictors, predictors))
+    rows, count = repeatable_layout(patterns, *predictors)
+    return TreeModel(target, predictors, learner.fit(_with_features(rows, predictors)) if count else None)

@@ -48,28 +48,30 @@ def with_preceding(
     blocks = materialize(
         rows.repartitionByRange(*keys, *order).select("*", *named(_block="spark_partition_id()"))
     )
-    last_block = blocks.selectExpr("coalesce(max(_block), 0)").first()[0]
+    # Every block was written by a task of its own, so there is at least one file for each.
+    num_blocks = max(len(blocks.inputFiles()), 1)
 
-    local = ["_block", *keys]
+    local = [*keys, "_block"]
     earlier = over(local, order, EARLIER_ROWS)
-    columns = {
-        **{
-            name: f"coalesce(_carried_{name}, 0) + coalesce(sum({sql}) {earlier}, 0)"
-            for name, sql in sums.items()
-        },
-        **{name: f"greatest(_carried_{name}, max({sql}) {earlier})" for name, sql in maxima.items()},
-        **{
-            name: f"coalesce(_carried_{name}, sum({sql}) {over(local)})"
-            for name, sql in totals.items()
-        },
-    }
+    within_blocks = (
+        blocks.repartitionById(num_blocks, "_block")
+        .sortWithinPartitions(*local, *order)
+        .select(
+            "*",
+            *named({name: f"coalesce(sum({sql}) {earlier}, 0)" for name, sql in sums.items()}),
+            *named({name: f"max({sql}) {earlier}" for name, sql in maxima.items()}),
+            *named({name: f"sum({sql}) {over(local)}" for name, sql in totals.items()}),
+        )
+    )
+    if num_blocks == 1:
+        return within_blocks.drop("_block")
     # Only a block's first and last group can reach into another block: two rows per block at most.
     carried = F.broadcast(_carried_between_blocks(blocks, keys, sums, maxima, totals))
-    return (
-        blocks.join(carried, local, "left")
-        .repartitionById(last_block + 1, "_block")
-        .sortWithinPartitions(*local, *order)
-        .select(*rows.columns, *named(columns))
+    return within_blocks.join(carried, local, "left").select(
+        *rows.columns,
+        *named({name: f"coalesce(_carried_{name}, 0) + {name}" for name in sums}),
+        *named({name: f"greatest(_carried_{name}, {name})" for name in maxima}),
+        *named({name: f"coalesce(_carried_{name}, {name})" for name in totals}),
     )
 
 

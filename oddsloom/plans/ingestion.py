@@ -21,23 +21,27 @@ from oddsloom.ingest.records import judge, left_out
 from oddsloom.ingest.text import extract_text
 from oddsloom.sources.json_array import checked, dump_of_chunks, split_elements
 from oddsloom.sources.ndjson import read_ndjson, write_ndjson
-from oddsloom.sources.scratch import output_folder
+from oddsloom.sources.scratch import materialize, output_folder
 from oddsloom.sources.tables import KINDS, Tables, write_table
 
 
 def json_array_to_ndjson(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the dump's JSON arrays as one folder of NDJSON per kind, and list their elements."""
     elements = checked(split_elements(dump_of_chunks(Tables(spark, data_dir).dump_chunks)))
-    write_ndjson(elements, f"{output_folder(spark, out_dir)}/ndjson", "kind")
-    return elements.select(
-        "file_name",
-        "element_no",
-        *named(
-            record_id=string_member("record", "id"),
-            num_keys="array_size(map_keys(try_cast(record AS MAP<STRING, VARIANT>)))",
-        ),
-        "line",
+    listing = materialize(
+        elements.select(
+            "kind",
+            "file_name",
+            "element_no",
+            *named(
+                record_id=string_member("record", "id"),
+                num_keys="array_size(map_keys(try_cast(record AS MAP<STRING, VARIANT>)))",
+            ),
+            "line",
+        )
     )
+    write_ndjson(listing, f"{output_folder(spark, out_dir)}/ndjson", "kind")
+    return listing.drop("kind")
 
 
 def _load_export(

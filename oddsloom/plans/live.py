@@ -12,7 +12,7 @@ from oddsloom.sources.tables import Tables
 from oddsloom.streaming.comments import CommentLinks, bets_and_comments
 from oddsloom.streaming.exports import DistinctBets, LoadedBets
 from oddsloom.streaming.markets import HourlyVolume, PositionProfits
-from oddsloom.streaming.replay import by_shard, in_any_order, replay
+from oddsloom.streaming.replay import Feed, by_shard, in_any_order, replay
 from oddsloom.streaming.users import InactivityAlerts, Streaks, UserActivity
 from oddsloom.study import DEFAULT_STUDY, Study
 
@@ -41,7 +41,12 @@ def stream_market_hourly_volume(
 ) -> DataFrame:
     """Keep hourly trading totals per market current while bets stream in."""
     table = HourlyVolume(spark, f"{output_folder(spark, out_dir)}/hourly_volume")
-    return replay(table, [in_any_order(Tables(spark, data_dir).bets)])
+    bets = Tables(spark, data_dir).bets.select("contractId", "createdTime", "amount", "isRedemption")
+    return replay(table, [in_any_order(bets)])
+
+
+def _bet_times(spark: SparkSession, data_dir: str) -> Feed:
+    return in_any_order(Tables(spark, data_dir).bets.select("userId", "createdTime"))
 
 
 def stream_user_activity(
@@ -49,7 +54,7 @@ def stream_user_activity(
 ) -> DataFrame:
     """Keep each user's main churn predictors current while bets stream in."""
     table = UserActivity(spark, f"{output_folder(spark, out_dir)}/user_activity", study)
-    return replay(table, [in_any_order(Tables(spark, data_dir).bets)])
+    return replay(table, [_bet_times(spark, data_dir)])
 
 
 def stream_streaks(
@@ -57,7 +62,7 @@ def stream_streaks(
 ) -> DataFrame:
     """Track betting streaks live, joining two when a late bet closes the gap between them."""
     table = Streaks(spark, f"{output_folder(spark, out_dir)}/streaks", study)
-    return replay(table, [in_any_order(Tables(spark, data_dir).bets)])
+    return replay(table, [_bet_times(spark, data_dir)])
 
 
 def stream_inactivity_alerts(
@@ -65,7 +70,7 @@ def stream_inactivity_alerts(
 ) -> DataFrame:
     """Raise an alert when a user has become inactive, and close it if they return."""
     table = InactivityAlerts(spark, f"{output_folder(spark, out_dir)}/inactivity_alerts", study)
-    return replay(table, [in_any_order(Tables(spark, data_dir).bets)])
+    return replay(table, [_bet_times(spark, data_dir)])
 
 
 def stream_comments_after_bets(
@@ -74,4 +79,5 @@ def stream_comments_after_bets(
     """Link each live comment to its author's bets on that market in the hour before."""
     tables = Tables(spark, data_dir)
     table = CommentLinks(spark, f"{output_folder(spark, out_dir)}/comment_links")
-    return replay(table, [in_any_order(tables.bets), in_any_order(tables.comments)], bets_and_comments)
+    bets = tables.bets.select("userId", "contractId", "createdTime", "amount")
+    return replay(table, [in_any_order(bets), in_any_order(tables.comments)], bets_and_comments)

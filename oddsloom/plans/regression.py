@@ -85,13 +85,18 @@ def extended_logit(spark: SparkSession, data_dir: str, study: Study = DEFAULT_ST
     history = Tables(spark, data_dir).history
     bets, contracts, window = history.bets, history.contracts, max(study.windows)
     cohort = Frame.of_counts(history, study).cohort
-    profiles = materialize(tag_profiles(bets, contracts, cohort, window))
-    users = (
-        with_realised_profit(cohort, bets, contracts)
-        .join(profiles.select("userId", "tag_entropy"), "userId")
-        .join(tag_supply(profiles, contracts, window).select("userId", "num_open"), "userId", "left")
-        .join(recent_resolutions(bets, contracts, cohort, window), "userId")
-    )
+
+    def topics() -> DataFrame:
+        profiles = materialize(tag_profiles(bets, contracts, cohort, window))
+        supply = tag_supply(profiles, contracts, window).select("userId", "num_open")
+        return profiles.select("userId", "tag_entropy").join(supply, "userId", "left")
+
+    def outcomes() -> DataFrame:
+        resolutions = recent_resolutions(bets, contracts, cohort, window)
+        return materialize(with_realised_profit(cohort, bets, contracts).join(resolutions, "userId"))
+
+    by_topic, by_outcome = concurrently(spark, topics, outcomes)
+    users = by_outcome.join(by_topic, "userId")
     fit = logistic.fit_logit(users.select(LABEL, *named(EXTENDED_TERMS)), LABEL, list(EXTENDED_TERMS))
     return small_table(spark, fit.coefficient_rows(), logistic.COEFFICIENT_COLUMNS).drop("ci_low", "ci_high")
 

@@ -43,8 +43,7 @@ _OUTSIDE, _IN_STRING, _AFTER_BACKSLASH = range(3)
 _QUOTE, _BACKSLASH, _COMMA = b'"\\,'
 _NESTING = np.zeros(256, np.int8)
 _NESTING[list(b"[{")], _NESTING[list(b"]}")] = 1, -1
-_IS_MARK = _NESTING != 0
-_IS_MARK[[_QUOTE, _COMMA]] = True
+_IS_MARK = bytes(code in b'"[]{},' for code in range(256))
 
 _SEGMENT = ["kind", "file_name", "segment_no"]
 _SEGMENT_COLUMNS = "kind string, file_name string, segment_no bigint"
@@ -206,10 +205,10 @@ class _Scan(NamedTuple):
     last_comma: int = 0
 
 
-def _marks(text: np.ndarray) -> tuple[np.ndarray, bool]:
+def _marks(body: bytes) -> tuple[np.ndarray, bool]:
     """Where the unescaped quotes, brackets and commas are, and whether the text ends mid-escape."""
-    is_mark = np.append(_IS_MARK[text], True)
-    slashes = np.flatnonzero(text == _BACKSLASH)
+    is_mark = np.append(np.frombuffer(body.translate(_IS_MARK), bool), True)
+    slashes = np.flatnonzero(np.frombuffer(body, np.uint8) == _BACKSLASH)
     starts_run = np.diff(slashes, prepend=-2) > 1
     run_start = np.maximum.accumulate(np.where(starts_run, slashes, 0))
     is_mark[slashes[(slashes - run_start) % 2 == 0] + 1] = False
@@ -219,7 +218,7 @@ def _marks(text: np.ndarray) -> tuple[np.ndarray, bool]:
 def _structure(marks: np.ndarray, in_string: bool) -> tuple[np.ndarray, np.ndarray, int, bool]:
     """Which of the bytes ``marks`` are true commas, their depths, and the depth and state at the end."""
     inside = np.logical_xor.accumulate(np.append(in_string, marks == _QUOTE))
-    depths = np.cumsum(np.append(0, np.where(inside[1:], 0, _NESTING[marks])))
+    depths = np.cumsum(np.append(0, _NESTING.take(marks) * ~inside[1:]))
     commas = np.flatnonzero((marks == _COMMA) & ~inside[1:])
     return commas, depths[commas], int(depths[-1]), bool(inside[-1])
 
@@ -238,11 +237,11 @@ def _scan(body: bytes) -> list[_Scan]:
         found = positions[commas[depths == depths.min()]]
         return _Scan(end_state, depth_change, depths.min(), len(found), found[0], found[-1])
 
-    marks = _marks(text)
+    marks = _marks(body)
     outside, inside = scan(*marks, False), scan(*marks, True)
     if body[:1] not in (b'"', b"\\"):
         return [outside, inside, inside]
-    positions, mid_escape = _marks(text[1:])
+    positions, mid_escape = _marks(body[1:])
     return [outside, inside, scan(positions + 1, mid_escape, True)]
 
 
@@ -295,7 +294,7 @@ def _inner_elements(read: Reader, batches: Iterator[pa.RecordBatch]) -> Iterator
             continue
         body = read(segment, segment["first_comma"], segment["last_comma"] + 1)
         text = np.frombuffer(body, np.uint8)
-        positions, _ = _marks(text)
+        positions, _ = _marks(body)
         commas, depths, _, _ = _structure(text[positions], in_string=False)
         cuts = positions[commas[depths == 0]]
         count = len(cuts) - 1

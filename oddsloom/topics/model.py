@@ -20,7 +20,11 @@ from oddsloom.topics.tags import market_tags
 # their own, and all others share a few by hash.
 OWN_TERMS = 50_000
 SHARED_TERMS = 4_096
-PASSES = 20
+
+# Online learning updates the topics this many times. Each update reads a random batch of this many
+# markets, or of a tenth of them if that is more.
+UPDATES = 20
+BATCH_MARKETS = 5_000
 
 _MIXTURE_COLUMNS = "id string, num_tags int, topic int, weights array<double>"
 _TAG_WEIGHT_COLUMNS = "topic int, tag string, weight double"
@@ -46,6 +50,7 @@ def learn_topics(
         .groupBy("id", "num_tags")
         .agg(*named(terms="collect_list(term)")),
         "id",
+        rows_for_one_task=500,
     )
     if not num_documents:
         return Topics(*(small_table(spark, [], ddl) for ddl in (_MIXTURE_COLUMNS, _TAG_WEIGHT_COLUMNS)))
@@ -57,8 +62,8 @@ def learn_topics(
     model = LDA(
         k=num_topics,
         seed=seed,
-        maxIter=PASSES,
-        subsamplingRate=1.0,
+        maxIter=UPDATES,
+        subsamplingRate=min(max(BATCH_MARKETS / num_documents, 0.1), 1.0),
         learningOffset=1.0,
         optimizeDocConcentration=False,
     ).fit(vectors)
