@@ -75,7 +75,7 @@ class Frame:
 
     @cached_property
     def cohort(self) -> DataFrame:
-        """The labelled users who are in the cohort when judged by their anchor."""
+        """The labelled users who are in the cohort also by their anchor."""
         return self.joined.where(self.study.in_cohort()).select(
             "*",
             *named(

@@ -84,7 +84,12 @@ def _dump_paths(args: argparse.Namespace) -> dict[str, str]:
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     job = JOBS[args.job]
     takes = inspect.signature(job).parameters
-    offered = {"out_dir": args.out, "study": Study(args.as_of), "options": _options(args), "strict": args.strict}
+    offered = {
+        "out_dir": args.out,
+        "study": Study(args.as_of),
+        "options": _options(args),
+        "strict": args.strict,
+    }
     result = job(spark, args.data, **{name: value for name, value in offered.items() if name in takes})
     if args.out and "out_dir" not in takes:
         return write_table(result, Tables(spark, args.out).path(args.job))

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
 from oddsloom.functions.expressions import named
-from oddsloom.ingest.records import NOT_TRADABLE, RECORD_TYPES, accepted, judge, left_out
+from oddsloom.ingest.records import NOT_TRADABLE, RECORD_TYPES, left_out, validate
 from oddsloom.schemas import with_integer_money
 from oddsloom.session import concurrently
 from oddsloom.sources import files
@@ -44,30 +45,24 @@ def quarantine_path(out_dir: str, kind: str) -> str:
     return f"{out_dir}/quarantine/{kind}"
 
 
-def sort_lines(
-    lines: DataFrame,
-    kind: str,
-    keep: Callable[[DataFrame], object],
-    quarantine: Callable[[DataFrame], object],
-    extra: Sequence[str] = (),
-) -> None:
-    """Parse ``lines`` once; give the left-out ones to ``quarantine``, then the others to ``keep``.
-
-    ``extra`` is SQL for further columns of accepted lines, over the input and its parsed ``record``.
-    The text of accepted lines is dropped before the result is held for the two readers.
+@contextmanager
+def sorted_lines(lines: DataFrame, kind: str, *extra: str) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The accepted rows and the left-out lines, for a ``with`` block that parses ``lines`` once.
+
+    ``extra`` is SQL for further columns of accepted rows, over the input and its parsed ``record``.
+    The text of accepted lines is dropped before the result is held for its two readers.
     """
-    judged = judge(lines, kind)
-    good, bad = accepted(judged, kind, *extra), left_out(judged, kind)
-    columns = [*extra, *RECORD_TYPES[kind].schema.names]
-    sides = judged.select(
+    validated = validate(lines, kind)
+    typed = ", ".join([*extra, *RECORD_TYPES[kind].schema.names])
+    verdict = ", ".join(left_out(validated, kind).columns)
+    sides = validated.select(
         *named(
-            good=f"IF(reason IS NULL, struct({', '.join(columns)}), NULL)",
-            bad=f"IF(reason IS NULL, NULL, struct({', '.join(bad.columns)}))",
+            good=f"IF(reason IS NULL, struct({typed}), NULL)",
+            bad=f"IF(reason IS NULL, NULL, struct({verdict}))",
         )
     )
     with cached(sides):
-        quarantine(sides.where("bad IS NOT NULL").select("bad.*"))
-        keep(sides.where("good IS NOT NULL").select("good.*").toDF(*good.columns))
+        yield sides.where("bad IS NULL").select("good.*"), sides.where("good IS NULL").select("bad.*")
 
 
 def load_lines(
@@ -81,19 +76,14 @@ def load_lines(
 
     ``inspect`` may check or tidy the left-out lines before they are stored.
     """
-    spark = lines.sparkSession
-    path = Tables(spark, out_dir).path(kind)
     schema = RECORD_TYPES[kind].schema
     schema = with_integer_money(schema) if options.integer_money else schema
-
-    def quarantine(rows: DataFrame) -> None:
-        folder = quarantine_path(out_dir, kind)
-        stored = write_table(inspect(rows), folder)
+    quarantine = quarantine_path(out_dir, kind)
+    with sorted_lines(lines, kind) as (rows, others):
+        stored = write_table(inspect(others), quarantine)
         if options.strict and (count := stored.where(_IS_REJECTED).count()):
-            raise RejectedLinesError(f"{count} lines of {kind} were rejected; see {folder}")
-
-    sort_lines(lines, kind, partial(write_table, path=path, schema=schema), quarantine)
-    return spark.read.schema(schema).parquet(path)
+            raise RejectedLinesError(f"{count} lines of {kind} were rejected; see {quarantine}")
+        return write_table(rows, Tables(lines.sparkSession, out_dir).path(kind), schema)
 
 
 def load_dump(

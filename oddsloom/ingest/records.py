@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
 from oddsloom import schemas
-from oddsloom.functions.expressions import evaluated_once, named, quoted
+from oddsloom.functions.expressions import evaluated_once, quoted
 from oddsloom.functions.json_values import (
     NUMBER_PATTERN,
     member,
@@ -64,7 +64,7 @@ RECORD_TYPES = {
 }
 
 
-def judge(lines: DataFrame, kind: str) -> DataFrame:
+def validate(lines: DataFrame, kind: str) -> DataFrame:
     """Parse each ``line`` once, and add the typed columns, the parsed ``record`` and a verdict.
 
     ``reason`` is null for an accepted line. Otherwise it says why the line is left out, and
@@ -127,13 +127,13 @@ def _is_refused(column: StructField, record_type: RecordType) -> str:
     return f"NOT ({prefix_is(prefix, 'null')} OR {fits})"
 
 
-def accepted(judged: DataFrame, kind: str, *extra: str) -> DataFrame:
+def accepted(validated: DataFrame, kind: str, *extra: str) -> DataFrame:
     """The accepted lines as ``extra`` (SQL) and the columns of their table."""
-    return judged.where("reason IS NULL").selectExpr(*extra, *RECORD_TYPES[kind].schema.names)
+    return validated.where("reason IS NULL").selectExpr(*extra, *RECORD_TYPES[kind].schema.names)
 
 
-def left_out(judged: DataFrame, kind: str) -> DataFrame:
+def left_out(validated: DataFrame, kind: str) -> DataFrame:
     """The skipped and rejected lines: where they came from, the verdict and the text."""
     added = {*RECORD_TYPES[kind].schema.names, "record", "reason", "field", "line"}
-    origin = [name for name in judged.columns if name not in added]
-    return judged.where("reason IS NOT NULL").select(*origin, "reason", "field", "line")
+    origin = [name for name in validated.columns if name not in added]
+    return validated.where("reason IS NOT NULL").select(*origin, "reason", "field", "line")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from oddsloom.functions.expressions import named
 from oddsloom.functions.json_values import member, string_member
 from oddsloom.functions.tasks import send_with_tasks
-from oddsloom.ingest.records import judge
+from oddsloom.ingest.records import validate
 
 send_with_tasks(__name__)
 
@@ -23,7 +23,7 @@ def extract_text(lines: DataFrame) -> DataFrame:
     expression can follow, so that one step runs in Python on Arrow batches.
     """
     comments = (
-        judge(lines, "comments")
+        validate(lines, "comments")
         .where("reason IS NULL")
         .select(
             "line_id",

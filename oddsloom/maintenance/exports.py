@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from oddsloom.functions.expressions import named
 from oddsloom.functions.json_values import string_member
-from oddsloom.ingest.loading import quarantine_path, sort_lines
+from oddsloom.ingest.loading import quarantine_path, sorted_lines
 from oddsloom.operators.running import over
 from oddsloom.sources.scratch import materialize
 
@@ -23,14 +23,10 @@ def receive(lines: DataFrame, kind: str, out_dir: str) -> DataFrame:
 
     The quarantine has a folder per shard, so receiving a shard again replaces only its own.
     """
-    kept: list[DataFrame] = []
-
-    def quarantine(rows: DataFrame) -> None:
-        replace_partitions(rows, quarantine_path(out_dir, kind), ["shard"])
-
     extra = [*POSITION, BET_ID] if kind == "bets" else POSITION
-    sort_lines(lines, kind, lambda rows: kept.append(materialize(rows)), quarantine, extra)
-    return kept[0]
+    with sorted_lines(lines, kind, *extra) as (rows, others):
+        replace_partitions(others, quarantine_path(out_dir, kind), ["shard"])
+        return materialize(rows)
 
 
 def replace_partitions(rows: DataFrame, path: str, columns: Sequence[str]) -> None:

@@ -17,6 +17,8 @@ from oddsloom.sources.scratch import materialize
 
 _MAX_ITERATIONS = 1000
 _MAX_STARTS = 20
+# Centres that move less than this differ only by rounding.
+_AT_REST = 1e-9
 
 
 def segment_users(
@@ -51,7 +53,7 @@ def _cluster(points: DataFrame, k: int, seed: int) -> DataFrame:
         return points.select("*", *named(cluster=f"row_number() {over([], ['point_id'])}"))
     vectors = points.withColumn("features", array_to_vector("point"))
     learner = KMeans(
-        k=k, weightCol="weight", predictionCol="cluster", maxIter=_MAX_ITERATIONS, tol=0.0
+        k=k, weightCol="weight", predictionCol="cluster", maxIter=_MAX_ITERATIONS, tol=_AT_REST
     )
     # MLlib leaves a cluster empty after an unlucky start, and does not repair it.
     for start in range(_MAX_STARTS):

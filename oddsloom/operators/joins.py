@@ -13,6 +13,7 @@ def lookup(facts: DataFrame, dimension: DataFrame, *keys: str, how: str = "inner
     are shuffled, and adaptive execution spreads a hot key's facts over many tasks. It only does so
     for a join that shares its partitioning with no other step, as it would with an aggregate on
     the same key before or after it. Comparing a key as bytes gives the join its own partitioning.
+    Two lookups in a row on the same keys would share theirs, so join such dimensions first.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """

@@ -20,6 +20,9 @@ def value_ranks(rows: DataFrame, keys: Sequence[str], value: str, **aggregates:
 
     ``num_equal``, ``num_below`` and ``num_values`` count the group's rows with this value, with a
     smaller one and with any.
+
+    Rows are shuffled by their value. If that is a floating-point sum, store it first: a retried
+    task may round it differently, and would send the row to another partition.
     """
     counts = (
         rows.where(f"{value} IS NOT NULL")

@@ -17,7 +17,7 @@ from oddsloom.ingest.loading import (
     quarantine_path,
 )
 from oddsloom.ingest.profile import profile_fields
-from oddsloom.ingest.records import judge, left_out
+from oddsloom.ingest.records import left_out, validate
 from oddsloom.ingest.text import extract_text
 from oddsloom.sources.json_array import checked, dump_of_chunks, split_elements
 from oddsloom.sources.ndjson import read_ndjson, write_ndjson
@@ -102,7 +102,7 @@ def _with_kind(rows: DataFrame, kind: str) -> DataFrame:
 def ingest_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every exported line that the loads leave out, with the reason and the key at fault."""
     tables = Tables(spark, data_dir)
-    parts = [_with_kind(left_out(judge(tables.export_lines(k), k), k), k) for k in KINDS]
+    parts = [_with_kind(left_out(validate(tables.export_lines(k), k), k), k) for k in KINDS]
     path = quarantine_path(output_folder(spark, out_dir), "exports")
     return write_table(reduce(DataFrame.unionByName, parts), path)
 

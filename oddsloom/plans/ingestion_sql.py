@@ -63,15 +63,15 @@ def _typed(bets: str, contracts: str, comments: str) -> str:
     comment_keys = {"id": "text", "userId": "text", "createdTime": "whole"}
     comment_options = {"contractId": "text", "likes": "whole"}
     return f"""
-judged_bets AS ({_verdicts(bets, bet_keys, {})}),
-judged_contracts AS ({_verdicts(contracts, market_keys, market_options, untraded)}),
-judged_comments AS ({_verdicts(comments, comment_keys, comment_options)}),
+validated_bets AS ({_verdicts(bets, bet_keys, {})}),
+validated_contracts AS ({_verdicts(contracts, market_keys, market_options, untraded)}),
+validated_comments AS ({_verdicts(comments, comment_keys, comment_options)}),
 typed_bets AS (
     SELECT line_id, shard, CASE WHEN {_type("id")} = 'VARCHAR' THEN {_text("id")} END AS id,
            {_text("userId")} AS userId, {_text("contractId")} AS contractId,
            {_real("amount")} AS amount, {_text("outcome")} AS outcome,
            {_real("shares")} AS shares, {_whole("createdTime")} AS createdTime
-    FROM judged_bets WHERE reason IS NULL),
+    FROM validated_bets WHERE reason IS NULL),
 typed_contracts AS (
     SELECT line_id, shard, {_text("id")} AS id, {_text("creatorId")} AS creatorId,
            {_real("totalLiquidity")} AS totalLiquidity,
@@ -83,13 +83,13 @@ typed_contracts AS (
            {_unless_absent("resolution", _text("resolution"), "''")} AS resolution,
            {_whole("createdTime")} AS createdTime, {_whole("resolutionTime")} AS resolutionTime,
            {_whole("closeTime")} AS closeTime
-    FROM judged_contracts WHERE reason IS NULL),
+    FROM validated_contracts WHERE reason IS NULL),
 typed_comments AS (
     SELECT line_id, shard, {_text("id")} AS id, {_text("userId")} AS userId,
            {_unless_absent("contractId", _text("contractId"), "''")} AS contractId,
            {_unless_absent("likes", _whole("likes"), "0")} AS likes,
            {_whole("createdTime")} AS createdTime
-    FROM judged_comments WHERE reason IS NULL)"""
+    FROM validated_comments WHERE reason IS NULL)"""
 
 
 TYPED_EXPORTS = _typed("bet_lines", "contract_lines", "comment_lines")
@@ -115,9 +115,9 @@ INGEST_COMMENTS = f"WITH {TYPED_EXPORTS} SELECT * EXCLUDE (line_id, shard) FROM
 
 _ALL_VERDICTS = """
 verdicts AS (
-    SELECT 'bets' AS kind, line_id, shard, reason, field, line, doc FROM judged_bets
-    UNION ALL SELECT 'contracts', line_id, shard, reason, field, line, doc FROM judged_contracts
-    UNION ALL SELECT 'comments', line_id, shard, reason, field, line, doc FROM judged_comments)"""
+    SELECT 'bets' AS kind, line_id, shard, reason, field, line, doc FROM validated_bets
+    UNION ALL SELECT 'contracts', line_id, shard, reason, field, line, doc FROM validated_contracts
+    UNION ALL SELECT 'comments', line_id, shard, reason, field, line, doc FROM validated_comments)"""
 
 INGEST_DUMPS = f"""
 WITH {TYPED_DUMP}, {_ALL_VERDICTS},
@@ -159,7 +159,7 @@ FROM objects, json_each(doc) m GROUP BY ALL"""
 COMMENT_TEXT = f"""
 WITH RECURSIVE {TYPED_EXPORTS},
 nodes(line_id, place, node) AS (
-    SELECT line_id, []::BIGINT[], json_extract(doc, '$.content') FROM judged_comments
+    SELECT line_id, []::BIGINT[], json_extract(doc, '$.content') FROM validated_comments
     UNION ALL
     SELECT line_id, list_append(place, generate_subscripts(json_extract(node, '$.content[*]'), 1)),
            unnest(json_extract(node, '$.content[*]'))
@@ -176,4 +176,4 @@ SELECT line_id, {_text("id")} AS id,
        CASE origin WHEN 'text' THEN {_text("text")} WHEN 'content' THEN (
            SELECT coalesce(string_agg(words, chr(10) ORDER BY place), '')
            FROM paragraphs WHERE line_id = j.line_id AND words <> '') END AS content
-FROM judged_comments j WHERE reason IS NULL"""
+FROM validated_comments j WHERE reason IS NULL"""

@@ -1,4 +1,4 @@
-"""Jobs that train tree ensembles and clusters on the model frame, and judge them on unseen users."""
+"""Jobs that train tree ensembles and clusters on the model frame, and test them on unseen users."""
 
 from __future__ import annotations
 

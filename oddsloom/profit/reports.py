@@ -40,7 +40,7 @@ def rank_traders(bets: DataFrame, contracts: DataFrame) -> DataFrame:
 
 def market_summaries(bets: DataFrame, contracts: DataFrame) -> DataFrame:
     """How gains and losses are spread over the traders of each settled market."""
-    positions = settled_positions(bets, contracts)
+    positions = materialize(settled_positions(bets, contracts).drop("resolveTime"))
     profits = value_ranks(positions, ["contractId"], "profit", userId="min(userId)")
     contender = f"struct(-round(profit, {MONEY_DECIMALS}) AS place, userId, profit)"
     return (

@@ -20,6 +20,7 @@ from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -98,7 +99,7 @@ def dump_of_chunks(chunks: DataFrame, segment_chunks: int = SEGMENT_CHUNKS) -> D
     segments = chunks.groupBy(
         "kind", "file_name", *named(segment_no=f"chunk_no DIV {segment_chunks}")
     ).agg(*named(body=_joined("chunk_no", "body")))
-    return Dump(segments, _read_body, tuple(chunks.inputFiles()))
+    return Dump(segments, _read_body, tuple(sorted(map(unquote, chunks.inputFiles()))))
 
 
 def _joined(order: str, text: str) -> str:

@@ -116,10 +116,11 @@ class KeyedTable:
 
     def _live_rows(self, folders: Sequence[_Folder], only: DataFrame | None = None) -> DataFrame:
         rows = self._scan(folders).where("NOT _deleted")
-        if folders and only is not None:
-            rows = lookup(rows, only, *only.columns, how="left_semi")
         if len(folders) < 2:
-            return rows
+            return rows if only is None else lookup(rows, only, *self.key, how="left_semi")
         newest = self._scan(folders[1:]).groupBy(*self.key).agg(*named(_newest="max(_version)"))
-        rows = lookup(rows, newest, *self.key, how="left")
+        if only is None:
+            rows = lookup(rows, newest, *self.key, how="left")
+        else:
+            rows = lookup(rows, only.join(newest, list(self.key), "left"), *self.key)
         return rows.where("_newest IS NULL OR _version = _newest").drop("_newest")

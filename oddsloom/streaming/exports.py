@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, StructType
 
 from oddsloom.functions.times import utc_date
-from oddsloom.ingest.loading import sort_lines
-from oddsloom.ingest.records import accepted, judge
+from oddsloom.ingest.loading import sorted_lines
+from oddsloom.ingest.records import accepted, validate
 from oddsloom.maintenance.exports import BET_ID, POSITION, first_deliveries
 from oddsloom.operators.joins import lookup
 from oddsloom.schemas import BETS, INT, LONG, TEXT, schema_of
@@ -29,13 +29,10 @@ class LoadedBets(LiveTable):
         self.quarantine = BatchLog(spark, f"{folder}/quarantine", _REJECTED)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        sort_lines(
-            batch,
-            "bets",
-            keep=lambda rows: self.bets.append(rows, batch_id),
-            quarantine=lambda rows: self.quarantine.append(rows, batch_id),
-            extra=[*POSITION, f"{utc_date('createdTime')} AS bet_date"],
-        )
+        bet_date = f"{utc_date('createdTime')} AS bet_date"
+        with sorted_lines(batch, "bets", *POSITION, bet_date) as (rows, others):
+            self.quarantine.append(others, batch_id)
+            self.bets.append(rows, batch_id)
 
     def read(self) -> DataFrame:
         return self.bets.read()
@@ -53,7 +50,7 @@ class DistinctBets(LiveTable):
         self.bets = BatchLog(spark, f"{folder}/bets", _FIRST_DELIVERIES)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return accepted(judge(stream, "bets"), "bets", *POSITION, BET_ID)
+        return accepted(validate(stream, "bets"), "bets", *POSITION, BET_ID)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):

@@ -49,8 +49,8 @@ def replay(
     """
     spark = table.spark
     folders = [f"{table.folder}/replay/{number}" for number in range(len(feeds))]
-    streams = concurrently(spark, *map(partial, [_stage] * len(feeds), feeds, folders))
-    stream = combine(*streams)
+    staging = (partial(_stage, feed, folder) for feed, folder in zip(feeds, folders, strict=True))
+    stream = combine(*concurrently(spark, *staging))
     for delivery in range(max(feed.count for feed in feeds)):
         for folder in folders:
             waiting = f"{folder}/waiting/delivery={delivery}"

@@ -10,11 +10,12 @@ import random
 
 from tests.support import DAY, HOUR, NOW
 
-USERS = ["", "Zed", "zed", "9", "é", "～", "\U0001f3b2", *(f"user{n}" for n in range(90))]
-TAGS = [None, "", "ai", "AI", " ai", "é", "é", "～", "\U0001f3b2", *(f"tag{n}" for n in range(25))]
+USERS = ["", "Zed", "zed", "9", "é", "\uff5e", "\U0001f3b2", *(f"user{n}" for n in range(90))]
+TAGS = [None, "", "ai", "AI", " ai", "é", "e\N{COMBINING ACUTE ACCENT}", "\uff5e", "\U0001f3b2"]
+TAGS += [f"tag{n}" for n in range(25)]
 TYPES = ["BINARY"] * 6 + ["binary", "BINARY ", "MULTIPLE_CHOICE", "free_response", "POLL", None]
 IDLE_DAYS = [-1, 0, 2, 6, 15, 23, 24, 29, 30, 31, 37, 60, 90, 112, 113, 119, 120, 300]
-TRICKY_TEXT = 'a "quote", a ] and a },{ then \\ and \\" and   \U0001f3b2\n'
+TRICKY_TEXT = 'a "quote", a ] and a },{ then \\ and \\" and \N{LINE SEPARATOR} \U0001f3b2\n'
 
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
@@ -111,7 +112,8 @@ class _Draw(random.Random):
 
     def node(self, depth: int) -> dict:
         if not depth or self.random() < 0.3:
-            return {"type": self.choice(["text", "text", "mention"]), "text": self.choice(["x ", "", 3, "é\n"])}
+            kind = self.choice(["text", "text", "mention"])
+            return {"type": kind, "text": self.choice(["x ", "", 3, "é\n"])}
         children = [self.node(depth - 1) for _ in range(self.randrange(4))]
         return {"type": self.choice(["paragraph", "paragraph", "quote"]), "content": children}
 

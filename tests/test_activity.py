@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from oddsloom.activity import sketches, timeline
+from oddsloom.functions.expressions import named
 from oddsloom.plans import activity, activity_sql, topics_sql
 from oddsloom.sources.tables import History
 from tests.support import DAY, HOUR, assert_rows, bet, frame, history, market, query, tuples
@@ -25,13 +26,14 @@ def _near(true_size: int, scale: int | None = None):
 def test_timeline_files_are_ordered_by_user_and_time(spark, sample_dir, tmp_path, many_partitions):
     activity.user_timeline(spark, sample_dir, str(tmp_path))
     parts = sorted((tmp_path / "user_timeline.parquet").glob("part-*"))
-    rows = [row for part in parts for row in tuples(pq.read_table(part, columns=["userId", "createdTime", "bet_no"]))]
+    order = ["userId", "createdTime", "bet_no"]
+    rows = [row for part in parts for row in tuples(pq.read_table(part, columns=order))]
     assert len(parts) > 1 and rows == sorted(rows)
 
 
 def test_a_flood_of_identical_bets_is_numbered_by_many_tasks(spark, many_partitions):
-    copies = spark.range(0, 800, numPartitions=8).selectExpr(
-        "'u' AS userId", "5L AS createdTime", "'m' AS contractId", "'NO' AS outcome", "1D AS amount", "1D AS shares"
+    copies = spark.range(0, 800, numPartitions=8).select(
+        *named(userId="'u'", createdTime="5L", contractId="'m'", outcome="'NO'", amount="1D", shares="1D")
     )
     numbered = timeline.numbered_bets(copies, frame(spark, "contracts", [market()]))
     rows = numbered.selectExpr("bet_no", "gap_ms", "spark_partition_id() AS task").collect()
@@ -56,7 +58,9 @@ def test_active_user_estimates(spark, data_dir):
 
 
 def test_active_user_estimates_hold_for_large_counts(spark):
-    bets = spark.range(400_000).selectExpr("string(id % 250000) AS userId", f"id DIV 10000 * {DAY} AS createdTime")
+    bets = spark.range(400_000).select(
+        *named(userId="string(id % 250000)", createdTime=f"id DIV 10000 * {DAY}")
+    )
     stored = sketches.daily_user_sketches(bets)
     assert stored.selectExpr("max(length(users))").first()[0] < 33_000
     rows = sketches.estimate_active_users(stored).orderBy("bet_date").collect()
@@ -67,13 +71,14 @@ def test_active_user_estimates_hold_for_large_counts(spark):
 
 def test_tag_audience_estimates(spark, data_dir):
     def users_by_tag(table: str) -> dict[str, set]:
-        sql = f"WITH {topics_sql.TAGGED} SELECT tag, list(userId) FROM tagged t JOIN {table} ON contractId = t.id"
-        return defaultdict(set, {tag: set(ids) - {None} for tag, ids in tuples(query(data_dir, f"{sql} GROUP BY tag"))})
+        sql = f"""WITH {topics_sql.TAGGED}
+                  SELECT tag, list(userId) FROM tagged t JOIN {table} ON contractId = t.id GROUP BY tag"""
+        return defaultdict(set, {tag: set(ids) - {None} for tag, ids in tuples(query(data_dir, sql))})
 
-    markets = dict(tuples(query(data_dir, f"WITH {topics_sql.TAGGED} SELECT tag, count(*) FROM tagged GROUP BY tag")))
+    sizes = query(data_dir, f"WITH {topics_sql.TAGGED} SELECT tag, count(*) FROM tagged GROUP BY tag")
     bettors, commenters = users_by_tag("bets"), users_by_tag("market_comments")
     rows = activity.approx_tag_audience(spark, data_dir).collect()
-    assert sorted(row[:2] for row in rows) == sorted(markets.items())
+    assert sorted(row[:2] for row in rows) == sorted(tuples(sizes))
     for row in rows:
         a, b = bettors[row.tag], commenters[row.tag]
         assert row[2:] == (_near(len(a)), _near(len(b)), _near(len(a & b), scale=len(a | b)))
@@ -85,7 +90,8 @@ def test_tag_audience_estimates_hold_for_large_counts(spark):
         return spark.range(first, last).selectExpr("string(id) AS userId", "string(id % 3) AS contractId")
 
     contracts = frame(spark, "contracts", [market(str(n), groupSlugs=["t"]) for n in range(3)])
-    row = sketches.estimate_tag_audiences(History(visits(0, 300_000), contracts, visits(200_000, 400_000))).first()
+    visited = History(visits(0, 300_000), contracts, visits(200_000, 400_000))
+    row = sketches.estimate_tag_audiences(visited).first()
     assert row == ("t", 3, _near(300_000), _near(200_000), _near(100_000, scale=400_000))
 
 
@@ -97,12 +103,14 @@ def test_bet_quantile_estimates(spark, data_dir):
              UNPIVOT (v FOR measure IN (stake, market_age_ms)) GROUP BY ALL"""
     groups = {(market_type, measure): np.array(v) for market_type, measure, v in tuples(query(data_dir, sql))}
     rows = activity.approx_bet_quantiles(spark, data_dir).collect()
-    assert sorted(row[:3] for row in rows) == sorted((*key, p) for key in groups for p in (25, 50, 75, 90, 99))
+    percents = (25, 50, 75, 90, 99)
+    assert sorted(row[:3] for row in rows) == sorted((*key, pct) for key in groups for pct in percents)
     for row in rows:
         values = groups[row[:2]]
         rank, error = row.n * row.pct / 100, 0.001 * row.n + 1
         assert row.n == len(values) and row.estimate in values
-        assert (values < row.estimate).sum() <= rank + error and (values <= row.estimate).sum() >= rank - error
+        assert (values < row.estimate).sum() <= rank + error
+        assert (values <= row.estimate).sum() >= rank - error
 
 
 def test_heavy_hitters_among_more_ids_than_the_sketch_tracks(spark):
@@ -111,5 +119,9 @@ def test_heavy_hitters_among_more_ids_than_the_sketch_tracks(spark):
     bets = spark.range(500_000).selectExpr(f"{user} AS userId", "IF(id % 2 = 0, '', NULL) AS contractId")
     counts = dict(bets.groupBy("userId").count().where("count > 1").collect())
     total = 500_000 - counts[None]
-    expected = [("user", name, pytest.approx(counts[name], abs=0.002 * total), total) for name in ("just enough", "late")]
-    assert sorted(sketches.estimate_heavy_hitters(bets).collect()) == [("market", "", 250_000, 250_000), *expected]
+    users = [
+        ("user", name, pytest.approx(counts[name], abs=0.002 * total), total)
+        for name in ("just enough", "late")
+    ]
+    found = sketches.estimate_heavy_hitters(bets).collect()
+    assert sorted(found) == [("market", "", 250_000, 250_000), *users]

@@ -10,6 +10,7 @@ from oddsloom.churn.cohort import lifespans
 from oddsloom.churn.features import feature_columns, feature_table, user_features
 from oddsloom.churn.frame import Frame, trim_columns
 from oddsloom.churn.outliers import trim_until_settled
+from oddsloom.functions.expressions import named
 from oddsloom.plans import churn
 from oddsloom.study import Study
 from tests.support import DAY, HOUR, NOW, assert_rows, bet, comment, history, market, write_tables
@@ -23,8 +24,8 @@ def _features(spark, bets, contracts=None, comments=(), **options) -> dict:
 
 
 def test_cohort_limits(spark):
-    spans = {(31, 29): True, (30, 29): False, (90, 30): False, (31, 31): True, (200, 119): True, (200, 120): False}
-    spans |= {(31, -1): True}
+    spans = dict.fromkeys([(31, 29), (31, 31), (200, 119), (31, -1)], True)
+    spans |= dict.fromkeys([(30, 29), (90, 30), (200, 120)], False)
     bets = [bet(str(span), time=NOW - days * DAY - HOUR) for span in spans for days in span]
     found = lifespans(history(spark, bets).bets).select("daysSinceFirstBet", "daysSinceLastBet", "inCohort")
     assert_rows(found, [(*span, inside) for span, inside in spans.items()])
@@ -46,7 +47,8 @@ def test_streak_survives_a_gap_of_exactly_a_day(spark):
     }
     bets = [bet(user, time=LAST - back) for user, backs in before_last.items() for back in backs]
     rows = _features(spark, [*bets, bet("bridged", "unknown", LAST - DAY)])
-    assert {user: row.dailyStreak for user, row in rows.items()} == {"lone": 0, "broken": 2, "short": 1, "bridged": 0}
+    streaks = {user: row.dailyStreak for user, row in rows.items()}
+    assert streaks == {"lone": 0, "broken": 2, "short": 1, "bridged": 0}
 
 
 def test_bets_per_market_ignores_markets_outside_the_window(spark):
@@ -66,7 +68,8 @@ def test_market_ages_are_floored_after_aggregating(spark):
     rows = _features(spark, bets, [market(createdTime=LAST)])
     for user, hours in ages.items():
         expected = [reduce(hours) // 24 for reduce in (statistics.median, statistics.stdev, min, max)]
-        assert [rows[user][f"{name}MarketAgeLast7Days"] for name in ("median", "std", "min", "max")] == expected
+        found = [rows[user][f"{name}MarketAgeLast7Days"] for name in ("median", "std", "min", "max")]
+        assert found == expected
 
 
 @pytest.mark.parametrize(("capped", "expected"), [(False, (2, 3, 1)), (True, (1, 0, 0))])
@@ -74,7 +77,8 @@ def test_activity_after_the_last_bet_counts_unless_capped(spark, capped, expecte
     comments = [comment("at", time=LAST, likes=None), comment("after", time=LAST + 5 * DAY, likes=3)]
     contracts = [market(creatorId="u", createdTime=LAST + 1)]
     row = _features(spark, [bet(time=LAST)], contracts, comments, cap_at_anchor=capped)["u"]
-    assert (row.numCommentsLast7Days, row.numCommentLikesLast7Days, row.numContractsCreatedLast7Days) == expected
+    found = row.numCommentsLast7Days, row.numCommentLikesLast7Days, row.numContractsCreatedLast7Days
+    assert found == expected
     assert (row.numCommentsAfterLastBet, row.numContractsCreatedAfterLastBet) == (1, 1)
 
 
@@ -102,7 +106,7 @@ def test_trimming_drops_the_outlier_and_a_constant_column_drops_all(spark):
     def kept(**special: str) -> int:
         columns = dict.fromkeys(trim_columns(), "id % 2") | special
         columns |= {"daysSinceFirstBet": "50", "daysSinceLastBet": "40", "dailyStreak": "0"}
-        return Frame(spark.range(20).selectExpr(*(f"{sql} AS {name}" for name, sql in columns.items()))).final.count()
+        return Frame(spark.range(20).select(*named(columns))).final.count()
 
     assert kept() == 20
     assert kept(numBetsLast7Days="IF(id = 0, 100, 0)") == 19
@@ -111,7 +115,8 @@ def test_trimming_drops_the_outlier_and_a_constant_column_drops_all(spark):
 
 def test_repeated_trimming_uncovers_hidden_outliers(spark):
     counts = [1, 2] * 15 + [50, 10**9]
-    users = spark.createDataFrame([(str(n), v, 4) for n, v in enumerate(counts)], "userId string, a long, same long")
+    rows = [(str(number), count, 4) for number, count in enumerate(counts)]
+    users = spark.createDataFrame(rows, "userId string, a long, same long")
     found = trim_until_settled(users, ["a", "same"]).select("a", "dropped_round")
     assert_rows(found, zip(counts, [None] * 30 + [2, 1], strict=True))
 

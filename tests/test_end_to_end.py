@@ -38,7 +38,7 @@ def test_a_stopped_study_resumes_and_gives_the_textbook_figures(spark, sample_di
         return textbook.pseudo_r_squared(textbook.design(users, predictors), users.inactive)
 
     users = from_dump(churn_sql.MODEL_FRAME)
-    idle = users.daysSinceLastBet
+    residuals = textbook.residuals(textbook.design(users, LINEAR_PREDICTORS), users.daysSinceLastBet)
     learned = ["forest_regressor", "boosted_regressor", "forest_classifier"]
     expected = {
         "feature_users": len(from_dump(churn_sql.CHURN_FEATURES)),
@@ -46,7 +46,7 @@ def test_a_stopped_study_resumes_and_gives_the_textbook_figures(spark, sample_di
         "inactive_users": int((users.inactive == 1).sum()),
         "test_users": math.ceil(len(users) / 5),
         **{f"logit_{n}": pseudo_r2(names) for n, names in USABLE_LOGIT_MODELS.items()},
-        "ols_r2": textbook.r_squared(idle, textbook.residuals(textbook.design(users, LINEAR_PREDICTORS), idle)),
+        "ols_r2": textbook.r_squared(users.daysSinceLastBet, residuals),
         **dict.fromkeys(["logit_10", *learned]),
     }
     assert len(rows) == 18 and {row.measure: row.exact_value for row in rows} == pytest.approx(expected)
@@ -85,7 +85,8 @@ def test_command_line_by_way_of_ndjson_gives_the_same_table(spark, tmp_path):
     cli.main(["dump", "tables", "--bets", str(bets), "--out", f"{tmp_path}/direct"])
     cli.main(["dump", "ndjson", "--bets", str(bets), "--out", str(tmp_path)])
     cli.main(["load", "bets", f"{tmp_path}/ndjson/kind=bets", "--out", f"{tmp_path}/stepwise"])
-    direct, stepwise = (spark.read.parquet(f"{tmp_path}/{way}/bets.parquet") for way in ("direct", "stepwise"))
+    direct = spark.read.parquet(f"{tmp_path}/direct/bets.parquet")
+    stepwise = spark.read.parquet(f"{tmp_path}/stepwise/bets.parquet")
     assert direct.count() == 2
     assert_rows(stepwise, direct)
 

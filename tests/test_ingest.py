@@ -9,7 +9,7 @@ from pyspark.errors import SparkRuntimeException
 
 from oddsloom import schemas
 from oddsloom.ingest.loading import LoadOptions, RejectedLinesError, load_dump, load_lines, quarantine_path
-from oddsloom.ingest.records import judge
+from oddsloom.ingest.records import validate
 from oddsloom.ingest.text import extract_text
 from oddsloom.sources.json_array import dump_of_files
 from oddsloom.sources.ndjson import read_ndjson
@@ -26,11 +26,12 @@ def _line(record: dict, **raw) -> str:
 
 
 def _lines(spark, lines):
-    return frame(spark, "bet_lines", [{"line_id": n, "shard": 1, "line": text} for n, text in enumerate(lines)])
+    rows = [{"line_id": number, "shard": 1, "line": text} for number, text in enumerate(lines)]
+    return frame(spark, "bet_lines", rows)
 
 
-def _judged(spark, kind: str, lines) -> list:
-    return judge(_lines(spark, lines), kind).drop("record").orderBy("line_id").collect()
+def _validated(spark, kind: str, lines) -> list:
+    return validate(_lines(spark, lines), kind).drop("record").orderBy("line_id").collect()
 
 
 def test_only_exactly_one_object_is_well_formed(spark):
@@ -38,7 +39,7 @@ def test_only_exactly_one_object_is_well_formed(spark):
     broken = ["", " ", "null", "7", f"[{good}]", good[:-1], good[1:], good + good, f"{good} x", f"{good},"]
     broken += [f"{good},1", f"{good}]", f"{good},1]", good.replace('"', "'"), good[:-1] + ",}"]
     broken += [_line(bet(), amount="NaN"), _line(bet(), amount="01"), _line(bet(), outcome='"a\tb"')]
-    verdicts = _judged(spark, "bets", [good, f" \t{good} ", *broken])
+    verdicts = _validated(spark, "bets", [good, f" \t{good} ", *broken])
     assert [row.reason for row in verdicts] == [None, None, *["malformed"] * len(broken)]
 
 
@@ -51,7 +52,7 @@ def test_values_that_are_taken(spark):
         ("bets", "createdTime", "-3.9", -3),
         ("bets", "createdTime", "1.5e3", 1500),
         ("bets", "createdTime", "9223372036854775807", 2**63 - 1),
-        ("bets", "userId", r'" é\"🎲"', ' é"\U0001f3b2'),
+        ("bets", "userId", r'" é\"\ud83c\udfb2"', ' é"\U0001f3b2'),
         ("comments", "likes", ABSENT, 0),
         ("comments", "likes", "null", None),
         ("comments", "contractId", ABSENT, ""),
@@ -66,7 +67,7 @@ def test_values_that_are_taken(spark):
     ]
     for kind, record in {"bets": bet(), "comments": comment(), "contracts": market()}.items():
         own = [case[1:] for case in cases if case[0] == kind]
-        rows = _judged(spark, kind, [_line(record, **{key: raw}) for key, raw, _ in own])
+        rows = _validated(spark, kind, [_line(record, **{key: raw}) for key, raw, _ in own])
         found = [(row.reason, row[key]) for row, (key, _, _) in zip(rows, own, strict=True)]
         assert found == [(None, value) for _, _, value in own]
 
@@ -84,7 +85,7 @@ def test_bets_that_are_refused(spark):
         ({"userId": ABSENT, "outcome": ABSENT, "amount": '"1"'}, "missing_key", "outcome"),
         ({"userId": "1", "contractId": "1"}, "bad_value", "contractId"),
     ]
-    rows = _judged(spark, "bets", [_line(bet(), **raw) for raw, _, _ in cases])
+    rows = _validated(spark, "bets", [_line(bet(), **raw) for raw, _, _ in cases])
     assert [(row.reason, row.field) for row in rows] == [case[1:] for case in cases]
 
 
@@ -98,7 +99,7 @@ def test_markets_that_are_skipped_or_refused(spark):
         ({"groupSlugs": '["a", 1]'}, "bad_value", "groupSlugs"),
         ({"groupSlugs": '[["a"]]'}, "bad_value", "groupSlugs"),
     ]
-    rows = _judged(spark, "contracts", [_line(market(), **raw) for raw, _, _ in cases])
+    rows = _validated(spark, "contracts", [_line(market(), **raw) for raw, _, _ in cases])
     assert [(row.reason, row.field) for row in rows] == [case[1:] for case in cases]
 
 
@@ -111,7 +112,8 @@ def test_files_are_loaded_and_bad_lines_quarantined(spark, tmp_path):
     assert_rows(stored, [("u", "m", 1, "YES", 2.0, 5)] * 2 + [("v", "m", -3, "YES", 2.0, 6)])
     (rejected,) = spark.read.parquet(quarantine_path(out, "bets")).collect()
     assert rejected.source_file.endswith("one.ndjson") and rejected[1:] == ("malformed", None, "")
-    assert_rows(Tables(spark, out).bets.select("amount", "isRedemption").distinct(), [(1.0, None), (-3.0, None)])
+    as_declared = Tables(spark, out).bets.select("amount", "isRedemption")
+    assert_rows(as_declared.distinct(), [(1.0, None), (-3.0, None)])
 
 
 def test_strict_load_keeps_the_old_table_but_allows_skipping(spark, tmp_path):
@@ -140,7 +142,8 @@ def test_a_broken_dump_writes_no_table(spark, tmp_path):
 
 def test_comment_text(spark):
     def node(kind: str, *children) -> dict:
-        return {"type": kind, "content": [{"type": "text", "text": c} if type(c) is str else c for c in children]}
+        content = [{"type": "text", "text": child} if isinstance(child, str) else child for child in children]
+        return {"type": kind, "content": content}
 
     deep = node("paragraph", "deep")
     for _ in range(200):

@@ -36,7 +36,9 @@ def test_two_by_two_table_has_its_closed_form(spark):
 
 
 def test_agrees_with_mllib(spark):
-    rows = spark.range(400).selectExpr("id % 17 AS a", "sqrt(id) AS b", "int(id * 7919 % 23 < id % 17) AS label")
+    rows = spark.range(400).selectExpr(
+        "id % 17 AS a", "sqrt(id) AS b", "int(id * 7919 % 23 < id % 17) AS label"
+    )
     learner = GeneralizedLinearRegression(family="binomial", tol=1e-12)
     model = learner.fit(VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(rows))
     fit = fit_logit(rows, "label", ["a", "b"])

@@ -42,7 +42,8 @@ def test_a_window_touches_one_date_more_than_its_days(spark, window):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_is_an_equi_join(spark, how):
     facts = spark.createDataFrame([("a", 1), ("a", 2), ("A", 1), ("", 1), (None, 1)], "k string, j int")
-    dimension = spark.createDataFrame([("a", 1, "x"), ("", 1, "y"), (None, 1, "z")], "k string, j int, v string")
+    entries = [("a", 1, "x"), ("", 1, "y"), (None, 1, "z")]
+    dimension = spark.createDataFrame(entries, "k string, j int, v string")
     assert_rows(lookup(facts, dimension, "k", "j", how=how), facts.join(dimension, ["k", "j"], how))
 
 
@@ -67,7 +68,9 @@ def test_trailing_equals_a_sliding_window(spark):
     instants = spark.range(2000).selectExpr("id % 2 AS k", "(id - 900) * (id % 3 + 1) * 15000 AS t")
     instants = instants.groupBy("k", "t").count().selectExpr("*", "t % 7 = 0 AS marked")
     sliding = over(["k"], ["t"], "RANGE BETWEEN 300000 PRECEDING AND CURRENT ROW")
-    expected = instants.select("*", *named(s=f"sum(count) {sliding}", seen=f"max(IF(marked, t, NULL)) {sliding}"))
+    expected = instants.select(
+        "*", *named(s=f"sum(count) {sliding}", seen=f"max(IF(marked, t, NULL)) {sliding}")
+    )
     found = with_trailing(instants, ["k"], "t", 300_000, sums={"s": "count"}, latest={"seen": "marked"})
     assert_rows(found.drop("block"), expected)
 

@@ -122,8 +122,8 @@ def test_forests_find_a_planted_signal_without_seeing_test_targets(spark, train)
 
 
 def test_each_boosted_tree_removes_the_learning_rate_of_the_residual(spark):
-    rows = spark.range(4).selectExpr("string(id) AS userId", "'train' AS split", "id % 2 AS a", "id DIV 2 AS b")
-    rows = rows.selectExpr("*", "100 * a + 2 * b AS y")
+    rows = spark.range(4).selectExpr("string(id) AS userId", "id % 2 AS a", "id DIV 2 AS b")
+    rows = rows.selectExpr("*", "'train' AS split", "100 * a + 2 * b AS y")
     model = trees.train_boosted_regressor(rows, "y", ["a", "b"], num_trees=3, depth=1)
     assert evaluation.regression_errors(model.predict(rows)).first().rmse == pytest.approx(0.7**2)
 

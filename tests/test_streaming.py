@@ -133,4 +133,5 @@ def test_bets_and_comments_find_each_other_in_either_order(spark, tmp_path):
     table.catch_up(stream)
     comments.deliver(comment("early", time=2 * HOUR), comment("late", time=HOUR))
     table.catch_up(stream)
-    assert_rows(table.read(), [("early", "u", "m", 2 * HOUR, 2, 1.0, 2 * HOUR), ("late", "u", "m", HOUR, 2, 2.0, HOUR)])
+    linked = [("early", "u", "m", 2 * HOUR, 2, 1.0, 2 * HOUR), ("late", "u", "m", HOUR, 2, 2.0, HOUR)]
+    assert_rows(table.read(), linked)

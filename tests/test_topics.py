@@ -21,7 +21,8 @@ def _tagged(spark, lists):
 @pytest.mark.parametrize("tile_tags", [1, 4, 256])
 def test_pairs_do_not_depend_on_which_lists_are_long(spark, tile_tags):
     draw = random.Random(5)
-    lists = [draw.choices([None, "", *map(str, range(60))], k=draw.choice([0, 2, 3, 5, 40])) for _ in range(30)]
+    choices = [None, "", *map(str, range(60))]
+    lists = [draw.choices(choices, k=draw.choice([0, 2, 3, 5, 40])) for _ in range(30)]
     sets = [sorted(set(tags) - {None}) for tags in lists]
     singles = Counter(tag for tags in sets for tag in tags)
     pairs = Counter(pair for tags in sets for pair in combinations(tags, 2))
@@ -53,8 +54,8 @@ def test_markets_that_share_a_tag_tend_to_share_a_topic(spark, sample_dir, tmp_p
         assert min(weights) >= 0 and sum(weights) == pytest.approx(1)
     assert len({(tags[id], *mixtures[id][2]) for id in tags}) == len(set(tags.values()))
 
-    pairs = np.array([(bool(tags[a] & tags[b]), mixtures[a][1] == mixtures[b][1]) for a, b in combinations(tags, 2)])
-    related, same_topic = pairs.T
+    pairs = [(bool(tags[a] & tags[b]), mixtures[a][1] == mixtures[b][1]) for a, b in combinations(tags, 2)]
+    related, same_topic = np.array(pairs).T
     assert len({topic for _, topic, _ in mixtures.values()}) >= 5
     assert same_topic[related].mean() >= 1.5 * same_topic.mean()
 
