@@ -54,3 +54,12 @@ def latest_states(rows: DataFrame) -> DataFrame:
 def distinct_bets(bets: DataFrame) -> DataFrame:
     """Each delivered bet once. Bets without an id cannot be recognised again, so all of them stay."""
     return first_deliveries(bets).unionByName(bets.where("id IS NULL"))
+
+
+def not_yet_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``rows`` whose id is not in the much larger table ``stored``.
+
+    Narrowing the stored ids to those of ``rows`` first lets Spark scan them instead of shuffling them.
+    """
+    seen = lookup(stored.select("id"), rows.select("id").distinct(), "id", how="left_semi")
+    return lookup(rows, seen, "id", how="left_anti")

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from oddsloom import schemas
 from oddsloom.functions.expressions import named
 from oddsloom.functions.times import utc_date
-from oddsloom.maintenance.exports import distinct_bets, replace_partitions
+from oddsloom.maintenance.exports import distinct_bets, not_yet_stored, replace_partitions
 from oddsloom.sources import files
 from oddsloom.sources.scratch import materialize
 from oddsloom.sources.tables import conform
@@ -53,9 +53,9 @@ class MonthlyBets:
         files.make_folder(self.spark, self.path)
         loaded = self.loaded()
         stored = self.read()
-        known_ids = stored.where(stored.delivery.isin([name for name in loaded if name != HISTORY]))
+        appended = stored.where(stored.delivery.isin([name for name in loaded if name != HISTORY]))
         pending = delivered.where(~delivered.shard.cast("string").isin(loaded))
-        new = materialize(distinct_bets(pending).join(known_ids, "id", "left_anti"))
+        new = materialize(distinct_bets(not_yet_stored(pending, appended)))
         for shard in sorted(row.shard for row in pending.select("shard").distinct().collect()):
             self._store(new.where(f"shard = {shard}"), str(shard))
 

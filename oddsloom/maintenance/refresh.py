@@ -15,6 +15,7 @@ from oddsloom.operators.joins import lookup, with_market
 from oddsloom.profit.positions import POSITION_KEY, binary_profits
 from oddsloom.sources import files
 from oddsloom.sources.keyed import KeyedTable
+from oddsloom.sources.scratch import materialize
 from oddsloom.sources.tables import History, write_table
 from oddsloom.study import Study
 
@@ -43,14 +44,19 @@ def refresh_profits(
     """Recompute only the positions that have ``new_bets`` or lie on ``changed_markets``.
 
     ``bets`` and ``contracts`` already include the changes. Positions are recomputed from all their
-    bets rather than adjusted, so repeating a refresh changes nothing.
+    bets rather than adjusted, so repeating a refresh changes nothing. The history meets only one
+    join, which leaves the bets on markets where anything happened.
     """
+    news = changed_markets.select("id", *named(changed="true")).unionByName(
+        new_bets.select(*named(id="contractId", changed="false"))
+    )
+    touched = materialize(news.groupBy("id").agg(*named(changed="bool_or(changed)")).join(contracts, "id"))
     traded = new_bets.select(*POSITION_KEY, *named(traded="true")).distinct()
-    on_changed = with_market(bets, changed_markets, "true AS changed", how="left")
-    affected = lookup(on_changed, traded, *POSITION_KEY, how="left").where("changed OR traded")
-    no_longer_binary = changed_markets.join(contracts.where(IS_BINARY), "id", "left_anti")
+    candidates = with_market(bets, touched.where(IS_BINARY), "changed")
+    affected = lookup(candidates, traded, *POSITION_KEY, how="left").where("changed OR traded")
+    no_longer_binary = touched.where(f"changed AND ({IS_BINARY}) IS NOT TRUE")
     table.merge(
-        binary_profits(affected, contracts),
+        binary_profits(affected, touched),
         deleted=with_market(table.read(), no_longer_binary, how="left_semi"),
     )
 

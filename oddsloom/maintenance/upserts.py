@@ -39,4 +39,4 @@ def start_from(table: KeyedTable, rows: DataFrame) -> None:
 
 def upsert(table: KeyedTable, states: DataFrame) -> None:
     """Write those of ``states``, one per ``id``, that change the table."""
-    table.merge(changed_rows(states, table.read()))
+    table.merge(changed_rows(states, table.read(only=states.select("id"))))

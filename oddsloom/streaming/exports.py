@@ -8,8 +8,7 @@ from pyspark.sql.types import DateType, StructType
 from oddsloom.functions.times import utc_date
 from oddsloom.ingest.loading import sorted_lines
 from oddsloom.ingest.records import accepted, validate
-from oddsloom.maintenance.exports import BET_ID, POSITION, first_deliveries
-from oddsloom.operators.joins import lookup
+from oddsloom.maintenance.exports import BET_ID, POSITION, first_deliveries, not_yet_stored
 from oddsloom.schemas import BETS, INT, LONG, TEXT, schema_of
 from oddsloom.sources.scratch import cached
 from oddsloom.streaming.base import LiveTable
@@ -54,10 +53,8 @@ class DistinctBets(LiveTable):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            # Narrowing the stored ids to those of the batch first means they are scanned, not shuffled.
-            earlier = self.bets.read_before(batch_id).select("id")
-            seen = lookup(earlier, batch.select("id").distinct(), "id", how="left_semi")
-            self.bets.append(first_deliveries(batch).join(seen, "id", "left_anti"), batch_id)
+            fresh = not_yet_stored(batch, self.bets.read_before(batch_id))
+            self.bets.append(first_deliveries(fresh), batch_id)
 
     def read(self) -> DataFrame:
         return self.bets.read()

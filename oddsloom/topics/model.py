@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
@@ -26,6 +26,9 @@ SHARED_TERMS = 4_096
 UPDATES = 20
 BATCH_MARKETS = 5_000
 
+# Weights are rounded, so that the order in which tasks finish does not decide between tied topics.
+_DECIMALS = 9
+
 _MIXTURE_COLUMNS = "id string, num_tags int, topic int, weights array<double>"
 _TAG_WEIGHT_COLUMNS = "topic int, tag string, weight double"
 
@@ -55,9 +58,9 @@ def learn_topics(
     if not num_documents:
         return Topics(*(small_table(spark, [], ddl) for ddl in (_MIXTURE_COLUMNS, _TAG_WEIGHT_COLUMNS)))
 
-    vectorizer = CountVectorizer(
-        inputCol="terms", outputCol="features", vocabSize=own_terms + SHARED_TERMS
-    ).fit(documents)
+    # Sorted here, because a fitted vectorizer numbers equally frequent terms differently on each run.
+    vocabulary = sorted(row.term for row in terms.select("term").distinct().collect())
+    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
     vectors = vectorizer.transform(documents)
     model = LDA(
         k=num_topics,
@@ -70,6 +73,7 @@ def learn_topics(
     mixtures = (
         model.transform(vectors)
         .withColumn("weights", vector_to_array("topicDistribution"))
+        .select("id", "num_tags", *named(weights=f"transform(weights, w -> round(w, {_DECIMALS}))"))
         .select(
             "id",
             "num_tags",
@@ -77,7 +81,7 @@ def learn_topics(
             "weights",
         )
     )
-    return Topics(mixtures, _tag_weights(model, vectorizer.vocabulary, terms))
+    return Topics(mixtures, _tag_weights(model, vocabulary, terms))
 
 
 def _terms(members: DataFrame, own_terms: int) -> DataFrame:

@@ -8,7 +8,6 @@ import numpy as np
 import pytest
 
 from oddsloom.plans import topics
-from oddsloom.sources.tables import Tables
 from oddsloom.topics.model import learn_topics
 from oddsloom.topics.tags import clusters, shared_markets
 from tests.support import assert_rows, frame, market, query, tuples
@@ -43,7 +42,7 @@ def test_a_link_needs_one_twentieth_of_either_tags_markets(spark):
     assert_rows(found, [("a", "a", 2, 40), ("b", "a", 2, 2), ("c", "c", 1, 41), ("d", "d", 1, 2)])
 
 
-def test_markets_that_share_a_tag_tend_to_share_a_topic(spark, sample_dir, tmp_path, request):
+def test_markets_that_share_a_tag_tend_to_share_a_topic(spark, sample_dir, tmp_path):
     found = topics.market_topic_model(spark, sample_dir, str(tmp_path)).toArrow()
     listed = tuples(query(sample_dir, "SELECT id, list_distinct(groupSlugs) FROM contracts"))
     tags = {id: frozenset(names) for id, names in listed if names}
@@ -61,8 +60,13 @@ def test_markets_that_share_a_tag_tend_to_share_a_topic(spark, sample_dir, tmp_p
 
     stored = spark.read.parquet(str(tmp_path / "topic_tags.parquet"))
     assert stored.count() == 20 * len(frozenset().union(*tags.values()))
-    request.getfixturevalue("many_partitions")
-    assert_rows(learn_topics(Tables(spark, sample_dir).contracts.repartition(3)).mixtures, found)
+
+
+def test_topics_learned_by_many_tasks_are_the_same_on_every_run(spark, many_partitions):
+    draw = random.Random(2)
+    markets = _tagged(spark, [[f"tag{draw.randrange(900)}" for _ in range(2)] for _ in range(9000)])
+    first, second = (learn_topics(markets.repartition(n), num_topics=4).mixtures for n in (2, 7))
+    assert_rows(first, second)
 
 
 def test_tags_beyond_the_vocabulary_still_get_weights(spark):
