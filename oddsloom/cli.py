@@ -26,6 +26,9 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--master", help="Spark master; leave it out under spark-submit")
+    common.add_argument(
+        "--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
     common.add_argument("--as-of", type=date.fromisoformat, default=DEFAULT_STUDY.as_of, metavar="DATE")
     common.add_argument("--strict", action="store_true", help="fail on rejected records or failed checks")
     common.add_argument("--integer-money", action="store_true", help="load money as whole numbers")
@@ -68,11 +71,19 @@ def main(arguments: Sequence[str] | None = None) -> None:
         needed = _DUMP_GOALS[args.goal]
         if not _dump_paths(args) or not _dump_paths(args).keys() >= set(needed):
             parser.error(f"dump {args.goal} needs {', '.join(f'--{k}' for k in needed) or 'some files'}")
-    result = args.action(SparkSession.getActiveSession() or build_session(args.master), args)
+    spark = SparkSession.getActiveSession() or build_session(args.master, dict(args.conf))
+    result = args.action(spark, args)
     if args.show:
         result.show(args.show)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, got {text!r}")
+    return key, value
+
+
 def _options(args: argparse.Namespace) -> LoadOptions:
     return LoadOptions(strict=args.strict, integer_money=args.integer_money)
 
