@@ -13,7 +13,6 @@ from oddsloom.functions.expressions import named
 from oddsloom.ingest.records import NOT_TRADABLE, RECORD_TYPES, left_out, validate
 from oddsloom.schemas import with_integer_money
 from oddsloom.session import concurrently
-from oddsloom.sources import files
 from oddsloom.sources.json_array import Dump, checked, split_elements
 from oddsloom.sources.scratch import cached
 from oddsloom.sources.stages import Stages
@@ -115,11 +114,9 @@ def load_dump(
 
 def stages_of(dump: Dump, options: LoadOptions = DEFAULT_OPTIONS) -> Stages:
     """Stages that hold for as long as the dump's files and the options stay the same."""
-    spark = dump.segments.sparkSession
     if not dump.paths:
-        raise ValueError("a restartable run needs a dump that is stored in files")
-    listing = [files.data_files(spark, path) for path in dump.paths]
-    return Stages(spark).depending_on(listing, options)
+        raise ValueError("a restartable run needs to know where its dump is stored")
+    return Stages(dump.segments.sparkSession).reading(*dump.paths).depending_on(options)
 
 
 def account_for_records(dump: Dump, tables: Tables, kinds: Sequence[str] = KINDS) -> DataFrame:

@@ -19,8 +19,7 @@ HISTORY = "history"
 
 _FOLDERS = schemas.schema_of(bet_month=schemas.TEXT, delivery=schemas.TEXT)
 _OPTIONAL = StructType([*schemas.OPTIONAL_BET_COLUMNS, *schemas.schema_of(id=schemas.TEXT)])
-_BET_DATE = utc_date("createdTime")
-_BET_MONTH = f"coalesce(left(string({_BET_DATE}), length(string({_BET_DATE})) - length('-dd')), 'unknown')"
+_BET_MONTH = f"coalesce(substring_index(string({utc_date('createdTime')}), '-', 2), 'unknown')"
 
 
 @dataclass(frozen=True)

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from oddsloom.functions.distributions import chi_squared_tail, normal_quantile, normal_two_sided
 from oddsloom.functions.expressions import double, doubles, named
@@ -131,22 +131,22 @@ def fit_logits(rows: DataFrame, label: str, models: Sequence[LogitModel]) -> lis
     return [search.result or search.without_maximum() for search in searches]
 
 
-def _fit_numbered(rows: DataFrame, label: str, models: NumberedModels) -> dict[int, LogitFit]:
+def fit_numbered(rows: DataFrame, label: str, models: NumberedModels) -> dict[int, LogitFit]:
+    """Fit numbered models on all rows."""
     fits = fit_logits(rows, label, [LogitModel(predictors) for predictors in models.values()])
     return dict(zip(models, fits, strict=True))
 
 
-def coefficient_table(rows: DataFrame, label: str, models: NumberedModels) -> DataFrame:
+def coefficient_table(spark: SparkSession, fits: Mapping[int, LogitFit]) -> DataFrame:
     """One row per model and term, with its coefficient, Wald test and confidence limits."""
-    fits = _fit_numbered(rows, label, models)
     report = [(number, *row) for number, fit in fits.items() for row in fit.coefficient_rows()]
-    return small_table(rows.sparkSession, report, f"model int, {COEFFICIENT_COLUMNS}")
+    return small_table(spark, report, f"model int, {COEFFICIENT_COLUMNS}")
 
 
-def fit_table(rows: DataFrame, label: str, models: NumberedModels) -> DataFrame:
+def fit_table(spark: SparkSession, fits: Mapping[int, LogitFit]) -> DataFrame:
     """One row per model, with its likelihood, McFadden's R-squared and likelihood-ratio test."""
-    report = [(number, *fit.fit_row()) for number, fit in _fit_numbered(rows, label, models).items()]
-    return small_table(rows.sparkSession, report, f"model int, {FIT_COLUMNS}")
+    report = [(number, *fit.fit_row()) for number, fit in fits.items()]
+    return small_table(spark, report, f"model int, {FIT_COLUMNS}")
 
 
 def _patterns(rows: DataFrame, label: str, models: Sequence[LogitModel], width: int) -> DataFrame:

@@ -38,6 +38,11 @@ class TreeModel:
             scored = self.ensemble.transform(_with_features(users, self.predictors))
         return scored.select("userId", "split", *named(actual=self.target), "prediction")
 
+    def save(self, path: str) -> None:
+        """Overwrite ``path`` with the ensemble in MLlib's format, if there is one."""
+        if self.ensemble is not None:
+            self.ensemble.write().overwrite().save(path)
+
     def importances(self) -> list[tuple[str, float]]:
         """The predictors with their share of the impurity that the splits remove, largest first."""
         if self.ensemble is None:

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 def lookup(facts: DataFrame, dimension: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
     """Join ``facts`` to a ``dimension`` that has one row per value of ``keys``.
 
-    The dimension is broadcast if it is within the session's broadcast limit. Otherwise both sides
-    are shuffled, and adaptive execution spreads a hot key's facts over many tasks. It only does so
-    for a join that shares its partitioning with no other step, as it would with an aggregate on
-    the same key before or after it. Comparing a key as bytes gives the join its own partitioning.
-    Two lookups in a row on the same keys would share theirs, so join such dimensions first.
+    There is no hint: Spark broadcasts the dimension only if its size is within the session's limit.
+    Otherwise both sides are shuffled, and adaptive execution spreads a hot key's facts over many
+    tasks. It only does so for a join that shares its partitioning with no other step, as it would with
+    an aggregate on the same key before or after it. Comparing a key as bytes gives the join its own
+    partitioning. Two lookups in a row on the same keys would share theirs, so join such dimensions first.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
@@ -21,17 +21,8 @@ def lookup(facts: DataFrame, dimension: DataFrame, *keys: str, how: str = "inner
     first, *others = keys
     conditions = [f"binary(string({first})) = binary(string({aliases[first]}))"]
     conditions += [f"{key} = {aliases[key]}" for key in others]
-    dimension = dimension.withColumnsRenamed(aliases)
-    # Left to itself, an inner join may broadcast well-compressed facts in place of the dimension.
-    if how == "inner" and _within_broadcast_limit(dimension):
-        dimension = F.broadcast(dimension)
-    return facts.join(dimension, F.expr(" AND ".join(conditions)), how).drop(*aliases.values())
-
-
-def _within_broadcast_limit(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    joined = facts.join(dimension.withColumnsRenamed(aliases), F.expr(" AND ".join(conditions)), how)
+    return joined.drop(*aliases.values())
 
 
 def with_market(

@@ -6,7 +6,8 @@ dump and the parameters are the same.
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from collections.abc import Callable
+from functools import cache, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +23,7 @@ from oddsloom.plans.prediction import ENSEMBLES
 from oddsloom.plans.profit import profits
 from oddsloom.schemas import PROFITS
 from oddsloom.session import concurrently
-from oddsloom.sources.json_array import Dump, dump_of_chunks
+from oddsloom.sources.json_array import Dump, stored_dump
 from oddsloom.sources.scratch import output_folder
 from oddsloom.sources.tables import Tables
 from oddsloom.study import DEFAULT_STUDY, Study
@@ -35,7 +36,7 @@ def dumps_to_profits(
     options: LoadOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Go from the raw dump to the stored profit table, restartably."""
-    dump = dump_of_chunks(Tables(spark, data_dir).dump_chunks)
+    dump = stored_dump(Tables(spark, data_dir))
     return run_profits(dump, output_folder(spark, out_dir), options)
 
 
@@ -47,7 +48,7 @@ def dumps_to_churn_study(
     study: Study = DEFAULT_STUDY,
 ) -> DataFrame:
     """Go from the raw dump to features, the model frame and all fourteen models, restartably."""
-    dump = dump_of_chunks(Tables(spark, data_dir).dump_chunks)
+    dump = stored_dump(Tables(spark, data_dir))
     return run_churn_study(dump, output_folder(spark, out_dir), options, study)
 
 
@@ -77,28 +78,40 @@ def run_churn_study(
         lambda: Frame.of_stored_features(features, tables.bets, study).final,
     )
     users = stages.table(tables.path("holdout_split"), lambda: with_holdout(frame, study.seed))
+    return _key_figures(features, users, _fit_models(users, tables, stages, study))
+
+
+def _fit_models(users: DataFrame, tables: Tables, stages: Stages, study: Study) -> dict[str, DataFrame]:
+    """Fit the five families of models side by side, and return their stored results by table name."""
+    spark = tables.spark
+
+    def stored(**results: Callable[[], DataFrame]) -> dict[str, DataFrame]:
+        return {name: stages.table(tables.path(name), compute) for name, compute in results.items()}
+
+    def logistic_models() -> dict[str, DataFrame]:
+        fits = cache(lambda: logistic.fit_numbered(users, LABEL, LOGIT_MODELS))
+        return stored(
+            logit_coefficients=lambda: logistic.coefficient_table(spark, fits()),
+            logit_fit_stats=lambda: logistic.fit_table(spark, fits()),
+        )
+
+    def linear_model() -> dict[str, DataFrame]:
+        return stored(
+            ols_coefficients=lambda: linear.coefficient_table(users, IDLE_DAYS, LINEAR_PREDICTORS),
+            ols_diagnostics=lambda: linear.diagnostics(users, IDLE_DAYS, LINEAR_PREDICTORS, "userId"),
+        )
 
     def predictions(name: str) -> DataFrame:
-        return ENSEMBLES[name](users, seed=study.seed).predict(users)
+        model = ENSEMBLES[name](users, seed=study.seed)
+        model.save(f"{tables.folder}/models/{name}")
+        return model.predict(users)
 
-    fits = {
-        "logit_fit_stats": lambda: logistic.fit_table(frame, LABEL, LOGIT_MODELS),
-        "ols_diagnostics": lambda: linear.diagnostics(frame, IDLE_DAYS, LINEAR_PREDICTORS, "userId"),
-        **{name: partial(predictions, name) for name in ENSEMBLES},
-    }
-    logits, ols, *scores = concurrently(
-        spark, *(partial(stages.table, tables.path(name), fit) for name, fit in fits.items())
-    )
-    return _key_figures(features, users, logits, ols, dict(zip(ENSEMBLES, scores, strict=True)))
+    ensembles = [partial(stored, **{name: partial(predictions, name)}) for name in ENSEMBLES]
+    families = concurrently(spark, logistic_models, linear_model, *ensembles)
+    return {name: table for family in families for name, table in family.items()}
 
 
-def _key_figures(
-    features: DataFrame,
-    users: DataFrame,
-    logits: DataFrame,
-    ols: DataFrame,
-    scores: dict[str, DataFrame],
-) -> DataFrame:
+def _key_figures(features: DataFrame, users: DataFrame, results: dict[str, DataFrame]) -> DataFrame:
     def figures(rows: DataFrame, measure: str, exact: str = "NULL", learned: str = "NULL") -> DataFrame:
         return rows.select(
             *named(measure=measure, exact_value=f"double({exact})", learned_value=f"double({learned})")
@@ -112,11 +125,10 @@ def _key_figures(
     parts = [
         figures(features, "'feature_users'", exact="count(*)"),
         figures(users.select(*named(counts)).unpivot([], list(counts), "name", "n"), "name", exact="n"),
-        figures(logits, "concat('logit_', model)", exact="pseudo_r2"),
-        figures(ols, "'ols_r2'", exact="r2"),
-        *(
-            figures(regression_errors(scored.where("split = 'test'")), f"'{name}'", learned="rmse")
-            for name, scored in scores.items()
-        ),
+        figures(results["logit_fit_stats"], "concat('logit_', model)", exact="pseudo_r2"),
+        figures(results["ols_diagnostics"], "'ols_r2'", exact="r2"),
     ]
+    for name in ENSEMBLES:
+        errors = regression_errors(results[name].where("split = 'test'"))
+        parts.append(figures(errors, f"'{name}'", learned="rmse"))
     return reduce(DataFrame.unionByName, parts)

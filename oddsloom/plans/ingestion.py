@@ -19,7 +19,7 @@ from oddsloom.ingest.loading import (
 from oddsloom.ingest.profile import profile_fields
 from oddsloom.ingest.records import left_out, validate
 from oddsloom.ingest.text import extract_text
-from oddsloom.sources.json_array import checked, dump_of_chunks, split_elements
+from oddsloom.sources.json_array import checked, split_elements, stored_dump
 from oddsloom.sources.ndjson import read_ndjson, write_ndjson
 from oddsloom.sources.scratch import materialize, output_folder
 from oddsloom.sources.tables import KINDS, Tables, write_table
@@ -27,7 +27,7 @@ from oddsloom.sources.tables import KINDS, Tables, write_table
 
 def json_array_to_ndjson(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the dump's JSON arrays as one folder of NDJSON per kind, and list their elements."""
-    elements = checked(split_elements(dump_of_chunks(Tables(spark, data_dir).dump_chunks)))
+    elements = checked(split_elements(stored_dump(Tables(spark, data_dir))))
     listing = materialize(
         elements.select(
             "kind",
@@ -60,7 +60,7 @@ def ingest_bets(
     out_dir: str | None = None,
     options: LoadOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
-    """Load the exported bets into a typed table, and quarantine the lines that do not fit."""
+    """Load the exported bets over the typed table in ``out_dir``; quarantine lines that do not fit."""
     return _load_export(spark, data_dir, "bets", out_dir, options)
 
 
@@ -70,7 +70,7 @@ def ingest_contracts(
     out_dir: str | None = None,
     options: LoadOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
-    """Load the exported markets that can be traded into a typed table, and quarantine the rest."""
+    """Load the tradable exported markets over the typed table in ``out_dir``; quarantine the rest."""
     return _load_export(spark, data_dir, "contracts", out_dir, options)
 
 
@@ -80,7 +80,7 @@ def ingest_comments(
     out_dir: str | None = None,
     options: LoadOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
-    """Load the exported comments into a typed table, and quarantine the lines that do not fit."""
+    """Load the exported comments over the typed table in ``out_dir``; quarantine lines that do not fit."""
     return _load_export(spark, data_dir, "comments", out_dir, options)
 
 
@@ -91,7 +91,7 @@ def ingest_dumps(
     options: LoadOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Load the dump into bets, markets and comments tables, and account for every record."""
-    dump = dump_of_chunks(Tables(spark, data_dir).dump_chunks)
+    dump = stored_dump(Tables(spark, data_dir))
     return account_for_records(dump, load_dump(dump, output_folder(spark, out_dir), options=options))
 
 

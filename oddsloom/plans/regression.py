@@ -45,12 +45,14 @@ def _modelled_users(spark: SparkSession, data_dir: str, study: Study) -> DataFra
 
 def logit_coefficients(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Fit the ten logistic models of inactivity, and give each coefficient with its uncertainty."""
-    return logistic.coefficient_table(_modelled_users(spark, data_dir, study), LABEL, LOGIT_MODELS)
+    fits = logistic.fit_numbered(_modelled_users(spark, data_dir, study), LABEL, LOGIT_MODELS)
+    return logistic.coefficient_table(spark, fits)
 
 
 def logit_fit_stats(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Compare the ten logistic models by likelihood, pseudo R-squared and significance."""
-    return logistic.fit_table(_modelled_users(spark, data_dir, study), LABEL, LOGIT_MODELS)
+    fits = logistic.fit_numbered(_modelled_users(spark, data_dir, study), LABEL, LOGIT_MODELS)
+    return logistic.fit_table(spark, fits)
 
 
 def logit_cross_validation(

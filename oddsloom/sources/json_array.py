@@ -16,55 +16,41 @@ outer brackets and every piece is one JSON value, which is how it is validated.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from functools import partial
-from typing import NamedTuple
-from urllib.parse import unquote
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 
 from oddsloom.functions.expressions import named
 from oddsloom.functions.json_values import WHITE_SPACE, with_parsed
-from oddsloom.functions.tasks import send_with_tasks
-from oddsloom.sources import files
+from oddsloom.sources import files, json_segments
 from oddsloom.sources.scratch import materialize
-from oddsloom.sources.tables import small_table
-
-send_with_tasks(__name__)
+from oddsloom.sources.tables import Tables, small_table
 
 SEGMENT_BYTES = 8 << 20
 SEGMENT_CHUNKS = 256
 TASK_BYTES = 128 << 20
+# The largest value that Spark can parse as a VARIANT.
+MAX_ELEMENT_BYTES = 128 << 20
 
-_OUTSIDE, _IN_STRING, _AFTER_BACKSLASH = range(3)
-_QUOTE, _BACKSLASH, _COMMA = b'"\\,'
-_NESTING = np.zeros(256, np.int8)
-_NESTING[list(b"[{")], _NESTING[list(b"]}")] = 1, -1
-_IS_MARK = bytes(code in b'"[]{},' for code in range(256))
-
-_SEGMENT = ["kind", "file_name", "segment_no"]
+_FILE = ["kind", "file_name"]
+_SEGMENT = [*_FILE, "segment_no"]
+_ELEMENT = [*_FILE, "element_no"]
 _SEGMENT_COLUMNS = "kind string, file_name string, segment_no bigint"
-_ELEMENT_COLUMNS = "kind string, file_name string, element_no bigint, text binary"
-
-# Gives the bytes from one offset to another (or to the end) of the segment that a row describes.
-Reader = Callable[[dict, int, int | None], bytes]
 
 
 @dataclass(frozen=True)
 class Dump:
     """JSON array files, as rows that describe their segments and a way to read those in a task.
 
-    ``num_tasks`` is set where the rows only point at the text, so that their size says nothing
-    about the work.
+    ``paths`` are where the dump is stored, if that is known. ``num_tasks`` is set where the rows only
+    point at the text, so that their size says nothing about the work.
     """
 
     segments: DataFrame
-    read: Reader
-    paths: tuple[str, ...]
+    read: json_segments.Reader
+    paths: tuple[str, ...] = ()
     num_tasks: int | None = None
 
     def of_kind(self, kind: str) -> Dump:
@@ -91,7 +77,7 @@ def dump_of_files(
     )
     total = sum(size for _, _, size in listed)
     num_tasks = max(math.ceil(total / TASK_BYTES), spark.sparkContext.defaultParallelism)
-    return Dump(segments, _read_file_range, tuple(paths.values()), num_tasks)
+    return Dump(segments, json_segments.read_file_range, tuple(paths.values()), num_tasks)
 
 
 def dump_of_chunks(chunks: DataFrame, segment_chunks: int = SEGMENT_CHUNKS) -> Dump:
@@ -99,7 +85,12 @@ def dump_of_chunks(chunks: DataFrame, segment_chunks: int = SEGMENT_CHUNKS) -> D
     segments = chunks.groupBy(
         "kind", "file_name", *named(segment_no=f"chunk_no DIV {segment_chunks}")
     ).agg(*named(body=_joined("chunk_no", "body")))
-    return Dump(segments, _read_body, tuple(sorted(map(unquote, chunks.inputFiles()))))
+    return Dump(segments, json_segments.read_body)
+
+
+def stored_dump(tables: Tables) -> Dump:
+    """The dump in the chunk table of a data folder."""
+    return replace(dump_of_chunks(tables.dump_chunks), paths=(tables.path("dump_chunks"),))
 
 
 def _joined(order: str, text: str) -> str:
@@ -108,51 +99,46 @@ def _joined(order: str, text: str) -> str:
     return f"binary(concat_ws('', {parts}))"
 
 
-def _read_body(segment: dict, start: int, stop: int | None) -> bytes:
-    return segment["body"][start:stop]
-
+def split_elements(dump: Dump, max_element_bytes: int = MAX_ELEMENT_BYTES) -> DataFrame:
+    """One row per top-level element: ``kind``, ``file_name``, ``element_no`` from 0, and ``line``.
 
-def _read_file_range(segment: dict, start: int, stop: int | None) -> bytes:
-    scheme, _, location = segment["file_name"].partition(":")
-    if scheme == "file":
-        system = pyarrow.fs.LocalFileSystem()
-    else:
-        system, location = pyarrow.fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}:{location}")
-    width = segment["segment_bytes"]
-    with system.open_input_file(location) as file:
-        return file.read_at((width if stop is None else stop) - start, segment["segment_no"] * width + start)
+    This fails on missing outer brackets. It does not parse the elements; :func:`checked` does.
+    """
+    segments = dump.spread(dump.segments.join(_cuts(dump, max_element_bytes), _SEGMENT, "left"))
+    whole = segments.mapInArrow(
+        partial(json_segments.inner_elements, dump.read),
+        "kind string, file_name string, element_no bigint, text binary",
+    )
+    ends = segments.mapInArrow(
+        partial(json_segments.ragged_ends, dump.read),
+        f"{_SEGMENT_COLUMNS}, element_no bigint, text binary, is_last boolean",
+    )
+    rejoined = ends.groupBy(*_ELEMENT).agg(
+        *named(line=f"string({_joined('segment_no', 'text')})", is_last="bool_or(is_last)")
+    )
+    return whole.select(*_ELEMENT, *named(line="string(text)")).unionByName(_without_outer_brackets(rejoined))
 
 
-def split_elements(dump: Dump) -> DataFrame:
-    """One row per top-level element: ``kind``, ``file_name``, ``element_no`` from 0, and ``line``.
+def _cuts(dump: Dump, max_element_bytes: int) -> DataFrame:
+    """Steps 1 and 2. After a stray quote or bracket, the rest of a file may look like one element.
 
-    This fails on missing outer brackets. It does not parse the elements; :func:`checked` does.
+    That fails here, before any task is asked to hold it.
     """
     scans = dump.spread(dump.segments).mapInArrow(
-        partial(_scan_segments, dump.read), f"{_SEGMENT_COLUMNS}, scans array<array<bigint>>"
+        partial(json_segments.scan_segments, dump.read),
+        f"{_SEGMENT_COLUMNS}, size bigint, scans array<array<bigint>>",
     )
-    cuts = materialize(
-        scans.repartition("kind", "file_name")
+    cuts = (
+        scans.repartition(*_FILE)
         .sortWithinPartitions(*_SEGMENT)
         .mapInArrow(
-            _choose_scans,
-            f"{_SEGMENT_COLUMNS}, first_element bigint, commas bigint,"
-            " first_comma bigint, last_comma bigint, is_last boolean",
-        )
-    )
-    segments = dump.segments.join(cuts, _SEGMENT, "left")
-    whole = dump.spread(segments).mapInArrow(partial(_inner_elements, dump.read), _ELEMENT_COLUMNS)
-    ends = dump.spread(segments).mapInArrow(
-        partial(_ragged_ends, dump.read), f"{_ELEMENT_COLUMNS}, segment_no bigint, is_last boolean"
-    )
-    element = ["kind", "file_name", "element_no"]
-    return whole.select(*element, *named(line="string(text)")).unionByName(
-        _without_outer_brackets(
-            ends.groupBy(*element).agg(
-                *named(line=f"string({_joined('segment_no', 'text')})", is_last="bool_or(is_last)")
-            )
+            json_segments.find_cuts,
+            f"{_SEGMENT_COLUMNS}, first_element bigint, commas bigint, first_comma bigint,"
+            " last_comma bigint, is_last boolean, open_bytes bigint",
         )
     )
+    endless = _refuse(f"'element ', first_element, ' does not end within {max_element_bytes} bytes'")
+    return materialize(cuts.where(f"IF(open_bytes <= {max_element_bytes}, true, {endless})"))
 
 
 def _refuse(problem: str) -> str:
@@ -169,10 +155,9 @@ def _without_outer_brackets(pieces: DataFrame) -> DataFrame:
     closed = f"""CASE WHEN NOT is_last THEN line
                       WHEN endswith({trimmed}, ']') THEN left({trimmed}, length({trimmed}) - 1)
                       ELSE {_refuse("'it does not end with ]'")} END"""
-    kept = ["kind", "file_name", "element_no"]
     return (
-        pieces.select(*kept, "is_last", *named(line=opened))
-        .select(*kept, "is_last", *named(line=closed))
+        pieces.select(*_ELEMENT, "is_last", *named(line=opened))
+        .select(*_ELEMENT, "is_last", *named(line=closed))
         .where(rf"NOT (element_no = 0 AND is_last AND line RLIKE r'\A{WHITE_SPACE}\z')")
         .drop("is_last")
     )
@@ -189,147 +174,3 @@ def checked(elements: DataFrame) -> DataFrame:
     return with_parsed(elements, "line", "record").select(
         *others, *named(line=f"IF(record IS NULL, {problem}, {one_line})"), "record"
     )
-
-
-class _Scan(NamedTuple):
-    """What a segment does, for one way of starting. Depths are relative to that of its start.
-
-    Commas that separate elements are the shallowest that can occur, so only the segment's
-    shallowest commas are of interest.
-    """
-
-    end_state: int
-    depth_change: int
-    comma_depth: int = 0
-    commas: int = 0
-    first_comma: int = 0
-    last_comma: int = 0
-
-
-def _marks(body: bytes) -> tuple[np.ndarray, bool]:
-    """Where the unescaped quotes, brackets and commas are, and whether the text ends mid-escape."""
-    is_mark = np.append(np.frombuffer(body.translate(_IS_MARK), bool), True)
-    slashes = np.flatnonzero(np.frombuffer(body, np.uint8) == _BACKSLASH)
-    starts_run = np.diff(slashes, prepend=-2) > 1
-    run_start = np.maximum.accumulate(np.where(starts_run, slashes, 0))
-    is_mark[slashes[(slashes - run_start) % 2 == 0] + 1] = False
-    return np.flatnonzero(is_mark[:-1]), not is_mark[-1]
-
-
-def _structure(marks: np.ndarray, in_string: bool) -> tuple[np.ndarray, np.ndarray, int, bool]:
-    """Which of the bytes ``marks`` are true commas, their depths, and the depth and state at the end."""
-    inside = np.logical_xor.accumulate(np.append(in_string, marks == _QUOTE))
-    depths = np.cumsum(np.append(0, _NESTING.take(marks) * ~inside[1:]))
-    commas = np.flatnonzero((marks == _COMMA) & ~inside[1:])
-    return commas, depths[commas], int(depths[-1]), bool(inside[-1])
-
-
-def _scan(body: bytes) -> list[_Scan]:
-    """The scans of a segment that starts outside a string, inside one, and after a backslash."""
-    if not body:
-        return [_Scan(state, 0) for state in (_OUTSIDE, _IN_STRING, _AFTER_BACKSLASH)]
-    text = np.frombuffer(body, np.uint8)
-
-    def scan(positions: np.ndarray, mid_escape: bool, in_string: bool) -> _Scan:
-        commas, depths, depth_change, ends_inside = _structure(text[positions], in_string)
-        end_state = (_AFTER_BACKSLASH if mid_escape else _IN_STRING) if ends_inside else _OUTSIDE
-        if not len(commas):
-            return _Scan(end_state, depth_change)
-        found = positions[commas[depths == depths.min()]]
-        return _Scan(end_state, depth_change, depths.min(), len(found), found[0], found[-1])
-
-    marks = _marks(body)
-    outside, inside = scan(*marks, False), scan(*marks, True)
-    if body[:1] not in (b'"', b"\\"):
-        return [outside, inside, inside]
-    positions, mid_escape = _marks(body[1:])
-    return [outside, inside, scan(positions + 1, mid_escape, True)]
-
-
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
-        yield from batch.to_pylist()
-
-
-def _key(segment: dict) -> dict:
-    return {name: segment[name] for name in _SEGMENT}
-
-
-def _scan_segments(read: Reader, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for segment in _rows(batches):
-        scans = [list(scan) for scan in _scan(read(segment, 0, None))]
-        yield pa.RecordBatch.from_pylist([_key(segment) | {"scans": scans}])
-
-
-def _choose_scans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Follow each file's scans in order. This streams a few numbers per segment, never the text."""
-    cuts: list[dict] = []
-    file = None
-    state = depth = elements = 0
-    for batch in batches:
-        for segment in batch.to_pylist():
-            if (segment["kind"], segment["file_name"]) == file:
-                cuts[-1]["is_last"] = False
-            else:
-                file = segment["kind"], segment["file_name"]
-                state, depth, elements = _OUTSIDE, 0, 0
-            scan = _Scan(*segment["scans"][state])
-            commas = scan.commas if depth + scan.comma_depth == 1 else 0
-            cuts.append(
-                _key(segment)
-                | {"first_element": elements, "commas": commas}
-                | {"first_comma": scan.first_comma, "last_comma": scan.last_comma, "is_last": True}
-            )
-            state, depth, elements = scan.end_state, depth + scan.depth_change, elements + commas
-        if len(cuts) > 1:
-            yield pa.RecordBatch.from_pylist(cuts[:-1])
-            del cuts[:-1]
-    if cuts:
-        yield pa.RecordBatch.from_pylist(cuts)
-
-
-def _inner_elements(read: Reader, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The elements between each segment's first and last separating comma."""
-    for segment in _rows(batches):
-        if segment["commas"] < 2:
-            continue
-        body = read(segment, segment["first_comma"], segment["last_comma"] + 1)
-        text = np.frombuffer(body, np.uint8)
-        positions, _ = _marks(body)
-        commas, depths, _, _ = _structure(text[positions], in_string=False)
-        cuts = positions[commas[depths == 0]]
-        count = len(cuts) - 1
-        offsets = (cuts - np.arange(len(cuts))).astype(np.int32)
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.delete(text, cuts))]
-        yield pa.record_batch(
-            {
-                "kind": pa.repeat(segment["kind"], count),
-                "file_name": pa.repeat(segment["file_name"], count),
-                "element_no": segment["first_element"] + 1 + np.arange(count),
-                "text": pa.Array.from_buffers(pa.binary(), count, buffers),
-            }
-        )
-
-
-def _ragged_ends(read: Reader, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The text before each segment's first separating comma, and after its last."""
-    for segment in _rows(batches):
-        ends = [(0, 0, None, segment["is_last"])]
-        if segment["commas"]:
-            ends = [
-                (0, 0, segment["first_comma"], False),
-                (segment["commas"], segment["last_comma"] + 1, None, segment["is_last"]),
-            ]
-        yield pa.RecordBatch.from_pylist(
-            [
-                {
-                    "kind": segment["kind"],
-                    "file_name": segment["file_name"],
-                    "element_no": segment["first_element"] + offset,
-                    "text": read(segment, start, stop),
-                    "segment_no": segment["segment_no"],
-                    "is_last": is_last,
-                }
-                for offset, start, stop, is_last in ends
-            ]
-        )

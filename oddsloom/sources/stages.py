@@ -29,6 +29,12 @@ class Stages:
         described = repr((self.fingerprint, *inputs)).encode()
         return Stages(self.spark, hashlib.sha256(described).hexdigest()[:24])
 
+    def reading(self, *paths: str) -> Stages:
+        """Stages that must also be redone when a file at or below ``paths`` comes, goes or changes."""
+        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+        digest = listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+        return self.depending_on(paths, digest)
+
     def run(self, folder: str, write: Callable[[], object]) -> None:
         """Call ``write``, which overwrites ``folder``, unless that stage is finished."""
         marker = f"{folder}/_FINISHED_{self.fingerprint}"

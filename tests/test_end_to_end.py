@@ -5,6 +5,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import GBTRegressionModel
 
 from oddsloom import cli
 from oddsloom.models.formulas import LINEAR_PREDICTORS, USABLE_LOGIT_MODELS
@@ -56,6 +57,8 @@ def test_a_stopped_study_resumes_and_gives_the_textbook_figures(spark, sample_di
         test = spark.read.parquet(f"{tmp_path}/{name}.parquet").where("split = 'test'").toPandas()
         assert rmse == pytest.approx(np.sqrt(np.mean((test.actual - test.prediction) ** 2)))
 
+    assert GBTRegressionModel.load(f"{tmp_path}/models/boosted_regressor").getNumTrees == 100
+
     stored = file_versions(tmp_path)
     assert_rows(end_to_end.dumps_to_churn_study(spark, sample_dir, str(tmp_path)), rows)
     assert file_versions(tmp_path) == stored
