@@ -15,6 +15,7 @@ from oddsloom.churn.cohort import lifespans
 from oddsloom.functions.expressions import named
 from oddsloom.functions.markets import IS_DATED_BET
 from oddsloom.functions.times import (
+    DAY_MS,
     date_of_day,
     date_of_month,
     days,
@@ -23,6 +24,7 @@ from oddsloom.functions.times import (
     whole_days,
 )
 from oddsloom.operators.running import over
+from oddsloom.operators.spans import bet_spans, merge_spans
 from oddsloom.study import DEFAULT_STUDY, Study
 
 ACTIVE_SPANS = (1, 7, 30)
@@ -144,20 +146,41 @@ def monthly_churn(
     )
 
 
-def kaplan_meier(bets: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """The share of users still betting after each lifetime. Those not yet inactive are censored."""
-    lifetime = whole_days("unix_millis(lastBetTime) - unix_millis(firstBetTime)")
-    # Everyone at risk can only churn at the longest lifetime, where the logarithm is undefined.
-    product = f"exp(sum(log1p(-num_churned / num_at_risk)) {over([], ['lifetime_days'])})"
+def _kaplan_meier(spells: DataFrame, days_name: str, ended_name: str) -> DataFrame:
+    """Per length in ``days``, the share of spells that last longer. One not ``ended`` is censored."""
+    # All spells at risk can only end at the greatest length, where the logarithm is undefined.
+    product = f"exp(sum(log1p(-ends / num_at_risk)) {over([], ['days'])})"
     return (
-        lifespans(bets, study)
-        .groupBy(*named(lifetime_days=lifetime))
-        .agg(*named(users="count(*)", num_churned=f"count_if({study.is_inactive()})"))
+        spells.groupBy("days")
+        .agg(*named(spells="count(*)", ends="count_if(ended)"))
+        .select("*", *named(num_at_risk=f"sum(spells) {over([], ['days DESC'])}"))
         .select(
-            "lifetime_days",
-            *named(num_at_risk=f"sum(users) {over([], ['lifetime_days DESC'])}"),
-            "num_churned",
-            *named(num_censored="users - num_churned"),
+            *named({days_name: "days"}),
+            "num_at_risk",
+            *named({ended_name: "ends"}),
+            *named(num_censored="spells - ends", survival=f"IF(ends = num_at_risk, 0D, {product})"),
         )
-        .select("*", *named(survival=f"IF(num_churned = num_at_risk, 0D, {product})"))
     )
+
+
+def lifetimes(bets: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """The share of users still betting after each lifetime. Those not yet inactive are censored."""
+    lifetime = whole_days("unix_millis(lastBetTime) - unix_millis(firstBetTime)")
+    users = lifespans(bets, study).select(*named(days=lifetime, ended=study.is_inactive()))
+    return _kaplan_meier(users, "lifetime_days", "num_churned")
+
+
+def returns_after_pauses(bets: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Per length of pause, from one day up: the chance that a user who got that far bets again.
+
+    Pauses still running at the as-of date are censored, and a return later than the longest pause seen
+    cannot be told from none.
+    """
+    longest_gap = DAY_MS - 1
+    runs = merge_spans(bet_spans(bets.where(f"createdTime < {study.as_of_ms}L"), longest_gap), longest_gap)
+    next_bet = f"lead(start_time) {over(['userId'], ['start_time'])}"
+    pause = whole_days(f"coalesce({next_bet}, {study.as_of_ms}L) - end_time")
+    pauses = runs.select(*named(days=pause, ended=f"{next_bet} IS NOT NULL")).where("days > 0")
+    never = f"min(survival) {over([])} / lag(survival, 1, 1D) {over([], ['pause_days'])}"
+    curve = _kaplan_meier(pauses, "pause_days", "num_returned")
+    return curve.select("*", *named(return_chance=f"1 - {never}")).drop("survival")

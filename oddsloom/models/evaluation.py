@@ -109,6 +109,23 @@ def roc_curve(scored: DataFrame) -> DataFrame:
     )
 
 
+def calibration(scored: DataFrame, num_bands: int = 10) -> DataFrame:
+    """Per occupied band of ``probability``, all equally wide: its mean, and the share of class 1."""
+    band = f"CAST(least(floor(probability * {num_bands}), {num_bands - 1}) AS INT)"
+    return (
+        scored.where("probability IS NOT NULL")
+        .groupBy(*named(band=band))
+        .agg(
+            *named(
+                num_users="count(*)",
+                expected_rate="avg(probability)",
+                observed_rate="avg(actual)",
+                std_err="sqrt(sum(probability * (1 - probability))) / count(*)",
+            )
+        )
+    )
+
+
 def probability_scores(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Log loss, Brier score and exact AUC of ``log_odds`` against the 0/1 ``actual``, per group.
 

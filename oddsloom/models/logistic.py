@@ -155,17 +155,22 @@ def _patterns(rows: DataFrame, label: str, models: Sequence[LogitModel], width:
     ``x0`` is +1 for label 1 and -1 for label 0, and the predictors carry the same sign, so that a
     row times the coefficients is the log-odds of its own label.
     """
+    used = sorted({name for model in models for name in model.predictors})
+    subsets = {sql: f"_in_subset_{n}" for n, sql in enumerate(sorted({model.rows for model in models}))}
+    distinct_rows = rows.groupBy(label, *used, *named({flag: sql for sql, flag in subsets.items()})).count()
+
     sign = f"(2D * {label} - 1)"
-    columns = [f"x{j}" for j in range(width)]
+    columns = ["model", *(f"x{j}" for j in range(width))]
     stacked = []
     for number, model in enumerate(models):
         signed = [sign, *(f"{sign} * {name}" for name in model.predictors)]
-        stacked += [f"IF({model.rows}, {number}, NULL)", *signed, *["0D"] * (width - len(signed))]
+        stacked += [f"IF({subsets[model.rows]}, {number}, NULL)", *signed, *["0D"] * (width - len(signed))]
+    per_model = f"stack({len(models)}, {', '.join(stacked)}) AS ({', '.join(columns)})"
     return (
-        rows.selectExpr(f"stack({len(models)}, {', '.join(stacked)}) AS (model, {', '.join(columns)})")
+        distinct_rows.selectExpr(per_model, "count")
         .dropna()
-        .groupBy("model", *columns)
-        .agg(*named(weight="count(*)"))
+        .groupBy(*columns)
+        .agg(*named(weight="sum(count)"))
     )
 
 

@@ -50,7 +50,12 @@ def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def survival_curve(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Estimate how long users keep betting, allowing for those who have not yet left."""
-    return retention.kaplan_meier(Tables(spark, data_dir).bets, study)
+    return retention.lifetimes(Tables(spark, data_dir).bets, study)
+
+
+def pause_return_rates(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Estimate how often users come back after a pause of each length, to choose the churn limit by."""
+    return retention.returns_after_pauses(Tables(spark, data_dir).bets, study)
 
 
 def approx_active_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

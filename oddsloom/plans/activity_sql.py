@@ -123,3 +123,17 @@ steps AS (
            count(*) FILTER (churned) AS num_churned, count(*) FILTER (NOT churned) AS num_censored
     FROM lives l GROUP BY lifetime_days)
 SELECT *, product(1 - num_churned / num_at_risk) OVER (ORDER BY lifetime_days) AS survival FROM steps"""
+
+PAUSE_RETURN_RATES = f"""
+WITH {DATED},
+pauses AS (
+    SELECT lead(createdTime) OVER (PARTITION BY userId ORDER BY createdTime) AS next_time,
+           (coalesce(next_time, {AS_OF}) - createdTime) // {DAY} AS pause_days
+    FROM dated WHERE createdTime < {AS_OF}),
+steps AS (
+    SELECT pause_days, (SELECT count(*) FROM pauses WHERE pause_days >= p.pause_days) AS num_at_risk,
+           count(next_time) AS num_returned, count(*) - count(next_time) AS num_censored
+    FROM pauses p WHERE pause_days > 0 GROUP BY pause_days)
+SELECT *, (SELECT 1 - product(1 - num_returned / num_at_risk) FROM steps
+           WHERE pause_days >= s.pause_days) AS return_chance
+FROM steps s"""

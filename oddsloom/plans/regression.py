@@ -20,6 +20,7 @@ from oddsloom.models.formulas import (
     REGRESSOR_PREDICTORS,
     USABLE_LOGIT_MODELS,
 )
+from oddsloom.models.splits import with_holdout
 from oddsloom.models.store import load_logit, save_logit
 from oddsloom.session import concurrently
 from oddsloom.sources.scratch import materialize, output_folder
@@ -70,6 +71,14 @@ def logit_roc_curve(spark: SparkSession, data_dir: str, study: Study = DEFAULT_S
     return evaluation.roc_curve(users.select(*named(actual=LABEL, probability=fit.probability)))
 
 
+def risk_calibration(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Check on held-out users whether the risk model's scores can be read as probabilities."""
+    users = materialize(with_holdout(_modelled_users(spark, data_dir, study), study.seed))
+    fit = logistic.fit_logit(users.where("split = 'train'"), LABEL, CLASSIFIER_PREDICTORS)
+    held_out = users.where("split = 'test'").select(*named(actual=LABEL, probability=fit.probability))
+    return evaluation.calibration(held_out)
+
+
 def churn_risk_scores(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:

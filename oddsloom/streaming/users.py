@@ -6,6 +6,8 @@ step gathers one user's bets in one task, as a stateful function keyed by user w
 
 from __future__ import annotations
 
+from abc import abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 
 from oddsloom.activity.timeline import STREAK_DAYS
@@ -17,6 +19,7 @@ from oddsloom.operators.running import over
 from oddsloom.operators.spans import SPANS, bet_spans, merge_spans
 from oddsloom.schemas import LONG, TEXT, schema_of
 from oddsloom.sources.keyed import KeyedTable
+from oddsloom.sources.scratch import cached
 from oddsloom.streaming.base import LiveTable
 from oddsloom.study import DEFAULT_STUDY, Study
 
@@ -33,15 +36,22 @@ class _UserTable(LiveTable):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(IS_DATED_BET).select("userId", "createdTime")
 
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch.select("userId").distinct()) as bettors:
+            # Once it has counted them, Spark can tell whether they are few enough to broadcast.
+            bettors.count()
+            self.update(batch, bettors, batch_id)
 
-def _stored_for(table: KeyedTable, batch: DataFrame, batch_id: int) -> DataFrame:
-    """What ``table`` held, before this batch, of the users in it."""
-    return table.read(before=batch_id, only=batch.select("userId").distinct())
+    @abstractmethod
+    def update(self, bets: DataFrame, bettors: DataFrame, batch_id: int) -> None:
+        """Apply a batch of ``bets``, whose distinct users are ``bettors``."""
 
 
-def _extend_spans(table: KeyedTable, batch: DataFrame, batch_id: int, max_gap_ms: int) -> None:
+def _extend_spans(
+    table: KeyedTable, bets: DataFrame, bettors: DataFrame, batch_id: int, max_gap_ms: int
+) -> None:
     """Replace the spans of the batch's users, so that those it joins leave no stale rows."""
-    spans = bet_spans(batch, max_gap_ms).unionByName(_stored_for(table, batch, batch_id))
+    spans = bet_spans(bets, max_gap_ms).unionByName(table.read(before=batch_id, only=bettors))
     table.merge(merge_spans(spans, max_gap_ms), version=batch_id)
 
 
@@ -68,11 +78,16 @@ class UserActivity(_UserTable):
         self.instants = KeyedTable(spark, f"{folder}/instants", instants, _USER)
         self.users = KeyedTable(spark, f"{folder}/users", users, _USER)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        known = batch.select("*", *named(bets="1L")).unionByName(
-            _stored_for(self.instants, batch, batch_id).drop("anchor")
+    def update(self, bets: DataFrame, bettors: DataFrame, batch_id: int) -> None:
+        stored = self.instants.read(before=batch_id, only=bettors).drop("anchor")
+        known = bets.select("*", *named(bets="1L")).unionByName(stored)
+        anchors = (
+            self.users.read(before=batch_id, only=bettors)
+            .select("userId", *named(createdTime="lastBetTime"))
+            .unionByName(bets)
+            .groupBy("userId")
+            .agg(*named(anchor="max(createdTime)"))
         )
-        anchors = known.groupBy("userId").agg(*named(anchor="max(createdTime)"))
         is_recent = in_lookback("createdTime", "anchor", max(self.study.windows))
         instants = (
             lookup(known, anchors, "userId", how="left")
@@ -94,8 +109,8 @@ class Streaks(_UserTable):
         super().__init__(spark, folder, study)
         self.streaks = KeyedTable(spark, f"{folder}/streaks", SPANS, _USER)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        _extend_spans(self.streaks, batch, batch_id, self.study.streak_gap_ms)
+    def update(self, bets: DataFrame, bettors: DataFrame, batch_id: int) -> None:
+        _extend_spans(self.streaks, bets, bettors, batch_id, self.study.streak_gap_ms)
 
     def read(self) -> DataFrame:
         return self.streaks.read().select("*", *named(streak_days=STREAK_DAYS))
@@ -116,12 +131,11 @@ class InactivityAlerts(_UserTable):
         self.spells = KeyedTable(spark, f"{folder}/spells", SPANS, _USER)
         self.alerts = KeyedTable(spark, f"{folder}/alerts", alerts, _USER)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        _extend_spans(self.spells, batch, batch_id, self._patience_ms - 1)
+    def update(self, bets: DataFrame, bettors: DataFrame, batch_id: int) -> None:
+        _extend_spans(self.spells, bets, bettors, batch_id, self._patience_ms - 1)
         was, now = self._clock(before=batch_id), self._clock(before=batch_id + 1)
         alert_time = f"end_time + {self._patience_ms}L"
         newly_due = self.spells.read().where(f"{alert_time} > {was} AND {alert_time} <= {now}")
-        bettors = batch.select("userId").distinct()
         affected = bettors.unionByName(newly_due.select("userId")).distinct()
         alerts = self.spells.read(only=affected).select(
             "userId",

@@ -13,7 +13,7 @@ from oddsloom.models.evaluation import probability_scores
 from oddsloom.models.formulas import CLASSIFIER_PREDICTORS, LOGIT_MODELS, USABLE_LOGIT_MODELS
 from oddsloom.models.logistic import LogitModel, fit_logit, fit_logits
 from oddsloom.models.store import load_logit, save_logit
-from oddsloom.plans import activity_sql, churn_sql, regression, topics_sql
+from oddsloom.plans import activity_sql, churn_sql, prediction, regression, topics_sql
 from tests import textbook
 from tests.support import assert_rows, query
 
@@ -150,6 +150,19 @@ def test_roc_curve(spark, sample_dir, users):
     assert_rows(regression.logit_roc_curve(spark, sample_dir), expected)
 
 
+def test_calibration_on_held_out_users(spark, sample_dir, users):
+    split = users.merge(prediction.holdout_split(spark, sample_dir).toPandas(), on=["userId", "inactive"])
+    train, test = split[split.split == "train"], split[split.split == "test"]
+    assert (len(split), len(test)) == (len(users), math.ceil(len(users) / 5))
+    weights = _fit(train, CLASSIFIER_PREDICTORS)[0]
+    test = test.assign(risk=textbook.expit(textbook.design(test, CLASSIFIER_PREDICTORS) @ weights))
+    expected = []
+    for band, group in test.groupby((test.risk * 10).astype(int)):
+        error = math.sqrt((group.risk * (1 - group.risk)).sum()) / len(group)
+        expected.append((band, len(group), float(group.risk.mean()), float(group.inactive.mean()), error))
+    assert_rows(regression.risk_calibration(spark, sample_dir), expected)
+
+
 def test_extended_model(spark, sample_dir):
     cohort = query(
         sample_dir,
