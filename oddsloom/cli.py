@@ -9,12 +9,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from oddsloom.ingest.loading import LoadOptions, account_for_records, load_dump, load_lines
+from oddsloom.ingest.loading import LoadOptions, load_lines
 from oddsloom.plans.catalog import JOBS
 from oddsloom.plans.end_to_end import run_churn_study, run_profits
+from oddsloom.plans.ingestion import convert_dump_files, ingest_dump_files
 from oddsloom.session import build_session
-from oddsloom.sources.json_array import checked, dump_of_files, split_elements
-from oddsloom.sources.ndjson import read_ndjson, write_ndjson
+from oddsloom.sources.json_array import dump_of_files
+from oddsloom.sources.ndjson import read_ndjson
 from oddsloom.sources.tables import KINDS, Tables, write_table
 from oddsloom.study import DEFAULT_STUDY, Study
 
@@ -109,13 +110,11 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _process_dump(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     paths = _dump_paths(args)
-    dump = dump_of_files(spark, paths)
     if args.goal == "ndjson":
-        for kind in paths:
-            write_ndjson(checked(split_elements(dump.of_kind(kind))), f"{args.out}/ndjson/kind={kind}")
-        return read_ndjson(spark, f"{args.out}/ndjson")
+        return convert_dump_files(spark, paths, args.out)
     if args.goal == "tables":
-        return account_for_records(dump, load_dump(dump, args.out, list(paths), _options(args)), list(paths))
+        return ingest_dump_files(spark, paths, args.out, _options(args))
+    dump = dump_of_files(spark, paths)
     if args.goal == "profits":
         return run_profits(dump, args.out, _options(args))
     return run_churn_study(dump, args.out, _options(args), Study(args.as_of))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,8 @@ from oddsloom.ingest.loading import (
 from oddsloom.ingest.profile import profile_fields
 from oddsloom.ingest.records import left_out, validate
 from oddsloom.ingest.text import extract_text
-from oddsloom.sources.json_array import checked, split_elements, stored_dump
+from oddsloom.sources import files
+from oddsloom.sources.json_array import checked, dump_of_files, split_elements, stored_dump
 from oddsloom.sources.ndjson import read_ndjson, write_ndjson
 from oddsloom.sources.scratch import materialize, output_folder
 from oddsloom.sources.tables import KINDS, Tables, write_table
@@ -40,10 +42,25 @@ def json_array_to_ndjson(spark: SparkSession, data_dir: str, out_dir: str | None
             "line",
         )
     )
-    write_ndjson(listing, f"{output_folder(spark, out_dir)}/ndjson", "kind")
+    _write_by_kind(listing, output_folder(spark, out_dir), KINDS)
     return listing.drop("kind")
 
 
+def convert_dump_files(spark: SparkSession, paths: Mapping[str, str], out_dir: str) -> DataFrame:
+    """Write JSON array files, given by a path per kind, as NDJSON; return the lines written."""
+    elements = checked(split_elements(dump_of_files(spark, paths)))
+    return read_ndjson(spark, _write_by_kind(elements, out_dir, paths))
+
+
+def _write_by_kind(elements: DataFrame, out_dir: str, kinds: Iterable[str]) -> str:
+    """Replace the folder ``ndjson`` with one subfolder per kind, even for a kind without records."""
+    folder = f"{out_dir}/ndjson"
+    write_ndjson(elements, folder, "kind")
+    for kind in kinds:
+        files.make_folder(elements.sparkSession, f"{folder}/kind={kind}")
+    return folder
+
+
 def _load_export(
     spark: SparkSession, data_dir: str, kind: str, out_dir: str | None, options: LoadOptions
 ) -> DataFrame:
@@ -95,6 +112,14 @@ def ingest_dumps(
     return account_for_records(dump, load_dump(dump, output_folder(spark, out_dir), options=options))
 
 
+def ingest_dump_files(
+    spark: SparkSession, paths: Mapping[str, str], out_dir: str, options: LoadOptions = DEFAULT_OPTIONS
+) -> DataFrame:
+    """The same for JSON array files, given by a path per kind."""
+    dump = dump_of_files(spark, paths)
+    return account_for_records(dump, load_dump(dump, out_dir, list(paths), options), list(paths))
+
+
 def _with_kind(rows: DataFrame, kind: str) -> DataFrame:
     return rows.select(*named(kind=f"'{kind}'"), "*")
 

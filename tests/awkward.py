@@ -10,7 +10,7 @@ import random
 
 from tests.support import DAY, HOUR, NOW
 
-USERS = ["", "Zed", "zed", "9", "é", "\uff5e", "\U0001f3b2", *(f"user{n}" for n in range(90))]
+ODD_USERS = ["", "Zed", "zed", "9", "é", "\uff5e", "\U0001f3b2"]
 TAGS = [None, "", "ai", "AI", " ai", "é", "e\N{COMBINING ACUTE ACCENT}", "\uff5e", "\U0001f3b2"]
 TAGS += [f"tag{n}" for n in range(25)]
 TYPES = ["BINARY"] * 6 + ["binary", "BINARY ", "MULTIPLE_CHOICE", "free_response", "POLL", None]
@@ -18,12 +18,13 @@ IDLE_DAYS = [-1, 0, 2, 6, 15, 23, 24, 29, 30, 31, 37, 60, 90, 112, 113, 119, 120
 TRICKY_TEXT = 'a "quote", a ] and a },{ then \\ and \\" and \N{LINE SEPARATOR} \U0001f3b2\n'
 
 
-def awkward_tables(seed: int) -> dict[str, list[dict]]:
+def awkward_tables(seed: int, num_users: int = 90) -> dict[str, list[dict]]:
     """Rows for every input table. One user and one market each have about a third of the bets."""
-    draw = _Draw(seed)
+    draw = _Draw(seed, num_users)
+    traded, untraded = [f"m{n}" for n in range(40)], [f"quiet{n}" for n in range(num_users // 3)]
     tables = {
         "bets": draw.bets(),
-        "contracts": [draw.market(f"m{n}") for n in range(40)],
+        "contracts": [draw.market(id) for id in [*traded, *untraded]],
         "market_comments": draw.repeat_some([draw.comment(f"c{n}") for n in range(400)]),
     }
     exports = {
@@ -43,9 +44,10 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
 
 
 class _Draw(random.Random):
-    def __init__(self, seed: int) -> None:
+    def __init__(self, seed: int, num_users: int) -> None:
         super().__init__(seed)
-        self.idle = {user: self.choice(IDLE_DAYS) for user in USERS} | {"user0": 0}
+        self.users = [*ODD_USERS, *(f"user{n}" for n in range(num_users))]
+        self.idle = {user: self.choice(IDLE_DAYS) for user in self.users} | {"user0": 0}
         self.placed: list[dict] = []
 
     def maybe(self, value):
@@ -83,7 +85,7 @@ class _Draw(random.Random):
     def market(self, id: str) -> dict:
         return {
             "id": id,
-            "creatorId": self.maybe(self.choice(USERS)),
+            "creatorId": self.maybe(self.choice(self.users)),
             "totalLiquidity": self.maybe(100.5),
             "volume": self.maybe(-1.0),
             "outcomeType": "BINARY" if id == "m0" else self.choice(TYPES),
@@ -108,7 +110,7 @@ class _Draw(random.Random):
 
     def delivered_bet(self) -> dict:
         id = self.choice([None, 7, *(f"b{self.randrange(200)}" for _ in range(20))])
-        return self.bet(self.choice(USERS), self.choice([-6, -3, -1, 0, 40])) | {"id": id}
+        return self.bet(self.choice(self.users), self.choice([-6, -3, -1, 0, 40])) | {"id": id}
 
     def node(self, depth: int) -> dict:
         if not depth or self.random() < 0.3:

@@ -45,6 +45,18 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def crowd_dir(tmp_path_factory) -> str:
+    """Awkward tables with enough users to fit models on."""
+    return write_tables(tmp_path_factory.mktemp("crowd"), **awkward_tables(seed=2, num_users=900))
+
+
+@pytest.fixture(scope="module", params=["sample_dir", "crowd_dir"])
+def data_dir(request) -> str:
+    """Realistic tables, and then awkward ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))

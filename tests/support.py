@@ -97,20 +97,24 @@ def _sort_key(row: Sequence) -> tuple:
     return exact, [value for value in row if isinstance(value, float)]
 
 
-def _same(a, b) -> bool:
-    if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
-    return type(a) is type(b) and a == b
+def assert_rows(
+    actual: DataFrame | pa.Table,
+    expected: DataFrame | pa.Table | Iterable[Sequence],
+    tolerance: float = 1e-9,
+) -> None:
+    """The same rows in any order, with floats equal up to rounding or an absolute ``tolerance``."""
+
+    def same(a, b) -> bool:
+        if isinstance(a, float) and isinstance(b, float):
+            return math.isclose(a, b, rel_tol=1e-9, abs_tol=tolerance)
+        return type(a) is type(b) and a == b
 
-
-def assert_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | Iterable[Sequence]) -> None:
-    """The same rows in any order, with floats equal up to rounding."""
     if isinstance(expected, pa.Table | DataFrame):
         assert actual.schema.names == expected.schema.names
         expected = tuples(expected)
     got, wanted = sorted(tuples(actual), key=_sort_key), sorted(expected, key=_sort_key)
     for row, other in zip(got, wanted, strict=False):
-        assert len(row) == len(other) and all(map(_same, row, other)), f"{row} is not {tuple(other)}"
+        assert len(row) == len(other) and all(map(same, row, other)), f"{row} is not {tuple(other)}"
     assert len(got) == len(wanted), f"{len(got)} rows are not {len(wanted)}"
 
 

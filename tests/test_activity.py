@@ -14,11 +14,6 @@ from oddsloom.sources.tables import History
 from tests.support import DAY, HOUR, assert_rows, bet, frame, history, market, query, tuples
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir"])
-def data_dir(request) -> str:
-    return request.getfixturevalue(request.param)
-
-
 def _near(true_size: int, scale: int | None = None):
     return pytest.approx(true_size, abs=max(2, 0.05 * (true_size if scale is None else scale)))
 

@@ -10,7 +10,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 
 from oddsloom.activity.examples import EXAMPLE_FEATURES
 from oddsloom.models.evaluation import probability_scores
-from oddsloom.models.formulas import CLASSIFIER_PREDICTORS, LOGIT_MODELS, USABLE_LOGIT_MODELS
+from oddsloom.models.formulas import CLASSIFIER_PREDICTORS, LOGIT_MODELS
 from oddsloom.models.logistic import LogitModel, fit_logit, fit_logits
 from oddsloom.models.store import load_logit, save_logit
 from oddsloom.plans import activity_sql, churn_sql, prediction, regression, topics_sql
@@ -19,14 +19,18 @@ from tests.support import assert_rows, query
 
 
 @pytest.fixture(scope="module")
-def users(sample_dir):
-    return query(sample_dir, f"{churn_sql.MODEL_FRAME} ORDER BY userId").to_pandas()
+def users(data_dir):
+    return query(data_dir, f"{churn_sql.MODEL_FRAME} ORDER BY userId").to_pandas()
 
 
 def _fit(users, predictors):
     return textbook.logit(textbook.design(users, predictors), users.inactive)
 
 
+def _nulls(values) -> list[float | None]:
+    return [None if math.isnan(value) else float(value) for value in values]
+
+
 def test_two_by_two_table_has_its_closed_form(spark):
     cells = [(0, 0)] * 6 + [(0, 1)] * 2 + [(1, 0)] * 3 + [(1, 1)] * 9 + [(None, 1), (1, None)]
     fit = fit_logit(spark.createDataFrame(cells, "x int, y int"), "y", ["x"])
@@ -90,34 +94,30 @@ def test_auc_counts_ties_half_and_needs_both_classes(spark, many_partitions):
     assert_rows(scores, [("a", math.log(2) / 2, 0.125, 0.875), ("b", math.log(2), 0.25, None)])
 
 
-def test_coefficients_of_the_ten_models(spark, sample_dir, users):
-    table = regression.logit_coefficients(spark, sample_dir).toPandas()
-    for number, predictors in USABLE_LOGIT_MODELS.items():
-        coef, error, _ = _fit(users, predictors)
-        rows = table[table.model == number]
-        assert list(rows.term) == ["Intercept", *predictors] and rows.converged.all()
-        p_values = [math.erfc(abs(z) / math.sqrt(2)) for z in coef / error]
-        margin = 1.959963984540054 * error
-        expected = np.column_stack([coef, error, coef / error, p_values, coef - margin, coef + margin])
-        assert rows.loc[:, "coef":"ci_high"].to_numpy() == pytest.approx(expected, abs=1e-7)
-    separated = table[table.model == 10]
-    assert len(separated) == 2 and not separated.converged.any() and separated.coef.isna().all()
-
-
-def test_fit_statistics_of_the_ten_models(spark, sample_dir, users):
-    table = {row.model: row for row in regression.logit_fit_stats(spark, sample_dir).collect()}
-    n, null = len(users), _fit(users, [])[2]
-    assert table.keys() == LOGIT_MODELS.keys()
-    assert table[10] == (10, n, 1, n - 2, None, None, None, None, False)
-    for number, predictors in USABLE_LOGIT_MODELS.items():
+def test_coefficients_of_the_ten_models(spark, data_dir, users):
+    expected = []
+    for number, predictors in LOGIT_MODELS.items():
+        coefficients, errors, likelihood = _fit(users, predictors)
+        for term, coef, error in zip(["Intercept", *predictors], coefficients, errors, strict=True):
+            z, margin = coef / error, 1.959963984540054 * error
+            statistics = coef, error, z, math.erfc(abs(z) / math.sqrt(2)), coef - margin, coef + margin
+            expected.append((number, term, *_nulls(statistics), not math.isnan(likelihood)))
+    assert expected[0][-1] and not expected[-1][-1]
+    assert_rows(regression.logit_coefficients(spark, data_dir), expected, tolerance=1e-7)
+
+
+def test_fit_statistics_of_the_ten_models(spark, data_dir, users):
+    n, null, expected = len(users), _fit(users, [])[2], []
+    for number, predictors in LOGIT_MODELS.items():
         size, fitted = len(predictors), _fit(users, predictors)[2]
-        p_value = textbook.chi_squared_tail(2 * (fitted - null), size)
-        expected = (number, n, size, n - size - 1, fitted, null, 1 - fitted / null, p_value, True)
-        assert tuple(table[number]) == pytest.approx(expected, abs=1e-8)
+        statistics = fitted, null, 1 - fitted / null, textbook.chi_squared_tail(2 * (fitted - null), size)
+        verdict = (*[None] * 4, False) if math.isnan(fitted) else (*_nulls(statistics), True)
+        expected.append((number, n, size, n - size - 1, *verdict))
+    assert_rows(regression.logit_fit_stats(spark, data_dir), expected)
 
 
-def test_cross_validation(spark, sample_dir, users, many_partitions):
-    rows = regression.logit_cross_validation(spark, sample_dir).collect()
+def test_cross_validation(spark, data_dir, users, many_partitions):
+    rows = regression.logit_cross_validation(spark, data_dir).collect()
     assert len({(row.model, row.fold) for row in rows}) == len(rows) == 45
     for row in rows:
         held_out = np.arange(len(users)) % 5 == row.fold
@@ -126,19 +126,19 @@ def test_cross_validation(spark, sample_dir, users, many_partitions):
         p = textbook.expit((textbook.design(test, predictors) * weights).sum(axis=1))
         log_loss = -np.log(np.where(test.inactive == 1, p, 1 - p)).mean()
         expected = len(test), log_loss, np.mean((p - test.inactive) ** 2), textbook.auc(test.inactive, p)
-        assert row[2:] == pytest.approx(expected, abs=1e-9)
+        assert row[2:] == pytest.approx(_nulls(expected), abs=1e-9)
 
 
-def test_risk_scores_cover_all_active_users(spark, sample_dir, users, tmp_path):
-    active = query(sample_dir, f"{churn_sql.CHURN_FEATURES} WHERE daysSinceLastBet < 30").to_pandas()
+def test_risk_scores_cover_all_active_users(spark, data_dir, users, tmp_path):
+    active = query(data_dir, f"{churn_sql.CHURN_FEATURES} WHERE daysSinceLastBet < 30").to_pandas()
     weights = _fit(users, CLASSIFIER_PREDICTORS)[0]
     risks = textbook.expit(textbook.design(active, CLASSIFIER_PREDICTORS) @ weights)
-    regression.churn_risk_scores(spark, sample_dir, str(tmp_path))
+    regression.churn_risk_scores(spark, data_dir, str(tmp_path))
     stored = spark.read.parquet(str(tmp_path / "risk_scores.parquet"))
-    assert_rows(stored, zip(active.userId, active.daysSinceLastBet.tolist(), risks.tolist(), strict=True))
+    assert_rows(stored, zip(active.userId, active.daysSinceLastBet.tolist(), _nulls(risks), strict=True))
 
 
-def test_roc_curve(spark, sample_dir, users):
+def test_roc_curve(spark, data_dir, users):
     weights = _fit(users, CLASSIFIER_PREDICTORS)[0]
     risks = textbook.expit(textbook.design(users, CLASSIFIER_PREDICTORS) @ weights)
     inactive, expected = users.inactive.to_numpy() == 1, []
@@ -147,11 +147,11 @@ def test_roc_curve(spark, sample_dir, users):
         tp, fp, fn, tn = (int((f & i).sum()) for f in (flagged, ~flagged) for i in (inactive, ~inactive))
         rates = tp / (tp + fn), fp / (fp + tn), tp / max(tp + fp, 1), 2 * tp / (2 * tp + fp + fn)
         expected.append((cutoff, tp, fp, fn, tn, *rates))
-    assert_rows(regression.logit_roc_curve(spark, sample_dir), expected)
+    assert_rows(regression.logit_roc_curve(spark, data_dir), expected)
 
 
-def test_calibration_on_held_out_users(spark, sample_dir, users):
-    split = users.merge(prediction.holdout_split(spark, sample_dir).toPandas(), on=["userId", "inactive"])
+def test_calibration_on_held_out_users(spark, data_dir, users):
+    split = users.merge(prediction.holdout_split(spark, data_dir).toPandas(), on=["userId", "inactive"])
     train, test = split[split.split == "train"], split[split.split == "test"]
     assert (len(split), len(test)) == (len(users), math.ceil(len(users) / 5))
     weights = _fit(train, CLASSIFIER_PREDICTORS)[0]
@@ -160,12 +160,12 @@ def test_calibration_on_held_out_users(spark, sample_dir, users):
     for band, group in test.groupby((test.risk * 10).astype(int)):
         error = math.sqrt((group.risk * (1 - group.risk)).sum()) / len(group)
         expected.append((band, len(group), float(group.risk.mean()), float(group.inactive.mean()), error))
-    assert_rows(regression.risk_calibration(spark, sample_dir), expected)
+    assert_rows(regression.risk_calibration(spark, data_dir), expected)
 
 
-def test_extended_model(spark, sample_dir):
+def test_extended_model(spark, data_dir):
     cohort = query(
-        sample_dir,
+        data_dir,
         f"""WITH {churn_sql.STAGES}, {churn_sql.REALISED}
         SELECT inactive, bettingDaysLast30Days AS betting_days, ln(1 + numBetsLast30Days) AS log_bets,
                coalesce(sign(profit) * ln(1 + abs(profit)), 0) AS log_profit, tag_entropy,
@@ -177,20 +177,20 @@ def test_extended_model(spark, sample_dir):
         JOIN ({churn_sql.MARKET_OUTCOME_FEATURES}) USING (userId)""",
     ).to_pandas()
     coef, error, _ = _fit(cohort, cohort.columns[1:])
-    table = regression.extended_logit(spark, sample_dir).toPandas()
-    assert list(table.term) == ["Intercept", *cohort.columns[1:]]
-    assert table[["coef", "std_err"]].to_numpy() == pytest.approx(np.column_stack([coef, error]), abs=1e-7)
+    expected = zip(["Intercept", *cohort.columns[1:]], _nulls(coef), _nulls(error), strict=True)
+    table = regression.extended_logit(spark, data_dir)
+    assert_rows(table.select("term", "coef", "std_err"), expected, tolerance=1e-7)
 
 
-def test_history_model_scores_only_later_days(spark, sample_dir):
-    examples = query(sample_dir, activity_sql.HISTORY_EXAMPLES).to_pandas()
+def test_history_model_scores_only_later_days(spark, data_dir):
+    examples = query(data_dir, activity_sql.HISTORY_EXAMPLES).to_pandas()
     examples[list(EXAMPLE_FEATURES)] = np.log1p(examples[list(EXAMPLE_FEATURES)])
     train = examples[examples.bet_date < date(2024, 3, 1)].dropna(subset="inactive")
     later = examples[examples.bet_date >= date(2024, 4, 1)]
     p = textbook.expit(textbook.design(later, EXAMPLE_FEATURES) @ _fit(train, EXAMPLE_FEATURES)[0])
     labels = [None if math.isnan(label) else int(label) for label in later.inactive]
-    expected = zip(later.userId, later.bet_date, labels, p.tolist(), strict=True)
-    assert_rows(regression.history_inactivity_model(spark, sample_dir), expected)
+    expected = zip(later.userId, later.bet_date, labels, _nulls(p), strict=True)
+    assert_rows(regression.history_inactivity_model(spark, data_dir), expected)
 
 
 def test_without_users_nothing_converges(spark, empty_dir):

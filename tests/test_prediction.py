@@ -16,13 +16,13 @@ from tests.support import assert_rows, query
 
 
 @pytest.fixture(scope="module")
-def users(sample_dir):
-    return query(sample_dir, churn_sql.MODEL_FRAME).to_pandas()
+def users(data_dir):
+    return query(data_dir, churn_sql.MODEL_FRAME).to_pandas()
 
 
 @pytest.fixture(scope="module")
-def classified(spark, sample_dir, users):
-    return prediction.forest_classifier(spark, sample_dir).toPandas().merge(users, on="userId")
+def classified(spark, data_dir, users):
+    return prediction.forest_classifier(spark, data_dir).toPandas().merge(users, on="userId")
 
 
 def _test_users(rows, **options) -> set[str]:
@@ -52,8 +52,8 @@ def _assert_errors_are_those_of_the_split(scored):
 @pytest.mark.parametrize(
     ("job", "tolerance"), [(prediction.forest_regressor, 1.25), (prediction.boosted_regressor, 1.5)]
 )
-def test_regressors_hold_their_own_against_baselines(spark, sample_dir, users, classified, job, tolerance):
-    scored = job(spark, sample_dir).toPandas().merge(users, on="userId")
+def test_regressors_hold_their_own_against_baselines(spark, data_dir, users, classified, job, tolerance):
+    scored = job(spark, data_dir).toPandas().merge(users, on="userId")
     train, test = scored[scored.split == "train"], scored[scored.split == "test"]
     assert len(scored) == len(users) and (scored.actual == scored.daysSinceLastBet).all()
     assert set(test.userId) == set(classified[classified.split == "test"].userId)
@@ -75,11 +75,11 @@ def test_classifier_holds_its_own_against_a_logistic_model(classified):
         assert textbook.auc(side.actual, side.probability) >= baseline - slack
 
 
-def test_confusion_matrix_is_that_of_the_same_forest(spark, sample_dir, classified, many_partitions):
+def test_confusion_matrix_is_that_of_the_same_forest(spark, data_dir, classified, many_partitions):
     test = classified[classified.split == "test"]
     cells = Counter(zip(test.actual, test.prediction, strict=True))
     expected = [(actual, predicted, cells[actual, predicted]) for actual in (0, 1) for predicted in (0, 1)]
-    assert_rows(prediction.churn_confusion_matrix(spark, sample_dir), expected)
+    assert_rows(prediction.churn_confusion_matrix(spark, data_dir), expected)
 
 
 def test_class_report(spark):
@@ -144,8 +144,8 @@ def test_no_training_users_give_no_predictions(spark, train):
     assert {row[-3:] for row in scored.collect()} == {(None, None, None)}
 
 
-def test_importances_rank_every_predictor(spark, sample_dir):
-    table = prediction.forest_feature_importance(spark, sample_dir).toPandas()
+def test_importances_rank_every_predictor(spark, data_dir):
+    table = prediction.forest_feature_importance(spark, data_dir).toPandas()
     forests = {"forest_regressor": REGRESSOR_PREDICTORS, "forest_classifier": CLASSIFIER_PREDICTORS}
     for name, predictors in forests.items():
         ranked = table[table.model == name].sort_values("importance_rank")
@@ -153,8 +153,8 @@ def test_importances_rank_every_predictor(spark, sample_dir):
         assert ranked.importance.sum() == pytest.approx(1) and ranked.importance.is_monotonic_decreasing
 
 
-def test_segments_are_a_local_optimum(spark, sample_dir, users):
-    found = prediction.user_segments(spark, sample_dir).toPandas().merge(users, on=["userId", "inactive"])
+def test_segments_are_a_local_optimum(spark, data_dir, users):
+    found = prediction.user_segments(spark, data_dir).toPandas().merge(users, on=["userId", "inactive"])
     points = np.log1p(found[list(SEGMENT_COLUMNS)].to_numpy(float))
     sizes = np.bincount(found.segment)
     means = np.array([points[found.segment == segment].mean(axis=0) for segment in range(5)])

@@ -16,9 +16,34 @@ def expit(log_odds: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(log_odds / 2)) / 2
 
 
+def _distance_to_cone(columns: np.ndarray, target: np.ndarray) -> float:
+    """The residual of non-negative least squares, by the method of Lawson and Hanson."""
+    weights = np.zeros(columns.shape[1])
+    while (pull := columns.T @ (target - columns @ weights)).max() > 1e-7:
+        free = (weights > 0) | (np.arange(len(weights)) == pull.argmax())
+        while True:
+            trial = np.zeros_like(weights)
+            trial[free] = np.linalg.lstsq(columns[:, free], target, rcond=None)[0]
+            if not (negative := trial < 0).any():
+                break
+            weights += (weights[negative] / (weights - trial)[negative]).min() * (trial - weights)
+            free &= weights > 1e-12
+        weights = trial
+    return np.linalg.norm(target - columns @ weights)
+
+
+def has_finite_maximum(x: np.ndarray, y: np.ndarray) -> bool:
+    """Whether the design has full rank, and positive weights on all rows balance the two classes."""
+    signed = np.unique(x * (2 * y - 1)[:, None], axis=0)
+    full_rank = np.linalg.matrix_rank(signed) == x.shape[1]
+    return full_rank and _distance_to_cone(signed.T, -signed.sum(axis=0)) < 1e-5
+
+
 def logit(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
-    """Coefficients, standard errors and log-likelihood, by iteratively reweighted least squares."""
+    """Coefficients, standard errors and log-likelihood; all NaN without a unique finite maximum."""
     y = np.asarray(y, float)
+    if not has_finite_maximum(x, y):
+        return np.full(x.shape[1], np.nan), np.full(x.shape[1], np.nan), np.nan
     coefficients = np.zeros(x.shape[1])
     for _ in range(40):
         p = expit(x @ coefficients)
@@ -29,12 +54,8 @@ def logit(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
 
 
 def pseudo_r_squared(x: np.ndarray, y: np.ndarray) -> float | None:
-    """McFadden's measure; None where the fit breaks down or its standard errors explode."""
-    try:
-        _, errors, likelihood = logit(x, y)
-    except np.linalg.LinAlgError:
-        return None
-    return 1 - likelihood / logit(x[:, :1], y)[2] if errors.max() < 1e4 else None
+    ratio = logit(x, y)[2] / logit(x[:, :1], y)[2]
+    return None if math.isnan(ratio) else 1 - ratio
 
 
 def residuals(x: np.ndarray, y: np.ndarray) -> np.ndarray:
