@@ -10,8 +10,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 
 from oddsloom.functions.expressions import named
-from oddsloom.ingest.records import NOT_TRADABLE, RECORD_TYPES, left_out, validate
-from oddsloom.schemas import with_integer_money
+from oddsloom.ingest.records import NOT_TRADABLE, RECORD_TYPES, left_out, record_type_of, validate
 from oddsloom.session import concurrently
 from oddsloom.sources.json_array import Dump, checked, split_elements
 from oddsloom.sources.scratch import cached
@@ -45,13 +44,15 @@ def quarantine_path(out_dir: str, kind: str) -> str:
 
 
 @contextmanager
-def sorted_lines(lines: DataFrame, kind: str, *extra: str) -> Iterator[tuple[DataFrame, DataFrame]]:
+def split_by_verdict(
+    lines: DataFrame, kind: str, *extra: str, integer_money: bool = False
+) -> Iterator[tuple[DataFrame, DataFrame]]:
     """The accepted rows and the left-out lines, for a ``with`` block that parses ``lines`` once.
 
     ``extra`` is SQL for further columns of accepted rows, over the input and its parsed ``record``.
     The text of accepted lines is dropped before the result is held for its two readers.
     """
-    validated = validate(lines, kind)
+    validated = validate(lines, kind, integer_money)
     typed = ", ".join([*extra, *RECORD_TYPES[kind].schema.names])
     verdict = ", ".join(left_out(validated, kind).columns)
     sides = validated.select(
@@ -69,17 +70,16 @@ def load_lines(
     kind: str,
     out_dir: str,
     options: LoadOptions = DEFAULT_OPTIONS,
-    inspect: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    check_left_out: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Overwrite the table and quarantine of one ``kind`` in ``out_dir``; return the stored table.
 
-    ``inspect`` may check or tidy the left-out lines before they are stored.
+    ``check_left_out`` sees the left-out lines before they are stored, and may fail the load.
     """
-    schema = RECORD_TYPES[kind].schema
-    schema = with_integer_money(schema) if options.integer_money else schema
+    schema = record_type_of(kind, options.integer_money).schema
     quarantine = quarantine_path(out_dir, kind)
-    with sorted_lines(lines, kind) as (rows, others):
-        stored = write_table(inspect(others), quarantine)
+    with split_by_verdict(lines, kind, integer_money=options.integer_money) as (rows, others):
+        stored = write_table(check_left_out(others), quarantine)
         if options.strict and (count := stored.where(_IS_REJECTED).count()):
             raise RejectedLinesError(f"{count} lines of {kind} were rejected; see {quarantine}")
         return write_table(rows, Tables(lines.sparkSession, out_dir).path(kind), schema)
@@ -102,7 +102,7 @@ def load_dump(
             kind,
             out_dir,
             options,
-            inspect=lambda rows: checked(rows).drop("record"),
+            check_left_out=lambda rows: checked(rows).drop("record"),
         )
 
     jobs = [partial(load, kind) for kind in kinds]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
@@ -51,7 +51,7 @@ RECORD_TYPES = {
     "contracts": RecordType(
         schemas.CONTRACTS,
         defaults={
-            "volume": "-1D",
+            "volume": "-1",
             "groupSlugs": "array()",
             "resolution": "''",
             "resolutionTime": "NULL",
@@ -64,13 +64,19 @@ RECORD_TYPES = {
 }
 
 
-def validate(lines: DataFrame, kind: str) -> DataFrame:
+def record_type_of(kind: str, integer_money: bool = False) -> RecordType:
+    """The rules for one kind of record. As a whole number, money must fit 64 bits like any other."""
+    rules = RECORD_TYPES[kind]
+    return replace(rules, schema=schemas.with_integer_money(rules.schema)) if integer_money else rules
+
+
+def validate(lines: DataFrame, kind: str, integer_money: bool = False) -> DataFrame:
     """Parse each ``line`` once, and add the typed columns, the parsed ``record`` and a verdict.
 
     ``reason`` is null for an accepted line. Otherwise it says why the line is left out, and
     ``field`` names the key at fault, the first in byte order if there are several.
     """
-    record_type = RECORD_TYPES[kind]
+    record_type = record_type_of(kind, integer_money)
     columns = sorted(record_type.schema, key=lambda column: column.name)
     required = [column.name for column in columns if column.name not in record_type.defaults]
     faults = [

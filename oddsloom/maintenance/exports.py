@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from oddsloom.functions.expressions import named
 from oddsloom.functions.json_values import string_member
-from oddsloom.ingest.loading import quarantine_path, sorted_lines
+from oddsloom.ingest.loading import quarantine_path, split_by_verdict
 from oddsloom.operators.joins import lookup
 from oddsloom.operators.running import over
 from oddsloom.sources.scratch import materialize
@@ -25,7 +25,7 @@ def receive(lines: DataFrame, kind: str, out_dir: str) -> DataFrame:
     The quarantine has a folder per shard, so receiving a shard again replaces only its own.
     """
     extra = [*POSITION, BET_ID] if kind == "bets" else POSITION
-    with sorted_lines(lines, kind, *extra) as (rows, others):
+    with split_by_verdict(lines, kind, *extra) as (rows, others):
         replace_partitions(others, quarantine_path(out_dir, kind), ["shard"])
         return materialize(rows)
 

@@ -37,18 +37,31 @@ def require_unique_markets(contracts: DataFrame) -> None:
 
 
 def _by_position(bets: DataFrame, markets: DataFrame, **carried: str) -> GroupedData:
-    """Bets on ``markets`` grouped by position, with ``carried`` columns of the market alongside."""
+    """Bets on ``markets`` grouped by position, with narrow ``carried`` columns of the market alongside."""
     columns = [f"{sql} AS {name}" for name, sql in carried.items()]
     placed = with_market(bets.where("userId IS NOT NULL"), markets, "resolution", *columns)
-    return placed.groupBy("userId", "contractId", *carried)
+    return placed.groupBy(*POSITION_KEY, *carried)
 
 
-def _profit_rows(bets: DataFrame, markets: DataFrame, **carried: str) -> DataFrame:
-    return (
-        _by_position(bets, markets, groupSlugs="groupSlugs", resolveTime=RESOLVE_TIME, **carried)
-        .agg(*named(profit=_PROFIT, lastBetTime="max(createdTime)"))
-        .select(*schemas.PROFITS.names, *carried)
-    )
+def position_totals(bets: DataFrame, markets: DataFrame) -> DataFrame:
+    """The ``profit`` and ``lastBetTime`` of each position on ``markets``."""
+    return _by_position(bets, markets).agg(*named(profit=_PROFIT, lastBetTime="max(createdTime)"))
+
+
+def combine_totals(parts: DataFrame) -> DataFrame:
+    """The :func:`position_totals` of several sets of bets together, from the totals of each set."""
+    profit = "IF(count(profit) = count(*), sum(profit), NULL)"
+    return parts.groupBy(*POSITION_KEY).agg(*named(profit=profit, lastBetTime="max(lastBetTime)"))
+
+
+def as_profit_rows(totals: DataFrame, markets: DataFrame, **extra: str) -> DataFrame:
+    """Add the market's columns of the profit table, and ``extra`` ones, to :func:`position_totals`.
+
+    Tag lists can be long, so they are joined to the finished positions and not to every bet.
+    """
+    columns = {"groupSlugs": "groupSlugs", "resolveTime": RESOLVE_TIME, **extra}
+    described = with_market(totals, markets, *(f"{sql} AS {name}" for name, sql in columns.items()))
+    return described.select(*schemas.PROFITS.names, *extra)
 
 
 def binary_profits(bets: DataFrame, contracts: DataFrame) -> DataFrame:
@@ -57,14 +70,15 @@ def binary_profits(bets: DataFrame, contracts: DataFrame) -> DataFrame:
     Only a resolution that names a side pays, so the net stake on an open or cancelled market
     counts as lost.
     """
-    return _profit_rows(bets, contracts.where(IS_BINARY))
+    markets = contracts.where(IS_BINARY)
+    return as_profit_rows(position_totals(bets, markets), markets)
 
 
-def settled_positions(bets: DataFrame, contracts: DataFrame, **carried: str) -> DataFrame:
+def settled_positions(bets: DataFrame, contracts: DataFrame) -> DataFrame:
     """Positions with a known ``profit`` on binary markets that were settled YES or NO."""
     markets = contracts.where(f"{IS_BINARY} AND {IS_SETTLED}")
     return (
-        _by_position(bets, markets, resolveTime=RESOLVE_TIME, **carried)
+        _by_position(bets, markets, resolveTime=RESOLVE_TIME)
         .agg(*named(profit=_PROFIT))
         .where("profit IS NOT NULL")
     )
@@ -85,7 +99,8 @@ def single_winner_profits(bets: DataFrame, contracts: DataFrame) -> DataFrame:
                          ELSE 'decided' END"""
     realised = "CASE settlement WHEN 'decided' THEN profit WHEN 'cancelled' THEN 0D END"
     markets = contracts.where(f"upper(outcomeType) IN ({quoted(SINGLE_WINNER_TYPES)})")
-    positions = _profit_rows(bets, markets, market_type="upper(outcomeType)", settlement=settlement)
+    totals = position_totals(bets, markets)
+    positions = as_profit_rows(totals, markets, market_type="upper(outcomeType)", settlement=settlement)
     return positions.select("*", *named(realised_profit=realised))
 
 

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from oddsloom.functions.expressions import named
 from oddsloom.functions.markets import DISTINCT_TAGS, MONEY_DECIMALS, NEGLIGIBLE, NOT_RESOLVED
 from oddsloom.functions.times import utc_date, utc_month
-from oddsloom.operators.joins import lookup
+from oddsloom.operators.joins import lookup, with_market
 from oddsloom.operators.ranks import quantile_of_ranks, value_ranks
 from oddsloom.operators.running import over
-from oddsloom.profit.positions import settled_positions
+from oddsloom.profit.positions import POSITION_KEY, settled_positions
 from oddsloom.sources.scratch import materialize
 
 _IS_WIN = f"profit > {NEGLIGIBLE}"
@@ -63,17 +63,20 @@ def market_summaries(bets: DataFrame, contracts: DataFrame) -> DataFrame:
 def monthly_tag_profit(bets: DataFrame, contracts: DataFrame) -> DataFrame:
     """Settled profit per topic tag and month of resolution. A position counts under every tag."""
     positions = materialize(
-        settled_positions(bets, contracts, tags=DISTINCT_TAGS)
-        .where(f"{_IS_DATED} AND size(tags) > 0")
-        .select("*", *named(resolve_month=utc_month("resolveTime")))
+        settled_positions(bets, contracts)
+        .where(_IS_DATED)
+        .select(*POSITION_KEY, "profit", *named(resolve_month=utc_month("resolveTime")))
     )
-    each_tag = named(tag="explode(tags)")
-    markets = (
-        positions.groupBy("contractId", "tags", "resolve_month")
-        .agg(*named(positions="count(*)", profit="sum(profit)"))
-        .select("resolve_month", "positions", "profit", *each_tag)
+
+    def under_each_tag(rows: DataFrame, *columns: str) -> DataFrame:
+        tagged = with_market(rows, contracts, f"{DISTINCT_TAGS} AS tags", how="left")
+        return tagged.select("resolve_month", *columns, *named(tag="explode(tags)"))
+
+    per_market = positions.groupBy("contractId", "resolve_month").agg(
+        *named(positions="count(*)", profit="sum(profit)")
     )
-    traders = positions.select("resolve_month", "userId", *each_tag).distinct()
+    markets = under_each_tag(per_market, "positions", "profit")
+    traders = under_each_tag(positions, "userId").distinct()
     return (
         markets.unionByName(traders, allowMissingColumns=True)
         .groupBy("tag", "resolve_month")

@@ -20,15 +20,12 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave it unset; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
-    if not folder:
-        if not context.master.startswith("local"):
+    configured = spark.conf.get(CHECKPOINT_SETTING, None)
+    if not context.getCheckpointDir():
+        if not configured and not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="oddsloom-")
-    if not in_use:
-        context.setCheckpointDir(folder)
-    return folder
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="oddsloom-"))
+    return configured or context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession) -> str:

@@ -62,11 +62,19 @@ class CommentLinks(LiveTable):
             self.links.merge(self._link(comments), version=batch_id)
 
     def _near(self, rows: DataFrame, others: DataFrame, direction: int) -> DataFrame:
-        """The ``rows`` in the period of one of ``others``, or in the next (1) or previous (-1)."""
+        """The ``rows`` in the period of one of ``others``, or in the next (1) or previous (-1).
+
+        A filter on the overall range of times comes first, so that older files are skipped unread.
+        """
+        first, last = others.selectExpr("min(createdTime)", "max(createdTime)").first()
+        if first is None:
+            return rows.limit(0)
         period = period_no("createdTime", self.span_ms)
-        periods = others.select(*_PLACE, *named(period=f"explode(array({period}, {period} + {direction}))"))
-        placed = rows.select("*", *named(period=period))
-        return lookup(placed, periods.distinct(), *_PLACE, "period", how="left_semi").drop("period")
+        adjacent = f"explode(array({period}, {period} + {direction}))"
+        periods = others.select(*_PLACE, *named(period=adjacent)).distinct()
+        in_range = rows.where(f"createdTime BETWEEN {first - self.span_ms} AND {last + self.span_ms}")
+        placed = in_range.select("*", *named(period=period))
+        return lookup(placed, periods, *_PLACE, "period", how="left_semi").drop("period")
 
     def _link(self, comments: DataFrame) -> DataFrame:
         """Comments read running sums on a shared timeline, so none is paired with single bets."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, StructType
 
 from oddsloom.functions.times import utc_date
-from oddsloom.ingest.loading import sorted_lines
+from oddsloom.ingest.loading import split_by_verdict
 from oddsloom.ingest.records import accepted, validate
 from oddsloom.maintenance.exports import BET_ID, POSITION, first_deliveries, not_yet_stored
 from oddsloom.schemas import BETS, INT, LONG, TEXT, schema_of
@@ -29,7 +29,7 @@ class LoadedBets(LiveTable):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         bet_date = f"{utc_date('createdTime')} AS bet_date"
-        with sorted_lines(batch, "bets", *POSITION, bet_date) as (rows, others):
+        with split_by_verdict(batch, "bets", *POSITION, bet_date) as (rows, others):
             self.quarantine.append(others, batch_id)
             self.bets.append(rows, batch_id)
 

@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import TimestampType
 
 from oddsloom.functions.expressions import named
-from oddsloom.functions.markets import IS_REDEMPTION
+from oddsloom.functions.markets import IS_BINARY, IS_REDEMPTION
 from oddsloom.functions.times import HOUR_MS
-from oddsloom.profit.positions import POSITION_KEY, binary_profits
+from oddsloom.profit.positions import POSITION_KEY, as_profit_rows, combine_totals, position_totals
 from oddsloom.schemas import DOUBLE, LONG, PROFITS, TEXT, schema_of
+from oddsloom.session import default_setting
 from oddsloom.sources.keyed import KeyedTable
 from oddsloom.streaming.base import LiveTable
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _HOURS = schema_of(
     contractId=TEXT, hour_start=TimestampType(), num_bets=LONG, bought=DOUBLE, sold=DOUBLE
 )
@@ -27,23 +31,14 @@ class PositionProfits(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str, contracts: DataFrame) -> None:
         super().__init__(spark, folder)
-        self.contracts = contracts
+        self.markets = contracts.where(IS_BINARY)
         self.positions = KeyedTable(spark, f"{folder}/profits", PROFITS, POSITION_KEY)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         stored = self.positions.read(before=batch_id, only=batch.select(*POSITION_KEY).distinct())
-        merged = (
-            binary_profits(batch, self.contracts)
-            .unionByName(stored)
-            .groupBy(*POSITION_KEY, "groupSlugs", "resolveTime")
-            .agg(
-                *named(
-                    profit="IF(count(profit) = count(*), sum(profit), NULL)",
-                    lastBetTime="max(lastBetTime)",
-                )
-            )
-        )
-        self.positions.merge(merged, version=batch_id)
+        arrived = position_totals(batch, self.markets)
+        totals = combine_totals(arrived.unionByName(stored.select(*arrived.columns)))
+        self.positions.merge(as_profit_rows(totals, self.markets), version=batch_id)
 
     def read(self) -> DataFrame:
         return self.positions.read()
@@ -52,7 +47,8 @@ class PositionProfits(LiveTable):
 class HourlyVolume(LiveTable):
     """Trades and money per market and UTC hour. A late bet corrects the hour that it belongs to.
 
-    Every hour stays open for corrections, so run this with the RocksDB state store at scale.
+    Every hour stays open for corrections, so the state would outgrow the executors' heaps. It is kept
+    in RocksDB, unless the session names another state store.
     """
 
     output_mode = "update"
@@ -61,6 +57,10 @@ class HourlyVolume(LiveTable):
         super().__init__(spark, folder)
         self.hours = KeyedTable(spark, f"{folder}/hours", _HOURS, ["contractId", "hour_start"])
 
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        with default_setting(stream.sparkSession, _STATE_STORE, _ROCKS_DB):
+            return super().start(stream, every)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         hour_start = f"timestamp_millis(createdTime - pmod(createdTime, {HOUR_MS}))"
         return (

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables
-from tests.support import settings, write_tables
+from tests.support import LARGE_TABLE_PLANS, run_side_by_side, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -57,6 +57,13 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def result_of(request, spark, data_dir, crowd_dir):
+    """The result on ``data_dir`` of each job that the test module lists in ``JOB_NAMES``."""
+    with settings(spark, LARGE_TABLE_PLANS if data_dir == crowd_dir else {}):
+        return run_side_by_side(spark, request.module.JOB_NAMES, data_dir)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -12,12 +13,14 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from oddsloom import schemas
 from oddsloom.functions.times import DAY_MS, HOUR_MS
+from oddsloom.plans.catalog import JOBS
 from oddsloom.sources import files
 from oddsloom.sources.tables import History
 from oddsloom.study import DEFAULT_STUDY
@@ -25,6 +28,13 @@ from oddsloom.study import DEFAULT_STUDY
 DAY, HOUR = DAY_MS, HOUR_MS
 NOW = DEFAULT_STUDY.as_of_ms
 
+# No broadcasts and no merging of small partitions: the plans that large tables would get.
+LARGE_TABLE_PLANS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+}
+
 SCHEMAS = {
     "bets": StructType([*schemas.BETS, *schemas.OPTIONAL_BET_COLUMNS]),
     "contracts": schemas.CONTRACTS,
@@ -92,6 +102,17 @@ def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*columns, strict=True))
 
 
+def run_side_by_side(spark: SparkSession, names: Iterable[str], data_dir: str) -> Callable[[str], DataFrame]:
+    """Run jobs a few at a time, which saves minutes. A job's failure shows when its result is asked for."""
+
+    def run(name: str) -> DataFrame:
+        return spark.createDataFrame(JOBS[name](spark, data_dir).toArrow())
+
+    with ThreadPoolExecutor(5) as pool:
+        outcomes = {name: pool.submit(inheritable_thread_target(spark)(run), name) for name in names}
+    return lambda name: outcomes[name].result()
+
+
 def _sort_key(row: Sequence) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]

@@ -116,6 +116,12 @@ def test_files_are_loaded_and_bad_lines_quarantined(spark, tmp_path):
     assert_rows(as_declared.distinct(), [(1.0, None), (-3.0, None)])
 
 
+def test_whole_number_money_must_fit(spark, tmp_path):
+    lines = _lines(spark, [_line(market("a"), volume=ABSENT), _line(market("b"), volume="1e30")])
+    stored = load_lines(lines, "contracts", str(tmp_path), LoadOptions(integer_money=True))
+    assert_rows(stored.select("id", "totalLiquidity", "volume"), [("a", 100, -1)])
+
+
 def test_strict_load_keeps_the_old_table_but_allows_skipping(spark, tmp_path):
     out, strict = str(tmp_path), LoadOptions(strict=True)
     poll = _line(market(outcomeType="POLL"), totalLiquidity=ABSENT)

@@ -4,20 +4,11 @@ from __future__ import annotations
 
 import importlib
 import importlib.util
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
-from pyspark import inheritable_thread_target
 
 from oddsloom.plans.catalog import JOBS
-from tests.support import assert_rows, query, settings
-
-# No broadcasts and no merging of small partitions: the plans that large tables would get.
-LARGE_TABLE_PLANS = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.shuffle.partitions": "3",
-}
+from tests.support import LARGE_TABLE_PLANS, assert_rows, query, run_side_by_side, settings
 
 
 def _statement(name: str) -> str | None:
@@ -32,18 +23,13 @@ STATEMENTS = {name: sql for name in JOBS if (sql := _statement(name))}
 
 @pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
 def results(request, spark):
-    """A data folder and each job's outcome on it. Jobs run side by side, which saves minutes."""
+    """A data folder, and each job's result on it."""
     data_dir = request.getfixturevalue(request.param)
-
-    def run(name: str):
-        return JOBS[name](spark, data_dir).toArrow()
-
-    plans = LARGE_TABLE_PLANS if request.param == "awkward_dir" else {}
-    with settings(spark, plans), ThreadPoolExecutor(4) as pool:
-        return data_dir, {n: pool.submit(inheritable_thread_target(spark)(run), n) for n in STATEMENTS}
+    with settings(spark, LARGE_TABLE_PLANS if request.param == "awkward_dir" else {}):
+        return data_dir, run_side_by_side(spark, STATEMENTS, data_dir)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_job_equals_its_sql(results, name):
-    data_dir, outcomes = results
-    assert_rows(outcomes[name].result(), query(data_dir, STATEMENTS[name]))
+    data_dir, result_of = results
+    assert_rows(result_of(name), query(data_dir, STATEMENTS[name]))

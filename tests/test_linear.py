@@ -9,10 +9,19 @@ import pytest
 from oddsloom.functions import distributions
 from oddsloom.models import linear, trend
 from oddsloom.models.formulas import LINEAR_PREDICTORS, REGRESSOR_PREDICTORS
-from oddsloom.plans import churn_sql, exploration, regression
+from oddsloom.plans import churn_sql
 from tests import textbook
 from tests.support import DAY, assert_rows, query
 
+JOB_NAMES = [
+    "ols_coefficients",
+    "ols_diagnostics",
+    "predictor_collinearity",
+    "bets_trend_line",
+    "trend_band_bootstrap",
+    "last_bet_chi_squared",
+]
+
 
 @pytest.fixture(scope="module")
 def users(data_dir):
@@ -30,11 +39,11 @@ def test_distributions_match_printed_tables(spark):
     assert distributions.f_tail(3.098391212, 3, 20) == pytest.approx(0.05)
 
 
-def test_coefficients(spark, data_dir, users):
+def test_coefficients(result_of, users):
     x, y, dof = textbook.design(users, LINEAR_PREDICTORS), users.daysSinceLastBet, len(users) - 4
     coef = np.linalg.lstsq(x, y, rcond=None)[0]
     errors = np.sqrt(np.diag(np.linalg.inv(x.T @ x)) * np.sum(textbook.residuals(x, y) ** 2) / dof)
-    rows = regression.ols_coefficients(spark, data_dir).collect()
+    rows = result_of("ols_coefficients").collect()
     assert [row.term for row in rows] == ["Intercept", *LINEAR_PREDICTORS]
     for row, b, error in zip(rows, coef, errors, strict=True):
         expected = b, error, b / error, textbook.student_two_sided(b / error, dof)
@@ -43,7 +52,7 @@ def test_coefficients(spark, data_dir, users):
         assert textbook.student_two_sided((row.ci_high - b) / error, dof) == pytest.approx(0.05, abs=1e-10)
 
 
-def test_diagnostics(spark, data_dir, users, many_partitions):
+def test_diagnostics(result_of, users):
     x, y, n = textbook.design(users, LINEAR_PREDICTORS), users.daysSinceLastBet, len(users)
     errors = textbook.residuals(x, y)
     variance, r2 = np.mean(errors**2), textbook.r_squared(y, errors)
@@ -65,7 +74,7 @@ def test_diagnostics(spark, data_dir, users, many_partitions):
         "jarque_bera_p_value": math.exp(-jarque_bera / 2),
         "durbin_watson": np.sum(np.diff(errors) ** 2) / np.sum(errors**2),
     }
-    found = regression.ols_diagnostics(spark, data_dir).first()
+    found = result_of("ols_diagnostics").first()
     assert {name: found[name] for name in expected} == pytest.approx(expected, rel=1e-9)
     assert found.omnibus_p_value == pytest.approx(math.exp(-found.omnibus / 2))
 
@@ -96,13 +105,13 @@ def test_degenerate_fits_have_no_statistics(spark, size, a, b, y):
     assert linear.diagnostics(rows, "y", ["a", "b"], "id").first() == (size, *[None] * 15)
 
 
-def test_variance_inflation(spark, data_dir, users):
+def test_variance_inflation(result_of, users):
     expected = []
     for name in REGRESSOR_PREDICTORS:
         others = textbook.design(users, [other for other in REGRESSOR_PREDICTORS if other != name])
         r2 = float(textbook.r_squared(users[name], textbook.residuals(others, users[name])))
         expected.append((name, r2, 1 / (1 - r2)))
-    assert_rows(regression.predictor_collinearity(spark, data_dir), expected)
+    assert_rows(result_of("predictor_collinearity"), expected)
 
 
 def test_constant_and_redundant_columns_do_not_change_inflation(spark):
@@ -112,8 +121,8 @@ def test_constant_and_redundant_columns_do_not_change_inflation(spark):
     assert_rows(linear.variance_inflation(rows, rows.columns), expected)
 
 
-def test_trend_line(spark, data_dir, users):
-    band = exploration.bets_trend_line(spark, data_dir).toPandas()
+def test_trend_line(result_of, users):
+    band = result_of("bets_trend_line").toPandas()
     x, y, n = users.numBetsLast7Days, users.numBetsLast30Days, len(users)
     (slope, intercept), covariance = np.polyfit(x, y, 1, cov=True)
     points = np.column_stack([np.linspace(x.min(), x.max(), 100), np.ones(100)])
@@ -124,8 +133,8 @@ def test_trend_line(spark, data_dir, users):
     assert [textbook.student_two_sided(t, n - 2) for t in reach[::33]] == pytest.approx([0.05] * 4)
 
 
-def test_bootstrap_band_matches_plain_resampling(spark, data_dir, users):
-    band = exploration.trend_band_bootstrap(spark, data_dir).toPandas().sort_values("point_no")
+def test_bootstrap_band_matches_plain_resampling(result_of, users):
+    band = result_of("trend_band_bootstrap").toPandas().sort_values("point_no")
     x, y = users.numBetsLast7Days.to_numpy(), users.numBetsLast30Days.to_numpy()
     picks = np.random.default_rng(0).integers(len(x), size=(5000, len(x)))
     lines = np.array([np.polyval(np.polyfit(x[pick], y[pick], 1), band.x) for pick in picks])
@@ -148,7 +157,7 @@ def test_no_trend_without_three_rows_and_a_varying_predictor(spark, band):
     assert band(spark.range(9).selectExpr("4 AS x", "id AS y"), "x", "y").isEmpty()
 
 
-def test_last_bet_independence(spark, data_dir, users):
+def test_last_bet_independence(result_of, users):
     moments = pd.to_datetime(users.anchor // DAY, unit="D")
     expected = []
     for factor, groups in {"date": moments, "weekday": moments.dt.dayofweek}.items():
@@ -157,4 +166,4 @@ def test_last_bet_independence(spark, data_dir, users):
         chi2, dof = float(((cells - by_chance) ** 2 / by_chance).sum()), len(cells) - 1
         p_value, strength = textbook.chi_squared_tail(chi2, dof), math.sqrt(chi2 / len(users))
         expected.append((factor, len(users), len(cells), chi2, dof, p_value, strength))
-    assert_rows(exploration.last_bet_chi_squared(spark, data_dir), expected)
+    assert_rows(result_of("last_bet_chi_squared"), expected)

@@ -13,10 +13,21 @@ from oddsloom.models.evaluation import probability_scores
 from oddsloom.models.formulas import CLASSIFIER_PREDICTORS, LOGIT_MODELS
 from oddsloom.models.logistic import LogitModel, fit_logit, fit_logits
 from oddsloom.models.store import load_logit, save_logit
-from oddsloom.plans import activity_sql, churn_sql, prediction, regression, topics_sql
+from oddsloom.plans import activity_sql, churn_sql, regression, topics_sql
 from tests import textbook
 from tests.support import assert_rows, query
 
+JOB_NAMES = [
+    "logit_coefficients",
+    "logit_fit_stats",
+    "logit_cross_validation",
+    "logit_roc_curve",
+    "holdout_split",
+    "risk_calibration",
+    "extended_logit",
+    "history_inactivity_model",
+]
+
 
 @pytest.fixture(scope="module")
 def users(data_dir):
@@ -94,7 +105,7 @@ def test_auc_counts_ties_half_and_needs_both_classes(spark, many_partitions):
     assert_rows(scores, [("a", math.log(2) / 2, 0.125, 0.875), ("b", math.log(2), 0.25, None)])
 
 
-def test_coefficients_of_the_ten_models(spark, data_dir, users):
+def test_coefficients_of_the_ten_models(result_of, users):
     expected = []
     for number, predictors in LOGIT_MODELS.items():
         coefficients, errors, likelihood = _fit(users, predictors)
@@ -103,21 +114,21 @@ def test_coefficients_of_the_ten_models(spark, data_dir, users):
             statistics = coef, error, z, math.erfc(abs(z) / math.sqrt(2)), coef - margin, coef + margin
             expected.append((number, term, *_nulls(statistics), not math.isnan(likelihood)))
     assert expected[0][-1] and not expected[-1][-1]
-    assert_rows(regression.logit_coefficients(spark, data_dir), expected, tolerance=1e-7)
+    assert_rows(result_of("logit_coefficients"), expected, tolerance=1e-7)
 
 
-def test_fit_statistics_of_the_ten_models(spark, data_dir, users):
+def test_fit_statistics_of_the_ten_models(result_of, users):
     n, null, expected = len(users), _fit(users, [])[2], []
     for number, predictors in LOGIT_MODELS.items():
         size, fitted = len(predictors), _fit(users, predictors)[2]
         statistics = fitted, null, 1 - fitted / null, textbook.chi_squared_tail(2 * (fitted - null), size)
         verdict = (*[None] * 4, False) if math.isnan(fitted) else (*_nulls(statistics), True)
         expected.append((number, n, size, n - size - 1, *verdict))
-    assert_rows(regression.logit_fit_stats(spark, data_dir), expected)
+    assert_rows(result_of("logit_fit_stats"), expected)
 
 
-def test_cross_validation(spark, data_dir, users, many_partitions):
-    rows = regression.logit_cross_validation(spark, data_dir).collect()
+def test_cross_validation(result_of, users):
+    rows = result_of("logit_cross_validation").collect()
     assert len({(row.model, row.fold) for row in rows}) == len(rows) == 45
     for row in rows:
         held_out = np.arange(len(users)) % 5 == row.fold
@@ -138,7 +149,7 @@ def test_risk_scores_cover_all_active_users(spark, data_dir, users, tmp_path):
     assert_rows(stored, zip(active.userId, active.daysSinceLastBet.tolist(), _nulls(risks), strict=True))
 
 
-def test_roc_curve(spark, data_dir, users):
+def test_roc_curve(result_of, users):
     weights = _fit(users, CLASSIFIER_PREDICTORS)[0]
     risks = textbook.expit(textbook.design(users, CLASSIFIER_PREDICTORS) @ weights)
     inactive, expected = users.inactive.to_numpy() == 1, []
@@ -147,11 +158,11 @@ def test_roc_curve(spark, data_dir, users):
         tp, fp, fn, tn = (int((f & i).sum()) for f in (flagged, ~flagged) for i in (inactive, ~inactive))
         rates = tp / (tp + fn), fp / (fp + tn), tp / max(tp + fp, 1), 2 * tp / (2 * tp + fp + fn)
         expected.append((cutoff, tp, fp, fn, tn, *rates))
-    assert_rows(regression.logit_roc_curve(spark, data_dir), expected)
+    assert_rows(result_of("logit_roc_curve"), expected)
 
 
-def test_calibration_on_held_out_users(spark, data_dir, users):
-    split = users.merge(prediction.holdout_split(spark, data_dir).toPandas(), on=["userId", "inactive"])
+def test_calibration_on_held_out_users(result_of, users):
+    split = users.merge(result_of("holdout_split").toPandas(), on=["userId", "inactive"])
     train, test = split[split.split == "train"], split[split.split == "test"]
     assert (len(split), len(test)) == (len(users), math.ceil(len(users) / 5))
     weights = _fit(train, CLASSIFIER_PREDICTORS)[0]
@@ -160,10 +171,10 @@ def test_calibration_on_held_out_users(spark, data_dir, users):
     for band, group in test.groupby((test.risk * 10).astype(int)):
         error = math.sqrt((group.risk * (1 - group.risk)).sum()) / len(group)
         expected.append((band, len(group), float(group.risk.mean()), float(group.inactive.mean()), error))
-    assert_rows(regression.risk_calibration(spark, data_dir), expected)
+    assert_rows(result_of("risk_calibration"), expected)
 
 
-def test_extended_model(spark, data_dir):
+def test_extended_model(result_of, data_dir):
     cohort = query(
         data_dir,
         f"""WITH {churn_sql.STAGES}, {churn_sql.REALISED}
@@ -178,11 +189,11 @@ def test_extended_model(spark, data_dir):
     ).to_pandas()
     coef, error, _ = _fit(cohort, cohort.columns[1:])
     expected = zip(["Intercept", *cohort.columns[1:]], _nulls(coef), _nulls(error), strict=True)
-    table = regression.extended_logit(spark, data_dir)
+    table = result_of("extended_logit")
     assert_rows(table.select("term", "coef", "std_err"), expected, tolerance=1e-7)
 
 
-def test_history_model_scores_only_later_days(spark, data_dir):
+def test_history_model_scores_only_later_days(result_of, data_dir):
     examples = query(data_dir, activity_sql.HISTORY_EXAMPLES).to_pandas()
     examples[list(EXAMPLE_FEATURES)] = np.log1p(examples[list(EXAMPLE_FEATURES)])
     train = examples[examples.bet_date < date(2024, 3, 1)].dropna(subset="inactive")
@@ -190,7 +201,7 @@ def test_history_model_scores_only_later_days(spark, data_dir):
     p = textbook.expit(textbook.design(later, EXAMPLE_FEATURES) @ _fit(train, EXAMPLE_FEATURES)[0])
     labels = [None if math.isnan(label) else int(label) for label in later.inactive]
     expected = zip(later.userId, later.bet_date, labels, _nulls(p), strict=True)
-    assert_rows(regression.history_inactivity_model(spark, data_dir), expected)
+    assert_rows(result_of("history_inactivity_model"), expected)
 
 
 def test_without_users_nothing_converges(spark, empty_dir):

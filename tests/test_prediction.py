@@ -14,6 +14,14 @@ from oddsloom.plans import churn_sql, prediction
 from tests import textbook
 from tests.support import assert_rows, query
 
+JOB_NAMES = [
+    "boosted_regressor",
+    "forest_regressor",
+    "forest_classifier",
+    "forest_feature_importance",
+    "user_segments",
+]
+
 
 @pytest.fixture(scope="module")
 def users(data_dir):
@@ -21,8 +29,8 @@ def users(data_dir):
 
 
 @pytest.fixture(scope="module")
-def classified(spark, data_dir, users):
-    return prediction.forest_classifier(spark, data_dir).toPandas().merge(users, on="userId")
+def classified(result_of, users):
+    return result_of("forest_classifier").toPandas().merge(users, on="userId")
 
 
 def _test_users(rows, **options) -> set[str]:
@@ -49,11 +57,9 @@ def _assert_errors_are_those_of_the_split(scored):
         assert side.r2.to_numpy() == pytest.approx(textbook.r_squared(side.actual, errors))
 
 
-@pytest.mark.parametrize(
-    ("job", "tolerance"), [(prediction.forest_regressor, 1.25), (prediction.boosted_regressor, 1.5)]
-)
-def test_regressors_hold_their_own_against_baselines(spark, data_dir, users, classified, job, tolerance):
-    scored = job(spark, data_dir).toPandas().merge(users, on="userId")
+@pytest.mark.parametrize(("job", "tolerance"), [("forest_regressor", 1.25), ("boosted_regressor", 1.5)])
+def test_regressors_hold_their_own_against_baselines(result_of, users, classified, job, tolerance):
+    scored = result_of(job).toPandas().merge(users, on="userId")
     train, test = scored[scored.split == "train"], scored[scored.split == "test"]
     assert len(scored) == len(users) and (scored.actual == scored.daysSinceLastBet).all()
     assert set(test.userId) == set(classified[classified.split == "test"].userId)
@@ -144,8 +150,8 @@ def test_no_training_users_give_no_predictions(spark, train):
     assert {row[-3:] for row in scored.collect()} == {(None, None, None)}
 
 
-def test_importances_rank_every_predictor(spark, data_dir):
-    table = prediction.forest_feature_importance(spark, data_dir).toPandas()
+def test_importances_rank_every_predictor(result_of):
+    table = result_of("forest_feature_importance").toPandas()
     forests = {"forest_regressor": REGRESSOR_PREDICTORS, "forest_classifier": CLASSIFIER_PREDICTORS}
     for name, predictors in forests.items():
         ranked = table[table.model == name].sort_values("importance_rank")
@@ -153,8 +159,8 @@ def test_importances_rank_every_predictor(spark, data_dir):
         assert ranked.importance.sum() == pytest.approx(1) and ranked.importance.is_monotonic_decreasing
 
 
-def test_segments_are_a_local_optimum(spark, data_dir, users):
-    found = prediction.user_segments(spark, data_dir).toPandas().merge(users, on=["userId", "inactive"])
+def test_segments_are_a_local_optimum(result_of, users):
+    found = result_of("user_segments").toPandas().merge(users, on=["userId", "inactive"])
     points = np.log1p(found[list(SEGMENT_COLUMNS)].to_numpy(float))
     sizes = np.bincount(found.segment)
     means = np.array([points[found.segment == segment].mean(axis=0) for segment in range(5)])
