@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import json
+
 import pytest
 
 from oddsloom.plans import ingestion_sql, live, live_sql
@@ -88,6 +90,21 @@ def test_rejected_lines_reach_the_quarantine(spark, awkward_dir, tmp_path):
     assert_rows(LoadedBets(spark, f"{tmp_path}/loaded_bets").quarantine.read(), rejects)
 
 
+def test_a_time_beyond_all_dates_does_not_stop_the_load(spark, tmp_path):
+    table, inbox = LoadedBets(spark, f"{tmp_path}/loaded"), Inbox(spark, tmp_path, "bet_lines")
+    table.catch_up(inbox.deliver({"line_id": 1, "shard": 1, "line": json.dumps(bet(time=2**62))}))
+    assert_rows(table.read().select("createdTime", "bet_date"), [(2**62, None)])
+
+
+def test_hourly_state_is_in_rocksdb_and_the_session_is_left_as_it_was(spark, tmp_path):
+    table, inbox, before = HourlyVolume(spark, str(tmp_path)), Inbox(spark, tmp_path), spark.conf.getAll
+    table.catch_up(inbox.deliver(bet(time=HOUR), bet(time=90 * DAY)))
+    late = table.start(inbox.deliver(bet(time=2 * HOUR - 1, amount=-2.5)))
+    late.awaitTermination()
+    assert_rows(table.read().select("num_bets", "bought", "sold"), [(2, 1.0, 2.5), (1, 1.0, 0.0)])
+    assert "rocksdb" in late.lastProgress.json and spark.conf.getAll == before
+
+
 def test_profits_are_right_after_every_batch(spark, tmp_path):
     contracts, inbox, so_far = frame(spark, "contracts", [market()]), Inbox(spark, tmp_path), []
     table = PositionProfits(spark, str(tmp_path), contracts)
