@@ -32,6 +32,12 @@ def chi_squared_tail(statistic: float, dof: int) -> float:
     return _commons_math().special.Gamma.regularizedGammaQ(dof / 2, max(float(statistic), 0.0) / 2)
 
 
+def chi_squared_quantile(probability: float, dof: int) -> float:
+    """The quantile of the chi-squared distribution."""
+    chi_squared = _commons_math().distribution.ChiSquaredDistribution(float(dof), _QUANTILE_ACCURACY)
+    return chi_squared.inverseCumulativeProbability(probability)
+
+
 def f_tail(statistic: float, dof_model: int, dof_residual: int) -> float:
     """The upper tail of the F distribution."""
     beta = _commons_math().special.Beta

@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from oddsloom.session import default_setting
 from oddsloom.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Store = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,9 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession) -> str:
     """A fresh folder in shared scratch space, removed when the application ends."""
-    folder = f"{shared_folder(spark).rstrip('/')}/oddsloom-{uuid.uuid4().hex}"
-    files.make_temporary_folder(spark, folder)
-    return folder
+    return files.TemporaryFolder(spark, shared_folder(spark)).path
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
@@ -45,10 +47,27 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, and gives later joins the table's true size to plan with.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark)
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _stored(rows, new_folder(rows.sparkSession))
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Store]:
+    """A ``materialize`` for the large intermediate tables of one operator, which last for a ``with`` block.
+
+    They are packed tightly, and the shuffle files behind each go as soon as it is written. What is
+    needed after the block must be materialized inside it.
+    """
+    folder = files.TemporaryFolder(spark, shared_folder(spark))
+    try:
+        with default_setting(spark, _SHUFFLE_CLEANUP, "true"):
+            yield lambda rows: _stored(rows, f"{folder.path}/{uuid.uuid4().hex}", compression="zstd")
+    finally:
+        folder.remove()
+
+
+def _stored(rows: DataFrame, folder: str, **options: str) -> DataFrame:
+    rows.write.mode("append").options(**options).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
