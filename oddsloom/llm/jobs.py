@@ -8,9 +8,14 @@ from oddsloom.functions.expressions import named
 from oddsloom.llm.compression_classifier import fit_compression_model, score_quality
 from oddsloom.llm.corpus import read_corpus_table
 from oddsloom.llm.decontamination import find_contamination
+from oddsloom.llm.html_examples import starter_pages
+from oddsloom.llm.html_extraction import extract_main_text, fit_block_tree, label_blocks
+from oddsloom.llm.jaccard_join import near_duplicate_groups
 from oddsloom.llm.licenses import scan_licenses
 from oddsloom.llm.mixing import mix_sources, tempered_mixture
+from oddsloom.llm.pseudo_likelihood import score_pseudo_likelihood
 from oddsloom.llm.quality_rules import judge_quality
+from oddsloom.llm.repeated_spans import remove_repeated_spans
 
 _HELD_OUT = "crc32(binary(string(doc_id))) % 4 <=> 2"
 _GOOD_FROM = 0.7
@@ -43,6 +48,12 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of each web page, with a block tree trained on the starter pages."""
+    tree = fit_block_tree(label_blocks(starter_pages(spark)))
+    return extract_main_text(read_corpus_table(spark, data_dir, "pages"), tree)
+
+
 def mixing_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every document in a stream that weighs each source by the square root of its size."""
     documents = read_corpus_table(spark, data_dir, "documents")
@@ -76,3 +87,24 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
             "score",
         )
     )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document by its pseudo-likelihood under a masked word model of the whole corpus."""
+    return score_pseudo_likelihood(read_corpus_table(spark, data_dir, "documents"))
+
+
+def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut all repeated strings of 400 bytes, and report what each document loses and a digest of the rest."""
+    return remove_repeated_spans(read_corpus_table(spark, data_dir, "documents"), min_bytes=400).select(
+        "doc_id",
+        "n_bytes",
+        *named(n_removed="n_bytes - length(kept_bytes)", n_spans="bigint(size(spans))"),
+        *named(kept_sha256="sha2(kept_bytes, 256)"),
+    )
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are linked by a similarity of 0.85 or more in their four-word shingles."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return near_duplicate_groups(documents, shingle_words=4, similarity=0.85).drop("row_key")

@@ -22,7 +22,7 @@ STATISTICS = {
     "word_length": ("ln(word_chars / n_words)", 0.06),
     "symbols": ("sqrt(n_symbols / word_chars)", 0.04),
     "capitals": ("sqrt(n_capitals / word_chars)", 0.04),
-    "non_letters": ("sqrt(n_non_letters / word_chars)", 0.05),
+    "non_letters": ("sqrt(n_non_letters / word_chars)", 0.08),
     "duplicate_lines": ("sqrt(n_dup_lines / n_lines)", 0.2),
     "repeated_words": ("sqrt(n_repeat_words / n_words)", 0.2),
 }
