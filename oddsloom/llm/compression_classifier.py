@@ -1,9 +1,11 @@
 """Score text quality by which of two Zstandard dictionaries compresses it better.
 
-One dictionary is trained on good texts and one on bad ones. A text's margin is the difference of its two
-compressed sizes over their sum, from -1 (like the bad ones) to 1. Isotonic regression turns the margin
-into a probability (Zadrozny and Elkan, "Transforming classifier scores into accurate multiclass
-probability estimates", 2002). It is fitted on texts that neither dictionary has seen.
+One dictionary is trained on good texts and one on bad ones. A text's *margin* is the bytes that the good
+one saves over the bad one, per byte of text. Logistic regression turns it into a probability (Platt,
+"Probabilistic outputs for support vector machines", 1999), fitted on texts that neither dictionary has seen.
+
+A text that only repeats itself shrinks to almost nothing with any dictionary, so its margin says little.
+The calibration therefore also sees the logarithm of the mean compression ratio.
 """
 
 from __future__ import annotations
@@ -30,15 +32,17 @@ from oddsloom.sources.tables import small_table
 send_with_tasks(__name__)
 
 _LEVEL = 3
+# The compressed size of an empty text.
+_FRAME_BYTES = 9
+_RIDGE = 1e-4
 
 
 class CompressionModel(NamedTuple):
-    """Two dictionaries, and the rising curve through ``margins`` and ``scores`` that calibrates them."""
+    """Two dictionaries, and the log-odds ``weights`` of a constant, the margin and the log ratio."""
 
     good: bytes
     bad: bytes
-    margins: list[float]
-    scores: list[float]
+    weights: tuple[float, float, float]
 
 
 def fit_compression_model(
@@ -46,7 +50,7 @@ def fit_compression_model(
     labels: DataFrame,
     max_texts: int = 5000,
     max_bytes: int = 16 << 20,
-    dictionary_bytes: int = 112_640,
+    dictionary_bytes: int = 16 << 10,
 ) -> CompressionModel:
     """Learn from the documents whose ``labels`` (``doc_id``, ``quality``) are 1 for good or 0 for bad.
 
@@ -66,10 +70,11 @@ def fit_compression_model(
     text_of = _texts_by_draw(texts, {draw for draws in drawn for draw in draws})
     samples = [[text_of[draw] for draw in draws] for draws in drawn]
 
-    bad, good = (_train_dictionary(sample[::2], dictionary_bytes) for sample in samples)
-    margins = [compression_margins(sample[1::2], good, bad) for sample in samples]
-    weights = [members.count() / max(len(found), 1) for members, found in zip(classes, margins, strict=True)]
-    return CompressionModel(good, bad, *calibration_curve(margins, weights))
+    # A small class must not lose merely because the other one can fill a larger dictionary.
+    size = min(dictionary_bytes, *(max(sum(map(len, sample[::2])) // 4, 1024) for sample in samples))
+    bad, good = (_train_dictionary(sample[::2], size) for sample in samples)
+    inputs = [compression_inputs(sample[1::2] or sample, good, bad) for sample in samples]
+    return CompressionModel(good, bad, calibrate(inputs, [members.count() for members in classes]))
 
 
 def score_quality(documents: DataFrame, model: CompressionModel) -> DataFrame:
@@ -82,8 +87,8 @@ def score_quality(documents: DataFrame, model: CompressionModel) -> DataFrame:
     return map_blocks(texts, "text", partial(_score_block, model=model), "doc_id bigint, margin double, score double")
 
 
-def compression_margins(texts: Sequence[bytes], good: bytes, bad: bytes) -> np.ndarray:
-    """How much better each text compresses with the ``good`` dictionary than with the ``bad`` one."""
+def compression_inputs(texts: Sequence[bytes], good: bytes, bad: bytes) -> np.ndarray:
+    """A row per text: the constant 1, its margin and its log ratio."""
 
     def sizes(dictionary: bytes) -> np.ndarray:
         prepared = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
@@ -91,27 +96,37 @@ def compression_margins(texts: Sequence[bytes], good: bytes, bad: bytes) -> np.n
         return np.array([len(compressor.compress(text)) for text in texts], float)
 
     with_good, with_bad = sizes(good), sizes(bad)
-    return (with_bad - with_good) / (with_bad + with_good)
+    plain = np.array([len(text) for text in texts]) + _FRAME_BYTES
+    margins, ratios = (with_bad - with_good) / plain, (with_bad + with_good) / 2 / plain
+    return np.column_stack([np.ones(len(texts)), margins, np.log(ratios)])
 
 
-def calibration_curve(margins: Sequence[np.ndarray], weights: Sequence[float]) -> tuple[list[float], list[float]]:
-    """Points of the rising curve that best gives the good share, from the bad and the good class's margins.
+def calibrate(inputs: Sequence[np.ndarray], class_sizes: Sequence[int]) -> tuple[float, float, float]:
+    """Logistic weights, by Newton's method, from the inputs of samples of the bad and the good class.
 
-    Neighbours that are out of order are pooled. As in Platt's scaling, the targets lie a little inside 0
-    and 1, so that few examples never give certainty.
+    As in Platt's scaling, the targets lie a little inside 0 and 1, so few examples never give certainty.
     """
-    targets = (1 / (len(margins[0]) + 2), 1 - 1 / (len(margins[1]) + 2))
-    examples = sorted((margin, -label) for label in (0, 1) for margin in margins[label].tolist())
-    pools: list[tuple[float, float, float, float]] = []
-    for margin, label in examples:
-        low, mass, share = margin, weights[-label], targets[-label]
-        while pools and (pools[-1][3] >= share or pools[-1][1] == low):
-            low, _, earlier_mass, earlier_share = pools.pop()
-            share = (share * mass + earlier_share * earlier_mass) / (mass + earlier_mass)
-            mass += earlier_mass
-        pools.append((low, margin, mass, round(share, 12)))
-    curve = {edge: share for low, high, _, share in pools for edge in (low, high)} or {0.0: 0.5}
-    return list(curve), list(curve.values())
+    rows, counts = np.vstack(inputs), np.array([len(part) for part in inputs])
+    targets = np.repeat([1 / (counts[0] + 2), 1 - 1 / (counts[1] + 2)], counts)
+    masses = np.repeat(np.array(class_sizes) / np.maximum(counts, 1), counts) * len(rows) / max(sum(class_sizes), 1)
+
+    def loss(weights: np.ndarray) -> float:
+        log_odds = rows @ weights
+        return masses @ (np.logaddexp(0, log_odds) - targets * log_odds) + _RIDGE * weights @ weights / 2
+
+    weights, step = np.zeros(rows.shape[1]), np.ones(1)
+    while np.abs(step).max() > 1e-6:
+        scores = _sigmoid(rows @ weights)
+        curvature = (rows.T * masses * scores * (1 - scores)) @ rows + _RIDGE * np.eye(len(weights))
+        step = np.linalg.solve(curvature, rows.T @ (masses * (targets - scores)) - _RIDGE * weights)
+        while loss(weights + step) > loss(weights):
+            step /= 2
+        weights = weights + step
+    return tuple(weights.tolist())
+
+
+def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -log_odds))
 
 
 def _first_draws(members: DataFrame, max_texts: int, max_bytes: int) -> list[int]:
@@ -135,5 +150,5 @@ def _train_dictionary(texts: list[bytes], size: int) -> bytes:
 
 
 def _score_block(block: pa.RecordBatch, model: CompressionModel) -> dict:
-    margins = compression_margins(utf8(block["text"]), model.good, model.bad)
-    return {"doc_id": block["doc_id"], "margin": margins, "score": np.interp(margins, model.margins, model.scores)}
+    inputs = compression_inputs(utf8(block["text"]), model.good, model.bad)
+    return {"doc_id": block["doc_id"], "margin": inputs[:, 1], "score": _sigmoid((inputs * model.weights).sum(1))}
