@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from oddsloom.operators.joins import lookup
-from oddsloom.sources.scratch import materialize
 from oddsloom.sources.tables import conform
 
 _REQUIRED = StructType().add("doc_id", "long").add("text", "string")
@@ -15,6 +14,7 @@ DOCUMENT_COLUMNS = (*_REQUIRED.names, *_OPTIONAL.names)
 
 # Tells rows apart even where doc_id is null or used twice, so that a verdict finds its own row.
 ROW_KEY = "concat_ws(':', doc_id, xxhash64(text, lang, lang IS NULL, source)) AS row_key"
+DIGEST = "unhex(md5(text)) AS digest"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,8 +30,8 @@ def as_documents(rows: DataFrame) -> DataFrame:
 def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose ``row_key`` is not among the ``rejected`` verdicts.
 
-    The keys are stored first. Spark then knows their size, and shuffles no text if they are few.
+    The keys grow with the corpus, so both sides are shuffled. A hash join spares sorting the texts.
     """
-    keys = materialize(rejected.select("row_key").distinct())
+    keys = rejected.select("row_key").distinct().hint("shuffle_hash")
     keyed = as_documents(documents).selectExpr("*", ROW_KEY)
     return lookup(keyed, keys, "row_key", how="left_anti").drop("row_key")

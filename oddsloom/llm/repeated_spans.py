@@ -37,7 +37,7 @@ from oddsloom.llm.blocks import (
     sliding_minima,
     utf8,
 )
-from oddsloom.llm.corpus import as_documents
+from oddsloom.llm.corpus import DIGEST, as_documents
 from oddsloom.llm.sorting import shared_ranks
 from oddsloom.operators.joins import lookup
 from oddsloom.sources.scratch import Store, materialize, working_tables
@@ -47,7 +47,6 @@ send_with_tasks(__name__)
 # Longer texts are worked on in overlapping pieces, so that no task's memory depends on a text's length.
 PIECE_BYTES = 1 << 18
 _DOUBLINGS = 2
-_DIGEST = "unhex(md5(text)) AS digest"
 _PLACE_BITS = np.uint64((1 << 28) - 1)
 
 
@@ -85,12 +84,12 @@ def remove_repeated_spans(documents: DataFrame, min_bytes: int = 400) -> DataFra
     and other columns are ignored.
     """
     documents = as_documents(documents)
-    spans = repeated_spans(documents.select("text"), min_bytes)
+    spans = repeated_spans(documents.select("text"), min_bytes).hint("shuffle_hash")
     start, end = "coalesce(get(spans, i - 1).end, 0)", "coalesce(get(spans, i).start, length(bytes))"
     gaps = f"transform(sequence(0, size(spans)), i -> string(substring(bytes, {start} + 1, {end} - {start})))"
     mended = r"array_join(transform(gaps, gap -> btrim(make_valid_utf8(gap), '�')), '')"
     return (
-        lookup(documents.selectExpr("*", _DIGEST), spans, "digest", how="left")
+        lookup(documents.selectExpr("*", DIGEST), spans, "digest", how="left")
         .selectExpr("* EXCEPT (spans)", "coalesce(spans, array()) AS spans", "binary(coalesce(text, '')) AS bytes")
         .select("*", *named(gaps=gaps))
         .selectExpr("* EXCEPT (text)", f"IF(size(spans) = 0, text, {mended}) AS text")
@@ -128,7 +127,7 @@ def _pieces(texts: DataFrame, window: int) -> DataFrame:
         texts.where(f"octet_length(text) >= {window}")
         .groupBy("text")
         .count()
-        .selectExpr(_DIGEST, "count > 1 AS copied", "binary(text) AS whole")
+        .selectExpr(DIGEST, "count > 1 AS copied", "binary(text) AS whole")
         .selectExpr(
             "digest",
             "copied",

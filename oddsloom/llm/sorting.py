@@ -2,34 +2,39 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from oddsloom.functions.expressions import named
 from oddsloom.functions.tasks import send_with_tasks
 from oddsloom.llm.blocks import run_starts
-from oddsloom.operators.joins import lookup
 from oddsloom.sources.scratch import Store
+from oddsloom.sources.tables import small_table
 
 send_with_tasks(__name__)
 
+MANY_PEERS = 10_000
 _PARTITION_SHIFT = 36
 
 
 def shared_ranks(rows: DataFrame, keys: Sequence[str], store: Store) -> DataFrame:
     """Replace the non-null bigint ``keys`` by their ``rank``, and drop the rows whose keys occur once.
 
-    Ranks follow the order of the keys, with gaps. ``peers`` counts the rows of a rank.
+    Ranks follow the order of the keys, with gaps. ``peers`` is the number of rows of a rank, or
+    ``MANY_PEERS`` if they are more, so that a task never holds back more rows than that.
 
     This takes one shuffle. Ranges are cut by the other columns too, so a key that has most of the rows
-    is spread over many tasks. Only the first and last key of a sorted batch can go on in another batch;
-    those few are settled afterwards by an aggregate.
+    is spread over many tasks. Only the first and last key of a task can go on in another one. Those two
+    per task are collected, and settled by a broadcast.
     """
     payload = [field for field in rows.schema if field.name not in keys]
     names, edge_keys = [field.name for field in payload], [f"edge_{key}" for key in keys]
@@ -37,27 +42,44 @@ def shared_ranks(rows: DataFrame, keys: Sequence[str], store: Store) -> DataFram
     ranked = store(
         rows.repartitionByRange(*keys, *names)
         .sortWithinPartitions(*keys)
-        .mapInArrow(partial(_rank_batches, keys=keys), StructType(payload + added))
+        .mapInArrow(partial(_rank_partition, keys=keys), StructType(payload + added))
+    )
+    parts = defaultdict(dict)
+    for rank, peers, *key in ranked.select("rank", "peers", *edge_keys).dropna().collect():
+        parts[tuple(key)][rank] = peers
+    settled = small_table(
+        rows.sparkSession,
+        [(rank, min(part), min(sum(part.values()), MANY_PEERS)) for part in parts.values() for rank in part],
+        "rank bigint, whole_rank bigint, all_peers bigint",
+    )
+    return (
+        ranked.join(F.broadcast(settled), "rank", "left")
+        .select(*names, *named(rank="coalesce(whole_rank, rank)", peers="coalesce(all_peers, peers)"))
+        .where("peers > 1")
     )
-    at_edge = ranked.where(f"{edge_keys[0]} IS NOT NULL")
-    settled = at_edge.groupBy(*edge_keys).agg(*named(rank="min(rank)", peers="count(*)")).where("peers > 1")
-    inside = ranked.where(f"{edge_keys[0]} IS NULL")
-    return inside.unionByName(lookup(at_edge.drop("rank", "peers"), settled, *edge_keys)).drop(*edge_keys)
 
 
-def _rank_batches(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    rows_before = TaskContext.get().partitionId() << _PARTITION_SHIFT
-    for batch in filter(len, batches):
-        values = [batch[key].to_numpy() for key in keys]
+def _rank_partition(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """A rank is the number of its first row. The last rows of a batch wait, as their key may go on."""
+    origin = TaskContext.get().partitionId() << _PARTITION_SHIFT
+    waiting, next_number, open_rank = [], origin, origin
+    for batch, following in pairwise(chain(filter(len, batches), [None])):
+        rows = pa.concat_batches([*waiting, batch])
+        values = [rows[key].to_numpy() for key in keys]
         starts = run_starts(*values)
-        sizes = np.diff(starts, append=len(batch))
-        first, peers = np.repeat(starts, sizes), np.repeat(sizes, sizes)
-        inside = (first > 0) & (first < starts[-1])
-        kept = np.flatnonzero((peers > 1) | ~inside)
-        ranked = batch.drop_columns(keys).take(kept)
-        ranked = ranked.append_column("rank", pa.array(rows_before + first[kept]))
-        ranked = ranked.append_column("peers", pa.array(peers[kept]))
+        run_ranks = np.append(open_rank, next_number + starts[1:])
+        lengths = np.diff(starts, append=len(rows))
+        ranks = np.repeat(run_ranks, lengths)
+        peers = np.repeat(np.minimum(np.diff(run_ranks, append=next_number + len(rows)), MANY_PEERS), lengths)
+        at_edge = np.zeros(len(rows), bool)
+        at_edge[0] = next_number == origin
+        at_edge[-1] |= following is None
+
+        done = len(rows) if following is None else max(starts[-1], len(rows) - MANY_PEERS)
+        kept = np.flatnonzero(((peers > 1) | at_edge)[:done])
+        ranked = rows.drop_columns(keys).take(kept)
+        ranked = ranked.append_column("rank", pa.array(ranks[kept])).append_column("peers", pa.array(peers[kept]))
         for key, column in zip(keys, values, strict=True):
-            ranked = ranked.append_column(f"edge_{key}", pa.array(column[kept], mask=inside[kept]))
-        rows_before += len(batch)
+            ranked = ranked.append_column(f"edge_{key}", pa.array(column[kept], mask=~at_edge[kept]))
         yield ranked
+        waiting, next_number, open_rank = [rows.slice(done)], next_number + done, ranks[-1]
