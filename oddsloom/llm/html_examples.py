@@ -30,9 +30,9 @@ class _Page:
         self._main_lines: list[str] = []
 
     def row(self) -> tuple[str, str, str]:
-        site_name = self._random.choice(("h1", "p", "p"))
+        site_name = self._random.choice((f"<h1>{self._links(1)}</h1>", self._line(1, 4, "h1"), self._links(1)))
         top = [
-            self._part("header", "masthead", f"<{site_name}>{self._links(1)}</{site_name}>{self._line(2, 9)}", 0.7),
+            self._part("header", "masthead", site_name + self._maybe(0.5, self._line(2, 9)), 0.7),
             self._part("nav", "menu", self._link_list(1, 2)),
             self._part("div", "cookie-notice", f"<p>{self._words(8, 40)} {self._links(1)}</p>", 0.5),
             self._part("div", "breadcrumbs", self._links(3), 0.4),
