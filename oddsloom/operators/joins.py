@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A scan is given the values of a key if they are at most this many, and otherwise their range.
+_MAX_LISTED_VALUES = 100
+# Parquet checks lists up to this length against its statistics value by value.
+_VALUES_PER_LIST = 10
+
 
 def lookup(facts: DataFrame, dimension: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
     """Join ``facts`` to a ``dimension`` that has one row per value of ``keys``.
@@ -30,3 +38,19 @@ def with_market(
 ) -> DataFrame:
     """Add ``columns``, SQL over the market table, to events that name one in ``contractId``."""
     return lookup(events, contracts.selectExpr("id AS contractId", *columns), "contractId", how=how)
+
+
+def scan_filter(keys: DataFrame, *columns: str) -> Column:
+    """A condition of literals that every row meets which matches one of ``keys`` in ``columns``.
+
+    Put before a join with ``keys``, it lets a Parquet scan skip the parts of sorted files that hold none.
+    """
+    summaries = (f"struct(min({name}), max({name}), approx_count_distinct({name}))" for name in columns)
+    condition = F.lit(True)
+    for name, (low, high, count) in zip(columns, keys.selectExpr(*summaries).first(), strict=True):
+        condition &= F.col(name).between(low, high)
+        if low != high and count <= _MAX_LISTED_VALUES:
+            values = keys.agg(F.collect_set(name)).first()[0]
+            lists = (values[i : i + _VALUES_PER_LIST] for i in range(0, len(values), _VALUES_PER_LIST))
+            condition &= reduce(or_, map(F.col(name).isin, lists))
+    return condition

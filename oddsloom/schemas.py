@@ -48,6 +48,7 @@ COMMENTS = schema_of(id=TEXT, userId=TEXT, contractId=TEXT, likes=LONG, createdT
 PROFITS = schema_of(
     userId=TEXT, contractId=TEXT, profit=DOUBLE, groupSlugs=TAGS, lastBetTime=LONG, resolveTime=LONG
 )
+SETTLEMENTS = schema_of(settlement_id=LONG, contractId=TEXT, outcome=TEXT, probability=DOUBLE)
 EXPORT_LINES = schema_of(line_id=LONG, shard=INT, line=TEXT)
 DUMP_CHUNKS = schema_of(file_name=TEXT, kind=TEXT, chunk_no=LONG, body=TEXT)
 

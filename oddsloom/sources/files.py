@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import uuid
+from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -58,22 +58,43 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(location)
 
 
-class TemporaryFolder:
-    """A new folder with a random name below ``parent``. It goes when the application ends, at the latest."""
+class NewFolder:
+    """A folder that did not exist before. Only such a one can be removed, and only through this object."""
 
-    def __init__(self, spark: SparkSession, parent: str) -> None:
-        self.path = f"{parent.rstrip('/')}/oddsloom-{uuid.uuid4().hex}"
-        self._system, self._location = _locate(spark, self.path)
+    def __init__(self, spark: SparkSession, path: str, temporary: bool = False) -> None:
+        self.path = path
+        self._system, self._location = _locate(spark, path)
         if self._system.exists(self._location):
-            raise FileExistsError(self.path)
+            raise FileExistsError(path)
         self._system.mkdirs(self._location)
-        self._system.deleteOnExit(self._location)
+        if temporary:
+            self._system.deleteOnExit(self._location)
 
     def remove(self) -> None:
-        """Delete this folder now."""
+        """Delete this folder now. A ``temporary`` one otherwise goes when the application ends."""
         self._system.delete(self._location, True)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or below ``path``."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a small text file."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, True)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The whole of a small text file."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder within one file system."""
     system, location = _locate(spark, source)

@@ -1,35 +1,41 @@
 """A Parquet table that takes upserts and deletes, and stays readable if a writer is stopped.
 
-Each change is written to a new numbered folder, which counts only once its marker file exists. A
-``changes`` folder holds just the rows that changed, so a write costs as much as the change is
-large. A ``full`` folder holds the whole table, and is written every so often to keep reads short.
-Nothing is changed in place, and nothing is deleted.
+Each change is written to a new numbered folder, which counts only once its marker file exists. It holds
+just the rows that changed, so a write costs as much as the change is large. When folders pile up, the
+newest ones are combined, and an older one joins them only if it is of their size. Files are sorted by key,
+so a read of a few keys skips the rest. Nothing is changed in place.
 """
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from oddsloom.functions.expressions import named
-from oddsloom.operators.joins import lookup
+from oddsloom.operators.joins import lookup, scan_filter
 from oddsloom.schemas import FLAG, LONG, schema_of
 from oddsloom.sources import files
 from oddsloom.sources.tables import conform
 
-_MARKER = "_COMMITTED"
-_FOLDER_NAME = re.compile(r"(\d+)\.(full|changes)")
+_MARKER, _NOTE = "_COMMITTED", "_NOTE"
+_FOLDER_NAME = re.compile(r"(\d+)\.(full|changes|since(\d+))")
 _BOOKKEEPING = schema_of(_version=LONG, _deleted=FLAG)
+# An older folder is rewritten with the newer ones if it is at most this many times their size.
+_SIZE_RATIO = 2
 
 
 class _Folder(NamedTuple):
+    """The net changes of the versions from ``since`` to ``version``."""
+
+    since: int
     version: int
-    is_full: bool
     path: str
 
 
@@ -42,18 +48,27 @@ class KeyedTable:
     schema: StructType
     key: Sequence[str]
     max_change_folders: int = 16
+    _made_here: dict[str, files.NewFolder] = field(default_factory=dict, init=False, compare=False)
 
     def latest_version(self) -> int | None:
         """The number of the last finished write, if there is one."""
         folders = self._current_folders()
         return folders[-1].version if folders else None
 
+    def note(self, before: int | None = None) -> dict:
+        """What the writer of the last version, or of the last ``before`` one, stored with it."""
+        paths = [f"{folder.path}/{_NOTE}" for folder in self._current_folders(before)[-1:]]
+        if not paths or not files.exists(self.spark, paths[0]):
+            return {}
+        return json.loads(files.read_text(self.spark, paths[0]))
+
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The table as it is now, or as it was ``before`` a version was written.
 
-        ``only`` holds distinct keys, and restricts the rows to those before anything is shuffled.
+        ``only`` holds distinct keys. They restrict the scan, and the rows before anything is shuffled.
         """
-        return self._live_rows(self._current_folders(before), only).select(*self.schema.names)
+        rows = self._newest_rows(self._current_folders(before), only)
+        return rows.where("NOT _deleted").select(*self.schema.names)
 
     def written_in(self, version: int) -> DataFrame:
         """The rows that one version upserted."""
@@ -61,7 +76,11 @@ class KeyedTable:
         return rows.where(f"_version = {version} AND NOT _deleted").select(*self.schema.names)
 
     def merge(
-        self, rows: DataFrame, deleted: DataFrame | None = None, version: int | None = None
+        self,
+        rows: DataFrame,
+        deleted: DataFrame | None = None,
+        version: int | None = None,
+        note: Mapping | None = None,
     ) -> int:
         """Remove the keys in ``deleted``, then upsert ``rows``, as one version; return its number.
 
@@ -79,34 +98,57 @@ class KeyedTable:
         changes = stamped(conform(rows, self.schema), False)
         if deleted is not None:
             changes = changes.unionByName(stamped(deleted.select(*self.key), True), True)
-        self._commit(changes, version, "changes" if folders else "full")
+        self._commit(changes, f"{version:010}.{'changes' if folders else 'full'}", note)
         if len(folders) >= self.max_change_folders:
-            self._commit(self._live_rows(self._current_folders()), version, "full")
+            self._combine_newest(note)
         return version
 
     def superseded_folders(self) -> list[str]:
         """The folders that neither the last version nor the one before it needs: safe to expire."""
-        needed = self._current_folders(before=self.latest_version())
-        return [f.path for f in self._all_folders() if needed and f < needed[0]]
+        latest = self.latest_version() or 0
+        needed = {*self._current_folders(), *self._current_folders(before=latest)}
+        return [folder.path for folder in self._all_folders() if folder.version < latest and folder not in needed]
 
-    def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
-        folder = f"{self.path}/{version:010}.{kind}"
-        rows.write.mode("overwrite").parquet(folder)
+    def expire(self) -> None:
+        """Delete the superseded folders that this object made. Those of earlier runs are left alone."""
+        for path in self._made_here.keys() & self.superseded_folders():
+            self._made_here.pop(path).remove()
+
+    def _combine_newest(self, note: Mapping | None) -> None:
+        folders = self._current_folders()
+        sizes = [files.size(self.spark, folder.path) for folder in folders]
+        first = len(folders) - 2
+        while first and sizes[first - 1] <= _SIZE_RATIO * sum(sizes[first:]):
+            first -= 1
+        # A delete must be remembered for as long as an older folder may hold its key.
+        rows = self._newest_rows(folders[first:]).where("true" if first else "NOT _deleted")
+        kind = f"since{folders[first].since}" if first else "full"
+        self._commit(rows.repartitionByRange(*self.key), f"{folders[-1].version:010}.{kind}", note)
+
+    def _commit(self, rows: DataFrame, name: str, note: Mapping | None) -> None:
+        folder = f"{self.path}/{name}"
+        if not files.exists(self.spark, folder):
+            self._made_here[folder] = files.NewFolder(self.spark, folder)
+        rows.sortWithinPartitions(*self.key).write.mode("overwrite").parquet(folder)
+        if note:
+            files.write_text(self.spark, f"{folder}/{_NOTE}", json.dumps(note))
         files.touch(self.spark, f"{folder}/{_MARKER}")
 
     def _all_folders(self) -> list[_Folder]:
         names = filter(None, map(_FOLDER_NAME.fullmatch, files.child_names(self.spark, self.path)))
-        return sorted(_Folder(int(n[1]), n[2] == "full", f"{self.path}/{n[0]}") for n in names)
+        return [
+            _Folder(0 if name[2] == "full" else int(name[3] or name[1]), int(name[1]), f"{self.path}/{name[0]}")
+            for name in names
+        ]
 
     def _current_folders(self, before: int | None = None) -> list[_Folder]:
-        """The last finished full folder and the finished changes after it, oldest first."""
+        """The fewest finished folders that make up the table, oldest first."""
         current = []
-        for folder in reversed(self._all_folders()):
+        for folder in sorted(self._all_folders(), key=lambda folder: (-folder.version, folder.since)):
             in_time = before is None or folder.version < before
             if in_time and files.exists(self.spark, f"{folder.path}/{_MARKER}"):
                 current.insert(0, folder)
-                if folder.is_full:
-                    break
+                before = folder.since
         return current
 
     def _scan(self, folders: Sequence[_Folder]) -> DataFrame:
@@ -114,11 +156,13 @@ class KeyedTable:
         rows = reader.parquet(*(folder.path for folder in folders))
         return rows if folders else rows.limit(0)
 
-    def _live_rows(self, folders: Sequence[_Folder], only: DataFrame | None = None) -> DataFrame:
-        rows = self._scan(folders).where("NOT _deleted")
+    def _newest_rows(self, folders: Sequence[_Folder], only: DataFrame | None = None) -> DataFrame:
+        """The rows of each key's last version in ``folders``, deletes included."""
+        wanted = scan_filter(only, *self.key) if folders and only is not None else F.lit(True)
+        rows = self._scan(folders).where(wanted)
         if len(folders) < 2:
             return rows if only is None else lookup(rows, only, *self.key, how="left_semi")
-        newest = self._scan(folders[1:]).groupBy(*self.key).agg(*named(_newest="max(_version)"))
+        newest = self._scan(folders[1:]).where(wanted).groupBy(*self.key).agg(*named(_newest="max(_version)"))
         if only is None:
             rows = lookup(rows, newest, *self.key, how="left")
         else:

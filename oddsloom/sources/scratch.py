@@ -32,9 +32,14 @@ def shared_folder(spark: SparkSession) -> str:
     return configured or context.getCheckpointDir()
 
 
+def _temporary_folder(spark: SparkSession) -> files.NewFolder:
+    path = f"{shared_folder(spark).rstrip('/')}/oddsloom-{uuid.uuid4().hex}"
+    return files.NewFolder(spark, path, temporary=True)
+
+
 def new_folder(spark: SparkSession) -> str:
     """A fresh folder in shared scratch space, removed when the application ends."""
-    return files.TemporaryFolder(spark, shared_folder(spark)).path
+    return _temporary_folder(spark).path
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
@@ -57,7 +62,7 @@ def working_tables(spark: SparkSession) -> Iterator[Store]:
     They are packed tightly, and the shuffle files behind each go as soon as it is written. What is
     needed after the block must be materialized inside it.
     """
-    folder = files.TemporaryFolder(spark, shared_folder(spark))
+    folder = _temporary_folder(spark)
     try:
         with default_setting(spark, _SHUFFLE_CLEANUP, "true"):
             yield lambda rows: _stored(rows, f"{folder.path}/{uuid.uuid4().hex}", compression="zstd")

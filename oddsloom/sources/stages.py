@@ -35,12 +35,19 @@ class Stages:
         digest = listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
         return self.depending_on(paths, digest)
 
+    def is_finished(self, folder: str) -> bool:
+        """Whether ``folder`` holds the whole result of this run's stage."""
+        return files.exists(self.spark, f"{folder}/_FINISHED_{self.fingerprint}")
+
+    def mark_finished(self, folder: str) -> None:
+        """Record that it does."""
+        files.touch(self.spark, f"{folder}/_FINISHED_{self.fingerprint}")
+
     def run(self, folder: str, write: Callable[[], object]) -> None:
         """Call ``write``, which overwrites ``folder``, unless that stage is finished."""
-        marker = f"{folder}/_FINISHED_{self.fingerprint}"
-        if not files.exists(self.spark, marker):
+        if not self.is_finished(folder):
             write()
-            files.touch(self.spark, marker)
+            self.mark_finished(folder)
 
     def table(self, path: str, compute: Callable[[], DataFrame]) -> DataFrame:
         """The Parquet table at ``path``, computed and stored first unless that stage is finished."""

@@ -99,6 +99,11 @@ class Tables:
         """Bets, markets and comments together."""
         return History(*concurrently(self.spark, *(partial(getattr, self, kind) for kind in KINDS)))
 
+    @cached_property
+    def settlements(self) -> DataFrame:
+        """One row per probability that was declared for an outcome of a market."""
+        return read_table(self.spark, self.path("market_settlements"), schemas.SETTLEMENTS)
+
     @cached_property
     def dump_chunks(self) -> DataFrame:
         """JSON array files, cut into numbered stretches of text."""

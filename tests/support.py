@@ -39,6 +39,7 @@ SCHEMAS = {
     "bets": StructType([*schemas.BETS, *schemas.OPTIONAL_BET_COLUMNS]),
     "contracts": schemas.CONTRACTS,
     "market_comments": schemas.COMMENTS,
+    "market_settlements": schemas.SETTLEMENTS,
     "bet_lines": schemas.EXPORT_LINES,
     "contract_lines": schemas.EXPORT_LINES,
     "comment_lines": schemas.EXPORT_LINES,
@@ -177,6 +178,16 @@ def stop_before_marker(part_of_path: str):
         yield
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows the file scans of a plan yield, after Parquet has skipped what it can."""
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        rows = rows.select("*")
+        rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan parquet")]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 def file_versions(folder: Path) -> dict[str, int]:
     """The data files below ``folder``, with the time at which each was written."""
     return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in folder.rglob("part-*")}

@@ -10,7 +10,7 @@ from oddsloom.sources import scratch
 from oddsloom.sources.keyed import KeyedTable
 from oddsloom.sources.stages import Stages
 from oddsloom.sources.tables import read_table
-from tests.support import Stopped, assert_rows, stop_before_marker
+from tests.support import Stopped, assert_rows, file_versions, rows_scanned, stop_before_marker
 
 PAIRS = schemas.schema_of(k=schemas.TEXT, v=schemas.LONG)
 
@@ -65,6 +65,32 @@ def test_keyed_table_ignores_stopped_and_repeated_writes(spark, tmp_path):
     assert_rows(table.read(), [("a", 3)])
 
 
+def test_small_changes_neither_read_nor_rewrite_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["k"], max_change_folders=2)
+    table.merge(spark.range(400_000, numPartitions=8).selectExpr("format_string('%06d', id) AS k", "id AS v"))
+    first_files = file_versions(tmp_path)
+    table.merge(_pairs(spark), deleted=_pairs(spark, ("000007", 0)))
+    for value in range(3):
+        table.merge(_pairs(spark, ("399999", value)), note={"value": value})
+    wanted = table.read(only=_pairs(spark, ("000007", 0), ("000008", 0), ("399999", 0)).select("k"))
+    assert_rows(wanted, [("000008", 8), ("399999", 2)])
+    assert rows_scanned(wanted) < 50_000 and (table.note(), table.note(before=4)) == ({"value": 2}, {"value": 1})
+
+    superseded = table.superseded_folders()
+    KeyedTable(spark, str(tmp_path), PAIRS, ["k"]).expire()
+    assert superseded and table.superseded_folders() == superseded
+    table.expire()
+    assert not table.superseded_folders() and first_files.items() <= file_versions(tmp_path).items()
+    assert table.read().count() == table.read(before=4).count() == 399_999
+
+
+def test_working_tables_go_at_the_end_of_their_block(spark):
+    with scratch.working_tables(spark) as store:
+        passing = store(spark.range(3))
+        kept, paths = scratch.materialize(passing), passing.inputFiles()
+    assert kept.count() == 3 and not any(Path(path.removeprefix("file://")).exists() for path in paths)
+
+
 def test_stages_are_redone_only_if_unfinished_or_outdated(spark, tmp_path):
     path, stages = str(tmp_path / "stage"), Stages(spark).depending_on("input")
 
