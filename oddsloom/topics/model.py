@@ -1,36 +1,34 @@
-"""Topics learned from the tags of markets, by latent Dirichlet allocation."""
+"""Topics learned from the tags of markets, by latent Dirichlet allocation.
+
+This is batch variational EM (Blei, Ng and Jordan, 2003). Every tag is a term of its own, and every market
+counts in every update, through one row per distinct set of tags. The model is a table with a row per tag.
+An update joins it to the tag sets, works out each set's mixture, and adds up the tags' shares again. Only
+one total per topic is ever collected.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from oddsloom.functions.expressions import named
-from oddsloom.models.layout import repeatable_layout
+from oddsloom.functions.expressions import doubles, named
+from oddsloom.functions.markets import DISTINCT_TAGS
+from oddsloom.functions.tasks import send_with_tasks
 from oddsloom.operators.joins import lookup
-from oddsloom.sources.scratch import materialize
-from oddsloom.sources.tables import small_table
-from oddsloom.topics.tags import market_tags
-
-# The model has a weight per topic and term, so terms are limited: the most used tags are terms of
-# their own, and all others share a few by hash.
-OWN_TERMS = 50_000
-SHARED_TERMS = 4_096
+from oddsloom.sources.scratch import materialize, working_tables
 
-# Online learning updates the topics this many times. Each update reads a random batch of this many
-# markets, or of a tenth of them if that is more.
-UPDATES = 20
-BATCH_MARKETS = 5_000
+send_with_tasks(__name__)
 
-# Weights are rounded, so that the order in which tasks finish does not decide between tied topics.
-_DECIMALS = 9
-
-_MIXTURE_COLUMNS = "id string, num_tags int, topic int, weights array<double>"
-_TAG_WEIGHT_COLUMNS = "topic int, tag string, weight double"
+UPDATES = 10
+_MIXTURE_STEPS = 20
+# Expected uses are whole numbers of this unit, so that the order of adding them does not matter.
+_UNITS_PER_USE = 1 << 20
+# What each tag is credited with in each topic beforehand.
+_PRIOR_UNITS = _UNITS_PER_USE // 100
 
 
 @dataclass(frozen=True)
@@ -41,69 +39,79 @@ class Topics:
     tag_weights: DataFrame
 
 
-def learn_topics(
-    contracts: DataFrame, num_topics: int = 20, seed: int = 42, own_terms: int = OWN_TERMS
-) -> Topics:
+def learn_topics(contracts: DataFrame, num_topics: int = 20, seed: int = 42, updates: int = UPDATES) -> Topics:
     """Fit the model on all tagged markets. The same markets and seed give the same topics."""
-    spark = contracts.sparkSession
-    members = market_tags(contracts)
-    terms = materialize(_terms(members, own_terms))
-    documents, num_documents = repeatable_layout(
-        lookup(members, terms, "tag")
-        .groupBy("id", "num_tags")
-        .agg(*named(terms="collect_list(term)")),
-        "id",
-        rows_for_one_task=500,
+    tagged = (
+        contracts.select("id", *named(tags=f"sort_array({DISTINCT_TAGS})"))
+        .where("size(tags) > 0")
+        .select("*", *named(tag_set="unhex(md5(to_json(tags)))"))
     )
-    if not num_documents:
-        return Topics(*(small_table(spark, [], ddl) for ddl in (_MIXTURE_COLUMNS, _TAG_WEIGHT_COLUMNS)))
-
-    # Sorted here, because a fitted vectorizer numbers equally frequent terms differently on each run.
-    vocabulary = sorted(row.term for row in terms.select("term").distinct().collect())
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-    vectors = vectorizer.transform(documents)
-    model = LDA(
-        k=num_topics,
-        seed=seed,
-        maxIter=UPDATES,
-        subsamplingRate=min(max(BATCH_MARKETS / num_documents, 0.1), 1.0),
-        learningOffset=1.0,
-        optimizeDocConcentration=False,
-    ).fit(vectors)
-    mixtures = (
-        model.transform(vectors)
-        .withColumn("weights", vector_to_array("topicDistribution"))
-        .select("id", "num_tags", *named(weights=f"transform(weights, w -> round(w, {_DECIMALS}))"))
-        .select(
-            "id",
-            "num_tags",
-            *named(topic="CAST(array_position(weights, array_max(weights)) - 1 AS INT)"),
-            "weights",
+    summed = f"array({', '.join(f'sum(units[{topic}]) + {_PRIOR_UNITS}' for topic in range(num_topics))})"
+    uniform = f"(shiftrightunsigned(xxhash64({seed}, tag, topic), 11) + 1) / pow(2, 53)"
+    drawn = f"transform(sequence(1, {num_topics}), topic -> ceil(uses * pow(ln({uniform}), 2) * {_PRIOR_UNITS}))"
+
+    with working_tables(contracts.sparkSession) as store:
+        members = store(
+            tagged.groupBy("tag_set", "tags").count().select("tag_set", *named(markets="count", tag="explode(tags)"))
         )
+        model = store(members.groupBy("tag").agg(*named(uses="sum(markets)")).select("tag", *named(units=drawn)))
+        for _ in range(updates):
+            shares = _explained(members, _normalised(model, num_topics)).selectExpr("inline(shares)")
+            model = store(shares.groupBy("tag").agg(*named(units=summed)))
+        chances = materialize(_normalised(model, num_topics))
+        mixtures = materialize(_explained(members, chances).drop("shares"))
+
+    strongest = "CAST(array_position(weights, array_max(weights)) - 1 AS INT)"
+    return Topics(
+        lookup(tagged, mixtures, "tag_set").select("id", *named(num_tags="size(tags)", topic=strongest), "weights"),
+        chances.selectExpr("tag", "posexplode(chances) AS (topic, weight)").select("topic", "tag", "weight"),
     )
-    return Topics(mixtures, _tag_weights(model, vocabulary, terms))
 
 
-def _terms(members: DataFrame, own_terms: int) -> DataFrame:
-    """Each tag with its number of markets and the model's ``term`` for it."""
-    tags = members.groupBy("tag").agg(*named(num_markets="count(*)"))
-    most_used = tags.orderBy(["num_markets", "tag"], ascending=[False, True]).limit(own_terms)
-    term = f"IF(own, concat('tag:', tag), concat('shared:', pmod(xxhash64(tag), {SHARED_TERMS})))"
-    return tags.join(most_used.select("tag", *named(own="true")), "tag", "left").select(
-        "tag", "num_markets", *named(term=term)
-    )
+def _normalised(model: DataFrame, num_topics: int) -> DataFrame:
+    """Each tag's ``chances`` in the topics. Those of one topic add up to 1."""
+    totals = model.selectExpr(*(f"sum(units[{topic}])" for topic in range(num_topics))).first()
+    return model.select("tag", *named(chances=f"zip_with(units, {doubles(totals)}, (own, total) -> own / total)"))
 
 
-def _tag_weights(model: LDAModel, vocabulary: list[str], terms: DataFrame) -> DataFrame:
-    """A topic's weights over tags add up to 1. Tags that share a term split it by their markets."""
-    matrix = model.topicsMatrix().toArray()
-    per_term = small_table(
-        terms.sparkSession,
-        zip(vocabulary, (matrix / matrix.sum(axis=0)).tolist(), strict=True),
-        "term string, term_weights array<double>",
-    ).join(terms.groupBy("term").agg(*named(term_markets="sum(num_markets)")), "term")
+def _explained(members: DataFrame, chances: DataFrame) -> DataFrame:
+    """Per tag set, its mixture ``weights``, and how the uses of each of its tags are shared out."""
     return (
-        lookup(terms, per_term, "term")
-        .selectExpr("*", "posexplode(term_weights) AS (topic, term_weight)")
-        .select("topic", "tag", *named(weight="term_weight * num_markets / term_markets"))
+        lookup(members, chances, "tag")
+        .groupBy("tag_set", "markets")
+        .agg(*named(tags="sort_array(collect_list(struct(tag, chances)))"))
+        .mapInArrow(
+            _explain_batches,
+            "tag_set binary, weights array<double>, shares array<struct<tag: string, units: array<bigint>>>",
+        )
     )
+
+
+def _explain_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        tags, sizes = batch["tags"].flatten(), batch["tags"].value_lengths().to_numpy()
+        chances = tags.field("chances").flatten().to_numpy().reshape(len(tags), -1)
+        bounds, owners = np.append(0, np.cumsum(sizes)), np.repeat(np.arange(len(batch)), sizes)
+        mixtures = np.ones((len(batch), chances.shape[1]))
+        for _ in range(_MIXTURE_STEPS):
+            shares = chances * _exp_digamma(mixtures)[owners]
+            shares /= shares.sum(axis=1, keepdims=True)
+            mixtures = 1 / chances.shape[1] + np.add.reduceat(shares, bounds[:-1])
+        units = np.rint(shares * batch["markets"].to_numpy()[owners, None] * _UNITS_PER_USE).astype(np.int64)
+        by_tag = pa.StructArray.from_arrays([tags.field("tag"), _row_lists(units)], ["tag", "units"])
+        yield pa.record_batch(
+            {
+                "tag_set": batch["tag_set"],
+                "weights": _row_lists(mixtures / mixtures.sum(axis=1, keepdims=True)),
+                "shares": pa.ListArray.from_arrays(bounds.astype(np.int32), by_tag),
+            }
+        )
+
+
+def _exp_digamma(values: np.ndarray) -> np.ndarray:
+    """From the recurrence of the digamma function, and its limit ln(x - 1/2)."""
+    return (values + 2.5) * np.exp(-1 / values - 1 / (values + 1) - 1 / (values + 2))
+
+
+def _row_lists(matrix: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, matrix.shape[1], dtype=np.int32), matrix.ravel())

@@ -23,12 +23,16 @@ def market_tags(contracts: DataFrame) -> DataFrame:
     )
 
 
-def shared_markets(contracts: DataFrame, tile_tags: int = TILE_TAGS) -> DataFrame:
+def shared_markets(
+    contracts: DataFrame, tile_tags: int = TILE_TAGS, min_ratio: Fraction = Fraction(0)
+) -> DataFrame:
     """The pairs of tags that share at least two markets, with the market counts of both.
 
     Pairs are the result here, but two rules keep most of the others from being formed. A tag on a
     single market is in no such pair. And a tag's longest list, if long, is spared: any partner must
     also turn up in another list, so it is enough to look the partners up in the spared one.
+
+    A pair whose smaller market count is under ``min_ratio`` of the larger is left out before it is shuffled.
     """
     members = market_tags(contracts)
     tags = materialize(
@@ -42,10 +46,10 @@ def shared_markets(contracts: DataFrame, tile_tags: int = TILE_TAGS) -> DataFram
     lists = (
         lookup(members, tags, "tag")
         .groupBy("id")
-        .agg(*named(tags="sort_array(collect_list(struct(tag, id <=> spared AS is_spared)))"))
+        .agg(*named(tags="sort_array(collect_list(struct(tag, num_markets, id <=> spared AS is_spared)))"))
     )
     counted = lookup(
-        _count_pairs(lists, tile_tags),
+        _count_pairs(lists, tile_tags, min_ratio),
         tags.select(*named(tag_a="tag", num_a="num_markets"), "spared"),
         "tag_a",
     ).where("formed > 1 OR spared IS NOT NULL")
@@ -62,25 +66,29 @@ def shared_markets(contracts: DataFrame, tile_tags: int = TILE_TAGS) -> DataFram
     )
 
 
-def _count_pairs(lists: DataFrame, tile_tags: int) -> DataFrame:
+def _count_pairs(lists: DataFrame, tile_tags: int, min_ratio: Fraction) -> DataFrame:
     """Count pairs in sorted tag lists. Tiles are shuffled first, so no task gets a whole long list."""
 
     def side(tile: str) -> str:
         return f"slice(tags, {tile} * {tile_tags} + 1, {tile_tags})"
 
+    comparable = (
+        f"least(a.num_markets, b.num_markets) * {min_ratio.denominator}"
+        f" >= greatest(a.num_markets, b.num_markets) * {min_ratio.numerator}"
+    )
     last_tile = f"CAST((size(tags) - 1) DIV {tile_tags} AS INT)"
     return (
         lists.where("size(tags) > 1")
         .select("*", *named(tile_a=f"explode(sequence(0, {last_tile}))"))
-        .select("*", *named(firsts=f"filter({side('tile_a')}, t -> NOT t.is_spared).tag"))
+        .select("*", *named(firsts=f"filter({side('tile_a')}, t -> NOT t.is_spared)"))
         .where("size(firsts) > 0")
         .select("*", *named(tile_b=f"explode(sequence(tile_a, {last_tile}))"))
-        .select("id", "tile_a", "tile_b", "firsts", *named(seconds=f"{side('tile_b')}.tag"))
+        .select("id", "tile_a", "tile_b", "firsts", *named(seconds=side("tile_b")))
         .repartition("id", "tile_a", "tile_b")
-        .select("seconds", *named(tag_a="explode(firsts)"))
-        .select("tag_a", *named(tag_b="explode(seconds)"))
-        .where("tag_a < tag_b")
-        .groupBy("tag_a", "tag_b")
+        .select("seconds", *named(a="explode(firsts)"))
+        .select("a", *named(b="explode(seconds)"))
+        .where(f"a.tag < b.tag AND {comparable}")
+        .groupBy(*named(tag_a="a.tag", tag_b="b.tag"))
         .agg(*named(formed="count(*)"))
     )
 
@@ -95,7 +103,7 @@ def cooccurrence(contracts: DataFrame) -> DataFrame:
 
 def clusters(contracts: DataFrame, min_jaccard: Fraction = Fraction(1, 20)) -> DataFrame:
     """Every tag with its cluster: the tags that chains of similar pairs lead to from it."""
-    links = shared_markets(contracts).where(
+    links = shared_markets(contracts, min_ratio=min_jaccard).where(
         f"num_shared * {min_jaccard.denominator}"
         f" >= (num_a + num_b - num_shared) * {min_jaccard.numerator}"
     )

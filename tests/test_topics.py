@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
@@ -69,10 +70,30 @@ def test_topics_learned_by_many_tasks_are_the_same_on_every_run(spark, many_part
     assert_rows(first, second)
 
 
-def test_tags_beyond_the_vocabulary_still_get_weights(spark):
-    lists = [["common", f"rare{n}"] for n in range(12)] + [["only rare"], [None], []]
-    learned = learn_topics(_tagged(spark, lists), num_topics=3, own_terms=1)
-    assert learned.mixtures.count() == 13
-    totals = learned.tag_weights.groupBy("topic").agg({"weight": "sum"})
-    assert learned.tag_weights.count() == 3 * 14
-    assert_rows(totals, [(topic, 1.0) for topic in range(3)])
+def test_each_of_very_many_rare_tags_is_learned_on_its_own(spark):
+    lists = [[f"side{n % 2}", *(f"{n % 2}:{n}:{i}" for i in range(3))] for n in range(20_000)]
+    learned = learn_topics(_tagged(spark, [*lists, [None], []]), num_topics=2, updates=4)
+    weights = learned.tag_weights.toArrow().to_pandas().pivot(index="tag", columns="topic", values="weight")
+    assert len(weights) == 60_002 and weights.sum().tolist() == pytest.approx([1, 1])
+    topic_of = dict(tuples(learned.mixtures.select("id", "topic")))
+    likeliest = weights.idxmax(axis=1)
+    assert len(topic_of) == len(lists) and set(topic_of.values()) == {0, 1}
+    assert np.mean([likeliest[tag] == topic_of[f"m{n}"] for n, tags in enumerate(lists) for tag in tags[1:]]) > 0.8
+
+
+def test_clusters_equal_those_of_all_pairs_though_lopsided_pairs_are_never_counted(spark):
+    draw = random.Random(8)
+    lists = [{f"t{int(300 ** draw.random()):03}" for _ in range(draw.randint(1, 4))} for _ in range(900)]
+    singles = Counter(tag for tags in lists for tag in tags)
+    pairs = Counter(pair for tags in lists for pair in combinations(sorted(tags), 2))
+    least = {tag: tag for tag in singles}
+    for (a, b), shared in pairs.items():
+        if shared > 1 and 20 * shared >= singles[a] + singles[b] - shared:
+            low, high = sorted((least[a], least[b]))
+            least = {tag: low if name == high else name for tag, name in least.items()}
+    sizes, markets = Counter(least.values()), _tagged(spark, map(sorted, lists))
+    assert_rows(clusters(markets), [(tag, name, sizes[name], singles[tag]) for tag, name in least.items()])
+    repeated = [pair for pair, shared in pairs.items() if shared > 1]
+    even = [(a, b) for a, b in repeated if 20 * min(singles[a], singles[b]) >= max(singles[a], singles[b])]
+    assert len(even) < len(repeated)
+    assert_rows(shared_markets(markets, min_ratio=Fraction(1, 20)).select("tag_a", "tag_b"), even)
