@@ -7,7 +7,9 @@ JSON read does neither.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from oddsloom.functions.deep_json import on_deep_texts, shallow_text
 from oddsloom.functions.expressions import evaluated_once, named
 
 WHITE_SPACE = r"[ \t\r\n]*"
@@ -30,15 +32,16 @@ def with_parsed(rows: DataFrame, text: str, name: str) -> DataFrame:
 
     Spark's parser stops after the first value and ignores the rest. So the text is parsed as the
     first item of a list whose second item is the text's own hash, which anything left over
-    displaces.
+    displaces. Of a value that is nested too deeply for Spark, the VARIANT holds the upper levels.
     """
-    listed = f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"
-    nothing_left_over = f"try_variant_get(_listed, '$[1]', 'bigint') = xxhash64({text})"
+    parseable = rows.withColumn("_text", F.coalesce(on_deep_texts(text, shallow_text), text))
+    listed = "try_parse_json(concat('[', _text, ',', xxhash64(_text), ']'))"
+    nothing_left_over = "try_variant_get(_listed, '$[1]', 'bigint') = xxhash64(_text)"
     return evaluated_once(
-        rows.select("*", *named(_listed=listed)),
+        parseable.select("*", *named(_listed=listed)),
         name,
         f"IF({nothing_left_over}, variant_get(_listed, '$[0]'), NULL)",
-    ).drop("_listed")
+    ).drop("_text", "_listed")
 
 
 def opens_object(text: str) -> str:

@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-import json
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from oddsloom.functions.deep_json import may_be_deep, on_deep_texts
 from oddsloom.functions.expressions import named
-from oddsloom.functions.json_values import member, string_member
+from oddsloom.functions.json_values import has_type, member, string_member
 from oddsloom.functions.tasks import send_with_tasks
 from oddsloom.ingest.records import validate
 
@@ -19,36 +16,55 @@ send_with_tasks(__name__)
 def extract_text(lines: DataFrame) -> DataFrame:
     """Each accepted comment's ``line_id``, ``id`` and ``content``, and the key that it came from.
 
-    Rich content wins over the older ``text`` key. The tree may be of any depth, which no Spark
-    expression can follow, so that one step runs in Python on Arrow batches.
+    Rich content wins over the older ``text`` key. Its non-empty paragraphs come in document order, one per
+    line. Spark walks the tree, unless it may be too deep for Spark to parse.
     """
-    comments = (
+    root = member("record", "content")
+    walked = f"IF({has_type(root, 'object')}, {_paragraphs(root)}, NULL)"
+    return (
         validate(lines, "comments")
         .where("reason IS NULL")
+        .withColumn("deep", on_deep_texts("line", _paragraphs_of_deep_comment))
         .select(
             "line_id",
             "id",
-            *named(tree=f"to_json({member('record', 'content')})", text=string_member("record", "text")),
+            *named(rich=f"IF({may_be_deep('line')}, deep, {walked})", text=string_member("record", "text")),
+        )
+        .select(
+            "line_id",
+            "id",
+            *named(
+                origin="CASE WHEN rich IS NOT NULL THEN 'content' WHEN text IS NOT NULL THEN 'text' END",
+                content="coalesce(rich, text)",
+            ),
         )
     )
-    return comments.withColumn("rich", F.arrow_udf(_flatten_trees, "string")("tree")).select(
-        "line_id",
-        "id",
-        *named(
-            origin="CASE WHEN rich IS NOT NULL THEN 'content' WHEN text IS NOT NULL THEN 'text' END",
-            content="coalesce(rich, text)",
-        ),
-    )
 
 
-def _flatten_trees(trees: pa.Array) -> pa.Array:
-    roots = (json.loads(tree or "null") for tree in trees.to_pylist())
-    return pa.array((_plain_text(root) if isinstance(root, dict) else None for root in roots), pa.string())
+def _paragraphs(root: str) -> str:
+    """SQL that opens a tree level by level. Each node gives way to its own text and then to its children."""
+
+    def is_of_type(node: str, name: str) -> str:
+        return f"try_variant_get({node}, '$.type', 'string') = '{name}'"
+
+    children = "coalesce(try_variant_get(item.node, '$.content', 'array<variant>'), array())"
+    words = f"transform({children}, child -> IF({is_of_type('child', 'text')}, {string_member('child', 'text')}, NULL))"
+    own_text = f"IF({is_of_type('item.node', 'paragraph')}, array_join({words}, ''), item.text)"
+    opened = f"""concat(
+        filter(array(struct({own_text} AS text, CAST(NULL AS VARIANT) AS node)), own -> own.text <> ''),
+        transform({children}, child -> struct(string(NULL) AS text, child AS node)))"""
+    return rf"""aggregate(
+        sequence(0, regexp_count(line, r'\[')),
+        array(struct(string(NULL) AS text, {root} AS node)),
+        (items, level) -> IF(
+            exists(items, item -> item.node IS NOT NULL), flatten(transform(items, item -> {opened})), items),
+        items -> array_join(items.text, '\n'))"""
 
 
-def _plain_text(root: dict) -> str:
-    """The non-empty paragraphs in document order, one per line."""
-    paragraphs, pending = [], [root]
+def _paragraphs_of_deep_comment(comment: dict) -> str | None:
+    if not isinstance(comment.get("content"), dict):
+        return None
+    paragraphs, pending = [], [comment["content"]]
     while pending:
         node = pending.pop()
         content = node.get("content")

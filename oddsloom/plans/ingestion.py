@@ -22,7 +22,7 @@ from oddsloom.ingest.records import left_out, validate
 from oddsloom.ingest.text import extract_text
 from oddsloom.sources import files
 from oddsloom.sources.json_array import checked, dump_of_files, split_elements, stored_dump
-from oddsloom.sources.ndjson import read_ndjson, write_ndjson
+from oddsloom.sources.ndjson import read_ndjson, read_numbered, write_ndjson, write_numbered
 from oddsloom.sources.scratch import materialize, output_folder
 from oddsloom.sources.tables import KINDS, Tables, write_table
 
@@ -64,11 +64,11 @@ def _write_by_kind(elements: DataFrame, out_dir: str, kinds: Iterable[str]) -> s
 def _load_export(
     spark: SparkSession, data_dir: str, kind: str, out_dir: str | None, options: LoadOptions
 ) -> DataFrame:
-    """Land an export's shards as NDJSON files, as they were delivered, and load those."""
+    """Land an export's shards as NDJSON files with numbered lines, and load those."""
     out_dir = output_folder(spark, out_dir)
     landed = f"{out_dir}/raw/{kind}"
-    write_ndjson(Tables(spark, data_dir).export_lines(kind), landed, "shard")
-    return load_lines(read_ndjson(spark, landed), kind, out_dir, options)
+    write_numbered(Tables(spark, data_dir).export_lines(kind), landed)
+    return load_lines(read_numbered(spark, landed), kind, out_dir, options)
 
 
 def ingest_bets(

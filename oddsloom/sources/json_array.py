@@ -9,6 +9,9 @@ starts inside a string, or how deeply nested, so there are three steps:
 3. Each segment is cut at these commas. Only the two ragged ends are shuffled, to be joined with the
    rest of their elements.
 
+Of a file, no other text is shuffled. A dump that is held as a table of small chunks is scanned where the
+chunks lie, and its text moves once, when step 3 gathers them into segments.
+
 Nothing but the separating commas is dropped. So a file is one JSON array exactly if it has its
 outer brackets and every piece is one JSON value, which is how it is validated.
 """
@@ -21,6 +24,7 @@ from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from oddsloom.functions.expressions import named
 from oddsloom.functions.json_values import WHITE_SPACE, with_parsed
@@ -45,17 +49,32 @@ class Dump:
     """JSON array files, as rows that describe their segments and a way to read those in a task.
 
     ``paths`` are where the dump is stored, if that is known. ``num_tasks`` is set where the rows only
-    point at the text, so that their size says nothing about the work.
+    point at the text, so that their size says nothing about the work. ``chunks`` are the rows that
+    the segments are gathered from, if any.
     """
 
     segments: DataFrame
     read: json_segments.Reader
     paths: tuple[str, ...] = ()
     num_tasks: int | None = None
+    chunks: DataFrame | None = None
 
     def of_kind(self, kind: str) -> Dump:
         """Only the files that hold one kind of record."""
-        return replace(self, segments=self.segments.where(self.segments.kind == kind))
+        wanted = F.col("kind") == kind
+        return replace(self, segments=self.segments.where(wanted), chunks=self.chunks and self.chunks.where(wanted))
+
+    def scans(self) -> DataFrame:
+        """Each segment's ``size`` and its three ``scans``, for which no text is shuffled."""
+        columns = f"{_SEGMENT_COLUMNS}, size bigint, scans array<array<bigint>>"
+        if self.chunks is None:
+            return self.spread(self.segments).mapInArrow(partial(json_segments.scan_segments, self.read), columns)
+        return (
+            self.chunks.mapInArrow(json_segments.scan_chunk_runs, f"chunk_no bigint, {columns}")
+            .repartition(*_SEGMENT)
+            .sortWithinPartitions(*_SEGMENT, "chunk_no")
+            .mapInArrow(json_segments.chain_scans, columns)
+        )
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Rows about segments, in tasks of a fair amount of text."""
@@ -82,10 +101,9 @@ def dump_of_files(
 
 def dump_of_chunks(chunks: DataFrame, segment_chunks: int = SEGMENT_CHUNKS) -> Dump:
     """Files held in a table, as a ``body`` per ``kind``, ``file_name`` and ``chunk_no``."""
-    segments = chunks.groupBy(
-        "kind", "file_name", *named(segment_no=f"chunk_no DIV {segment_chunks}")
-    ).agg(*named(body=_joined("chunk_no", "body")))
-    return Dump(segments, json_segments.read_body)
+    chunks = chunks.select(*_FILE, "chunk_no", "body", *named(segment_no=f"chunk_no DIV {segment_chunks}"))
+    segments = chunks.groupBy(*_SEGMENT).agg(*named(body=_joined("chunk_no", "body")))
+    return Dump(segments, json_segments.read_body, chunks=chunks.withColumn("body", F.expr("binary(body)")))
 
 
 def stored_dump(tables: Tables) -> Dump:
@@ -124,12 +142,9 @@ def _cuts(dump: Dump, max_element_bytes: int) -> DataFrame:
 
     That fails here, before any task is asked to hold it.
     """
-    scans = dump.spread(dump.segments).mapInArrow(
-        partial(json_segments.scan_segments, dump.read),
-        f"{_SEGMENT_COLUMNS}, size bigint, scans array<array<bigint>>",
-    )
     cuts = (
-        scans.repartition(*_FILE)
+        dump.scans()
+        .repartition(*_FILE)
         .sortWithinPartitions(*_SEGMENT)
         .mapInArrow(
             json_segments.find_cuts,

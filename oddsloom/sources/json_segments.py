@@ -27,7 +27,7 @@ _OUTSIDE, _IN_STRING, _AFTER_BACKSLASH = range(3)
 _QUOTE, _BACKSLASH, _COMMA = b'"\\,'
 _IS_MARK = bytes(code in b'"[]{},' for code in range(256))
 _NESTING = np.array([(code in b"[{") - (code in b"]}") for code in range(256)], np.int8)
-_CUTS_PER_BATCH = 10_000
+_ROWS_PER_BATCH = 10_000
 
 
 def read_body(segment: dict, start: int, stop: int | None) -> bytes:
@@ -119,12 +119,52 @@ def scan_segments(read: Reader, batches: Batches) -> Batches:
         yield pa.RecordBatch.from_pylist([{**_place(segment), "size": len(body), "scans": scans}])
 
 
+def scan_chunk_runs(batches: Batches) -> Batches:
+    """The same for each run of consecutive chunks of one segment, with its first ``chunk_no``."""
+    for batch in filter(len, batches):
+        chunks = sorted(batch.to_pylist(), key=itemgetter("kind", "file_name", "chunk_no"))
+        scanned = []
+        for _, numbered in groupby(enumerate(chunks), lambda item: (_place(item[1]), item[1]["chunk_no"] - item[0])):
+            run = [chunk for _, chunk in numbered]
+            body = b"".join(chunk["body"] for chunk in run)
+            scans = [list(scan) for scan in _scan(body)]
+            scanned.append({"chunk_no": run[0]["chunk_no"], **_place(run[0]), "size": len(body), "scans": scans})
+        yield pa.RecordBatch.from_pylist(scanned)
+
+
+def chain_scans(batches: Batches) -> Batches:
+    """Each segment's ``size`` and ``scans``, from those of its runs of chunks in order."""
+
+    def chained(place: dict, runs: Iterator[dict]) -> dict:
+        size, scans = 0, _scan(b"")
+        for run in runs:
+            scans = [_followed_by(scan, size, _Scan(*run["scans"][scan.end_state])) for scan in scans]
+            size += run["size"]
+        return {**place, "size": size, "scans": [list(scan) for scan in scans]}
+
+    return _batched(chained(*group) for group in groupby(_rows(batches), _place))
+
+
+def _followed_by(first: _Scan, size: int, second: _Scan) -> _Scan:
+    """The scan of two adjacent texts, of which the first has ``size`` bytes."""
+    both = first._replace(end_state=second.end_state, depth_change=first.depth_change + second.depth_change)
+    depth = first.depth_change + second.comma_depth
+    if not second.commas or first.commas and first.comma_depth < depth:
+        return both
+    if not first.commas or depth < first.comma_depth:
+        both = both._replace(comma_depth=depth, commas=0, first_comma=size + second.first_comma)
+    return both._replace(commas=both.commas + second.commas, last_comma=size + second.last_comma)
+
+
+def _batched(rows: Iterator[dict]) -> Batches:
+    while some := list(islice(rows, _ROWS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(some)
+
+
 def find_cuts(batches: Batches) -> Batches:
     """Follow each file's scans in order. This streams a few numbers per segment, never the text."""
     files = groupby(_rows(batches), itemgetter("kind", "file_name"))
-    cuts = chain.from_iterable(_cuts_of_file(segments) for _, segments in files)
-    while some := list(islice(cuts, _CUTS_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(some)
+    return _batched(chain.from_iterable(_cuts_of_file(segments) for _, segments in files))
 
 
 def _cuts_of_file(segments: Iterator[dict]) -> Iterator[dict]:

@@ -11,10 +11,11 @@ from oddsloom import schemas
 from oddsloom.ingest.loading import LoadOptions, RejectedLinesError, load_dump, load_lines, quarantine_path
 from oddsloom.ingest.records import validate
 from oddsloom.ingest.text import extract_text
+from oddsloom.plans import ingestion
 from oddsloom.sources.json_array import dump_of_files
 from oddsloom.sources.ndjson import read_ndjson
 from oddsloom.sources.tables import Tables
-from tests.support import assert_rows, bet, comment, frame, market
+from tests.support import assert_rows, bet, comment, frame, market, write_tables
 
 ABSENT = object()
 
@@ -164,3 +165,26 @@ def test_comment_text(spark):
     ]
     lines = _lines(spark, [*(_line(comment(**body)) for body, _, _ in cases), '{"text": "no id"}'])
     assert_rows(extract_text(lines), [(n, "c", *case[1:]) for n, case in enumerate(cases)])
+
+
+def test_lines_of_any_depth_are_judged_and_read(spark):
+    def nested(depth: int, innermost: str) -> str:
+        return '{"type": "quote", "content": [' * depth + innermost + "]}" * depth
+
+    paragraph = '{"type": "paragraph", "content": [{"type": "text", "text": "[deep\\"}"}]}'
+    good = [_line(comment(likes=3), content=nested(depth, paragraph)) for depth in (440, 500, 20_000)]
+    good.append(_line(comment(likes=3), content=nested(1, ", ".join(["{}"] * 2000 + [paragraph]))))
+    broken = [_line(comment(), content=nested(600, fault)) for fault in ("1 2", "NaN", "[}", "[", '"')]
+    lines = [*good, *broken, good[1] + good[1], f"{good[1]}, 1"]
+    verdicts = [(row.reason, row.likes) for row in _validated(spark, "comments", lines)]
+    assert verdicts[:4] == [(None, 3)] * 4 and {reason for reason, _ in verdicts[4:]} == {"malformed"}
+    assert_rows(extract_text(_lines(spark, lines)), [(n, "c", "content", '[deep"}') for n in range(4)])
+
+
+def test_a_byte_order_mark_is_refused_on_any_line_and_the_quarantine_names_the_line(spark, tmp_path):
+    marked = f"\ufeff{_line(bet())}"
+    lines = [{"line_id": number, "shard": 4, "line": marked} for number in (5, 6, 7)]
+    data = write_tables(tmp_path, bet_lines=[*lines, {"line_id": 8, "shard": 4, "line": f"\t{_line(bet())}"}])
+    assert ingestion.ingest_bets(spark, data, f"{data}/out").count() == 1
+    quarantine = spark.read.parquet(quarantine_path(f"{data}/out", "bets"))
+    assert_rows(quarantine, [(number, 4, "malformed", None, marked) for number in (5, 6, 7)])
