@@ -106,19 +106,22 @@ def with_trailing(
     span_ms: int,
     *,
     sums: Mapping[str, str],
+    amounts: Mapping[str, str] | None = None,
     latest: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Add aggregates of each row's group, from ``span_ms`` before its time to it, ends included.
 
-    ``sums`` maps new columns to the SQL to add up. ``latest`` maps them to a condition, and gives
-    the last time in the span at which it holds.
+    ``sums`` maps new columns to SQL for whole numbers to add up, and ``amounts`` to SQL for fractions.
+    ``latest`` maps them to a condition, and gives the last time in the span at which it holds.
 
     ``instants`` has at most one row per group and millisecond, which bounds a block of time. Rows
     near a block's end are also shown to the next block. The result names each row's ``block``, and
     is partitioned by ``keys`` and that.
 
     A sum is the difference of two running sums, so dense stretches cost no more per row than
-    sparse ones. A sliding frame would add up its whole span again for every row.
+    sparse ones. A sliding frame would add up its whole span again for every row. A difference would let
+    large fractions outside the span round away small ones inside. So an amount is put together from periods
+    of one span: the start of the row's own, and the end of the one before.
     """
     width = max(HOUR_MS, 4 * span_ms)
     own_block = period_no(time, width)
@@ -134,8 +137,15 @@ def with_trailing(
     for name, condition in (latest or {}).items():
         last = f"max(IF({condition}, {time}, NULL)) {to_now}"
         trailing[name] = f"IF({last} >= {time} - {span_ms}L, {last}, NULL)"
-    return (
-        instants.select("*", *named(block=shown_to))
-        .select("*", *named(trailing))
-        .where(f"block = {own_block}")
-    )
+    rows = instants.select("*", *named(block=shown_to))
+    if amounts:
+        period, in_block = period_no(time, span_ms + 1), [*keys, "block"]
+        backwards = over(in_block, [f"{time} DESC"], f"RANGE BETWEEN UNBOUNDED PRECEDING AND {span_ms}L FOLLOWING")
+        rows = rows.repartition(*in_block)
+        for name, sql in amounts.items():
+            head, tail = (f"sum({sql}) {over([*in_block, period], [f'{time} {way}'])}" for way in ("ASC", "DESC"))
+            parts = f"struct({period} AS period, coalesce({head}, 0) AS head, coalesce({tail}, 0) AS tail)"
+            rows = rows.select("*", *named({f"_{name}": parts}))
+            earliest = f"(last(_{name}) {backwards})"
+            trailing[name] = f"_{name}.head + IF({earliest}.period < {period}, {earliest}.tail, 0)"
+    return rows.select(*instants.columns, "block", *named(trailing)).where(f"block = {own_block}")

@@ -7,6 +7,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from oddsloom.sources.keyed import KeyedTable
+
 
 class LiveTable(ABC):
     """A stored table that a stream keeps current. Its data and progress are both under ``folder``.
@@ -15,8 +17,6 @@ class LiveTable(ABC):
     stop; every write is therefore named after its batch, which makes repeating it harmless.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
@@ -33,16 +33,23 @@ class LiveTable(ABC):
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(self, stream: DataFrame, every: str | None = None, expire: bool = False) -> StreamingQuery:
         """Follow ``stream`` from the saved progress, with a batch ``every`` interval ("1 minute").
 
-        Without an interval the query takes in what has arrived, and then ends.
+        Without an interval the query takes in what has arrived, and then ends. With ``expire``, it
+        deletes the versions that it has written once they are superseded, which slow readers may still need.
         """
+
+        def take_in(batch: DataFrame, batch_id: int) -> None:
+            self.apply(batch, batch_id)
+            for table in vars(self).values():
+                if expire and isinstance(table, KeyedTable):
+                    table.expire()
+
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.apply)
+            .writeStream.foreachBatch(take_in)
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger)
             .start()

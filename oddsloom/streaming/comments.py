@@ -89,7 +89,8 @@ class CommentLinks(LiveTable):
             _PLACE,
             "createdTime",
             self.span_ms,
-            sums={"matches": "bets", "net": "amount"},
+            sums={"matches": "bets"},
+            amounts={"net": "amount"},
             latest={"last_bet_time": "bets > 0"},
         ).where("asked AND matches > 0")
         return lookup(comments, answers, *_INSTANT, how="left").select(

@@ -54,7 +54,7 @@ class DistinctBets(LiveTable):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             fresh = not_yet_stored(batch, self.bets.read_before(batch_id))
-            self.bets.append(first_deliveries(fresh), batch_id)
+            self.bets.append(first_deliveries(fresh).sortWithinPartitions("id"), batch_id)
 
     def read(self) -> DataFrame:
         return self.bets.read()

@@ -3,23 +3,24 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import TimestampType
 
 from oddsloom.functions.expressions import named
 from oddsloom.functions.markets import IS_BINARY, IS_REDEMPTION
 from oddsloom.functions.times import HOUR_MS
 from oddsloom.profit.positions import POSITION_KEY, as_profit_rows, combine_totals, position_totals
 from oddsloom.schemas import DOUBLE, LONG, PROFITS, TEXT, schema_of
-from oddsloom.session import default_setting
 from oddsloom.sources.keyed import KeyedTable
+from oddsloom.sources.scratch import cached
 from oddsloom.streaming.base import LiveTable
+from oddsloom.streaming.batch_log import BatchLog
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_HOURS = schema_of(
-    contractId=TEXT, hour_start=TimestampType(), num_bets=LONG, bought=DOUBLE, sold=DOUBLE
-)
+# The hour leads the key, so that a batch of recent bets reads only the recent part of each file.
+_HOUR_KEY = ("hour_ms", "contractId")
+_HOUR_SUMS = {"num_bets": "1L", "bought": "IF(amount > 0, amount, 0D)", "sold": "IF(amount < 0, -amount, 0D)"}
+_HOURS = schema_of(hour_ms=LONG, contractId=TEXT, num_bets=LONG, bought=DOUBLE, sold=DOUBLE)
+_TIMELESS_BETS = schema_of(contractId=TEXT, createdTime=LONG, amount=DOUBLE)
+# A timestamp is 64 bits of microseconds.
+_FITS_TIMESTAMP = "createdTime BETWEEN -9200000000000000 AND 9200000000000000"
 
 
 class PositionProfits(LiveTable):
@@ -47,40 +48,28 @@ class PositionProfits(LiveTable):
 class HourlyVolume(LiveTable):
     """Trades and money per market and UTC hour. A late bet corrects the hour that it belongs to.
 
-    Every hour stays open for corrections, so the state would outgrow the executors' heaps. It is kept
-    in RocksDB, unless the session names another state store.
+    A batch's own totals are added to the stored ones, so the table is the only state. Bets whose time is
+    beyond all timestamps go to ``quarantine``.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.hours = KeyedTable(spark, f"{folder}/hours", _HOURS, ["contractId", "hour_start"])
-
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        with default_setting(stream.sparkSession, _STATE_STORE, _ROCKS_DB):
-            return super().start(stream, every)
+        self.hours = KeyedTable(spark, f"{folder}/hours", _HOURS, _HOUR_KEY)
+        self.quarantine = BatchLog(spark, f"{folder}/quarantine", _TIMELESS_BETS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        hour_start = f"timestamp_millis(createdTime - pmod(createdTime, {HOUR_MS}))"
-        return (
-            stream.where(f"contractId IS NOT NULL AND createdTime IS NOT NULL AND NOT {IS_REDEMPTION}")
-            .groupBy("contractId", *named(hour_start=hour_start))
-            .agg(
-                *named(
-                    num_bets="count(*)",
-                    bought="sum(IF(amount > 0, amount, 0D))",
-                    sold="sum(IF(amount < 0, -amount, 0D))",
-                )
-            )
-        )
+        return stream.where(f"contractId IS NOT NULL AND createdTime IS NOT NULL AND NOT {IS_REDEMPTION}")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if self.hours.latest_version() == batch_id:
-            # The state store commits a batch only when it is read to the end, even a repeated one.
-            batch.count()
-        else:
-            self.hours.merge(batch, version=batch_id)
+        def added_up(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(*_HOUR_KEY).agg(*named({name: f"sum({name})" for name in _HOUR_SUMS}))
+
+        self.quarantine.append(batch.where(f"NOT {_FITS_TIMESTAMP}"), batch_id)
+        hour = f"createdTime - pmod(createdTime, {HOUR_MS})"
+        bets = batch.where(_FITS_TIMESTAMP).select("contractId", *named(_HOUR_SUMS, hour_ms=hour))
+        with cached(added_up(bets)) as arrived:
+            stored = self.hours.read(before=batch_id, only=arrived.select(*_HOUR_KEY))
+            self.hours.merge(added_up(arrived.unionByName(stored)), version=batch_id)
 
     def read(self) -> DataFrame:
-        return self.hours.read()
+        return self.hours.read().select("contractId", *named(hour_start="timestamp_millis(hour_ms)"), *_HOUR_SUMS)

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from oddsloom.functions.expressions import named
 from oddsloom.session import concurrently
 from oddsloom.sources import files
-from oddsloom.sources.stages import Stages
 from oddsloom.streaming.base import LiveTable
 
 DELIVERIES = 3
@@ -45,7 +44,8 @@ def replay(
     """Deliver ``feeds`` one delivery at a time, let ``table`` catch up after each, and read it.
 
     ``combine`` makes one stream of the streams of several feeds. Every delivery is a new run of
-    the query from its saved progress, and a stopped replay goes on where it was.
+    the query from its saved progress. Rows that an earlier replay delivered are not delivered again, so a
+    stopped replay goes on where it was, and one of a grown table takes in the new rows.
     """
     spark = table.spark
     folders = [f"{table.folder}/replay/{number}" for number in range(len(feeds))]
@@ -55,16 +55,18 @@ def replay(
         for folder in folders:
             waiting = f"{folder}/waiting/delivery={delivery}"
             if files.exists(spark, waiting):
-                files.move(spark, waiting, f"{folder}/inbox/{delivery}")
+                number = len(files.child_names(spark, f"{folder}/inbox"))
+                files.move(spark, waiting, f"{folder}/inbox/{number}")
         table.catch_up(stream)
     return table.read()
 
 
 def _stage(feed: Feed, folder: str) -> DataFrame:
-    """Write a feed's deliveries next to an inbox, and return the stream that reads the inbox."""
-    spark = feed.rows.sparkSession
-    writer = feed.rows.select("*", *named(delivery=feed.delivery)).write.partitionBy("delivery")
-    Stages(spark).run(f"{folder}/waiting", lambda: writer.mode("overwrite").parquet(f"{folder}/waiting"))
-    files.make_folder(spark, f"{folder}/inbox")
-    reader = spark.readStream.schema(feed.rows.schema).option("recursiveFileLookup", "true")
-    return reader.parquet(f"{folder}/inbox")
+    """Write a feed's undelivered rows next to an inbox, and return the stream that reads the inbox."""
+    spark, inbox, rows = feed.rows.sparkSession, f"{folder}/inbox", feed.rows
+    files.make_folder(spark, inbox)
+    if files.child_names(spark, inbox):
+        rows = rows.exceptAll(spark.read.schema(rows.schema).parquet(inbox, recursiveFileLookup=True))
+    writer = rows.select("*", *named(delivery=feed.delivery)).write.partitionBy("delivery")
+    writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(f"{folder}/waiting")
+    return spark.readStream.schema(feed.rows.schema).parquet(inbox, recursiveFileLookup=True)

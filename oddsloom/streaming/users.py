@@ -9,11 +9,12 @@ from __future__ import annotations
 from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import MapType
 
 from oddsloom.activity.timeline import STREAK_DAYS
 from oddsloom.functions.expressions import named
 from oddsloom.functions.markets import IS_DATED_BET
-from oddsloom.functions.times import DAY_MS, count_lookback_dates, in_lookback, whole_days
+from oddsloom.functions.times import DAY_MS, in_lookback, whole_days
 from oddsloom.operators.joins import lookup
 from oddsloom.operators.running import over
 from oddsloom.operators.spans import SPANS, bet_spans, merge_spans
@@ -21,9 +22,11 @@ from oddsloom.schemas import LONG, TEXT, schema_of
 from oddsloom.sources.keyed import KeyedTable
 from oddsloom.sources.scratch import cached
 from oddsloom.streaming.base import LiveTable
+from oddsloom.streaming.batch_log import BatchLog
 from oddsloom.study import DEFAULT_STUDY, Study
 
 _USER = ["userId"]
+_USER_DAY = ["userId", "day"]
 
 
 class _UserTable(LiveTable):
@@ -58,48 +61,82 @@ def _extend_spans(
 class UserActivity(_UserTable):
     """Each user's first and last bet, and their bets and betting dates in the study's windows.
 
-    A user's last bet only moves forward, so a bet that has left the widest window never returns to
-    it. Such bets are kept as a single count, at the time of the first of them.
+    A user's row holds their bets per recent date, which settles all of a window but its first date. For
+    that one, the times of recent bets are kept by user and date. So a batch rewrites only the dates that it
+    has bets on. A user's last bet only moves forward, so a date that has left all windows is deleted.
     """
 
     def __init__(self, spark: SparkSession, folder: str, study: Study = DEFAULT_STUDY) -> None:
         super().__init__(spark, folder, study)
-        self._totals = {
-            "firstBetTime": "min(createdTime)",
-            "lastBetTime": "max(createdTime)",
-            "numBets": "sum(bets)",
-        }
-        for n in study.windows:
-            inside = in_lookback("createdTime", "anchor", n)
-            self._totals[f"numBetsLast{n}Days"] = f"sum(IF({inside}, bets, 0))"
-            self._totals[f"bettingDaysLast{n}Days"] = count_lookback_dates("createdTime", "anchor", n)
-        instants = schema_of(userId=TEXT, anchor=LONG, createdTime=LONG, bets=LONG)
-        users = schema_of(userId=TEXT, **dict.fromkeys(self._totals, LONG))
-        self.instants = KeyedTable(spark, f"{folder}/instants", instants, _USER)
+        counts = [f"{measure}Last{n}Days" for n in study.windows for measure in ("numBets", "bettingDays")]
+        totals = dict.fromkeys(["firstBetTime", "lastBetTime", "numBets", *counts], LONG)
+        users = schema_of(userId=TEXT, **totals, days=MapType(LONG, LONG))
+        instants = schema_of(userId=TEXT, day=LONG, createdTime=LONG, bets=LONG)
+        self.instants = KeyedTable(spark, f"{folder}/instants", instants, _USER_DAY)
         self.users = KeyedTable(spark, f"{folder}/users", users, _USER)
 
     def update(self, bets: DataFrame, bettors: DataFrame, batch_id: int) -> None:
-        stored = self.instants.read(before=batch_id, only=bettors).drop("anchor")
-        known = bets.select("*", *named(bets="1L")).unionByName(stored)
-        anchors = (
-            self.users.read(before=batch_id, only=bettors)
-            .select("userId", *named(createdTime="lastBetTime"))
-            .unionByName(bets)
+        bets = bets.select("*", *named(day=whole_days("createdTime"), bets="1L"))
+        with cached(self._combined(bets, self.users.read(before=batch_id, only=bettors))) as users:
+            anchors = users.select("userId", "lastBetTime")
+            recent = lookup(bets, anchors, "userId").where(_in_window(max(self.study.windows))).drop("lastBetTime")
+            known = self.instants.read(before=batch_id, only=recent.select(*_USER_DAY).distinct())
+            self.instants.merge(
+                recent.unionByName(known).groupBy(*_USER_DAY, "createdTime").agg(*named(bets="sum(bets)")),
+                deleted=users.select("userId", *named(day="explode(expired)")),
+                version=batch_id,
+            )
+            self.users.merge(self._with_window_counts(users, anchors), version=batch_id)
+
+    def _combined(self, bets: DataFrame, stored: DataFrame) -> DataFrame:
+        """The users' totals with the batch added, and the stored dates that have now ``expired``."""
+        oldest = _first_day(max(self.study.windows))
+        added = "map_zip_with(new_days, coalesce(days, map()), (day, a, b) -> coalesce(a, 0) + coalesce(b, 0))"
+        arrived = (
+            bets.groupBy(*_USER_DAY)
+            .agg(*named(first="min(createdTime)", last="max(createdTime)", bets="count(*)"))
             .groupBy("userId")
-            .agg(*named(anchor="max(createdTime)"))
+            .agg(
+                *named(first="min(first)", last="max(last)", new_bets="sum(bets)"),
+                *named(new_days="map_from_entries(collect_list(struct(day, bets)))"),
+            )
         )
-        is_recent = in_lookback("createdTime", "anchor", max(self.study.windows))
-        instants = (
-            lookup(known, anchors, "userId", how="left")
-            .groupBy("userId", "anchor", *named(instant=f"IF({is_recent}, createdTime, NULL)"))
-            .agg(*named(createdTime="min(createdTime)", bets="sum(bets)"))
+        totals = arrived.join(stored, "userId", "left").select(
+            "userId",
+            *named(firstBetTime="least(first, firstBetTime)", lastBetTime="greatest(last, lastBetTime)"),
+            *named(numBets="new_bets + coalesce(numBets, 0)", all_days=added, stored_days="map_keys(days)"),
+        )
+        return totals.selectExpr(
+            "* EXCEPT (all_days, stored_days)",
+            f"map_filter(all_days, (day, bets) -> day >= {oldest}) AS days",
+            f"filter(stored_days, day -> day < {oldest}) AS expired",
+        )
+
+    def _with_window_counts(self, users: DataFrame, anchors: DataFrame) -> DataFrame:
+        windows = self.study.windows
+        first_days = anchors.select("userId", *named(day=f"explode(array({', '.join(map(_first_day, windows))}))"))
+        partial_days = (
+            lookup(self.instants.read(only=first_days), anchors, "userId")
+            .groupBy("userId")
+            .agg(*named({f"early_{n}": f"sum(IF(day = {_first_day(n)} AND {_in_window(n)}, bets, 0))" for n in windows}))
         )
-        self.instants.merge(instants, version=batch_id)
-        changed = self.instants.written_in(batch_id).groupBy("userId").agg(*named(self._totals))
-        self.users.merge(changed, version=batch_id)
+        counts = {}
+        for n in windows:
+            early, later = f"coalesce(early_{n}, 0)", f"map_filter(days, (day, bets) -> day > {_first_day(n)})"
+            counts[f"numBetsLast{n}Days"] = f"aggregate(map_values({later}), {early}, (a, b) -> a + b)"
+            counts[f"bettingDaysLast{n}Days"] = f"size({later}) + least({early}, 1)"
+        return users.join(partial_days, "userId", "left").select("*", *named(counts))
 
     def read(self) -> DataFrame:
-        return self.users.read()
+        return self.users.read().drop("days")
+
+
+def _in_window(n: int) -> str:
+    return in_lookback("createdTime", "lastBetTime", n)
+
+
+def _first_day(n: int) -> str:
+    return f"({whole_days('lastBetTime')} - {n})"
 
 
 class Streaks(_UserTable):
@@ -121,7 +158,8 @@ class InactivityAlerts(_UserTable):
 
     The clock is the latest bet of anyone. Bets are kept as spells without such a pause, and a spell
     raises its alert once the clock is far enough past its end. A late bet inside a pause moves or
-    withdraws the alert.
+    withdraws the alert. The clock is stored with the alerts, and the ends of open spells are logged, so a
+    batch finds those that fall due without reading all spells.
     """
 
     def __init__(self, spark: SparkSession, folder: str, study: Study = DEFAULT_STUDY) -> None:
@@ -130,30 +168,30 @@ class InactivityAlerts(_UserTable):
         alerts = schema_of(userId=TEXT, last_bet_time=LONG, alert_time=LONG, return_time=LONG)
         self.spells = KeyedTable(spark, f"{folder}/spells", SPANS, _USER)
         self.alerts = KeyedTable(spark, f"{folder}/alerts", alerts, _USER)
+        self.open_ends = BatchLog(spark, f"{folder}/open_ends", schema_of(userId=TEXT, end_time=LONG))
 
     def update(self, bets: DataFrame, bettors: DataFrame, batch_id: int) -> None:
+        latest = bets.selectExpr("max(createdTime)").first()[0]
+        if latest is None:
+            return
+        was = self.alerts.note(before=batch_id).get("clock", latest)
+        now = max(was, latest)
+        was_open, is_open = (f"end_time > {clock - self._patience_ms}" for clock in (was, now))
         _extend_spans(self.spells, bets, bettors, batch_id, self._patience_ms - 1)
-        was, now = self._clock(before=batch_id), self._clock(before=batch_id + 1)
-        alert_time = f"end_time + {self._patience_ms}L"
-        newly_due = self.spells.read().where(f"{alert_time} > {was} AND {alert_time} <= {now}")
+        self.open_ends.append(self.spells.written_in(batch_id).where(is_open), batch_id)
+        newly_due = self.open_ends.read_before(batch_id).where(f"{was_open} AND NOT {is_open}")
         affected = bettors.unionByName(newly_due.select("userId")).distinct()
         alerts = self.spells.read(only=affected).select(
             "userId",
             *named(
                 last_bet_time="end_time",
-                alert_time=alert_time,
+                alert_time=f"end_time + {self._patience_ms}L",
                 return_time=f"lead(start_time) {over(_USER, ['start_time'])}",
             ),
         )
-        self.alerts.merge(alerts.where(f"alert_time <= {now}"), deleted=bettors, version=batch_id)
-
-    def _clock(self, before: int) -> str:
-        """SQL for the time of the latest bet in the batches ``before`` one."""
-        latest = self.spells.read(before).selectExpr("max(end_time)").first()[0]
-        return "CAST(NULL AS BIGINT)" if latest is None else f"{latest}L"
+        due = alerts.where(f"alert_time <= {now}")
+        self.alerts.merge(due, deleted=bettors, version=batch_id, note={"clock": now})
 
     def read(self) -> DataFrame:
-        version = self.alerts.latest_version()
-        clock = self._clock(before=0 if version is None else version + 1)
-        idle_days = whole_days(f"coalesce(return_time, {clock}) - last_bet_time")
+        idle_days = whole_days(f"coalesce(return_time, {self.alerts.note().get('clock', 0)}) - last_bet_time")
         return self.alerts.read().select("*", *named(idle_days=idle_days))

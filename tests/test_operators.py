@@ -73,6 +73,8 @@ def test_trailing_equals_a_sliding_window(spark):
     )
     found = with_trailing(instants, ["k"], "t", 300_000, sums={"s": "count"}, latest={"seen": "marked"})
     assert_rows(found.drop("block"), expected)
+    as_amounts = with_trailing(instants, ["k"], "t", 300_000, sums={}, amounts={"s": "count"})
+    assert_rows(as_amounts.drop("block"), expected.drop("seen"))
 
 
 def test_quantiles_are_interpolated(spark):

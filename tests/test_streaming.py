@@ -13,6 +13,7 @@ from oddsloom.streaming.users import InactivityAlerts, Streaks, UserActivity
 from tests.support import (
     DAY,
     HOUR,
+    NOW,
     SCHEMAS,
     Stopped,
     assert_rows,
@@ -22,6 +23,7 @@ from tests.support import (
     market,
     query,
     stop_before_marker,
+    write_tables,
 )
 
 TABLES = {
@@ -96,13 +98,30 @@ def test_a_time_beyond_all_dates_does_not_stop_the_load(spark, tmp_path):
     assert_rows(table.read().select("createdTime", "bet_date"), [(2**62, None)])
 
 
-def test_hourly_state_is_in_rocksdb_and_the_session_is_left_as_it_was(spark, tmp_path):
-    table, inbox, before = HourlyVolume(spark, str(tmp_path)), Inbox(spark, tmp_path), spark.conf.getAll
-    table.catch_up(inbox.deliver(bet(time=HOUR), bet(time=90 * DAY)))
-    late = table.start(inbox.deliver(bet(time=2 * HOUR - 1, amount=-2.5)))
-    late.awaitTermination()
+def test_hours_are_stored_once_take_late_bets_and_survive_a_bad_time(spark, tmp_path):
+    table, inbox, nanoseconds = HourlyVolume(spark, str(tmp_path)), Inbox(spark, tmp_path), NOW * 10**6
+    table.catch_up(inbox.deliver(bet(time=HOUR), bet(time=90 * DAY), bet(time=nanoseconds)))
+    table.catch_up(inbox.deliver(bet(time=2 * HOUR - 1, amount=-2.5)))
     assert_rows(table.read().select("num_bets", "bought", "sold"), [(2, 1.0, 2.5), (1, 1.0, 0.0)])
-    assert "rocksdb" in late.lastProgress.json and spark.conf.getAll == before
+    assert_rows(table.quarantine.read(), [("m", nanoseconds, 1.0)])
+    assert not (tmp_path / "progress" / "state").exists()
+
+
+def test_a_rerun_takes_in_the_rows_that_the_input_has_gained(spark, tmp_path):
+    bets = [bet(time=number % 60 * HOUR) for number in range(500)]
+    for size in (100, 500, 500):
+        data = write_tables(tmp_path / "data", bets=bets[:size])
+        assert_rows(live.stream_streaks(spark, data, str(tmp_path / "out")), [("u", 0, 59 * HOUR, size, 2)])
+
+
+def test_one_bet_of_a_very_busy_user_rewrites_one_day(spark, tmp_path):
+    table, step = UserActivity(spark, str(tmp_path)), 30 * DAY // 200_000
+    table.apply(spark.range(200_000).selectExpr("'u' AS userId", f"id * {step} AS createdTime"), 0)
+    last = 31 * DAY + DAY // 2
+    table.apply(frame(spark, "bets", [bet(time=last)]).select("userId", "createdTime"), 1)
+    assert table.instants.written_in(1).count() == 1 and table.instants.read().where("day = 0").isEmpty()
+    week, month = (1 + sum(n * step >= last - days * DAY for n in range(200_000)) for days in (7, 30))
+    assert_rows(table.read(), [("u", 0, last, 200_001, week, 7, month, 30)])
 
 
 def test_profits_are_right_after_every_batch(spark, tmp_path):
@@ -152,3 +171,11 @@ def test_bets_and_comments_find_each_other_in_either_order(spark, tmp_path):
     table.catch_up(stream)
     linked = [("early", "u", "m", 2 * HOUR, 2, 1.0, 2 * HOUR), ("late", "u", "m", HOUR, 2, 2.0, HOUR)]
     assert_rows(table.read(), linked)
+
+
+def test_a_huge_bet_outside_the_hour_does_not_round_a_small_one_inside(spark, tmp_path):
+    bets = frame(spark, "bets", [bet(time=HOUR // 2, amount=1e15), bet(time=5 * HOUR // 2, amount=0.1)])
+    comments = frame(spark, "market_comments", [comment("big", time=HOUR), comment("small", time=3 * HOUR + 9)])
+    table = CommentLinks(spark, str(tmp_path))
+    table.apply(bets_and_comments(bets, comments), 0)
+    assert dict(table.read().select("id", "net_amount").collect()) == {"big": 1e15, "small": 0.1}
