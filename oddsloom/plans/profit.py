@@ -28,6 +28,12 @@ def multiple_choice_profits(spark: SparkSession, data_dir: str) -> DataFrame:
     return positions.single_winner_profits(tables.bets, tables.contracts)
 
 
+def split_market_profits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the profit on markets that were settled at probabilities, where the profit table pays nothing."""
+    tables = Tables(spark, data_dir)
+    return positions.split_profits(tables.bets, tables.contracts, tables.settlements)
+
+
 def position_cash_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each binary position into money invested, sale proceeds, redemptions and payout."""
     tables = Tables(spark, data_dir)

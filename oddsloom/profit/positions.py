@@ -13,7 +13,7 @@ from oddsloom.functions.markets import (
     IS_SETTLED,
     RESOLVE_TIME,
 )
-from oddsloom.operators.joins import with_market
+from oddsloom.operators.joins import lookup, with_market
 
 POSITION_KEY = ("userId", "contractId")
 
@@ -91,7 +91,7 @@ def single_winner_profits(bets: DataFrame, contracts: DataFrame) -> DataFrame:
     ``profit`` follows the rule of :func:`binary_profits`. ``settlement`` tells how far to trust it,
     and ``realised_profit`` draws the conclusion: it is the profit if the market was ``decided``,
     0 if it was ``cancelled`` and refunded, and null if it is ``open`` or was ``split`` between
-    outcomes in proportions that the tables do not record.
+    outcomes, for which see :func:`split_profits`.
     """
     settlement = """CASE WHEN isResolved IS NOT TRUE OR coalesce(resolution, '') = '' THEN 'open'
                          WHEN resolution = 'CANCEL' THEN 'cancelled'
@@ -104,6 +104,28 @@ def single_winner_profits(bets: DataFrame, contracts: DataFrame) -> DataFrame:
     return positions.select("*", *named(realised_profit=realised))
 
 
+def split_profits(bets: DataFrame, contracts: DataFrame, settlements: DataFrame) -> DataFrame:
+    """The ``payout`` and ``profit`` of each position on a market that is settled at probabilities.
+
+    A share pays the last known probability declared for its outcome, or nothing if there is none. Both
+    figures are null on a market without any, and the profit also where an amount is unknown.
+    """
+    latest = (
+        settlements.dropna()
+        .groupBy("contractId", "outcome")
+        .agg(*named(probability="max_by(probability, settlement_id)"))
+    )
+    declared = latest.select(*named(id="contractId", declared="true")).distinct()
+    markets = contracts.where("isResolved AND resolution = 'MKT'").join(declared, "id", "left")
+    placed = with_market(bets.where("userId IS NOT NULL"), markets, "declared")
+    payout = "sum(IF(declared, shares * coalesce(probability, 0D), NULL))"
+    return (
+        lookup(placed, latest, "contractId", "outcome", how="left")
+        .groupBy(*POSITION_KEY)
+        .agg(*named(payout=payout, profit=f"IF(count(amount) = count(*), {payout} - sum(amount), NULL)"))
+    )
+
+
 def cash_flows(bets: DataFrame, contracts: DataFrame) -> DataFrame:
     """Each binary position split into money invested, sale proceeds, redemptions and payout."""
     return _by_position(bets, contracts.where(IS_BINARY)).agg(
