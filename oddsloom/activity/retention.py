@@ -170,17 +170,37 @@ def lifetimes(bets: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     return _kaplan_meier(users, "lifetime_days", "num_churned")
 
 
-def returns_after_pauses(bets: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Per length of pause, from one day up: the chance that a user who got that far bets again.
+def returns_after_pauses(bets: DataFrame, study: Study = DEFAULT_STUDY, horizon_days: int = 30) -> DataFrame:
+    """Per length of pause, from one day up: the chance of a bet within ``horizon_days`` of getting that far.
 
-    Pauses still running at the as-of date are censored, and a return later than the longest pause seen
-    cannot be told from none.
+    ``num_at_risk`` pauses got that far, of which ``num_returned`` ended on that day and ``num_censored`` were
+    there at the as-of date. ``return_chance`` is a plain share of the ``num_followed`` ones that got there a
+    whole horizon before the as-of date, so no pause weighs more than another. It is null without any.
     """
     longest_gap = DAY_MS - 1
     runs = merge_spans(bet_spans(bets.where(f"createdTime < {study.as_of_ms}L"), longest_gap), longest_gap)
     next_bet = f"lead(start_time) {over(['userId'], ['start_time'])}"
     pause = whole_days(f"coalesce({next_bet}, {study.as_of_ms}L) - end_time")
-    pauses = runs.select(*named(days=pause, ended=f"{next_bet} IS NOT NULL")).where("days > 0")
-    never = f"min(survival) {over([])} / lag(survival, 1, 1D) {over([], ['pause_days'])}"
-    curve = _kaplan_meier(pauses, "pause_days", "num_returned")
-    return curve.select("*", *named(return_chance=f"1 - {never}")).drop("survival")
+    pauses = runs.select(
+        *named(length=pause, ended=f"int({next_bet} IS NOT NULL)", known=study.days_since("end_time"))
+    )
+    # A pause counts for all lengths up to a mark, so sums from the longest length down give the totals.
+    marks = f"""stack(3,
+        length, 1, ended, 0, 0,
+        least(length, known - {horizon_days}), 0, 0, 1, ended,
+        length - {horizon_days}, 0, 0, 0, -ended) AS (pause_days, pauses, returns, followed, back)"""
+    from_longest = over([], ["pause_days DESC"])
+    return (
+        pauses.selectExpr(marks)
+        .where("pause_days > 0")
+        .groupBy("pause_days")
+        .agg(*named({name: f"sum({name})" for name in ("pauses", "returns", "followed", "back")}))
+        .select(
+            "pause_days",
+            *named(num_at_risk=f"sum(pauses) {from_longest}"),
+            *named(num_returned="returns", num_censored="pauses - returns"),
+            *named(num_followed=f"sum(followed) {from_longest}"),
+            *named(return_chance=f"try_divide(sum(back) {from_longest}, sum(followed) {from_longest})"),
+        )
+        .where("num_returned + num_censored > 0")
+    )

@@ -53,9 +53,11 @@ def survival_curve(spark: SparkSession, data_dir: str, study: Study = DEFAULT_ST
     return retention.lifetimes(Tables(spark, data_dir).bets, study)
 
 
-def pause_return_rates(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Estimate how often users come back after a pause of each length, to choose the churn limit by."""
-    return retention.returns_after_pauses(Tables(spark, data_dir).bets, study)
+def pause_return_rates(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, horizon_days: int = 30
+) -> DataFrame:
+    """Estimate how often users come back within 30 days of a pause of each length, to choose the churn limit."""
+    return retention.returns_after_pauses(Tables(spark, data_dir).bets, study, horizon_days)
 
 
 def approx_active_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -128,12 +128,15 @@ PAUSE_RETURN_RATES = f"""
 WITH {DATED},
 pauses AS (
     SELECT lead(createdTime) OVER (PARTITION BY userId ORDER BY createdTime) AS next_time,
-           (coalesce(next_time, {AS_OF}) - createdTime) // {DAY} AS pause_days
+           (coalesce(next_time, {AS_OF}) - createdTime) // {DAY} AS pause_days,
+           ({AS_OF} - createdTime) // {DAY} AS known_days
     FROM dated WHERE createdTime < {AS_OF}),
 steps AS (
     SELECT pause_days, (SELECT count(*) FROM pauses WHERE pause_days >= p.pause_days) AS num_at_risk,
            count(next_time) AS num_returned, count(*) - count(next_time) AS num_censored
     FROM pauses p WHERE pause_days > 0 GROUP BY pause_days)
-SELECT *, (SELECT 1 - product(1 - num_returned / num_at_risk) FROM steps
-           WHERE pause_days >= s.pause_days) AS return_chance
-FROM steps s"""
+SELECT s.*, count(p.pause_days) AS num_followed,
+       avg((p.next_time IS NOT NULL AND p.pause_days < s.pause_days + 30)::INT)
+           FILTER (p.pause_days IS NOT NULL) AS return_chance
+FROM steps s LEFT JOIN pauses p ON least(p.pause_days, p.known_days - 30) >= s.pause_days
+GROUP BY ALL"""
