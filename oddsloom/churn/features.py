@@ -1,18 +1,19 @@
 """What each user did in the days before their last bet.
 
-Bets, comments and newly created markets form one table of events, which is joined to the users'
-anchors once and cut to the widest window. All windows are then conditional aggregates over it.
+Bets, comments and newly created markets are joined to the users' anchors, cut to the widest window,
+and form one table of events. All windows are then conditional aggregates over it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 
 from oddsloom.churn.cohort import user_anchors
 from oddsloom.functions.expressions import named
-from oddsloom.functions.times import count_lookback_dates, in_lookback, whole_days
+from oddsloom.functions.times import DAY_MS, count_lookback_dates, in_lookback, whole_days
 from oddsloom.operators.joins import lookup, with_market
 from oddsloom.sources.scratch import materialize
 from oddsloom.sources.tables import History
@@ -72,27 +73,39 @@ def recent_events(history: History, study: Study = DEFAULT_STUDY) -> DataFrame:
 
     Bets on unknown markets are left out. ``age_ms`` is how old a bet's market was at the time.
     """
-    events = (
-        history.bets.selectExpr("userId", "createdTime", f"{_BET} AS kind", "contractId")
-        .unionByName(
-            history.comments.selectExpr("userId", "createdTime", f"{_COMMENT} AS kind", "likes"),
-            allowMissingColumns=True,
-        )
-        .unionByName(
-            history.contracts.selectExpr("creatorId AS userId", "createdTime", f"{_MARKET} AS kind"),
-            allowMissingColumns=True,
-        )
-    )
-    anchors = user_anchors(history.bets, history.contracts, study)
-    recent = lookup(events, anchors, "userId").where(_in_window(max(study.windows)))
+    periods = _periods_to_read(user_anchors(history.bets, history.contracts, study), study)
+
+    def anchored(events: DataFrame) -> DataFrame:
+        parts = (lookup(events.where(period), anchors, "userId") for period, anchors in periods.items())
+        return reduce(DataFrame.unionByName, parts).where(_in_window(max(study.windows)))
+
+    bets = history.bets.selectExpr("userId", "createdTime", f"{_BET} AS kind", "contractId")
+    comments = history.comments.selectExpr("userId", "createdTime", f"{_COMMENT} AS kind", "likes")
+    markets = history.contracts.selectExpr("creatorId AS userId", "createdTime", f"{_MARKET} AS kind")
     return (
-        with_market(recent, history.contracts, "true AS known", "createdTime AS opened", how="left")
-        .where(f"known OR kind <> {_BET}")
-        .select("*", *named(age_ms="createdTime - opened"))
-        .drop("known", "opened")
+        with_market(anchored(bets), history.contracts, "createdTime AS opened")
+        .selectExpr("* EXCEPT (opened)", "createdTime - opened AS age_ms")
+        .unionByName(anchored(comments.unionByName(markets, True)), allowMissingColumns=True)
     )
 
 
+def _periods_to_read(anchors: DataFrame, study: Study) -> dict[str, DataFrame]:
+    """Literal bounds on ``createdTime`` for the scans, each with the anchors whose windows reach into it.
+
+    Cohort users have bet lately, so older events need not be read. The exception is the few whose recent
+    bets were all on unknown markets. Their anchors are stored apart, so that Spark knows how few they are
+    and can look for their events without shuffling the old ones.
+    """
+    reach = max(study.windows) * DAY_MS
+    lately = study.as_of_ms - study.gone_from_days * DAY_MS
+    periods = {f"createdTime >= {lately - reach}": anchors}
+    oldest = anchors.selectExpr("min(anchor)").first()[0]
+    if oldest is not None and oldest < lately:
+        earlier = f"createdTime >= {oldest - reach} AND createdTime < {lately - reach}"
+        periods[earlier] = materialize(anchors.where(f"anchor < {lately}"))
+    return periods
+
+
 def window_totals(
     events: DataFrame, study: Study = DEFAULT_STUDY, cap_at_anchor: bool = False
 ) -> DataFrame:

@@ -8,14 +8,18 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 
+from oddsloom import schemas
 from oddsloom.churn.cohort import lifespans
 from oddsloom.churn.features import count_columns, feature_columns, user_features, user_totals
 from oddsloom.functions.expressions import double, named
+from oddsloom.sources import files
 from oddsloom.sources.scratch import materialize
-from oddsloom.sources.tables import History
+from oddsloom.sources.tables import History, Tables
 from oddsloom.study import DEFAULT_STUDY, Study
 
 TENURE_COLUMNS = ("firstBetTime", "daysSinceFirstBet")
+ANCHOR_COLUMNS = ("userId", "first_time", "anchor")
+_LABEL_COLUMNS = ("inactive", "Streak7DayPlus")
 
 
 def trim_columns(study: Study = DEFAULT_STUDY) -> list[str]:
@@ -24,11 +28,6 @@ def trim_columns(study: Study = DEFAULT_STUDY) -> list[str]:
     return [f"{measure}Last{n}Days" for measure in measures for n in study.windows]
 
 
-def features_with_tenure(history: History, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """The feature table and the :data:`TENURE_COLUMNS`, from the same passes over the bets."""
-    return user_features(history, study).select(*feature_columns(study), *_tenure(study))
-
-
 def _tenure(study: Study) -> list[Column]:
     return named(
         firstBetTime="timestamp_millis(first_time)", daysSinceFirstBet=study.days_since("first_time")
@@ -56,8 +55,9 @@ class Frame:
 
     @classmethod
     def of_history(cls, history: History, study: Study = DEFAULT_STUDY) -> Frame:
-        """The frame with all features."""
-        return cls(materialize(features_with_tenure(history, study)), study)
+        """The frame with all features, and each user's ``anchor``."""
+        features = user_features(history, study).select(*feature_columns(study), "anchor", *_tenure(study))
+        return cls(materialize(features), study)
 
     @classmethod
     def of_counts(cls, history: History, study: Study = DEFAULT_STUDY) -> Frame:
@@ -73,6 +73,15 @@ class Frame:
         tenure = lifespans(bets, study).select("userId", *TENURE_COLUMNS)
         return cls(materialize(features.join(tenure, "userId")), study)
 
+    @classmethod
+    def of_stored_anchors(cls, features: DataFrame, anchors: DataFrame, study: Study = DEFAULT_STUDY) -> Frame:
+        """The frame of a feature table and the anchors stored with it. Fails unless both fit the study's date."""
+        stale = f"raise_error('the stored features and anchors are not those of {study.as_of}')"
+        joined = features.join(anchors, "userId", "left").where(
+            f"IF(daysSinceLastBet = {study.days_since('anchor')}, true, {stale})"
+        )
+        return cls(materialize(joined.select(*features.columns, "anchor", *_tenure(study))), study)
+
     @cached_property
     def cohort(self) -> DataFrame:
         """The labelled users who are in the cohort also by their anchor."""
@@ -98,3 +107,31 @@ class Frame:
     def final(self) -> DataFrame:
         """The cohort without its upper outliers."""
         return self.cohort.where(self.is_typical)
+
+
+def load_frame(
+    tables: Tables, study: Study = DEFAULT_STUDY, features_dir: str | None = None, needs: Sequence[str] = ()
+) -> Frame:
+    """The frame of the features stored in ``features_dir``, or else a new one with the columns it ``needs``.
+
+    Stored features are used only when asked for, so a job never picks up outdated ones by itself. With their
+    anchors beside them, no other table is read.
+    """
+    if features_dir is None:
+        counted = {*count_columns(study), *TENURE_COLUMNS, *_LABEL_COLUMNS}
+        return (Frame.of_counts if counted.issuperset(needs) else Frame.of_history)(tables.history, study)
+    spark, stored = tables.spark, Tables(tables.spark, features_dir)
+    features = spark.read.parquet(stored.path("churn_features")).select(*feature_columns(study))
+    if files.exists(spark, stored.path("churn_anchors")):
+        return Frame.of_stored_anchors(features, spark.read.parquet(stored.path("churn_anchors")), study)
+    return Frame.of_stored_features(features, tables.bets, study)
+
+
+def load_betting_cohort(tables: Tables, study: Study = DEFAULT_STUDY, features_dir: str | None = None) -> DataFrame:
+    """The untrimmed cohort without its comment features, for which no comments are read."""
+    if features_dir is None:
+        no_comments = tables.spark.createDataFrame([], schemas.COMMENTS).limit(0)
+        frame = Frame.of_counts(History(tables.bets, tables.contracts, no_comments), study)
+    else:
+        frame = load_frame(tables, study, features_dir)
+    return frame.cohort.drop(*(name for name in frame.joined.columns if name.startswith("numComment")))

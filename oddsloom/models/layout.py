@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 
 from oddsloom.sources.scratch import materialize
 
+MAX_ROWS_PER_TASK = 100_000
+
 
 def repeatable_layout(rows: DataFrame, *key: str, rows_for_one_task: int = 5_000) -> tuple[DataFrame, int]:
     """``rows`` in partitions and an order that depend only on their unique ``key``, and their count.
@@ -15,10 +17,10 @@ def repeatable_layout(rows: DataFrame, *key: str, rows_for_one_task: int = 5_000
     MLlib draws its random numbers per partition and row position. A seed alone therefore gives
     another model whenever the files, the cluster size or a retried shuffle order rows differently.
 
-    Each task of a learner sends statistics of a fixed size, so tasks and their rows both grow with
-    the square root of the count.
+    Each task of a learner sends statistics of a fixed size, so at first tasks and their rows both grow
+    with the square root of the count. From ``MAX_ROWS_PER_TASK`` on, only the tasks do.
     """
     stored = materialize(rows)
     count = stored.count()
-    tasks = max(math.ceil(math.sqrt(count / rows_for_one_task)), 1)
+    tasks = max(math.ceil(math.sqrt(count / rows_for_one_task)), math.ceil(count / MAX_ROWS_PER_TASK), 1)
     return stored.repartition(tasks, *key).sortWithinPartitions(*key), count

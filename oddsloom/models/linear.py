@@ -58,11 +58,17 @@ class LinearFit:
     total_squares: float
     dof: int
 
+    @property
+    def log_likelihood(self) -> float:
+        """The Gaussian log-likelihood, with the mean squared residual as the variance."""
+        n = self.dof + len(self.coefficients)
+        return -n / 2 * (math.log(2 * math.pi * self.residual_squares / n) + 1)
+
 
 def least_squares(moments: Moments) -> LinearFit | None:
     """Fit the last column on the others. None for too few rows, collinearity or a perfect fit."""
     n, dof = moments.n, moments.n - len(moments.columns)
-    if dof < 1 or np.linalg.eigvalsh(moments.correlation[:-1, :-1])[0] < _NEGLIGIBLE:
+    if dof < 1 or (np.linalg.eigvalsh(moments.correlation[:-1, :-1]) < _NEGLIGIBLE).any():
         return None
     scatter, mean = moments.scatter[:-1, :-1], moments.mean[:-1]
     inverse = np.linalg.inv(scatter)
@@ -124,7 +130,7 @@ def _fit_quality(fit: LinearFit, n: int) -> dict[str, float]:
     num_terms = len(fit.coefficients)
     unexplained = fit.residual_squares / fit.total_squares
     f_stat = (1 / unexplained - 1) * fit.dof / (num_terms - 1)
-    log_likelihood = -n / 2 * (math.log(2 * math.pi * fit.residual_squares / n) + 1)
+    log_likelihood = fit.log_likelihood
     return {
         "r2": 1 - unexplained,
         "adj_r2": 1 - unexplained * (n - 1) / fit.dof,

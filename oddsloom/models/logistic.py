@@ -41,6 +41,10 @@ _SETTLED = 1e-7
 _NEGLIGIBLE = 1e-12
 
 
+class UnsettledFitError(ArithmeticError):
+    """The search neither found a maximum nor showed that there is none."""
+
+
 @dataclass(frozen=True)
 class LogitModel:
     """A model to fit: its predictor columns, and SQL for the rows to fit it on."""
@@ -122,13 +126,14 @@ def fit_logits(rows: DataFrame, label: str, models: Sequence[LogitModel]) -> lis
     searches = [_Search(model.predictors) for model in models]
     with cached(materialize(_patterns(rows, label, models, width))) as patterns:
         for _ in range(_MAX_STEPS):
-            if all(search.result for search in searches):
-                break
             found = {row.model: row for row in _derivatives(patterns, searches, width).collect()}
             for number, search in enumerate(searches):
                 if not search.result:
                     search.advance(found.get(number), width)
-    return [search.result or search.without_maximum() for search in searches]
+            if all(search.result for search in searches):
+                return [search.result for search in searches]
+    unsettled = [search.predictors for search in searches if not search.result]
+    raise UnsettledFitError(f"{_MAX_STEPS} Newton steps did not settle the models of {unsettled}")
 
 
 def fit_numbered(rows: DataFrame, label: str, models: NumberedModels) -> dict[int, LogitFit]:

@@ -20,6 +20,8 @@ FOREST_DEPTH = 7
 BOOSTED_TREES = 100
 BOOSTED_DEPTH = 6
 LEARNING_RATE = 0.3
+# Each predictor is split at no more than this many of its quantiles.
+BINS = 32
 
 
 @dataclass(frozen=True)
@@ -87,22 +89,32 @@ def _fit_forest(learner: JavaEstimator, users: DataFrame, predictors: Sequence[s
 
 
 def train_forest_regressor(
-    users: DataFrame, target: str, predictors: Sequence[str], seed: int = 42
+    users: DataFrame,
+    target: str,
+    predictors: Sequence[str],
+    seed: int = 42,
+    depth: int = FOREST_DEPTH,
+    bins: int = BINS,
 ) -> TreeModel:
     """A forest of regression trees, each split chosen among all predictors."""
     learner = RandomForestRegressor(
-        numTrees=FOREST_TREES, maxDepth=FOREST_DEPTH, featureSubsetStrategy="all", seed=seed
+        numTrees=FOREST_TREES, maxDepth=depth, maxBins=bins, featureSubsetStrategy="all", seed=seed
     )
     training = _training_users(users, target, predictors)
     return TreeModel(target, predictors, _fit_forest(learner, training, predictors))
 
 
 def train_forest_classifier(
-    users: DataFrame, target: str, predictors: Sequence[str], seed: int = 42
+    users: DataFrame,
+    target: str,
+    predictors: Sequence[str],
+    seed: int = 42,
+    depth: int = FOREST_DEPTH,
+    bins: int = BINS,
 ) -> TreeModel:
     """A forest of classification trees for a 0/1 target, even if only one class occurs."""
     learner = RandomForestClassifier(
-        numTrees=FOREST_TREES, maxDepth=FOREST_DEPTH, featureSubsetStrategy="sqrt", seed=seed
+        numTrees=FOREST_TREES, maxDepth=depth, maxBins=bins, featureSubsetStrategy="sqrt", seed=seed
     )
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
     training = _training_users(users, target, predictors).withMetadata("label", two_classes)
@@ -116,6 +128,7 @@ def train_boosted_regressor(
     seed: int = 42,
     num_trees: int = BOOSTED_TREES,
     depth: int = BOOSTED_DEPTH,
+    bins: int = BINS,
 ) -> TreeModel:
     """Gradient-boosted regression trees with squared loss.
 
@@ -125,6 +138,7 @@ def train_boosted_regressor(
     learner = GBTRegressor(
         maxIter=num_trees,
         maxDepth=depth,
+        maxBins=bins,
         # MLlib fits each tree to twice the residual, so half the step adds the intended share.
         stepSize=LEARNING_RATE / 2,
         lossType="squared",

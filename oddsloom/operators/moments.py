@@ -26,6 +26,12 @@ class Moments:
         """For each column, whether it has at least two different values."""
         return self.low < self.high
 
+    def of(self, columns: Sequence[str]) -> Moments:
+        """The moments of some of the columns."""
+        places = [self.columns.index(name) for name in columns]
+        ranges = self.mean[places], self.low[places], self.high[places]
+        return Moments(tuple(columns), self.n, *ranges, self.scatter[np.ix_(places, places)])
+
     @property
     def correlation(self) -> np.ndarray:
         """Pearson's correlations, with 0 in the rows and columns of constants."""

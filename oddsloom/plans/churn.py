@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from oddsloom.churn import checks, outcomes
 from oddsloom.churn.cohort import lifespans, user_anchors
-from oddsloom.churn.features import LEAKAGE_COLUMNS, feature_columns, feature_table, user_features
-from oddsloom.churn.frame import Frame
+from oddsloom.churn.features import LEAKAGE_COLUMNS, feature_columns, user_features
+from oddsloom.churn.frame import ANCHOR_COLUMNS, load_frame
+from oddsloom.session import concurrently
 from oddsloom.sources.scratch import materialize, output_folder
 from oddsloom.sources.tables import Tables, write_table
 from oddsloom.study import DEFAULT_STUDY, Study
@@ -23,13 +26,17 @@ def churn_features(
 ) -> DataFrame:
     """Store what each cohort user did in the 7 and 30 days before their last bet.
 
-    Users with a window that lacks markets or market ages are reported in ``incomplete_windows``.
+    The times of their first and last bet go to ``churn_anchors``, so that later jobs can start from the
+    output folder alone. Users with a window that lacks markets or market ages go to ``incomplete_windows``.
     """
     out = Tables(spark, output_folder(spark, out_dir))
-    features = feature_table(Tables(spark, data_dir).history, study)
-    stored = write_table(features, out.path("churn_features"))
-    write_table(checks.incomplete_windows(stored, study), out.path("incomplete_windows"))
-    return stored
+    features = materialize(user_features(Tables(spark, data_dir).history, study))
+    results = {
+        "churn_features": features.select(*feature_columns(study)),
+        "churn_anchors": features.select(*ANCHOR_COLUMNS),
+        "incomplete_windows": checks.incomplete_windows(features, study),
+    }
+    return concurrently(spark, *(partial(write_table, rows, out.path(name)) for name, rows in results.items()))[0]
 
 
 def churn_features_capped(
@@ -41,11 +48,18 @@ def churn_features_capped(
 
 
 def model_frame(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = DEFAULT_STUDY
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    study: Study = DEFAULT_STUDY,
+    features_dir: str | None = None,
 ) -> DataFrame:
-    """Add tenure and labels to the stored features, and leave out the upper outliers."""
-    features = churn_features(spark, data_dir, out_dir, study)
-    return Frame.of_stored_features(features, Tables(spark, data_dir).bets, study).final
+    """Add tenure and labels to the stored features, leave out the upper outliers, and store the rest."""
+    out = Tables(spark, output_folder(spark, out_dir))
+    if features_dir is None:
+        churn_features(spark, data_dir, out.folder, study)
+    frame = load_frame(Tables(spark, data_dir), study, features_dir or out.folder)
+    return write_table(frame.final.drop("anchor"), out.path("model_frame"))
 
 
 def feature_checks(
@@ -65,10 +79,12 @@ def orphan_bets(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.orphan_markets(tables.bets, tables.contracts)
 
 
-def cohort_funnel(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def cohort_funnel(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, features_dir: str | None = None
+) -> DataFrame:
     """Account for every bettor on the way to the model frame."""
-    history = Tables(spark, data_dir).history
-    return checks.funnel(history.bets, Frame.of_counts(history, study))
+    tables = Tables(spark, data_dir)
+    return checks.funnel(tables.bets, load_frame(tables, study, features_dir))
 
 
 def market_outcome_features(
@@ -80,10 +96,10 @@ def market_outcome_features(
     return outcomes.recent_resolutions(tables.bets, tables.contracts, anchors, max(study.windows))
 
 
-def churn_by_profit(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def churn_by_profit(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, features_dir: str | None = None
+) -> DataFrame:
     """Compare inactivity across the deciles of the profit that users had realised."""
-    history = Tables(spark, data_dir).history
-    users = Frame.of_counts(history, study).final
-    return outcomes.inactivity_by_profit(
-        outcomes.with_realised_profit(users, history.bets, history.contracts)
-    )
+    tables = Tables(spark, data_dir)
+    users = load_frame(tables, study, features_dir).final
+    return outcomes.inactivity_by_profit(outcomes.with_realised_profit(users, tables.bets, tables.contracts))

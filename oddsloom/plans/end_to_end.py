@@ -1,21 +1,23 @@
-"""Restartable runs from raw dump files to finished results.
+"""Whole runs, from raw dump files or stored features to finished results.
 
-Started again with the same output folder, a run reuses the stages that it finished, as long as the
-dump and the parameters are the same.
+Started again with the same output folder, a run on a dump reuses the stages that it finished, as long as
+the dump and the parameters are the same.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from functools import cache, partial, reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
 from oddsloom.churn.frame import Frame
+from oddsloom.churn.reports import REPORTS, as_cells
 from oddsloom.functions.expressions import named
 from oddsloom.ingest.loading import DEFAULT_OPTIONS, LoadOptions, load_dump, stages_of
 from oddsloom.models import linear, logistic
-from oddsloom.models.evaluation import regression_errors
+from oddsloom.models.evaluation import class_report, confusion_matrix, regression_errors, with_split_errors
 from oddsloom.models.formulas import IDLE_DAYS, LABEL, LINEAR_PREDICTORS, LOGIT_MODELS
 from oddsloom.models.splits import with_holdout
 from oddsloom.plans.churn import churn_features
@@ -26,7 +28,7 @@ from oddsloom.session import concurrently
 from oddsloom.sources.json_array import Dump, stored_dump
 from oddsloom.sources.scratch import output_folder
 from oddsloom.sources.stages import Stages
-from oddsloom.sources.tables import Tables
+from oddsloom.sources.tables import Tables, write_table
 from oddsloom.study import DEFAULT_STUDY, Study
 
 
@@ -53,6 +55,60 @@ def dumps_to_churn_study(
     return run_churn_study(dump, output_folder(spark, out_dir), options, study)
 
 
+def features_to_churn_report(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    study: Study = DEFAULT_STUDY,
+    features_dir: str | None = None,
+) -> DataFrame:
+    """Make every summary, chart table and fit of the churn study from one stored feature table."""
+    out_dir = output_folder(spark, out_dir)
+    if features_dir is None:
+        churn_features(spark, data_dir, out_dir, study)
+    features = spark.read.parquet(Tables(spark, features_dir or out_dir).path("churn_features"))
+    return write_churn_report(features, Tables(spark, data_dir).bets, out_dir, study)
+
+
+def write_churn_report(
+    features: DataFrame, bets: DataFrame, out_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """Store the model frame, each report and each ensemble's results in ``out_dir``, always anew.
+
+    The result lists the cells of all reports that the data alone determines.
+    """
+    spark = features.sparkSession
+    out = Tables(spark, out_dir)
+    frame = Frame.of_stored_features(features, bets, study)
+    modelled = write_table(frame.final, out.path("model_frame"))
+    users = write_table(with_holdout(modelled, study.seed), out.path("holdout_split"))
+
+    def stored(name: str, key: tuple[str, ...], rows: DataFrame) -> DataFrame:
+        return as_cells(name, write_table(rows, out.path(name)), key)
+
+    def report(name: str) -> list[DataFrame]:
+        return [stored(name, REPORTS[name].key, REPORTS[name].build(frame))]
+
+    def logistic_reports() -> list[DataFrame]:
+        fits = logistic.fit_numbered(modelled, LABEL, LOGIT_MODELS)
+        return [
+            stored("logit_coefficients", ("model", "term"), logistic.coefficient_table(spark, fits)),
+            stored("logit_fit_stats", ("model",), logistic.fit_table(spark, fits)),
+        ]
+
+    def ensemble(name: str) -> list[DataFrame]:
+        model = ENSEMBLES[name](users, seed=study.seed)
+        scored = write_table(with_split_errors(model.predict(users)), out.path(name))
+        if model.target == LABEL:
+            matrix = confusion_matrix(scored.where("split = 'test'"))
+            matrix = write_table(matrix, out.path("churn_confusion_matrix"))
+            write_table(class_report(matrix), out.path("churn_class_report"))
+        return []
+
+    jobs = [*(partial(ensemble, name) for name in ENSEMBLES), *(partial(report, name) for name in REPORTS)]
+    return reduce(DataFrame.unionByName, chain.from_iterable(concurrently(spark, *jobs, logistic_reports)))
+
+
 def run_profits(dump: Dump, out_dir: str, options: LoadOptions = DEFAULT_OPTIONS) -> DataFrame:
     """Store a dump's bets, markets and profits in ``out_dir``, and return the profits."""
     stages = stages_of(dump, options)

@@ -1,127 +1,141 @@
-"""Jobs that describe the features: summaries, outliers, and the tables behind charts."""
+"""Jobs that describe the features: summaries, outliers, and the tables behind charts.
 
-from __future__ import annotations
+Each builds the features that it needs, unless ``features_dir`` names a folder in which they are stored.
+"""
 
-from functools import reduce
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from oddsloom.churn import outliers
-from oddsloom.churn.frame import Frame, features_with_tenure, trim_columns
-from oddsloom.functions.expressions import named
+from oddsloom.churn.features import feature_columns
+from oddsloom.churn.frame import load_betting_cohort, load_frame, trim_columns
+from oddsloom.churn.reports import BET_COUNTS, REPORTS
 from oddsloom.functions.times import whole_days
-from oddsloom.models import linear, trend
-from oddsloom.models.formulas import IDLE_DAYS, LABEL, REGRESSOR_PREDICTORS
+from oddsloom.models import trend
+from oddsloom.models.formulas import LABEL
 from oddsloom.operators import summaries
 from oddsloom.sources.tables import Tables
 from oddsloom.study import DEFAULT_STUDY, Study
 
 PREVIEW_ROWS = 5
-PAIRED_COLUMNS = (IDLE_DAYS, *REGRESSOR_PREDICTORS)
-BET_COUNTS = ("numBetsLast7Days", "numBetsLast30Days")
-COMMENT_COUNTS = (
-    "numCommentLikesLast7Days",
-    "numCommentLikesLast30Days",
-    "numCommentsLast7Days",
-    "numCommentsLast30Days",
-)
-
-
-def _frame(spark: SparkSession, data_dir: str, study: Study) -> Frame:
-    return Frame.of_counts(Tables(spark, data_dir).history, study)
-
 
-def _by_stage(**stages: DataFrame) -> DataFrame:
-    parts = (rows.select(*named(stage=f"'{name}'"), "*") for name, rows in stages.items())
-    return reduce(DataFrame.unionByName, parts)
 
-
-def feature_preview(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def feature_preview(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, features_dir: str | None = None
+) -> DataFrame:
     """Show the features and tenure of the first five users by id."""
-    features = features_with_tenure(Tables(spark, data_dir).history, study)
-    return features.orderBy("userId").limit(PREVIEW_ROWS)
+    frame = load_frame(Tables(spark, data_dir), study, features_dir, feature_columns(study))
+    return frame.joined.drop("anchor").orderBy("userId").limit(PREVIEW_ROWS)
 
 
-def feature_summary(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def feature_summary(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, features_dir: str | None = None
+) -> DataFrame:
     """Give the count, mean, spread and quartiles of every feature, before and after trimming."""
-    frame = Frame.of_history(Tables(spark, data_dir).history, study)
-    values = _by_stage(
-        joined=summaries.numeric_values(frame.joined), final=summaries.numeric_values(frame.final)
-    )
-    return summaries.describe(values, ["stage", "feature"])
+    frame = load_frame(Tables(spark, data_dir), study, features_dir, feature_columns(study))
+    return REPORTS["feature_summary"].build(frame)
 
 
-def outlier_report(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def outlier_report(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, features_dir: str | None = None
+) -> DataFrame:
     """Report each trimmed feature's outlier threshold, and the cohort users beyond it."""
-    return outliers.outlier_counts(_frame(spark, data_dir, study))
+    frame = load_frame(Tables(spark, data_dir), study, features_dir)
+    return REPORTS["outlier_report"].build(frame)
 
 
-def class_balance(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def class_balance(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, features_dir: str | None = None
+) -> DataFrame:
     """Count active and inactive users before and after trimming."""
-    frame = _frame(spark, data_dir, study)
-    return summaries.shares(_by_stage(cohort=frame.cohort, final=frame.final), ["stage"], LABEL)
+    frame = load_frame(Tables(spark, data_dir), study, features_dir)
+    return REPORTS["class_balance"].build(frame)
 
 
 def comment_value_frequencies(
-    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, features_dir: str | None = None
 ) -> DataFrame:
     """List how often each number of comments and of likes occurs, most frequent first."""
-    return summaries.value_frequencies(_frame(spark, data_dir, study).final, COMMENT_COUNTS)
+    frame = load_frame(Tables(spark, data_dir), study, features_dir)
+    return REPORTS["comment_value_frequencies"].build(frame)
 
 
-def recency_curve(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def recency_curve(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, features_dir: str | None = None
+) -> DataFrame:
     """Count the modelled users by the days since their last bet."""
-    return summaries.frequency_curve(_frame(spark, data_dir, study).final, IDLE_DAYS)
+    frame = load_frame(Tables(spark, data_dir), study, features_dir)
+    return REPORTS["recency_curve"].build(frame)
 
 
-def feature_histograms(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def feature_histograms(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, features_dir: str | None = None
+) -> DataFrame:
     """Build histograms of tenure, of streaks of a day or more, and of bet counts."""
-    frame = _frame(spark, data_dir, study)
-    tenure = summaries.long_form(frame.joined, ["daysSinceFirstBet"])
-    activity = summaries.long_form(frame.final, ["dailyStreak", *BET_COUNTS])
-    return summaries.histograms(tenure.unionByName(activity.where("feature <> 'dailyStreak' OR value > 0")))
+    frame = load_frame(Tables(spark, data_dir), study, features_dir)
+    return REPORTS["feature_histograms"].build(frame)
 
 
-def idle_days_box_stats(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def idle_days_box_stats(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, features_dir: str | None = None
+) -> DataFrame:
     """Give box-plot statistics of idle days, for active and for inactive users."""
-    return summaries.box_stats(_frame(spark, data_dir, study).final, LABEL, IDLE_DAYS)
+    frame = load_frame(Tables(spark, data_dir), study, features_dir)
+    return REPORTS["idle_days_box_stats"].build(frame)
 
 
-def bets_trend_line(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def bets_trend_line(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, features_dir: str | None = None
+) -> DataFrame:
     """Fit the trend of 30-day on 7-day bet counts, with an analytic 95% band."""
-    return trend.analytic_band(_frame(spark, data_dir, study).final, *BET_COUNTS)
+    frame = load_frame(Tables(spark, data_dir), study, features_dir)
+    return REPORTS["bets_trend_line"].build(frame)
 
 
-def trend_band_bootstrap(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def trend_band_bootstrap(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, features_dir: str | None = None
+) -> DataFrame:
     """Bootstrap the 95% band around that trend, without assuming equal variance."""
-    return trend.bootstrap_band(_frame(spark, data_dir, study).final, *BET_COUNTS, seed=study.seed)
+    frame = load_frame(Tables(spark, data_dir), study, features_dir)
+    return trend.bootstrap_band(frame.final, *BET_COUNTS, seed=study.seed)
 
 
-def feature_correlations(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def feature_correlations(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, features_dir: str | None = None
+) -> DataFrame:
     """Measure how idle days and the model predictors vary together, pair by pair."""
-    return linear.correlation_table(_frame(spark, data_dir, study).final, PAIRED_COLUMNS)
+    frame = load_frame(Tables(spark, data_dir), study, features_dir)
+    return REPORTS["feature_correlations"].build(frame)
 
 
-def feature_pair_bins(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def feature_pair_bins(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, features_dir: str | None = None
+) -> DataFrame:
     """Count users on a grid for each of those pairs: the table behind a pair plot."""
-    return summaries.pair_bins(_frame(spark, data_dir, study).final, PAIRED_COLUMNS)
+    frame = load_frame(Tables(spark, data_dir), study, features_dir)
+    return REPORTS["feature_pair_bins"].build(frame)
 
 
-def last_bet_chi_squared(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def last_bet_chi_squared(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, features_dir: str | None = None
+) -> DataFrame:
     """Test whether the date or the weekday of a user's last bet is related to being inactive."""
-    day = whole_days("anchor")
-    factors = {"date": day, "weekday": f"pmod({day}, 7)"}
-    return summaries.independence_tests(_frame(spark, data_dir, study).final, LABEL, factors)
+    frame, day = load_frame(Tables(spark, data_dir), study, features_dir), whole_days("anchor")
+    return summaries.independence_tests(frame.final, LABEL, {"date": day, "weekday": f"pmod({day}, 7)"})
 
 
-def long_tail_transforms(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def long_tail_transforms(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, features_dir: str | None = None
+) -> DataFrame:
     """Tame the long-tailed counts without dropping users: by logarithm, by capping and by rank."""
-    return outliers.tame_tails(_frame(spark, data_dir, study).cohort, trim_columns(study))
+    frame = load_frame(Tables(spark, data_dir), study, features_dir)
+    return outliers.tame_tails(frame.cohort, trim_columns(study))
 
 
 def iterative_outlier_trim(
-    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, features_dir: str | None = None
 ) -> DataFrame:
     """Trim bet counts again and again, so that the largest accounts hide no other outliers."""
-    cohort = _frame(spark, data_dir, study).cohort
+    cohort = load_betting_cohort(Tables(spark, data_dir), study, features_dir)
     return outliers.trim_until_settled(cohort, BET_COUNTS, study.outlier_sigmas)

@@ -1,12 +1,17 @@
-"""Jobs that train tree ensembles and clusters on the model frame, and test them on unseen users."""
+"""Jobs that train tree ensembles and clusters on the model frame, and test them on unseen users.
+
+They build the features that they need, unless ``features_dir`` names a folder in which those are stored.
+Trees grow to ``depth``, at most 30, and split a predictor at no more than ``bins`` of its values.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from oddsloom.churn.frame import Frame
+from oddsloom.churn.frame import load_frame
 from oddsloom.models import evaluation, trees
 from oddsloom.models.formulas import (
     CLASSIFIER_PREDICTORS,
@@ -16,6 +21,7 @@ from oddsloom.models.formulas import (
     SEGMENT_COLUMNS,
 )
 from oddsloom.models.segments import segment_users
+from oddsloom.models.selection import compare_depths
 from oddsloom.models.splits import with_holdout
 from oddsloom.session import concurrently
 from oddsloom.sources.scratch import materialize
@@ -34,70 +40,140 @@ ENSEMBLES = {
         trees.train_forest_classifier, target=LABEL, predictors=CLASSIFIER_PREDICTORS
     ),
 }
+_FORESTS = ("forest_regressor", "forest_classifier")
 
 
-def _split_users(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
-    return with_holdout(Frame.of_counts(Tables(spark, data_dir).history, study).final, study.seed)
+def _split_users(tables: Tables, study: Study, features_dir: str | None, needs: Sequence[str] = ()) -> DataFrame:
+    return materialize(with_holdout(load_frame(tables, study, features_dir, needs).final, study.seed))
 
 
-def _scored_users(spark: SparkSession, data_dir: str, study: Study, ensemble: str) -> DataFrame:
-    users = materialize(_split_users(spark, data_dir, study))
-    return ENSEMBLES[ensemble](users, seed=study.seed).predict(users)
+def _scored_users(
+    ensemble: str, tables: Tables, study: Study, features_dir: str | None, predictors: Sequence[str], **shape: int
+) -> DataFrame:
+    users = _split_users(tables, study, features_dir, predictors)
+    return ENSEMBLES[ensemble](users, predictors=predictors, seed=study.seed, **shape).predict(users)
 
 
-def holdout_split(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def holdout_split(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, features_dir: str | None = None
+) -> DataFrame:
     """Split the modelled users 80/20, the same way for every model and every run."""
-    return _split_users(spark, data_dir, study).select("userId", LABEL, "split")
+    return _split_users(Tables(spark, data_dir), study, features_dir).select("userId", LABEL, "split")
 
 
-def forest_regressor(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def forest_regressor(
+    spark: SparkSession,
+    data_dir: str,
+    study: Study = DEFAULT_STUDY,
+    features_dir: str | None = None,
+    predictors: Sequence[str] = REGRESSOR_PREDICTORS,
+    depth: int = trees.FOREST_DEPTH,
+    bins: int = trees.BINS,
+) -> DataFrame:
     """Predict idle days with a random forest, and give the error on each side of the split."""
-    return evaluation.with_split_errors(_scored_users(spark, data_dir, study, "forest_regressor"))
-
-
-def boosted_regressor(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    tables = Tables(spark, data_dir)
+    scored = _scored_users("forest_regressor", tables, study, features_dir, predictors, depth=depth, bins=bins)
+    return evaluation.with_split_errors(scored)
+
+
+def boosted_regressor(
+    spark: SparkSession,
+    data_dir: str,
+    study: Study = DEFAULT_STUDY,
+    features_dir: str | None = None,
+    predictors: Sequence[str] = REGRESSOR_PREDICTORS,
+    depth: int = trees.BOOSTED_DEPTH,
+    bins: int = trees.BINS,
+) -> DataFrame:
     """Predict idle days with boosted trees, and give the error on each side of the split."""
-    return evaluation.with_split_errors(_scored_users(spark, data_dir, study, "boosted_regressor"))
-
-
-def forest_classifier(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    tables = Tables(spark, data_dir)
+    scored = _scored_users("boosted_regressor", tables, study, features_dir, predictors, depth=depth, bins=bins)
+    return evaluation.with_split_errors(scored)
+
+
+def forest_classifier(
+    spark: SparkSession,
+    data_dir: str,
+    study: Study = DEFAULT_STUDY,
+    features_dir: str | None = None,
+    predictors: Sequence[str] = CLASSIFIER_PREDICTORS,
+    depth: int = trees.FOREST_DEPTH,
+    bins: int = trees.BINS,
+) -> DataFrame:
     """Tell inactive from active users with a random forest, and give the error on each side."""
-    return evaluation.with_split_errors(_scored_users(spark, data_dir, study, "forest_classifier"))
+    tables = Tables(spark, data_dir)
+    scored = _scored_users("forest_classifier", tables, study, features_dir, predictors, depth=depth, bins=bins)
+    return evaluation.with_split_errors(scored)
 
 
 def churn_confusion_matrix(
-    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+    spark: SparkSession,
+    data_dir: str,
+    study: Study = DEFAULT_STUDY,
+    features_dir: str | None = None,
+    predictors: Sequence[str] = CLASSIFIER_PREDICTORS,
+    depth: int = trees.FOREST_DEPTH,
+    bins: int = trees.BINS,
 ) -> DataFrame:
     """Count the forest classifier's held-out users by actual and predicted class."""
-    scored = _scored_users(spark, data_dir, study, "forest_classifier")
+    tables = Tables(spark, data_dir)
+    scored = _scored_users("forest_classifier", tables, study, features_dir, predictors, depth=depth, bins=bins)
     return evaluation.confusion_matrix(scored.where("split = 'test'"))
 
 
-def churn_class_report(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def churn_class_report(
+    spark: SparkSession,
+    data_dir: str,
+    study: Study = DEFAULT_STUDY,
+    features_dir: str | None = None,
+    predictors: Sequence[str] = CLASSIFIER_PREDICTORS,
+    depth: int = trees.FOREST_DEPTH,
+    bins: int = trees.BINS,
+) -> DataFrame:
     """Report the forest classifier's held-out precision, recall and F1."""
-    return evaluation.class_report(churn_confusion_matrix(spark, data_dir, study))
+    matrix = churn_confusion_matrix(spark, data_dir, study, features_dir, predictors, depth, bins)
+    return evaluation.class_report(matrix)
 
 
 def forest_feature_importance(
-    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, features_dir: str | None = None
 ) -> DataFrame:
     """Rank the predictors of both forests by their share of the impurity that the splits remove."""
-    users = materialize(_split_users(spark, data_dir, study))
-    names = ("forest_regressor", "forest_classifier")
-    forests = concurrently(spark, *(partial(ENSEMBLES[name], users, seed=study.seed) for name in names))
+    users = _split_users(Tables(spark, data_dir), study, features_dir)
+    forests = concurrently(spark, *(partial(ENSEMBLES[name], users, seed=study.seed) for name in _FORESTS))
     return small_table(
         spark,
         [
             (name, feature, importance, rank)
-            for name, forest in zip(names, forests, strict=True)
+            for name, forest in zip(_FORESTS, forests, strict=True)
             for rank, (feature, importance) in enumerate(forest.importances(), start=1)
         ],
         "model string, feature string, importance double, importance_rank int",
     )
 
 
-def user_segments(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def forest_depth_selection(
+    spark: SparkSession,
+    data_dir: str,
+    study: Study = DEFAULT_STUDY,
+    features_dir: str | None = None,
+    predictors: Sequence[str] = (),
+    depths: Sequence[int] = (3, 6, 12, 30),
+    bins: int = 128,
+) -> DataFrame:
+    """Grow both forests to each depth, and choose each one's by its error on validation users.
+
+    Each forest has its usual predictors, unless some are given for both.
+    """
+    choices = {"seed": study.seed, "bins": bins} | ({"predictors": predictors} if predictors else {})
+    users = _split_users(Tables(spark, data_dir), study, features_dir, predictors)
+    return compare_depths(users, {name: partial(ENSEMBLES[name], **choices) for name in _FORESTS}, depths)
+
+
+def user_segments(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, features_dir: str | None = None
+) -> DataFrame:
     """Cluster the modelled users into five kinds of behaviour, to compare churn between them."""
-    users = Frame.of_history(Tables(spark, data_dir).history, study).final
+    users = load_frame(Tables(spark, data_dir), study, features_dir, SEGMENT_COLUMNS).final
     segmented = segment_users(users, SEGMENT_COLUMNS, seed=study.seed)
     return segmented.select("userId", LABEL, "segment", "distance")

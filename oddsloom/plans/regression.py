@@ -1,13 +1,18 @@
-"""Jobs that fit and use the logistic and linear models of churn."""
+"""Jobs that fit and use the logistic and linear models of churn.
+
+They build the features that they need, unless ``features_dir`` names a folder in which those are stored.
+Given ``predictors``, a job fits that model in place of its usual ones.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from oddsloom.activity.examples import EXAMPLE_FEATURES, daily_examples
-from oddsloom.churn.frame import Frame
+from oddsloom.churn.frame import load_betting_cohort, load_frame
 from oddsloom.churn.outcomes import recent_resolutions, with_realised_profit
 from oddsloom.functions.expressions import named
 from oddsloom.models import evaluation, linear, logistic
@@ -20,6 +25,7 @@ from oddsloom.models.formulas import (
     REGRESSOR_PREDICTORS,
     USABLE_LOGIT_MODELS,
 )
+from oddsloom.models.selection import compare_subsets
 from oddsloom.models.splits import with_holdout
 from oddsloom.models.store import load_logit, save_logit
 from oddsloom.session import concurrently
@@ -40,63 +46,100 @@ EXTENDED_TERMS = {
 }
 
 
-def _modelled_users(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
-    return Frame.of_counts(Tables(spark, data_dir).history, study).final
+def _chosen(predictors: Sequence[str], usual: logistic.NumberedModels) -> logistic.NumberedModels:
+    return {1: tuple(predictors)} if predictors else usual
 
 
-def logit_coefficients(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def logit_coefficients(
+    spark: SparkSession,
+    data_dir: str,
+    study: Study = DEFAULT_STUDY,
+    features_dir: str | None = None,
+    predictors: Sequence[str] = (),
+) -> DataFrame:
     """Fit the ten logistic models of inactivity, and give each coefficient with its uncertainty."""
-    fits = logistic.fit_numbered(_modelled_users(spark, data_dir, study), LABEL, LOGIT_MODELS)
+    users = load_frame(Tables(spark, data_dir), study, features_dir, predictors).final
+    fits = logistic.fit_numbered(users, LABEL, _chosen(predictors, LOGIT_MODELS))
     return logistic.coefficient_table(spark, fits)
 
 
-def logit_fit_stats(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def logit_fit_stats(
+    spark: SparkSession,
+    data_dir: str,
+    study: Study = DEFAULT_STUDY,
+    features_dir: str | None = None,
+    predictors: Sequence[str] = (),
+) -> DataFrame:
     """Compare the ten logistic models by likelihood, pseudo R-squared and significance."""
-    fits = logistic.fit_numbered(_modelled_users(spark, data_dir, study), LABEL, LOGIT_MODELS)
-    return logistic.fit_table(spark, fits)
+    users = load_frame(Tables(spark, data_dir), study, features_dir, predictors).final
+    return logistic.fit_table(spark, logistic.fit_numbered(users, LABEL, _chosen(predictors, LOGIT_MODELS)))
 
 
 def logit_cross_validation(
-    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+    spark: SparkSession,
+    data_dir: str,
+    study: Study = DEFAULT_STUDY,
+    features_dir: str | None = None,
+    predictors: Sequence[str] = (),
 ) -> DataFrame:
     """Compare the usable logistic models on unseen users, by five-fold cross-validation."""
-    users = _modelled_users(spark, data_dir, study)
-    return evaluation.cross_validate_logits(users, LABEL, USABLE_LOGIT_MODELS)
+    users = load_frame(Tables(spark, data_dir), study, features_dir, predictors).final
+    return evaluation.cross_validate_logits(users, LABEL, _chosen(predictors, USABLE_LOGIT_MODELS))
 
 
-def logit_roc_curve(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def logit_roc_curve(
+    spark: SparkSession,
+    data_dir: str,
+    study: Study = DEFAULT_STUDY,
+    features_dir: str | None = None,
+    predictors: Sequence[str] = CLASSIFIER_PREDICTORS,
+) -> DataFrame:
     """Show how the risk model's two kinds of error trade off at every cut-off."""
-    users = _modelled_users(spark, data_dir, study)
-    fit = logistic.fit_logit(users, LABEL, CLASSIFIER_PREDICTORS)
+    users = load_frame(Tables(spark, data_dir), study, features_dir, predictors).final
+    fit = logistic.fit_logit(users, LABEL, predictors)
     return evaluation.roc_curve(users.select(*named(actual=LABEL, probability=fit.probability)))
 
 
-def risk_calibration(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def risk_calibration(
+    spark: SparkSession,
+    data_dir: str,
+    study: Study = DEFAULT_STUDY,
+    features_dir: str | None = None,
+    predictors: Sequence[str] = CLASSIFIER_PREDICTORS,
+) -> DataFrame:
     """Check on held-out users whether the risk model's scores can be read as probabilities."""
-    users = materialize(with_holdout(_modelled_users(spark, data_dir, study), study.seed))
-    fit = logistic.fit_logit(users.where("split = 'train'"), LABEL, CLASSIFIER_PREDICTORS)
+    users = load_frame(Tables(spark, data_dir), study, features_dir, predictors).final
+    users = materialize(with_holdout(users, study.seed))
+    fit = logistic.fit_logit(users.where("split = 'train'"), LABEL, predictors)
     held_out = users.where("split = 'test'").select(*named(actual=LABEL, probability=fit.probability))
     return evaluation.calibration(held_out)
 
 
 def churn_risk_scores(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = DEFAULT_STUDY
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    study: Study = DEFAULT_STUDY,
+    features_dir: str | None = None,
+    predictors: Sequence[str] = CLASSIFIER_PREDICTORS,
 ) -> DataFrame:
     """Fit and store the risk model, then load it and store a score for every user still active."""
     out = Tables(spark, output_folder(spark, out_dir))
-    frame = Frame.of_counts(Tables(spark, data_dir).history, study)
-    save_logit(spark, logistic.fit_logit(frame.final, LABEL, CLASSIFIER_PREDICTORS), out.path("risk_model"))
+    frame = load_frame(Tables(spark, data_dir), study, features_dir, predictors)
+    save_logit(spark, logistic.fit_logit(frame.final, LABEL, predictors), out.path("risk_model"))
     model = load_logit(spark, out.path("risk_model"))
     active = frame.joined.where(f"{IDLE_DAYS} < {study.inactive_after_days}")
     scores = active.select("userId", IDLE_DAYS, *named(risk=model.probability))
     return write_table(scores, out.path("risk_scores"))
 
 
-def extended_logit(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def extended_logit(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, features_dir: str | None = None
+) -> DataFrame:
     """Test whether profit, topics and market outcomes predict inactivity beyond betting activity."""
-    history = Tables(spark, data_dir).history
-    bets, contracts, window = history.bets, history.contracts, max(study.windows)
-    cohort = Frame.of_counts(history, study).cohort
+    tables = Tables(spark, data_dir)
+    bets, contracts, window = tables.bets, tables.contracts, max(study.windows)
+    cohort = load_betting_cohort(tables, study, features_dir)
 
     def topics() -> DataFrame:
         profiles = materialize(tag_profiles(bets, contracts, cohort, window))
@@ -133,20 +176,49 @@ def history_inactivity_model(
     )
 
 
-def ols_coefficients(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def ols_coefficients(
+    spark: SparkSession,
+    data_dir: str,
+    study: Study = DEFAULT_STUDY,
+    features_dir: str | None = None,
+    predictors: Sequence[str] = LINEAR_PREDICTORS,
+) -> DataFrame:
     """Fit the linear model of idle days, and give each coefficient with its uncertainty."""
-    users = _modelled_users(spark, data_dir, study)
-    return linear.coefficient_table(users, IDLE_DAYS, LINEAR_PREDICTORS)
+    users = load_frame(Tables(spark, data_dir), study, features_dir, predictors).final
+    return linear.coefficient_table(users, IDLE_DAYS, predictors)
 
 
-def ols_diagnostics(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def ols_diagnostics(
+    spark: SparkSession,
+    data_dir: str,
+    study: Study = DEFAULT_STUDY,
+    features_dir: str | None = None,
+    predictors: Sequence[str] = LINEAR_PREDICTORS,
+) -> DataFrame:
     """Report the fit and the residual diagnostics of the linear model of idle days."""
-    users = _modelled_users(spark, data_dir, study)
-    return linear.diagnostics(users, IDLE_DAYS, LINEAR_PREDICTORS, order_by="userId")
+    users = load_frame(Tables(spark, data_dir), study, features_dir, predictors).final
+    return linear.diagnostics(users, IDLE_DAYS, predictors, order_by="userId")
 
 
 def predictor_collinearity(
-    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+    spark: SparkSession,
+    data_dir: str,
+    study: Study = DEFAULT_STUDY,
+    features_dir: str | None = None,
+    predictors: Sequence[str] = REGRESSOR_PREDICTORS,
 ) -> DataFrame:
     """Measure how far each predictor is explained by the others."""
-    return linear.variance_inflation(_modelled_users(spark, data_dir, study), REGRESSOR_PREDICTORS)
+    users = load_frame(Tables(spark, data_dir), study, features_dir, predictors).final
+    return linear.variance_inflation(users, predictors)
+
+
+def predictor_selection(
+    spark: SparkSession,
+    data_dir: str,
+    study: Study = DEFAULT_STUDY,
+    features_dir: str | None = None,
+    predictors: Sequence[str] = REGRESSOR_PREDICTORS,
+) -> DataFrame:
+    """Compare the logistic and the linear model on every combination of the candidate predictors."""
+    users = load_frame(Tables(spark, data_dir), study, features_dir, predictors).final
+    return compare_subsets(users, LABEL, IDLE_DAYS, predictors)
