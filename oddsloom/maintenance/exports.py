@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from oddsloom.functions.expressions import named
 from oddsloom.functions.json_values import string_member
 from oddsloom.ingest.loading import quarantine_path, split_by_verdict
-from oddsloom.operators.joins import lookup
+from oddsloom.operators.joins import lookup, scan_filter
 from oddsloom.operators.running import over
 from oddsloom.sources.scratch import materialize
 
@@ -30,9 +30,9 @@ def receive(lines: DataFrame, kind: str, out_dir: str) -> DataFrame:
         return materialize(rows)
 
 
-def replace_partitions(rows: DataFrame, path: str, columns: Sequence[str]) -> None:
+def replace_partitions(rows: DataFrame, path: str, columns: Sequence[str], *order: str) -> None:
     """Overwrite the folders of a partitioned table that ``rows`` fall into, and no others."""
-    writer = rows.hint("rebalance", *columns).write.partitionBy(*columns)
+    writer = rows.hint("rebalance", *columns).sortWithinPartitions(*columns, *order).write.partitionBy(*columns)
     writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
 
 
@@ -52,15 +52,11 @@ def latest_states(rows: DataFrame) -> DataFrame:
     return _one_per_id(rows, "DESC").drop(*POSITION)
 
 
-def distinct_bets(bets: DataFrame) -> DataFrame:
-    """Each delivered bet once. Bets without an id cannot be recognised again, so all of them stay."""
-    return first_deliveries(bets).unionByName(bets.where("id IS NULL"))
-
-
 def not_yet_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """The ``rows`` whose id is not in the much larger table ``stored``.
 
     Narrowing the stored ids to those of ``rows`` first lets Spark scan them instead of shuffling them.
     """
-    seen = lookup(stored.select("id"), rows.select("id").distinct(), "id", how="left_semi")
+    candidates = stored.select("id").where(scan_filter(rows, "id"))
+    seen = lookup(candidates, rows.select("id").distinct(), "id", how="left_semi")
     return lookup(rows, seen, "id", how="left_anti")

@@ -5,38 +5,44 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from oddsloom import schemas
 from oddsloom.functions.expressions import named
 from oddsloom.functions.times import utc_date
-from oddsloom.maintenance.exports import distinct_bets, not_yet_stored, replace_partitions
+from oddsloom.maintenance.exports import first_deliveries, not_yet_stored, replace_partitions
 from oddsloom.sources import files
 from oddsloom.sources.scratch import materialize
-from oddsloom.sources.tables import conform
+from oddsloom.sources.tables import conform, small_table
 
 HISTORY = "history"
 
 _FOLDERS = schemas.schema_of(bet_month=schemas.TEXT, delivery=schemas.TEXT)
 _OPTIONAL = StructType([*schemas.OPTIONAL_BET_COLUMNS, *schemas.schema_of(id=schemas.TEXT)])
 _BET_MONTH = f"coalesce(substring_index(string({utc_date('createdTime')}), '-', 2), 'unknown')"
+_CONTENT = f"line_id, id, {', '.join(schemas.BETS.names)}"
+# A bet without an id is recognised again only on the same line of the same shard.
+_IDENTITY = f"coalesce(id, concat_ws(':', 'line', shard, line_id, xxhash64({_CONTENT})))"
 
 
 @dataclass(frozen=True)
 class MonthlyBets:
-    """Bets under ``bet_month=.../delivery=...``, where a delivery is a shard or the history.
+    """Bets under ``bet_month=.../delivery=...``, in files that are sorted by market.
 
-    A delivery only ever overwrites its own folders, in the months that it has bets for, and is
-    marked as loaded afterwards. So loading it again, after a stop or by mistake, doubles nothing.
+    A delivery is the history, or a shard with a checksum of its bets, so a shard number can be used again
+    for other bets. It only ever overwrites its own folders, and counts once it is marked as loaded. So
+    loading it again, after a stop or by mistake, doubles nothing.
     """
 
     spark: SparkSession
     path: str
 
     def read(self) -> DataFrame:
-        """All stored bets, with their month and delivery."""
-        schema = StructType([*schemas.BETS, *_OPTIONAL, *_FOLDERS])
-        return self.spark.read.schema(schema).parquet(self.path)
+        """The bets of all loaded deliveries, with their month and delivery."""
+        files.make_folder(self.spark, self.path)
+        stored = self.spark.read.schema(StructType([*schemas.BETS, *_OPTIONAL, *_FOLDERS])).parquet(self.path)
+        return stored.where(stored.delivery.isin(self.loaded()))
 
     def loaded(self) -> list[str]:
         """The deliveries that are stored in full."""
@@ -45,25 +51,24 @@ class MonthlyBets:
     def start_from(self, history: DataFrame) -> None:
         """Store the existing bets, unless an earlier run already has."""
         if HISTORY not in self.loaded():
-            self._store(history, HISTORY)
+            self._store(history.withColumn("delivery", F.lit(HISTORY)), [HISTORY])
 
     def append(self, delivered: DataFrame) -> None:
-        """Add the shards of received bets that are not yet loaded, oldest first, each bet once."""
-        files.make_folder(self.spark, self.path)
+        """Add the shards of received bets that are not yet loaded, each bet once, in one write."""
+        name = f"concat(shard, '-', hex(sum(shiftright(xxhash64({_CONTENT}), 24))))"
+        shards = sorted(delivered.groupBy("shard").agg(*named(delivery=name)).collect())
         loaded = self.loaded()
-        stored = self.read()
-        appended = stored.where(stored.delivery.isin([name for name in loaded if name != HISTORY]))
-        pending = delivered.where(~delivered.shard.cast("string").isin(loaded))
-        new = materialize(distinct_bets(not_yet_stored(pending, appended)))
-        for shard in sorted(row.shard for row in pending.select("shard").distinct().collect()):
-            self._store(new.where(f"shard = {shard}"), str(shard))
-
-    def _store(self, bets: DataFrame, delivery: str) -> None:
-        rows = conform(bets, schemas.BETS, _OPTIONAL).select(
-            "*", *named(bet_month=_BET_MONTH, delivery=f"'{delivery}'")
-        )
-        replace_partitions(rows, self.path, _FOLDERS.names)
-        files.touch(self.spark, f"{self.path}/_loaded/{delivery}")
+        if pending := [shard for shard in shards if shard.delivery not in loaded]:
+            names = F.broadcast(small_table(self.spark, pending, "shard int, delivery string"))
+            bets = delivered.join(names, "shard").withColumn("id", F.expr(_IDENTITY))
+            new = first_deliveries(not_yet_stored(bets, self.read().where(f"delivery <> '{HISTORY}'")))
+            self._store(materialize(new), [shard.delivery for shard in pending])
+
+    def _store(self, bets: DataFrame, deliveries: list[str]) -> None:
+        rows = conform(bets, schemas.BETS, StructType([*_OPTIONAL, _FOLDERS["delivery"]]))
+        replace_partitions(rows.select("*", *named(bet_month=_BET_MONTH)), self.path, _FOLDERS.names, "contractId")
+        for delivery in deliveries:
+            files.touch(self.spark, f"{self.path}/_loaded/{delivery}")
 
     def monthly_totals(self) -> DataFrame:
         """Per month: all bets, those appended to the history, their users and their turnover."""

@@ -2,26 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from oddsloom.churn.features import feature_table
 from oddsloom.functions.expressions import named
 from oddsloom.functions.markets import IS_BINARY, RESOLVE_TIME
-from oddsloom.maintenance.upserts import changed_rows
-from oddsloom.operators.joins import lookup, with_market
+from oddsloom.maintenance.upserts import with_previous
+from oddsloom.operators.joins import lookup, scan_filter, with_market
 from oddsloom.profit.positions import POSITION_KEY, binary_profits
-from oddsloom.sources import files
 from oddsloom.sources.keyed import KeyedTable
 from oddsloom.sources.scratch import materialize
-from oddsloom.sources.tables import History, write_table
+from oddsloom.sources.stages import Stages
+from oddsloom.sources.tables import KINDS, History, Tables, write_table
 from oddsloom.study import Study
 
 
 def markets_with_new_terms(states: DataFrame, stored: DataFrame) -> DataFrame:
-    """The ``id`` of each market that is new, or changed in something that the profit table shows.
+    """Each market that is new, or changed in something that the profit table shows, and if it ``was_binary``.
 
     Volume and liquidity change with every trade, and are no reason to recompute a whole market.
     """
@@ -31,7 +32,8 @@ def markets_with_new_terms(states: DataFrame, stored: DataFrame) -> DataFrame:
             "id", "resolution", "groupSlugs", *named(is_binary=IS_BINARY, resolveTime=RESOLVE_TIME)
         )
 
-    return changed_rows(terms(states), terms(stored)).select("id")
+    compared = with_previous(terms(states), terms(stored)).where("change_type <> 'unchanged'")
+    return compared.select("id", *named(was_binary="previous.is_binary"))
 
 
 def refresh_profits(
@@ -40,6 +42,7 @@ def refresh_profits(
     contracts: DataFrame,
     new_bets: DataFrame,
     changed_markets: DataFrame,
+    note: Mapping | None = None,
 ) -> None:
     """Recompute only the positions that have ``new_bets`` or lie on ``changed_markets``.
 
@@ -52,13 +55,17 @@ def refresh_profits(
     )
     touched = materialize(news.groupBy("id").agg(*named(changed="bool_or(changed)")).join(contracts, "id"))
     traded = new_bets.select(*POSITION_KEY, *named(traded="true")).distinct()
-    candidates = with_market(bets, touched.where(IS_BINARY), "changed")
+    binary = touched.where(IS_BINARY)
+    candidates = with_market(bets.where(_on_markets(binary)), binary, "changed")
     affected = lookup(candidates, traded, *POSITION_KEY, how="left").where("changed OR traded")
-    no_longer_binary = touched.where(f"changed AND ({IS_BINARY}) IS NOT TRUE")
-    table.merge(
-        binary_profits(affected, touched),
-        deleted=with_market(table.read(), no_longer_binary, how="left_semi"),
-    )
+    dropped = touched.join(changed_markets.where("was_binary"), "id", "left_semi").where(f"({IS_BINARY}) IS NOT TRUE")
+    deleted = with_market(table.read().where(_on_markets(dropped)), dropped, how="left_semi")
+    table.merge(binary_profits(affected, touched), deleted, note=note)
+
+
+def _on_markets(markets: DataFrame) -> Column:
+    """A filter that lets a scan skip other markets, and that spares it altogether if there are none."""
+    return scan_filter(markets.select(*named(contractId="id")), "contractId")
 
 
 @dataclass(frozen=True)
@@ -74,11 +81,16 @@ class FeatureSnapshots:
 
     def take(self, history: History, study: Study) -> DataFrame:
         """Replace the snapshot of the study's date, and no other; return its stored rows."""
-        return write_table(feature_table(history, study), self.folder(study.as_of))
-
-    def read_or_take(self, history: History, study: Study) -> DataFrame:
-        """The snapshot of the study's date, which is taken only if no whole one is stored."""
-        folder = self.folder(study.as_of)
-        if files.exists(self.spark, f"{folder}/_SUCCESS"):
-            return self.spark.read.parquet(folder)
-        return self.take(history, study)
+        stored = write_table(feature_table(history, study), self.folder(study.as_of))
+        Stages(self.spark).depending_on(study).mark_finished(self.folder(study.as_of))
+        return stored
+
+    def starting_point(self, tables: Tables, study: Study) -> DataFrame:
+        """The snapshot that :meth:`take` stored for this very study, or else that of ``tables``.
+
+        The latter is reused only for as long as their files and the study stay the same.
+        """
+        stages, folder = Stages(self.spark).depending_on(study), self.folder(study.as_of)
+        if not stages.is_finished(folder):
+            stages = stages.reading(*map(tables.path, KINDS))
+        return stages.table(folder, lambda: feature_table(tables.history, study))

@@ -27,11 +27,6 @@ def changed_rows(states: DataFrame, stored: DataFrame) -> DataFrame:
     return with_previous(states, stored).where("change_type <> 'unchanged'").select(*stored.columns)
 
 
-def overlaid(stored: DataFrame, states: DataFrame) -> DataFrame:
-    """``stored`` as it would be after upserting ``states``, without writing anything."""
-    return stored.join(states, "id", "left_anti").unionByName(states)
-
-
 def start_from(table: KeyedTable, rows: DataFrame) -> None:
     """Fill ``table`` with ``rows``, unless an earlier run already has."""
     table.merge(rows, version=0)

@@ -1,56 +1,63 @@
-"""Jobs that apply the daily exports to stored tables. Each can be stopped and run again."""
+"""Jobs that apply the daily exports to the tables kept in an output folder.
+
+They can share a folder, be given one export after another, and be stopped and run again.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import replace
 from datetime import date, timedelta
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from oddsloom import schemas
+from oddsloom.churn.frame import Frame
 from oddsloom.functions.expressions import named
-from oddsloom.functions.markets import IS_BINARY
-from oddsloom.ingest.records import RECORD_TYPES
-from oddsloom.maintenance.exports import distinct_bets, latest_states, receive
-from oddsloom.maintenance.monthly_bets import MonthlyBets
-from oddsloom.maintenance.refresh import FeatureSnapshots, markets_with_new_terms, refresh_profits
-from oddsloom.maintenance.upserts import overlaid, start_from, upsert, with_previous
-from oddsloom.profit.positions import POSITION_KEY, binary_profits, require_unique_markets
+from oddsloom.maintenance.exports import receive
+from oddsloom.maintenance.maintained import MaintainedTables
+from oddsloom.maintenance.upserts import with_previous
+from oddsloom.models.formulas import CLASSIFIER_PREDICTORS, IDLE_DAYS, LABEL
+from oddsloom.models.logistic import fit_logit
+from oddsloom.models.store import load_logit, save_logit
 from oddsloom.session import concurrently
-from oddsloom.sources.keyed import KeyedTable
-from oddsloom.sources.scratch import materialize, output_folder
-from oddsloom.sources.tables import KINDS, History, Tables
+from oddsloom.sources.scratch import output_folder
+from oddsloom.sources.stages import Stages
+from oddsloom.sources.tables import KINDS, Tables, small_table
 from oddsloom.study import DEFAULT_STUDY, Study
 
+_SCORE_COLUMNS = (
+    "shard int, userId string, daysSinceLastBet bigint, numBetsLast30Days bigint,"
+    " numCommentsLast30Days bigint, num_positions bigint, total_profit double, risk double"
+)
+
 
-def _news(tables: Tables, kind: str, out_dir: str) -> DataFrame:
-    """What an export adds: each new bet once, or the latest state of each market or comment."""
-    received = receive(tables.export_lines(kind), kind, out_dir)
-    news = distinct_bets(received) if kind == "bets" else latest_states(received)
-    return materialize(news.select(*RECORD_TYPES[kind].schema.names))
+def _folders(spark: SparkSession, data_dir: str, out_dir: str | None) -> tuple[Tables, MaintainedTables]:
+    return Tables(spark, data_dir), MaintainedTables(spark, output_folder(spark, out_dir))
 
 
-def _upsert_export(tables: Tables, kind: str, stored: DataFrame, out_dir: str | None) -> DataFrame:
-    """Merge an export into a copy of ``stored``, and compare the result with ``stored``."""
-    spark = tables.spark
-    out_dir = output_folder(spark, out_dir)
-    table = KeyedTable(spark, f"{out_dir}/{kind}", RECORD_TYPES[kind].schema, ["id"])
-    states, _ = concurrently(spark, lambda: _news(tables, kind, out_dir), lambda: start_from(table, stored))
-    upsert(table, states)
-    return with_previous(table.read(), stored)
+def _apply_export(tables: Tables, kept: MaintainedTables, kind: str) -> None:
+    received, _ = concurrently(
+        tables.spark,
+        lambda: receive(tables.export_lines(kind), kind, kept.folder),
+        lambda: kept.start_from(tables, kind),
+    )
+    kept.take_in(received, kind)
 
 
 def contracts_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the exported market states into a stored copy of the market table."""
-    tables = Tables(spark, data_dir)
-    return _upsert_export(tables, "contracts", tables.contracts, out_dir).drop("previous")
+    tables, kept = _folders(spark, data_dir, out_dir)
+    _apply_export(tables, kept, "contracts")
+    return with_previous(kept.states("contracts").read(), tables.contracts).drop("previous")
 
 
 def comments_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge new comments and like counts into a stored table with one row per comment."""
-    tables = Tables(spark, data_dir)
-    return _upsert_export(tables, "comments", tables.comments.distinct(), out_dir).select(
+    tables, kept = _folders(spark, data_dir, out_dir)
+    _apply_export(tables, kept, "comments")
+    return with_previous(kept.states("comments").read(), tables.comments.distinct()).select(
         *schemas.COMMENTS.names,
         *named(is_new="previous IS NULL", likes_change="coalesce(likes, 0) - coalesce(previous.likes, 0)"),
     )
@@ -58,40 +65,25 @@ def comments_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def bets_append(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append the exported bets, each once, to a stored copy of the bets that is kept by month."""
-    tables, out_dir = Tables(spark, data_dir), output_folder(spark, out_dir)
-    table = MonthlyBets(spark, f"{out_dir}/bets")
-    delivered, _ = concurrently(
-        spark,
-        lambda: receive(tables.export_lines("bets"), "bets", out_dir),
-        lambda: table.start_from(tables.bets),
-    )
-    table.append(delivered)
-    return table.monthly_totals()
+    tables, kept = _folders(spark, data_dir, out_dir)
+    _apply_export(tables, kept, "bets")
+    return kept.bets.monthly_totals()
 
 
 def profits_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the profits of the history, then update only the positions that the exports affect."""
-    tables, out_dir = Tables(spark, data_dir), output_folder(spark, out_dir)
-    table = KeyedTable(spark, f"{out_dir}/profits", schemas.PROFITS, POSITION_KEY)
+    tables, kept = _folders(spark, data_dir, out_dir)
+    kinds = ("bets", "contracts")
 
     def store_history() -> None:
-        require_unique_markets(tables.contracts.where(IS_BINARY))
-        start_from(table, binary_profits(tables.bets, tables.contracts))
-
-    new_bets, states, _ = concurrently(
-        spark,
-        lambda: _news(tables, "bets", out_dir),
-        lambda: _news(tables, "contracts", out_dir),
-        store_history,
-    )
-    refresh_profits(
-        table,
-        tables.bets.unionByName(new_bets, allowMissingColumns=True),
-        overlaid(tables.contracts, states),
-        new_bets,
-        markets_with_new_terms(states, tables.contracts),
-    )
-    return table.read()
+        concurrently(spark, *(partial(kept.start_from, tables, kind) for kind in kinds))
+        kept.update_profits()
+
+    receipts = (partial(receive, tables.export_lines(kind), kind, kept.folder) for kind in kinds)
+    *received, _ = concurrently(spark, *receipts, store_history)
+    concurrently(spark, *(partial(kept.take_in, *export) for export in zip(received, kinds, strict=True)))
+    kept.update_profits()
+    return kept.profits.read()
 
 
 def churn_features_refresh(
@@ -105,21 +97,72 @@ def churn_features_refresh(
 
     The passing of time alone moves users in and out of the cohort, so the snapshot is built anew.
     """
-    tables, out_dir = Tables(spark, data_dir), output_folder(spark, out_dir)
+    tables, kept = _folders(spark, data_dir, out_dir)
     later = replace(study, as_of=as_of or study.as_of + timedelta(weeks=1))
     if later.as_of <= study.as_of:
         raise ValueError(f"cannot roll the features of {study.as_of} forward to {later.as_of}")
-    snapshots, stored = FeatureSnapshots(spark, f"{out_dir}/churn_features"), tables.history
-
-    def roll_forward() -> DataFrame:
-        bets, markets, comments = concurrently(spark, *(partial(_news, tables, k, out_dir) for k in KINDS))
-        updated = History(
-            stored.bets.unionByName(bets, allowMissingColumns=True),
-            overlaid(stored.contracts, markets),
-            overlaid(stored.comments.distinct(), comments),
+    exports = (partial(_apply_export, tables, kept, kind) for kind in KINDS)
+    before, *_ = concurrently(spark, lambda: kept.features.starting_point(tables, study), *exports)
+    previous = before.select("userId", *named(previousDaysSinceLastBet=IDLE_DAYS))
+    return kept.features.take(kept.history(), later).join(previous, "userId", "left")
+
+
+def exports_to_churn_scores(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """Run the daily job for each shard in turn: update all tables, and score the active users.
+
+    Shard n is dated n days after the study. The risk model is fitted once, on the stored history.
+    """
+    tables, kept = _folders(spark, data_dir, out_dir)
+    start_daily_tables(kept, tables, study)
+    exports = {kind: tables.export_lines(kind) for kind in KINDS}
+    scores = [small_table(spark, [], _SCORE_COLUMNS)]
+    for (shard,) in sorted(reduce(DataFrame.union, exports.values()).select("shard").distinct().collect()):
+        delivery = {kind: lines.where(f"shard = {shard}") for kind, lines in exports.items()}
+        scored = apply_delivery(kept, delivery, replace(study, as_of=study.as_of + timedelta(days=shard)))
+        scores.append(scored.select(*named(shard=str(shard)), "*"))
+    return reduce(DataFrame.unionByName, scores)
+
+
+def start_daily_tables(kept: MaintainedTables, tables: Tables, study: Study = DEFAULT_STUDY) -> None:
+    """Fill a folder with the history, its profits and its risk model, unless an earlier run has."""
+    spark, model_path = kept.spark, Tables(kept.spark, kept.folder).path("risk_model")
+
+    def fit_model() -> None:
+        users = Frame.of_counts(tables.history, study).final
+        save_logit(spark, fit_logit(users, LABEL, CLASSIFIER_PREDICTORS), model_path)
+
+    copies = (partial(kept.start_from, tables, kind) for kind in KINDS)
+    concurrently(spark, partial(Stages(spark).run, model_path, fit_model), *copies)
+    kept.update_profits()
+
+
+def apply_delivery(kept: MaintainedTables, delivery: Mapping[str, DataFrame], study: Study) -> DataFrame:
+    """Take in one day's export lines, by kind, and store the features and scores of the study's date.
+
+    A finished delivery is not applied again, since its market states may be outdated by then.
+    """
+    spark = kept.spark
+
+    def take_in(kind: str) -> None:
+        kept.take_in(receive(delivery[kind], kind, kept.folder), kind)
+
+    def scores() -> DataFrame:
+        concurrently(spark, *(partial(take_in, kind) for kind in delivery))
+        features, _ = concurrently(spark, lambda: kept.features.take(kept.history(), study), kept.update_profits)
+        model = load_logit(spark, Tables(spark, kept.folder).path("risk_model"))
+        totals = kept.profits.read().groupBy("userId").agg(*named(positions="count(*)", total="sum(profit)"))
+        return features.join(totals, "userId", "left").select(
+            "userId",
+            IDLE_DAYS,
+            "numBetsLast30Days",
+            "numCommentsLast30Days",
+            *named(num_positions="coalesce(positions, 0)", total_profit="coalesce(total, 0D)"),
+            *named(risk=f"IF({IDLE_DAYS} < {study.inactive_after_days}, {model.probability}, NULL)"),
         )
-        return snapshots.take(updated, later)
 
-    before, after = concurrently(spark, lambda: snapshots.read_or_take(stored, study), roll_forward)
-    previous = before.select("userId", *named(previousDaysSinceLastBet="daysSinceLastBet"))
-    return after.join(previous, "userId", "left")
+    lines = reduce(DataFrame.union, delivery.values())
+    contents = tuple(lines.selectExpr("count(*)", "sum(hash(shard, line_id, line))").first())
+    stages = Stages(spark).depending_on(study, contents)
+    return stages.table(f"{kept.folder}/churn_scores/as_of={study.as_of}", scores)
