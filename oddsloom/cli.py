@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from oddsloom.ingest.loading import LoadOptions, load_lines
-from oddsloom.plans.catalog import JOBS
+from oddsloom.plans.catalog import JOBS, SELF_STORING_JOBS
 from oddsloom.plans.end_to_end import run_churn_study, run_profits
 from oddsloom.plans.ingestion import convert_dump_files, ingest_dump_files
 from oddsloom.session import build_session
@@ -22,6 +22,15 @@ from oddsloom.study import DEFAULT_STUDY, Study
 # How far the dump command can go, and the kinds of file that each goal needs.
 _DUMP_GOALS = {"ndjson": (), "tables": (), "profits": ("bets", "contracts"), "study": KINDS}
 
+# Parameters that only some jobs have, with their options.
+_JOB_OPTIONS = {
+    "features_dir": ("--features", {"metavar": "DIR", "help": "the output folder of churn_features, to reuse"}),
+    "predictors": ("--predictors", {"nargs": "+", "metavar": "COLUMN", "help": "the model's predictors"}),
+    "depth": ("--depth", {"type": int, "help": "the depth of the trees, at most 30"}),
+    "depths": ("--depths", {"type": int, "nargs": "+", "help": "the depths to compare"}),
+    "bins": ("--bins", {"type": int, "help": "the most values at which trees split a predictor"}),
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
@@ -30,7 +39,9 @@ def build_parser() -> argparse.ArgumentParser:
     common.add_argument(
         "--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
     )
-    common.add_argument("--as-of", type=date.fromisoformat, default=DEFAULT_STUDY.as_of, metavar="DATE")
+    common.add_argument(
+        "--as-of", type=date.fromisoformat, metavar="DATE", help="the date of the study, or that of a refresh"
+    )
     common.add_argument("--strict", action="store_true", help="fail on rejected records or failed checks")
     common.add_argument("--integer-money", action="store_true", help="load money as whole numbers")
     common.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print")
@@ -43,6 +54,9 @@ def build_parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--data", required=True, help="the folder with the input tables")
     run.add_argument("--out", help="the folder to keep the output in")
+    run.add_argument("--since", type=date.fromisoformat, metavar="DATE", help="the date that a refresh starts at")
+    for name, (flag, details) in _JOB_OPTIONS.items():
+        run.add_argument(flag, dest=name, **details)
     run.set_defaults(action=_run_job)
 
     dump = commands.add_parser("dump", parents=[common], help="process files that are each one JSON array")
@@ -72,6 +86,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         needed = _DUMP_GOALS[args.goal]
         if not _dump_paths(args) or not _dump_paths(args).keys() >= set(needed):
             parser.error(f"dump {args.goal} needs {', '.join(f'--{k}' for k in needed) or 'some files'}")
+    if args.command == "run":
+        for name in _job_options(args).keys() - inspect.signature(JOBS[args.job]).parameters.keys():
+            parser.error(f"{args.job} does not take {_JOB_OPTIONS[name][0]}")
     spark = SparkSession.getActiveSession() or build_session(args.master, dict(args.conf))
     result = args.action(spark, args)
     if args.show:
@@ -93,17 +110,27 @@ def _dump_paths(args: argparse.Namespace) -> dict[str, str]:
     return {kind: getattr(args, kind) for kind in KINDS if getattr(args, kind)}
 
 
+def _job_options(args: argparse.Namespace) -> dict[str, object]:
+    return {name: getattr(args, name) for name in _JOB_OPTIONS if getattr(args, name) is not None}
+
+
+def _study(as_of: date | None) -> Study:
+    return Study(as_of) if as_of else DEFAULT_STUDY
+
+
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     job = JOBS[args.job]
     takes = inspect.signature(job).parameters
     offered = {
         "out_dir": args.out,
-        "study": Study(args.as_of),
+        "study": _study(args.since if "as_of" in takes else args.as_of),
+        "as_of": args.as_of,
         "options": _options(args),
         "strict": args.strict,
+        **_job_options(args),
     }
     result = job(spark, args.data, **{name: value for name, value in offered.items() if name in takes})
-    if args.out and "out_dir" not in takes:
+    if args.out and args.job not in SELF_STORING_JOBS:
         return write_table(result, Tables(spark, args.out).path(args.job))
     return result
 
@@ -117,7 +144,7 @@ def _process_dump(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     dump = dump_of_files(spark, paths)
     if args.goal == "profits":
         return run_profits(dump, args.out, _options(args))
-    return run_churn_study(dump, args.out, _options(args), Study(args.as_of))
+    return run_churn_study(dump, args.out, _options(args), _study(args.as_of))
 
 
 def _load_ndjson(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

@@ -44,3 +44,20 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     and not name.startswith("_")
     and "data_dir" in inspect.signature(function).parameters
 }
+
+# These return a table that they keep in their output folder. The result of any other job is not yet stored.
+SELF_STORING_JOBS = frozenset(
+    {
+        "ingest_bets",
+        "ingest_contracts",
+        "ingest_comments",
+        "ingest_rejects",
+        "profits",
+        "churn_features",
+        "model_frame",
+        "churn_risk_scores",
+        "dumps_to_profits",
+        "profits_refresh",
+        *(name for name, job in JOBS.items() if job.__module__ == live.__name__),
+    }
+)

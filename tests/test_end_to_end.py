@@ -4,15 +4,27 @@ import json
 import math
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.regression import GBTRegressionModel
 
 from oddsloom import cli
 from oddsloom.models.formulas import LINEAR_PREDICTORS, USABLE_LOGIT_MODELS
-from oddsloom.plans import churn_sql, end_to_end, end_to_end_sql
+from oddsloom.plans import churn_sql, end_to_end, end_to_end_sql, exploration_sql
 from oddsloom.plans.catalog import JOBS
 from tests import textbook
-from tests.support import DAY, NOW, assert_rows, bet, file_versions, market, query, stop_before_marker
+from tests.support import (
+    DAY,
+    NOW,
+    assert_rows,
+    bet,
+    file_versions,
+    market,
+    query,
+    stop_before_marker,
+    tuples,
+    write_tables,
+)
 
 
 def test_a_stopped_profit_run_reuses_its_finished_stages(spark, awkward_dir, tmp_path):
@@ -100,3 +112,39 @@ def test_command_line_lists_the_jobs_and_asks_for_missing_files(capsys):
     with pytest.raises(SystemExit):
         cli.main(["dump", "profits", "--bets", "bets.json", "--out", "out"])
     assert "--contracts" in capsys.readouterr().err
+
+
+def test_command_line_stores_every_result_and_reuses_stored_features(spark, tmp_path):
+    data = write_tables(tmp_path / "data", bets=[bet(time=NOW - 40 * DAY)], contracts=[market()])
+    out = str(tmp_path / "out")
+
+    def run(job: str, *options: str, data: str = data):
+        cli.main(["run", job, "--data", data, "--out", out, "--show", "0", *options])
+        return spark.read.parquet(f"{out}/{job}.parquet")
+
+    assert "inactive" in run("model_frame").columns and run("profits_integer_money").count() == 1
+    assert_rows(run("class_balance", "--features", out, data="nowhere"), [("cohort", 1, 1, 1.0)])
+    with pytest.raises(Exception, match="not those of 2024-07-09"):
+        run("class_balance", "--features", out, "--as-of", "2024-07-09")
+    with pytest.raises(SystemExit):
+        run("profits", "--depth", "3")
+    rolled = run("churn_features_refresh", "--as-of", "2024-07-10")
+    assert_rows(rolled.select("daysSinceLastBet", "previousDaysSinceLastBet"), [(44, 40)])
+
+
+def test_the_report_describes_the_feature_table_that_it_is_given(spark, sample_dir, tmp_path):
+    pq.write_table(query(sample_dir, churn_sql.CHURN_FEATURES), tmp_path / "churn_features.parquet")
+    (tmp_path / "bets.parquet").symlink_to(f"{sample_dir}/bets.parquet")
+    report = end_to_end.features_to_churn_report(spark, str(tmp_path), f"{tmp_path}/out", features_dir=str(tmp_path))
+    rows = tuples(report)
+    cells = {row[:3]: row[3] for row in rows}
+    assert len(cells) == len(rows) and len({name for name, _, _ in cells}) == 14
+    for stage, inactive, num_users, share in tuples(query(sample_dir, exploration_sql.CLASS_BALANCE)):
+        assert cells["class_balance", f"{stage}|{inactive}", "num_users"] == num_users
+        assert cells["class_balance", f"{stage}|{inactive}", "share"] == pytest.approx(share)
+    assert cells["ols_diagnostics", "", "n"] == len(query(sample_dir, churn_sql.MODEL_FRAME))
+    assert (cells["logit_fit_stats", "1", "converged"], cells["logit_coefficients", "10|Intercept", "coef"]) == (1, None)
+    summary = spark.read.parquet(f"{tmp_path}/out/feature_summary.parquet")
+    assert_rows(summary, query(sample_dir, exploration_sql.FEATURE_SUMMARY))
+    for name in ("boosted_regressor", "forest_regressor", "churn_confusion_matrix", "churn_class_report"):
+        assert not spark.read.parquet(f"{tmp_path}/out/{name}.parquet").isEmpty()
