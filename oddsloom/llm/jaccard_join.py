@@ -3,8 +3,8 @@
 ``segment_index`` describes the filter. Spark applies it to the whole corpus to decide which documents must
 meet in a task, and the task applies it again, with one-deletion neighbourhoods, and verifies.
 
-1. The signatures of all segment subsets are sorted, and the unique ones go. Each document allocates its
-   units to its shortest lists. Most documents are left with none that has another member.
+1. Copies of a text become one document. The signatures of all segment subsets are sorted, and the unique ones
+   go. Each document allocates its units to its shortest lists, and most are left with none that is shared.
 2. The others gather, in blocks of bounded size, around the most central document of their lists. Each block
    is joined with itself and that leader. This connects a crowd of near copies of any size in linear work.
 3. Two blocks are joined only if they share a list on which some document is not yet connected.
@@ -38,7 +38,7 @@ from oddsloom.llm.blocks import (
     split_words,
     utf8,
 )
-from oddsloom.llm.corpus import DOCUMENT_COLUMNS, ROW_KEY, as_documents, without
+from oddsloom.llm.corpus import DIGEST, ROW_KEY, as_documents
 from oddsloom.llm.segment_index import Segments, Threshold, linked_groups
 from oddsloom.llm.sorting import shared_ranks
 from oddsloom.operators.components import connected_components
@@ -51,8 +51,9 @@ send_with_tasks(__name__)
 # The shingles in one block. Each document counts for some more, which bounds a block of tiny ones.
 BLOCK_SHINGLES = 150_000
 _WEIGHT = "n_shingles + 32"
+_SEAT = ("tile", "doc", "weight", "node")
 
-_JoinTiles = Callable[[DataFrame], DataFrame]
+_JoinTiles = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -62,50 +63,55 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, similari
     ``shingle_words`` words, or all words of a shorter text as one. Two documents are linked if their
     intersection is at least ``similarity`` times their union.
 
-    Every input row gives one row, with its ``doc_id`` and ``row_key``. A null or wordless text has an empty
-    set and no links. Rows that share an id are one document, linked through any of its texts. A row without
-    an id has no links and no component. Texts of any length are read whole; other columns are ignored.
+    Every input row gives one row, with its ``doc_id`` and ``row_key``. Links depend on the texts alone, so
+    ids may be repeated or null, and the number ``group`` tells components apart even then. A null or wordless
+    text has an empty set, no links and no group. Texts of any length are read whole, and other columns are
+    ignored.
     """
     if shingle_words < 1 or not 0 < similarity <= 1:
         raise ValueError("shingles need a word, and the similarity must be above 0 and at most 1")
     fraction = Fraction(similarity).limit_denominator(1_000_000)
     settings = {"shingle_words": shingle_words, "threshold": Threshold(*fraction.as_integer_ratio())}
-    texts = as_documents(documents).selectExpr("doc_id", ROW_KEY, "text")
-    columns = """doc_id bigint, row_key string, n_shingles bigint,
+    documents = as_documents(documents)
+    texts = documents.groupBy("text").agg(*named(least_id="min(doc_id)"))
+    columns = """text string, least_id bigint, n_shingles bigint,
         entries array<struct<spare: int, signatures: array<bigint>>>"""
 
     with working_tables(documents.sparkSession) as store:
-        signed = store(map_blocks(texts, "text", partial(_sign_block, **settings), columns))
-        postings = _allocated_postings(signed.where("doc_id IS NOT NULL"), store)
-        join_tiles = partial(_join_tiles, texts=texts, link=partial(_link_bin, **settings), store=store)
-        members, first_links = _join_around_leaders(postings, signed, join_tiles, store)
-        merges = connected_components(
-            first_links.unionByName(_join_across_blocks(postings, members, join_tiles, store))
+        signed = store(
+            map_blocks(texts, "text", partial(_sign_block, **settings), columns)
+            .where("n_shingles > 0")
+            .selectExpr("*", DIGEST, "monotonically_increasing_id() AS doc")
         )
+        postings = _allocated_postings(signed, store)
+        join_tiles = partial(_join_tiles, link=partial(_link_bin, **settings), store=store)
+        blocks = store(_blocks(postings, signed))
+        members, first_links = _join_around_leaders(blocks, join_tiles)
+        links = first_links.unionByName(_join_across_blocks(postings, members, blocks, join_tiles, store))
         grouped = store(
-            lookup(members, merges, "node", how="left").selectExpr("doc_id", "coalesce(component, node) AS group")
+            lookup(members, connected_components(links), "node", how="left")
+            .join(blocks.select("doc", "least_id"), "doc")
+            .selectExpr("doc", "least_id", "coalesce(component, node) AS group")
         )
-        least_ids = grouped.groupBy("group").agg(*named(least_id="min(doc_id)"))
+        names = lookup(grouped.drop("least_id"), grouped.groupBy("group").agg(*named(name="min(least_id)")), "group")
+        by_text = signed.select("digest", "doc", "n_shingles", "least_id").join(names, "doc", "left")
         return materialize(
-            lookup(signed, lookup(grouped, least_ids, "group"), "doc_id", how="left").selectExpr(
-                "doc_id", "row_key", "n_shingles", "coalesce(least_id, doc_id) AS component_id"
+            lookup(documents.selectExpr("doc_id", ROW_KEY, DIGEST), by_text, "digest", how="left").select(
+                "doc_id",
+                "row_key",
+                *named(n_shingles="coalesce(n_shingles, 0)", component_id="coalesce(name, least_id, doc_id)"),
+                *named(group="coalesce(group, doc)"),
             )
         )
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
-    """Keep the document with the least id of each group, once if its row is repeated.
-
-    Rows without an id all stay, as do different rows that share the least id.
-    """
+    """Keep exactly one row of each group, that with the least id, and each distinct row without words."""
+    first = "min(struct(doc_id IS NULL, doc_id, row_key)).row_key"
     groups = near_duplicate_groups(documents, shingle_words, similarity)
-    staying = groups.where("component_id = doc_id")
-    repeated = materialize(staying.groupBy("row_key").count().where("count > 1").select("row_key"))
-    kept = without(documents, groups.where("component_id <> doc_id").select("row_key").unionByName(repeated))
-    if repeated.isEmpty():
-        return kept
-    copies = lookup(as_documents(documents).selectExpr("*", ROW_KEY), repeated, "row_key", how="left_semi")
-    return kept.unionByName(copies.select(*DOCUMENT_COLUMNS).distinct())
+    staying = groups.groupBy(*named(group="coalesce(string(group), row_key)")).agg(*named(row_key=first))
+    distinct_rows = as_documents(documents).selectExpr("*", ROW_KEY).dropDuplicates(["row_key"])
+    return distinct_rows.join(staying, "row_key", "left_semi").drop("row_key")
 
 
 def _allocated_postings(signed: DataFrame, store: Store) -> DataFrame:
@@ -114,79 +120,94 @@ def _allocated_postings(signed: DataFrame, store: Store) -> DataFrame:
     All documents give up their ``spare`` segments in one order, longest list first, so linked ones keep a
     list in common. Near copies share many lists, and of those with the same members one is enough.
     """
-    signatures = signed.selectExpr("doc_id", "inline(entries)").selectExpr(
-        "explode(signatures) AS signature", "doc_id", "spare"
+    signatures = signed.selectExpr("doc", "inline(entries)").selectExpr(
+        "explode(signatures) AS signature", "doc", "spare"
     )
-    entry = ["doc_id", "spare"]
+    entry = ["doc", "spare"]
     probes = store(
         shared_ranks(signatures, ["signature"], store)
         .select("*", *named(place=f"row_number() {over(entry, ['peers DESC', 'rank'])}"))
         .where("place > spare")
-        .select("rank", "doc_id", *named(centrality=f"sum(peers) {over(entry)}"))
+        .select("rank", "doc", *named(centrality=f"sum(peers) {over(entry)}"))
     )
-    membership = {"low": "min(doc_id)", "high": "max(doc_id)"}
-    membership |= {f"checksum_{seed}": f"sum(shiftright(xxhash64({seed}, doc_id), 32))" for seed in range(2)}
+    membership = {"low": "min(doc)", "high": "max(doc)"}
+    membership |= {f"checksum_{seed}": f"sum(shiftright(xxhash64({seed}, doc), 32))" for seed in range(2)}
     lists = (
         probes.groupBy("rank")
-        .agg(*named(membership, leader="max(struct(centrality, doc_id))"))
+        .agg(*named(membership, leader="max(struct(centrality, doc))"))
         .where("low < high")
         .groupBy(*membership)
         .agg(*named(rank="min(rank)", leader="max(leader)"))
     )
-    return store(lookup(probes.drop("centrality"), lists, "rank"))
+    return store(probes.drop("centrality").join(lists.select("rank", "leader"), "rank"))
 
 
-def _join_around_leaders(
-    postings: DataFrame, signed: DataFrame, join_tiles: _JoinTiles, store: Store
-) -> tuple[DataFrame, DataFrame]:
-    """Each document's ``block`` and the ``node`` that it is now known to be connected to, and links of nodes."""
-    followers = postings.groupBy("doc_id").agg(*named(leader="max(leader).doc_id"))
-    followers = followers.join(signed.groupBy("doc_id").agg(*named(weight=f"sum({_WEIGHT})")), "doc_id")
+def _blocks(postings: DataFrame, signed: DataFrame) -> DataFrame:
+    """Each listed document with its best ``leader``, the weight of that one's ``crowd``, and its ``block``."""
+    followers = postings.groupBy("doc").agg(*named(leader="max(leader).doc"))
+    followers = followers.join(signed.select("doc", "text", "least_id", *named(weight=_WEIGHT)), "doc")
     crowds = followers.groupBy("leader").agg(*named(crowd="sum(weight)"))
-    block = f"xxhash64(leader, pmod(xxhash64(doc_id), ceil(crowd / {BLOCK_SHINGLES})))"
-    blocks = store(lookup(followers, crowds, "leader").select("*", *named(block=block)))
+    block = f"xxhash64(leader, pmod(xxhash64(doc), ceil(crowd / {BLOCK_SHINGLES})))"
+    return lookup(followers, crowds, "leader").select("*", *named(block=block))
+
 
-    seats = "stack(2, doc_id, 0L, weight, leader, crowd, 0L) AS (node, priority, weight)"
-    tiles = blocks.selectExpr("block AS tile", seats).distinct().selectExpr("*", "node AS doc_id")
-    links = join_tiles(tiles).withColumnRenamed("a", "doc_id")
-    nodes = links.groupBy("doc_id").agg(*named(best="max(struct(priority, b AS node))"))
-    members = store(blocks.join(nodes, "doc_id").select("doc_id", "block", "weight", "best.*"))
-    return members, links.join(members.select("doc_id", "node"), "doc_id").selectExpr("node AS a", "b")
+def _join_around_leaders(blocks: DataFrame, join_tiles: _JoinTiles) -> tuple[DataFrame, DataFrame]:
+    """Each document with the ``node`` that it is now known to be connected to, and the links of nodes.
+
+    A leader visits its blocks without weight, and with a priority that makes it the node of its crowd.
+    """
+    seats = "stack(2, doc, 0L, weight, leader, crowd, 0L) AS (doc, priority, weight)"
+    joined = join_tiles(blocks.selectExpr("block AS tile", seats).distinct().selectExpr("*", "doc AS node"), blocks)
+    members = joined.where("weight > 0").selectExpr("doc", "tile AS block", "weight", "best AS node", "priority")
+    visits = joined.where("weight = 0").select("doc", "best")
+    return members, visits.join(members, "doc").selectExpr("node AS a", "best AS b")
 
 
-def _join_across_blocks(postings: DataFrame, members: DataFrame, join_tiles: _JoinTiles, store: Store) -> DataFrame:
+def _join_across_blocks(
+    postings: DataFrame, members: DataFrame, blocks: DataFrame, join_tiles: _JoinTiles, store: Store
+) -> DataFrame:
     """The links between nodes in different blocks. A list's main node need not meet itself again."""
-    listed = store(postings.join(members, "doc_id").select("rank", "block", "priority", "node").distinct())
-    main_nodes = listed.groupBy("rank").agg(*named(main="max(struct(priority, node)).node"))
-    outsiders = lookup(listed, main_nodes, "rank").where("node <> main").selectExpr("rank", "block AS other")
+    listed = store(postings.join(members, "doc").select("rank", "block", "priority", "node"))
+    main_nodes = listed.groupBy("rank").agg(
+        *named(main="max(struct(priority, node)).node", is_spread="min(block) < max(block)")
+    )
+    contested = store(
+        lookup(listed, main_nodes.where("is_spread"), "rank")
+        .groupBy("rank", "block")
+        .agg(*named(has_outsider="bool_or(node <> main)"))
+        .join(members.groupBy("block").agg(*named(weighed="struct(sum(weight) AS weight, block)")), "block")
+    )
     pairs = (
-        outsiders.distinct()
-        .join(listed.select("rank", "block").distinct(), "rank")
-        .where("block <> other")
-        .selectExpr("sort_array(array(block, other)) AS pair")
+        contested.where("has_outsider")
+        .selectExpr("rank", "weighed AS other")
+        .join(contested, "rank")
+        .where("weighed <> other")
+        .selectExpr("greatest(weighed, other).block AS host", "least(weighed, other) AS guest")
         .distinct()
     )
-    tiles = pairs.selectExpr("xxhash64(pair) AS tile", "explode(pair) AS block").join(members, "block")
-    return join_tiles(tiles).select("a", "b")
+    tiles = store(_packed(store(pairs)).join(members, "block"))
+    return join_tiles(tiles, blocks).selectExpr("node AS a", "best AS b")
+
 
+def _packed(pairs: DataFrame) -> DataFrame:
+    """The blocks of each tile. A ``host`` meets its lighter guests a block's weight at a time, not singly."""
+    loads = pairs.groupBy("host").agg(*named(packs=f"ceil(sum(guest.weight) / {BLOCK_SHINGLES})"))
+    tile = "xxhash64(host, pmod(xxhash64(guest.block), packs)) AS tile"
+    return lookup(pairs, loads, "host").selectExpr(tile, "explode(array(host, guest.block)) AS block").distinct()
 
-def _join_tiles(tiles: DataFrame, texts: DataFrame, link: Callable[[pa.Table], pa.Table], store: Store) -> DataFrame:
+
+def _join_tiles(tiles: DataFrame, blocks: DataFrame, link: Callable[[pa.Table], pa.Table], store: Store) -> DataFrame:
     """Join the documents of each ``tile``. Small tiles share a bin, which can only add true links.
 
-    Each ``node`` comes back as ``a``, with the node ``b`` of the highest ``priority`` that it is connected to.
+    Each row comes back with ``best``, the connected ``node`` of the highest ``priority``, and that priority.
     """
-    tiles = store(tiles)
-    num_bins = (tiles.selectExpr("sum(weight)").first()[0] or 0) // BLOCK_SHINGLES + 1
-    seats = tiles.groupBy(*named(bin=f"int(pmod(tile, {num_bins}))"), "doc_id", "node").agg(
-        *named(priority="max(priority)")
-    )
+    num_bins = (tiles.selectExpr("sum(weight)").first()[0] or 0) // (2 * BLOCK_SHINGLES) + 1
     return store(
-        seats.join(texts.select("doc_id", "text"), "doc_id")
+        tiles.join(blocks.select("doc", "text"), "doc")
+        .select(*_SEAT, "priority", "text", *named(bin=f"int(pmod(tile, {num_bins}))"))
         .repartitionById(num_bins, "bin")
-        .dropDuplicates(["bin", "node", "priority", "text"])
-        .select("bin", "node", "priority", "text")
         .groupBy("bin")
-        .applyInArrow(lambda rows: link(rows), "a bigint, b bigint, priority bigint")
+        .applyInArrow(lambda rows: link(rows), ", ".join(f"{name} bigint" for name in (*_SEAT, "best", "priority")))
     )
 
 
@@ -228,8 +249,8 @@ def _sign_block(block: pa.RecordBatch, shingle_words: int, threshold: Threshold)
     )
     entries = pa.StructArray.from_arrays([np.maximum(spare, 0).astype(np.int32), signatures], ["spare", "signatures"])
     return {
-        "doc_id": block["doc_id"],
-        "row_key": block["row_key"],
+        "text": block["text"],
+        "least_id": block["least_id"],
         "n_shingles": sizes,
         "entries": lists_of(segments.entry_set, len(block), entries),
     }
@@ -243,4 +264,4 @@ def _link_bin(rows: pa.Table, shingle_words: int, threshold: Threshold) -> pa.Ta
     tokens, sizes = _shingle_sets(words, codes, shingle_words, lambda a, b: pd.factorize(a * (len(codes) + 1) + b)[0])
     _, first_rows, nodes = np.unique(rows["node"].to_numpy(), return_index=True, return_inverse=True)
     best = rows.select(["node", "priority"]).take(linked_groups(tokens, sizes, first_rows[nodes], threshold))
-    return pa.table({"a": rows["node"], "b": best["node"], "priority": best["priority"]})
+    return rows.select(_SEAT).append_column("best", best["node"]).append_column("priority", best["priority"])

@@ -107,4 +107,4 @@ def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that are linked by a similarity of 0.85 or more in their four-word shingles."""
     documents = read_corpus_table(spark, data_dir, "documents")
-    return near_duplicate_groups(documents, shingle_words=4, similarity=0.85).drop("row_key")
+    return near_duplicate_groups(documents, shingle_words=4, similarity=0.85).drop("row_key", "group")
