@@ -123,8 +123,9 @@ def _shared_windows(document_windows: DataFrame, item_windows: DataFrame) -> Dat
             f"zip_with({begins}, {ends}, (a, b) -> struct(a AS first_word, b + 1 AS end_word)) AS spans",
         )
     )
+    items_by_window = item_windows.select("window", "item_id").distinct()
     items = (
-        lookup(shared.select("row_no", "window").distinct(), item_windows.select("window", "item_id").distinct(), "window")
+        lookup(shared.select("row_no", "window").distinct(), items_by_window, "window")
         .groupBy("row_no")
         .agg(*named(item_ids="sort_array(collect_set(item_id))"))
     )

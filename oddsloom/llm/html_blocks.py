@@ -27,9 +27,10 @@ FEATURES = (
     "is_title",
     "in_furniture",
     "in_article",
-    "page_has_article",
+    "article_share",
     "container_share",
     "in_title_container",
+    "title_container_share",
 )
 
 # HTML elements by how they affect the text around them. Any other element is inline.
@@ -75,6 +76,9 @@ class _Element:
     in_title: bool = False
     in_link: bool = False
 
+    def span(self, num_blocks: int) -> range:
+        return range(self.first, num_blocks if self.end is None else self.end)
+
 
 class Block(NamedTuple):
     """A run of text without a block-level break, and the innermost element around its first words."""
@@ -122,6 +126,8 @@ class _Reader:
             in_link=parent.in_link or name == "a" and "href" in attributes.lower(),
         )
         element.furniture = element if _is_furniture(name, attributes) else parent.furniture
+        if name == "h1" and parent.name == "header" and parent.in_article:
+            element.furniture, element.container = parent.container.furniture, parent.container
         self._open.append(element)
         self._open_names[name] += 1
         if name in _BLOCKS:
@@ -156,12 +162,12 @@ def _decode_references(raw: str) -> str:
     try:
         return unescape(raw)
     except ValueError:
-        return unescape(re.sub(r"&#\d{20,};?", "�", raw))
+        return unescape(re.sub(r"&#\d{20,};?", "\uFFFD", raw))
 
 
 def _is_furniture(name: str, attributes: str) -> bool:
-    if name in _FURNITURE_TAGS:
-        return True
+    if name in _FURNITURE_TAGS or name in ("html", "body"):
+        return name in _FURNITURE_TAGS
     for key, value in _ATTRIBUTE.findall(attributes):
         key = key.lower()
         if key == "hidden" or key == "style" and "display:none" in value.lower().replace(" ", ""):
@@ -192,38 +198,28 @@ def split_blocks(html: str) -> list[Block]:
 def block_features(blocks: list[Block]) -> list[tuple[float, ...]]:
     """The ``FEATURES`` of each block of one page.
 
-    A block's container is the innermost one that holds other blocks too. Its share compares the container's
-    unlinked words with those of the page's richest one. An element that is marked as furniture but holds
-    the whole page, or its title and most of its words, is only a wrapper and does not count.
+    Shares are of *prose*: unlinked words outside furniture. A block's container is the innermost one that
+    holds other blocks too, and is compared with the page's richest one. The other two shares are those of the
+    whole page's prose that lie in article elements, and in the container around the title.
     """
-    words_before = [0, *accumulate(block.words for block in blocks)]
-    titles_before = [0, *accumulate(block.element.in_title for block in blocks)]
+    in_furniture = _furniture_flags(blocks)
+    prose = [0 if out else one.words * (1 - one.link_density) for one, out in zip(blocks, in_furniture, strict=True)]
+    prose_before = [0, *accumulate(prose)]
+    all_prose = max(prose_before[-1], 1)
+    article_prose = sum(words for block, words in zip(blocks, prose, strict=True) if block.element.in_article)
 
-    def end_of(element: _Element) -> int:
-        return len(blocks) if element.end is None else element.end
+    containers, own_prose = [_container_span(block.element, len(blocks)) for block in blocks], Counter()
+    for container, words in zip(containers, prose, strict=True):
+        own_prose[container] += words
+    richest = max([1, *own_prose.values()])
 
-    def is_wrapper(element: _Element) -> bool:
-        share = (words_before[end_of(element)] - words_before[element.first]) / words_before[-1]
-        titled = titles_before[end_of(element)] > titles_before[element.first]
-        return element.name in ("html", "body") or element.name in ("div", "form", "main", "article") and (
-            titled and share > 0.5
-        )
+    def prose_in(span: range) -> float:
+        return prose_before[span.stop] - prose_before[span.start]
 
-    def container_of(element: _Element) -> _Element:
-        while element.container and (element.name not in _CONTAINERS or end_of(element) - element.first < 2):
-            element = element.container
-        return element
-
-    in_furniture = [bool(block.element.furniture) and not is_wrapper(block.element.furniture) for block in blocks]
-    containers = [container_of(block.element) for block in blocks]
-    unlinked: Counter[_Element] = Counter()
-    for block, container, furniture in zip(blocks, containers, in_furniture, strict=True):
-        unlinked[container] += 0 if furniture else block.words * (1 - block.link_density)
-    richest = max([1, *unlinked.values()])
-    has_article = any(b.element.in_article and not f for b, f in zip(blocks, in_furniture, strict=True))
-    titled = [c for b, c, f in zip(blocks, containers, in_furniture, strict=True) if b.element.in_title and not f]
-    title_container = max(titled, key=unlinked.get, default=None)
-    near_title = range(title_container.first, end_of(title_container)) if title_container else ()
+    titled = (containers[i] for i, block in enumerate(blocks) if block.element.in_title and not in_furniture[i])
+    # A site's name may be a title too, but then its container has hardly any prose, or is the whole page.
+    likely = [span for span in titled if prose_in(span) > 10 or prose_in(span) > all_prose / 2]
+    title_span = max(likely, key=lambda span: (len(span) < len(blocks), prose_in(span)), default=range(0))
 
     shallow = [(0, 0.0), *((block.words, block.link_density) for block in blocks), (0, 0.0)]
     return [
@@ -234,9 +230,30 @@ def block_features(blocks: list[Block]) -> list[tuple[float, ...]]:
             block.element.in_title,
             in_furniture[i],
             block.element.in_article,
-            has_article,
-            unlinked[containers[i]] / richest,
-            i in near_title,
+            article_prose / all_prose,
+            own_prose[containers[i]] / richest,
+            i in title_span,
+            prose_in(title_span) / all_prose,
         )
         for i, block in enumerate(blocks)
     ]
+
+
+def _furniture_flags(blocks: list[Block]) -> list[bool]:
+    """What is marked as furniture, but holds a title and most of the page's words, is only a wrapper."""
+    words_before = [0, *accumulate(block.words for block in blocks)]
+    titles_before = [0, *accumulate(block.element.in_title for block in blocks)]
+
+    def counts(element: _Element) -> bool:
+        span = element.span(len(blocks))
+        most_words = 2 * (words_before[span.stop] - words_before[span.start]) > words_before[-1]
+        titled = titles_before[span.stop] > titles_before[span.start]
+        return element.name == "header" or not (titled and most_words)
+
+    return [bool(block.element.furniture) and counts(block.element.furniture) for block in blocks]
+
+
+def _container_span(element: _Element, num_blocks: int) -> range:
+    while element.container and (element.name not in _CONTAINERS or len(element.span(num_blocks)) < 2):
+        element = element.container
+    return element.span(num_blocks)

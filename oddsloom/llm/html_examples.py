@@ -1,8 +1,8 @@
 """A starter table of labelled pages, for training the block tree where nobody has labelled real ones.
 
-The pages are made up. They combine the usual parts of a site in three styles of markup: with HTML's own
-section elements, with telling class names, and with neither. Only sizes and links matter to the tree, so
-the words are placeholders.
+The pages are made up. They combine the usual parts of a site in four styles of markup: with HTML's own
+section elements, with telling class names, with neither, and with a mix. Only sizes and links matter to the
+tree, so the words are placeholders.
 """
 
 from __future__ import annotations
@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from oddsloom.sources.tables import small_table
 
-_STYLES = ("elements", "classes", "bare")
+_STYLES = ("elements", "classes", "bare", "mixed")
 
 
-def starter_pages(spark: SparkSession, num_pages: int = 240, seed: int = 0) -> DataFrame:
+def starter_pages(spark: SparkSession, num_pages: int = 480, seed: int = 0) -> DataFrame:
     """Pages with their ``html``, their ``main_text`` and their ``style`` of markup."""
     random = Random(seed)
     pages = (_Page(random, _STYLES[no % len(_STYLES)]).row() for no in range(num_pages))
@@ -28,6 +28,7 @@ class _Page:
     def __init__(self, random: Random, style: str) -> None:
         self._random, self._style, self._numbers = random, style, count()
         self._main_lines: list[str] = []
+        self._paragraph = random.choice(("p", "p", "p", "div"))
 
     def row(self) -> tuple[str, str, str]:
         site_name = self._random.choice((f"<h1>{self._links(1)}</h1>", self._line(1, 4, "h1"), self._links(1)))
@@ -38,7 +39,9 @@ class _Page:
             self._part("div", "breadcrumbs", self._links(3), 0.4),
             self._part("div", "ad", self._words(2, 25), 0.6),
         ]
+        teasers = (self._part("article", "teaser", self._links(3) + self._line(5, 30), 0.15) for _ in range(3))
         sidebar = self._line(1, 3, "h3") + self._link_list(3, 9) + self._maybe(0.5, self._line(8, 50))
+        sidebar += "".join(teasers)
         columns = [self._article() + self._comments(), self._part("aside", "sidebar", sidebar, 0.7)]
         self._random.shuffle(columns)
         bottom = [
@@ -68,20 +71,22 @@ class _Page:
             return f"<ul>{''.join(self._main('li', 1, 15) for _ in range(3))}</ul>"
         if kind < 0.22:
             return self._main("blockquote", 5, 40)
-        advert = self._part("aside", "promo", self._words(2, 30), 0.1) if self._style != "bare" else ""
-        return self._main("p", *self._random.choice(((1, 12), (10, 60), (30, 120), (60, 300)))) + advert
+        advert = self._part("aside", "promo", self._words(2, 30), 0.1) if self._style in _STYLES[:2] else ""
+        return self._main(self._paragraph, *self._random.choice(((1, 12), (10, 60), (30, 120), (60, 300)))) + advert
 
     def _comments(self) -> str:
-        entries = (
-            self._part("article", "comment", f"<p>{self._links(1)} {self._words(1, 4)}</p>{self._line(2, 70)}")
-            for _ in range(self._random.randint(1, 5))
-        )
-        return self._part("div", "comments", self._line(1, 3, "h3") + "".join(entries), 0.5)
+        signed, boxed = (self._random.random() < 0.7 for _ in range(2))
+        entries = []
+        for _ in range(self._random.randint(1, 6)):
+            entry = signed * f"<p>{self._links(1)} {self._words(1, 4)}</p>" + self._line(2, 70)
+            entries.append(self._part("article", "comment", entry) if boxed else entry)
+        return self._part("div", "comments", self._maybe(0.7, self._line(1, 3, "h3")) + "".join(entries), 0.5)
 
     def _part(self, element: str, class_name: str, inner: str, chance: float = 1.0) -> str:
-        if self._style == "elements" and element != "div":
+        style = self._random.choice(_STYLES[:-1]) if self._style == "mixed" else self._style
+        if style == "elements" and element != "div":
             return self._maybe(chance, f"<{element}>{inner}</{element}>")
-        return self._maybe(chance, f'<div class="{"box" if self._style == "bare" else class_name}">{inner}</div>')
+        return self._maybe(chance, f'<div class="{"box" if style == "bare" else class_name}">{inner}</div>')
 
     def _main(self, element: str, fewest: int, most: int) -> str:
         """A block of the main text, in which a few words may be a link."""

@@ -87,7 +87,7 @@ def remove_repeated_spans(documents: DataFrame, min_bytes: int = 400) -> DataFra
     spans = repeated_spans(documents.select("text"), min_bytes).hint("shuffle_hash")
     start, end = "coalesce(get(spans, i - 1).end, 0)", "coalesce(get(spans, i).start, length(bytes))"
     gaps = f"transform(sequence(0, size(spans)), i -> string(substring(bytes, {start} + 1, {end} - {start})))"
-    mended = r"array_join(transform(gaps, gap -> btrim(make_valid_utf8(gap), '�')), '')"
+    mended = r"array_join(transform(gaps, gap -> btrim(make_valid_utf8(gap), '\uFFFD')), '')"
     return (
         lookup(documents.selectExpr("*", DIGEST), spans, "digest", how="left")
         .selectExpr("* EXCEPT (spans)", "coalesce(spans, array()) AS spans", "binary(coalesce(text, '')) AS bytes")

@@ -23,7 +23,7 @@ def odd_rows() -> list[tuple]:
         repeated,
         (9005, prose(random, 80), None, "web"),
         (9005, prose(random, 85), "en", None),
-        (9006, "Ünï cödé İ \U0001f600 a\x00b   ǅ x\x1cy", "en", "web"),
+        (9006, "Ünï\u00A0cödé İ \U0001f600 a\x00b \u2028 ǅ x\x1cy", "en", "web"),
         (-(2**63), "one", "en", "web"),
         (2**63 - 1, "x" * 3000, "en", "web"),
         (9007, prose(random, 50_000), "en", "web"),

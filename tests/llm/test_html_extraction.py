@@ -19,11 +19,12 @@ from tests.llm import plain
 from tests.support import assert_rows
 
 _PAGES = "page_id bigint, url string, html string"
-_FIRST = "The river rose overnight and the ferry stayed at its landing, so the whole town walked round by the old bridge."
-_SECOND = "By noon the water had fallen again, and the crew spent the afternoon clearing branches from the ramp and deck."
+_FIRST = "The river rose overnight and the ferry stayed at its landing, so the town walked round by the old bridge."
+_SECOND = "By noon the water had fallen again, and the crew spent the afternoon clearing branches from the ramp."
 _STORY = f"<h1>Ferry &amp; flood</h1><p>{_FIRST}</p><h2>Later</h2><p>{_SECOND}<p>All <b>was</b>\n well."
 _STORY_TEXT = f"Ferry & flood\n{_FIRST}\nLater\n{_SECOND}\nAll was well."
 _LINKS = '<ul><li><a href="/a">Home</a><li><a href="/b">World news</a><li><a href="/c">Sport</a></ul>'
+_SOUP = '< > </ <p> </p> <div> </div> <a href=x> </a> <nav> <li> <td> <article> <header> <h1> </html> = " x &'
 _REMARK = "I have taken that ferry every day for twenty years and have never once seen the water so high before."
 
 
@@ -40,7 +41,7 @@ def tree(spark):
         ('<p title="a>b">1 < 2 &lt;i&gt; &#233;&#x1F600;&nbsp;&amp;amp;', ["1 < 2 <i> é😀 &amp;"]),
         ("<title>no</title><svg/><td>a<td>b<tr><li>c</ul></div>d<!-- open", ["a", "b", "c", "d"]),
         ("a <span hidden>no</span> b<script>never closed", ["a b"]),
-        ("&#" + "9" * 5000 + ";", ["�"]),
+        ("&#" + "9" * 5000 + ";", ["\uFFFD"]),
     ],
     ids=range(6),
 )
@@ -49,7 +50,7 @@ def test_blocks(page, texts):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from("< > </ <p> </p> <div> </div> <a href=x> </a> <nav> <li> <td> </html> = \" x &".split())))
+@given(st.lists(st.sampled_from(_SOUP.split())))
 def test_any_tag_soup_gives_one_row_of_features_per_block(parts):
     blocks = split_blocks(" ".join(parts))
     assert [len(row) for row in block_features(blocks)] == [len(FEATURES)] * len(blocks)
@@ -68,7 +69,7 @@ def test_accuracy_on_unseen_pages(spark, tree):
         style, _, wanted = row.url.partition(":")
         found, wanted = set(row.text.split()), set(wanted.split())
         words.update({(style, "both"): len(found & wanted), (style, "either"): len(found | wanted)})
-    for style, least in {"elements": 0.995, "classes": 0.98, "bare": 0.92}.items():
+    for style, least in {"elements": 0.995, "classes": 0.98, "bare": 0.92, "mixed": 0.95}.items():
         assert words[style, "both"] / words[style, "either"] >= least
 
 

@@ -73,4 +73,5 @@ def test_job_counts_exactly_and_agrees_with_the_labels(spark, sample_dir):
     quality = dict(plain.stored_rows(sample_dir, "labels", "doc_id", "quality"))
     judged = tuples(verdicts.select(["doc_id", "base_failed", "kept"]))
     for label, least in ((1, 0.99), (0, 0.9)):
-        assert np.mean([kept == label for key, failed, kept in judged if not failed and quality.get(key) == label]) >= least
+        agreed = [kept == label for key, failed, kept in judged if not failed and quality.get(key) == label]
+        assert np.mean(agreed) >= least

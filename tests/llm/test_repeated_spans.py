@@ -27,7 +27,7 @@ def _assert_exact(spark, rows, window):
 
 def test_ranks_follow_the_keys_and_a_hot_key_is_spread(spark, many_partitions, monkeypatch):
     monkeypatch.setattr(sorting, "MANY_PEERS", 70)
-    rows = spark.range(3000).selectExpr("IF(id % 2 = 0, 5, xxhash64(id) % 400) AS a", "IF(id % 2 = 0, 0, id % 3) AS b", "id")
+    rows = spark.range(3000).selectExpr("IF(id % 2 = 0, 5, xxhash64(id) % 400) AS a", "id % 2 * id % 3 AS b", "id")
     keys = {number: (a, b) for a, b, number in tuples(rows)}
     uses, stored = Counter(keys.values()), []
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
