@@ -29,7 +29,7 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of near duplicates, once. Rows without an id or words have no group."""
+    """Keep one row of each group of near duplicates, that with the least id. Wordless rows have no group."""
     return drop_near_duplicates(docs, shingle_words=5, similarity=0.8)
 
 
