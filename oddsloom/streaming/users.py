@@ -115,11 +115,9 @@ class UserActivity(_UserTable):
     def _with_window_counts(self, users: DataFrame, anchors: DataFrame) -> DataFrame:
         windows = self.study.windows
         first_days = anchors.select("userId", *named(day=f"explode(array({', '.join(map(_first_day, windows))}))"))
-        partial_days = (
-            lookup(self.instants.read(only=first_days), anchors, "userId")
-            .groupBy("userId")
-            .agg(*named({f"early_{n}": f"sum(IF(day = {_first_day(n)} AND {_in_window(n)}, bets, 0))" for n in windows}))
-        )
+        inside = {f"early_{n}": f"sum(IF(day = {_first_day(n)} AND {_in_window(n)}, bets, 0))" for n in windows}
+        instants = lookup(self.instants.read(only=first_days), anchors, "userId")
+        partial_days = instants.groupBy("userId").agg(*named(inside))
         counts = {}
         for n in windows:
             early, later = f"coalesce(early_{n}, 0)", f"map_filter(days, (day, bets) -> day > {_first_day(n)})"

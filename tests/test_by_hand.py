@@ -180,7 +180,8 @@ def test_history_examples(run):
     start = NOW - 70 * DAY
     bets = [bet(time=time) for time in (start, start + 30 * DAY, start + 61 * DAY, NOW)] + [bet("new", time=NOW - DAY)]
     comments = [comment(time=start), comment("after", time=start + 30 * DAY + 1)]
-    found = run("history_examples", bets=bets, market_comments=comments, contracts=[market(creatorId="u", createdTime=start - 1)])
+    contracts = [market(creatorId="u", createdTime=start - 1)]
+    found = run("history_examples", bets=bets, market_comments=comments, contracts=contracts)
     expected = [
         (start, 1, 1, 1, 1, 1, 30, False, 0),
         (start + 30 * DAY, 1, 2, 2, 1, 0, 31, False, 1),

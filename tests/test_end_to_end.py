@@ -143,7 +143,8 @@ def test_the_report_describes_the_feature_table_that_it_is_given(spark, sample_d
         assert cells["class_balance", f"{stage}|{inactive}", "num_users"] == num_users
         assert cells["class_balance", f"{stage}|{inactive}", "share"] == pytest.approx(share)
     assert cells["ols_diagnostics", "", "n"] == len(query(sample_dir, churn_sql.MODEL_FRAME))
-    assert (cells["logit_fit_stats", "1", "converged"], cells["logit_coefficients", "10|Intercept", "coef"]) == (1, None)
+    assert cells["logit_fit_stats", "1", "converged"] == 1
+    assert cells["logit_coefficients", "10|Intercept", "coef"] is None
     summary = spark.read.parquet(f"{tmp_path}/out/feature_summary.parquet")
     assert_rows(summary, query(sample_dir, exploration_sql.FEATURE_SUMMARY))
     for name in ("boosted_regressor", "forest_regressor", "churn_confusion_matrix", "churn_class_report"):

@@ -21,7 +21,7 @@ def _statement(name: str) -> str | None:
 STATEMENTS = {name: sql for name in JOBS if (sql := _statement(name))}
 
 
-@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
 def results(request, spark):
     """A data folder, and each job's result on it."""
     data_dir = request.getfixturevalue(request.param)

@@ -13,6 +13,7 @@ from oddsloom.functions.expressions import named
 from oddsloom.ingest.records import accepted, validate
 from oddsloom.operators.joins import lookup
 from oddsloom.profit.positions import binary_profits
+from oddsloom.sources.json_array import stored_dump
 from oddsloom.sources.keyed import KeyedTable
 from oddsloom.sources.tables import History, Tables
 from oddsloom.topics.tags import cooccurrence
@@ -108,3 +109,17 @@ def test_scans_read_only_the_needed_columns_and_rows(spark, sample_dir):
 def test_a_line_is_parsed_once_however_many_fields_are_checked(spark, sample_dir):
     lines = Tables(spark, sample_dir).export_lines("contracts")
     assert _plan(accepted(validate(lines, "contracts"), "contracts")).count("parseJson") == 1
+
+
+def test_every_scan_of_events_for_the_features_has_a_time_bound(spark, sample_dir):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = _plan(recent_events(Tables(spark, sample_dir).history))
+    scans = [line for line in plan.splitlines() if re.search("ReadSchema.*(userId|creatorId).*createdTime", line)]
+    assert len(scans) >= 3
+    assert all(re.search(r"PushedFilters: [^]]*GreaterThanOrEqual\(createdTime", scan) for scan in scans)
+
+
+def test_the_first_pass_over_a_dump_shuffles_no_text(spark, sample_dir):
+    steps = _plan(stored_dump(Tables(spark, sample_dir)).scans()).splitlines()
+    first_with_text = next(number for number, step in enumerate(steps) if "body" in step)
+    assert not any("Exchange" in step for step in steps[first_with_text:])
