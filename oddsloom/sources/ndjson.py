@@ -18,18 +18,18 @@ def write_ndjson(lines: DataFrame, path: str, *folders: str) -> None:
 
 
 def write_numbered(lines: DataFrame, path: str) -> None:
-    """Replace ``path`` with a folder of NDJSON per ``shard``, each line after its ``line_id`` and a tab.
+    """Replace ``path`` with a folder of NDJSON per shard, each line after ``shard:line_id`` and a tab.
 
-    The number also keeps a byte-order mark that starts a line from being taken for that of the file.
+    The numbers also keep a byte-order mark that starts a line from being taken for that of the file.
     """
-    write_ndjson(lines.selectExpr("shard", r"concat(line_id, '\t', line) AS line"), path, "shard")
+    write_ndjson(lines.selectExpr("shard", r"concat(shard, ':', line_id, '\t', line) AS line"), path, "shard")
 
 
 def read_numbered(spark: SparkSession, path: str) -> DataFrame:
     """The ``line_id``, ``shard`` and ``line`` that :func:`write_numbered` stored."""
-    text = spark.read.schema("value string, shard int").text(path)
-    return text.selectExpr(
-        r"bigint(substring_index(value, '\t', 1)) AS line_id",
-        "shard",
-        r"substring(value, instr(value, '\t') + 1) AS line",
+    numbers = r"substring_index(line, '\t', 1)"
+    return read_ndjson(spark, path).selectExpr(
+        f"bigint(substring_index({numbers}, ':', -1)) AS line_id",
+        f"int(substring_index({numbers}, ':', 1)) AS shard",
+        r"substring(line, instr(line, '\t') + 1) AS line",
     )
