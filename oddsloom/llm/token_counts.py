@@ -28,12 +28,16 @@ from oddsloom.operators.joins import lookup
 
 send_with_tasks(__name__)
 
-# The pre-token pattern of the GPT-2 family of tokenizers.
-PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The pre-token pattern of the GPT-2 family of tokenizers, with a shortcut for white space at the end.
+PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+$|\s+(?!\S)|\s+"""
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 SEGMENT_CHARS = 256
 
 _BEFORE_SEAM = re.compile(r"\S(?=[ \t\n\r])")
+# The matcher overflows on a huge run of white space, unless the text ends there. A run's last character
+# starts a pre-token, so a huge segment is encoded in parts that end before it.
+_HUGE_SEGMENT = 100_000
+_BEFORE_LAST_SPACE = re.compile(r"(?=[^\S\x1c-\x1f][\S\x1c-\x1f])")
 _TREES = "doc_id bigint, text string, n_tokens bigint, char_sums array<int>, token_sums array<int>"
 
 
@@ -130,8 +134,10 @@ class TokenTree:
         while start < len(text):
             seam = _BEFORE_SEAM.search(text, start + self._segment_chars - 1, max(last_cut, 0))
             end = seam.end() if seam else len(text)
-            chars.append(end - start)
-            tokens.append(len(self._tokenizer.encode_ordinary(text[start:end])))
+            segment = text[start:end]
+            parts = _BEFORE_LAST_SPACE.split(segment) if len(segment) > _HUGE_SEGMENT else [segment]
+            chars.append(len(segment))
+            tokens.append(sum(len(self._tokenizer.encode_ordinary(part)) for part in parts))
             start = end
         self.chars_encoded += len(text)
         return chars, tokens
