@@ -7,7 +7,7 @@ fast maximum entropy training", 2001). So there is no unknown word, however larg
 The most frequent words are classes and input symbols of their own. The others are grouped by *shape*: the
 kind of their first byte, and their last two bytes.
 
-Training sees every distinct text. In each round, tasks train on shards side by side, and Spark averages
+Training sees every distinct text. In each phase, tasks train on shards side by side, and Spark averages
 their weights. Shards follow from the texts alone, so the model does not depend on files or cluster size.
 """
 
@@ -43,7 +43,7 @@ send_with_tasks(__name__)
 # The counts of at most this many frequent words are sent to the tasks. All others are joined.
 MAX_SENT_WORDS = 1 << 19
 SHARD_WORDS = 1_000_000
-_ROUNDS_PER_EPOCH = 4
+_PHASES_PER_EPOCH = 4
 _LEARNING_RATE = 0.01
 _NUM_SHAPES, _SHAPES_PER_CLASS = 2048, 32
 _FIRST_SHAPE_SYMBOL = NUM_SYMBOLS - _NUM_SHAPES
@@ -141,13 +141,13 @@ def _lexicon(counts: DataFrame) -> _Lexicon:
 def _train(encoded: DataFrame, lexicon: _Lexicon, epochs: int, seed: int, store: Store) -> np.ndarray:
     sequences = store(encoded.select("symbols").distinct().selectExpr("*", f"xxhash64({seed}, symbols) AS draw"))
     num_words = sequences.selectExpr("sum(length(symbols)) div 2").first()[0] or 0
-    num_shards = max(math.ceil(num_words / (_ROUNDS_PER_EPOCH * SHARD_WORDS)), 1)
-    weights, num_rounds = initial_weights(lexicon.class_counts, seed), epochs * _ROUNDS_PER_EPOCH
-    for step in range(num_rounds):
-        rate = _LEARNING_RATE * (1 - step / num_rounds)
+    num_shards = max(math.ceil(num_words / (_PHASES_PER_EPOCH * SHARD_WORDS)), 1)
+    weights, num_phases = initial_weights(lexicon.class_counts, seed), epochs * _PHASES_PER_EPOCH
+    for step in range(num_phases):
+        rate = _LEARNING_RATE * (1 - step / num_phases)
         train = partial(_train_shard, weights=weights, class_of=lexicon.class_of, rate=rate, seed=seed + step)
         means = (
-            sequences.where(f"pmod(draw, {_ROUNDS_PER_EPOCH}) = {step % _ROUNDS_PER_EPOCH}")
+            sequences.where(f"pmod(draw, {_PHASES_PER_EPOCH}) = {step % _PHASES_PER_EPOCH}")
             .select("*", *named(shard=f"int(pmod(shiftright(draw, 8), {num_shards}))"))
             .repartitionById(num_shards, "shard")
             .mapInArrow(train, "cell int, units bigint")

@@ -65,7 +65,7 @@ class RobustEstimator:
             fits = store(self._starts(points))
             while not fits.where("moving").isEmpty():
                 moved = self._concentrated(points, fits.where("moving"))
-                fits = store(fits.where("NOT moving").unionByName(moved).hint("rebalance"))
+                fits = store(fits.where("NOT moving").unionByName(moved).hint("rebalance", "group"))
             best = fits.groupBy("group").agg(*named(fit="min(struct(log_det, start, centre, precision))"))
             radius = chi_squared_quantile(_REWEIGHTED_SHARE, self._size)
             fitting = lookup(points, best.select("group", "fit.*"), "group").where(
