@@ -24,29 +24,47 @@ from oddsloom.sources.scratch import output_folder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, null and empty texts included. Repeated rows share a verdict."""
+    """Drop what the quality rules reject.
+
+    Null and empty texts go. A null language or source is a group like any other. Each row is judged by its
+    own text even if its id is null or shared, and repeated rows share a verdict.
+    """
     return without(docs, judge_quality(docs).where("NOT kept"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates, that with the least id. Wordless rows have no group."""
+    """Keep one row of each group of near duplicates: that with the least id.
+
+    A null id comes last, a hash of the row breaks ties, and a repeated row stays once. Null and wordless
+    texts are in no group, and stay.
+    """
     return drop_near_duplicates(docs, shingle_words=5, similarity=0.8)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every repeated string of 400 bytes, and drop the documents that this leaves without a word."""
+    """Cut every repeated string of 400 bytes, and drop the documents that this leaves without a word.
+
+    Ids play no part, so repeated rows are copies like any others. Null and empty texts stay as they are.
+    """
     cut = remove_repeated_spans(docs, min_bytes=400)
     return cut.where(r"size(spans) = 0 OR text RLIKE r'\S'").select(*DOCUMENT_COLUMNS)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row whose text holds ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop every row whose text holds ten consecutive words of a benchmark item, or all of a shorter one.
+
+    Null and empty texts stay. Each row is judged by its own text even if its id is null or shared.
+    """
     benchmark = read_corpus_table(spark, sf_dir, "benchmark")
     return without(docs, find_contamination(docs, benchmark).where("n_hit > 0"))
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row its places in a stream that weighs each source by the square root of its size."""
+    """Give every row its places in a stream that weighs each source by the square root of its size.
+
+    Smaller sources are repeated, up to about four times. A null source is one like any other, and null or
+    empty texts, null ids and repeated rows all get places of their own.
+    """
     return mix_sources(docs, tempered_mixture(docs))
 
 
