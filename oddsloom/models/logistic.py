@@ -39,6 +39,8 @@ _MAX_STEPS = 100
 _SETTLED = 1e-7
 # A ratio of sizes below this is taken for zero.
 _NEGLIGIBLE = 1e-12
+# A predictor keeps less of its information than this only if all rows that have it are fitted with certainty.
+_VANISHED = _NEGLIGIBLE**2
 
 
 class UnsettledFitError(ArithmeticError):
@@ -245,13 +247,14 @@ class _Search:
 
         size = len(self.point)
         information = symmetric_matrix(sums.information, width)[:size, :size]
-        covariance = _inverse(information)
-        if covariance is None or _separates(sums):
-            self.result = self.without_maximum()
-            return
         if self._gram is None:
             # The search starts at zero, where the information is a quarter of X'X.
             self._gram = 4 * information
+        covariance = _inverse(information)
+        has_vanished = (np.diag(information) < _VANISHED * np.diag(self._gram)).any()
+        if covariance is None or has_vanished or _separates(sums):
+            self.result = self.without_maximum()
+            return
         self._best = sums.log_likelihood
         self.step = covariance @ sums.gradient[:size]
         self.point = self.point + self.step
