@@ -16,6 +16,7 @@ from oddsloom.functions.expressions import double, named
 from oddsloom.models.layout import repeatable_layout
 
 FOREST_TREES = 100
+# With some thousand users, held-out error is least at depths 5 to 7. ``forest_depth_selection`` measures it.
 FOREST_DEPTH = 7
 BOOSTED_TREES = 100
 BOOSTED_DEPTH = 6
