@@ -40,6 +40,7 @@ from oddsloom.llm.blocks import (
 )
 from oddsloom.llm.corpus import DIGEST, ROW_KEY, as_documents
 from oddsloom.llm.segment_index import Segments, Threshold, linked_groups
+from oddsloom.llm.sieve import sifted
 from oddsloom.llm.sorting import shared_ranks
 from oddsloom.operators.components import connected_components
 from oddsloom.operators.joins import lookup
@@ -85,7 +86,7 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, similari
         )
         postings = _allocated_postings(signed, store)
         join_tiles = partial(_join_tiles, link=partial(_link_bin, **settings), store=store)
-        blocks = store(_blocks(postings, signed))
+        blocks = _blocks(postings, signed, store)
         members, first_links = _join_around_leaders(blocks, join_tiles)
         links = first_links.unionByName(_join_across_blocks(postings, members, blocks, join_tiles, store))
         grouped = store(
@@ -142,13 +143,14 @@ def _allocated_postings(signed: DataFrame, store: Store) -> DataFrame:
     return store(probes.drop("centrality").join(lists.select("rank", "leader"), "rank"))
 
 
-def _blocks(postings: DataFrame, signed: DataFrame) -> DataFrame:
+def _blocks(postings: DataFrame, signed: DataFrame, store: Store) -> DataFrame:
     """Each listed document with its best ``leader``, the weight of that one's ``crowd``, and its ``block``."""
-    followers = postings.groupBy("doc").agg(*named(leader="max(leader).doc"))
-    followers = followers.join(signed.select("doc", "text", "least_id", *named(weight=_WEIGHT)), "doc")
+    leaders = store(postings.groupBy("doc").agg(*named(leader="max(leader).doc")))
+    texts = sifted(signed.select("doc", "text", "least_id", *named(weight=_WEIGHT)), leaders, "doc")
+    followers = leaders.join(store(texts), "doc")
     crowds = followers.groupBy("leader").agg(*named(crowd="sum(weight)"))
     block = f"xxhash64(leader, pmod(xxhash64(doc), ceil(crowd / {BLOCK_SHINGLES})))"
-    return lookup(followers, crowds, "leader").select("*", *named(block=block))
+    return store(lookup(followers, crowds, "leader").select("*", *named(block=block)))
 
 
 def _join_around_leaders(blocks: DataFrame, join_tiles: _JoinTiles) -> tuple[DataFrame, DataFrame]:

@@ -7,7 +7,9 @@ through to the join, which still decides exactly.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from oddsloom.functions.expressions import named
 from oddsloom.functions.tasks import send_with_tasks
@@ -35,3 +37,13 @@ def may_hold(sieve: np.ndarray, keys: np.ndarray) -> np.ndarray:
     for shift in _BIT_CHOICES:
         passed = passed & (cells >> ((keys >> shift) & 63))
     return passed.astype(bool)
+
+
+def sifted(rows: DataFrame, partners: DataFrame, key: str) -> DataFrame:
+    """All ``rows`` whose ``key`` is among those of ``partners``, and few others."""
+    sieve = sieve_of(partners.select(*named(hash=f"xxhash64({key})")), "hash")
+
+    def passes(hashes: pa.Array) -> pa.Array:
+        return pa.array(may_hold(sieve, hashes.to_numpy()))
+
+    return rows.where(F.arrow_udf(passes, "boolean")(F.xxhash64(key)))
