@@ -259,11 +259,13 @@ def _sign_block(block: pa.RecordBatch, shingle_words: int, threshold: Threshold)
 
 
 def _link_bin(rows: pa.Table, shingle_words: int, threshold: Threshold) -> pa.Table:
-    """Join one bin. Words and shingles are numbered, not hashed, so that verification is exact."""
+    """Join one bin's documents, each once. Shingles are numbered, not hashed, so verification is exact."""
     rows = rows.sort_by([("priority", "descending"), ("node", "ascending")])
-    words = split_words(utf8(rows["text"]), LOWERED_WORDS)
+    _, first_rows, doc_of_row = np.unique(rows["doc"].to_numpy(), return_index=True, return_inverse=True)
+    _, node_rows, node_of_row = np.unique(rows["node"].to_numpy(), return_index=True, return_inverse=True)
+    words = split_words(utf8(rows["text"].take(first_rows)), LOWERED_WORDS)
     codes = words.spellings().dictionary_encode().indices.to_numpy().astype(np.int64) + 1
     tokens, sizes = _shingle_sets(words, codes, shingle_words, lambda a, b: pd.factorize(a * (len(codes) + 1) + b)[0])
-    _, first_rows, nodes = np.unique(rows["node"].to_numpy(), return_index=True, return_inverse=True)
-    best = rows.select(["node", "priority"]).take(linked_groups(tokens, sizes, first_rows[nodes], threshold))
+    best_rows = linked_groups(tokens, sizes, node_rows[node_of_row[first_rows]], threshold)
+    best = rows.select(["node", "priority"]).take(best_rows[doc_of_row])
     return rows.select(_SEAT).append_column("best", best["node"]).append_column("priority", best["priority"])
