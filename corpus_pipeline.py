@@ -42,11 +42,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every repeated string of 400 bytes, and drop the documents that this leaves without a word.
+    """Cut every repeat of over 50 words or of 400 bytes, and drop the documents that this leaves without a word.
 
     Ids play no part, so repeated rows are copies like any others. Null and empty texts stay as they are.
     """
-    cut = remove_repeated_spans(docs, min_bytes=400)
+    cut = remove_repeated_spans(docs, min_bytes=400, min_words=51)
     return cut.where(r"size(spans) = 0 OR text RLIKE r'\S'").select(*DOCUMENT_COLUMNS)
 
 

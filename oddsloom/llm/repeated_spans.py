@@ -38,6 +38,7 @@ from oddsloom.llm.blocks import (
     utf8,
 )
 from oddsloom.llm.corpus import DIGEST, as_documents
+from oddsloom.llm.repeated_passages import repeated_passages
 from oddsloom.llm.sorting import shared_ranks
 from oddsloom.operators.joins import lookup
 from oddsloom.sources.scratch import Store, materialize, working_tables
@@ -71,7 +72,7 @@ def _sparsest_sampling(window: int) -> _Sampling:
     return _Sampling(window, gram, (window + 1 - ((gram - 1) << _DOUBLINGS)) // ((1 << _DOUBLINGS) + 1))
 
 
-def remove_repeated_spans(documents: DataFrame, min_bytes: int = 400) -> DataFrame:
+def remove_repeated_spans(documents: DataFrame, min_bytes: int = 400, min_words: int | None = None) -> DataFrame:
     """Cut every UTF-8 byte that lies in a string of ``min_bytes`` which also starts at another place.
 
     That place may be in the same document and may overlap, but no string runs from one document into the
@@ -79,12 +80,18 @@ def remove_repeated_spans(documents: DataFrame, min_bytes: int = 400) -> DataFra
     the cuts, and also ``n_bytes`` before them, the maximal removed ``spans`` (``start`` from 0, ``end``
     exclusive) and the exact ``kept_bytes``. A character that a cut breaks is left out of ``text``.
 
+    With ``min_words``, every repeated run of that many words goes too, from its first word to its last, however
+    short the words are and whatever white space lies between them.
+
     Every input row gives one row, and ids play no part. Repeated rows are copies like any others, and lose
     all of a long enough text. A null text stays null and has no bytes. Texts of any length are read whole,
     and other columns are ignored.
     """
     documents = as_documents(documents)
-    spans = repeated_spans(documents.select("text"), min_bytes).hint("shuffle_hash")
+    spans = repeated_spans(documents.select("text"), min_bytes)
+    if min_words is not None:
+        spans = _united(spans, repeated_passages(documents.select("text"), min_words))
+    spans = spans.hint("shuffle_hash")
     start, end = "coalesce(get(spans, i - 1).end, 0)", "coalesce(get(spans, i).start, length(bytes))"
     gaps = f"transform(sequence(0, size(spans)), i -> string(substring(bytes, {start} + 1, {end} - {start})))"
     mended = r"array_join(transform(gaps, gap -> btrim(make_valid_utf8(gap), '\uFFFD')), '')"
@@ -198,6 +205,17 @@ def _merged(spans: DataFrame, key: str) -> DataFrame:
     )
 
 
+def _united(spans: DataFrame, passages: DataFrame) -> DataFrame:
+    """Add ``passages`` to each text's spans. Pairing sorted starts with sorted ends un-nests them, and loses none."""
+    edges = (
+        spans.selectExpr("digest", "inline(spans)")
+        .unionByName(passages)
+        .groupBy("digest")
+        .agg(*named(start="sort_array(collect_list(start))", end="sort_array(collect_list(end))"))
+    )
+    return materialize(_merged(edges.selectExpr("digest", "inline(arrays_zip(start, end))"), "digest"))
+
+
 def _joined(block: pa.RecordBatch) -> tuple[bytes, np.ndarray]:
     """A block's pieces end to end, and the place at which each begins."""
     parts = utf8(block["bytes"])

@@ -107,6 +107,17 @@ def repeated_spans(texts: Sequence[str | None], window: int) -> list[tuple[list,
     return results
 
 
+def repeated_passages(texts: Sequence[str | None], window: int) -> list[list[tuple[int, int]]]:
+    """Per text, the bytes from the first to the last word of each window of words that occurs twice."""
+    windows = []
+    for text in texts:
+        found = list(re.finditer(rb"\S+", (text or "").encode()))
+        words, firsts = [word[0] for word in found], range(len(found) - window + 1)
+        windows.append([(hash(tuple(words[i : i + window])), found[i], found[i + window - 1]) for i in firsts])
+    uses = Counter(key for own in windows for key, _, _ in own)
+    return [[(first.start(), last.end()) for key, first, last in own if uses[key] > 1] for own in windows]
+
+
 def shingles(text: str | None, width: int) -> frozenset:
     words = words_of((text or "").translate(_ASCII_LOWER))
     return frozenset(tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, 1) if words else 0))

@@ -39,5 +39,18 @@ def test_each_stage_catches_its_planted_cases_and_keeps_the_rest(spark, odd_rows
     assert Counter(tuples(stream.where("epoch = 0").select(*DOCUMENT_COLUMNS))) == Counter(tuples(stages[-1]))
 
 
+def test_a_passage_of_51_short_words_is_cut_and_one_of_50_stays(spark):
+    long, short = (" ".join(f"{letter}{no}" for no in range(size)) for letter, size in (("a", 51), ("b", 50)))
+    least, wide = " ".join(Random(11).choices("abcdefgh", k=51)), "-".join(map(str, range(150)))
+    assert len(least) == 101 and len(long) < 400 < len(wide)
+    rows, expected = [], {}
+    for passage in (long, short, least, wide):
+        for before, after in ((f"x{len(rows)} ", ""), ("", f"\ny{len(rows)}")):
+            expected[len(rows)] = before + (passage if passage == short else "") + after
+            rows.append((len(rows), before + passage + after))
+    cut = corpus_pipeline.cut_repeated_passages(spark, plain.documents(spark, [*rows, (99, least)]), "")
+    assert dict(tuples(cut.select("doc_id", "text"))) == expected
+
+
 def test_a_corpus_that_the_first_stage_empties(spark, tmp_path):
     assert _run(spark, tmp_path, [(1, None), (2, "too short")], "an item").isEmpty()

@@ -66,6 +66,23 @@ def test_dense_overlapping_repeats_across_pieces(spark, monkeypatch):
         _assert_exact(spark, list(enumerate(texts)), 60)
 
 
+@pytest.mark.parametrize(("min_bytes", "min_words"), [(400, 51), (40, 7)])
+def test_repeated_words_and_bytes_are_cut_together(spark, odd_rows, min_bytes, min_words):
+    random = Random(12)
+    parts = [plain.prose(random, random.randint(1, 2 * min_words)) for _ in range(120)]
+    texts = [random.choice([" ", "\n", " \t "]).join(random.choices(parts, k=random.randint(0, 5))) for _ in range(100)]
+    rows = [*enumerate([*texts, "a " * min_words, "b " * (min_words + 1)]), *odd_rows]
+    texts, expected, num_widened = [row[1] for row in rows], [], 0
+    by_bytes, by_words = plain.repeated_spans(texts, min_bytes), plain.repeated_passages(texts, min_words)
+    for row, (spans, _), passages in zip(rows, by_bytes, by_words, strict=True):
+        united = plain.runs(place for span in spans + passages for place in range(*span))
+        expected.append((row[0], [{"start": start, "end": end} for start, end in united]))
+        num_widened += united != spans
+    assert num_widened > 10
+    found = remove_repeated_spans(plain.documents(spark, rows), min_bytes, min_words)
+    assert_rows(found.select("doc_id", "spans"), expected)
+
+
 def test_empty_table_and_a_bad_threshold(no_documents):
     assert remove_repeated_spans(no_documents).isEmpty()
     with pytest.raises(ValueError, match="min_bytes"):
