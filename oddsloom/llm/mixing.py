@@ -6,28 +6,43 @@ released at slot floor(j / w) and due before slot ceil((j + 1) / w). Every slot
 with the earliest deadline. All deadlines are then met, so after any t slots a source has had w * t blocks,
 give or take less than one.
 
+Sources of one weight take turns in a *lane* that has the sum of their weights. Of n sources, the one in seat k
+gets the lane's block j * n + k as its block j. That is released no earlier and due no later than the source's
+own block, so the bound holds for every source, however many there are.
+
 Weights are whole shares of a period, after which the schedule repeats. One period is worked out once, and
 a document's slot follows from its place in its source by arithmetic. So the corpus is never sorted as a
-whole. Everything here is Spark SQL: no Python runs on the executors.
+whole. Documents and sources are handled in Spark SQL: no Python runs on the executors.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from heapq import heappop, heappush
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsloom.functions.expressions import named
+from oddsloom.functions.expressions import double, named
 from oddsloom.llm.corpus import DOCUMENT_COLUMNS, as_documents
+from oddsloom.operators.joins import lookup
 from oddsloom.operators.running import EARLIER_ROWS, over, with_preceding
-from oddsloom.sources.scratch import materialize
+from oddsloom.sources.scratch import materialize, new_folder
 from oddsloom.sources.tables import small_table
 
 # Percentages, thirds, eighths and ninths are all exact in a period of this many slots.
 PERIOD = 7200
+# With a table of weights the period grows until each lane has this many slots, so rounding costs it 0.5% at most.
+_MIN_SHARE = 100
+# Weights within 0.14% of each other can count as one. Lanes then follow the weights' range and not their number.
+_LANES_PER_DOUBLING = 512
+_SLOTS_PER_WRITE = 100_000
+_SOURCE_KEY = "to_json(array(source)) AS source_key"
+# The documents that are shuffled and cut into blocks together: those of one source, or a mixture's others.
+_QUEUE = ("lane", "seat")
 # A document takes its characters and one separator, so an empty one has a place too.
 _SIZE = "coalesce(length(text), 0) + 1L"
 _BUCKET_DOCUMENTS = 64
@@ -51,31 +66,20 @@ class Mixture:
         return [share // (math.gcd(*shares) or 1) for share in shares]
 
 
-def tempered_mixture(
-    documents: DataFrame, exponent: float = 0.5, max_epochs: float = 4.0, min_share: float = 0.005
-) -> Mixture:
+def tempered_mixture(documents: DataFrame, exponent: float = 0.5, max_epochs: float = 4.0) -> DataFrame:
     """Weigh each source by its size to the power ``exponent``, but repeat none over about ``max_epochs`` times.
 
-    Sources with less than ``min_share`` of the corpus are mixed as one, so that at most ``1 / min_share``
-    sizes are collected. If they are that small even together, the next smallest source joins them.
+    The result has one row for every ``source``, with its ``weight``.
     """
-    sizes = materialize(as_documents(documents).groupBy("source").agg(*named(size=f"sum({_SIZE})")))
-    total = sizes.agg(F.sum("size")).first()[0] or 0
-    large = dict(sizes.where(F.col("size") >= min_share * total).orderBy(F.desc("size"), "source").collect())
-    if 0 < total - sum(large.values()) < min_share * total:
-        large.popitem()
-    rest = total - sum(large.values())
-    largest = max([rest, *large.values()])
-
-    def weight(size: int) -> float:
-        return size and size * min((largest / size) ** (1 - exponent), max_epochs)
-
-    return Mixture({source: weight(size) for source, size in large.items()}, weight(rest))
+    sizes = _source_sizes(documents)
+    largest = sizes.agg(F.max("queue_chars")).first()[0] or 0
+    epochs = F.least(F.pow(largest / F.col("queue_chars"), 1 - exponent), F.lit(max_epochs))
+    return sizes.select("source", (F.col("queue_chars") * epochs).alias("weight"))
 
 
 def mix_sources(
     documents: DataFrame,
-    mixture: Mixture,
+    mixture: Mixture | DataFrame,
     block_chars: int = 8192,
     total_blocks: int | None = None,
     seed: int = 0,
@@ -90,89 +94,145 @@ def mix_sources(
     The stream has ``total_blocks`` slots. By default it is just long enough to use every document once, and
     sources that run out before that begin again. Sources of weight 0 are left out.
 
+    ``mixture`` may be a table of any length with one row per ``source`` and its ``weight``, which is 0 for
+    those not listed. A source that it gives less than one block of the default stream gets shorter blocks, and
+    a ``weight`` in slots that is higher to match. So it keeps its share of the characters, and is not repeated
+    just to fill a block.
+
     A null source can be named like any other. Null and empty texts, null ids and repeated rows each get a
     place of their own, and other columns are ignored. Places depend only on the rows and the ``seed``.
     """
-    spark, shares = documents.sparkSession, mixture.shares()
-    period = max(sum(shares), 1)
-    names = small_table(spark, ((name, no) for no, name in enumerate(mixture.weights)), "name string, no int")
-    lanes = F.broadcast(period_schedule(spark, shares))
-    queued = (
-        as_documents(documents)
-        .join(F.broadcast(names), F.expr("source <=> name"), "left")
-        .select(
-            *DOCUMENT_COLUMNS,
-            *named(lane=f"coalesce(no, {len(mixture.weights)})", size=_SIZE),
-            *named(draw=f"shiftrightunsigned(xxhash64({seed}, doc_id, text, source, lang, n_chars), 1)"),
-        )
-        .where(F.col("lane").isin([lane for lane, share in enumerate(shares) if share]))
+    spark = documents.sparkSession
+    seated = _named_lanes if isinstance(mixture, Mixture) else _lanes_by_weight
+    shares, sources = seated(_source_sizes(documents), mixture, block_chars)
+    sources, period = materialize(sources.selectExpr("* EXCEPT (source)", _SOURCE_KEY)), max(sum(shares), 1)
+    queued = lookup(as_documents(documents).selectExpr("*", _SOURCE_KEY), sources, "source_key").selectExpr(
+        "* EXCEPT (source_key)",
+        f"{_SIZE} AS size",
+        f"shiftrightunsigned(xxhash64({seed}, doc_id, text, source, lang, n_chars), 1) AS draw",
     )
-    draws = materialize(queued.select("lane", "size", "draw"))
-    lane_sizes = draws.groupBy("lane").agg(*named(lane_chars="sum(size)", lane_rows="count(*)")).collect()
+    draws = materialize(queued.select(*_QUEUE, "queue_rows", "size", "draw"))
+
+    # A source has ``share`` blocks in this many slots. Products with it can pass 64 bits.
+    cycle = f"({period}BD * seats)"
     if total_blocks is None:
-        last_deadlines = (-(-chars // block_chars * period // shares[lane]) for lane, chars, _ in lane_sizes)
-        total_blocks = max(last_deadlines, default=0)
-    totals = F.broadcast(small_table(spark, lane_sizes, "lane int, lane_chars bigint, lane_rows bigint"))
+        last_deadline = f"(((queue_chars + block_size - 1) div block_size) * {cycle} + share - 1) div share"
+        total_blocks = sources.selectExpr(f"max({last_deadline})").first()[0] or 0
 
-    released_chars = f"({total_blocks}L * share div {period} + 1) * {block_chars}"
+    released_chars = f"({total_blocks}BD * share div {cycle} + 1) * block_size"
     return (
-        _with_starts(queued.join(totals, "lane"), draws.join(totals, "lane"))
-        .join(lanes.select("lane", "share").where("turn = 0"), "lane")
-        .selectExpr("*", f"explode(sequence(0L, {released_chars} div lane_chars)) AS epoch")
-        .selectExpr("*", "epoch * lane_chars + start AS place", f"place div {block_chars} AS block")
-        .withColumn("turn", F.expr("block % share"))
-        .join(lanes.drop("share"), ["lane", "turn"])
+        _with_starts(queued, draws)
+        .selectExpr("*", f"explode(sequence(0L, {released_chars} div queue_chars)) AS epoch")
+        .selectExpr("*", "epoch * queue_chars + start AS place", "place div block_size AS block")
+        .selectExpr("*", "block * seats + seat AS lane_block", "lane_block % share AS turn")
+        .join(period_schedule(spark, shares, total_blocks), ["lane", "turn"])
         .select(
             *DOCUMENT_COLUMNS,
-            *named(weight=f"share / {period}", epoch="epoch", block="block"),
-            *named(release=f"block * {period} div share"),
-            *named(deadline=f"((block + 1) * {period} + share - 1) div share"),
-            *named(slot=f"block div share * {period} + period_slot", offset=f"place % {block_chars}"),
+            *named(weight=f"share / double({cycle})", epoch="epoch", block="block"),
+            *named(release=f"block * {cycle} div share"),
+            *named(deadline=f"((block + 1) * {cycle} + share - 1) div share"),
+            *named(slot=f"lane_block div share * {period} + period_slot", offset="place % block_size"),
         )
         .where(f"slot < {total_blocks}L")
     )
 
 
-def period_schedule(spark: SparkSession, shares: Sequence[int]) -> DataFrame:
+def period_schedule(spark: SparkSession, shares: Sequence[int], num_slots: int | None = None) -> DataFrame:
     """Earliest deadline first over one period: the ``period_slot`` of each ``turn`` of each ``lane``.
 
-    Lane i has ``shares[i]`` turns, and wins ties against later lanes. There is one row per slot.
+    Lane i has ``shares[i]`` turns, and wins ties against later lanes. There is one row per slot, up to
+    ``num_slots`` for a stream that ends before its first period does. Each slot depends on those before it,
+    so they are worked out in order, and written in batches to bound the memory.
     """
+    folder, columns = new_folder(spark), "period_slot bigint, lane int, turn bigint"
+    turns = islice(_earliest_deadlines(shares), num_slots)
+    while True:
+        batch = list(islice(turns, _SLOTS_PER_WRITE))
+        small_table(spark, batch, columns).write.mode("append").parquet(folder)
+        if len(batch) < _SLOTS_PER_WRITE:
+            return spark.read.schema(columns).parquet(folder)
+
+
+def _earliest_deadlines(shares: Sequence[int]) -> Iterator[tuple[int, int, int]]:
+    """Each slot of a period with its lane and turn. Turns wait in one heap by release, then in one by deadline."""
     period = sum(shares)
-    deadlines = f"""zip_with(state.turns, shares, (turn, share) -> IF(
-        turn * {period}L < (slot + 1L) * share, ((turn + 1L) * {period} + share - 1) div share, NULL))"""
-    winner = f"transform(array({deadlines}), due -> int(array_position(due, array_min(due))) - 1)"
-    schedule = f"""aggregate(
-        slice(sequence(0, {period}), 1, {period}),
-        struct(transform(shares, share -> 0) AS turns, CAST(array() AS array<int>) AS lanes),
-        (state, slot) -> transform({winner}, lane -> struct(
-            transform(state.turns, (turn, i) -> turn + int(i = lane)) AS turns,
-            array_append(state.lanes, lane) AS lanes))[0],
-        state -> state.lanes)"""
-    return materialize(
-        small_table(spark, [(list(shares),)], "shares array<int>")
-        .selectExpr("shares", f"posexplode({schedule}) AS (period_slot, lane)")
-        .select(
-            "lane",
-            "period_slot",
-            *named(share="shares[lane]", turn=f"row_number() {over(['lane'], ['period_slot'])} - 1L"),
+    waiting, released = [(0, lane, 0) for lane, share in enumerate(shares) if share], []
+    for slot in range(period):
+        while waiting and waiting[0][0] <= slot:
+            _, lane, turn = heappop(waiting)
+            heappush(released, (-(-(turn + 1) * period // shares[lane]), lane, turn))
+        _, lane, turn = heappop(released)
+        heappush(waiting, ((turn + 1) * period // shares[lane], lane, turn + 1))
+        yield slot, lane, turn
+
+
+def _source_sizes(documents: DataFrame) -> DataFrame:
+    sizes = named(queue_chars=f"sum({_SIZE})", queue_rows="count(*)")
+    return materialize(as_documents(documents).groupBy("source").agg(*sizes))
+
+
+def _named_lanes(sizes: DataFrame, mixture: Mixture, block_chars: int) -> tuple[list[int], DataFrame]:
+    """The lanes' shares and each source's seat, with a lane for every named source and one for the others."""
+    spark, shares = sizes.sparkSession, mixture.shares()
+    names = small_table(spark, ((name, no) for no, name in enumerate(mixture.weights)), "name string, no int")
+    placed = sizes.join(F.broadcast(names), F.expr("source <=> name"), "left").select(
+        "*", *named(lane=f"coalesce(no, {len(mixture.weights)})")
+    )
+    lanes = (
+        placed.groupBy("lane")
+        .agg(*named(queue_chars="sum(queue_chars)", queue_rows="sum(queue_rows)"))
+        .join(small_table(spark, enumerate(shares), "lane int, share bigint").where("share > 0"), "lane")
+        .select("*", *named(seat="0L", seats="1L", block_size=f"{block_chars}L"))
+    )
+    return shares, placed.select("source", "lane").join(F.broadcast(lanes), "lane")
+
+
+def _lanes_by_weight(sizes: DataFrame, weights: DataFrame, block_chars: int) -> tuple[list[int], DataFrame]:
+    """The lanes' shares and each source's seat, with a lane for every weight. Only lanes are collected."""
+    listed = sizes.join(weights.selectExpr("source AS name", "double(weight) AS weight"), F.expr("source <=> name"))
+    invalid, chars_per_weight = listed.selectExpr(
+        "any(weight IS NULL OR weight < 0 OR weight >= double('inf')) OR count(*) > count(DISTINCT array(source))",
+        "max(try_divide(queue_chars, weight))",
+    ).first()
+    if invalid:
+        raise ValueError("weights must be finite and not negative, and one per source")
+    due_chars = f"weight * {double(chars_per_weight or 0.0)}"
+    graded = materialize(
+        listed.where("weight > 0").selectExpr(
+            *sizes.columns,
+            f"least(ceil({due_chars}), {block_chars}) AS block_size",
+            f"greatest({due_chars} / block_size, 1D) AS due_blocks",
+            f"bigint(round({_LANES_PER_DOUBLING} * log2(due_blocks))) AS grade",
         )
     )
+    totals = named(seats="count(*)", blocks="sum(CAST(due_blocks AS decimal(28, 9)))")
+    lanes = sorted(graded.groupBy("grade").agg(*totals).collect(), reverse=True)
+    total = sum(lane.blocks for lane in lanes)
+    period = PERIOD * max((math.ceil(_MIN_SHARE * total / (PERIOD * lane.blocks)) for lane in lanes), default=1)
+    shares = [round(period * lane.blocks / total) for lane in lanes]
+    numbered = small_table(
+        sizes.sparkSession,
+        ((lane.grade, no, lane.seats, shares[no]) for no, lane in enumerate(lanes)),
+        "grade bigint, lane int, seats bigint, share bigint",
+    )
+    seated = with_preceding(graded.drop("due_blocks"), ["grade"], ["source"], sums={"seat": "1"})
+    return shares, seated.join(F.broadcast(numbered), "grade").drop("grade")
 
 
 def _with_starts(queued: DataFrame, draws: DataFrame) -> DataFrame:
-    """Add each document's ``start``: the size of the documents of its lane with a lower draw.
+    """Add each document's ``start``: the size of the documents of its queue with a lower draw.
 
-    Draws are uniform, so equal ranges of them cut even the largest lane into small buckets. The texts are
+    Draws are uniform, so equal ranges of them cut even the largest queue into small buckets. The texts are
     shuffled once, to their buckets, and the sums over earlier buckets come from the narrow ``draws``.
     """
-    bucket = named(bucket=f"floor(draw / pow(2, 63) * ceil(lane_rows / {_BUCKET_DOCUMENTS}))")
-    bucket_sizes = draws.groupBy("lane", *bucket).agg(*named(bucket_chars="sum(size)"))
-    earlier = with_preceding(bucket_sizes, ["lane"], ["bucket"], sums={"bucket_start": "bucket_chars"})
-    within = f"coalesce(sum(size) {over(['lane', 'bucket'], ['draw'], EARLIER_ROWS)}, 0)"
+    keys = [*_QUEUE, "bucket"]
+    bucket = named(bucket=f"floor(draw / pow(2, 63) * ceil(queue_rows / {_BUCKET_DOCUMENTS}))")
+    bucket_sizes = draws.groupBy(*_QUEUE, *bucket).agg(*named(bucket_chars="sum(size)"))
+    earlier = with_preceding(bucket_sizes, _QUEUE, ["bucket"], sums={"bucket_start": "bucket_chars"})
+    within = f"coalesce(sum(size) {over(keys, ['draw'], EARLIER_ROWS)}, 0)"
     return (
         queued.select("*", *bucket)
         .select("*", *named(within=within))
-        .join(earlier, ["lane", "bucket"])
+        .join(earlier, keys)
         .selectExpr("*", "bucket_start + within AS start")
     )

@@ -1,14 +1,14 @@
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import pairwise
 from random import Random
 
 import pytest
 
-from oddsloom.llm import jobs
+from oddsloom.llm import jobs, mixing
 from oddsloom.llm.mixing import Mixture, mix_sources, period_schedule, tempered_mixture
 from tests.llm import plain
 from tests.support import assert_rows
@@ -57,10 +57,52 @@ def test_stream_keeps_the_weights_and_uses_every_row(spark, odd_rows, many_parti
     assert_rows(shorter, [tuple(use.values()) for use in uses if use["slot"] < 90])
 
 
-def test_tempered_weights_pool_small_sources_and_limit_repeats(spark):
+def test_tempered_weights_cover_every_source_and_limit_repeats(spark):
     sizes = {"a": 10_000, None: 2500, "b": 100, "c": 80, "d": 10, "e": 10}
     table = plain.documents(spark, [(1, "x" * (size - 1), "en", source) for source, size in sizes.items()])
-    assert tempered_mixture(table) == Mixture({"a": 10_000, None: 5000, "b": 400}, others=400)
+    weights = {"a": 10_000.0, None: 5000.0, "b": 400.0, "c": 320.0, "d": 40.0, "e": 40.0}
+    assert_rows(tempered_mixture(table), list(weights.items()))
+
+
+@pytest.mark.parametrize("counts", [[10] * 300, [1 + no % 19 + no // 290 * no for no in range(300)]])
+def test_each_of_many_small_sources_stays_within_a_block_of_its_own_weight(spark, monkeypatch, counts):
+    monkeypatch.setattr(mixing, "_SLOTS_PER_WRITE", 5000)
+    sizes = {"hot": 1500, None: counts[0]} | {f"site{no}": count for no, count in enumerate(counts[1:])}
+    rows = [(no, "x" * 49, "en", source) for no, source in enumerate(Counter(sizes).elements())]
+    table = plain.documents(spark, rows)
+    uses = mix_sources(table, tempered_mixture(table), block_chars=100).toArrow().to_pylist()
+    assert sorted(use["doc_id"] for use in uses if use["epoch"] == 0) == list(range(len(rows)))
+
+    slots, weights = defaultdict(set), {}
+    for use in uses:
+        weight = weights.setdefault(use["source"], use["weight"])
+        assert use["release"] == math.floor(use["block"] / weight + 1e-9)
+        assert use["deadline"] == math.ceil((use["block"] + 1) / weight - 1e-9)
+        assert use["release"] <= use["slot"] < use["deadline"]
+        slots[use["source"]].add(use["slot"])
+    taken = sorted(slot for own in slots.values() for slot in own)
+    assert taken == list(range(len(taken)))
+    targets = {source: min(math.sqrt(1500 * size), 4 * size) for source, size in sizes.items()}
+    for source, target in targets.items():
+        weight = weights[source]
+        assert weight == pytest.approx(target / sum(targets.values()), rel=0.007)
+        assert abs(len(slots[source]) - weight * len(taken)) < 1
+        for done, slot in enumerate(sorted(slots[source])):
+            assert weight * slot - done < 1 and done + 1 - weight * (slot + 1) < 1
+
+
+def test_a_source_smaller_than_a_block_is_not_repeated_to_fill_it(spark):
+    rows = [(no, "x" * 1023, "en", "web") for no in range(800)] + [(800, "tiny", "en", "note")]
+    table = plain.documents(spark, rows)
+    uses = dict(mix_sources(table, tempered_mixture(table)).groupBy("source").count().collect())
+    assert uses["note"] == 4 and 800 <= uses["web"] <= 816
+
+
+@pytest.mark.parametrize("weights", [[-1.0], [math.nan], [None], [1.0, 2.0]])
+def test_bad_weights_in_a_table(spark, weights):
+    table = spark.createDataFrame([("web", weight) for weight in weights], "source string, weight double")
+    with pytest.raises(ValueError, match="weights must"):
+        mix_sources(plain.documents(spark, [(1, "text")]), table)
 
 
 def test_bad_weights_and_an_empty_table(no_documents):
