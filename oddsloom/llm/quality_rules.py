@@ -17,14 +17,15 @@ from oddsloom.sources.scratch import materialize
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_non_letters")
 
 # The transformed statistics, each with the spread that counts as harmless however uniform a group is.
-# Square roots even out the variance of small shares.
+# Square roots even out the variance of small shares. Repeats count by their odds, which are close to a small
+# share but have no ceiling, so that a text made mostly of repeats is far out on that count alone.
 STATISTICS = {
     "word_length": ("ln(word_chars / n_words)", 0.06),
     "symbols": ("sqrt(n_symbols / word_chars)", 0.04),
     "capitals": ("sqrt(n_capitals / word_chars)", 0.04),
     "non_letters": ("sqrt(n_non_letters / word_chars)", 0.08),
-    "duplicate_lines": ("sqrt(n_dup_lines / n_lines)", 0.2),
-    "repeated_words": ("sqrt(n_repeat_words / n_words)", 0.2),
+    "duplicate_lines": ("sqrt(n_dup_lines / (n_lines - n_dup_lines))", 0.2),
+    "repeated_words": ("sqrt(n_repeat_words / greatest(n_words - n_repeat_words, 1))", 0.2),
 }
 
 _WORD_CHARACTER = r"[^\x20\x09-\x0D]"

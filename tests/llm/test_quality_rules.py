@@ -62,6 +62,23 @@ def test_each_group_sets_its_own_norm_and_odd_rows_get_their_counts(spark, odd_r
     assert not kept & {row[0] for row in junk}
 
 
+def test_an_extreme_share_of_repeats_is_rejected_by_itself(spark):
+    random = Random(4)
+
+    def with_duplicates(num_lines: int) -> str:
+        """Six long lines, with one word on ``num_lines`` lines of its own among them."""
+        lines = [" ".join(plain.prose(random, 60).split()) for _ in range(6)]
+        return "\n".join(line + "\nmenu" * len(range(no, num_lines, 6)) for no, line in enumerate(lines))
+
+    # Made-up texts: ordinary prose, and two that are ordinary but for their repeated lines or words.
+    clean = [*(plain.prose(random, 360) for _ in range(100)), with_duplicates(3)]
+    echo = " ".join(plain.prose(random, 130).split())
+    junk = [with_duplicates(15), f"{echo} {plain.prose(random, 100)} {echo}"]
+    verdicts = judge_quality(plain.documents(spark, enumerate(clean + junk)), max_repeat_percent=100)
+    expected = [(no, False, no < len(clean)) for no in range(len(clean + junk))]
+    assert_rows(verdicts.select("doc_id", "base_failed", "kept"), expected)
+
+
 def test_empty_table(no_documents):
     assert judge_quality(no_documents).isEmpty()
 
