@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from oddsloom.functions.expressions import named
+from oddsloom.llm.collocations import mine_collocations
 from oddsloom.llm.compression_classifier import fit_compression_model, score_quality
 from oddsloom.llm.corpus import read_corpus_table
 from oddsloom.llm.decontamination import find_contamination
 from oddsloom.llm.html_examples import starter_pages
 from oddsloom.llm.html_extraction import extract_main_text, fit_block_tree, label_blocks
 from oddsloom.llm.jaccard_join import near_duplicate_groups
+from oddsloom.llm.lexical_search import search
 from oddsloom.llm.licenses import scan_licenses
 from oddsloom.llm.mixing import mix_sources, tempered_mixture
 from oddsloom.llm.pseudo_likelihood import score_pseudo_likelihood
 from oddsloom.llm.quality_rules import judge_quality
 from oddsloom.llm.repeated_spans import remove_repeated_spans
+from oddsloom.llm.token_files import read_token_files, write_token_files
+from oddsloom.sources.scratch import output_folder
 
 _HELD_OUT = "crc32(binary(string(doc_id))) % 4 <=> 2"
 _GOOD_FROM = 0.7
@@ -108,3 +114,33 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that are linked by a similarity of 0.85 or more in their four-word shingles."""
     documents = read_corpus_table(spark, data_dir, "documents")
     return near_duplicate_groups(documents, shingle_words=4, similarity=0.85).drop("row_key", "group")
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank all documents for each benchmark item by BM25, and list its ten best."""
+    documents, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return search(documents, benchmark, top=10)
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each language's 2,000 most cohesive phrases of two to five words that occur 100 times or more.
+
+    ``a`` counts a phrase, ``l`` and ``r`` the two parts of its weakest cut, and ``n`` all words of its language.
+    """
+    phrases = mine_collocations(read_corpus_table(spark, data_dir, "documents"), min_count=100, max_words=5, top=2000)
+    counts = named(a="count", l="left_count", r="right_count", n="total")
+    return phrases.select("lang", *named(rank="bigint(rank)"), "phrase", *counts, "score")
+
+
+def packed_token_ids(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write all documents as token files, and read back each one's place, length and checksum.
+
+    The files go to ``tokens`` in ``out_dir``. ``tokenizer_dir`` defaults to the environment's ``TOKENIZER_DIR``.
+    """
+    path = f"{output_folder(spark, out_dir)}/tokens"
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    write_token_files(read_corpus_table(spark, data_dir, "documents"), path, tokenizer_file, end_id=2)
+    stored = read_token_files(spark, path, as_bytes=True)
+    return stored.select("doc_id", "start", "n_tokens", *named(ids_crc32="crc32(ids)"))

@@ -10,6 +10,8 @@ from fractions import Fraction
 from itertools import combinations
 from random import Random
 
+import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +60,14 @@ def stored_rows(data_dir: str, table: str, *columns: str) -> list[tuple]:
     return list(zip(*pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns)).to_pydict().values()))
 
 
+def corpus_query(data_dir: str, sql: str) -> pa.Table:
+    """The result of DuckDB SQL over the documents and benchmark items of a data folder."""
+    with duckdb.connect() as database:
+        for name in ("documents", "benchmark"):
+            database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        return database.sql(sql).to_arrow_table()
+
+
 def runs(marked: Iterable[int]) -> list[tuple[int, int]]:
     """The maximal runs of consecutive numbers, with exclusive ends."""
     marked = set(marked)
