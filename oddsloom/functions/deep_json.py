@@ -1,87 +1,66 @@
 """JSON that is nested too deeply for Spark's parser, which stops at 1,000 levels.
 
-Only texts with enough brackets to be that deep are sent to Python. There each container is parsed on its
-own, with empty stand-ins for those inside it, so no recursion is needed.
+Such a text is cut into *parts* of at most ``PART_LEVELS`` levels. Where a part was taken out, a small object
+stands in for it. The parts are then listed side by side in one shallow text, which is valid exactly if the
+original is. So the same parser decides on every text by the same rules, and nothing leaves the JVM.
 """
 
 from __future__ import annotations
 
-import json
-import re
-from collections.abc import Callable
-
-import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from oddsloom.functions.tasks import send_with_tasks
-
-send_with_tasks(__name__)
-
-_SAFE_BRACKETS = 900
-_KEPT_LEVELS = 100
-_STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]|\\.)*+"?|([\[{])|([\]}])', re.DOTALL)
-
-
-def may_be_deep(text: str) -> str:
-    """SQL that is true for every JSON text that Spark cannot parse for its depth, and for few others."""
-    return rf"(octet_length({text}) > {_SAFE_BRACKETS} AND regexp_count({text}, r'[\[{{]') > {_SAFE_BRACKETS})"
-
-
-def on_deep_texts(text: str, function: Callable[[object], str | None]) -> Column:
-    """``function`` of the parsed value where the column ``text`` may be deep and is valid JSON; else null."""
-
-    def on_one(source: str) -> str | None:
-        try:
-            result = function(parse(source))
-        except ValueError:
-            return None
-        return result and result.encode(errors="replace").decode()
-
-    def on_batch(texts: pa.Array) -> pa.Array:
-        if texts.null_count == len(texts):
-            return texts
-        return pa.array([source and on_one(source) for source in texts.to_pylist()], texts.type)
-
-    return F.arrow_udf(on_batch, "string")(F.expr(f"IF({may_be_deep(text)}, make_valid_utf8({text}), NULL)"))
-
-
-def parse(text: str) -> object:
-    """The value of a JSON text of any depth. Raises ``ValueError`` unless it is exactly one value."""
-    open_containers: list[tuple[list[str], list]] = [(["["], [])]
-    place = 0
-    for mark in _STRING_OR_BRACKET.finditer(text):
-        if mark[1]:
-            open_containers[-1][0].append(text[place : mark.start()] + "[]")
-            open_containers.append(([], []))
-            place = mark.start()
-        elif mark[2] and len(open_containers) > 1:
-            parts, children = open_containers.pop()
-            open_containers[-1][1].append(_filled("".join(parts) + text[place : mark.end()], children))
-            place = mark.end()
-    parts, children = open_containers[-1]
-    if len(open_containers) > 1:
-        raise ValueError("a bracket is never closed")
-    (value,) = _filled("".join(parts) + text[place:] + "]", children)
-    return value
-
-
-def shallow_text(value: object) -> str:
-    """JSON for ``value``, in which containers far below the top are emptied."""
-
-    def pruned(part: object, levels: int) -> object:
-        if isinstance(part, dict):
-            return {key: pruned(child, levels - 1) for key, child in part.items() if levels}
-        if isinstance(part, list):
-            return [pruned(child, levels - 1) for child in part if levels]
-        return 10**400 if part in (float("inf"), float("-inf")) else part
-
-    return json.dumps(pruned(value, _KEPT_LEVELS))
-
-
-def _filled(flat_text: str, children: list) -> list | dict:
-    container, remaining = json.loads(flat_text, parse_constant=int), iter(children)
-    for key in container if isinstance(container, dict) else range(len(container)):
-        if container[key] == []:
-            container[key] = next(remaining)
-    return container
+PART_LEVELS = 100
+
+# A string up to, but without, its closing quote. Possessive repeats keep Java's matcher from recursing.
+OPEN_STRING = r'"(?:[^"\\]++|\\.)*+'
+_BRACKET_AND_WHAT_FOLLOWS = rf'(?s)[\[\]{{}}](?:[^"\[\]{{}}]++|{OPEN_STRING}"?)*+'
+_STAND_IN = r'\{"_part":(-?\d+)\}'
+
+
+def flattened(text: str, salt: str) -> str:
+    """SQL for the JSON list ``[upper levels of text, salt, {parts by number}]``.
+
+    A part's number mixes its place with ``salt``, a hash of the text, so no text can hold a stand-in itself.
+    The level of a bracket follows from how many opening and closing ones precede it, so no scan is needed.
+    """
+    tokens = f"""transform(
+        regexp_extract_all(concat('[', {text}, ',', {salt}), r'{_BRACKET_AND_WHAT_FOLLOWS}', 0),
+        (token, place) -> struct(token AS text, place AS place, left(token, 1) IN ('[', '{{') AS opens))"""
+    levelled = f"""transform(array({tokens}), listed -> concat(
+        transform(filter(listed, t -> t.opens), (t, opened) -> struct(t AS token, 2 * opened - t.place AS level)),
+        transform(filter(listed, t -> NOT t.opens), (t, shut) -> struct(t AS token, t.place - 2 * shut - 1 AS level))
+        ))[0]"""
+
+    def piece(band: str, content: str) -> str:
+        return f"struct({band} AS band, b.token.place AS place, {content} AS text)"
+
+    band, number = f"greatest(b.level, 0) DIV {PART_LEVELS}", f"{salt} ^ b.token.place"
+    above = f"""IF(b.token.opens, concat('{{"_part":', {number}, '}}'), substring(b.token.text, 2))"""
+    below = f"""IF(b.token.opens, concat(',"', {number}, '":', b.token.text), left(b.token.text, 1))"""
+    pieces = f"""flatten(transform({levelled}, b -> IF(
+        b.level > 0 AND b.level % {PART_LEVELS} = 0,
+        array({piece(f"{band} - 1", above)}, {piece(band, below)}),
+        array({piece(band, "b.token.text")}))))"""
+    start_of_parts = """struct(1L AS band, -1 AS place, ',{"":0' AS text)"""
+    return f"concat(array_join(sort_array(concat({pieces}, array({start_of_parts}))).text, ''), '}}]')"
+
+
+def resolved(value: str, parts: str) -> str:
+    """The VARIANT ``value``, or the part that it stands in for. ``parts`` is null for a text that was not cut."""
+    part = _part(parts, f"try_variant_get({value}, '$._part', 'bigint')")
+    return f"IF({parts} IS NULL, {value}, coalesce({part}, {value}))"
+
+
+def whole_text(value: str, parts: str) -> str:
+    """JSON for the VARIANT ``value`` with all its parts put back, one band of levels at a time."""
+    part = _part(parts, f"nullif(regexp_extract(piece, r'\\A{_STAND_IN}', 1), '')")
+    restored = f"coalesce(concat(to_json({part}), substring(piece, instr(piece, '}}') + 1)), piece)"
+    one_band_more = f"array_join(transform(split(so_far.text, r'(?={_STAND_IN})'), piece -> {restored}), '')"
+    return f"""IF({parts} IS NULL, to_json({value}), aggregate(
+        map_keys(CAST({parts} AS MAP<STRING, VARIANT>)),
+        struct(to_json({value}) AS text, false AS is_whole),
+        (so_far, _) -> IF(so_far.is_whole, so_far, transform(
+            array({one_band_more}), grown -> struct(grown AS text, grown <=> so_far.text AS is_whole))[0]),
+        so_far -> so_far.text))"""
+
+
+def _part(parts: str, number: str) -> str:
+    return f"""variant_get({parts}, concat('$["', {number}, '"]'))"""

@@ -7,9 +7,8 @@ JSON read does neither.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from oddsloom.functions.deep_json import on_deep_texts, shallow_text
+from oddsloom.functions.deep_json import OPEN_STRING, flattened, whole_text
 from oddsloom.functions.expressions import evaluated_once, named
 
 WHITE_SPACE = r"[ \t\r\n]*"
@@ -30,18 +29,43 @@ JSON_TYPES = tuple(_TYPE_PREFIXES)
 def with_parsed(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add the VARIANT ``name``, which is null unless column ``text`` is exactly one JSON value.
 
+    One rule holds at every size and depth: the text must be standard JSON, with no key twice in an object.
+
     Spark's parser stops after the first value and ignores the rest. So the text is parsed as the
     first item of a list whose second item is the text's own hash, which anything left over
-    displaces. Of a value that is nested too deeply for Spark, the VARIANT holds the upper levels.
+    displaces. Only a text that the parser refuses is cut into shallow parts and given to it again. Its
+    upper levels are then in ``name``, and the others in the column :func:`parts_of` it.
     """
-    parseable = rows.withColumn("_text", F.coalesce(on_deep_texts(text, shallow_text), text))
-    listed = "try_parse_json(concat('[', _text, ',', xxhash64(_text), ']'))"
-    nothing_left_over = "try_variant_get(_listed, '$[1]', 'bigint') = xxhash64(_text)"
-    return evaluated_once(
-        parseable.select("*", *named(_listed=listed)),
-        name,
-        f"IF({nothing_left_over}, variant_get(_listed, '$[0]'), NULL)",
-    ).drop("_text", "_listed")
+    salted = rows.select("*", *named(_salt=f"xxhash64({text})"))
+    tried = salted.select("*", *named(_listed=f"try_parse_json(concat('[', {text}, ',', _salt, ']'))"))
+    retried = f"IF(_listed IS NULL, try_parse_json({flattened(text, '_salt')}), _listed)"
+    nothing_left_over = "try_variant_get(_final, '$[1]', 'bigint') = _salt"
+    value_and_parts = "struct(variant_get(_final, '$[0]') AS value, variant_get(_final, '$[2]') AS parts)"
+    parsed = evaluated_once(
+        tried.select("*", *named(_final=retried)), "_parsed", f"IF({nothing_left_over}, {value_and_parts}, NULL)"
+    )
+    added = named({name: "_parsed.value", parts_of(name): "_parsed.parts"})
+    return parsed.select("*", *added).drop("_salt", "_listed", "_final", "_parsed")
+
+
+def parts_of(record: str) -> str:
+    """The column with the lower levels of a very deep ``record``. It is null for all others."""
+    return f"{record}_parts"
+
+
+def canonical_json(value: str, record: str) -> str:
+    """JSON for a VARIANT from inside ``record``: on one line, with sorted keys, and whole at any depth."""
+    return whole_text(value, parts_of(record))
+
+
+def syntax_problem(text: str) -> str:
+    """Why a text is not one JSON value: it is ``blank``, ``cut_off``, ``run_together`` or otherwise ``invalid``."""
+    bare = f"""regexp_replace({text}, r'(?s){OPEN_STRING}"', 's')"""
+    return rf"""CASE WHEN {text} RLIKE r'\A{WHITE_SPACE}\z' THEN 'blank'
+        WHEN NOT {text} RLIKE r'(?s)\A(?:[^"]++|{OPEN_STRING}")*+\z' THEN 'cut_off'
+        WHEN regexp_count({bare}, r'[\[{{]') > regexp_count({bare}, r'[\]}}]') THEN 'cut_off'
+        WHEN {bare} RLIKE r'[\]}}]{WHITE_SPACE}[\[{{]' THEN 'run_together'
+        ELSE 'invalid' END"""
 
 
 def opens_object(text: str) -> str:
@@ -55,8 +79,24 @@ def member(record: str, key: str) -> str:
 
 
 def type_prefix(value: str) -> str:
-    """A short code for the type of a VARIANT, to be tested with :func:`prefix_is`."""
-    return f"substring(schema_of_variant({value}), 1, 3)"
+    """A short code for the type of a VARIANT, to be tested with :func:`prefix_is`.
+
+    Containers are recognised by casts, since working out their schema would walk all that they hold.
+    """
+    return f"""CASE WHEN try_variant_get({value}, '$', 'struct<>') IS NOT NULL THEN 'OBJ'
+        WHEN try_variant_get({value}, '$', 'array<struct<>>') IS NOT NULL THEN 'ARR'
+        ELSE substring(schema_of_variant({value}), 1, 3) END"""
+
+
+def type_name(value: str) -> str:
+    """One of ``JSON_TYPES`` for a VARIANT; null for an absent one."""
+    names = ", ".join(f"'{code}', '{name}'" for name, codes in _TYPE_PREFIXES.items() for code in codes)
+    return f"map({names})[{type_prefix(value)}]"
+
+
+def num_keys(value: str) -> str:
+    """The number of keys of a VARIANT that is an object, else null."""
+    return f"array_size(map_keys(try_variant_get({value}, '$', 'map<string, struct<>>')))"
 
 
 def prefix_is(prefix: str, *json_types: str) -> str:

@@ -14,6 +14,7 @@ from oddsloom.functions.json_values import (
     NUMBER_PATTERN,
     member,
     opens_object,
+    parts_of,
     prefix_is,
     string_member,
     type_prefix,
@@ -97,7 +98,7 @@ def validate(lines: DataFrame, kind: str, integer_money: bool = False) -> DataFr
         .selectExpr("*", *(f"{_value(column, record_type)} AS {column.name}" for column in columns))
     )
     return evaluated_once(typed, "_verdict", f"CASE {verdict} END").select(
-        *lines.columns, *names, "record", "_verdict.reason", "_verdict.field"
+        *lines.columns, *names, "record", parts_of("record"), "_verdict.reason", "_verdict.field"
     )
 
 
@@ -140,6 +141,6 @@ def accepted(validated: DataFrame, kind: str, *extra: str) -> DataFrame:
 
 def left_out(validated: DataFrame, kind: str) -> DataFrame:
     """The skipped and rejected lines: where they came from, the verdict and the text."""
-    added = {*RECORD_TYPES[kind].schema.names, "record", "reason", "field", "line"}
+    added = {*RECORD_TYPES[kind].schema.names, "record", parts_of("record"), "reason", "field", "line"}
     origin = [name for name in validated.columns if name not in added]
     return validated.where("reason IS NOT NULL").select(*origin, "reason", "field", "line")

@@ -4,32 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from oddsloom.functions.deep_json import may_be_deep, on_deep_texts
+from oddsloom.functions.deep_json import resolved
 from oddsloom.functions.expressions import named
-from oddsloom.functions.json_values import has_type, member, string_member
-from oddsloom.functions.tasks import send_with_tasks
+from oddsloom.functions.json_values import has_type, member, parts_of, string_member
 from oddsloom.ingest.records import validate
 
-send_with_tasks(__name__)
-
 
 def extract_text(lines: DataFrame) -> DataFrame:
     """Each accepted comment's ``line_id``, ``id`` and ``content``, and the key that it came from.
 
     Rich content wins over the older ``text`` key. Its non-empty paragraphs come in document order, one per
-    line. Spark walks the tree, unless it may be too deep for Spark to parse.
+    line, at any depth.
     """
     root = member("record", "content")
     walked = f"IF({has_type(root, 'object')}, {_paragraphs(root)}, NULL)"
     return (
         validate(lines, "comments")
         .where("reason IS NULL")
-        .withColumn("deep", on_deep_texts("line", _paragraphs_of_deep_comment))
-        .select(
-            "line_id",
-            "id",
-            *named(rich=f"IF({may_be_deep('line')}, deep, {walked})", text=string_member("record", "text")),
-        )
+        .select("line_id", "id", *named(rich=walked, text=string_member("record", "text")))
         .select(
             "line_id",
             "id",
@@ -47,30 +39,19 @@ def _paragraphs(root: str) -> str:
     def is_of_type(node: str, name: str) -> str:
         return f"try_variant_get({node}, '$.type', 'string') = '{name}'"
 
-    children = "coalesce(try_variant_get(item.node, '$.content', 'array<variant>'), array())"
+    parts = parts_of("record")
+    listed = f"try_variant_get({resolved(member('item.node', 'content'), parts)}, '$', 'array<variant>')"
+    children = f"transform(coalesce({listed}, array()), entry -> {resolved('entry', parts)})"
     words = f"transform({children}, child -> IF({is_of_type('child', 'text')}, {string_member('child', 'text')}, NULL))"
     own_text = f"IF({is_of_type('item.node', 'paragraph')}, array_join({words}, ''), item.text)"
     opened = f"""concat(
         filter(array(struct({own_text} AS text, CAST(NULL AS VARIANT) AS node)), own -> own.text <> ''),
         transform({children}, child -> struct(string(NULL) AS text, child AS node)))"""
+    next_level = f"""struct(
+        flatten(transform(walk.items, item -> {opened})) AS items,
+        forall(walk.items, item -> item.node IS NULL) AS is_done)"""
     return rf"""aggregate(
         sequence(0, regexp_count(line, r'\[')),
-        array(struct(string(NULL) AS text, {root} AS node)),
-        (items, level) -> IF(
-            exists(items, item -> item.node IS NOT NULL), flatten(transform(items, item -> {opened})), items),
-        items -> array_join(items.text, '\n'))"""
-
-
-def _paragraphs_of_deep_comment(comment: dict) -> str | None:
-    if not isinstance(comment.get("content"), dict):
-        return None
-    paragraphs, pending = [], [comment["content"]]
-    while pending:
-        node = pending.pop()
-        content = node.get("content")
-        children = [c for c in content if isinstance(c, dict)] if isinstance(content, list) else []
-        if node.get("type") == "paragraph":
-            words = (child.get("text") for child in children if child.get("type") == "text")
-            paragraphs.append("".join(word for word in words if isinstance(word, str)))
-        pending.extend(reversed(children))
-    return "\n".join(filter(None, paragraphs))
+        struct(array(struct(string(NULL) AS text, {root} AS node)) AS items, false AS is_done),
+        (walk, level) -> IF(walk.is_done, walk, {next_level}),
+        walk -> array_join(walk.items.text, '\n'))"""

@@ -10,7 +10,9 @@ from oddsloom.activity import retention, timeline
 from oddsloom.activity.examples import daily_examples
 from oddsloom.churn.features import recent_events, user_features
 from oddsloom.functions.expressions import named
+from oddsloom.ingest.fields import extract_fields
 from oddsloom.ingest.records import accepted, validate
+from oddsloom.ingest.text import extract_text
 from oddsloom.operators.joins import lookup
 from oddsloom.profit.positions import binary_profits
 from oddsloom.sources.json_array import stored_dump
@@ -108,7 +110,15 @@ def test_scans_read_only_the_needed_columns_and_rows(spark, sample_dir):
 
 def test_a_line_is_parsed_once_however_many_fields_are_checked(spark, sample_dir):
     lines = Tables(spark, sample_dir).export_lines("contracts")
-    assert _plan(accepted(validate(lines, "contracts"), "contracts")).count("parseJson") == 1
+    plan = _plan(accepted(validate(lines, "contracts"), "contracts"))
+    retries_of_refused_lines = re.findall(r"if \(isnull\(_listed#\d+\)\) \S*parseJson", plan)
+    assert plan.count("parseJson") - len(retries_of_refused_lines) == len(retries_of_refused_lines) == 1
+
+
+def test_no_line_of_any_depth_leaves_the_jvm_or_is_scanned_twice(spark, sample_dir):
+    lines = Tables(spark, sample_dir).export_lines("comments")
+    for rows in (validate(lines, "comments"), extract_text(lines), extract_fields(lines, ["content.content[*]"])):
+        assert not re.search("Python|Arrow|Exchange", _plan(rows)) and _plan(rows).count("FileScan") == 1
 
 
 def test_every_scan_of_events_for_the_features_has_a_time_bound(spark, sample_dir):
