@@ -9,13 +9,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from oddsloom.ingest.loading import LoadOptions, load_lines
+from oddsloom.ingest.loading import LoadOptions, load_files
 from oddsloom.plans.catalog import JOBS, SELF_STORING_JOBS
 from oddsloom.plans.end_to_end import run_churn_study, run_profits
 from oddsloom.plans.ingestion import convert_dump_files, ingest_dump_files
 from oddsloom.session import build_session
 from oddsloom.sources.json_array import dump_of_files
-from oddsloom.sources.ndjson import read_ndjson
 from oddsloom.sources.tables import KINDS, Tables, write_table
 from oddsloom.study import DEFAULT_STUDY, Study
 
@@ -26,6 +25,8 @@ _DUMP_GOALS = {"ndjson": (), "tables": (), "profits": ("bets", "contracts"), "st
 _JOB_OPTIONS = {
     "features_dir": ("--features", {"metavar": "DIR", "help": "the output folder of churn_features, to reuse"}),
     "predictors": ("--predictors", {"nargs": "+", "metavar": "COLUMN", "help": "the model's predictors"}),
+    "fields": ("--fields", {"nargs": "+", "metavar": "PATH", "help": "JSON paths, such as 'fills[*].amount'"}),
+    "dates": ("--dates", {"type": date.fromisoformat, "nargs": "+", "metavar": "DATE", "help": "the dates to replay"}),
     "depth": ("--depth", {"type": int, "help": "the depth of the trees, at most 30"}),
     "depths": ("--depths", {"type": int, "nargs": "+", "help": "the depths to compare"}),
     "bins": ("--bins", {"type": int, "help": "the most values at which trees split a predictor"}),
@@ -148,4 +149,4 @@ def _process_dump(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _load_ndjson(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return load_lines(read_ndjson(spark, *args.paths), args.kind, args.out, _options(args))
+    return load_files(spark, args.paths, args.kind, args.out, _options(args))

@@ -7,12 +7,13 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from oddsloom.functions.expressions import named
 from oddsloom.ingest.records import NOT_TRADABLE, RECORD_TYPES, left_out, record_type_of, validate
 from oddsloom.session import concurrently
 from oddsloom.sources.json_array import Dump, checked, split_elements
+from oddsloom.sources.ndjson import PLACE, read_placed, with_line_numbers
 from oddsloom.sources.scratch import cached
 from oddsloom.sources.stages import Stages
 from oddsloom.sources.tables import KINDS, Tables, write_table
@@ -76,13 +77,30 @@ def load_lines(
 
     ``check_left_out`` sees the left-out lines before they are stored, and may fail the load.
     """
-    schema = record_type_of(kind, options.integer_money).schema
-    quarantine = quarantine_path(out_dir, kind)
     with split_by_verdict(lines, kind, integer_money=options.integer_money) as (rows, others):
-        stored = write_table(check_left_out(others), quarantine)
-        if options.strict and (count := stored.where(_IS_REJECTED).count()):
-            raise RejectedLinesError(f"{count} lines of {kind} were rejected; see {quarantine}")
-        return write_table(rows, Tables(lines.sparkSession, out_dir).path(kind), schema)
+        return _store(rows, check_left_out(others), kind, out_dir, options)
+
+
+def load_files(
+    spark: SparkSession, paths: Sequence[str], kind: str, out_dir: str, options: LoadOptions = DEFAULT_OPTIONS
+) -> DataFrame:
+    """Load the NDJSON files at or below ``paths``, reading them once.
+
+    The quarantine gives each left-out line's ``source_file`` and ``line_no``, so that it can be found and mended.
+    """
+    lines = read_placed(spark, *paths)
+    with split_by_verdict(lines, kind, *PLACE, integer_money=options.integer_money) as (rows, others):
+        all_lines = rows.select(*PLACE).unionByName(others.select(*PLACE))
+        return _store(rows, with_line_numbers(others, all_lines), kind, out_dir, options)
+
+
+def _store(rows: DataFrame, others: DataFrame, kind: str, out_dir: str, options: LoadOptions) -> DataFrame:
+    quarantine = quarantine_path(out_dir, kind)
+    stored = write_table(others, quarantine)
+    if options.strict and (count := stored.where(_IS_REJECTED).count()):
+        raise RejectedLinesError(f"{count} lines of {kind} were rejected; see {quarantine}")
+    schema = record_type_of(kind, options.integer_money).schema
+    return write_table(rows, Tables(rows.sparkSession, out_dir).path(kind), schema)
 
 
 def load_dump(
@@ -98,7 +116,7 @@ def load_dump(
     def load(kind: str) -> None:
         # An accepted element is valid JSON, so checking the others validates the whole file.
         load_lines(
-            split_elements(dump.of_kind(kind)).drop("kind"),
+            split_elements(dump.of_kind(kind)).drop("kind", "first_element"),
             kind,
             out_dir,
             options,

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from oddsloom.functions.expressions import named
-from oddsloom.functions.json_values import string_member
+from oddsloom.functions.json_values import num_keys, string_member, type_name, with_parsed
+from oddsloom.ingest.fields import FURTHER_FIELDS, extract_fields
 from oddsloom.ingest.loading import (
     DEFAULT_OPTIONS,
     LoadOptions,
@@ -21,44 +22,41 @@ from oddsloom.ingest.profile import profile_fields
 from oddsloom.ingest.records import left_out, validate
 from oddsloom.ingest.text import extract_text
 from oddsloom.sources import files
-from oddsloom.sources.json_array import checked, dump_of_files, split_elements, stored_dump
-from oddsloom.sources.ndjson import read_ndjson, read_numbered, write_ndjson, write_numbered
-from oddsloom.sources.scratch import materialize, output_folder
+from oddsloom.sources.json_array import Dump, checked, dump_of_files, split_elements, stored_dump
+from oddsloom.sources.ndjson import (
+    read_elements,
+    read_numbered,
+    scan_ndjson,
+    write_elements,
+    write_in_order,
+    write_numbered,
+)
+from oddsloom.sources.scratch import output_folder
 from oddsloom.sources.tables import KINDS, Tables, write_table
 
 
 def json_array_to_ndjson(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the dump's JSON arrays as one folder of NDJSON per kind, and list their elements."""
-    elements = checked(split_elements(stored_dump(Tables(spark, data_dir))))
-    listing = materialize(
-        elements.select(
-            "kind",
-            "file_name",
-            "element_no",
-            *named(
-                record_id=string_member("record", "id"),
-                num_keys="array_size(map_keys(try_cast(record AS MAP<STRING, VARIANT>)))",
-            ),
-            "line",
-        )
-    )
-    _write_by_kind(listing, output_folder(spark, out_dir), KINDS)
-    return listing.drop("kind")
+    elements = _convert(stored_dump(Tables(spark, data_dir)), output_folder(spark, out_dir), KINDS)
+    summary = named(record_id=string_member("record", "id"), num_keys=num_keys("record"))
+    return with_parsed(elements, "line", "record").select("file_name", "element_no", *summary, "line")
 
 
 def convert_dump_files(spark: SparkSession, paths: Mapping[str, str], out_dir: str) -> DataFrame:
-    """Write JSON array files, given by a path per kind, as NDJSON; return the lines written."""
-    elements = checked(split_elements(dump_of_files(spark, paths)))
-    return read_ndjson(spark, _write_by_kind(elements, out_dir, paths))
+    """Write JSON array files, given by a path per kind, as NDJSON; return the lines written and their origins."""
+    return _convert(dump_of_files(spark, paths), out_dir, paths)
 
 
-def _write_by_kind(elements: DataFrame, out_dir: str, kinds: Iterable[str]) -> str:
-    """Replace the folder ``ndjson`` with one subfolder per kind, even for a kind without records."""
-    folder = f"{out_dir}/ndjson"
-    write_ndjson(elements, folder, "kind")
+def _convert(dump: Dump, out_dir: str, kinds: Iterable[str]) -> DataFrame:
+    """Replace the folder ``ndjson`` with one subfolder per kind, even for a kind without records, and read it.
+
+    That is the only copy of the text that is written.
+    """
+    spark, folder = dump.segments.sparkSession, f"{out_dir}/ndjson"
+    write_elements(checked(split_elements(dump)), folder)
     for kind in kinds:
-        files.make_folder(elements.sparkSession, f"{folder}/kind={kind}")
-    return folder
+        files.make_folder(spark, f"{folder}/kind={kind}")
+    return read_elements(spark, folder)
 
 
 def _load_export(
@@ -124,6 +122,10 @@ def _with_kind(rows: DataFrame, kind: str) -> DataFrame:
     return rows.select(*named(kind=f"'{kind}'"), "*")
 
 
+def _all_exports(tables: Tables) -> DataFrame:
+    return reduce(DataFrame.unionByName, (_with_kind(tables.export_lines(kind), kind) for kind in KINDS))
+
+
 def ingest_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every exported line that the loads leave out, with the reason and the key at fault."""
     tables = Tables(spark, data_dir)
@@ -134,9 +136,34 @@ def ingest_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def raw_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how often each top-level key of the exports is absent, null or of each JSON type."""
+    return profile_fields(_all_exports(Tables(spark, data_dir)))
+
+
+def ndjson_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
+    """Parse the export files without a schema, and say of each numbered line what it holds or why it is broken.
+
+    Each shard lands as a folder of plain NDJSON, and the parsed records are kept in ``records.parquet``.
+    A ``strict`` scan fails instead, naming the first broken line.
+    """
+    out = Tables(spark, output_folder(spark, out_dir))
+    landed = f"{out.folder}/exports"
+    write_in_order(_all_exports(Tables(spark, data_dir)), landed, "line_id", "kind", "shard")
+    policy = "fail" if strict else "keep"
+    records = scan_ndjson(spark, landed, malformed=policy, by_folder=True, table=out.path("records"))
+    kind, shard = (f"regexp_extract(source_file, 'kind=([^/]*)/shard=([^/]*)$', {group})" for group in (1, 2))
+    return records.select(
+        *named(kind=kind, shard=f"int({shard})"),
+        "line_no",
+        "problem",
+        *named(json_type=type_name("record"), record_id=string_member("record", "id"), num_keys=num_keys("record")),
+    )
+
+
+def json_fields(spark: SparkSession, data_dir: str, fields: Sequence[str] = ()) -> DataFrame:
+    """List the exports' nested and optional fields that the typed tables leave out, or else the given ``fields``."""
     tables = Tables(spark, data_dir)
-    parts = [_with_kind(tables.export_lines(kind), kind) for kind in KINDS]
-    return profile_fields(reduce(DataFrame.unionByName, parts))
+    parts = [_with_kind(extract_fields(tables.export_lines(k), fields or FURTHER_FIELDS[k]), k) for k in KINDS]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def comment_text(spark: SparkSession, data_dir: str) -> DataFrame:

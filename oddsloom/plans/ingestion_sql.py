@@ -1,5 +1,7 @@
 """The results of the ingestion jobs, restated in DuckDB SQL."""
 
+from oddsloom.ingest.fields import FURTHER_FIELDS
+
 _NUMBER = "('BIGINT', 'UBIGINT', 'DOUBLE')"
 
 
@@ -7,6 +9,11 @@ def _type(key: str) -> str:
     return f"json_type(doc, '$.{key}')"
 
 
+def _type_name(duckdb_type: str) -> str:
+    return f"""CASE WHEN {duckdb_type} IN {_NUMBER} THEN 'number' WHEN {duckdb_type} = 'VARCHAR' THEN 'string'
+                    ELSE lower({duckdb_type}) END"""
+
+
 def _text(key: str) -> str:
     return f"json_extract_string(doc, '$.{key}')"
 
@@ -177,3 +184,42 @@ SELECT line_id, {_text("id")} AS id,
            SELECT coalesce(string_agg(words, chr(10) ORDER BY place), '')
            FROM paragraphs WHERE line_id = j.line_id AND words <> '') END AS content
 FROM validated_comments j WHERE reason IS NULL"""
+
+_STRING = r'"(?:[^"\\]|\\.)*"'
+
+NDJSON_SCAN = rf"""
+WITH {TYPED_EXPORTS}, {_ALL_VERDICTS}
+SELECT kind, shard, row_number() OVER (PARTITION BY kind, shard ORDER BY line_id) AS line_no,
+       CASE WHEN doc IS NOT NULL THEN NULL
+            WHEN regexp_full_match(line, '[ \t]*') THEN 'blank'
+            WHEN contains(bare, '"') OR length(translate(bare, '[{{', '')) < length(translate(bare, ']}}', ''))
+                THEN 'cut_off'
+            WHEN regexp_matches(bare, '[\]}}][ \t]*[\[{{]') THEN 'run_together'
+            ELSE 'invalid' END AS problem,
+       {_type_name("json_type(doc)")} AS json_type,
+       CASE WHEN {_type("id")} = 'VARCHAR' THEN {_text("id")} END AS record_id,
+       CASE WHEN json_type(doc) = 'OBJECT' THEN len(json_keys(doc))::INT END AS num_keys
+FROM (SELECT *, regexp_replace(line, '{_STRING}', 's', 'g') AS bare FROM verdicts)"""
+
+JSON_FIELDS = f"""
+WITH {TYPED_EXPORTS}, {_ALL_VERDICTS},
+wanted(kind, field) AS (VALUES {", ".join(str((k, f)) for k, fields in FURTHER_FIELDS.items() for f in fields)}),
+paths AS (
+    SELECT kind, line_id, shard, doc, wanted.field, unnest(CASE WHEN contains(wanted.field, '*')
+        THEN [replace(wanted.field, '*', i::VARCHAR)
+              FOR i IN range(json_array_length(doc, '$.' || split_part(wanted.field, '[', 1))::BIGINT)]
+        ELSE [wanted.field] END) AS path
+    FROM verdicts JOIN wanted USING (kind) WHERE reason IS DISTINCT FROM 'malformed'),
+found AS (SELECT *, json_extract(doc, '$.' || path) AS value, json_type(doc, '$.' || path) AS type FROM paths)
+SELECT kind, line_id, shard, field, path, coalesce({_type_name("type")}, 'absent') AS json_type,
+       CASE WHEN type IN {_NUMBER} THEN TRY_CAST(value AS DOUBLE) END AS number,
+       CASE WHEN type IN ('VARCHAR', 'BOOLEAN') THEN value ->> '$'
+            WHEN type IN ('ARRAY', 'OBJECT') THEN json_normalize(value)::VARCHAR END AS text
+FROM found"""
+
+# Spacing and escapes in a line are free, so this states all columns of json_array_to_ndjson but that one.
+DUMP_ELEMENTS = f"""
+WITH {_ELEMENTS}
+SELECT file_name, line_id AS element_no, CASE WHEN {_type("id")} = 'VARCHAR' THEN {_text("id")} END AS record_id,
+       len(json_keys(doc))::INT AS num_keys
+FROM (SELECT *, line AS doc FROM elements)"""

@@ -6,11 +6,11 @@ starts inside a string, or how deeply nested, so there are three steps:
 1. Each segment is scanned for all three ways in which it might start, giving a few numbers each.
 2. Following these numbers through the file shows which way is true, which of the segment's commas
    separate elements, and how many elements came before.
-3. Each segment is cut at these commas. Only the two ragged ends are shuffled, to be joined with the
-   rest of their elements.
+3. A task streams through a *run* of consecutive segments, and cuts them at these commas. It yields the
+   elements that end in its run, in order, and so also looks at the few segments in which the first began.
 
-Of a file, no other text is shuffled. A dump that is held as a table of small chunks is scanned where the
-chunks lie, and its text moves once, when step 3 gathers them into segments.
+Of a file, no text is shuffled. A dump that is held as a table of small chunks is scanned where the chunks
+lie, and its text moves in one shuffle, when step 3 gathers them into runs.
 
 Nothing but the separating commas is dropped. So a file is one JSON array exactly if it has its
 outer brackets and every piece is one JSON value, which is how it is validated.
@@ -35,12 +35,13 @@ from oddsloom.sources.tables import Tables, small_table
 SEGMENT_BYTES = 8 << 20
 SEGMENT_CHUNKS = 256
 TASK_BYTES = 128 << 20
+RUN_BYTES = 64 << 20
 # The largest value that Spark can parse as a VARIANT.
 MAX_ELEMENT_BYTES = 128 << 20
 
 _FILE = ["kind", "file_name"]
 _SEGMENT = [*_FILE, "segment_no"]
-_ELEMENT = [*_FILE, "element_no"]
+_ELEMENT = [*_FILE, "first_element", "element_no"]
 _SEGMENT_COLUMNS = "kind string, file_name string, segment_no bigint"
 
 
@@ -50,7 +51,7 @@ class Dump:
 
     ``paths`` are where the dump is stored, if that is known. ``num_tasks`` is set where the rows only
     point at the text, so that their size says nothing about the work. ``chunks`` are the rows that
-    the segments are gathered from, if any.
+    hold the text of the segments, if any.
     """
 
     segments: DataFrame
@@ -68,7 +69,8 @@ class Dump:
         """Each segment's ``size`` and its three ``scans``, for which no text is shuffled."""
         columns = f"{_SEGMENT_COLUMNS}, size bigint, scans array<array<bigint>>"
         if self.chunks is None:
-            return self.spread(self.segments).mapInArrow(partial(json_segments.scan_segments, self.read), columns)
+            spread = self.segments.repartition(self.num_tasks, *_SEGMENT)
+            return spread.mapInArrow(partial(json_segments.scan_segments, self.read), columns)
         return (
             self.chunks.mapInArrow(json_segments.scan_chunk_runs, f"chunk_no bigint, {columns}")
             .repartition(*_SEGMENT)
@@ -76,10 +78,6 @@ class Dump:
             .mapInArrow(json_segments.chain_scans, columns)
         )
 
-    def spread(self, rows: DataFrame) -> DataFrame:
-        """Rows about segments, in tasks of a fair amount of text."""
-        return rows.repartition(self.num_tasks, *_SEGMENT) if self.num_tasks else rows
-
 
 def dump_of_files(
     spark: SparkSession, paths: Mapping[str, str], segment_bytes: int = SEGMENT_BYTES
@@ -89,20 +87,18 @@ def dump_of_files(
         (kind, file.uri, file.size) for kind, path in paths.items() for file in files.data_files(spark, path)
     ]
     last_segment = f"greatest(size - 1, 0) DIV {segment_bytes}"
-    segments = (
-        small_table(spark, listed, "kind string, file_name string, size bigint")
-        .select("kind", "file_name", *named(segment_no=f"explode(sequence(0L, {last_segment}))"))
-        .select("*", *named(segment_bytes=f"{segment_bytes}L"))
+    segments = small_table(spark, listed, "kind string, file_name string, size bigint").select(
+        "kind", "file_name", *named(segment_no=f"explode(sequence(0L, {last_segment}))")
     )
     total = sum(size for _, _, size in listed)
     num_tasks = max(math.ceil(total / TASK_BYTES), spark.sparkContext.defaultParallelism)
-    return Dump(segments, json_segments.read_file_range, tuple(paths.values()), num_tasks)
+    return Dump(segments, partial(json_segments.read_file_range, width=segment_bytes), tuple(paths.values()), num_tasks)
 
 
 def dump_of_chunks(chunks: DataFrame, segment_chunks: int = SEGMENT_CHUNKS) -> Dump:
     """Files held in a table, as a ``body`` per ``kind``, ``file_name`` and ``chunk_no``."""
     chunks = chunks.select(*_FILE, "chunk_no", "body", *named(segment_no=f"chunk_no DIV {segment_chunks}"))
-    segments = chunks.groupBy(*_SEGMENT).agg(*named(body=_joined("chunk_no", "body")))
+    segments = chunks.select(*_SEGMENT).distinct()
     return Dump(segments, json_segments.read_body, chunks=chunks.withColumn("body", F.expr("binary(body)")))
 
 
@@ -111,36 +107,38 @@ def stored_dump(tables: Tables) -> Dump:
     return replace(dump_of_chunks(tables.dump_chunks), paths=(tables.path("dump_chunks"),))
 
 
-def _joined(order: str, text: str) -> str:
-    """An aggregate: the bytes of all ``text`` values, one after another in ``order``."""
-    parts = f"sort_array(collect_list(struct({order}, string({text}) AS text))).text"
-    return f"binary(concat_ws('', {parts}))"
-
-
-def split_elements(dump: Dump, max_element_bytes: int = MAX_ELEMENT_BYTES) -> DataFrame:
+def split_elements(dump: Dump, max_element_bytes: int = MAX_ELEMENT_BYTES, run_bytes: int = RUN_BYTES) -> DataFrame:
     """One row per top-level element: ``kind``, ``file_name``, ``element_no`` from 0, and ``line``.
 
-    This fails on missing outer brackets. It does not parse the elements; :func:`checked` does.
+    The elements of a run stay together and in order, and have its ``first_element``. A run has at most
+    ``run_bytes``, unless an element is longer. This fails on missing outer brackets. It does not parse the
+    elements; :func:`checked` does.
     """
-    segments = dump.spread(dump.segments.join(_cuts(dump, max_element_bytes), _SEGMENT, "left"))
-    whole = segments.mapInArrow(
-        partial(json_segments.inner_elements, dump.read),
-        "kind string, file_name string, element_no bigint, text binary",
-    )
-    ends = segments.mapInArrow(
-        partial(json_segments.ragged_ends, dump.read),
-        f"{_SEGMENT_COLUMNS}, element_no bigint, text binary, is_last boolean",
+    cuts = _cuts(dump, max_element_bytes)
+    rows = cuts if dump.chunks is None else cuts.unionByName(dump.chunks, allowMissingColumns=True)
+    num_segments, size, reach = cuts.selectExpr("count(*)", "max(size)", "coalesce(max(reach), 0)").first()
+    even_share = math.ceil(num_segments / cuts.sparkSession.sparkContext.defaultParallelism)
+    # A run is no shorter than what leads up to it, so no segment goes to more than two.
+    length = max(min(run_bytes // (size or 1), even_share), reach, 1)
+    num_tasks = max(math.ceil(num_segments / length), 1)
+    runs = (
+        rows.select("*", *named(run=f"explode(sequence(segment_no DIV {length}, (segment_no + {reach}) DIV {length}))"))
+        .repartitionById(num_tasks, F.expr(f"int(pmod(hash(kind, file_name) + run, {num_tasks}))"))
+        .sortWithinPartitions(*_FILE, "run", "segment_no", *({"chunk_no"} & set(rows.columns)))
+        .select("*", *named(is_own=f"run = segment_no DIV {length}"))
     )
-    rejoined = ends.groupBy(*_ELEMENT).agg(
-        *named(line=f"string({_joined('segment_no', 'text')})", is_last="bool_or(is_last)")
+    pieces = runs.mapInArrow(
+        partial(json_segments.elements_of_runs, dump.read),
+        "kind string, file_name string, first_element bigint, element_no bigint, text binary, is_last boolean",
     )
-    return whole.select(*_ELEMENT, *named(line="string(text)")).unionByName(_without_outer_brackets(rejoined))
+    return _without_outer_brackets(pieces.select(*_ELEMENT, "is_last", *named(line="string(text)")))
 
 
 def _cuts(dump: Dump, max_element_bytes: int) -> DataFrame:
     """Steps 1 and 2. After a stray quote or bracket, the rest of a file may look like one element.
 
-    That fails here, before any task is asked to hold it.
+    That fails here, before any task is asked to hold it. So does a file that is cut off, before any earlier
+    output is replaced.
     """
     cuts = (
         dump.scans()
@@ -148,12 +146,16 @@ def _cuts(dump: Dump, max_element_bytes: int) -> DataFrame:
         .sortWithinPartitions(*_SEGMENT)
         .mapInArrow(
             json_segments.find_cuts,
-            f"{_SEGMENT_COLUMNS}, first_element bigint, commas bigint, first_comma bigint,"
-            " last_comma bigint, is_last boolean, open_bytes bigint",
+            f"{_SEGMENT_COLUMNS}, size bigint, first_element bigint, commas bigint, first_comma bigint,"
+            " last_comma bigint, is_last boolean, is_closed boolean, open_bytes bigint, reach bigint",
         )
     )
     endless = _refuse(f"'element ', first_element, ' does not end within {max_element_bytes} bytes'")
-    return materialize(cuts.where(f"IF(open_bytes <= {max_element_bytes}, true, {endless})"))
+    unclosed = _refuse("'its quotes or brackets do not pair up'")
+    is_sound = f"""CASE WHEN open_bytes > {max_element_bytes} THEN {endless}
+                        WHEN is_last AND NOT is_closed THEN {unclosed}
+                        ELSE true END"""
+    return materialize(cuts.where(is_sound))
 
 
 def _refuse(problem: str) -> str:

@@ -35,14 +35,13 @@ def read_body(segment: dict, start: int, stop: int | None) -> bytes:
     return segment["body"][start:stop]
 
 
-def read_file_range(segment: dict, start: int, stop: int | None) -> bytes:
-    """The reader for a row that points into a file, whose segments are ``segment_bytes`` long."""
+def read_file_range(segment: dict, start: int, stop: int | None, width: int) -> bytes:
+    """The reader for a row that points into a file, whose segments are ``width`` bytes long."""
     scheme, _, location = segment["file_name"].partition(":")
     if scheme == "file":
         system = pyarrow.fs.LocalFileSystem()
     else:
         system, location = pyarrow.fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}:{location}")
-    width = segment["segment_bytes"]
     with system.open_input_file(location) as file:
         return file.read_at((width if stop is None else stop) - start, segment["segment_no"] * width + start)
 
@@ -168,63 +167,76 @@ def find_cuts(batches: Batches) -> Batches:
 
 
 def _cuts_of_file(segments: Iterator[dict]) -> Iterator[dict]:
-    """Where each segment is cut, and how long the element that it starts in has grown by its first cut."""
-    state, depth, elements, open_bytes = _OUTSIDE, 0, 0, 0
+    """Where each segment is cut.
+
+    The element that it starts in began ``reach`` segments before it, and has ``open_bytes`` by the first cut.
+    """
+    state, depth, elements, open_bytes, reach = _OUTSIDE, 0, 0, 0, 0
     for segment, following in pairwise(chain(segments, [None])):
         scan = _Scan(*segment["scans"][state])
         commas = scan.commas if depth + scan.comma_depth == 1 else 0
         open_bytes += scan.first_comma if commas else segment["size"]
+        state, depth = scan.end_state, depth + scan.depth_change
         yield {
             **_place(segment),
+            "size": segment["size"],
             "first_element": elements,
             "commas": commas,
             "first_comma": scan.first_comma,
             "last_comma": scan.last_comma,
             "is_last": following is None,
+            "is_closed": state == _OUTSIDE and depth == 0,
             "open_bytes": open_bytes,
+            "reach": reach,
         }
-        state, depth, elements = scan.end_state, depth + scan.depth_change, elements + commas
+        elements, reach = elements + commas, reach + 1
         if commas:
-            open_bytes = segment["size"] - scan.last_comma - 1
+            open_bytes, reach = segment["size"] - scan.last_comma - 1, 1
 
 
-def inner_elements(read: Reader, batches: Batches) -> Batches:
-    """The elements between each segment's first and last separating comma."""
-    for segment in _rows(batches):
-        if segment["commas"] < 2:
-            continue
-        body = read(segment, segment["first_comma"], segment["last_comma"] + 1)
-        text = np.frombuffer(body, np.uint8)
-        positions, _ = _marks(body)
-        commas, depths, _, _ = _structure(text[positions], in_string=False)
-        cuts = positions[commas[depths == 0]]
-        count = len(cuts) - 1
-        offsets = (cuts - np.arange(len(cuts))).astype(np.int32)
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.delete(text, cuts))]
-        yield pa.record_batch(
-            {
-                "kind": pa.repeat(segment["kind"], count),
-                "file_name": pa.repeat(segment["file_name"], count),
-                "element_no": segment["first_element"] + 1 + np.arange(count),
-                "text": pa.Array.from_buffers(pa.binary(), count, buffers),
-            }
-        )
-
-
-def ragged_ends(read: Reader, batches: Batches) -> Batches:
-    """The text before each segment's first separating comma and after its last, or else all of it."""
-
-    def end(segment: dict, commas_before: int, start: int, stop: int | None) -> dict:
-        return {
-            **_place(segment),
-            "element_no": segment["first_element"] + commas_before,
-            "text": read(segment, start, stop),
-            "is_last": segment["is_last"] and stop is None,
-        }
+def elements_of_runs(read: Reader, batches: Batches) -> Batches:
+    """The elements that end in each run, in order. A segment comes as its cuts, followed by any chunks."""
 
-    for segment in _rows(batches):
+    def gathered(rows: Iterator[dict]) -> dict:
+        return next(rows) | {"body": b"".join(chunk["body"] for chunk in rows)}
+
+    for _, run in groupby(_rows(batches), itemgetter("kind", "file_name", "run")):
+        yield from _elements_of_run(read, (gathered(rows) for _, rows in groupby(run, itemgetter("segment_no"))))
+
+
+def _elements_of_run(read: Reader, segments: Iterator[dict]) -> Batches:
+    """Of the segments that lead up to a run, only the text after the last separating comma is used."""
+    unfinished, first_of_run = [], None
+    for segment in segments:
+        if segment["is_own"] and first_of_run is None:
+            first_of_run = segment["first_element"]
+        rest = segment["last_comma"] + 1 if segment["commas"] else 0
+        if segment["is_own"] and (segment["commas"] or segment["is_last"]):
+            body = read(segment, 0, None if segment["is_last"] else rest)
+            yield _elements_ending_in(segment, b"".join(unfinished), body, first_of_run)
         if segment["commas"]:
-            tail = end(segment, segment["commas"], segment["last_comma"] + 1, None)
-            yield pa.RecordBatch.from_pylist([end(segment, 0, 0, segment["first_comma"]), tail])
-        else:
-            yield pa.RecordBatch.from_pylist([end(segment, 0, 0, None)])
+            unfinished.clear()
+        unfinished.append(read(segment, rest, None))
+
+
+def _elements_ending_in(segment: dict, head: bytes, body: bytes, first_of_run: int) -> pa.RecordBatch:
+    """``head`` is the start of the first element, from earlier segments."""
+    cuts = np.zeros(0, np.int64)
+    if segment["commas"]:
+        inner = body[segment["first_comma"] : segment["last_comma"] + 1]
+        positions, _ = _marks(inner)
+        commas, depths, _, _ = _structure(np.frombuffer(inner, np.uint8)[positions], in_string=False)
+        cuts = len(head) + segment["first_comma"] + positions[commas[depths == 0]]
+    text = np.delete(np.frombuffer(head + body, np.uint8), cuts)
+    count = len(cuts) + segment["is_last"]
+    offsets = np.concatenate([[0], cuts - np.arange(len(cuts)), [len(text)]]).astype(np.int32)
+    return pa.record_batch(
+        {
+            "kind": pa.repeat(segment["kind"], count),
+            "file_name": pa.repeat(segment["file_name"], count),
+            "first_element": np.full(count, first_of_run),
+            "element_no": segment["first_element"] + np.arange(count),
+            "text": pa.Array.from_buffers(pa.binary(), count, [None, pa.py_buffer(offsets), pa.py_buffer(text)]),
+            "is_last": np.arange(count) == len(cuts),
+        }
+    )

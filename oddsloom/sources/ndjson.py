@@ -1,20 +1,112 @@
-"""Newline-delimited JSON files, as a DataFrame with one ``line`` per record."""
+"""Newline-delimited JSON files: reading their lines, parsing and numbering them, and writing them.
+
+Files may be compressed, may end their lines with LF, CR or both, and may start with a byte-order mark.
+"""
 
 from __future__ import annotations
 
+from typing import Literal
+
 from pyspark.sql import DataFrame, SparkSession
 
+from oddsloom.functions.expressions import named
+from oddsloom.functions.json_values import parts_of, syntax_problem, with_parsed
+from oddsloom.operators.joins import lookup
+from oddsloom.operators.running import EARLIER_ROWS, over
+from oddsloom.sources.scratch import materialize
+from oddsloom.sources.tables import write_table
+
+# Where a line is, as far as the task that reads it can tell: its file, its split, and its order in that.
+PLACE = ("_file", "_split", "_row")
+
+
+class MalformedLineError(ValueError):
+    """A line is not exactly one JSON value."""
+
+
+def _lines(spark: SparkSession, paths: tuple[str, ...]) -> DataFrame:
+    return spark.read.option("recursiveFileLookup", "true").text(list(paths))
+
 
 def read_ndjson(spark: SparkSession, *paths: str) -> DataFrame:
     """Every ``line`` of all files at or below ``paths``, with the ``source_file`` that holds it."""
-    text = spark.read.option("recursiveFileLookup", "true").text(list(paths))
-    return text.selectExpr("_metadata.file_path AS source_file", "value AS line")
+    return _lines(spark, paths).selectExpr("_metadata.file_path AS source_file", "value AS line")
+
 
+def read_placed(spark: SparkSession, *paths: str, by_folder: bool = False) -> DataFrame:
+    """The same with each line's ``PLACE``. ``by_folder`` takes a folder's files, in name order, for one file."""
+    source, split = "_metadata.file_path", "_metadata.file_block_start"
+    if by_folder:
+        source = f"left({source}, length({source}) - length(_metadata.file_name) - 1)"
+        split = f"struct(_metadata.file_name, {split})"
+    place = named(_file=f"xxhash64({source})", _split=split, _row="monotonically_increasing_id()")
+    return _lines(spark, paths).select(*named(source_file=source), *place, *named(line="value"))
 
-def write_ndjson(lines: DataFrame, path: str, *folders: str) -> None:
+
+def with_line_numbers(rows: DataFrame, all_lines: DataFrame) -> DataFrame:
+    """Replace the ``PLACE`` of some ``rows`` by their ``line_no`` in their file, from 1.
+
+    ``all_lines`` has the place of every line. Both must come from one stored or cached scan, as another scan
+    may split the files differently. Only a count per split is shuffled, however large a file is.
+    """
+    before = f"coalesce(sum(lines) {over(['_file'], ['_split'], EARLIER_ROWS)}, 0)"
+    shifts = materialize(
+        all_lines.groupBy("_file", "_split")
+        .agg(*named(first_row="min(_row)", lines="count(*)"))
+        .select("_file", "_split", *named(_shift=f"{before} + 1 - first_row"))
+    )
+    others = [name for name in rows.columns if name not in ("source_file", *PLACE)]
+    return lookup(rows, shifts, "_file", "_split").select("source_file", *named(line_no="_row + _shift"), *others)
+
+
+def scan_ndjson(
+    spark: SparkSession,
+    *paths: str,
+    malformed: Literal["fail", "skip", "keep"] = "fail",
+    by_folder: bool = False,
+    table: str | None = None,
+) -> DataFrame:
+    """Parse the files at or below ``paths`` without a schema: ``source_file``, ``line_no`` and a VARIANT ``record``.
+
+    The text is read once, into the Parquet ``table`` or else into scratch space, and later queries read only
+    the columns they need from there. A line that is not exactly one JSON value makes the scan ``fail`` with
+    the first such line's number, or is skipped, or is kept with its ``problem`` and its text in ``line``.
+    """
+    if malformed not in ("fail", "skip", "keep"):
+        raise ValueError(f"malformed must be fail, skip or keep, not {malformed!r}")
+    parsed = with_parsed(read_placed(spark, *paths, by_folder=by_folder), "line", "record").select(
+        "source_file",
+        *PLACE,
+        "record",
+        parts_of("record"),
+        *named(problem=f"IF(record IS NULL, {syntax_problem('line')}, NULL)", line="IF(record IS NULL, line, NULL)"),
+    )
+    stored = write_table(parsed, table) if table else materialize(parsed)
+    records = with_line_numbers(stored, stored)
+    if malformed == "keep":
+        return records
+    if malformed == "fail":
+        faulty = records.where("problem IS NOT NULL")
+        count, first = faulty.selectExpr("count(*)", "min(struct(source_file, line_no, problem))").first()
+        if count:
+            raise MalformedLineError(f"line {first[1]} of {first[0]} is {first[2]}, the first of {count} malformed")
+    return records.where("problem IS NULL").drop("problem", "line")
+
+
+def write_ndjson(lines: DataFrame, path: str, *folders: str, **options: object) -> None:
     """Replace ``path`` with the column ``line``, in one subfolder per value of ``folders``."""
     writer = lines.select("line", *folders).write.partitionBy(*folders)
-    writer.option("partitionOverwriteMode", "static").mode("overwrite").text(path)
+    writer.options(partitionOverwriteMode="static", **options).mode("overwrite").text(path)
+
+
+def write_in_order(lines: DataFrame, path: str, order: str, *folders: str) -> None:
+    """The same, such that each subfolder's files, in name order, hold its lines by the column ``order``.
+
+    A space keeps a byte-order mark that starts a line from being taken for that of a file.
+    """
+    guarded = named(line=r"IF(startswith(line, '\uFEFF'), concat(' ', line), line)")
+    ordered = lines.select(*folders, order, *guarded).repartitionByRange(*folders, order)
+    write_ndjson(ordered.sortWithinPartitions(*folders, order), path, *folders)
 
 
 def write_numbered(lines: DataFrame, path: str) -> None:
@@ -33,3 +125,36 @@ def read_numbered(spark: SparkSession, path: str) -> DataFrame:
         f"int(substring_index({numbers}, ':', 1)) AS shard",
         r"substring(line, instr(line, '\t') + 1) AS line",
     )
+
+
+def write_elements(elements: DataFrame, path: str) -> None:
+    """Replace ``path`` with the array elements of dump files, one NDJSON file per run of consecutive ones.
+
+    The files lie in ``kind=KIND/file=NAME/first=NUMBER``, so a dump file's lines are in their original order
+    when its paths are sorted. A line's origin follows from its path and position, and need not be stored.
+    ``NAME`` is percent-encoded, with a tilde for the percent sign.
+    """
+    name = "replace(replace(url_encode(file_name), '*', '%2A'), '%', '~')"
+    placed = elements.select("kind", *named(file=name, first="lpad(first_element, 15, '0')"), "element_no", "line")
+    folders = ("kind", "file", "first")
+    write_ndjson(placed.sortWithinPartitions(*folders, "element_no"), path, *folders, maxRecordsPerFile=0)
+
+
+def read_elements(spark: SparkSession, path: str) -> DataFrame:
+    """The ``kind``, ``file_name``, ``element_no`` and ``line`` that :func:`write_elements` stored.
+
+    A run has a bounded size, so each file is read as one value. Nothing is shuffled.
+    """
+
+    def folder(number: int) -> str:
+        value = f"regexp_extract(_metadata.file_path, '/kind=([^/]*)/file=([^/]*)/first=([0-9]+)/[^/]*$', {number})"
+        return f"IF({value} = '__HIVE_DEFAULT_PARTITION__', '', {value})"
+
+    return (
+        spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+        .select("value", *named(kind=folder(1), file=folder(2), first=f"bigint({folder(3)})"))
+        .selectExpr("*", "url_decode(replace(file, '~', '%')) AS file_name")
+        .selectExpr("kind", "file_name", "first", r"posexplode(split(value, '\n')) AS (position, line)")
+        .where("line <> ''")
+        .select("kind", "file_name", *named(element_no="first + position"), "line")
+    )
