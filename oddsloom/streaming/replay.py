@@ -16,6 +16,10 @@ from oddsloom.streaming.base import LiveTable
 DELIVERIES = 3
 
 
+class ChangedInputError(ValueError):
+    """Rows that were already delivered have been changed or removed, and a stream cannot take them back."""
+
+
 @dataclass(frozen=True)
 class Feed:
     """Stored rows, and SQL that puts each of them in one of the deliveries 0 to ``count`` - 1."""
@@ -45,7 +49,8 @@ def replay(
 
     ``combine`` makes one stream of the streams of several feeds. Every delivery is a new run of
     the query from its saved progress. Rows that an earlier replay delivered are not delivered again, so a
-    stopped replay goes on where it was, and one of a grown table takes in the new rows.
+    stopped replay goes on where it was, and one of a grown table takes in the new rows. A table that has lost
+    delivered rows is refused, since a corrected row would count twice.
     """
     spark = table.spark
     folders = [f"{table.folder}/replay/{number}" for number in range(len(feeds))]
@@ -66,7 +71,10 @@ def _stage(feed: Feed, folder: str) -> DataFrame:
     spark, inbox, rows = feed.rows.sparkSession, f"{folder}/inbox", feed.rows
     files.make_folder(spark, inbox)
     if files.child_names(spark, inbox):
-        rows = rows.exceptAll(spark.read.schema(rows.schema).parquet(inbox, recursiveFileLookup=True))
+        delivered = spark.read.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
+        if lost := delivered.exceptAll(rows).count():
+            raise ChangedInputError(f"the input lacks {lost} of the rows in {inbox}; replay it into a new folder")
+        rows = rows.exceptAll(delivered)
     writer = rows.select("*", *named(delivery=feed.delivery)).write.partitionBy("delivery")
     writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(f"{folder}/waiting")
     return spark.readStream.schema(feed.rows.schema).parquet(inbox, recursiveFileLookup=True)

@@ -9,6 +9,7 @@ from oddsloom.profit.positions import binary_profits
 from oddsloom.streaming.comments import CommentLinks, bets_and_comments
 from oddsloom.streaming.exports import DistinctBets, LoadedBets
 from oddsloom.streaming.markets import HourlyVolume, PositionProfits
+from oddsloom.streaming.replay import ChangedInputError
 from oddsloom.streaming.users import InactivityAlerts, Streaks, UserActivity
 from tests.support import (
     DAY,
@@ -114,6 +115,14 @@ def test_a_rerun_takes_in_the_rows_that_the_input_has_gained(spark, tmp_path):
         assert_rows(live.stream_streaks(spark, data, str(tmp_path / "out")), [("u", 0, 59 * HOUR, size, 2)])
 
 
+def test_a_rerun_refuses_an_input_in_which_a_delivered_row_was_corrected(spark, tmp_path):
+    first, corrected = (write_tables(tmp_path / str(amount), bets=[bet(amount=amount)]) for amount in (10.0, 12.0))
+    live.stream_market_hourly_volume(spark, first, str(tmp_path))
+    with pytest.raises(ChangedInputError, match="lacks 1 of the rows"):
+        live.stream_market_hourly_volume(spark, corrected, str(tmp_path))
+    assert_rows(HourlyVolume(spark, f"{tmp_path}/hourly_volume").read().select("num_bets", "bought"), [(1, 10.0)])
+
+
 def test_one_bet_of_a_very_busy_user_rewrites_one_day(spark, tmp_path):
     table, step = UserActivity(spark, str(tmp_path)), 30 * DAY // 200_000
     table.apply(spark.range(200_000).selectExpr("'u' AS userId", f"id * {step} AS createdTime"), 0)
