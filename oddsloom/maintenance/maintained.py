@@ -10,10 +10,13 @@ from oddsloom import schemas
 from oddsloom.functions.markets import IS_BINARY
 from oddsloom.ingest.records import RECORD_TYPES
 from oddsloom.maintenance.exports import latest_states
-from oddsloom.maintenance.monthly_bets import MonthlyBets
+from oddsloom.maintenance.monthly_bets import HISTORY, MonthlyBets
 from oddsloom.maintenance.refresh import FeatureSnapshots, markets_with_new_terms, refresh_profits
 from oddsloom.maintenance.upserts import start_from, upsert
-from oddsloom.profit.positions import binary_profits, require_unique_markets
+from oddsloom.profit.positions import binary_profits, holdings, require_unique_markets
+from oddsloom.session import concurrently
+from oddsloom.sources.batch_log import BatchLog
+from oddsloom.sources.clustered import in_buckets_of
 from oddsloom.sources.keyed import KeyedTable
 from oddsloom.sources.tables import History, Tables
 
@@ -35,6 +38,11 @@ class MaintainedTables:
         """The profit table. The market leads its key, since a market's positions change together."""
         return KeyedTable(self.spark, f"{self.folder}/profits", schemas.PROFITS, ["contractId", "userId"])
 
+    @property
+    def ledger(self) -> BatchLog:
+        """The holdings that each version of the profits added, by market. They spare a refresh the old bets."""
+        return BatchLog(self.spark, f"{self.folder}/holdings", schemas.BETS, key="contractId")
+
     @property
     def features(self) -> FeatureSnapshots:
         """The churn features by date."""
@@ -62,19 +70,42 @@ class MaintainedTables:
         else:
             upsert(self.states(kind), latest_states(received))
 
+    def start_profits(self, tables: Tables) -> None:
+        """Store the profits of the history, unless an earlier run already has. The markets must have been started.
+
+        The history's bets are read where they lie, this once.
+        """
+        if self.profits.latest_version() is None:
+            bets = self.bets.read([HISTORY]) if HISTORY in self.bets.loaded() else tables.bets
+            contracts = self.states("contracts").read(before=1)
+            concurrently(
+                self.spark,
+                lambda: require_unique_markets(contracts.where(IS_BINARY)),
+                lambda: self.ledger.append(holdings(bets), 0),
+            )
+            profits = binary_profits(self.ledger.written_in(0), contracts)
+            self.profits.merge(profits, note={"deliveries": [], "markets": 0})
+
     def update_profits(self) -> None:
-        """Build the profit table, or bring it up to the bets and markets as they are now.
+        """Bring the started profit table up to the bets and markets as they are now.
 
         Each version notes which deliveries and which market version it reflects. So nothing is missed after
-        a stop, or when another job has taken in the exports.
+        a stop, or when another job has taken in the exports. Only what has come since then is read whole. Of
+        the markets and the ledger, just the buckets that it names are.
         """
         markets, seen = self.states("contracts"), self.profits.note()
-        now = {"deliveries": self.bets.loaded(), "markets": markets.latest_version()}
-        bets, contracts = self.bets.read(), markets.read()
-        if not seen:
-            require_unique_markets(contracts.where(IS_BINARY))
-            self.profits.merge(binary_profits(bets, contracts), note=now)
-        elif seen != now:
-            changed = markets_with_new_terms(contracts, markets.read(before=seen["markets"] + 1))
-            new_bets = bets.where(~bets.delivery.isin(seen["deliveries"]))
-            refresh_profits(self.profits, bets, contracts, new_bets, changed, note=now)
+        now = {"deliveries": self.bets.appended(), "markets": markets.latest_version()}
+        if seen == now:
+            return
+        version = self.profits.latest_version() + 1
+        delivered = self.bets.read([name for name in now["deliveries"] if name not in seen["deliveries"]])
+        rewritten = markets.keys_written_after(seen["markets"])
+        buckets, _ = concurrently(
+            self.spark,
+            lambda: in_buckets_of(rewritten.union(delivered.select("contractId")), "id"),
+            lambda: self.ledger.append(holdings(delivered), version),
+        )
+        contracts = markets.read(buckets=buckets)
+        changed = markets_with_new_terms(contracts, markets.read(before=seen["markets"] + 1, buckets=buckets))
+        held = self.ledger.read_before(version + 1, buckets)
+        refresh_profits(self.profits, held, contracts, self.ledger.written_in(version), changed, note=now)

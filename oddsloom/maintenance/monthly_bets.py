@@ -11,8 +11,9 @@ from pyspark.sql.types import StructType
 from oddsloom import schemas
 from oddsloom.functions.expressions import named
 from oddsloom.functions.times import utc_date
-from oddsloom.maintenance.exports import first_deliveries, not_yet_stored, replace_partitions
+from oddsloom.maintenance.exports import first_deliveries, not_yet_stored
 from oddsloom.sources import files
+from oddsloom.sources.clustered import BUCKET, clustered, in_buckets_of
 from oddsloom.sources.scratch import materialize
 from oddsloom.sources.tables import conform, small_table
 
@@ -28,7 +29,7 @@ _IDENTITY = f"coalesce(id, concat_ws(':', 'line', shard, line_id, xxhash64({_CON
 
 @dataclass(frozen=True)
 class MonthlyBets:
-    """Bets under ``bet_month=.../delivery=...``, in files that are sorted by market.
+    """Bets under ``bet_month=.../delivery=...``, in files that are clustered by the bets' own ids.
 
     A delivery is the history, or a shard with a checksum of its bets, so a shard number can be used again
     for other bets. It only ever overwrites its own folders, and counts once it is marked as loaded. So
@@ -38,16 +39,21 @@ class MonthlyBets:
     spark: SparkSession
     path: str
 
-    def read(self) -> DataFrame:
-        """The bets of all loaded deliveries, with their month and delivery."""
+    def read(self, deliveries: list[str] | None = None, buckets: str = "true") -> DataFrame:
+        """The bets of all loaded ``deliveries`` or of the given ones, with their month and delivery."""
         files.make_folder(self.spark, self.path)
-        stored = self.spark.read.schema(StructType([*schemas.BETS, *_OPTIONAL, *_FOLDERS])).parquet(self.path)
-        return stored.where(stored.delivery.isin(self.loaded()))
+        stored = self.spark.read.schema(StructType([*schemas.BETS, *_OPTIONAL, *BUCKET, *_FOLDERS])).parquet(self.path)
+        wanted = stored.delivery.isin(self.loaded() if deliveries is None else deliveries)
+        return stored.where(wanted).where(buckets).drop(*BUCKET.names)
 
     def loaded(self) -> list[str]:
         """The deliveries that are stored in full."""
         return files.child_names(self.spark, f"{self.path}/_loaded")
 
+    def appended(self) -> list[str]:
+        """Those of them that came from exports."""
+        return [delivery for delivery in self.loaded() if delivery != HISTORY]
+
     def start_from(self, history: DataFrame) -> None:
         """Store the existing bets, unless an earlier run already has."""
         if HISTORY not in self.loaded():
@@ -61,12 +67,15 @@ class MonthlyBets:
         if pending := [shard for shard in shards if shard.delivery not in loaded]:
             names = F.broadcast(small_table(self.spark, pending, "shard int, delivery string"))
             bets = delivered.join(names, "shard").withColumn("id", F.expr(_IDENTITY))
-            new = first_deliveries(not_yet_stored(bets, self.read().where(f"delivery <> '{HISTORY}'")))
-            self._store(materialize(new), [shard.delivery for shard in pending])
+            new = first_deliveries(bets)
+            if earlier := self.appended():
+                new = materialize(not_yet_stored(new, self.read(earlier, in_buckets_of(bets, "id"))))
+            self._store(new, [shard.delivery for shard in pending])
 
     def _store(self, bets: DataFrame, deliveries: list[str]) -> None:
         rows = conform(bets, schemas.BETS, StructType([*_OPTIONAL, _FOLDERS["delivery"]]))
-        replace_partitions(rows.select("*", *named(bet_month=_BET_MONTH)), self.path, _FOLDERS.names, "contractId")
+        writer = clustered(rows.select("*", *named(bet_month=_BET_MONTH)), "id", folders=tuple(_FOLDERS.names))
+        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
         for delivery in deliveries:
             files.touch(self.spark, f"{self.path}/_loaded/{delivery}")
 

@@ -6,13 +6,13 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from oddsloom.churn.features import feature_table
 from oddsloom.functions.expressions import named
 from oddsloom.functions.markets import IS_BINARY, RESOLVE_TIME
 from oddsloom.maintenance.upserts import with_previous
-from oddsloom.operators.joins import lookup, scan_filter, with_market
+from oddsloom.operators.joins import lookup, with_market
 from oddsloom.profit.positions import POSITION_KEY, binary_profits
 from oddsloom.sources.keyed import KeyedTable
 from oddsloom.sources.scratch import materialize
@@ -46,28 +46,22 @@ def refresh_profits(
 ) -> None:
     """Recompute only the positions that have ``new_bets`` or lie on ``changed_markets``.
 
-    ``bets`` and ``contracts`` already include the changes. Positions are recomputed from all their
-    bets rather than adjusted, so repeating a refresh changes nothing. The history meets only one
-    join, which leaves the bets on markets where anything happened.
+    ``bets`` and ``contracts`` already include the changes, and need only cover the markets concerned.
+    Positions are recomputed from all their bets rather than adjusted, so repeating a refresh changes nothing.
     """
-    news = changed_markets.select("id", *named(changed="true")).unionByName(
-        new_bets.select(*named(id="contractId", changed="false"))
+    news = changed_markets.select("id", "was_binary", *named(changed="true")).unionByName(
+        new_bets.select(*named(id="contractId", was_binary="false", changed="false"))
     )
-    touched = materialize(news.groupBy("id").agg(*named(changed="bool_or(changed)")).join(contracts, "id"))
+    flags = named(changed="bool_or(changed)", was_binary="bool_or(was_binary)")
+    touched = materialize(news.groupBy("id").agg(*flags).join(contracts, "id"))
     traded = new_bets.select(*POSITION_KEY, *named(traded="true")).distinct()
-    binary = touched.where(IS_BINARY)
-    candidates = with_market(bets.where(_on_markets(binary)), binary, "changed")
+    candidates = with_market(bets, touched.where(IS_BINARY), "changed")
     affected = lookup(candidates, traded, *POSITION_KEY, how="left").where("changed OR traded")
-    dropped = touched.join(changed_markets.where("was_binary"), "id", "left_semi").where(f"({IS_BINARY}) IS NOT TRUE")
-    deleted = with_market(table.read().where(_on_markets(dropped)), dropped, how="left_semi")
+    dropped = touched.where(f"was_binary AND ({IS_BINARY}) IS NOT TRUE")
+    deleted = with_market(bets.where("userId IS NOT NULL"), dropped, how="left_semi")
     table.merge(binary_profits(affected, touched), deleted, note=note)
 
 
-def _on_markets(markets: DataFrame) -> Column:
-    """A filter that lets a scan skip other markets, and that spares it altogether if there are none."""
-    return scan_filter(markets.select(*named(contractId="id")), "contractId")
-
-
 @dataclass(frozen=True)
 class FeatureSnapshots:
     """The feature table as of different dates, each in a folder ``as_of=DATE`` of its own."""

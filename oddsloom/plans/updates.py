@@ -73,15 +73,12 @@ def bets_append(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def profits_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the profits of the history, then update only the positions that the exports affect."""
     tables, kept = _folders(spark, data_dir, out_dir)
-    kinds = ("bets", "contracts")
+    kept.start_from(tables, "contracts")
 
-    def store_history() -> None:
-        concurrently(spark, *(partial(kept.start_from, tables, kind) for kind in kinds))
-        kept.update_profits()
+    def take_in(kind: str) -> None:
+        kept.take_in(receive(tables.export_lines(kind), kind, kept.folder), kind)
 
-    receipts = (partial(receive, tables.export_lines(kind), kind, kept.folder) for kind in kinds)
-    *received, _ = concurrently(spark, *receipts, store_history)
-    concurrently(spark, *(partial(kept.take_in, *export) for export in zip(received, kinds, strict=True)))
+    concurrently(spark, partial(kept.start_profits, tables), partial(take_in, "bets"), partial(take_in, "contracts"))
     kept.update_profits()
     return kept.profits.read()
 
@@ -135,7 +132,7 @@ def start_daily_tables(kept: MaintainedTables, tables: Tables, study: Study = DE
 
     copies = (partial(kept.start_from, tables, kind) for kind in KINDS)
     concurrently(spark, partial(Stages(spark).run, model_path, fit_model), *copies)
-    kept.update_profits()
+    kept.start_profits(tables)
 
 
 def apply_delivery(kept: MaintainedTables, delivery: Mapping[str, DataFrame], study: Study) -> DataFrame:

@@ -48,6 +48,16 @@ def position_totals(bets: DataFrame, markets: DataFrame) -> DataFrame:
     return _by_position(bets, markets).agg(*named(profit=_PROFIT, lastBetTime="max(createdTime)"))
 
 
+def holdings(bets: DataFrame) -> DataFrame:
+    """One bet for each side of each position, which gives the same profit as all of them on any market terms."""
+    amount = "IF(count(amount) = count(*), sum(amount), NULL)"
+    return (
+        bets.dropna(subset=POSITION_KEY)
+        .groupBy(*POSITION_KEY, "outcome")
+        .agg(*named(amount=amount, shares="sum(shares)", createdTime="max(createdTime)"))
+    )
+
+
 def combine_totals(parts: DataFrame) -> DataFrame:
     """The :func:`position_totals` of several sets of bets together, from the totals of each set."""
     profit = "IF(count(profit) = count(*), sum(profit), NULL)"

@@ -1,4 +1,4 @@
-"""An append-only Parquet table with one folder per batch of a stream."""
+"""An append-only Parquet table with one folder per numbered batch."""
 
 from __future__ import annotations
 
@@ -9,27 +9,33 @@ from pyspark.sql.types import StructType
 
 from oddsloom.schemas import LONG, schema_of
 from oddsloom.sources import files
+from oddsloom.sources.clustered import BUCKET, clustered
 
 
 @dataclass(frozen=True)
 class BatchLog:
-    """A batch that is written again replaces its own folder, so its rows are there exactly once."""
+    """A batch that is written again replaces its own folder, so its rows are there exactly once.
+
+    Given a ``key``, the files are clustered by it, and a read may name the ``buckets`` that it needs.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
+    key: str | None = None
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one batch."""
-        rows.select(*self.schema.names).write.mode("overwrite").parquet(self._folder(batch_id))
+        rows = rows.select(*self.schema.names)
+        (clustered(rows, self.key) if self.key else rows.write).mode("overwrite").parquet(self._folder(batch_id))
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
         return self._batches("true")
 
-    def read_before(self, batch_id: int) -> DataFrame:
+    def read_before(self, batch_id: int, buckets: str = "true") -> DataFrame:
         """The rows of the earlier batches, whether or not this one was begun before a stop."""
-        return self._batches(f"batch < {batch_id}")
+        return self._batches(f"batch < {batch_id} AND {buckets}")
 
     def written_in(self, batch_id: int) -> DataFrame:
         """The rows of one batch."""
@@ -37,8 +43,8 @@ class BatchLog:
 
     def _batches(self, condition: str) -> DataFrame:
         files.make_folder(self.spark, self.path)
-        reader = self.spark.read.schema(StructType([*self.schema, *schema_of(batch=LONG)]))
-        return reader.parquet(self.path).where(condition).drop("batch")
+        reader = self.spark.read.schema(StructType([*self.schema, *BUCKET, *schema_of(batch=LONG)]))
+        return reader.parquet(self.path).where(condition).select(*self.schema.names)
 
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/batch={batch_id}"

@@ -2,8 +2,8 @@
 
 Each change is written to a new numbered folder, which counts only once its marker file exists. It holds
 just the rows that changed, so a write costs as much as the change is large. When folders pile up, the
-newest ones are combined, and an older one joins them only if it is of their size. Files are sorted by key,
-so a read of a few keys skips the rest. Nothing is changed in place.
+newest ones are combined, and an older one joins them only if it is of their size. Files are clustered by the
+first column of the key, so a read of some keys skips the rest. Nothing is changed in place.
 """
 
 from __future__ import annotations
@@ -15,13 +15,13 @@ from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from oddsloom.functions.expressions import named
-from oddsloom.operators.joins import lookup, scan_filter
+from oddsloom.operators.joins import lookup
 from oddsloom.schemas import FLAG, LONG, schema_of
 from oddsloom.sources import files
+from oddsloom.sources.clustered import BUCKET, clustered, in_buckets_of
 from oddsloom.sources.tables import conform
 
 _MARKER, _NOTE = "_COMMITTED", "_NOTE"
@@ -62,14 +62,20 @@ class KeyedTable:
             return {}
         return json.loads(files.read_text(self.spark, paths[0]))
 
-    def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
+    def read(self, before: int | None = None, only: DataFrame | None = None, buckets: str | None = None) -> DataFrame:
         """The table as it is now, or as it was ``before`` a version was written.
 
-        ``only`` holds distinct keys. They restrict the scan, and the rows before anything is shuffled.
+        ``only`` holds distinct keys. They restrict the scan, and the rows before anything is shuffled. A caller
+        that reads several tables for the same keys can work out their ``buckets`` once, by :func:`in_buckets_of`.
         """
-        rows = self._newest_rows(self._current_folders(before), only)
+        rows = self._newest_rows(self._current_folders(before), only, buckets)
         return rows.where("NOT _deleted").select(*self.schema.names)
 
+    def keys_written_after(self, version: int) -> DataFrame:
+        """The keys that later versions upserted or deleted, perhaps several times. Older folders are not read."""
+        folders = [folder for folder in self._current_folders() if folder.version > version]
+        return self._scan(folders).where(f"_version > {version}").select(*self.key)
+
     def written_in(self, version: int) -> DataFrame:
         """The rows that one version upserted."""
         rows = self._scan(self._current_folders(version + 1)[-1:])
@@ -123,13 +129,13 @@ class KeyedTable:
         # A delete must be remembered for as long as an older folder may hold its key.
         rows = self._newest_rows(folders[first:]).where("true" if first else "NOT _deleted")
         kind = f"since{folders[first].since}" if first else "full"
-        self._commit(rows.repartitionByRange(*self.key), f"{folders[-1].version:010}.{kind}", note)
+        self._commit(rows, f"{folders[-1].version:010}.{kind}", note)
 
     def _commit(self, rows: DataFrame, name: str, note: Mapping | None) -> None:
         folder = f"{self.path}/{name}"
         if not files.exists(self.spark, folder):
             self._made_here[folder] = files.NewFolder(self.spark, folder)
-        rows.sortWithinPartitions(*self.key).write.mode("overwrite").parquet(folder)
+        clustered(rows, *self.key).mode("overwrite").parquet(folder)
         if note:
             files.write_text(self.spark, f"{folder}/{_NOTE}", json.dumps(note))
         files.touch(self.spark, f"{folder}/{_MARKER}")
@@ -151,18 +157,22 @@ class KeyedTable:
                 before = folder.since
         return current
 
-    def _scan(self, folders: Sequence[_Folder]) -> DataFrame:
-        reader = self.spark.read.schema(StructType([*self.schema, *_BOOKKEEPING]))
-        rows = reader.parquet(*(folder.path for folder in folders))
+    def _scan(self, folders: Sequence[_Folder], buckets: str | None = None) -> DataFrame:
+        reader = self.spark.read.schema(StructType([*self.schema, *_BOOKKEEPING, *BUCKET]))
+        rows = reader.parquet(*(folder.path for folder in folders)).where(buckets or "true").drop(*BUCKET.names)
         return rows if folders else rows.limit(0)
 
-    def _newest_rows(self, folders: Sequence[_Folder], only: DataFrame | None = None) -> DataFrame:
+    def _newest_rows(
+        self, folders: Sequence[_Folder], only: DataFrame | None = None, buckets: str | None = None
+    ) -> DataFrame:
         """The rows of each key's last version in ``folders``, deletes included."""
-        wanted = scan_filter(only, *self.key) if folders and only is not None else F.lit(True)
-        rows = self._scan(folders).where(wanted)
+        if folders and only is not None and buckets is None:
+            first, *others = self.key
+            buckets = in_buckets_of(only, first, *(name for name in others if self.schema[name].dataType == LONG))
+        rows = self._scan(folders, buckets)
         if len(folders) < 2:
             return rows if only is None else lookup(rows, only, *self.key, how="left_semi")
-        newest = self._scan(folders[1:]).where(wanted).groupBy(*self.key).agg(*named(_newest="max(_version)"))
+        newest = self._scan(folders[1:], buckets).groupBy(*self.key).agg(*named(_newest="max(_version)"))
         if only is None:
             rows = lookup(rows, newest, *self.key, how="left")
         else:

@@ -9,10 +9,10 @@ from oddsloom.functions.times import HOUR_MS, period_no
 from oddsloom.operators.joins import lookup
 from oddsloom.operators.running import with_trailing
 from oddsloom.schemas import DOUBLE, LONG, TEXT, schema_of
+from oddsloom.sources.batch_log import BatchLog
 from oddsloom.sources.keyed import KeyedTable
 from oddsloom.sources.scratch import cached
 from oddsloom.streaming.base import LiveTable
-from oddsloom.streaming.batch_log import BatchLog
 
 _PLACE = ["userId", "contractId"]
 _INSTANT = [*_PLACE, "createdTime"]

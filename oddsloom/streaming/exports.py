@@ -10,9 +10,10 @@ from oddsloom.ingest.loading import split_by_verdict
 from oddsloom.ingest.records import accepted, validate
 from oddsloom.maintenance.exports import BET_ID, POSITION, first_deliveries, not_yet_stored
 from oddsloom.schemas import BETS, INT, LONG, TEXT, schema_of
+from oddsloom.sources.batch_log import BatchLog
+from oddsloom.sources.clustered import in_buckets_of
 from oddsloom.sources.scratch import cached
 from oddsloom.streaming.base import LiveTable
-from oddsloom.streaming.batch_log import BatchLog
 
 _LOADED = StructType([*schema_of(line_id=LONG, shard=INT), *BETS, *schema_of(bet_date=DateType())])
 _REJECTED = schema_of(line_id=LONG, shard=INT, reason=TEXT, field=TEXT, line=TEXT)
@@ -46,15 +47,15 @@ class DistinctBets(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.bets = BatchLog(spark, f"{folder}/bets", _FIRST_DELIVERIES)
+        self.bets = BatchLog(spark, f"{folder}/bets", _FIRST_DELIVERIES, key="id")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return accepted(validate(stream, "bets"), "bets", *POSITION, BET_ID)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            fresh = not_yet_stored(batch, self.bets.read_before(batch_id))
-            self.bets.append(first_deliveries(fresh).sortWithinPartitions("id"), batch_id)
+            fresh = not_yet_stored(batch, self.bets.read_before(batch_id, in_buckets_of(batch, "id")))
+            self.bets.append(first_deliveries(fresh), batch_id)
 
     def read(self) -> DataFrame:
         return self.bets.read()

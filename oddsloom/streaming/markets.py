@@ -9,10 +9,10 @@ from oddsloom.functions.markets import IS_BINARY, IS_REDEMPTION
 from oddsloom.functions.times import HOUR_MS
 from oddsloom.profit.positions import POSITION_KEY, as_profit_rows, combine_totals, position_totals
 from oddsloom.schemas import DOUBLE, LONG, PROFITS, TEXT, schema_of
+from oddsloom.sources.batch_log import BatchLog
 from oddsloom.sources.keyed import KeyedTable
 from oddsloom.sources.scratch import cached
 from oddsloom.streaming.base import LiveTable
-from oddsloom.streaming.batch_log import BatchLog
 
 # The hour leads the key, so that a batch of recent bets reads only the recent part of each file.
 _HOUR_KEY = ("hour_ms", "contractId")

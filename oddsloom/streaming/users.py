@@ -19,10 +19,10 @@ from oddsloom.operators.joins import lookup
 from oddsloom.operators.running import over
 from oddsloom.operators.spans import SPANS, bet_spans, merge_spans
 from oddsloom.schemas import LONG, TEXT, schema_of
+from oddsloom.sources.batch_log import BatchLog
 from oddsloom.sources.keyed import KeyedTable
 from oddsloom.sources.scratch import cached
 from oddsloom.streaming.base import LiveTable
-from oddsloom.streaming.batch_log import BatchLog
 from oddsloom.study import DEFAULT_STUDY, Study
 
 _USER = ["userId"]

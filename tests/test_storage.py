@@ -84,6 +84,14 @@ def test_small_changes_neither_read_nor_rewrite_a_large_table(spark, tmp_path):
     assert table.read().count() == table.read(before=4).count() == 399_999
 
 
+def test_the_share_of_a_table_that_is_read_follows_the_number_of_scattered_keys(spark, tmp_path):
+    table, size = KeyedTable(spark, str(tmp_path), PAIRS, ["k"]), 8_000_000
+    table.merge(spark.range(size, numPartitions=8).selectExpr("string(id) AS k", "id AS v"))
+    for num_keys in (8, 80, 160, 400):
+        wanted = table.read(only=spark.range(0, size, size // num_keys).selectExpr("string(id) AS k"))
+        assert wanted.count() == num_keys and rows_scanned(wanted) < num_keys * size / 900
+
+
 def test_working_tables_go_at_the_end_of_their_block(spark):
     with scratch.working_tables(spark) as store:
         passing = store(spark.range(3))
