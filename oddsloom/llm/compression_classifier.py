@@ -4,8 +4,13 @@ One dictionary is trained on good texts and one on bad ones. A text's *margin* i
 one saves over the bad one, per byte of text. Logistic regression turns it into a probability (Platt,
 "Probabilistic outputs for support vector machines", 1999), fitted on texts that neither dictionary has seen.
 
-A text that only repeats itself shrinks to almost nothing with any dictionary, so its margin says little.
-The calibration therefore also sees the logarithm of the mean compression ratio.
+A dictionary helps only until a text has a history of its own, so texts are compressed in short pieces. Two kinds
+of text still have a margin near 0 that says nothing, and both can only lose by it:
+
+- One that repeats itself shrinks with any dictionary. The calibration also sees how far its compression ratio
+  lies below that of a typical good text.
+- Noise suits neither dictionary. If the good one does clearly worse on a text than on the good examples, the
+  score is at most one half.
 """
 
 from __future__ import annotations
@@ -34,15 +39,42 @@ send_with_tasks(__name__)
 _LEVEL = 3
 # The compressed size of an empty text.
 _FRAME_BYTES = 9
+PIECE_BYTES = 1024
+# A margin is taken over this many bytes more than the text has, so that luck with a few words counts for little.
+PRIOR_BYTES = 128
+# How much further than 99% of the good examples a text may fall behind having no dictionary, per byte.
+_LOSS_ALLOWANCE = 0.02
 _RIDGE = 1e-4
 
 
 class CompressionModel(NamedTuple):
-    """Two dictionaries, and the log-odds ``weights`` of a constant, the margin and the log ratio."""
+    """Two dictionaries, what is usual for good texts, and the log-odds ``weights`` of the three inputs."""
 
     good: bytes
     bad: bytes
-    weights: tuple[float, float, float]
+    typical_ratio: float = 1.0
+    max_ratio: float = np.inf
+    max_loss: float = np.inf
+    weights: tuple[float, float, float] = (0.0, 0.0, 0.0)
+
+
+class _Sizes(NamedTuple):
+    """Per text: its bytes, those of its pieces with either dictionary and with none, and those of it in one piece."""
+
+    plain: np.ndarray
+    good: np.ndarray
+    bad: np.ndarray
+    unaided: np.ndarray
+    whole: np.ndarray
+
+    def per_byte(self, size: np.ndarray) -> np.ndarray:
+        return size / (self.plain + _FRAME_BYTES)
+
+    def inputs(self, typical_ratio: float) -> np.ndarray:
+        """A row per text: the constant 1, its margin, and the logarithm of its ratio's shortfall."""
+        shortfall = np.log(np.minimum(self.per_byte(self.whole) / typical_ratio, 1))
+        margin = (self.bad - self.good) / (self.plain + PRIOR_BYTES)
+        return np.column_stack([np.ones(len(margin)), margin, shortfall])
 
 
 def fit_compression_model(
@@ -57,7 +89,7 @@ def fit_compression_model(
     Of each class, at most ``max_texts`` distinct whole texts and ``max_bytes`` are used, chosen by their
     hash. Every second one trains the dictionary, and the others calibrate, weighted back to the size of
     their class. A text counts once per class, however often it is repeated or labelled. Other labels, null
-    ids and empty texts are not used. Without any example, every score is one half.
+    ids and empty texts are not used. Without any example, every text that is not empty scores one half.
     """
     texts = as_documents(documents).select("doc_id", "text", *named(draw="xxhash64(text)"))
     marks = labels.select(*named(doc_id="bigint(doc_id)", quality="int(quality)")).distinct()
@@ -73,32 +105,44 @@ def fit_compression_model(
     # A small class must not lose merely because the other one can fill a larger dictionary.
     size = min(dictionary_bytes, *(max(sum(map(len, sample[::2])) // 4, 1024) for sample in samples))
     bad, good = (_train_dictionary(sample[::2], size) for sample in samples)
-    inputs = [compression_inputs(sample[1::2] or sample, good, bad) for sample in samples]
-    return CompressionModel(good, bad, calibrate(inputs, [members.count() for members in classes]))
+    model = CompressionModel(good, bad)
+    measured = [_measure(sample[1::2] or sample, model) for sample in samples]
+    if samples[1]:
+        model = _with_norms(model, measured[1])
+    inputs = [sizes.inputs(model.typical_ratio) for sizes in measured]
+    *weights, of_shortfall = calibrate(inputs, [members.count() for members in classes])
+    return model._replace(weights=(*weights, max(of_shortfall, 0.0)))
+
+
+def _with_norms(model: CompressionModel, good: _Sizes) -> CompressionModel:
+    """The highest ratio lies halfway from that of 99% of the good examples to no compression at all."""
+    return model._replace(
+        typical_ratio=float(np.median(good.per_byte(good.whole))),
+        max_ratio=float(np.quantile(good.per_byte(good.good), 0.99) + 1) / 2,
+        max_loss=float(np.quantile(good.per_byte(good.good - good.unaided), 0.99).clip(0)) + _LOSS_ALLOWANCE,
+    )
 
 
 def score_quality(documents: DataFrame, model: CompressionModel) -> DataFrame:
     """Each document's ``doc_id``, compression ``margin`` and ``score``, the probability that it is good.
 
-    Only the text counts, and all of it. A null or empty text has margin 0. Every input row, repeated or
-    with a null id too, gives one row, and other columns are ignored. Nothing is shuffled.
+    Only the text counts, and all of it. A null or empty text has margin 0 and score 0. Every input row,
+    repeated or with a null id too, gives one row, and other columns are ignored. Nothing is shuffled.
     """
     texts = as_documents(documents).select("doc_id", "text")
     return map_blocks(texts, "text", partial(_score_block, model=model), "doc_id bigint, margin double, score double")
 
 
-def compression_inputs(texts: Sequence[bytes], good: bytes, bad: bytes) -> np.ndarray:
-    """A row per text: the constant 1, its margin and its log ratio."""
+def _measure(texts: Sequence[bytes], model: CompressionModel) -> _Sizes:
+    pieces = [[text[start : start + PIECE_BYTES] for start in range(0, len(text), PIECE_BYTES)] for text in texts]
 
-    def sizes(dictionary: bytes) -> np.ndarray:
+    def sizes(parts: Sequence[Sequence[bytes]], dictionary: bytes = b"") -> np.ndarray:
         prepared = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
-        compressor = zstandard.ZstdCompressor(_LEVEL, prepared, write_content_size=False, write_dict_id=False)
-        return np.array([len(compressor.compress(text)) for text in texts], float)
+        compress = zstandard.ZstdCompressor(_LEVEL, prepared, write_content_size=False, write_dict_id=False).compress
+        return np.array([sum(len(compress(part)) for part in own) for own in parts], float)
 
-    with_good, with_bad = sizes(good), sizes(bad)
-    plain = np.array([len(text) for text in texts]) + _FRAME_BYTES
-    margins, ratios = (with_bad - with_good) / plain, (with_bad + with_good) / 2 / plain
-    return np.column_stack([np.ones(len(texts)), margins, np.log(ratios)])
+    in_pieces = (sizes(pieces, dictionary) for dictionary in (model.good, model.bad, b""))
+    return _Sizes(np.array([len(text) for text in texts], float), *in_pieces, sizes([[text] for text in texts]))
 
 
 def calibrate(inputs: Sequence[np.ndarray], class_sizes: Sequence[int]) -> tuple[float, float, float]:
@@ -150,5 +194,9 @@ def _train_dictionary(texts: list[bytes], size: int) -> bytes:
 
 
 def _score_block(block: pa.RecordBatch, model: CompressionModel) -> dict:
-    inputs = compression_inputs(utf8(block["text"]), model.good, model.bad)
-    return {"doc_id": block["doc_id"], "margin": inputs[:, 1], "score": _sigmoid((inputs * model.weights).sum(1))}
+    sizes = _measure(utf8(block["text"]), model)
+    inputs = sizes.inputs(model.typical_ratio)
+    ratios, losses = sizes.per_byte(sizes.good), sizes.per_byte(sizes.good - sizes.unaided)
+    ceilings = np.select([sizes.plain == 0, (ratios > model.max_ratio) | (losses > model.max_loss)], [0.0, 0.5], 1.0)
+    scores = np.minimum(_sigmoid((inputs * model.weights).sum(1)), ceilings)
+    return {"doc_id": block["doc_id"], "margin": inputs[:, 1], "score": scores}

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import math
+import string
 import zlib
 from random import Random
 
@@ -7,9 +9,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import zstandard
 
 from oddsloom.llm import jobs
 from oddsloom.llm.compression_classifier import calibrate, fit_compression_model, score_quality
+from oddsloom.llm.corpus import read_corpus_table
 from oddsloom.sources.tables import small_table
 from tests.llm import plain
 from tests.support import assert_rows, tuples
@@ -43,6 +47,29 @@ def test_job_is_accurate_on_held_out_labels_and_never_learns_them(spark, sample_
     assert_rows(jobs.quality_scores(spark, str(tmp_path)), scores)
 
 
+def test_scores_equal_a_direct_computation_and_nothing_without_content_is_good(spark, sample_dir):
+    model = fit_compression_model(*(read_corpus_table(spark, sample_dir, name) for name in ("documents", "labels")))
+    ordinary = [text for (text,) in plain.stored_rows(sample_dir, "documents", "text")[:60]]
+    # Made-up noise.
+    alphabets = (string.printable, string.ascii_lowercase + "    ", string.hexdigits, "日本語の文字列")
+    noise = [None, "", "a", *("".join(Random(5).choices(signs, k=size)) for signs in alphabets for size in (300, 3000))]
+    scored = sorted(tuples(score_quality(plain.documents(spark, enumerate(ordinary + noise)), model)))
+    assert [score for *_, score in scored[60:62]] == [0, 0] and all(score <= 0.5 for *_, score in scored[62:])
+
+    def size(data: bytes, dictionary: bytes | None, step: int = 1024) -> int:
+        options = {"dict_data": dictionary and zstandard.ZstdCompressionDict(dictionary), "write_dict_id": False}
+        compressor = zstandard.ZstdCompressor(3, write_content_size=False, **options)
+        return sum(len(compressor.compress(data[start : start + step])) for start in range(0, len(data), step))
+
+    for data, (_, margin, score) in zip(map(str.encode, ordinary), scored, strict=False):
+        with_good, framed = size(data, model.good), len(data) + 9
+        assert margin == pytest.approx((size(data, model.bad) - with_good) / (len(data) + 128))
+        shortfall = min(math.log(size(data, None, len(data)) / framed / model.typical_ratio), 0)
+        chance = 1 / (1 + math.exp(-np.dot(model.weights, [1, margin, shortfall])))
+        is_usual = with_good <= min(model.max_ratio * framed, size(data, None) + model.max_loss * framed)
+        assert score == pytest.approx(chance if is_usual else min(chance, 0.5))
+
+
 def test_odd_rows_and_labels(spark, odd_rows):
     random = Random(4)
     # Made-up texts: the bad ones have had their spaces corrupted.
