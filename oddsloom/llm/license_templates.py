@@ -43,11 +43,12 @@ endorse or promote products derived from this software without specific prior wr
 """
 _BSD_DISCLAIMER = 'THIS SOFTWARE IS PROVIDED [BY <holder 1-12>] "AS IS"'
 
-_GNU_NAMES = {
-    "gpl": ("GNU General Public License", ("2.0", "3.0")),
-    "lgpl": ("GNU (Lesser | Library) General Public License", ("2.1", "3.0")),
-    "agpl": ("GNU Affero General Public License", ("3.0",)),
-}
+_GNU_LICENSES = (
+    ("gpl", "GNU General Public License", ("2.0", "3.0")),
+    ("lgpl", "GNU Library General Public License", ("2.0",)),
+    ("lgpl", "GNU (Lesser | Library) General Public License", ("2.1", "3.0")),
+    ("agpl", "GNU Affero General Public License", ("3.0",)),
+)
 
 _CREATIVE_COMMONS_TERMS = {
     "by": "Attribution",
@@ -59,7 +60,7 @@ _CREATIVE_COMMONS_TERMS = {
 
 def _gnu_notices() -> list[tuple[str, str]]:
     notices = []
-    for family, (name, versions) in _GNU_NAMES.items():
+    for family, name, versions in _GNU_LICENSES:
         for version in versions:
             number = version.replace(".0", " [0]")
             header = (
@@ -67,7 +68,8 @@ def _gnu_notices() -> list[tuple[str, str]]:
                 f" {name} as published by the Free Software Foundation, [either] version {number}"
             )
             short = f"{_GRANTED} {name} [{family}] (version {number} | v {number} | v{number})"
-            notices += [(f"{family}-{version}", header), (f"{family}-{version}", short)]
+            heading = f"{name} Version {number}, [19 | 29] (February | June | November) (1991 | 1999 | 2007)"
+            notices += [(f"{family}-{version}", markup) for markup in (header, short, heading)]
     return notices
 
 
@@ -75,12 +77,19 @@ def _creative_commons_notices() -> list[tuple[str, str]]:
     notices = []
     for code in ("by", "by-sa", "by-nd", "by-nc", "by-nc-sa", "by-nc-nd"):
         terms = " ".join(_CREATIVE_COMMONS_TERMS[term] for term in code.split("-"))
-        for version in ("2.0", "3.0", "4.0"):
-            notices.append((f"cc-{code}-{version}", f"(CC {code} | Creative Commons {terms}) {version}"))
+        name = f"(CC {code} | Creative Commons {terms} | creativecommons.org/licenses/{code})"
+        notices.append((f"cc-{code}", name))
+        notices += [(f"cc-{code}-{version}", f"{name} {version}") for version in ("1.0", "2.0", "2.5", "3.0", "4.0")]
     return notices
 
 
-TEMPLATES = (
+def _identifier_tags(labels: set[str]) -> list[tuple[str, str]]:
+    """The one-line tags of source files. A label that names one exact license is also its SPDX identifier."""
+    exact = (label for label in labels if label[-1].isdigit() or label.startswith(("mit", "isc", "bsd", "unlicense")))
+    return [(label, f"SPDX-License-Identifier: [<other 1-6> (OR | AND)] {label}") for label in sorted(exact)]
+
+
+_NOTICES = (
     ("mit", _MIT_TEXT),
     ("mit", f"{_GRANTED} MIT (License | Licence)"),
     ("isc", _ISC_TEXT),
@@ -91,7 +100,9 @@ TEMPLATES = (
     ("mpl-2.0", "is subject to the terms of the Mozilla Public License, (v. | version) 2.0"),
     ("unlicense", "This is free and unencumbered software released into the public domain."),
     ("cc0-1.0", "(CC0 | Creative Commons Zero) (1.0 | v1.0) [Universal]"),
+    ("cc0-1.0", "creativecommons.org/publicdomain/zero/1.0"),
     ("all-rights-reserved", "[Copyright <holder 1-12>] All rights reserved."),
     *_gnu_notices(),
     *_creative_commons_notices(),
 )
+TEMPLATES = (*_NOTICES, *_identifier_tags({label for label, _ in _NOTICES}))

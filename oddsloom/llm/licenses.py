@@ -54,7 +54,8 @@ def scan_licenses(
     Words are runs of anything but ASCII controls, spaces and punctuation, with A-Z lowered. The result has
     ``doc_id``, ``n_words``, the ``matches`` in order of place (words from 0, ``end_word`` exclusive, the
     longest for each template and start), and a ``score`` that rises from 0, without a match, towards 1 with
-    the mandatory words of the strongest match.
+    the mandatory words of the strongest match. A template's match gives way to another one at the same start
+    whose label refines its own, as ``cc-by-nc-nd`` does ``cc-by-nc``. Those of base phrases always stay.
 
     Every input row, repeated or with a null id too, gives one row. A null text has no words, texts of any
     length are read whole, and other columns are ignored. Nothing is shuffled.
@@ -133,7 +134,16 @@ def _scan_block(
             offset = words.bounds[owners[attempt]]
             found = (starts[attempt] - offset, end - offset, label, is_base, automaton.mandatory_words)
             matches[owners[attempt]].append(found)
-    return {"doc_id": block["doc_id"], "n_words": words.counts(), "matches": [sorted(m) for m in matches]}
+    return {"doc_id": block["doc_id"], "n_words": words.counts(), "matches": list(map(_most_specific, matches))}
+
+
+def _most_specific(matches: list[tuple]) -> list[tuple]:
+    refined = {
+        (start, label.rsplit("-", count)[0])
+        for start, _, label, _, _ in matches
+        for count in range(1, label.count("-") + 1)
+    }
+    return sorted(found for found in matches if found[3] or (found[0], found[2]) not in refined)
 
 
 def _accepted(

@@ -59,6 +59,15 @@ def test_only_exact_mandatory_wording_names_a_license(spark):
         "It is licensed under the GNU General Public License, version 3.": {"gpl", "gpl-3.0"},
         "Copyright 2020 Someone Invented. All rights reserved.": {"all-rights-reserved"},
         "We argued about the Apache License and some rights reserved.": {"apache"},
+        "Photo: CC BY-NC-ND": {"cc-by", "cc-by-nc-nd"},
+        "CC BY-NC-SA 2.5": {"cc-by", "cc-by-nc-sa-2.5"},
+        "See https://creativecommons.org/licenses/by-sa/4.0/": {"cc-by-sa-4.0"},
+        "// SPDX-License-Identifier: Apache-2.0 OR MIT": {"apache-2.0", "mit"},
+        "# SPDX-License-Identifier: GPL-2.0-or-later": {"gpl-2.0"},
+        "GNU AFFERO GENERAL PUBLIC LICENSE\nVersion 3, 19 November 2007": {"agpl-3.0"},
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Library"
+        " General Public License as published by the Free Software Foundation; either version 2 of": {"lgpl-2.0"},
+        "Released under the GNU Lesser General Public License, version 2.1": {"lgpl-2.1"},
     }
     found = sorted(scan_licenses(plain.documents(spark, enumerate(notices))).collect())
     assert [{match.label for match in row.matches} for row in found] == list(notices.values())
