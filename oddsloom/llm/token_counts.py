@@ -1,10 +1,11 @@
 """Token counts that are kept current under edits, at the cost of the edit and not of the document.
 
 A byte-level BPE tokenizer first splits a text into pre-tokens, and no token crosses from one to the next.
-White space after any other character always starts a pre-token, whatever stands further away. A text is
-cut at such seams into segments, and a binary tree over them holds the characters and the tokens of every
-subtree. An edit finds its segments by descending the character sums, re-encodes those alone, and repairs
-the sums above them. The trees are ordinary columns, so they can be stored between batches of edits.
+White space after any other character always starts a pre-token, whatever stands further away, and so does
+punctuation after a letter or digit. So even texts without spaces have such seams. A text is cut at them into
+segments, and a binary tree over those holds the characters and the tokens of every subtree. An edit finds its
+segments by descending the character sums, re-encodes those alone, and repairs the sums above them. The trees
+are ordinary columns, so they can be stored between batches of edits.
 """
 
 from __future__ import annotations
@@ -33,7 +34,9 @@ PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 SEGMENT_CHARS = 256
 
-_BEFORE_SEAM = re.compile(r"\S(?=[ \t\n\r])")
+# The punctuation of ASCII, and the general, Chinese and Japanese, and full-width marks.
+_PUNCTUATION = r"!-/:-@\[-`{-~\u2010-\u2027\u3001-\u3003\u3008-\u3011\uFF01-\uFF0F\uFF1A-\uFF20"
+_BEFORE_SEAM = re.compile(rf"\S(?=[ \t\n\r])|[^\W_](?=[{_PUNCTUATION}])")
 # The matcher overflows on a huge run of white space, unless the text ends there. A run's last character
 # starts a pre-token, so a huge segment is encoded in parts that end before it.
 _HUGE_SEGMENT = 100_000
@@ -92,6 +95,18 @@ def apply_edits(
     return map_blocks(scripted, "text", update, columns)
 
 
+def count_under_edits(documents: DataFrame, edits: DataFrame, tokenizer: tiktoken.Encoding) -> DataFrame:
+    """Each document's tokens before and after its ``edits``, and how much of it had to be encoded again.
+
+    Odd documents and edits are treated as by :func:`build_token_trees` and :func:`apply_edits`.
+    """
+    return apply_edits(build_token_trees(documents, tokenizer), edits, tokenizer).select(
+        "doc_id",
+        *named(n_tokens="n_tokens_before", n_edits="n_edits", n_tokens_edited="n_tokens"),
+        *named(n_chars_edited="bigint(length(text))", n_chars_reencoded="n_chars_encoded"),
+    )
+
+
 class TokenTree:
     """One text's segment tree. Node 1 is the root, node i has children 2i and 2i + 1, and leaves come last."""
 
