@@ -13,6 +13,10 @@ own block, so the bound holds for every source, however many there are.
 Weights are whole shares of a period, after which the schedule repeats. One period is worked out once, and
 a document's slot follows from its place in its source by arithmetic. So the corpus is never sorted as a
 whole. Documents and sources are handled in Spark SQL: no Python runs on the executors.
+
+The period does not grow with the stream or with the ratio of the weights. A lane that is too light for a whole
+share gets a larger one and more seats than it has sources, so that each still has its own weight. The slots of
+empty seats stay unused.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from heapq import heappop, heappush
-from itertools import islice
+from itertools import count, islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,8 +39,8 @@ from oddsloom.sources.tables import small_table
 
 # Percentages, thirds, eighths and ninths are all exact in a period of this many slots.
 PERIOD = 7200
-# With a table of weights the period grows until each lane has this many slots, so rounding costs it 0.5% at most.
-_MIN_SHARE = 100
+# Rounding changes a weight by this share at most. To need no empty seats for that, a period may grow this long.
+_ROUNDING, _LONGEST_PERIOD = 0.005, 10 * PERIOD
 # Weights within 0.14% of each other can count as one. Lanes then follow the weights' range and not their number.
 _LANES_PER_DOUBLING = 512
 _SLOTS_PER_WRITE = 100_000
@@ -55,15 +59,27 @@ class Mixture:
     weights: Mapping[str | None, float]
     others: float = 0.0
 
-    def shares(self) -> list[int]:
-        """Whole slots per period for each named source and then for the others; at least one unless 0."""
+    def lanes(self) -> list[tuple[int, int]]:
+        """The slots per period and the seats of each named source's lane, and then those of the others."""
         weights = [*self.weights.values(), self.others]
         if not all(0 <= weight < math.inf for weight in weights):
             raise ValueError("weights must be finite and not negative")
-        if len(self.weights) > PERIOD:
-            raise ValueError(f"name at most {PERIOD} sources, and leave the smallest to `others`")
-        shares = [max(round(PERIOD * weight / sum(weights)), 1) if weight else 0 for weight in weights]
-        return [share // (math.gcd(*shares) or 1) for share in shares]
+        total = sum(weights)
+        lanes = [_lane_for(PERIOD * weight / total, 1) if weight else (0, 1) for weight in weights]
+        common = math.gcd(*(share for share, _ in lanes)) or 1
+        return [(share // common, seats) for share, seats in lanes]
+
+    def shares(self) -> list[int]:
+        """The slots per period of those lanes."""
+        return [share for share, _ in self.lanes()]
+
+
+def _lane_for(due: float, num_sources: int) -> tuple[int, int]:
+    """The fewest slots per period, and the seats, with which some sources together get the slots ``due`` to them."""
+    for share in count(max(round(due), 1)):
+        for seats in (num_sources, max(round(share * num_sources / due), num_sources)):
+            if abs(share * num_sources / seats - due) <= _ROUNDING * due:
+                return share, seats
 
 
 def tempered_mixture(documents: DataFrame, exponent: float = 0.5, max_epochs: float = 4.0) -> DataFrame:
@@ -178,11 +194,12 @@ def _named_lanes(sizes: DataFrame, mixture: Mixture, block_chars: int) -> tuple[
     placed = sizes.join(F.broadcast(names), F.expr("source <=> name"), "left").select(
         "*", *named(lane=f"coalesce(no, {len(mixture.weights)})")
     )
+    numbered = ((no, *lane) for no, lane in enumerate(mixture.lanes()))
     lanes = (
         placed.groupBy("lane")
         .agg(*named(queue_chars="sum(queue_chars)", queue_rows="sum(queue_rows)"))
-        .join(small_table(spark, enumerate(shares), "lane int, share bigint").where("share > 0"), "lane")
-        .select("*", *named(seat="0L", seats="1L", block_size=f"{block_chars}L"))
+        .join(small_table(spark, numbered, "lane int, share bigint, seats bigint").where("share > 0"), "lane")
+        .select("*", *named(seat="0L", block_size=f"{block_chars}L"))
     )
     return shares, placed.select("source", "lane").join(F.broadcast(lanes), "lane")
 
@@ -208,15 +225,16 @@ def _lanes_by_weight(sizes: DataFrame, weights: DataFrame, block_chars: int) ->
     totals = named(seats="count(*)", blocks="sum(CAST(due_blocks AS decimal(28, 9)))")
     lanes = sorted(graded.groupBy("grade").agg(*totals).collect(), reverse=True)
     total = sum(lane.blocks for lane in lanes)
-    period = PERIOD * max((math.ceil(_MIN_SHARE * total / (PERIOD * lane.blocks)) for lane in lanes), default=1)
-    shares = [round(period * lane.blocks / total) for lane in lanes]
+    fractions = [float(lane.blocks / total) for lane in lanes]
+    period = min(PERIOD * math.ceil(0.5 / _ROUNDING / min(fractions, default=1) / PERIOD), _LONGEST_PERIOD)
+    sized = [_lane_for(period * fraction, lane.seats) for lane, fraction in zip(lanes, fractions, strict=True)]
     numbered = small_table(
         sizes.sparkSession,
-        ((lane.grade, no, lane.seats, shares[no]) for no, lane in enumerate(lanes)),
-        "grade bigint, lane int, seats bigint, share bigint",
+        ((lane.grade, no, *sized[no]) for no, lane in enumerate(lanes)),
+        "grade bigint, lane int, share bigint, seats bigint",
     )
     seated = with_preceding(graded.drop("due_blocks"), ["grade"], ["source"], sums={"seat": "1"})
-    return shares, seated.join(F.broadcast(numbered), "grade").drop("grade")
+    return [share for share, _ in sized], seated.join(F.broadcast(numbered), "grade").drop("grade")
 
 
 def _with_starts(queued: DataFrame, draws: DataFrame) -> DataFrame:

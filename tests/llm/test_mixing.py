@@ -91,6 +91,21 @@ def test_each_of_many_small_sources_stays_within_a_block_of_its_own_weight(spark
             assert weight * slot - done < 1 and done + 1 - weight * (slot + 1) < 1
 
 
+@pytest.mark.parametrize("as_table", [False, True])
+def test_weights_a_million_to_one_hold_within_a_block_in_a_short_period(spark, monkeypatch, as_table):
+    periods, earliest_deadlines = [], mixing._earliest_deadlines
+    monkeypatch.setattr(mixing, "_earliest_deadlines", lambda s: periods.append(sum(s)) or earliest_deadlines(s))
+    weights, num_slots = {"vast": 1e6, "middling": 37.0, "speck": 1.0}, 3_500_000
+    table = plain.documents(spark, [(1, "x" * (9 if source != "vast" else 9999), "en", source) for source in weights])
+    mixture = spark.createDataFrame(weights.items(), "source string, weight double") if as_table else Mixture(weights)
+    uses = mix_sources(table, mixture, block_chars=10, total_blocks=num_slots).drop("text").toArrow().to_pandas()
+    assert max(periods) < 75_000 and uses.slot.is_unique and uses.slot.between(uses.release, uses.deadline - 1).all()
+    for source, own in uses.groupby("source"):
+        assert own.weight.to_numpy() == pytest.approx(weights[source] / sum(weights.values()), rel=0.01)
+        assert (own.weight * own.slot - own.block < 1).all() and (own.block - own.weight * (own.slot + 1) < 0).all()
+        assert source == "vast" or abs(len(own) - own.weight.iloc[0] * num_slots) < 1
+
+
 def test_a_source_smaller_than_a_block_is_not_repeated_to_fill_it(spark):
     rows = [(no, "x" * 1023, "en", "web") for no in range(800)] + [(800, "tiny", "en", "note")]
     table = plain.documents(spark, rows)
