@@ -43,7 +43,7 @@ def test_odd_rows_and_odd_items_are_ranked_as_by_scoring_every_pair(spark, many_
     rows = [*((n, prose(random, random.randint(1, 200), 3000)) for n in range(150)), *odd_rows]
     items = [(n, prose(random, 25, 3000)) for n in range(20)]
     items += [items[0], (1, "one ONE one"), (None, odd_rows[3][1]), (30, None), (31, ""), (32, "?!"), (33, "unheard")]
-    items += [(34, "x" * 3000), (35, "Ünï cödé_İ a\x00b"), (36, odd_rows[-1][1])]
+    items += [(34, "x" * 3000), (35, "Ünï\u00a0cödé_İ a\x00b"), (36, odd_rows[-1][1])]
     assert_rows(search(documents(spark, rows), _items(spark, items)), _every_pair(rows, items))
 
 

@@ -26,8 +26,8 @@ from tests.support import assert_rows, tuples
 _AWKWARD = [
     "It's THEIR'S, isn't it?! 'tis (so). a.b, 3.14, x2, ... ,",
     "<|endoftext|> <|ENDOFTEXT|> end<|startoftext|>. <|endoftext |>",
-    "ΟΔΟΣ ΟΔΟΣ. Σ İstanbul, ẞ ǅ ﬁn J̌ é. ́ Å 가 日本語。",
-    "a b c\x1cd\x85e\x0bf\x00g \U0001f600! " + "long" * 500,
+    "ΟΔΟΣ ΟΔΟΣ. Σ İstanbul, ẞ ǅ ﬁn J\u030c e\u0301. \u0301 \u212b \u1100\u1161 日本語。",
+    "a\u00a0b\u2028c\x1cd\x85e\x0bf\x00g \U0001f600! " + "long" * 500,
 ]
 
 
