@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 
 from oddsloom.functions.expressions import named
 from oddsloom.llm.corpus import as_documents
-from oddsloom.llm.leaders import leaders
 from oddsloom.llm.prefix_free import chunk_dictionary, frequent_phrases
 from oddsloom.operators.joins import lookup
+from oddsloom.operators.running import with_preceding
 from oddsloom.sources.scratch import materialize, working_tables
 
 UNKNOWN_LANG = "und"
@@ -40,7 +40,9 @@ def mine_collocations(
         dictionary = store(chunk_dictionary(texts, overlap=max_words - 1, modulus=chunk_words))
         totals = dictionary.groupBy("lang").agg(*named(total="sum(owned * frequency)"))
         scored = score_phrases(frequent_phrases(dictionary, max_words, min_count, store), totals, absorb_percent)
-        return materialize(leaders(scored, ["lang"], ["score DESC", "count DESC", "phrase"], top))
+        ordered = store(scored).select("*", *named(order="struct(-score, -count, phrase)"))
+        ranked = with_preceding(ordered, ["lang"], ["order"], sums={"ahead": "1"}).where(f"ahead < {top}")
+        return materialize(ranked.select(*scored.columns, *named(rank="ahead + 1")))
 
 
 def score_phrases(counts: DataFrame, totals: DataFrame, absorb_percent: int = 100) -> DataFrame:

@@ -13,7 +13,7 @@ the closing trigger, and then lies wholly inside it. So each occurrence is count
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -23,8 +23,8 @@ from xxhash import xxh3_64_intdigest
 
 from oddsloom.functions.expressions import named
 from oddsloom.functions.tasks import send_with_tasks
-from oddsloom.llm.blocks import Words, gram_hashes, map_blocks, ranges, sliding_minima, split_words, utf8
-from oddsloom.llm.sieve import EVERYTHING, may_hold, sieve_of
+from oddsloom.llm.blocks import Words, gram_hashes, map_blocks, ranges, run_starts, sliding_minima, split_words, utf8
+from oddsloom.llm.sieve import may_hold, sieve_of
 from oddsloom.sources.scratch import Store
 
 send_with_tasks(__name__)
@@ -33,6 +33,8 @@ send_with_tasks(__name__)
 PIECE_ENDS, BLANKS = b".,;:!?\n\v\f\r", b" \t"
 _WORDS = bytes(ord(" ") if byte in PIECE_ENDS + BLANKS else byte for byte in range(256)).lower()
 _IS_PIECE_END = bytes(byte in PIECE_ENDS for byte in range(256))
+# Hashes are added up in bins that get about this many each.
+BIN_KEYS = 1 << 21
 
 
 def chunk_dictionary(texts: DataFrame, overlap: int, modulus: int) -> DataFrame:
@@ -49,20 +51,27 @@ def chunk_dictionary(texts: DataFrame, overlap: int, modulus: int) -> DataFrame:
 def frequent_phrases(dictionary: DataFrame, max_words: int, min_count: int, store: Store) -> DataFrame:
     """Every ``phrase`` of up to ``max_words`` words with a ``count`` of ``min_count`` or more in its ``lang``.
 
-    Phrases are counted by their spelling, one length after the other. Both shorter phrases inside a frequent
-    one are frequent too, so a Bloom filter of the last length keeps most others out of the shuffle. That
-    filter has a bounded size. When it is overfull it only lets more through to be counted.
+    Most phrases are rare, and it would be costly to shuffle their spellings. So their hashes are counted first,
+    one length after the other, and only where both shorter phrases inside have been found frequent. That gives
+    a Bloom filter per length, and what passes it is counted by its spelling. A filter has a bounded size. If it
+    is overfull, or hashes collide, more phrases are counted but no count changes.
     """
-    levels, sieve = [], EVERYTHING
+    num_bins, sieves = (dictionary.selectExpr("sum(owned)").first()[0] or 0) // BIN_KEYS + 1, []
     for length in range(1, max_words + 1):
-        if levels:
-            keys = map_blocks(levels[-1], "phrase", partial(_phrase_keys, length=length - 1), "key bigint")
-            sieve = sieve_of(store(keys), "key")
-        count = partial(_count_phrases, length=length, sieve=sieve)
-        counted = map_blocks(dictionary, "chunk", count, "lang string, phrase binary, count bigint")
-        totals = counted.groupBy("lang", "phrase").agg(*named(count="sum(count)", num_words=str(length)))
-        levels.append(store(totals.where(f"count >= {min_count}")))
-    return reduce(DataFrame.unionByName, levels).select("lang", *named(phrase="string(phrase)"), "num_words", "count")
+        tally = partial(_tally_keys, length=length, shorter=sieves[-1:], num_bins=num_bins)
+        frequent = (
+            map_blocks(dictionary, "chunk", tally, "bin bigint, keys binary, counts binary")
+            .groupBy("bin")
+            .applyInArrow(lambda rows: _frequent_keys(rows, min_count), "key bigint")
+        )
+        sieves.append(sieve_of(store(frequent), "key"))
+    columns = "lang string, phrase binary, count bigint"
+    totals = (
+        map_blocks(dictionary, "chunk", partial(_count_phrases, sieves=sieves), columns)
+        .groupBy("lang", *named(phrase="string(phrase)"))
+        .agg(*named(count="sum(count)"))
+    )
+    return store(totals.where(f"count >= {min_count}").select("*", *named(num_words="regexp_count(phrase, ' ') + 1")))
 
 
 class _Pieces(NamedTuple):
@@ -105,39 +114,70 @@ def _parse(block: pa.RecordBatch, overlap: int, modulus: int) -> dict:
     return {"lang": block["lang"].take(owners), "chunk": chunks, "owned": owned}
 
 
-def _keys(words: Words, langs: pa.Array, length: int) -> np.ndarray:
-    """A hash of every ``length`` consecutive words, together with the language of their text."""
-    coded = langs.dictionary_encode()
-    salts = np.array([xxh3_64_intdigest(lang) for lang in utf8(coded.dictionary)], np.uint64)
-    grams = gram_hashes(words.hashes(), length)
-    return (grams ^ np.repeat(salts[coded.indices.to_numpy()], words.counts())[: len(grams)]).view(np.int64)
-
-
-def _phrase_keys(block: pa.RecordBatch, length: int) -> dict:
-    words = split_words(utf8(block["phrase"]), _WORDS)
-    return {"key": _keys(words, block["lang"], length)[words.bounds[:-1]]}
-
-
-def _count_phrases(block: pa.RecordBatch, length: int, sieve: np.ndarray) -> dict:
-    """The weighted counts of the phrases that a block of chunks owns, as far as they may be frequent."""
-    words = split_words(chunks := utf8(block["chunk"]), _WORDS)
-    owned = block["owned"].to_numpy()
-    firsts, owners = ranges(words.bounds[:-1], owned), np.repeat(np.arange(len(block)), owned)
-    if length > 1:
-        goes_on = np.frombuffer(b" ".join([b"", *chunks]), np.uint8)[words.ends] == ord(" ")
-        padding = np.zeros(length, bool)
-        in_piece = sliding_minima(np.append(goes_on, padding), length - 1)
-        frequent = np.append(may_hold(sieve, _keys(words, block["lang"], length - 1)), padding)
-        possible = in_piece[firsts] & frequent[firsts] & frequent[firsts + 1]
-        firsts, owners = firsts[possible], owners[possible]
-    spelled = _slices(np.frombuffer(words.data, np.uint8), words.starts[firsts], words.ends[firsts + length - 1])
-    phrases, langs = spelled.dictionary_encode(), block["lang"].dictionary_encode()
-    pairs = pa.array(langs.indices.to_numpy()[owners].astype(np.int64) << 32 | phrases.indices.to_numpy())
-    pairs = pairs.dictionary_encode()
-    distinct, counts = pairs.dictionary.to_numpy(), np.zeros(len(pairs.dictionary), np.int64)
-    np.add.at(counts, pairs.indices.to_numpy(), block["frequency"].to_numpy()[owners])
+class _Chunks:
+    """A block of the dictionary, with its words numbered through."""
+
+    def __init__(self, block: pa.RecordBatch) -> None:
+        chunks, langs = utf8(block["chunk"]), block["lang"].dictionary_encode()
+        self.words, self.langs = split_words(chunks, _WORDS), langs.dictionary
+        self.lang_of = np.repeat(langs.indices.to_numpy().astype(np.int64), self.words.counts())
+        self.weight_of = np.repeat(block["frequency"].to_numpy(), self.words.counts())
+        salts = np.array([xxh3_64_intdigest(lang) for lang in utf8(self.langs)], np.uint64)
+        self._hashes = self.words.hashes() ^ salts[self.lang_of]
+        self._owned = ranges(self.words.bounds[:-1], block["owned"].to_numpy())
+        self._goes_on = np.frombuffer(b" ".join([b"", *chunks]), np.uint8)[self.words.ends] == ord(" ")
+
+    def phrase_starts(self, length: int) -> np.ndarray:
+        """The first words of the phrases of ``length`` words that these chunks own."""
+        if length == 1:
+            return self._owned
+        return self._owned[sliding_minima(np.pad(self._goes_on, (0, length)), length - 1)[self._owned]]
+
+    def keys(self, length: int) -> np.ndarray:
+        """A hash of every ``length`` consecutive words, together with their language."""
+        return gram_hashes(self._hashes, length).view(np.int64)
+
+
+def _summed(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, and the total weight of each."""
+    coded = pa.array(keys).dictionary_encode()
+    totals = np.zeros(len(coded.dictionary), np.int64)
+    np.add.at(totals, coded.indices.to_numpy(), weights)
+    return coded.dictionary.to_numpy(), totals
+
+
+def _tally_keys(block: pa.RecordBatch, length: int, shorter: list[np.ndarray], num_bins: int) -> dict:
+    """Per bin, the packed hashes and weighted counts of the phrases that may be frequent."""
+    chunks = _Chunks(block)
+    firsts = chunks.phrase_starts(length)
+    for sieve in shorter:
+        passes = may_hold(sieve, chunks.keys(length - 1))
+        firsts = firsts[passes[firsts] & passes[firsts + 1]]
+    keys, counts = _summed(chunks.keys(length)[firsts], chunks.weight_of[firsts])
+    order = np.argsort(bins := keys % num_bins)
+    starts = run_starts(bins[order])
+    parts = np.split(order, starts)[1:]
     return {
-        "lang": langs.dictionary.take(distinct >> 32),
-        "phrase": phrases.dictionary.take(distinct & 0xFFFFFFFF),
-        "count": counts,
+        "bin": bins[order[starts]],
+        "keys": [keys[part].tobytes() for part in parts],
+        "counts": [counts[part].tobytes() for part in parts],
     }
+
+
+def _frequent_keys(rows: pa.Table, min_count: int) -> pa.Table:
+    keys, counts = _summed(*(np.frombuffer(b"".join(utf8(rows[name])), np.int64) for name in ("keys", "counts")))
+    return pa.table({"key": keys[counts >= min_count]})
+
+
+def _count_phrases(block: pa.RecordBatch, sieves: list[np.ndarray]) -> dict:
+    """The weighted counts, by spelling, of the phrases whose hashes pass the filter of their length."""
+    chunks, firsts, lasts = _Chunks(block), [], []
+    for length, sieve in enumerate(sieves, 1):
+        starts = chunks.phrase_starts(length)
+        firsts.append(starts[may_hold(sieve, chunks.keys(length)[starts])])
+        lasts.append(firsts[-1] + length - 1)
+    words, firsts, lasts = chunks.words, np.concatenate(firsts), np.concatenate(lasts)
+    phrases = _slices(np.frombuffer(words.data, np.uint8), words.starts[firsts], words.ends[lasts]).dictionary_encode()
+    pairs, counts = _summed(chunks.lang_of[firsts] << 32 | phrases.indices.to_numpy(), chunks.weight_of[firsts])
+    langs, spellings = chunks.langs.take(pairs >> 32), phrases.dictionary.take(pairs & 0xFFFFFFFF)
+    return {"lang": langs, "phrase": spellings, "count": counts}

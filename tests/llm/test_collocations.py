@@ -41,13 +41,14 @@ def _by_counting_everything(rows, min_count, max_words=5, top=2000, percent=100)
 
 
 def _jumble(random: Random, num_words: int) -> str:
-    words = ["a", "A", "b", "é", "É", "(c)", "\U0001f600", "￮", "d e", "a-very-long-word-indeed"]
+    words = ["a", "A", "b", "é", "É", "(c)", "\U0001f600", "\uffee", "d\u00a0e", "a-very-long-word-indeed"]
     gaps = [" "] * 30 + ["  ", "\t", " . ", ",", ";", ":", "!?", "\n", "\x0b", "\x0c", "\r\n"]
     return "".join(random.choice(words) + random.choice(gaps) for _ in range(num_words))
 
 
 @pytest.mark.parametrize(("chunk_words", "max_words", "percent"), [(1, 5, 100), (3, 2, 100), (7, 4, 60), (10**6, 5, 100)])
-def test_every_phrase_is_counted_once_wherever_the_chunks_are_cut(spark, chunk_words, max_words, percent):
+def test_every_phrase_is_counted_once_wherever_the_chunks_are_cut(spark, monkeypatch, chunk_words, max_words, percent):
+    monkeypatch.setattr(prefix_free, "BIN_KEYS", 1000)
     random = Random(chunk_words)
     rows = [(n, _jumble(random, random.randrange(80)), random.choice(["en", "", None, "und"])) for n in range(200)]
     rows += [(200, "z " * 40, "en"), *[(201, f"{rows[0][1]} fixed phrase of five words", "en")] * 4]
@@ -57,6 +58,7 @@ def test_every_phrase_is_counted_once_wherever_the_chunks_are_cut(spark, chunk_w
 
 def test_odd_rows_and_a_full_filter_give_the_same_leaders(spark, many_partitions, odd_rows, monkeypatch):
     monkeypatch.setattr(prefix_free, "sieve_of", lambda *_: EVERYTHING)
+    monkeypatch.setattr(prefix_free, "BIN_KEYS", 5000)
     expected = _by_counting_everything(odd_rows, min_count=2, top=300)
     assert_rows(mine_collocations(documents(spark, odd_rows), min_count=2, top=300).select(*_COLUMNS), expected)
     assert len(expected) >= 300
