@@ -19,7 +19,7 @@ from oddsloom.llm.licenses import scan_licenses
 from oddsloom.llm.mixing import mix_sources, tempered_mixture
 from oddsloom.llm.pseudo_likelihood import score_pseudo_likelihood
 from oddsloom.llm.quality_rules import judge_quality
-from oddsloom.llm.repeated_spans import remove_repeated_spans
+from oddsloom.llm.repeated_spans import audit_repeats
 from oddsloom.llm.token_files import read_token_files, write_token_files
 from oddsloom.sources.scratch import output_folder
 
@@ -101,12 +101,19 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut all repeated strings of 400 bytes, and report what each document loses and a digest of the rest."""
-    return remove_repeated_spans(read_corpus_table(spark, data_dir, "documents"), min_bytes=400).select(
+    """Cut all repeated strings of 400 bytes, and report what each document loses and a digest of the rest.
+
+    A passage of over 50 words can be shorter than that. So the ``text`` that is returned for training lacks
+    those repeats too. ``spans`` are the removed bytes that the counts describe, and ``all_spans`` those of ``text``.
+    """
+    return audit_repeats(read_corpus_table(spark, data_dir, "documents"), min_bytes=400, min_words=51).select(
         "doc_id",
         "n_bytes",
         *named(n_removed="n_bytes - length(kept_bytes)", n_spans="bigint(size(spans))"),
         *named(kept_sha256="sha2(kept_bytes, 256)"),
+        "text",
+        "spans",
+        "all_spans",
     )
 
 
@@ -129,7 +136,7 @@ def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     phrases = mine_collocations(read_corpus_table(spark, data_dir, "documents"), min_count=100, max_words=5, top=2000)
     counts = named(a="count", l="left_count", r="right_count", n="total")
-    return phrases.select("lang", *named(rank="bigint(rank)"), "phrase", *counts, "score")
+    return phrases.select("lang", "rank", "phrase", *counts, "score")
 
 
 def packed_token_ids(

@@ -47,6 +47,7 @@ send_with_tasks(__name__)
 
 # Longer texts are worked on in overlapping pieces, so that no task's memory depends on a text's length.
 PIECE_BYTES = 1 << 18
+_BYTES = "binary(coalesce(text, ''))"
 _DOUBLINGS = 2
 _PLACE_BITS = np.uint64((1 << 28) - 1)
 
@@ -92,14 +93,11 @@ def remove_repeated_spans(documents: DataFrame, min_bytes: int = 400, min_words:
     if min_words is not None:
         spans = _united(spans, repeated_passages(documents.select("text"), min_words))
     spans = spans.hint("shuffle_hash")
-    start, end = "coalesce(get(spans, i - 1).end, 0)", "coalesce(get(spans, i).start, length(bytes))"
-    gaps = f"transform(sequence(0, size(spans)), i -> string(substring(bytes, {start} + 1, {end} - {start})))"
-    mended = r"array_join(transform(gaps, gap -> btrim(make_valid_utf8(gap), '\uFFFD')), '')"
     return (
         lookup(documents.selectExpr("*", DIGEST), spans, "digest", how="left")
-        .selectExpr("* EXCEPT (spans)", "coalesce(spans, array()) AS spans", "binary(coalesce(text, '')) AS bytes")
-        .select("*", *named(gaps=gaps))
-        .selectExpr("* EXCEPT (text)", f"IF(size(spans) = 0, text, {mended}) AS text")
+        .selectExpr("* EXCEPT (spans)", "coalesce(spans, array()) AS spans", f"{_BYTES} AS bytes")
+        .select("*", *named(gaps=_gaps("spans")))
+        .selectExpr("* EXCEPT (text)", f"IF(size(spans) = 0, text, {_mended('gaps')}) AS text")
         .select(
             "doc_id",
             "text",
@@ -111,6 +109,40 @@ def remove_repeated_spans(documents: DataFrame, min_bytes: int = 400, min_words:
     )
 
 
+def audit_repeats(documents: DataFrame, min_bytes: int = 400, min_words: int = 51) -> DataFrame:
+    """What :func:`remove_repeated_spans` cuts by ``min_bytes`` alone, beside what it cuts by both limits.
+
+    ``n_bytes``, ``spans`` and ``kept_bytes`` are those of the first. ``text`` is what the second leaves, and
+    ``all_spans`` what it removes. Odd rows are treated as they are there.
+    """
+    documents = as_documents(documents).select("doc_id", "text")
+    spans = repeated_spans(documents.select("text"), min_bytes)
+    united = _united(spans, repeated_passages(documents.select("text"), min_words))
+    both = materialize(united.withColumnRenamed("spans", "all_spans").join(spans, "digest", "left"))
+    filled = named({name: f"coalesce({name}, array())" for name in ("spans", "all_spans")})
+    return (
+        lookup(documents.selectExpr("*", DIGEST), both, "digest", how="left")
+        .select("doc_id", "text", *filled, *named(bytes=_BYTES))
+        .select(
+            "doc_id",
+            *named(n_bytes="bigint(length(bytes))", kept_bytes=f"binary(array_join({_gaps('spans')}, ''))"),
+            *named(text=f"IF(size(all_spans) = 0, text, {_mended(_gaps('all_spans'))})"),
+            "spans",
+            "all_spans",
+        )
+    )
+
+
+def _gaps(spans: str) -> str:
+    """SQL for the stretches of ``bytes`` before, between and after some spans."""
+    start, end = f"coalesce(get({spans}, i - 1).end, 0)", f"coalesce(get({spans}, i).start, length(bytes))"
+    return f"transform(sequence(0, size({spans})), i -> string(substring(bytes, {start} + 1, {end} - {start})))"
+
+
+def _mended(gaps: str) -> str:
+    return rf"array_join(transform({gaps}, gap -> btrim(make_valid_utf8(gap), '\uFFFD')), '')"
+
+
 def repeated_spans(texts: DataFrame, min_bytes: int) -> DataFrame:
     """The ``spans`` to remove from each distinct ``text`` that has any, by its MD5 ``digest``."""
     sampling = _sparsest_sampling(min_bytes)

@@ -6,7 +6,7 @@ from random import Random
 import pytest
 
 from oddsloom.llm import jobs, repeated_spans, sorting
-from oddsloom.llm.repeated_spans import remove_repeated_spans
+from oddsloom.llm.repeated_spans import audit_repeats, remove_repeated_spans
 from oddsloom.llm.sorting import shared_ranks
 from oddsloom.sources.scratch import materialize
 from tests.llm import plain
@@ -83,6 +83,15 @@ def test_repeated_words_and_bytes_are_cut_together(spark, odd_rows, min_bytes, m
     assert_rows(found.select("doc_id", "spans"), expected)
 
 
+def test_an_audit_gives_every_odd_row_both_results(spark, odd_rows):
+    rows = [*odd_rows[:-1], (1, "a " * 52)]
+    copied = rows[6][1]
+    expected = [(key, b"" if text == copied else (text or "").encode(), text) for key, text, *_ in rows]
+    expected = [(key, kept, {copied: "", "a " * 52: " "}.get(text, text)) for key, kept, text in expected]
+    expected[-2] = (2**63 - 1, b"", "")
+    assert_rows(audit_repeats(plain.documents(spark, rows)).select("doc_id", "kept_bytes", "text"), expected)
+
+
 def test_empty_table_and_a_bad_threshold(no_documents):
     assert remove_repeated_spans(no_documents).isEmpty()
     with pytest.raises(ValueError, match="min_bytes"):
@@ -95,4 +104,14 @@ def test_job_on_the_sample_corpus(spark, sample_dir):
         (doc_id, len(text.encode()), len(text.encode()) - len(kept), len(spans), plain.sha256(kept))
         for (doc_id, text), (spans, kept) in zip(rows, plain.repeated_spans([row[1] for row in rows], 400), strict=True)
     ]
-    assert_rows(jobs.repeated_span_removal(spark, sample_dir), expected)
+    found = jobs.repeated_span_removal(spark, sample_dir).toArrow()
+    assert_rows(found.select(range(5)), expected)
+
+    by_id = {row["doc_id"]: row for row in found.to_pylist()}
+    for (doc_id, text), passages in zip(rows, plain.repeated_passages([row[1] for row in rows], 51), strict=True):
+        by_bytes, by_both = ([tuple(span.values()) for span in by_id[doc_id][name]] for name in ("spans", "all_spans"))
+        assert by_both == plain.runs(place for span in by_bytes + passages for place in range(*span))
+        edges = [0, *(edge for span in by_both for edge in span), None]
+        gaps = (text.encode()[a:b].decode(errors="ignore") for a, b in zip(edges[::2], edges[1::2], strict=True))
+        assert by_id[doc_id]["text"] == "".join(gaps)
+    assert any(row["all_spans"] and not row["spans"] for row in by_id.values())
