@@ -25,7 +25,12 @@ FEATURES = (
     "words_after",
     "link_density_after",
     "is_title",
+    "is_heading",
     "in_furniture",
+    "in_suspect",
+    "suspect_share",
+    "suspect_link_density",
+    "suspect_has_heading",
     "in_article",
     "article_share",
     "container_share",
@@ -44,14 +49,24 @@ _UNSEEN = "button iframe noscript script select style svg template textarea titl
 _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 
 # Elements, and words in a class, id or role, that usually mark what surrounds an article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
+_FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
 _FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs byline comment comments
-    complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion foot footer gdpr
+    complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion disqus foot footer gdpr
     header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related
     replies reply search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar
     widget""".split()
 )
+# Words that say only where or what shape a part of a page is. Beside them, a furniture word keeps its meaning.
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+_LAYOUT_WORDS = _ARTICLE_WORDS | frozenset(
+    """area bar block body bottom box container content form inner item left links list main page panel right
+    section site slot text thread top wrap wrapper""".split()
+)
+_PLAIN_NAME_WORDS = _FURNITURE_WORDS | _LAYOUT_WORDS
+# What an element's markup says of it. A suspect may be furniture, but may as well hold the article or part of it.
+_UNMARKED, _SUSPECT, _FURNITURE, _ARTICLE_HEADER = range(4)
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 _TAG = re.compile(
     r"""<!--(?:-?>|.*?(?:-->|\Z)) | <[!?][^>]*>?
@@ -71,9 +86,12 @@ class _Element:
     first: int
     end: int | None = None
     container: _Element | None = None
+    mark: int = _UNMARKED
     furniture: _Element | None = None
+    suspect: _Element | None = None
     in_article: bool = False
     in_title: bool = False
+    in_heading: bool = False
     in_link: bool = False
 
     def span(self, num_blocks: int) -> range:
@@ -121,13 +139,17 @@ class _Reader:
             name,
             len(self.blocks),
             container=parent if parent.name in _CONTAINERS else parent.container,
+            mark=_mark_of(name, attributes, parent.in_article),
             in_article=parent.in_article or name == "article",
             in_title=parent.in_title or name == "h1",
+            in_heading=parent.in_heading or name in _HEADINGS,
             in_link=parent.in_link or name == "a" and "href" in attributes.lower(),
         )
-        element.furniture = element if _is_furniture(name, attributes) else parent.furniture
-        if name == "h1" and parent.name == "header" and parent.in_article:
-            element.furniture, element.container = parent.container.furniture, parent.container
+        element.furniture = element if element.mark >= _FURNITURE else parent.furniture
+        element.suspect = element if element.mark == _SUSPECT else parent.suspect
+        if name in ("h1", "h2") and element.furniture and element.furniture.mark == _ARTICLE_HEADER:
+            element.container = element.furniture.container
+            element.furniture = element.container.furniture
         self._open.append(element)
         self._open_names[name] += 1
         if name in _BLOCKS:
@@ -165,17 +187,24 @@ def _decode_references(raw: str) -> str:
         return unescape(re.sub(r"&#\d{20,};?", "\uFFFD", raw))
 
 
-def _is_furniture(name: str, attributes: str) -> bool:
-    if name in _FURNITURE_TAGS or name in ("html", "body"):
-        return name in _FURNITURE_TAGS
+def _mark_of(name: str, attributes: str, in_article: bool) -> int:
+    """A furniture word among unknown ones, as in ``has-sidebar`` or ``side-effects``, only makes a suspect."""
+    if name in ("html", "body"):
+        return _UNMARKED
+    marks = [_FURNITURE if name in _FURNITURE_TAGS else _SUSPECT if name == "form" else _UNMARKED]
+    names = [{"header"}] if name == "header" else []
     for key, value in _ATTRIBUTE.findall(attributes):
         key = key.lower()
         if key == "hidden" or key == "style" and "display:none" in value.lower().replace(" ", ""):
-            return True
+            return _FURNITURE
         if key in ("class", "id", "role") and name in _BLOCKS:
-            if not _FURNITURE_WORDS.isdisjoint(part.lower() for part in _NAME_PARTS.findall(value)):
-                return True
-    return False
+            names += [set(map(str.lower, _NAME_PARTS.findall(one))) for one in value.split()]
+    for words in names:
+        if "header" in words and words <= _PLAIN_NAME_WORDS and (in_article or words & _ARTICLE_WORDS):
+            marks.append(_ARTICLE_HEADER)
+        elif words & _FURNITURE_WORDS:
+            marks.append(_FURNITURE if words <= _PLAIN_NAME_WORDS else _SUSPECT)
+    return max(marks)
 
 
 def split_blocks(html: str) -> list[Block]:
@@ -200,7 +229,8 @@ def block_features(blocks: list[Block]) -> list[tuple[float, ...]]:
 
     Shares are of *prose*: unlinked words outside furniture. A block's container is the innermost one that
     holds other blocks too, and is compared with the page's richest one. The other two shares are those of the
-    whole page's prose that lie in article elements, and in the container around the title.
+    whole page's prose that lie in article elements, and in the container around the title. A suspect's words
+    count as prose, and its own share, link density and heading let the tree decide what it really is.
     """
     in_furniture = _furniture_flags(blocks)
     prose = [0 if out else one.words * (1 - one.link_density) for one, out in zip(blocks, in_furniture, strict=True)]
@@ -221,6 +251,15 @@ def block_features(blocks: list[Block]) -> list[tuple[float, ...]]:
     likely = [span for span in titled if prose_in(span) > 10 or prose_in(span) > all_prose / 2]
     title_span = max(likely, key=lambda span: (len(span) < len(blocks), prose_in(span)), default=range(0))
 
+    words_before = [0, *accumulate(0 if out else one.words for one, out in zip(blocks, in_furniture, strict=True))]
+
+    def suspicion(suspect: _Element | None) -> tuple[float, ...]:
+        if not suspect:
+            return False, 0.0, 0.0, False
+        span = suspect.span(len(blocks))
+        link_density = 1 - prose_in(span) / max(words_before[span.stop] - words_before[span.start], 1)
+        return True, prose_in(span) / all_prose, link_density, blocks[span.start].element.in_heading
+
     shallow = [(0, 0.0), *((block.words, block.link_density) for block in blocks), (0, 0.0)]
     return [
         (
@@ -228,7 +267,9 @@ def block_features(blocks: list[Block]) -> list[tuple[float, ...]]:
             *shallow[i],
             *shallow[i + 2],
             block.element.in_title,
+            block.element.in_heading,
             in_furniture[i],
+            *suspicion(block.element.suspect),
             block.element.in_article,
             article_prose / all_prose,
             own_prose[containers[i]] / richest,

@@ -1,8 +1,9 @@
 """A starter table of labelled pages, for training the block tree where nobody has labelled real ones.
 
-The pages are made up. They combine the usual parts of a site in four styles of markup: with HTML's own
-section elements, with telling class names, with neither, and with a mix. Only sizes and links matter to the
-tree, so the words are placeholders.
+The pages are made up. They combine the usual parts of a site in five styles of markup: with HTML's own
+section elements, with telling class names, with neither, with a mix, and with names that mislead. In the last,
+the same doubtful name is on furniture, on wrappers and on parts of the article, so that sizes and links must
+decide. Nothing else matters to the tree, so the words are placeholders.
 """
 
 from __future__ import annotations
@@ -14,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from oddsloom.sources.tables import small_table
 
-_STYLES = ("elements", "classes", "bare", "mixed")
+_STYLES = ("elements", "classes", "bare", "mixed", "misleading")
+_DOUBTFUL_NAME = "has-sidebar"
 
 
-def starter_pages(spark: SparkSession, num_pages: int = 480, seed: int = 0) -> DataFrame:
+def starter_pages(spark: SparkSession, num_pages: int = 1600, seed: int = 0) -> DataFrame:
     """Pages with their ``html``, their ``main_text`` and their ``style`` of markup."""
     random = Random(seed)
     pages = (_Page(random, _STYLES[no % len(_STYLES)]).row() for no in range(num_pages))
@@ -42,16 +44,18 @@ class _Page:
         teasers = (self._part("article", "teaser", self._links(3) + self._line(5, 30), 0.15) for _ in range(3))
         sidebar = self._line(1, 3, "h3") + self._link_list(3, 9) + self._maybe(0.5, self._line(8, 50))
         sidebar += "".join(teasers)
-        columns = [self._article() + self._comments(), self._part("aside", "sidebar", sidebar, 0.7)]
+        columns = [self._suspected(0.2, self._article()) + self._comments(), self._part("aside", "sidebar", sidebar, 0.7)]
         self._random.shuffle(columns)
         bottom = [
             self._maybe(0.4, f"<form><label>{self._words(3, 20)}</label><input><button>Send</button></form>"),
             self._part("footer", "footer", self._maybe(0.6, f"<p>{self._links(4)}</p>") + self._line(3, 30)),
         ]
-        return f"<html><body>{''.join(top + columns + bottom)}</body></html>", "\n".join(self._main_lines), self._style
+        body = self._suspected(0.15, "".join([*top, self._suspected(0.15, "".join(columns)), *bottom]))
+        return f"<html><body>{body}</body></html>", "\n".join(self._main_lines), self._style
 
     def _article(self) -> str:
-        title = self._main("h1", 1, 14) if self._random.random() < 0.9 else ""
+        level = self._random.choice(("h1", "h2")) if self._style == "misleading" else "h1"
+        title = self._main(level, 1, 14) if self._random.random() < 0.9 else ""
         if self._style == "elements" and self._random.random() < 0.4:
             title = f"<header>{title}{self._line(2, 8)}</header>"
         pieces = [self._article_piece() for _ in range(self._random.choice((1, 2, 3, 5, 8, 14)))]
@@ -61,8 +65,25 @@ class _Page:
         elif nesting < 0.3:
             pieces = ["<div>", *pieces, "</div>"]
         sharing = self._part("div", "share", self._links(3), 0.3) or self._maybe(0.2, f"<div>{self._links(3)}</div>")
+        if self._style == "misleading":
+            return self._misleading_article(title, pieces, sharing)
         return self._part("article", "story", title + "".join(pieces) + sharing)
 
+    def _misleading_article(self, title: str, pieces: list[str], sharing: str) -> str:
+        """The title may stand before the article, and unmarked comments inside it."""
+        for _ in range(self._random.randint(0, 2)):
+            section = self._main("h2", 1, 8) if self._random.random() < 0.8 else ""
+            section += "".join(self._main("p", 8, 70) for _ in range(self._random.randint(1, 3)))
+            pieces.append(self._suspected(1, section) + self._part("div", "", self._words(2, 12), 0.3))
+        remarks = "".join(f"<p>{self._links(1)}</p>{self._line(2, 60)}" for _ in range(self._random.randint(1, 4)))
+        body = self._suspected(0.3, "".join(pieces)) + sharing + self._maybe(0.3, f"<div>{remarks}</div>")
+        layouts = ("<article>{}{}</article>", "{}<article>{}</article>", "<div>{}{}</div>")
+        return self._random.choices(layouts, (2, 1, 1))[0].format(title, body)
+
+    def _suspected(self, chance: float, html: str) -> str:
+        is_wrapped = self._style == "misleading" and self._random.random() < chance
+        return f'<div class="{_DOUBTFUL_NAME}">{html}</div>' if is_wrapped else html
+
     def _article_piece(self) -> str:
         kind = self._random.random()
         if kind < 0.1:
@@ -83,7 +104,9 @@ class _Page:
         return self._part("div", "comments", self._maybe(0.7, self._line(1, 3, "h3")) + "".join(entries), 0.5)
 
     def _part(self, element: str, class_name: str, inner: str, chance: float = 1.0) -> str:
-        style = self._random.choice(_STYLES[:-1]) if self._style == "mixed" else self._style
+        style = self._random.choice(_STYLES[:3]) if self._style == "mixed" else self._style
+        if style == "misleading":
+            class_name = self._random.choice((class_name, _DOUBTFUL_NAME))
         if style == "elements" and element != "div":
             return self._maybe(chance, f"<{element}>{inner}</{element}>")
         return self._maybe(chance, f'<div class="{"box" if style == "bare" else class_name}">{inner}</div>')

@@ -3,7 +3,7 @@
 See Kohlschütter, Fankhauser and Nejdl, "Boilerplate detection using shallow text features" (2010). The
 tree sees the word count and link density of a block and of both its neighbours. These cannot tell a reader's
 comment from a paragraph, nor a two-word paragraph from a notice, so it also sees a few facts about the
-markup around the block.
+markup around the block. Where that markup is doubtful or missing, the counts and densities decide.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ def label_blocks(labelled_pages: DataFrame) -> DataFrame:
 
 
 def fit_block_tree(
-    labelled_blocks: DataFrame, max_rows: int = 50_000, max_depth: int = 10, min_leaf: int = 5
+    labelled_blocks: DataFrame, max_rows: int = 50_000, max_depth: int = 14, min_leaf: int = 10
 ) -> Tree:
     """Grow the tree on at most ``max_rows`` labelled blocks, chosen by their hash. Rows with a null go."""
     columns = [*FEATURES, "is_main"]

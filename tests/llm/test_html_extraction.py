@@ -69,7 +69,7 @@ def test_accuracy_on_unseen_pages(spark, tree):
         style, _, wanted = row.url.partition(":")
         found, wanted = set(row.text.split()), set(wanted.split())
         words.update({(style, "both"): len(found & wanted), (style, "either"): len(found | wanted)})
-    for style, least in {"elements": 0.995, "classes": 0.98, "bare": 0.92, "mixed": 0.95}.items():
+    for style, least in {"elements": 0.995, "classes": 0.98, "bare": 0.92, "mixed": 0.95, "misleading": 0.92}.items():
         assert words[style, "both"] / words[style, "either"] >= least
 
 
@@ -89,6 +89,42 @@ def test_handwritten_and_odd_pages(spark, tree):
     assert_rows(found.drop("n_blocks", "n_kept"), expected)
 
 
+def _misleading_pages() -> list[tuple[str, str]]:
+    """Made-up pages with their articles. Their markup suggests the wrong thing, or nothing."""
+    paragraphs, lines = f"<p>{_FIRST} {_SECOND}</p>" * 3, "Flood" + f"\n{_FIRST} {_SECOND}" * 3
+    signed = f'<p><a href="/u">ferryfan</a></p><p>{_REMARK}</p>' * 2
+    bodies = [
+        f'<article class="post tag-social-media"><h2>Flood</h2>{paragraphs}</article>',
+        f"<form><nav>{_LINKS}</nav><div><h2>Flood</h2>{paragraphs}</div></form>",
+        f'<h1>Flood</h1><div class="content has-sidebar"><article>{paragraphs}</article></div>',
+        f'<article><h1>Flood</h1><div class="article-body no-ads">{paragraphs}</div></article>',
+        f'<article><div class="entry-header"><h1>Flood</h1><p>3 May</p></div>{paragraphs}</article>',
+        f'<div><div class="post-header"><div><h1>Flood</h1></div></div>{paragraphs}</div>',
+        f'<article><h1>Flood</h1>{paragraphs}<div id="disqus_thread"><p>{_REMARK}</p></div></article>',
+        f'<article><h1>Flood</h1>{paragraphs}<div id="voices">{signed}</div></article>',
+        f'<article><h1>Flood</h1>{paragraphs}<div class="social-icons">{_LINKS}</div></article>',
+        f'<div class="cookie-law-info">We use cookies.</div><article><h1>Flood</h1>{paragraphs}</article>',
+    ]
+    section = f'<section id="side-effects"><h2>Harm</h2><p>{_SECOND} {_FIRST}</p></section>'
+    pages = [(body, lines) for body in bodies]
+    pages.append((f"<article><h1>Flood</h1>{paragraphs}{section}</article>", f"{lines}\nHarm\n{_SECOND} {_FIRST}"))
+    return [(f"<nav>{_LINKS}</nav>{body}<footer>Made in 1999</footer>", text) for body, text in pages]
+
+
+def test_misleading_markup_neither_loses_the_article_nor_keeps_comments(spark, tree):
+    pages = _misleading_pages()
+    found = extract_main_text(small_table(spark, [(no, "u", page) for no, (page, _) in enumerate(pages)], _PAGES), tree)
+    assert_rows(found.select("page_id", "text"), [(no, text) for no, (_, text) in enumerate(pages)])
+
+
+def test_the_neighbours_of_a_block_change_its_verdict(tree):
+    features = np.array([row for page, _ in _misleading_pages() for row in block_features(split_blocks(page))], float)
+    neighbours = [number for number, name in enumerate(FEATURES) if name.endswith(("_before", "_after"))]
+    among_prose = features.copy()
+    among_prose[:, neighbours] = [60, 0, 60, 0]
+    assert (classify(tree, among_prose) != classify(tree, features)).any()
+
+
 def test_empty_tables(spark):
     assert fit_block_tree(label_blocks(starter_pages(spark, 0))) is False
     assert extract_main_text(small_table(spark, [], _PAGES), True).isEmpty()
