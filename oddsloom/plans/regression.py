@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from oddsloom.activity.examples import EXAMPLE_FEATURES, daily_examples
+from oddsloom.churn.backtest import backtest, month_starts
 from oddsloom.churn.frame import load_betting_cohort, load_frame
 from oddsloom.churn.outcomes import recent_resolutions, with_realised_profit
 from oddsloom.functions.expressions import named
@@ -44,6 +45,7 @@ EXTENDED_TERMS = {
     "log_cancelled": "log1p(num_cancelled)",
     "log_against": "log1p(num_against)",
 }
+BACKTEST_DATES = month_starts(date(2022, 2, 1), date(2024, 6, 1))
 
 
 def _chosen(predictors: Sequence[str], usual: logistic.NumberedModels) -> logistic.NumberedModels:
@@ -133,6 +135,17 @@ def churn_risk_scores(
     return write_table(scores, out.path("risk_scores"))
 
 
+def churn_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    study: Study = DEFAULT_STUDY,
+    dates: Sequence[date] = BACKTEST_DATES,
+    predictors: Sequence[str] = CLASSIFIER_PREDICTORS,
+) -> DataFrame:
+    """Replay the risk model on earlier dates, and check whether the users it scored then went quiet."""
+    return backtest(Tables(spark, data_dir).history, dates, study, predictors)
+
+
 def extended_logit(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, features_dir: str | None = None
 ) -> DataFrame:

@@ -35,7 +35,7 @@ def _distance_to_cone(columns: np.ndarray, target: np.ndarray) -> float:
 def has_finite_maximum(x: np.ndarray, y: np.ndarray) -> bool:
     """Whether the design has full rank, and positive weights on all rows balance the two classes."""
     signed = np.unique(x * (2 * y - 1)[:, None], axis=0)
-    full_rank = np.linalg.matrix_rank(signed) == x.shape[1]
+    full_rank = len(signed) > 0 and np.linalg.matrix_rank(signed) == x.shape[1]
     return full_rank and _distance_to_cone(signed.T, -signed.sum(axis=0)) < 1e-5
 
 
