@@ -3,7 +3,7 @@
 This is batch variational EM (Blei, Ng and Jordan, 2003). Every tag is a term of its own, and every market
 counts in every update, through one row per distinct set of tags. The model is a table with a row per tag.
 An update joins it to the tag sets, works out each set's mixture, and adds up the tags' shares again. Only
-one total per topic is ever collected.
+one total per topic is ever collected, with a measure of how far the update has moved the model.
 """
 
 from __future__ import annotations
@@ -23,8 +23,12 @@ from oddsloom.sources.scratch import materialize, working_tables
 
 send_with_tasks(__name__)
 
-UPDATES = 10
-_MIXTURE_STEPS = 20
+# The model has settled when an update moves less than this share of all uses of tags to other topics.
+TOLERANCE = 0.001
+# It is going in circles when this many updates in a row have each moved more than an earlier one.
+_PATIENCE = 10
+# A mixture has settled when a step changes none of its topics by this much of a tag.
+_MIXTURE_TOLERANCE = 0.001
 # Expected uses are whole numbers of this unit, so that the order of adding them does not matter.
 _UNITS_PER_USE = 1 << 20
 # What each tag is credited with in each topic beforehand.
@@ -33,20 +37,30 @@ _PRIOR_UNITS = _UNITS_PER_USE // 100
 
 @dataclass(frozen=True)
 class Topics:
-    """Each tagged market's mixture of topics, and each topic's weights over all tags."""
+    """Each tagged market's mixture of topics, each topic's weights over all tags, and what each update moved."""
 
     mixtures: DataFrame
     tag_weights: DataFrame
+    moves: tuple[float, ...]
 
 
-def learn_topics(contracts: DataFrame, num_topics: int = 20, seed: int = 42, updates: int = UPDATES) -> Topics:
-    """Fit the model on all tagged markets. The same markets and seed give the same topics."""
+def learn_topics(
+    contracts: DataFrame, num_topics: int = 20, seed: int = 42, tolerance: float = TOLERANCE, updates: int | None = None
+) -> Topics:
+    """Fit the model on all tagged markets until it has settled, or for at most ``updates`` if that is given.
+
+    The same markets and seed give the same topics.
+    """
+
+    def summed(column: str, prior: int = 0) -> str:
+        return f"array({', '.join(f'sum({column}[{topic}]) + {prior}' for topic in range(num_topics))})"
+
     tagged = (
         contracts.select("id", *named(tags=f"sort_array({DISTINCT_TAGS})"))
         .where("size(tags) > 0")
         .select("*", *named(tag_set="unhex(md5(to_json(tags)))"))
     )
-    summed = f"array({', '.join(f'sum(units[{topic}]) + {_PRIOR_UNITS}' for topic in range(num_topics))})"
+    sums = named(units=summed("units", _PRIOR_UNITS), previous=summed("previous"))
     uniform = f"(shiftrightunsigned(xxhash64({seed}, tag, topic), 11) + 1) / pow(2, 53)"
     drawn = f"transform(sequence(1, {num_topics}), topic -> ceil(uses * pow(ln({uniform}), 2) * {_PRIOR_UNITS}))"
 
@@ -55,23 +69,34 @@ def learn_topics(contracts: DataFrame, num_topics: int = 20, seed: int = 42, upd
             tagged.groupBy("tag_set", "tags").count().select("tag_set", *named(markets="count", tag="explode(tags)"))
         )
         model = store(members.groupBy("tag").agg(*named(uses="sum(markets)")).select("tag", *named(units=drawn)))
-        for _ in range(updates):
-            shares = _explained(members, _normalised(model, num_topics)).selectExpr("inline(shares)")
-            model = store(shares.groupBy("tag").agg(*named(units=summed)))
-        chances = materialize(_normalised(model, num_topics))
+        chances, moves = _normalised(model.selectExpr("*", "units AS previous"), num_topics)[0], []
+        while len(moves) != updates and not _has_settled(moves, tolerance):
+            shares = _explained(members, chances).selectExpr("inline(shares)")
+            both = shares.unionByName(model.select("tag", *named(previous="units")), allowMissingColumns=True)
+            model = store(both.groupBy("tag").agg(*sums))
+            chances, moved = _normalised(model, num_topics)
+            moves.append(moved)
+        chances = materialize(chances)
         mixtures = materialize(_explained(members, chances).drop("shares"))
 
     strongest = "CAST(array_position(weights, array_max(weights)) - 1 AS INT)"
     return Topics(
         lookup(tagged, mixtures, "tag_set").select("id", *named(num_tags="size(tags)", topic=strongest), "weights"),
         chances.selectExpr("tag", "posexplode(chances) AS (topic, weight)").select("topic", "tag", "weight"),
+        tuple(moves),
     )
 
 
-def _normalised(model: DataFrame, num_topics: int) -> DataFrame:
-    """Each tag's ``chances`` in the topics. Those of one topic add up to 1."""
-    totals = model.selectExpr(*(f"sum(units[{topic}])" for topic in range(num_topics))).first()
-    return model.select("tag", *named(chances=f"zip_with(units, {doubles(totals)}, (own, total) -> own / total)"))
+def _has_settled(moves: list[float], tolerance: float) -> bool:
+    return bool(moves) and (moves[-1] < tolerance or moves.index(min(moves)) < len(moves) - _PATIENCE)
+
+
+def _normalised(model: DataFrame, num_topics: int) -> tuple[DataFrame, float]:
+    """Each tag's ``chances`` in the topics, which add up to 1 per topic, and the share of all uses that has moved."""
+    change = "aggregate(zip_with(units, previous, (now, before) -> abs(now - before)), 0L, (a, b) -> a + b)"
+    changed, *totals = model.selectExpr(f"sum({change})", *(f"sum(units[{k}])" for k in range(num_topics))).first()
+    chances = model.select("tag", *named(chances=f"zip_with(units, {doubles(totals)}, (own, total) -> own / total)"))
+    return chances, changed / sum(totals) / 2 if changed else 0.0
 
 
 def _explained(members: DataFrame, chances: DataFrame) -> DataFrame:
@@ -92,11 +117,7 @@ def _explain_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         tags, sizes = batch["tags"].flatten(), batch["tags"].value_lengths().to_numpy()
         chances = tags.field("chances").flatten().to_numpy().reshape(len(tags), -1)
         bounds, owners = np.append(0, np.cumsum(sizes)), np.repeat(np.arange(len(batch)), sizes)
-        mixtures = np.ones((len(batch), chances.shape[1]))
-        for _ in range(_MIXTURE_STEPS):
-            shares = chances * _exp_digamma(mixtures)[owners]
-            shares /= shares.sum(axis=1, keepdims=True)
-            mixtures = 1 / chances.shape[1] + np.add.reduceat(shares, bounds[:-1])
+        mixtures, shares = _settled_mixtures(chances, sizes)
         units = np.rint(shares * batch["markets"].to_numpy()[owners, None] * _UNITS_PER_USE).astype(np.int64)
         by_tag = pa.StructArray.from_arrays([tags.field("tag"), _row_lists(units)], ["tag", "units"])
         yield pa.record_batch(
@@ -108,6 +129,20 @@ def _explain_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         )
 
 
+def _settled_mixtures(chances: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each set's mixture and each tag's shares. A set stops on its own, so its batch makes no difference."""
+    mixtures, shares = np.ones((len(sizes), chances.shape[1])), np.empty_like(chances)
+    sets, tags = np.arange(len(sizes)), np.arange(len(chances))
+    while len(sets):
+        pulls = chances[tags] * np.repeat(_exp_digamma(mixtures[sets]), sizes, axis=0)
+        shares[tags] = pulls = pulls / pulls.sum(axis=1, keepdims=True)
+        updated = 1 / chances.shape[1] + np.add.reduceat(pulls, np.cumsum(sizes) - sizes)
+        is_moving = np.abs(updated - mixtures[sets]).max(axis=1) > _MIXTURE_TOLERANCE
+        mixtures[sets] = updated
+        sets, tags, sizes = sets[is_moving], tags[np.repeat(is_moving, sizes)], sizes[is_moving]
+    return mixtures, shares
+
+
 def _exp_digamma(values: np.ndarray) -> np.ndarray:
     """From the recurrence of the digamma function, and its limit ln(x - 1/2)."""
     return (values + 2.5) * np.exp(-1 / values - 1 / (values + 1) - 1 / (values + 2))

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from oddsloom.plans import topics
-from oddsloom.topics.model import learn_topics
+from oddsloom.topics.model import TOLERANCE, learn_topics
 from oddsloom.topics.tags import clusters, shared_markets
 from tests.support import assert_rows, frame, market, query, tuples
 
@@ -70,6 +70,14 @@ def test_topics_learned_by_many_tasks_are_the_same_on_every_run(spark, many_part
     assert_rows(first, second)
 
 
+def test_learning_stops_once_further_updates_would_change_hardly_any_topic(spark, sample_dir):
+    markets = spark.read.parquet(f"{sample_dir}/contracts.parquet")
+    learned, further = learn_topics(markets), learn_topics(markets, tolerance=TOLERANCE / 10)
+    assert learned.moves[-1] < TOLERANCE <= min(learned.moves[:-1]) and len(further.moves) > len(learned.moves)
+    now, later = (set(tuples(found.mixtures.select("id", "topic"))) for found in (learned, further))
+    assert len(now - later) < 0.02 * len(now)
+
+
 def test_each_of_very_many_rare_tags_is_learned_on_its_own(spark):
     lists = [[f"side{n % 2}", *(f"{n % 2}:{n}:{i}" for i in range(3))] for n in range(20_000)]
     learned = learn_topics(_tagged(spark, [*lists, [None], []]), num_topics=2, updates=4)
