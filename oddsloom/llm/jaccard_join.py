@@ -7,11 +7,12 @@ meet in a task, and the task applies it again, with one-deletion neighbourhoods,
    go. Each document allocates its units to its shortest lists, and most are left with none that is shared.
 2. The others gather, in blocks of bounded size, around the most central document of their lists. Each block
    is joined with itself and that leader. This connects a crowd of near copies of any size in linear work.
-3. Two blocks are joined only if they share a list on which some document is not yet connected.
+3. Two blocks are joined only if they share a list on which some document is not yet connected. Documents
+   with many shingles of their own, as pages of one template have, cannot link with each other and never meet.
 4. Connected components of the links give the groups.
 
 Tasks return spanning forests, never all pairs. Work is quadratic only in the number of blocks of a crowd
-whose members come close to the threshold without reaching it.
+whose members come close to the threshold without reaching it, and have hardly any shingles of their own.
 """
 
 from __future__ import annotations
@@ -51,7 +52,8 @@ send_with_tasks(__name__)
 
 # The shingles in one block. Each document counts for some more, which bounds a block of tiny ones.
 BLOCK_SHINGLES = 150_000
-_WEIGHT = "n_shingles + 32"
+_EXTRA_WEIGHT = 32
+_WEIGHT = f"n_shingles + {_EXTRA_WEIGHT}"
 _SEAT = ("tile", "doc", "weight", "node")
 
 _JoinTiles = Callable[[DataFrame, DataFrame], DataFrame]
@@ -88,7 +90,9 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, similari
         join_tiles = partial(_join_tiles, link=partial(_link_bin, **settings), store=store)
         blocks = _blocks(postings, signed, store)
         members, first_links = _join_around_leaders(blocks, join_tiles)
-        links = first_links.unionByName(_join_across_blocks(postings, members, blocks, join_tiles, store))
+        listed = store(_open_lists(postings, members, store))
+        contenders = _regrouped(members, blocks.join(listed, "doc", "left_semi"), store, **settings)
+        links = first_links.unionByName(_join_across_blocks(listed, contenders, blocks, join_tiles, store))
         grouped = store(
             lookup(members, connected_components(links), "node", how="left")
             .join(blocks.select("doc", "least_id"), "doc")
@@ -107,7 +111,10 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, similari
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
-    """Keep exactly one row of each group, that with the least id, and each distinct row without words."""
+    """Keep exactly one row of each group, that with the least id, and each distinct row without words.
+
+    A null id comes last, and a hash of the row breaks ties.
+    """
     first = "min(struct(doc_id IS NULL, doc_id, row_key)).row_key"
     groups = near_duplicate_groups(documents, shingle_words, similarity)
     staying = groups.groupBy(*named(group="coalesce(string(group), row_key)")).agg(*named(row_key=first))
@@ -165,25 +172,60 @@ def _join_around_leaders(blocks: DataFrame, join_tiles: _JoinTiles) -> tuple[Dat
     return members, visits.join(members, "doc").selectExpr("node AS a", "best AS b")
 
 
-def _join_across_blocks(
-    postings: DataFrame, members: DataFrame, blocks: DataFrame, join_tiles: _JoinTiles, store: Store
-) -> DataFrame:
-    """The links between nodes in different blocks. A list's main node need not meet itself again."""
-    listed = store(postings.join(members, "doc").select("rank", "block", "priority", "node"))
+def _open_lists(postings: DataFrame, members: DataFrame, store: Store) -> DataFrame:
+    """The members of the lists that span several blocks and nodes. All but those of the main node are outsiders."""
+    listed = store(postings.join(members, "doc").select("rank", "doc", "block", "priority", "node"))
     main_nodes = listed.groupBy("rank").agg(
-        *named(main="max(struct(priority, node)).node", is_spread="min(block) < max(block)")
+        *named(main="max(struct(priority, node)).node", is_open="min(block) < max(block) AND min(node) < max(node)")
+    )
+    on_open_lists = lookup(listed, main_nodes.where("is_open"), "rank")
+    return on_open_lists.select("rank", "doc", *named(outsider="node <> main"))
+
+
+def _regrouped(
+    members: DataFrame, texts: DataFrame, store: Store, shingle_words: int, threshold: Threshold
+) -> DataFrame:
+    """The ``members`` that are among ``texts``, with the ``generic`` ones of each crowd in blocks of their own.
+
+    A shingle that only one of these documents has adds to a union but to no intersection. A document is generic
+    if it could be linked to one with as many such shingles as itself. Of any linked pair, the one with fewer is.
+    """
+    shingles = partial(_list_shingles, shingle_words=shingle_words)
+    own_counts = (
+        map_blocks(texts.select("doc", "text"), "text", shingles, "doc bigint, shingle bigint")
+        .groupBy("shingle")
+        .agg(*named(doc="min(doc)", holders="count(*)"))
+        .where("holders = 1")
+        .groupBy("doc")
+        .agg(*named(own="count(*)"))
+    )
+    size = f"(weight - {_EXTRA_WEIGHT})"
+    generic = f"own IS NULL OR ({size} - own) * {threshold.denominator} >= ({size} + own) * {threshold.numerator}"
+    judged = store(
+        members.join(texts.select("doc", "leader"), "doc")
+        .join(own_counts, "doc", "left")
+        .select("doc", "block", "weight", "node", "priority", "leader", *named(generic=generic))
     )
+    crowds = judged.groupBy("leader").agg(*named(crowd="sum(IF(generic, weight, 0))"))
+    block = f"IF(generic, xxhash64(generic, leader, pmod(xxhash64(doc), ceil(crowd / {BLOCK_SHINGLES}))), block)"
+    return lookup(judged, crowds, "leader").select("doc", "weight", "node", "priority", "generic", *named(block=block))
+
+
+def _join_across_blocks(
+    listed: DataFrame, members: DataFrame, blocks: DataFrame, join_tiles: _JoinTiles, store: Store
+) -> DataFrame:
+    """The links between nodes. A pair of blocks needs a generic one, and an outsider on a list that both are on."""
     contested = store(
-        lookup(listed, main_nodes.where("is_spread"), "rank")
-        .groupBy("rank", "block")
-        .agg(*named(has_outsider="bool_or(node <> main)"))
+        listed.join(members, "doc")
+        .groupBy("rank", "block", "generic")
+        .agg(*named(has_outsider="bool_or(outsider)"))
         .join(members.groupBy("block").agg(*named(weighed="struct(sum(weight) AS weight, block)")), "block")
     )
+    sought = "explode(IF(has_outsider, array(true, false), array(true))) AS has_outsider"
     pairs = (
-        contested.where("has_outsider")
-        .selectExpr("rank", "weighed AS other")
-        .join(contested, "rank")
-        .where("weighed <> other")
+        contested.where("generic")
+        .selectExpr("rank", "weighed AS other", sought)
+        .join(contested, ["rank", "has_outsider"])
         .selectExpr("greatest(weighed, other).block AS host", "least(weighed, other) AS guest")
         .distinct()
     )
@@ -232,14 +274,18 @@ def _shingle_sets(
     return shingles[distinct], np.bincount(owners[distinct], minlength=len(sizes))
 
 
+def _hashed_shingles(block: pa.RecordBatch, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    words = split_words(utf8(block["text"]), LOWERED_WORDS)
+    return _shingle_sets(words, words.hashes(), shingle_words, lambda a, b: scrambled(a * 3 + b))
+
+
 def _sign_block(block: pa.RecordBatch, shingle_words: int, threshold: Threshold) -> dict:
     """Per document and band, the signatures of the subsets that are not empty, and how many are spare.
 
     Sets with too few such subsets for their units might agree on empty ones alone. They all get their
     band's signature too, which is very rarely needed.
     """
-    words = split_words(utf8(block["text"]), LOWERED_WORDS)
-    tokens, sizes = _shingle_sets(words, words.hashes(), shingle_words, lambda a, b: scrambled(a * 3 + b))
+    tokens, sizes = _hashed_shingles(block, shingle_words)
     segments = Segments(tokens, sizes, threshold)
     filled = np.flatnonzero(np.bincount(segments.token_slot))
     spare = np.bincount(segments.slot_entry[filled], minlength=len(segments.units)) - segments.units
@@ -258,6 +304,11 @@ def _sign_block(block: pa.RecordBatch, shingle_words: int, threshold: Threshold)
     }
 
 
+def _list_shingles(block: pa.RecordBatch, shingle_words: int) -> dict:
+    tokens, sizes = _hashed_shingles(block, shingle_words)
+    return {"doc": np.repeat(block["doc"].to_numpy(), sizes), "shingle": tokens.view(np.int64)}
+
+
 def _link_bin(rows: pa.Table, shingle_words: int, threshold: Threshold) -> pa.Table:
     """Join one bin's documents, each once. Shingles are numbered, not hashed, so verification is exact."""
     rows = rows.sort_by([("priority", "descending"), ("node", "ascending")])

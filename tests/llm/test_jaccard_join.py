@@ -9,7 +9,7 @@ import pytest
 
 from oddsloom.llm import jaccard_join, jobs
 from oddsloom.llm.blocks import scrambled
-from oddsloom.llm.jaccard_join import near_duplicate_groups
+from oddsloom.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
 from oddsloom.llm.segment_index import SegmentIndex, Segments, Threshold
 from tests.llm import plain
 from tests.support import LARGE_TABLE_PLANS, assert_rows, settings
@@ -75,6 +75,30 @@ def test_groups_equal_those_of_all_pairs_when_crowds_span_blocks(spark, odd_rows
     assert_rows(found.drop("row_key", "group"), expected)
 
 
+def test_pages_of_one_template_are_not_compared_block_by_block(spark, monkeypatch):
+    sent, join_tiles = [], jaccard_join._join_tiles
+
+    def counted(tiles, *others, **options):
+        sent.append(tiles.count())
+        return join_tiles(tiles, *others, **options)
+
+    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", 10_000)
+    monkeypatch.setattr(jaccard_join, "_join_tiles", counted)
+    template = " ".join(f"t{number}" for number in range(180))
+    rows = [(page, " ".join([template, *(f"p{page}w{word}" for word in range(20))])) for page in range(1500)]
+    rows += [(2000 + page, f"{rows[page][1]} again") for page in range(5)]
+    found = near_duplicate_groups(plain.documents(spark, rows), 4, 0.85).select("doc_id", "component_id")
+    assert_rows(found, [(doc_id, doc_id % 2000) for doc_id, _ in rows])
+    assert max(sent) < 1.5 * len(rows)
+
+
+def test_one_row_of_a_group_stays_whatever_its_ids_and_so_do_wordless_rows(spark):
+    rows = [(None, "a b"), (7, "a B"), (7, "A b"), (9, "a b"), (None, "c"), (None, "C")]
+    rows += [(1, None), (1, None), (2, ""), (3, ""), (None, " ")]
+    kept = drop_near_duplicates(plain.documents(spark, rows)).selectExpr("doc_id", "lower(text)")
+    assert_rows(kept, [(7, "a b"), (None, "c"), (1, None), (2, ""), (3, ""), (None, " ")])
+
+
 def test_empty_table_and_a_bad_threshold(no_documents):
     assert near_duplicate_groups(no_documents).isEmpty()
     with pytest.raises(ValueError, match="similarity"):
