@@ -3,6 +3,8 @@ from __future__ import annotations
 from collections import Counter
 from random import Random
 
+import pytest
+
 import corpus_pipeline
 from oddsloom.llm.corpus import DOCUMENT_COLUMNS, read_corpus_table
 from oddsloom.sources.tables import small_table, write_table
@@ -52,5 +54,19 @@ def test_a_passage_of_51_short_words_is_cut_and_one_of_50_stays(spark):
     assert dict(tuples(cut.select("doc_id", "text"))) == expected
 
 
+@pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES[1:]])
+def test_each_later_stage_alone_keeps_null_empty_and_blank_texts(spark, odd_rows, tmp_path, name):
+    write_table(small_table(spark, [(1, "one")], "item_id bigint, text string"), f"{tmp_path}/benchmark.parquet")
+    result = dict(corpus_pipeline.STAGES)[name](spark, plain.documents(spark, odd_rows), str(tmp_path))
+    kept = Counter(row[:4] for row in tuples(result.where("epoch = 0") if name == "source_mixing" else result))
+    repeated, leaked, run_of_one_letter = odd_rows[6], odd_rows[11], odd_rows[12]
+    lost = {
+        "near_duplicates": [repeated],
+        "repeated_passages": [repeated, repeated, run_of_one_letter],
+        "decontamination": [leaked],
+    }
+    assert kept == Counter(odd_rows) - Counter(lost.get(name, []))
+
+
 def test_a_corpus_that_the_first_stage_empties(spark, tmp_path):
     assert _run(spark, tmp_path, [(1, None), (2, "too short")], "an item").isEmpty()
