@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -11,6 +12,7 @@ from oddsloom.functions.json_values import string_member
 from oddsloom.ingest.loading import quarantine_path, split_by_verdict
 from oddsloom.operators.joins import lookup
 from oddsloom.operators.running import over
+from oddsloom.session import concurrently
 from oddsloom.sources.scratch import materialize
 
 POSITION = ("shard", "line_id")
@@ -26,8 +28,8 @@ def receive(lines: DataFrame, kind: str, out_dir: str) -> DataFrame:
     """
     extra = [*POSITION, BET_ID] if kind == "bets" else POSITION
     with split_by_verdict(lines, kind, *extra) as (rows, others):
-        replace_partitions(others, quarantine_path(out_dir, kind), ["shard"])
-        return materialize(rows)
+        quarantine = partial(replace_partitions, others, quarantine_path(out_dir, kind), ["shard"])
+        return concurrently(lines.sparkSession, partial(materialize, rows), quarantine)[0]
 
 
 def replace_partitions(rows: DataFrame, path: str, columns: Sequence[str]) -> None:

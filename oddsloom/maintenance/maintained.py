@@ -11,7 +11,7 @@ from oddsloom.functions.markets import IS_BINARY
 from oddsloom.ingest.records import RECORD_TYPES
 from oddsloom.maintenance.exports import latest_states
 from oddsloom.maintenance.monthly_bets import HISTORY, MonthlyBets
-from oddsloom.maintenance.refresh import FeatureSnapshots, markets_with_new_terms, refresh_profits
+from oddsloom.maintenance.refresh import FeatureSnapshots, refresh_profits, with_changed_terms
 from oddsloom.maintenance.upserts import start_from, upsert
 from oddsloom.profit.positions import binary_profits, holdings, require_unique_markets
 from oddsloom.session import concurrently
@@ -105,7 +105,6 @@ class MaintainedTables:
             lambda: in_buckets_of(rewritten.union(delivered.select("contractId")), "id"),
             lambda: self.ledger.append(holdings(delivered), version),
         )
-        contracts = markets.read(buckets=buckets)
-        changed = markets_with_new_terms(contracts, markets.read(before=seen["markets"] + 1, buckets=buckets))
+        compared = with_changed_terms(markets.read(buckets=buckets), markets.read(seen["markets"] + 1, buckets=buckets))
         held = self.ledger.read_before(version + 1, buckets)
-        refresh_profits(self.profits, held, contracts, self.ledger.written_in(version), changed, note=now)
+        refresh_profits(self.profits, held, compared, self.ledger.written_in(version), note=now)

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from oddsloom.churn.features import feature_table
 from oddsloom.functions.expressions import named
 from oddsloom.functions.markets import IS_BINARY, RESOLVE_TIME
-from oddsloom.maintenance.upserts import with_previous
 from oddsloom.operators.joins import lookup, with_market
 from oddsloom.profit.positions import POSITION_KEY, binary_profits
 from oddsloom.sources.keyed import KeyedTable
@@ -21,45 +20,33 @@ from oddsloom.sources.tables import KINDS, History, Tables, write_table
 from oddsloom.study import Study
 
 
-def markets_with_new_terms(states: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each market that is new, or changed in something that the profit table shows, and if it ``was_binary``.
+def with_changed_terms(markets: DataFrame, before: DataFrame) -> DataFrame:
+    """Add whether each market is new or has ``changed`` in what the profit table shows, and if it ``was_binary``.
 
     Volume and liquidity change with every trade, and are no reason to recompute a whole market.
     """
-
-    def terms(markets: DataFrame) -> DataFrame:
-        return markets.select(
-            "id", "resolution", "groupSlugs", *named(is_binary=IS_BINARY, resolveTime=RESOLVE_TIME)
-        )
-
-    compared = with_previous(terms(states), terms(stored)).where("change_type <> 'unchanged'")
-    return compared.select("id", *named(was_binary="previous.is_binary"))
+    terms = f"struct({IS_BINARY} AS is_binary, resolution, groupSlugs, {RESOLVE_TIME} AS resolveTime)"
+    return markets.join(before.select("id", *named(previous=terms)), "id", "left").select(
+        *markets.columns, *named(changed=f"NOT previous <=> {terms}", was_binary="previous.is_binary")
+    )
 
 
 def refresh_profits(
-    table: KeyedTable,
-    bets: DataFrame,
-    contracts: DataFrame,
-    new_bets: DataFrame,
-    changed_markets: DataFrame,
-    note: Mapping | None = None,
+    table: KeyedTable, bets: DataFrame, markets: DataFrame, new_bets: DataFrame, note: Mapping | None = None
 ) -> None:
-    """Recompute only the positions that have ``new_bets`` or lie on ``changed_markets``.
+    """Recompute only the positions that have ``new_bets`` or lie on changed ``markets``.
 
-    ``bets`` and ``contracts`` already include the changes, and need only cover the markets concerned.
-    Positions are recomputed from all their bets rather than adjusted, so repeating a refresh changes nothing.
+    ``bets`` already include the new ones, and ``markets`` come from :func:`with_changed_terms`. Both need only
+    cover the markets concerned. Positions are recomputed from all their bets rather than adjusted, so repeating
+    a refresh changes nothing.
     """
-    news = changed_markets.select("id", "was_binary", *named(changed="true")).unionByName(
-        new_bets.select(*named(id="contractId", was_binary="false", changed="false"))
-    )
-    flags = named(changed="bool_or(changed)", was_binary="bool_or(was_binary)")
-    touched = materialize(news.groupBy("id").agg(*flags).join(contracts, "id"))
+    markets = materialize(markets)
     traded = new_bets.select(*POSITION_KEY, *named(traded="true")).distinct()
-    candidates = with_market(bets, touched.where(IS_BINARY), "changed")
+    candidates = with_market(bets, markets.where(IS_BINARY), "changed")
     affected = lookup(candidates, traded, *POSITION_KEY, how="left").where("changed OR traded")
-    dropped = touched.where(f"was_binary AND ({IS_BINARY}) IS NOT TRUE")
+    dropped = markets.where(f"was_binary AND ({IS_BINARY}) IS NOT TRUE")
     deleted = with_market(bets.where("userId IS NOT NULL"), dropped, how="left_semi")
-    table.merge(binary_profits(affected, touched), deleted, note=note)
+    table.merge(binary_profits(affected, markets), deleted, note=note)
 
 
 @dataclass(frozen=True)

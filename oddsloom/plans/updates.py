@@ -73,12 +73,15 @@ def bets_append(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def profits_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the profits of the history, then update only the positions that the exports affect."""
     tables, kept = _folders(spark, data_dir, out_dir)
-    kept.start_from(tables, "contracts")
 
     def take_in(kind: str) -> None:
         kept.take_in(receive(tables.export_lines(kind), kind, kept.folder), kind)
 
-    concurrently(spark, partial(kept.start_profits, tables), partial(take_in, "bets"), partial(take_in, "contracts"))
+    def start_with_markets() -> None:
+        kept.start_from(tables, "contracts")
+        concurrently(spark, partial(kept.start_profits, tables), partial(take_in, "contracts"))
+
+    concurrently(spark, partial(take_in, "bets"), start_with_markets)
     kept.update_profits()
     return kept.profits.read()
 
