@@ -1,11 +1,9 @@
 """Score documents by how well each word is predicted from both sides, with a model of the corpus itself.
 
-See Salazar et al., "Masked language model scoring" (2020). A word's probability is that of its class, from
-``window_network``, times its share of the class, from exact counts over the corpus (Goodman, "Classes for
-fast maximum entropy training", 2001). So there is no unknown word, however large the vocabulary grows.
-
-The most frequent words are classes and input symbols of their own. The others are grouped by *shape*: the
-kind of their first byte, and their last two bytes.
+See Salazar et al., "Masked language model scoring" (2020). Each frequent word is a leaf of its own in the
+output tree of ``window_network``. Rare words share a leaf per *shape*: the kind of their first byte, and their
+last two bytes. Exact counts over the corpus then give a word's share of its leaf, so there is no unknown word,
+however large the vocabulary grows. Leaves are ordered by shape, which makes the upper branches word classes.
 
 Training sees every distinct text. In each phase, tasks train on shards side by side, and Spark averages
 their weights. Shards follow from the texts alone, so the model does not depend on files or cluster size.
@@ -28,14 +26,7 @@ from oddsloom.functions.expressions import named
 from oddsloom.functions.tasks import send_with_tasks
 from oddsloom.llm.blocks import CASED_WORDS, Words, lists_of, map_blocks, split_words, utf8
 from oddsloom.llm.corpus import as_documents
-from oddsloom.llm.window_network import (
-    NUM_CLASSES,
-    NUM_SYMBOLS,
-    REACH,
-    initial_weights,
-    log_probabilities,
-    trained,
-)
+from oddsloom.llm.window_network import REACH, Network
 from oddsloom.sources.scratch import Store, materialize, working_tables
 
 send_with_tasks(__name__)
@@ -45,9 +36,7 @@ MAX_SENT_WORDS = 1 << 19
 SHARD_WORDS = 1_000_000
 _PHASES_PER_EPOCH = 4
 _LEARNING_RATE = 0.01
-_NUM_SHAPES, _SHAPES_PER_CLASS = 2048, 32
-_FIRST_SHAPE_SYMBOL = NUM_SYMBOLS - _NUM_SHAPES
-_FIRST_SHAPE_CLASS = NUM_CLASSES - _NUM_SHAPES // _SHAPES_PER_CLASS
+_NUM_SHAPES, _BYTE_GROUPS = 2048, 32
 # Weights are added as whole numbers of this unit, so that the order of adding does not matter.
 _WEIGHT_UNIT = 2.0**-24
 
@@ -59,16 +48,33 @@ _LAST_KINDS = np.array(
 )
 
 
+class NetworkSize(NamedTuple):
+    """How many of the most frequent words are outputs and inputs of their own, and how wide the layers are.
+
+    The cost per word grows with the cube root of ``output_words``, and in proportion to the other three.
+    """
+
+    output_words: int = 108_000
+    input_words: int = 4096
+    embedding: int = 8
+    hidden: int = 32
+
+
+DEFAULT_SIZE = NetworkSize()
+
+
 class _Lexicon(NamedTuple):
-    """The frequent words, most frequent first, and the classes of all symbols."""
+    """The frequent words, most frequent first, and the leaf of each and then of each shape."""
 
     words: pd.Index
     log_counts: np.ndarray
-    class_of: np.ndarray
-    class_counts: np.ndarray
+    leaf_of: np.ndarray
+    log_leaf_counts: np.ndarray
 
 
-def score_pseudo_likelihood(documents: DataFrame, epochs: int = 1, seed: int = 0) -> DataFrame:
+def score_pseudo_likelihood(
+    documents: DataFrame, epochs: int = 1, seed: int = 0, size: NetworkSize = DEFAULT_SIZE
+) -> DataFrame:
     """Each document's ``doc_id``, ``n_words``, ``log_likelihood`` and ``pseudo_perplexity``.
 
     The log-likelihood sums the natural logarithm of each word's probability given its neighbours. The
@@ -86,18 +92,18 @@ def score_pseudo_likelihood(documents: DataFrame, epochs: int = 1, seed: int = 0
             .groupBy("word")
             .agg(*named(count="sum(count)"))
         )
-        lexicon = _lexicon(counts)
-        columns = "doc_id bigint, symbols binary, log_shares double, rare_words array<bigint>"
+        lexicon, network = _lexicon(counts, size)
+        columns = "doc_id bigint, leaves binary, log_shares double, rare_words array<bigint>"
         encoded = store(
             map_blocks(texts, "text", partial(_encode_block, lexicon=lexicon), columns).selectExpr(
                 "*", "monotonically_increasing_id() AS row_no"
             )
         )
-        weights = _train(encoded, lexicon, epochs, seed, store)
+        weights = _train(encoded, network, epochs, seed, store)
         scored = map_blocks(
             encoded.drop("rare_words"),
-            "symbols",
-            partial(_score_block, weights=weights, class_of=lexicon.class_of),
+            "leaves",
+            partial(_score_block, weights=weights, network=network),
             "row_no bigint, doc_id bigint, n_words bigint, log_likelihood double",
         )
         rare = (
@@ -113,7 +119,7 @@ def score_pseudo_likelihood(documents: DataFrame, epochs: int = 1, seed: int = 0
         )
 
 
-def _lexicon(counts: DataFrame) -> _Lexicon:
+def _lexicon(counts: DataFrame, size: NetworkSize) -> tuple[_Lexicon, Network]:
     """Collect the words above the lowest level of frequency that leaves no more than ``MAX_SENT_WORDS``."""
     level = "int(8 * log2(count))"
     levels = sorted(counts.groupBy(*named(level=level)).count().collect(), reverse=True)
@@ -122,30 +128,31 @@ def _lexicon(counts: DataFrame) -> _Lexicon:
     frequent = counts.where(f"{level} > {too_low}").toArrow().sort_by([("count", "descending"), ("word", "ascending")])
     words, word_counts = frequent["word"].to_numpy(), frequent["count"].to_numpy()
 
-    shapes = np.zeros(NUM_SYMBOLS, np.int64)
-    with_symbol = words[: _FIRST_SHAPE_SYMBOL - 1]
-    shapes[1 : 1 + len(with_symbol)] = with_symbol % _NUM_SHAPES
-    shapes[_FIRST_SHAPE_SYMBOL:] = np.arange(_NUM_SHAPES)
-    class_of = _FIRST_SHAPE_CLASS + shapes // _SHAPES_PER_CLASS
-
-    class_counts = np.zeros(NUM_CLASSES, np.int64)
-    by_shape = counts.groupBy(*named(group=f"pmod(word, {_NUM_SHAPES}) div {_SHAPES_PER_CLASS}")).sum("count")
-    for group, total in by_shape.collect():
-        class_counts[_FIRST_SHAPE_CLASS + group] = total
-    for own_class, count in enumerate(word_counts[:_FIRST_SHAPE_CLASS]):
-        class_counts[class_of[1 + own_class]] -= count
-        class_of[1 + own_class], class_counts[own_class] = own_class, count
-    return _Lexicon(pd.Index(words), np.log(word_counts), class_of, class_counts)
-
-
-def _train(encoded: DataFrame, lexicon: _Lexicon, epochs: int, seed: int, store: Store) -> np.ndarray:
-    sequences = store(encoded.select("symbols").distinct().selectExpr("*", f"xxhash64({seed}, symbols) AS draw"))
-    num_words = sequences.selectExpr("sum(length(symbols)) div 2").first()[0] or 0
+    # The candidates for a leaf are the words with one of their own, and then the shapes with what is left to them.
+    shapes, num_own = words % _NUM_SHAPES, min(len(words), size.output_words)
+    shared_counts = np.zeros(_NUM_SHAPES, np.int64)
+    for shape, total in counts.groupBy(*named(shape=f"pmod(word, {_NUM_SHAPES})")).sum("count").collect():
+        shared_counts[shape] = total
+    np.subtract.at(shared_counts, shapes[:num_own], word_counts[:num_own])
+    uses, shape_of = np.append(word_counts[:num_own], shared_counts), np.append(shapes[:num_own], range(_NUM_SHAPES))
+    order = np.argsort(shape_of, kind="stable")
+    order = order[uses[order] > 0]
+    leaf_of = np.zeros(len(uses), np.int32)
+    leaf_of[order] = 1 + np.arange(len(order))
+    leaf_of = np.concatenate([leaf_of[:num_own], leaf_of[num_own + shapes[num_own:]], leaf_of[num_own:]])
+    symbols = 1 + np.where(order < min(num_own, size.input_words), _NUM_SHAPES + order, shape_of[order])
+    lexicon = _Lexicon(pd.Index(words), np.log(word_counts), leaf_of, np.log(uses[order]))
+    return lexicon, Network(uses[order], symbols, size.embedding, size.hidden)
+
+
+def _train(encoded: DataFrame, network: Network, epochs: int, seed: int, store: Store) -> np.ndarray:
+    sequences = store(encoded.select("leaves").distinct().selectExpr("*", f"xxhash64({seed}, leaves) AS draw"))
+    num_words = sequences.selectExpr("sum(length(leaves)) div 4").first()[0] or 0
     num_shards = max(math.ceil(num_words / (_PHASES_PER_EPOCH * SHARD_WORDS)), 1)
-    weights, num_phases = initial_weights(lexicon.class_counts, seed), epochs * _PHASES_PER_EPOCH
+    weights, num_phases = network.initial_weights(seed), epochs * _PHASES_PER_EPOCH
     for step in range(num_phases):
         rate = _LEARNING_RATE * (1 - step / num_phases)
-        train = partial(_train_shard, weights=weights, class_of=lexicon.class_of, rate=rate, seed=seed + step)
+        train = partial(_train_shard, weights=weights, network=network, rate=rate, seed=seed + step)
         means = (
             sequences.where(f"pmod(draw, {_PHASES_PER_EPOCH}) = {step % _PHASES_PER_EPOCH}")
             .select("*", *named(shard=f"int(pmod(shiftright(draw, 8), {num_shards}))"))
@@ -164,7 +171,7 @@ def _word_keys(words: Words) -> np.ndarray:
     """A hash of each word, with its shape in the lowest bits."""
     data = np.frombuffer(words.data, np.uint8)
     kinds = _FIRST_KINDS[data[words.starts]] * 16 + _LAST_KINDS[data[words.ends - 1]]
-    shapes = kinds * _SHAPES_PER_CLASS + data[words.ends - 2] % _SHAPES_PER_CLASS
+    shapes = kinds * _BYTE_GROUPS + data[words.ends - 2] % _BYTE_GROUPS
     return (words.hashes().view(np.int64) & -_NUM_SHAPES) | shapes
 
 
@@ -174,40 +181,40 @@ def _count_block(block: pa.RecordBatch) -> dict:
 
 
 def _encode_block(block: pa.RecordBatch, lexicon: _Lexicon) -> dict:
-    """``log_shares`` sums the words' shares of their classes, but for the counts of the ``rare_words``."""
+    """``log_shares`` sums the words' shares of their leaves, but for the counts of the ``rare_words``."""
     words = split_words(utf8(block["text"]), CASED_WORDS)
     keys, owners = _word_keys(words), np.repeat(np.arange(len(block)), words.counts())
     ranks = lexicon.words.get_indexer(keys)
     known = ranks >= 0
-    symbols = np.where(known & (ranks + 1 < _FIRST_SHAPE_SYMBOL), ranks + 1, _FIRST_SHAPE_SYMBOL + keys % _NUM_SHAPES)
-    log_shares = -np.log(np.maximum(lexicon.class_counts, 1))[lexicon.class_of][symbols]
+    leaves = lexicon.leaf_of[np.where(known, ranks, len(lexicon.words) + keys % _NUM_SHAPES)]
+    log_shares = -lexicon.log_leaf_counts[leaves - 1]
     log_shares[known] += lexicon.log_counts[ranks[known]]
     return {
         "doc_id": block["doc_id"],
-        "symbols": [part.tobytes() for part in np.split(symbols.astype("<u2"), words.bounds[1:-1])],
+        "leaves": [part.tobytes() for part in np.split(leaves.astype("<u4"), words.bounds[1:-1])],
         "log_shares": np.bincount(owners, log_shares, len(block)),
         "rare_words": lists_of(owners[~known], len(block), keys[~known]),
     }
 
 
 def _padded(sequences: Sequence[bytes]) -> np.ndarray:
-    """The symbols of several texts, with enough padding that no word sees another text."""
-    return np.frombuffer(bytes(2 * REACH).join([b"", *sequences, b""]), "<u2")
+    """The leaves of several texts, with enough padding that no word sees another text."""
+    return np.frombuffer(bytes(4 * REACH).join([b"", *sequences, b""]), "<u4")
 
 
 def _train_shard(
-    batches: Iterator[pa.RecordBatch], weights: np.ndarray, class_of: np.ndarray, rate: float, seed: int
+    batches: Iterator[pa.RecordBatch], weights: np.ndarray, network: Network, rate: float, seed: int
 ) -> Iterator[pa.RecordBatch]:
-    symbols = _padded(sorted(sequence for batch in batches for sequence in utf8(batch["symbols"])))
-    if symbols.any():
-        units = np.rint(trained(weights, symbols, class_of, rate, seed) / _WEIGHT_UNIT).astype(np.int64)
+    leaves = _padded(sorted(sequence for batch in batches for sequence in utf8(batch["leaves"])))
+    if leaves.any():
+        units = np.rint(network.trained(weights, leaves, rate, seed) / _WEIGHT_UNIT).astype(np.int64)
         yield pa.record_batch({"cell": np.arange(len(units), dtype=np.int32), "units": units})
 
 
-def _score_block(block: pa.RecordBatch, weights: np.ndarray, class_of: np.ndarray) -> dict:
-    sequences = utf8(block["symbols"])
-    counts = [len(sequence) // 2 for sequence in sequences]
-    by_word = log_probabilities(weights, _padded(sequences), class_of)
+def _score_block(block: pa.RecordBatch, weights: np.ndarray, network: Network) -> dict:
+    sequences = utf8(block["leaves"])
+    counts = [len(sequence) // 4 for sequence in sequences]
+    by_word = network.log_probabilities(weights, _padded(sequences))
     sums = np.bincount(np.repeat(np.arange(len(block)), counts), by_word, len(block))
     return {
         "row_no": block["row_no"],

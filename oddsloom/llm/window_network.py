@@ -1,13 +1,15 @@
-"""A small network that predicts a masked word's class from the words on both sides of it.
+"""A small network that predicts a masked word from the words on both sides of it.
 
-The embeddings of the neighbours are concatenated and go through one ReLU layer to a softmax, as in Bengio
-et al., "A neural probabilistic language model" (2003). All weights are one flat vector, so that Spark can
-average them.
+The embeddings of the neighbours are concatenated and go through one ReLU layer, as in Bengio et al., "A neural
+probabilistic language model" (2003). Words are the leaves of a tree, and a softmax at each of its levels picks
+the branch (Morin and Bengio, "Hierarchical probabilistic neural network language model", 2005). So the cost
+grows only with the cube root of the vocabulary. All weights are one flat vector, so that Spark can average them.
 """
 
 from __future__ import annotations
 
 import math
+from itertools import accumulate
 
 import numpy as np
 
@@ -15,88 +17,97 @@ from oddsloom.functions.tasks import send_with_tasks
 
 send_with_tasks(__name__)
 
-NUM_SYMBOLS, NUM_CLASSES = 4096, 128
-# The words seen on each side. Symbol 0 stands for those beyond the ends of a text.
+LEVELS = 3
+# The words seen on each side.
 REACH = 2
-_EMBEDDING, _HIDDEN = 8, 32
 _BATCH = 1024
 _SIDES = np.array([offset for offset in range(-REACH, REACH + 1) if offset])
-_SHAPES = (
-    (NUM_SYMBOLS, _EMBEDDING),
-    (len(_SIDES) * _EMBEDDING, _HIDDEN),
-    (_HIDDEN,),
-    (_HIDDEN, NUM_CLASSES),
-    (NUM_CLASSES,),
-)
-_ENDS = np.cumsum([math.prod(shape) for shape in _SHAPES]).tolist()
-
-
-def _layers(weights: np.ndarray) -> list[np.ndarray]:
-    return [weights[end - math.prod(shape) : end].reshape(shape) for end, shape in zip(_ENDS, _SHAPES, strict=True)]
-
-
-def initial_weights(class_counts: np.ndarray, seed: int) -> np.ndarray:
-    """Random weights that predict each class by its frequency alone."""
-    weights = np.zeros(_ENDS[-1], np.float32)
-    embeddings, to_hidden, _, _, class_bias = _layers(weights)
-    random = np.random.default_rng(seed)
-    embeddings[:] = random.normal(0, 0.3, embeddings.shape)
-    to_hidden[:] = random.normal(0, math.sqrt(2 / len(to_hidden)), to_hidden.shape)
-    class_bias[:] = np.log((class_counts + 1e-3) / (class_counts.sum() + 1))
-    return weights
-
-
-def _forward(weights: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The inputs, the hidden layer and the logits. These are shifted to at most 0, with a column per word."""
-    embeddings, to_hidden, hidden_bias, to_classes, class_bias = _layers(weights)
-    inputs = embeddings.take(contexts, axis=0).reshape(len(contexts), -1)
-    hidden = np.maximum(inputs @ to_hidden + hidden_bias, 0)
-    logits = to_classes.T @ hidden.T
-    logits += class_bias[:, None]
-    logits -= logits.max(axis=0)
-    return inputs, hidden, logits
-
-
-def log_probabilities(weights: np.ndarray, symbols: np.ndarray, class_of: np.ndarray) -> np.ndarray:
-    """For each word of padded ``symbols``, the log-probability of its class given its neighbours."""
-    places = np.flatnonzero(symbols)
-    found = np.zeros(len(places))
-    for start in range(0, len(places), _BATCH):
-        batch = places[start : start + _BATCH]
-        logits = _forward(weights, symbols[batch[:, None] + _SIDES])[2]
-        own = logits[class_of[symbols[batch]], np.arange(len(batch))]
-        found[start : start + _BATCH] = own - np.log(np.exp(logits, out=logits).sum(axis=0))
-    return found
-
-
-def gradient(weights: np.ndarray, symbols: np.ndarray, places: np.ndarray, class_of: np.ndarray) -> np.ndarray:
-    """The gradient of the mean cross-entropy of the words at ``places``."""
-    contexts = symbols[places[:, None] + _SIDES]
-    inputs, hidden, logits = _forward(weights, contexts)
-    _, to_hidden, _, to_classes, _ = _layers(weights)
-    errors = np.exp(logits, out=logits)
-    errors /= errors.sum(axis=0)
-    errors[class_of[symbols[places]], np.arange(len(places))] -= 1
-    hidden_errors = (errors.T @ to_classes.T) * (hidden > 0)
-    cells = contexts.astype(np.int64)[:, :, None] * _EMBEDDING + np.arange(_EMBEDDING)
-    parts = (
-        np.bincount(cells.ravel(), (hidden_errors @ to_hidden.T).ravel(), _ENDS[0]),
-        inputs.T @ hidden_errors,
-        hidden_errors.sum(axis=0),
-        hidden.T @ errors.T,
-        errors.sum(axis=1),
-    )
-    return np.concatenate([part.ravel() for part in parts], dtype=weights.dtype) / len(places)
-
-
-def trained(weights: np.ndarray, symbols: np.ndarray, class_of: np.ndarray, rate: float, seed: int) -> np.ndarray:
-    """The weights after one pass of Adam over all words of ``symbols``, in a seeded random order."""
-    places = np.random.default_rng(seed).permutation(np.flatnonzero(symbols))
-    weights, mean, square = weights.copy(), np.zeros_like(weights), np.zeros_like(weights)
-    for step, start in enumerate(range(0, len(places), _BATCH), 1):
-        # The tiny constant keeps the averages of unused weights out of the slow subnormal range.
-        slope = gradient(weights, symbols, places[start : start + _BATCH], class_of) + 1e-15
-        mean += 0.1 * (slope - mean)
-        square += 0.01 * (slope * slope - square)
-        weights -= rate * math.sqrt(1 - 0.99**step) / (1 - 0.9**step) * mean / (np.sqrt(square) + 1e-7)
-    return weights
+
+
+class Network:
+    """The fixed parts of a network over leaves with the given ``counts``, which it sees as input ``symbols``.
+
+    A text is an array of leaves, numbered from 1, and 0 pads it. Each branch starts from its share of the counts.
+    """
+
+    def __init__(self, counts: np.ndarray, symbols: np.ndarray, embedding: int, hidden: int) -> None:
+        self.symbol_of = np.append(0, symbols).astype(np.int32)
+        self.branches = max(math.ceil(len(counts) ** (1 / LEVELS) + 1e-9), 2)
+        leaves = np.pad(counts, (0, self.branches**LEVELS - len(counts))) + 1e-9
+        nodes = (leaves.reshape(self.branches**level, self.branches, -1).sum(axis=2) for level in range(LEVELS))
+        self.log_priors = [np.log(rows / rows.sum(axis=1, keepdims=True)).astype(np.float32) for rows in nodes]
+        inputs = (int(self.symbol_of.max()) + 1, embedding), (len(_SIDES) * embedding, hidden)
+        self._shapes = (*inputs, (hidden,), (hidden, LEVELS * self.branches))
+        self._ends = list(accumulate(map(math.prod, self._shapes)))
+
+    def layers(self, weights: np.ndarray) -> list[np.ndarray]:
+        """Views of the embeddings, the hidden layer's weights and bias, and the output weights."""
+        parts = np.split(weights, self._ends[:-1])
+        return [part.reshape(shape) for part, shape in zip(parts, self._shapes, strict=True)]
+
+    def initial_weights(self, seed: int) -> np.ndarray:
+        """Random weights that predict each leaf by its frequency alone."""
+        weights = np.zeros(self._ends[-1], np.float32)
+        embeddings, to_hidden, _, _ = self.layers(weights)
+        random = np.random.default_rng(seed)
+        embeddings[:] = random.normal(0, 0.3, embeddings.shape)
+        to_hidden[:] = random.normal(0, math.sqrt(2 / len(to_hidden)), to_hidden.shape)
+        return weights
+
+    def log_probabilities(self, weights: np.ndarray, text: np.ndarray) -> np.ndarray:
+        """For each word of a padded ``text``, the log-probability of its leaf given its neighbours."""
+        places = np.flatnonzero(text)
+        found = np.zeros(len(places))
+        for start in range(0, len(places), _BATCH):
+            *_, logits, taken = self._forward(weights, text, places[start : start + _BATCH])
+            own = logits.take(taken)
+            found[start : start + _BATCH] = (own - np.log(np.exp(logits, out=logits).sum(axis=1))).sum(axis=0)
+        return found
+
+    def gradient(self, weights: np.ndarray, text: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The gradient of the mean cross-entropy of the words at ``places``."""
+        contexts, inputs, hidden, logits, taken = self._forward(weights, text, places)
+        embeddings, to_hidden, _, to_branches = self.layers(weights)
+        errors = np.exp(logits, out=logits)
+        errors /= errors.sum(axis=1, keepdims=True)
+        errors.reshape(-1)[taken] -= 1
+        errors = errors.reshape(-1, len(places))
+        hidden_errors = (errors.T @ to_branches.T) * (hidden > 0)
+        cells = contexts.astype(np.int64)[:, :, None] * embeddings.shape[1] + np.arange(embeddings.shape[1])
+        parts = (
+            np.bincount(cells.ravel(), (hidden_errors @ to_hidden.T).ravel(), embeddings.size),
+            inputs.T @ hidden_errors,
+            hidden_errors.sum(axis=0),
+            hidden.T @ errors.T,
+        )
+        return np.concatenate([part.ravel() for part in parts], dtype=weights.dtype) / len(places)
+
+    def trained(self, weights: np.ndarray, text: np.ndarray, rate: float, seed: int) -> np.ndarray:
+        """The weights after one pass of Adam over all words of ``text``, in a seeded random order."""
+        places = np.random.default_rng(seed).permutation(np.flatnonzero(text))
+        weights, mean, square = weights.copy(), np.zeros_like(weights), np.zeros_like(weights)
+        for step, start in enumerate(range(0, len(places), _BATCH), 1):
+            # The tiny constant keeps the averages of unused weights out of the slow subnormal range.
+            slope = self.gradient(weights, text, places[start : start + _BATCH]) + 1e-15
+            mean += 0.1 * (slope - mean)
+            square += 0.01 * (slope * slope - square)
+            weights -= rate * math.sqrt(1 - 0.99**step) / (1 - 0.9**step) * mean / (np.sqrt(square) + 1e-7)
+        return weights
+
+    def _forward(self, weights: np.ndarray, text: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The neighbours, inputs, hidden layer and logits, and where in these the words' own branches are.
+
+        The logits are shifted to at most 0, and indexed by level, branch and word.
+        """
+        embeddings, to_hidden, hidden_bias, to_branches = self.layers(weights)
+        contexts = self.symbol_of.take(text[places[:, None] + _SIDES])
+        inputs = embeddings.take(contexts, axis=0).reshape(len(places), -1)
+        hidden = np.maximum(inputs @ to_hidden + hidden_bias, 0)
+        logits = (to_branches.T @ hidden.T).reshape(LEVELS, self.branches, -1)
+        nodes, taken = text[places].astype(np.int64) - 1, np.empty((LEVELS, len(places)), np.int64)
+        for level in reversed(range(LEVELS)):
+            nodes, branch = np.divmod(nodes, self.branches)
+            logits[level] += self.log_priors[level].take(nodes, axis=0).T
+            taken[level] = (level * self.branches + branch) * len(places) + np.arange(len(places))
+        logits -= logits.max(axis=1, keepdims=True)
+        return contexts, inputs, hidden, logits, taken

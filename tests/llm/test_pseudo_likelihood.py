@@ -7,8 +7,10 @@ from random import Random
 import numpy as np
 import pytest
 
-from oddsloom.llm import jobs, pseudo_likelihood, window_network
-from oddsloom.llm.pseudo_likelihood import score_pseudo_likelihood
+from oddsloom.llm import jobs, pseudo_likelihood
+from oddsloom.llm.blocks import CASED_WORDS, split_words
+from oddsloom.llm.pseudo_likelihood import NetworkSize, score_pseudo_likelihood
+from oddsloom.llm.window_network import LEVELS, REACH, Network
 from tests.llm import plain
 from tests.support import assert_rows, tuples
 
@@ -22,13 +24,11 @@ def _unigram_scores(texts):
 
 def test_gradient_equals_finite_differences():
     random = np.random.default_rng(0)
-    weights = random.normal(0, 0.3, len(window_network.initial_weights(np.ones(window_network.NUM_CLASSES), 0)))
-    symbols = np.pad(random.integers(1, 9, 40), window_network.REACH)
-    class_of, direction = np.arange(9) % 4, random.normal(size=len(weights)) * 1e-7
-    ahead, behind = (
-        -window_network.log_probabilities(weights + sign * direction, symbols, class_of).mean() for sign in (1, -1)
-    )
-    slope = window_network.gradient(weights, symbols, np.flatnonzero(symbols), class_of)
+    network = Network(np.arange(1, 13), np.arange(12) % 5 + 1, embedding=4, hidden=6)
+    weights = random.normal(0, 0.3, len(network.initial_weights(0)))
+    text, direction = np.pad(random.integers(1, 13, 40), REACH), random.normal(size=len(weights)) * 1e-7
+    ahead, behind = (-network.log_probabilities(weights + sign * direction, text).mean() for sign in (1, -1))
+    slope = network.gradient(weights, text, np.flatnonzero(text))
     assert slope @ direction == pytest.approx((ahead - behind) / 2, rel=1e-4)
 
 
@@ -55,6 +55,45 @@ def test_words_are_predicted_from_both_sides_whatever_the_layout(spark, monkeypa
     assert_rows(score_pseudo_likelihood(table.repartition(5)), scores, tolerance=0.01)
 
 
+def test_context_picks_among_hundreds_of_words_of_one_shape(spark):
+    random = Random(7)
+    # In this made-up language of 600 words that all end alike, each is the only partner of one other.
+    texts = [" ".join(f"a{n}ing b{n}ing" for n in random.choices(range(300), k=200)) for _ in range(3000)]
+    texts.append(" ".join(f"a{n}ing b{(n + 1) % 300}ing" for n in random.choices(range(300), k=200)))
+    scores = score_pseudo_likelihood(plain.documents(spark, enumerate(texts)))
+    *fluent, mismatched = (row[-1] for row in sorted(tuples(scores)))
+    assert max(fluent) < 10 and mismatched > 600
+
+
+def test_trained_scores_equal_a_word_by_word_computation(spark, monkeypatch):
+    made, random = {}, Random(8)
+    for name in ("_lexicon", "_train"):
+        step = getattr(pseudo_likelihood, name)
+        monkeypatch.setattr(pseudo_likelihood, name, lambda *args, step=step: made.setdefault(step.__name__, step(*args)))
+    texts = [plain.prose(random, size, 400) for size in (1, 2, 7, *[300] * 20)]
+    scores = score_pseudo_likelihood(plain.documents(spark, enumerate(texts)), epochs=2, size=NetworkSize(100, 30))
+    (lexicon, network), counts = made["_lexicon"], Counter(" ".join(texts).split())
+    embeddings, to_hidden, bias, to_branches = network.layers(made["_train"])
+    keys = pseudo_likelihood._word_keys(split_words([word.encode() for word in counts], CASED_WORDS))
+    leaf_of = dict(zip(counts, lexicon.leaf_of[lexicon.words.get_indexer(keys)], strict=True))
+    tree = np.bincount([leaf - 1 for leaf in leaf_of.values()], list(counts.values()), network.branches**LEVELS)
+    tree = tree.reshape([network.branches] * LEVELS)
+
+    def probability(words: list[str], place: int) -> float:
+        around = [words[i] if 0 <= i < len(words) else None for i in range(place - REACH, place + REACH + 1) if i != place]
+        inputs = np.concatenate([embeddings[network.symbol_of[leaf_of.get(word, 0)]] for word in around])
+        pulls = np.exp(np.maximum(inputs @ to_hidden + bias, 0) @ to_branches).reshape(LEVELS, -1)
+        node, chance = tree, 1.0
+        for pull, branch in zip(pulls, np.unravel_index(leaf_of[words[place]] - 1, tree.shape), strict=True):
+            odds = pull * node.reshape(len(node), -1).sum(axis=1)
+            node, chance = node[branch], chance * odds[branch] / odds.sum()
+        return chance * counts[words[place]] / node
+
+    expected = [sum(math.log(probability(w, i)) for i in range(len(w))) for w in map(str.split, texts)]
+    assert_rows(scores.select("doc_id", "log_likelihood"), enumerate(expected), tolerance=0.01)
+    assert sum(expected) > sum(_unigram_scores(texts)) + 50
+
+
 def test_empty_table(no_documents):
     assert score_pseudo_likelihood(no_documents).isEmpty()
 
