@@ -6,7 +6,7 @@ JSON read does neither.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from oddsloom.functions.deep_json import OPEN_STRING, flattened, whole_text
 from oddsloom.functions.expressions import evaluated_once, named
@@ -30,22 +30,48 @@ def with_parsed(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add the VARIANT ``name``, which is null unless column ``text`` is exactly one JSON value.
 
     One rule holds at every size and depth: the text must be standard JSON, with no key twice in an object.
+    Of a very deep value, ``name`` has the upper levels, and the column :func:`parts_of` it has the others.
+    """
+    both = f"struct({_item('_final', 0)} AS value, {_item('_final', 2)} AS parts)"
+    parsed = _with_result(rows, text, "_parsed", both)
+    return parsed.select("*", *named({name: "_parsed.value", parts_of(name): "_parsed.parts"})).drop("_parsed")
+
+
+def with_wrapped(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """The same, but with the value still inside the list that was parsed.
+
+    Taking it out costs nearly as much as parsing. That is spared where :func:`wrapped_member` is all that is needed.
+    """
+    return _with_result(rows, text, name, "_final")
+
+
+def wrapped_member(wrapped: str, key: str) -> str:
+    """The top-level value under ``key`` in a column of :func:`with_wrapped`."""
+    return f"variant_get({wrapped}, '$[0].{key}')"
+
+
+def unwrapped(wrapped: str, name: str) -> list[Column]:
+    """The two columns that :func:`with_parsed` would have added. They cost nothing unless they are used."""
+    return named({name: _item(wrapped, 0), parts_of(name): _item(wrapped, 2)})
+
+
+def _item(listed: str, number: int) -> str:
+    return f"variant_get({listed}, '$[{number}]')"
+
+
+def _with_result(rows: DataFrame, text: str, name: str, result: str) -> DataFrame:
+    """Add ``result``, SQL over the parsed list ``_final``, where the text is valid.
 
-    Spark's parser stops after the first value and ignores the rest. So the text is parsed as the
-    first item of a list whose second item is the text's own hash, which anything left over
-    displaces. Only a text that the parser refuses is cut into shallow parts and given to it again. Its
-    upper levels are then in ``name``, and the others in the column :func:`parts_of` it.
+    Spark's parser stops after the first value and ignores the rest. So the text is parsed as the first item of
+    a list whose second item is the text's own hash, which anything left over displaces. Only a text that the
+    parser refuses takes the branch that cuts it into shallow parts and tries again.
     """
     salted = rows.select("*", *named(_salt=f"xxhash64({text})"))
     tried = salted.select("*", *named(_listed=f"try_parse_json(concat('[', {text}, ',', _salt, ']'))"))
-    retried = f"IF(_listed IS NULL, try_parse_json({flattened(text, '_salt')}), _listed)"
+    retried = f"try_parse_json({flattened(text, '_salt')})"
+    final = tried.select("*", *named(_final=f"IF(_listed IS NULL, {retried}, _listed)"))
     nothing_left_over = "try_variant_get(_final, '$[1]', 'bigint') = _salt"
-    value_and_parts = "struct(variant_get(_final, '$[0]') AS value, variant_get(_final, '$[2]') AS parts)"
-    parsed = evaluated_once(
-        tried.select("*", *named(_final=retried)), "_parsed", f"IF({nothing_left_over}, {value_and_parts}, NULL)"
-    )
-    added = named({name: "_parsed.value", parts_of(name): "_parsed.parts"})
-    return parsed.select("*", *added).drop("_salt", "_listed", "_final", "_parsed")
+    return evaluated_once(final, name, f"IF({nothing_left_over}, {result}, NULL)").drop("_salt", "_listed", "_final")
 
 
 def parts_of(record: str) -> str:

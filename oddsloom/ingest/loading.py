@@ -115,13 +115,8 @@ def load_dump(
 
     def load(kind: str) -> None:
         # An accepted element is valid JSON, so checking the others validates the whole file.
-        load_lines(
-            split_elements(dump.of_kind(kind)).drop("kind", "first_element"),
-            kind,
-            out_dir,
-            options,
-            check_left_out=lambda rows: checked(rows).drop("record"),
-        )
+        elements = split_elements(dump.of_kind(kind)).drop("kind", "first_element")
+        load_lines(elements, kind, out_dir, options, check_left_out=checked)
 
     jobs = [partial(load, kind) for kind in kinds]
     if stages:

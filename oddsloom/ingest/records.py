@@ -12,13 +12,13 @@ from oddsloom import schemas
 from oddsloom.functions.expressions import evaluated_once, quoted
 from oddsloom.functions.json_values import (
     NUMBER_PATTERN,
-    member,
     opens_object,
     parts_of,
     prefix_is,
-    string_member,
     type_prefix,
-    with_parsed,
+    unwrapped,
+    with_wrapped,
+    wrapped_member,
 )
 
 # Why a line is left out. The first that applies is reported.
@@ -47,6 +47,10 @@ class RecordType:
     skipped: str = "false"
 
 
+def _is_absent(key: str) -> str:
+    return f"_type_{key} IS NULL"
+
+
 RECORD_TYPES = {
     "bets": RecordType(schemas.BETS, quoted_numbers=("shares",)),
     "contracts": RecordType(
@@ -58,8 +62,7 @@ RECORD_TYPES = {
             "resolutionTime": "NULL",
             "closeTime": "NULL",
         },
-        skipped=f"{member('record', 'totalLiquidity')} IS NULL"
-        f" AND {string_member('record', 'outcomeType')} IN ({quoted(UNTRADED_TYPES)})",
+        skipped=f"{_is_absent('totalLiquidity')} AND outcomeType IN ({quoted(UNTRADED_TYPES)})",
     ),
     "comments": RecordType(schemas.COMMENTS, defaults={"contractId": "''", "likes": "0L"}),
 }
@@ -81,9 +84,9 @@ def validate(lines: DataFrame, kind: str, integer_money: bool = False) -> DataFr
     columns = sorted(record_type.schema, key=lambda column: column.name)
     required = [column.name for column in columns if column.name not in record_type.defaults]
     faults = [
-        (f"record IS NULL OR NOT {opens_object('line')}", MALFORMED, "NULL"),
+        (f"_parsed IS NULL OR NOT {opens_object('line')}", MALFORMED, "NULL"),
         (record_type.skipped, NOT_TRADABLE, "NULL"),
-        *((f"_type_{name} IS NULL", MISSING_KEY, f"'{name}'") for name in required),
+        *((_is_absent(name), MISSING_KEY, f"'{name}'") for name in required),
         *((_is_refused(column, record_type), BAD_VALUE, f"'{column.name}'") for column in columns),
     ]
     verdict = " ".join(
@@ -92,13 +95,13 @@ def validate(lines: DataFrame, kind: str, integer_money: bool = False) -> DataFr
     )
     names = record_type.schema.names
     typed = (
-        with_parsed(lines, "line", "record")
-        .selectExpr("*", *(f"{member('record', name)} AS _raw_{name}" for name in names))
+        with_wrapped(lines, "line", "_parsed")
+        .selectExpr("*", *(f"{wrapped_member('_parsed', name)} AS _raw_{name}" for name in names))
         .selectExpr("*", *(f"{type_prefix(f'_raw_{name}')} AS _type_{name}" for name in names))
         .selectExpr("*", *(f"{_value(column, record_type)} AS {column.name}" for column in columns))
     )
     return evaluated_once(typed, "_verdict", f"CASE {verdict} END").select(
-        *lines.columns, *names, "record", parts_of("record"), "_verdict.reason", "_verdict.field"
+        *lines.columns, *names, *unwrapped("_parsed", "record"), "_verdict.reason", "_verdict.field"
     )
 
 

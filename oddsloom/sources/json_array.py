@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsloom.functions.expressions import named
-from oddsloom.functions.json_values import WHITE_SPACE, with_parsed
+from oddsloom.functions.json_values import WHITE_SPACE, with_wrapped
 from oddsloom.sources import files, json_segments
 from oddsloom.sources.scratch import materialize
 from oddsloom.sources.tables import Tables, small_table
@@ -181,13 +181,13 @@ def _without_outer_brackets(pieces: DataFrame) -> DataFrame:
 
 
 def checked(elements: DataFrame) -> DataFrame:
-    """Fail on an element that is not one JSON value; else put it on one line and add its ``record``.
+    """Fail on an element that is not one JSON value; else put it on one line.
 
     In valid JSON a raw line break is always outside a string, so removing it changes no value.
     """
-    one_line = rf"trim(regexp_replace(line, r'[\r\n]{WHITE_SPACE}', ''))"
+    unbroken = rf"regexp_replace(line, r'[\r\n]{WHITE_SPACE}', '')"
+    one_line = f"trim(IF(contains(line, chr(10)) OR contains(line, chr(13)), {unbroken}, line))"
     problem = _refuse("'element ', element_no, ' is not a JSON value'")
     others = [name for name in elements.columns if name != "line"]
-    return with_parsed(elements, "line", "record").select(
-        *others, *named(line=f"IF(record IS NULL, {problem}, {one_line})"), "record"
-    )
+    parsed = with_wrapped(elements, "line", "_parsed")
+    return parsed.select(*others, *named(line=f"IF(_parsed IS NULL, {problem}, {one_line})"))
