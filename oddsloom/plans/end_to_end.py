@@ -12,7 +12,7 @@ from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
-from oddsloom.churn.frame import Frame
+from oddsloom.churn.frame import Frame, load_frame
 from oddsloom.churn.reports import REPORTS, as_cells
 from oddsloom.functions.expressions import named
 from oddsloom.ingest.loading import DEFAULT_OPTIONS, LoadOptions, load_dump, stages_of
@@ -130,10 +130,7 @@ def run_churn_study(
     spark, stages = tables.spark, loading.depending_on(study)
     stages.run(tables.path("churn_features"), lambda: churn_features(spark, out_dir, out_dir, study))
     features = spark.read.parquet(tables.path("churn_features"))
-    frame = stages.table(
-        tables.path("model_frame"),
-        lambda: Frame.of_stored_features(features, tables.bets, study).final,
-    )
+    frame = stages.table(tables.path("model_frame"), lambda: load_frame(tables, study, out_dir).final.drop("anchor"))
     users = stages.table(tables.path("holdout_split"), lambda: with_holdout(frame, study.seed))
     return _key_figures(features, users, _fit_models(users, tables, stages, study))
 
