@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from oddsloom import schemas
 from oddsloom.functions.expressions import named
 from oddsloom.functions.times import utc_date
-from oddsloom.maintenance.exports import first_deliveries, not_yet_stored
+from oddsloom.maintenance.exports import first_deliveries, not_yet_stored, replace_partitions
 from oddsloom.sources import files
 from oddsloom.sources.clustered import BUCKET, clustered, in_buckets_of
 from oddsloom.sources.scratch import materialize
@@ -29,7 +29,7 @@ _IDENTITY = f"coalesce(id, concat_ws(':', 'line', shard, line_id, xxhash64({_CON
 
 @dataclass(frozen=True)
 class MonthlyBets:
-    """Bets under ``bet_month=.../delivery=...``, in files that are clustered by the bets' own ids.
+    """Bets under ``bet_month=.../delivery=...``. Those from exports are clustered by their own ids.
 
     A delivery is the history, or a shard with a checksum of its bets, so a shard number can be used again
     for other bets. It only ever overwrites its own folders, and counts once it is marked as loaded. So
@@ -74,8 +74,12 @@ class MonthlyBets:
 
     def _store(self, bets: DataFrame, deliveries: list[str]) -> None:
         rows = conform(bets, schemas.BETS, StructType([*_OPTIONAL, _FOLDERS["delivery"]]))
-        writer = clustered(rows.select("*", *named(bet_month=_BET_MONTH)), "id", folders=tuple(_FOLDERS.names))
-        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
+        rows = rows.select("*", *named(bet_month=_BET_MONTH))
+        if deliveries == [HISTORY]:
+            replace_partitions(rows, self.path, _FOLDERS.names)
+        else:
+            writer = clustered(rows, "id", folders=tuple(_FOLDERS.names))
+            writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
         for delivery in deliveries:
             files.touch(self.spark, f"{self.path}/_loaded/{delivery}")
 
