@@ -30,8 +30,8 @@ def as_documents(rows: DataFrame) -> DataFrame:
 def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose ``row_key`` is not among the ``rejected`` verdicts.
 
-    The keys grow with the corpus, so both sides are shuffled. A hash join spares sorting the texts.
+    The keys grow with the corpus, so both sides are shuffled. A merge join can spill, however many they are.
     """
-    keys = rejected.select("row_key").distinct().hint("shuffle_hash")
+    keys = rejected.select("row_key").distinct().hint("merge")
     keyed = as_documents(documents).selectExpr("*", ROW_KEY)
     return lookup(keyed, keys, "row_key", how="left_anti").drop("row_key")

@@ -92,7 +92,7 @@ def remove_repeated_spans(documents: DataFrame, min_bytes: int = 400, min_words:
     spans = repeated_spans(documents.select("text"), min_bytes)
     if min_words is not None:
         spans = _united(spans, repeated_passages(documents.select("text"), min_words))
-    spans = spans.hint("shuffle_hash")
+    spans = spans.hint("merge")
     return (
         lookup(documents.selectExpr("*", DIGEST), spans, "digest", how="left")
         .selectExpr("* EXCEPT (spans)", "coalesce(spans, array()) AS spans", f"{_BYTES} AS bytes")
