@@ -64,7 +64,8 @@ def score_phrases(counts: DataFrame, totals: DataFrame, absorb_percent: int = 10
     phrases = counts.where("num_words > 1")
     cuts = phrases.select("*", *named(cut="explode(sequence(1, num_words - 1))")).select(
         "*",
-        *named(left_part="substring_index(phrase, ' ', cut)", right_part="substring_index(phrase, ' ', cut - num_words)"),
+        *named(left_part="substring_index(phrase, ' ', cut)"),
+        *named(right_part="substring_index(phrase, ' ', cut - num_words)"),
     )
     score = f"({product('1000', 'count', 'total')}) DIV ({product('left_count', 'right_count')})"
     scored = (

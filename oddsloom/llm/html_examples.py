@@ -44,7 +44,8 @@ class _Page:
         teasers = (self._part("article", "teaser", self._links(3) + self._line(5, 30), 0.15) for _ in range(3))
         sidebar = self._line(1, 3, "h3") + self._link_list(3, 9) + self._maybe(0.5, self._line(8, 50))
         sidebar += "".join(teasers)
-        columns = [self._suspected(0.2, self._article()) + self._comments(), self._part("aside", "sidebar", sidebar, 0.7)]
+        story = self._suspected(0.2, self._article()) + self._comments()
+        columns = [story, self._part("aside", "sidebar", sidebar, 0.7)]
         self._random.shuffle(columns)
         bottom = [
             self._maybe(0.4, f"<form><label>{self._words(3, 20)}</label><input><button>Send</button></form>"),

@@ -130,7 +130,8 @@ def _weighted_postings(queries: DataFrame, counts: DataFrame, num_documents: int
     """One row per item and term that any document holds, with that term's ``weight``."""
     weight = f"floor(1000 * ln(double({2 * num_documents + 2}L) / (2 * count(*) + 1)))"
     weights = counts.select(*named(term="explode(terms)")).groupBy("term").agg(*named(weight=weight))
-    return lookup(queries.select("block", "item_no", *named(term="explode(terms)")), weights, "term").where("weight > 0")
+    postings = queries.select("block", "item_no", *named(term="explode(terms)"))
+    return lookup(postings, weights, "term").where("weight > 0")
 
 
 def _list_terms(block: pa.RecordBatch) -> dict:

@@ -46,7 +46,9 @@ def _jumble(random: Random, num_words: int) -> str:
     return "".join(random.choice(words) + random.choice(gaps) for _ in range(num_words))
 
 
-@pytest.mark.parametrize(("chunk_words", "max_words", "percent"), [(1, 5, 100), (3, 2, 100), (7, 4, 60), (10**6, 5, 100)])
+@pytest.mark.parametrize(
+    ("chunk_words", "max_words", "percent"), [(1, 5, 100), (3, 2, 100), (7, 4, 60), (10**6, 5, 100)]
+)
 def test_every_phrase_is_counted_once_wherever_the_chunks_are_cut(spark, monkeypatch, chunk_words, max_words, percent):
     monkeypatch.setattr(prefix_free, "BIN_KEYS", 1000)
     random = Random(chunk_words)

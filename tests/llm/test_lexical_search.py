@@ -24,7 +24,7 @@ def _every_pair(rows, items, top=10, k1=8, b=90) -> list[tuple]:
     counted = [(row[0], Counter(alphanumeric_words(row[1]))) for row in rows]
     num_documents, num_terms = sum(bool(c) for _, c in counted), sum(c.total() for _, c in counted)
     holders, hits = Counter(term for _, counts in counted for term in counts), []
-    weights = {term: math.floor(1000 * math.log((2 * num_documents + 2) / (2 * df + 1))) for term, df in holders.items()}
+    weights = {t: math.floor(1000 * math.log((2 * num_documents + 2) / (2 * df + 1))) for t, df in holders.items()}
 
     def score(terms: set, counts: Counter) -> int:
         m = 100 - b + b * counts.total() * num_documents // num_terms

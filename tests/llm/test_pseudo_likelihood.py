@@ -69,7 +69,7 @@ def test_trained_scores_equal_a_word_by_word_computation(spark, monkeypatch):
     made, random = {}, Random(8)
     for name in ("_lexicon", "_train"):
         step = getattr(pseudo_likelihood, name)
-        monkeypatch.setattr(pseudo_likelihood, name, lambda *args, step=step: made.setdefault(step.__name__, step(*args)))
+        monkeypatch.setattr(pseudo_likelihood, name, lambda *args, f=step: made.setdefault(f.__name__, f(*args)))
     texts = [plain.prose(random, size, 400) for size in (1, 2, 7, *[300] * 20)]
     scores = score_pseudo_likelihood(plain.documents(spark, enumerate(texts)), epochs=2, size=NetworkSize(100, 30))
     (lexicon, network), counts = made["_lexicon"], Counter(" ".join(texts).split())
@@ -80,7 +80,8 @@ def test_trained_scores_equal_a_word_by_word_computation(spark, monkeypatch):
     tree = tree.reshape([network.branches] * LEVELS)
 
     def probability(words: list[str], place: int) -> float:
-        around = [words[i] if 0 <= i < len(words) else None for i in range(place - REACH, place + REACH + 1) if i != place]
+        sides = (i for i in range(place - REACH, place + REACH + 1) if i != place)
+        around = [words[i] if 0 <= i < len(words) else None for i in sides]
         inputs = np.concatenate([embeddings[network.symbol_of[leaf_of.get(word, 0)]] for word in around])
         pulls = np.exp(np.maximum(inputs @ to_hidden + bias, 0) @ to_branches).reshape(LEVELS, -1)
         node, chance = tree, 1.0
