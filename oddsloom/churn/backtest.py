@@ -129,8 +129,8 @@ def _anchors_by_date(bets: DataFrame, instants: Sequence[int], study: Study) ->
 
 def _model_frames(users: DataFrame, study: Study) -> DataFrame:
     """Each date's labelled cohort, without those who are upper outliers on that date."""
-    columns = trim_columns(study)
-    limits = {f"{name}_limit": f"avg({name}) + {double(study.outlier_sigmas)} * stddev_samp({name})" for name in columns}
+    columns, sigmas = trim_columns(study), double(study.outlier_sigmas)
+    limits = {f"{name}_limit": f"avg({name}) + {sigmas} * stddev_samp({name})" for name in columns}
     return (
         users.join(F.broadcast(users.groupBy("as_of").agg(*named(limits))), "as_of")
         .where(" AND ".join([study.in_cohort(), *(f"{name} < {name}_limit" for name in columns)]))

@@ -110,12 +110,14 @@ def stored_dump(tables: Tables) -> Dump:
 def split_elements(dump: Dump, max_element_bytes: int = MAX_ELEMENT_BYTES, run_bytes: int = RUN_BYTES) -> DataFrame:
     """One row per top-level element: ``kind``, ``file_name``, ``element_no`` from 0, and ``line``.
 
-    The elements of a run stay together and in order, and have its ``first_element``. A run has at most
-    ``run_bytes``, unless an element is longer. This fails on missing outer brackets. It does not parse the
-    elements; :func:`checked` does.
+    The elements of a run stay together and in order, and have its ``first_element``. Beside that one, a
+    run has at most ``run_bytes``, or as many as the longest element. This fails on missing outer brackets. It
+    does not parse the elements; :func:`checked` does.
     """
     cuts = _cuts(dump, max_element_bytes)
-    rows = cuts if dump.chunks is None else cuts.unionByName(dump.chunks, allowMissingColumns=True)
+    rows = cuts.select("*", *named(chunk_no="-1L"))
+    if dump.chunks is not None:
+        rows = rows.unionByName(dump.chunks, allowMissingColumns=True)
     num_segments, size, reach = cuts.selectExpr("count(*)", "max(size)", "coalesce(max(reach), 0)").first()
     even_share = math.ceil(num_segments / cuts.sparkSession.sparkContext.defaultParallelism)
     # A run is no shorter than what leads up to it, so no segment goes to more than two.
@@ -124,7 +126,7 @@ def split_elements(dump: Dump, max_element_bytes: int = MAX_ELEMENT_BYTES, run_b
     runs = (
         rows.select("*", *named(run=f"explode(sequence(segment_no DIV {length}, (segment_no + {reach}) DIV {length}))"))
         .repartitionById(num_tasks, F.expr(f"int(pmod(hash(kind, file_name) + run, {num_tasks}))"))
-        .sortWithinPartitions(*_FILE, "run", "segment_no", *({"chunk_no"} & set(rows.columns)))
+        .sortWithinPartitions(*_FILE, "run", "segment_no", "chunk_no")
         .select("*", *named(is_own=f"run = segment_no DIV {length}"))
     )
     pieces = runs.mapInArrow(

@@ -54,7 +54,8 @@ def test_a_date_sees_neither_later_bets_nor_later_markets(spark):
     start = epoch_ms(first)
     past = [bet(user, "old", start - days * DAY) for user in ("prompt", "late", "gone") for days in (50, 3)]
     past += [bet("early", "new", start - days * DAY) for days in (50, 2)]
-    future = [bet("prompt", None, start), bet("late", "old", start + 31 * DAY - 1), bet("gone", "old", start + 31 * DAY)]
+    future = [bet("prompt", None, start), bet("late", "old", start + 31 * DAY - 1)]
+    future.append(bet("gone", "old", start + 31 * DAY))
     markets = [market("old"), market("new", createdTime=start)]
     found = backtest(history(spark, past + future, markets), [second, first, first])
     assert_rows(

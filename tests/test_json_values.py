@@ -45,7 +45,8 @@ def _buried(text: str, depth: int) -> str:
 
 def _canonical(spark, texts) -> list:
     parsed = with_parsed(_lines(spark, texts), "line", "record")
-    return [text for _, text in sorted(tuples(parsed.select("line_id", *named(json=canonical_json("record", "record")))))]
+    written = parsed.select("line_id", *named(json=canonical_json("record", "record")))
+    return [text for _, text in sorted(tuples(written))]
 
 
 @_FEW_LARGE_EXAMPLES
