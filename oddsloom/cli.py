@@ -5,11 +5,13 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from oddsloom.ingest.loading import LoadOptions, load_files
+from oddsloom.ingest.records import ExtraColumn
 from oddsloom.plans.catalog import JOBS, SELF_STORING_JOBS
 from oddsloom.plans.end_to_end import run_churn_study, run_profits
 from oddsloom.plans.ingestion import convert_dump_files, ingest_dump_files
@@ -71,6 +73,9 @@ def build_parser() -> argparse.ArgumentParser:
     load.add_argument("kind", choices=KINDS)
     load.add_argument("paths", nargs="+", metavar="PATH")
     load.add_argument("--out", required=True)
+    load.add_argument(
+        "--column", type=ExtraColumn.parse, action="append", default=[], metavar="[NAME=]PATH:TYPE", help="load it too"
+    )
     load.set_defaults(action=_load_ndjson)
     return parser
 
@@ -149,4 +154,4 @@ def _process_dump(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _load_ndjson(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return load_files(spark, args.paths, args.kind, args.out, _options(args))
+    return load_files(spark, args.paths, args.kind, args.out, replace(_options(args), extra=tuple(args.column)))

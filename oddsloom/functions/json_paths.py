@@ -26,26 +26,38 @@ def with_values_at(records: DataFrame, record: str, fields: Sequence[str]) -> Da
     return records.selectExpr("*", f"inline(concat({', '.join(_values_at(record, field) for field in fields)}))")
 
 
-def _values_at(record: str, field: str) -> str:
-    """SQL for the list of all (field, path, value) of one field."""
+def value_at(record: str, field: str, root: str = "$") -> str:
+    """SQL for the one VARIANT that a path without ``[*]`` leads to from the ``root`` of ``record``."""
+    steps = _steps(field)
+    if _EVERY_ITEM in steps:
+        raise ValueError(f"{field!r} may lead to several values")
+    return f"variant_get({record}, {_literal(root + ''.join(steps))})"
+
+
+def _steps(field: str) -> list[str]:
     rooted = field if field.startswith("[") else f".{field}"
     steps = _STEP.findall(rooted)
-    if "".join(steps) != rooted or len(steps) >= PART_LEVELS - 1:
-        raise ValueError(f"{field!r} is not a path of fewer than {PART_LEVELS - 1} keys and indexes")
+    if "".join(steps) != rooted or len(steps) >= PART_LEVELS - 2:
+        raise ValueError(f"{field!r} is not a path of fewer than {PART_LEVELS - 2} keys and indexes")
+    return steps
+
+
+def _values_at(record: str, field: str) -> str:
+    """SQL for the list of all (field, path, value) of one field."""
 
     def below(node: str, path: str, rest: list[str]) -> str:
         direct = rest[: rest.index(_EVERY_ITEM)] if _EVERY_ITEM in rest else rest
         route = _literal(f"${''.join(direct)}")
         path = f"concat({path}, {_literal(''.join(direct))})"
         if direct == rest:
-            shown = path if rooted == field else f"substring({path}, 2)"
+            shown = path if field.startswith("[") else f"substring({path}, 2)"
             return f"array(struct({_literal(field)} AS field, {shown} AS path, variant_get({node}, {route}) AS value))"
         item, index = f"_item{len(rest)}", f"_index{len(rest)}"
         items = f"coalesce(try_variant_get({node}, {route}, 'array<variant>'), array())"
         each = below(item, f"concat({path}, '[', {index}, ']')", rest[len(direct) + 1 :])
         return f"flatten(transform({items}, ({item}, {index}) -> {each}))"
 
-    return below(record, "''", steps)
+    return below(record, "''", _steps(field))
 
 
 def _literal(text: str) -> str:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 
 from oddsloom.functions.deep_json import OPEN_STRING, flattened, whole_text
 from oddsloom.functions.expressions import evaluated_once, named
+from oddsloom.functions.json_paths import value_at
 
 WHITE_SPACE = r"[ \t\r\n]*"
 NUMBER_PATTERN = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
@@ -45,9 +46,9 @@ def with_wrapped(rows: DataFrame, text: str, name: str) -> DataFrame:
     return _with_result(rows, text, name, "_final")
 
 
-def wrapped_member(wrapped: str, key: str) -> str:
-    """The top-level value under ``key`` in a column of :func:`with_wrapped`."""
-    return f"variant_get({wrapped}, '$[0].{key}')"
+def wrapped_member(wrapped: str, path: str) -> str:
+    """The value under a key, or a longer ``path``, in a column of :func:`with_wrapped`."""
+    return value_at(wrapped, path, root="$[0]")
 
 
 def unwrapped(wrapped: str, name: str) -> list[Column]:

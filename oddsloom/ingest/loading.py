@@ -8,9 +8,10 @@ from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from oddsloom.functions.expressions import named
-from oddsloom.ingest.records import NOT_TRADABLE, RECORD_TYPES, left_out, record_type_of, validate
+from oddsloom.ingest.records import NOT_TRADABLE, ExtraColumn, left_out, record_type_of, validate
 from oddsloom.session import concurrently
 from oddsloom.sources.json_array import Dump, checked, split_elements
 from oddsloom.sources.ndjson import PLACE, read_placed, with_line_numbers
@@ -29,11 +30,17 @@ class RejectedLinesError(ValueError):
 class LoadOptions:
     """``strict`` fails on any rejected line, and leaves the table as it was.
 
-    ``integer_money`` cuts money toward zero and stores it as 64-bit integers.
+    ``integer_money`` cuts money toward zero and stores it as 64-bit integers. ``extra`` names further columns to
+    load, such as a bet's ``isRedemption``.
     """
 
     strict: bool = False
     integer_money: bool = False
+    extra: tuple[ExtraColumn, ...] = ()
+
+    def schema_of(self, kind: str) -> StructType:
+        """The columns that are stored for one kind of record."""
+        return record_type_of(kind, self.integer_money, self.extra).schema
 
 
 DEFAULT_OPTIONS = LoadOptions()
@@ -46,15 +53,15 @@ def quarantine_path(out_dir: str, kind: str) -> str:
 
 @contextmanager
 def split_by_verdict(
-    lines: DataFrame, kind: str, *extra: str, integer_money: bool = False
+    lines: DataFrame, kind: str, *extra: str, options: LoadOptions = DEFAULT_OPTIONS
 ) -> Iterator[tuple[DataFrame, DataFrame]]:
     """The accepted rows and the left-out lines, for a ``with`` block that parses ``lines`` once.
 
     ``extra`` is SQL for further columns of accepted rows, over the input and its parsed ``record``.
     The text of accepted lines is dropped before the result is held for its two readers.
     """
-    validated = validate(lines, kind, integer_money)
-    typed = ", ".join([*extra, *RECORD_TYPES[kind].schema.names])
+    validated = validate(lines, kind, options.integer_money, options.extra)
+    typed = ", ".join([*extra, *options.schema_of(kind).names])
     verdict = ", ".join(left_out(validated, kind).columns)
     sides = validated.select(
         *named(
@@ -77,7 +84,7 @@ def load_lines(
 
     ``check_left_out`` sees the left-out lines before they are stored, and may fail the load.
     """
-    with split_by_verdict(lines, kind, integer_money=options.integer_money) as (rows, others):
+    with split_by_verdict(lines, kind, options=options) as (rows, others):
         return _store(rows, check_left_out(others), kind, out_dir, options)
 
 
@@ -89,7 +96,7 @@ def load_files(
     The quarantine gives each left-out line's ``source_file`` and ``line_no``, so that it can be found and mended.
     """
     lines = read_placed(spark, *paths)
-    with split_by_verdict(lines, kind, *PLACE, integer_money=options.integer_money) as (rows, others):
+    with split_by_verdict(lines, kind, *PLACE, options=options) as (rows, others):
         all_lines = rows.select(*PLACE).unionByName(others.select(*PLACE))
         return _store(rows, with_line_numbers(others, all_lines), kind, out_dir, options)
 
@@ -99,8 +106,7 @@ def _store(rows: DataFrame, others: DataFrame, kind: str, out_dir: str, options:
     stored = write_table(others, quarantine)
     if options.strict and (count := stored.where(_IS_REJECTED).count()):
         raise RejectedLinesError(f"{count} lines of {kind} were rejected; see {quarantine}")
-    schema = record_type_of(kind, options.integer_money).schema
-    return write_table(rows, Tables(rows.sparkSession, out_dir).path(kind), schema)
+    return write_table(rows, Tables(rows.sparkSession, out_dir).path(kind), options.schema_of(kind))
 
 
 def load_dump(

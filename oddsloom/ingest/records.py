@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,6 @@ from oddsloom.functions.expressions import evaluated_once, quoted
 from oddsloom.functions.json_values import (
     NUMBER_PATTERN,
     opens_object,
-    parts_of,
     prefix_is,
     type_prefix,
     unwrapped,
@@ -30,6 +30,8 @@ BAD_VALUE = "bad_value"
 # Market types without a pool to trade against, unless the record gives them one.
 UNTRADED_TYPES = ("POLL", "BOUNTIED_QUESTION", "QUADRATIC_FUNDING")
 
+_COLUMN_TYPES = {t.simpleString(): t for t in (schemas.TEXT, schemas.LONG, schemas.DOUBLE, schemas.FLAG, schemas.TAGS)}
+
 
 @dataclass(frozen=True)
 class RecordType:
@@ -47,6 +49,26 @@ class RecordType:
     skipped: str = "false"
 
 
+@dataclass(frozen=True)
+class ExtraColumn:
+    """One more column to load from the JSON ``path``. It is null where that is absent, and checked like any other."""
+
+    name: str
+    path: str
+    type: str
+
+    def __post_init__(self) -> None:
+        if not re.fullmatch("[A-Za-z][A-Za-z0-9_]*", self.name) or self.type not in _COLUMN_TYPES:
+            raise ValueError(f"{self} needs a plain name and one of the types {', '.join(_COLUMN_TYPES)}")
+
+    @classmethod
+    def parse(cls, text: str) -> ExtraColumn:
+        """From ``name=path:type``, or ``key:type`` for a top-level key."""
+        source, _, type_name = text.rpartition(":")
+        name, _, path = source.partition("=")
+        return cls(name, path or name, type_name)
+
+
 def _is_absent(key: str) -> str:
     return f"_type_{key} IS NULL"
 
@@ -68,19 +90,25 @@ RECORD_TYPES = {
 }
 
 
-def record_type_of(kind: str, integer_money: bool = False) -> RecordType:
+def record_type_of(kind: str, integer_money: bool = False, extra: Sequence[ExtraColumn] = ()) -> RecordType:
     """The rules for one kind of record. As a whole number, money must fit 64 bits like any other."""
     rules = RECORD_TYPES[kind]
-    return replace(rules, schema=schemas.with_integer_money(rules.schema)) if integer_money else rules
+    usual = schemas.with_integer_money(rules.schema) if integer_money else rules.schema
+    schema = StructType([*usual, *(StructField(column.name, _COLUMN_TYPES[column.type]) for column in extra)])
+    return replace(rules, schema=schema, defaults={**rules.defaults, **{column.name: "NULL" for column in extra}})
 
 
-def validate(lines: DataFrame, kind: str, integer_money: bool = False) -> DataFrame:
+def validate(lines: DataFrame, kind: str, integer_money: bool = False, extra: Sequence[ExtraColumn] = ()) -> DataFrame:
     """Parse each ``line`` once, and add the typed columns, the parsed ``record`` and a verdict.
 
     ``reason`` is null for an accepted line. Otherwise it says why the line is left out, and
     ``field`` names the key at fault, the first in byte order if there are several.
     """
-    record_type = record_type_of(kind, integer_money)
+    record_type = record_type_of(kind, integer_money, extra)
+    names, paths = record_type.schema.names, {column.name: column.path for column in extra}
+    taken = [name.lower() for name in (*lines.columns, *names, "record", "reason", "field")]
+    if clashing := [name for name in paths if taken.count(name.lower()) > 1]:
+        raise ValueError(f"the names {clashing} are already in use")
     columns = sorted(record_type.schema, key=lambda column: column.name)
     required = [column.name for column in columns if column.name not in record_type.defaults]
     faults = [
@@ -93,10 +121,9 @@ def validate(lines: DataFrame, kind: str, integer_money: bool = False) -> DataFr
         f"WHEN {applies} THEN struct('{reason}' AS reason, string({key}) AS field)"
         for applies, reason, key in faults
     )
-    names = record_type.schema.names
     typed = (
         with_wrapped(lines, "line", "_parsed")
-        .selectExpr("*", *(f"{wrapped_member('_parsed', name)} AS _raw_{name}" for name in names))
+        .selectExpr("*", *(f"{wrapped_member('_parsed', paths.get(name, name))} AS _raw_{name}" for name in names))
         .selectExpr("*", *(f"{type_prefix(f'_raw_{name}')} AS _type_{name}" for name in names))
         .selectExpr("*", *(f"{_value(column, record_type)} AS {column.name}" for column in columns))
     )
@@ -144,6 +171,6 @@ def accepted(validated: DataFrame, kind: str, *extra: str) -> DataFrame:
 
 def left_out(validated: DataFrame, kind: str) -> DataFrame:
     """The skipped and rejected lines: where they came from, the verdict and the text."""
-    added = {*RECORD_TYPES[kind].schema.names, "record", parts_of("record"), "reason", "field", "line"}
-    origin = [name for name in validated.columns if name not in added]
+    first_added = validated.columns.index(RECORD_TYPES[kind].schema.names[0])
+    origin = [name for name in validated.columns[:first_added] if name != "line"]
     return validated.where("reason IS NOT NULL").select(*origin, "reason", "field", "line")

@@ -7,10 +7,12 @@ import json
 
 import pytest
 
-from oddsloom.ingest.loading import load_files, quarantine_path
-from oddsloom.plans import ingestion
+from oddsloom import cli
+from oddsloom.ingest.loading import LoadOptions, load_files, quarantine_path
+from oddsloom.ingest.records import ExtraColumn
+from oddsloom.plans import ingestion, profit
 from oddsloom.sources.ndjson import MalformedLineError, read_placed, scan_ndjson
-from tests.support import assert_rows, bet, settings, write_tables
+from tests.support import assert_rows, bet, market, settings, write_tables
 
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "1"}
 
@@ -53,6 +55,23 @@ def test_a_load_says_on_which_line_of_which_file_each_reject_is(spark, tmp_path)
     assert stored.count() == 142 and sorted(stored.columns) == sorted(bet())
 
 
+def test_further_columns_are_loaded_by_path_checked_and_used_by_later_jobs(spark, tmp_path):
+    records = [bet(amount=-4.0, isRedemption=True), bet(fees={"creatorFee": 0.25}), bet(fees={"creatorFee": "free"})]
+    (tmp_path / "bets.ndjson").write_text("\n".join(map(json.dumps, records)))
+    lake = write_tables(tmp_path / "lake", contracts=[market()])
+    columns = ["--column", "isRedemption:boolean", "--column", "fee=fees.creatorFee:double"]
+    cli.main(["load", "bets", str(tmp_path / "bets.ndjson"), "--out", lake, *columns])
+    assert_rows(spark.read.parquet(f"{lake}/bets.parquet").select("isRedemption", "fee"), [(True, None), (None, 0.25)])
+    assert_rows(spark.read.parquet(quarantine_path(lake, "bets")).select("line_no", "field"), [(3, "fee")])
+    assert_rows(profit.position_cash_flows(spark, lake).select("sale_value", "redeemed"), [(0.0, 4.0)])
+
+
+@pytest.mark.parametrize("column", ["fee", "fees.total:double", "x:date", "x=fills[*].amount:double", "AMOUNT:double"])
+def test_a_faulty_further_column_is_refused(spark, tmp_path, column):
+    with pytest.raises(ValueError):
+        load_files(spark, [str(tmp_path)], "bets", str(tmp_path), LoadOptions(extra=(ExtraColumn.parse(column),)))
+
+
 def test_the_job_numbers_a_shard_through_all_its_files(spark, many_partitions, tmp_path):
     texts = {n: f'{{"id": "b{n}"}}' if n % 2 else "\N{BYTE ORDER MARK}{}" for n in range(1, 41)}
     lines = [{"line_id": n**11 - 10**17, "shard": -3, "line": text} for n, text in reversed(texts.items())]
