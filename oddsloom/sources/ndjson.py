@@ -70,7 +70,8 @@ def scan_ndjson(
 
     The text is read once, into the Parquet ``table`` or else into scratch space, and later queries read only
     the columns they need from there. A line that is not exactly one JSON value makes the scan ``fail`` with
-    the first such line's number, or is skipped, or is kept with its ``problem`` and its text in ``line``.
+    the first such line's number, or is skipped, or is kept with its ``problem`` and its text in ``line``. Both
+    are null for all other lines.
     """
     if malformed not in ("fail", "skip", "keep"):
         raise ValueError(f"malformed must be fail, skip or keep, not {malformed!r}")
@@ -90,7 +91,7 @@ def scan_ndjson(
         count, first = faulty.selectExpr("count(*)", "min(struct(source_file, line_no, problem))").first()
         if count:
             raise MalformedLineError(f"line {first[1]} of {first[0]} is {first[2]}, the first of {count} malformed")
-    return records.where("problem IS NULL").drop("problem", "line")
+    return records.where("problem IS NULL")
 
 
 def write_ndjson(lines: DataFrame, path: str, *folders: str, **options: object) -> None:

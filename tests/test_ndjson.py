@@ -81,3 +81,5 @@ def test_the_job_numbers_a_shard_through_all_its_files(spark, many_partitions, t
     assert len(list(tmp_path.glob("exports/kind=bets/shard=-3/part-*"))) > 3
     with pytest.raises(MalformedLineError, match="line 2 of .*shard=-3 is invalid"):
         ingestion.ndjson_scan(spark, data, strict=True)
+    sound = write_tables(tmp_path / "sound", bet_lines=lines[-1:])
+    assert_rows(ingestion.ndjson_scan(spark, sound, strict=True), [("bets", -3, 1, None, "object", "b1", 1)])
