@@ -1,3 +1,3 @@
 """Spark jobs for prediction-market data: loading, profit, user activity and churn."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -43,7 +43,8 @@ def backtest(
     """One row per date and then active user: their ``risk``, whether they ``went_quiet``, and that date's scores.
 
     A user went quiet if they placed no bet at all until that pause counted as inactivity. ``auc`` and ``brier``
-    compare the two. They and the risk are null on a date whose model has no unique finite maximum.
+    compare the two. They and the risk are null on a date whose model has no unique finite maximum. The
+    ``predictors`` may be any columns of :func:`counts_by_date`.
     """
     if not dates:
         raise ValueError("name at least one date")

@@ -3,7 +3,7 @@
 Rows are gathered and sorted by a fine hash *bucket* of their key, and written in small row groups. A scan is
 given the buckets of the keys that it wants, a list that can never be longer than ``NUM_BUCKETS``. Parquet
 compares that list with the dictionary of each row group, and reads only those that hold one. So the share that is
-read grows smoothly with the number of keys.
+read grows smoothly with the number of keys, and tens of thousands of them read most of a table.
 """
 
 from __future__ import annotations

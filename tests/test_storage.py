@@ -90,6 +90,7 @@ def test_the_share_of_a_table_that_is_read_follows_the_number_of_scattered_keys(
     for num_keys in (8, 80, 160, 400):
         wanted = table.read(only=spark.range(0, size, size // num_keys).selectExpr("string(id) AS k"))
         assert wanted.count() == num_keys and rows_scanned(wanted) < num_keys * size / 900
+    assert table.read(only=spark.range(0, size, 16).selectExpr("string(id) AS k")).count() == size // 16
 
 
 def test_working_tables_go_at_the_end_of_their_block(spark):
