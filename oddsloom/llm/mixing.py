@@ -12,7 +12,7 @@ own block, so the bound holds for every source, however many there are.
 
 Weights are whole shares of a period, after which the schedule repeats. One period is worked out once, and
 a document's slot follows from its place in its source by arithmetic. So the corpus is never sorted as a
-whole. Documents and sources are handled in Spark SQL: no Python runs on the executors.
+whole. Documents, sources and slots are all handled in Spark SQL: no Python runs on the executors.
 
 The period does not grow with the stream or with the ratio of the weights. A lane that is too light for a whole
 share gets a larger one and more seats than it has sources, so that each still has its own weight. The slots of
@@ -22,19 +22,19 @@ empty seats stay unused.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
-from heapq import heappop, heappush
-from itertools import count, islice
+from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsloom.functions.expressions import double, named
 from oddsloom.llm.corpus import DOCUMENT_COLUMNS, as_documents
+from oddsloom.llm.pfair import period_schedule
 from oddsloom.operators.joins import lookup
 from oddsloom.operators.running import EARLIER_ROWS, over, with_preceding
-from oddsloom.sources.scratch import materialize, new_folder
+from oddsloom.sources.scratch import materialize
 from oddsloom.sources.tables import small_table
 
 # Percentages, thirds, eighths and ninths are all exact in a period of this many slots.
@@ -43,7 +43,6 @@ PERIOD = 7200
 _ROUNDING, _LONGEST_PERIOD = 0.005, 10 * PERIOD
 # Weights within 0.14% of each other can count as one. Lanes then follow the weights' range and not their number.
 _LANES_PER_DOUBLING = 512
-_SLOTS_PER_WRITE = 100_000
 _SOURCE_KEY = "to_json(array(source)) AS source_key"
 # The documents that are shuffled and cut into blocks together: those of one source, or a mixture's others.
 _QUEUE = ("lane", "seat")
@@ -153,35 +152,6 @@ def mix_sources(
     )
 
 
-def period_schedule(spark: SparkSession, shares: Sequence[int], num_slots: int | None = None) -> DataFrame:
-    """Earliest deadline first over one period: the ``period_slot`` of each ``turn`` of each ``lane``.
-
-    Lane i has ``shares[i]`` turns, and wins ties against later lanes. There is one row per slot, up to
-    ``num_slots`` for a stream that ends before its first period does. Each slot depends on those before it,
-    so they are worked out in order, and written in batches to bound the memory.
-    """
-    folder, columns = new_folder(spark), "period_slot bigint, lane int, turn bigint"
-    turns = islice(_earliest_deadlines(shares), num_slots)
-    while True:
-        batch = list(islice(turns, _SLOTS_PER_WRITE))
-        small_table(spark, batch, columns).write.mode("append").parquet(folder)
-        if len(batch) < _SLOTS_PER_WRITE:
-            return spark.read.schema(columns).parquet(folder)
-
-
-def _earliest_deadlines(shares: Sequence[int]) -> Iterator[tuple[int, int, int]]:
-    """Each slot of a period with its lane and turn. Turns wait in one heap by release, then in one by deadline."""
-    period = sum(shares)
-    waiting, released = [(0, lane, 0) for lane, share in enumerate(shares) if share], []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, lane, turn = heappop(waiting)
-            heappush(released, (-(-(turn + 1) * period // shares[lane]), lane, turn))
-        _, lane, turn = heappop(released)
-        heappush(waiting, ((turn + 1) * period // shares[lane], lane, turn + 1))
-        yield slot, lane, turn
-
-
 def _source_sizes(documents: DataFrame) -> DataFrame:
     sizes = named(queue_chars=f"sum({_SIZE})", queue_rows="count(*)")
     return materialize(as_documents(documents).groupBy("source").agg(*sizes))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
@@ -144,3 +145,15 @@ def components(sets: Sequence[tuple[int, frozenset]], similarity: str) -> dict[i
                 low, high = sorted((least[a], least[b]))
                 least = {key: low if value == high else value for key, value in least.items()}
     return least
+
+
+def earliest_deadline_first(shares: Sequence[int], num_slots: int) -> list[tuple[int, int]]:
+    """The (lane, block) of each slot, checking that no lane is ever a whole block from its target."""
+    weights, done, order = [Fraction(share, sum(shares)) for share in shares], [0] * len(shares), []
+    for slot in range(num_slots):
+        released = [lane for lane, weight in enumerate(weights) if weight and math.floor(done[lane] / weight) <= slot]
+        lane = min(released, key=lambda lane: math.ceil((done[lane] + 1) / weights[lane]))
+        order.append((lane, done[lane]))
+        done[lane] += 1
+        assert all(abs(count - weight * (slot + 1)) < 1 for count, weight in zip(done, weights, strict=True))
+    return order

@@ -2,36 +2,18 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from fractions import Fraction
 from itertools import pairwise
 from random import Random
 
 import pytest
 
 from oddsloom.llm import jobs, mixing
-from oddsloom.llm.mixing import Mixture, mix_sources, period_schedule, tempered_mixture
+from oddsloom.llm.mixing import Mixture, mix_sources, tempered_mixture
+from oddsloom.llm.pfair import period_schedule
 from tests.llm import plain
 from tests.support import assert_rows
 
 
-def _earliest_deadline_first(shares, num_slots):
-    """The (lane, block) of each slot, checking that no lane is ever a whole block from its target."""
-    weights, done, order = [Fraction(share, sum(shares)) for share in shares], [0] * len(shares), []
-    for slot in range(num_slots):
-        released = [lane for lane, weight in enumerate(weights) if weight and math.floor(done[lane] / weight) <= slot]
-        lane = min(released, key=lambda lane: math.ceil((done[lane] + 1) / weights[lane]))
-        order.append((lane, done[lane]))
-        done[lane] += 1
-        assert all(abs(count - weight * (slot + 1)) < 1 for count, weight in zip(done, weights, strict=True))
-    return order
-
-
-@pytest.mark.parametrize("shares", [[1], [20, 0, *[1] * 20], [13, 7, 29, 2, 50]])
-def test_one_period_is_earliest_deadline_first(spark, shares):
-    expected = [(slot, *turn) for slot, turn in enumerate(_earliest_deadline_first(shares, sum(shares)))]
-    assert_rows(period_schedule(spark, shares).select("period_slot", "lane", "turn"), expected)
-
-
 def test_stream_keeps_the_weights_and_uses_every_row(spark, odd_rows, many_partitions):
     random = Random(3)
     sources = random.choices(["web", "books", "code", "wiki", "spam"], [6, 2, 1, 1, 1], k=600)
@@ -43,7 +25,7 @@ def test_stream_keeps_the_weights_and_uses_every_row(spark, odd_rows, many_parti
 
     first_uses = Counter((use["doc_id"], use["text"]) for use in uses if use["epoch"] == 0)
     assert first_uses == Counter(row[:2] for row in rows if row[3] != "spam")
-    order = _earliest_deadline_first([10, 5, 1, 0, 4], uses[-1]["slot"] + 1)
+    order = plain.earliest_deadline_first([10, 5, 1, 0, 4], uses[-1]["slot"] + 1)
     for use in uses:
         assert order[use["slot"]] == (lanes.get(use["source"], 4), use["block"])
         assert use["release"] <= use["slot"] < use["deadline"]
@@ -65,8 +47,7 @@ def test_tempered_weights_cover_every_source_and_limit_repeats(spark):
 
 
 @pytest.mark.parametrize("counts", [[10] * 300, [1 + no % 19 + no // 290 * no for no in range(300)]])
-def test_each_of_many_small_sources_stays_within_a_block_of_its_own_weight(spark, monkeypatch, counts):
-    monkeypatch.setattr(mixing, "_SLOTS_PER_WRITE", 5000)
+def test_each_of_many_small_sources_stays_within_a_block_of_its_own_weight(spark, counts):
     sizes = {"hot": 1500, None: counts[0]} | {f"site{no}": count for no, count in enumerate(counts[1:])}
     rows = [(no, "x" * 49, "en", source) for no, source in enumerate(Counter(sizes).elements())]
     table = plain.documents(spark, rows)
@@ -93,8 +74,13 @@ def test_each_of_many_small_sources_stays_within_a_block_of_its_own_weight(spark
 
 @pytest.mark.parametrize("as_table", [False, True])
 def test_weights_a_million_to_one_hold_within_a_block_in_a_short_period(spark, monkeypatch, as_table):
-    periods, earliest_deadlines = [], mixing._earliest_deadlines
-    monkeypatch.setattr(mixing, "_earliest_deadlines", lambda s: periods.append(sum(s)) or earliest_deadlines(s))
+    periods = []
+
+    def noting_the_period(session, shares, num_slots):
+        periods.append(sum(shares))
+        return period_schedule(session, shares, num_slots)
+
+    monkeypatch.setattr(mixing, "period_schedule", noting_the_period)
     weights, num_slots = {"vast": 1e6, "middling": 37.0, "speck": 1.0}, 3_500_000
     table = plain.documents(spark, [(1, "x" * (9 if source != "vast" else 9999), "en", source) for source in weights])
     mixture = spark.createDataFrame(weights.items(), "source string, weight double") if as_table else Mixture(weights)
