@@ -65,7 +65,7 @@ def build_parser() -> argparse.ArgumentParser:
     dump = commands.add_parser("dump", parents=[common], help="process files that are each one JSON array")
     dump.add_argument("goal", choices=_DUMP_GOALS)
     for kind in KINDS:
-        dump.add_argument(f"--{kind}", metavar="PATH", help=f"a file or folder of {kind}")
+        dump.add_argument(f"--{kind}", metavar="PATH", help=f"a file, folder or pattern of {kind}")
     dump.add_argument("--out", required=True)
     dump.set_defaults(action=_process_dump)
 

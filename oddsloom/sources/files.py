@@ -3,18 +3,8 @@
 from __future__ import annotations
 
 from contextlib import closing
-from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
-
-
-@dataclass(frozen=True, order=True)
-class FileInfo:
-    """A data file, with what is needed to notice that it changed."""
-
-    uri: str
-    size: int
-    modified_ms: int
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -37,19 +27,17 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def data_files(spark: SparkSession, path: str) -> list[FileInfo]:
-    """The file at ``path``, or all files below it except hidden ones and markers."""
-    system, location = _locate(spark, path)
-    found, pending = [], [system.getFileStatus(location)]
-    while pending:
-        status = pending.pop()
-        if status.isFile():
-            uri = status.getPath().toString()
-            found.append(FileInfo(uri, status.getLen(), status.getModificationTime()))
-        else:
-            children = system.listStatus(status.getPath())
-            pending += [c for c in children if not c.getPath().getName().startswith(("_", "."))]
-    return sorted(found)
+def data_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of the files at or below ``paths``, which may be patterns.
+
+    Spark lists many folders in parallel, and opens no file. Hidden files, markers and empty files have no row.
+    """
+    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths)).drop("content")
+
+
+def count_empty(listing: DataFrame) -> int:
+    """How many files :func:`data_files` found to be empty."""
+    return len(listing._jdf.inputFiles()) - listing.count()
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

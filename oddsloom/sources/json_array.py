@@ -82,15 +82,20 @@ class Dump:
 def dump_of_files(
     spark: SparkSession, paths: Mapping[str, str], segment_bytes: int = SEGMENT_BYTES
 ) -> Dump:
-    """Uncompressed UTF-8 files of any size, given as a file or folder per kind of record."""
-    listed = [
-        (kind, file.uri, file.size) for kind, path in paths.items() for file in files.data_files(spark, path)
-    ]
-    last_segment = f"greatest(size - 1, 0) DIV {segment_bytes}"
-    segments = small_table(spark, listed, "kind string, file_name string, size bigint").select(
-        "kind", "file_name", *named(segment_no=f"explode(sequence(0L, {last_segment}))")
-    )
-    total = sum(size for _, _, size in listed)
+    """Uncompressed UTF-8 files of any size and number, given as a file, folder or pattern per kind of record.
+
+    They are listed once, into a table, so all steps see the same files. A file of no bytes is refused.
+    """
+    listed = small_table(spark, [], "kind string, file_name string, size bigint")
+    for kind, path in paths.items():
+        listing = files.data_files(spark, path)
+        if num_empty := files.count_empty(listing):
+            raise ValueError(f"an empty file is not one JSON array, and {path} has {num_empty}")
+        listed = listed.union(listing.select(F.lit(kind), "path", "length"))
+    listed = materialize(listed.hint("rebalance"))
+    last_segment = f"(size - 1) DIV {segment_bytes}"
+    segments = listed.select(*_FILE, *named(segment_no=f"explode(sequence(0L, {last_segment}))"))
+    total = listed.selectExpr("coalesce(sum(size), 0)").first()[0]
     num_tasks = max(math.ceil(total / TASK_BYTES), spark.sparkContext.defaultParallelism)
     return Dump(segments, partial(json_segments.read_file_range, width=segment_bytes), tuple(paths.values()), num_tasks)
 

@@ -31,7 +31,7 @@ class Stages:
 
     def reading(self, *paths: str) -> Stages:
         """Stages that must also be redone when a file at or below ``paths`` comes, goes or changes."""
-        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+        listing = files.data_files(self.spark, *paths)
         digest = listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
         return self.depending_on(paths, digest)
 
