@@ -31,6 +31,7 @@ def with_parsed(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add the VARIANT ``name``, which is null unless column ``text`` is exactly one JSON value.
 
     One rule holds at every size and depth: the text must be standard JSON, with no key twice in an object.
+    Where the session sets ``spark.sql.variant.allowDuplicateKeys``, the last of such keys counts instead.
     Of a very deep value, ``name`` has the upper levels, and the column :func:`parts_of` it has the others.
     """
     both = f"struct({_item('_final', 0)} AS value, {_item('_final', 2)} AS parts)"

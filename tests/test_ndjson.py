@@ -8,6 +8,7 @@ import json
 import pytest
 
 from oddsloom import cli
+from oddsloom.functions.json_values import canonical_json
 from oddsloom.ingest.loading import LoadOptions, load_files, quarantine_path
 from oddsloom.ingest.records import ExtraColumn
 from oddsloom.plans import ingestion, profit
@@ -83,3 +84,13 @@ def test_the_job_numbers_a_shard_through_all_its_files(spark, many_partitions, t
         ingestion.ndjson_scan(spark, data, strict=True)
     sound = write_tables(tmp_path / "sound", bet_lines=lines[-1:])
     assert_rows(ingestion.ndjson_scan(spark, sound, strict=True), [("bets", -3, 1, None, "object", "b1", 1)])
+
+
+@pytest.mark.parametrize("allowed", [False, True])
+def test_the_session_decides_on_repeated_keys_alike_at_every_depth(spark, tmp_path, allowed):
+    nests = [("[" * depth, "]" * depth) for depth in (1, 1200)]
+    (tmp_path / "bets.ndjson").write_text("".join(f'{left}{{"a":1,"a":2}}{right}\n' for left, right in nests))
+    with settings(spark, {"spark.sql.variant.allowDuplicateKeys": str(allowed)}):
+        records = scan_ndjson(spark, str(tmp_path), malformed="keep")
+    expected = [(no, f'{left}{{"a":2}}{right}' if allowed else None) for no, (left, right) in enumerate(nests, 1)]
+    assert_rows(records.selectExpr("line_no", canonical_json("record", "record")), expected)
