@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsloom.functions.expressions import named
@@ -41,9 +41,14 @@ def may_hold(sieve: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 def sifted(rows: DataFrame, partners: DataFrame, key: str) -> DataFrame:
     """All ``rows`` whose ``key`` is among those of ``partners``, and few others."""
+    return rows.where(may_meet(partners, key))
+
+
+def may_meet(partners: DataFrame, key: str) -> Column:
+    """The test of :func:`sifted`, which is never null."""
     sieve = sieve_of(partners.select(*named(hash=f"xxhash64({key})")), "hash")
 
     def passes(hashes: pa.Array) -> pa.Array:
         return pa.array(may_hold(sieve, hashes.to_numpy()))
 
-    return rows.where(F.arrow_udf(passes, "boolean")(F.xxhash64(key)))
+    return F.arrow_udf(passes, "boolean")(F.xxhash64(key))

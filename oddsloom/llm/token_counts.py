@@ -25,7 +25,9 @@ from oddsloom.functions.expressions import named
 from oddsloom.functions.tasks import send_with_tasks
 from oddsloom.llm.blocks import decoded, map_blocks
 from oddsloom.llm.corpus import as_documents
+from oddsloom.llm.sieve import may_meet
 from oddsloom.operators.joins import lookup
+from oddsloom.sources.scratch import materialize
 
 send_with_tasks(__name__)
 
@@ -80,19 +82,13 @@ def apply_edits(
     to all rows that share its id.
 
     The result is again a table of trees, with ``n_tokens_before``, ``n_edits`` and ``n_chars_encoded``, the
-    characters that went through the tokenizer.
+    characters that went through the tokenizer. Only edited documents and a few others are shuffled. The rest
+    pass by in a second scan of ``trees``, which should therefore be a stored table.
     """
-    edit = """struct(bigint(edit_no) AS edit_no, bigint(start) AS start, coalesce(bigint(length), 0) AS length,
-        coalesce(string(replacement), '') AS replacement)"""
-    scripts = (
-        edits.where("start IS NOT NULL")
-        .groupBy(*named(doc_id="bigint(doc_id)"))
-        .agg(*named(script=f"sort_array(collect_list({edit}))"))
-    )
-    scripted = lookup(trees.select("doc_id", "text", "char_sums", "token_sums"), scripts, "doc_id", how="left")
-    update = partial(_edit_block, tokenizer=tokenizer, segment_chars=segment_chars)
-    columns = f"{_TREES}, n_tokens_before bigint, n_edits bigint, n_chars_encoded bigint"
-    return map_blocks(scripted, "text", update, columns)
+    scripts = _scripts(edits)
+    touched = may_meet(scripts, "doc_id")
+    trees = trees.withColumn("doc_id", trees["doc_id"].cast("bigint"))
+    return _updated(trees.where(touched), trees.where(~touched), scripts, tokenizer, segment_chars)
 
 
 def count_under_edits(documents: DataFrame, edits: DataFrame, tokenizer: tiktoken.Encoding) -> DataFrame:
@@ -100,13 +96,39 @@ def count_under_edits(documents: DataFrame, edits: DataFrame, tokenizer: tiktoke
 
     Odd documents and edits are treated as by :func:`build_token_trees` and :func:`apply_edits`.
     """
-    return apply_edits(build_token_trees(documents, tokenizer), edits, tokenizer).select(
+    documents, scripts = as_documents(documents), _scripts(edits)
+    touched = may_meet(scripts, "doc_id")
+    sides = (build_token_trees(documents.where(side), tokenizer) for side in (touched, ~touched))
+    return _updated(*sides, scripts, tokenizer, SEGMENT_CHARS).select(
         "doc_id",
         *named(n_tokens="n_tokens_before", n_edits="n_edits", n_tokens_edited="n_tokens"),
         *named(n_chars_edited="bigint(length(text))", n_chars_reencoded="n_chars_encoded"),
     )
 
 
+def _scripts(edits: DataFrame) -> DataFrame:
+    """Each ``doc_id``'s edits in the order in which they apply."""
+    edit = """struct(bigint(edit_no) AS edit_no, bigint(start) AS start, coalesce(bigint(length), 0) AS length,
+        coalesce(string(replacement), '') AS replacement)"""
+    return materialize(
+        edits.where("start IS NOT NULL AND doc_id IS NOT NULL")
+        .groupBy(*named(doc_id="bigint(doc_id)"))
+        .agg(*named(script=f"sort_array(collect_list({edit}))"))
+    )
+
+
+def _updated(
+    touched: DataFrame, untouched: DataFrame, scripts: DataFrame, tokenizer: tiktoken.Encoding, segment_chars: int
+) -> DataFrame:
+    """All trees after their ``scripts``, which only ``touched`` ones may have."""
+    scripted = lookup(touched.select("doc_id", "text", "char_sums", "token_sums"), scripts, "doc_id", how="left")
+    update = partial(_edit_block, tokenizer=tokenizer, segment_chars=segment_chars)
+    columns = f"{_TREES}, n_tokens_before bigint, n_edits bigint, n_chars_encoded bigint"
+    as_before = named(n_tokens_before="n_tokens", n_edits="0L", n_chars_encoded="0L")
+    passed_by = untouched.select("doc_id", "text", "n_tokens", "char_sums", "token_sums", *as_before)
+    return map_blocks(scripted, "text", update, columns).unionByName(passed_by)
+
+
 class TokenTree:
     """One text's segment tree. Node 1 is the root, node i has children 2i and 2i + 1, and leaves come last."""
 
