@@ -51,6 +51,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "base_failed",
         "kept",
         "distance",
+        "judged_by",
     )
 
 

@@ -62,7 +62,7 @@ def period_schedule(
 
 
 def _turns(spark: SparkSession, shares: Sequence[int]) -> DataFrame:
-    """Every turn's ``release`` and ``deadline``, and its ``urgency``: a number of its own, least for the most urgent."""
+    """Every turn's ``release``, ``deadline`` and ``urgency``: a number of its own, least for the most urgent."""
     period = sum(shares)
     return (
         small_table(spark, enumerate(shares), "lane int, share bigint")

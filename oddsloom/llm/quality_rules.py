@@ -6,27 +6,32 @@ Everything here is Spark SQL: no Python runs on the executors.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from oddsloom.functions.distributions import chi_squared_quantile
 from oddsloom.functions.expressions import double, named
 from oddsloom.llm.corpus import ROW_KEY, as_documents
 from oddsloom.llm.robust_estimates import RobustEstimator
 from oddsloom.operators.joins import lookup
+from oddsloom.operators.running import EARLIER_ROWS, over
 from oddsloom.sources.scratch import materialize
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_non_letters")
 
-# The transformed statistics, each with the spread that counts as harmless however uniform a group is.
-# Square roots even out the variance of small shares. Repeats count by their odds, which are close to a small
-# share but have no ceiling, so that a text made mostly of repeats is far out on that count alone.
+# The transformed statistics, each with the spread that counts as harmless where most of a group has one value.
+# Square roots even out the variance of small shares. Digits and signs come in bursts, as in a date or an address,
+# and a logarithm draws in that long tail. Repeats count by their odds, which are close to a small share but have
+# no ceiling, so that a text made mostly of repeats is far out on that count alone.
 STATISTICS = {
     "word_length": ("ln(word_chars / n_words)", 0.06),
     "symbols": ("sqrt(n_symbols / word_chars)", 0.04),
     "capitals": ("sqrt(n_capitals / word_chars)", 0.04),
-    "non_letters": ("sqrt(n_non_letters / word_chars)", 0.08),
+    "non_letters": ("ln(n_non_letters / word_chars + 0.005D)", 0.7),
     "duplicate_lines": ("sqrt(n_dup_lines / (n_lines - n_dup_lines))", 0.2),
     "repeated_words": ("sqrt(n_repeat_words / greatest(n_words - n_repeat_words, 1))", 0.2),
 }
+# Averages over all of a text's words, which stray further by chance the fewer those are.
+AVERAGES = ("word_length", "capitals", "non_letters")
 
 _WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 _LOW_HALF = (1 << 32) - 1
@@ -40,20 +45,24 @@ def judge_quality(
     max_repeat_percent: int = 50,
     confidence: float = 0.9999,
     min_group: int = 50,
+    steady_words: int = 500,
 ) -> DataFrame:
     """Give each document its ``COUNTS``, ``base_failed``, its ``distance`` from its peers, and ``kept``.
 
     The base rules fail a text with under ``min_words`` words, or with more than ``max_repeat_percent`` of
     them in three-word windows that it repeats. The others are described by ``STATISTICS``, whose robust
     centre and scatter are estimated from all of them, per language and source. A document is kept unless
-    its Mahalanobis distance lies beyond the ``confidence`` quantile for normal data.
+    its Mahalanobis distance lies beyond the ``confidence`` quantile for normal data. A text of n words, fewer
+    than ``steady_words``, may stray sqrt(steady_words / n) times as far in its ``AVERAGES``.
 
-    Equal statistics count once in an estimate, so no crowd of copies becomes the norm. A group with under
-    ``min_group`` different ones is judged by its whole language, and failing that by the whole corpus.
+    Equal statistics count once in an estimate, so no crowd of copies becomes the norm. A group with n different
+    ones, fewer than ``min_group``, has only the share (n / min_group)^2 in its norm. The rest comes from its
+    language in the same way, and then from the whole corpus. ``judged_by`` names the peers with the largest
+    share, as a JSON list of language and source, of the language alone, or of nothing.
 
     Every input row, repeated or with a null id too, gives one row with its ``doc_id`` and ``row_key``. A
     null language or source is a group like any other. A null or empty text counts 0 throughout and fails
-    the base rules, and such a failure has no distance. Texts are read whole; other columns are ignored.
+    the base rules, and such a failure has no distance or peers. Texts are read whole; other columns are ignored.
     """
     base_failed = f"n_words < {max(min_words, 1)} OR 100 * n_repeat_words > {max_repeat_percent} * n_words"
     texts = as_documents(documents).selectExpr("doc_id", ROW_KEY, "lang", "source", "text")
@@ -65,26 +74,39 @@ def judge_quality(
     points = materialize(
         measured.where("NOT base_failed").selectExpr("explode(circles) AS group", *STATISTICS).distinct()
     )
-    judges = materialize(_judging_groups(measured, points, min_group))
+    judges = materialize(_judging_shares(measured, points, min_group))
     estimator = RobustEstimator({name: spread for name, (_, spread) in STATISTICS.items()})
     estimates = estimator.fit(lookup(points, judges.select("group").distinct(), "group", how="left_semi"))
-
+    foremost = judges.groupBy("own").agg(*named(peers="max_by(group, struct(share, -width))"))
+    norms = materialize(estimator.blend(lookup(judges, estimates, "group"), "own").join(foremost, "own"))
+
+    steadiness = f"sqrt(least(1D, n_words / {max(steady_words, 1)}))"
+    steadied = {
+        name: F.expr(f"centre[{i}] + ({name} - centre[{i}]) * {steadiness}")
+        for i, name in enumerate(STATISTICS)
+        if name in AVERAGES
+    }
     limit = chi_squared_quantile(confidence, len(STATISTICS)) ** 0.5
+    distance = named(distance=f"sqrt({estimator.squared_distance})")
     return (
-        lookup(measured, materialize(lookup(judges, estimates, "group")), "own", how="left")
-        .select("doc_id", "row_key", *COUNTS, "base_failed", *named(distance=f"sqrt({estimator.squared_distance})"))
+        lookup(measured, norms, "own", how="left")
+        .withColumns(steadied)
+        .select("doc_id", "row_key", *COUNTS, "base_failed", "peers", *distance)
         .select("*", *named(kept=f"NOT base_failed AND distance <= {double(limit)}"))
+        .selectExpr("* EXCEPT (peers)", "IF(base_failed, NULL, peers) AS judged_by")
     )
 
 
-def _judging_groups(measured: DataFrame, points: DataFrame, min_group: int) -> DataFrame:
-    """For each language and source, the closest circle of peers that is large enough."""
+def _judging_shares(measured: DataFrame, points: DataFrame, min_group: int) -> DataFrame:
+    """For each language and source, the ``share`` that each circle of peers has in its norm. They add up to 1."""
     circles = measured.select("own", "circles").distinct().selectExpr("own", "posexplode(circles) AS (width, group)")
+    trust = f"IF(width = {len(_CIRCLES) - 1}, 1D, pow(least(1D, count / {max(min_group, 1)}), 2))"
     return (
         lookup(circles, points.groupBy("group").count(), "group")
-        .where(f"count >= {min_group} OR width = {len(_CIRCLES) - 1}")
-        .groupBy("own")
-        .agg(*named(group="min_by(group, width)"))
+        .select("*", *named(trust=trust))
+        .select("*", *named(closer=f"collect_list(trust) {over(['own'], ['width'], EARLIER_ROWS)}"))
+        .select("own", "group", "width", *named(share="aggregate(closer, trust, (rest, taken) -> rest * (1 - taken))"))
+        .where("share > 0")
     )
 
 

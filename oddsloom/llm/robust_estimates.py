@@ -5,9 +5,10 @@ See Rousseeuw and Van Driessen, "A fast algorithm for the minimum covariance det
 estimates again, which can only lower the determinant. Steps run from two fixed starts until they gain
 nothing, the lower determinant wins, and one reweighting step brings back all points that fit it.
 
-A fixed spread is added to each variance, as in Boudt, Rousseeuw, Vanduffel and Verdonck, "The minimum
-regularized covariance determinant estimator" (2020). Without it, a statistic that is zero for most of a
-group would make the matrix singular, and every other value infinitely far.
+Each variance is raised by a little, as in Boudt, Rousseeuw, Vanduffel and Verdonck, "The minimum
+regularized covariance determinant estimator" (2020): by the part of itself that bounds the condition number
+of the correlations, which so stay in force. Only a column with tied values, such as a count that is mostly
+zero, also gets a given spread. Its nearest half has no scatter, so every other value would be infinitely far.
 
 Each step is one join and one partial aggregate over all points. Estimates stay in tables throughout.
 """
@@ -20,25 +21,34 @@ from itertools import combinations_with_replacement, product
 from pyspark.sql import DataFrame
 
 from oddsloom.functions.distributions import chi_squared_quantile, chi_squared_tail
-from oddsloom.functions.expressions import double, named
+from oddsloom.functions.expressions import double, doubles, named
 from oddsloom.operators.joins import lookup
 from oddsloom.operators.running import EARLIER_ROWS, over
 from oddsloom.sources.scratch import materialize, working_tables
 
-# A step that lowers the log determinant by less has converged. The added spreads bound it from below.
+# A step that lowers the log determinant by less has converged. The added variances bound it from below.
 _TOLERANCE = 0.02
 # Points are summed in shells of distance, this many per doubling, so that no group is ever sorted.
 _SHELLS_PER_DOUBLING = 16
 _REWEIGHTED_SHARE = 0.975
+# About the largest condition number that the correlation matrix of an estimate can have.
+_MAX_CONDITION = 50
+# Ties are measured as the share of this many steps between quantiles that do not rise.
+_QUANTILE_STEPS = 20
+# The least part of a given spread that is added, which keeps rounding errors from deciding.
+_LEAST_PART = 0.01
 _FIT = ("group", "start")
 
 
 class RobustEstimator:
-    """Estimates the centre and scatter of the columns in ``spreads``, which gives each one's added spread."""
+    """Estimates the centre and scatter of the columns in ``spreads``.
+
+    A column's spread stands in for the scatter that ties hide. It counts in full where half of a group is tied.
+    """
 
     def __init__(self, spreads: Mapping[str, float]) -> None:
         if min(spreads.values()) <= 0:
-            raise ValueError("every added spread must be positive")
+            raise ValueError("every spread must be positive")
         self._columns, self._spreads = list(spreads), list(spreads.values())
         self._size = len(spreads)
         self._pairs = list(combinations_with_replacement(range(self._size), 2))
@@ -59,41 +69,63 @@ class RobustEstimator:
         return f"abs({' + '.join(terms)})"
 
     def fit(self, points: DataFrame) -> DataFrame:
-        """Per non-null ``group`` of ``points``, its ``centre`` and its ``precision`` matrix, row by row."""
+        """Per non-null ``group`` of ``points``, its ``centre``, and its ``covariance`` and ``precision`` row by row."""
         with working_tables(points.sparkSession) as store:
             points = store(points)
-            fits = store(self._starts(points))
+            margins = store(self._margins(points))
+            fits = store(self._starts(points, margins))
             while not fits.where("moving").isEmpty():
-                moved = self._concentrated(points, fits.where("moving"))
+                moved = self._concentrated(points, fits.where("moving"), margins)
                 fits = store(fits.where("NOT moving").unionByName(moved).hint("rebalance", "group"))
             best = fits.groupBy("group").agg(*named(fit="min(struct(log_det, start, centre, precision))"))
             radius = chi_squared_quantile(_REWEIGHTED_SHARE, self._size)
             fitting = lookup(points, best.select("group", "fit.*"), "group").where(
                 f"{self.squared_distance} <= {double(radius)}"
             )
-            reweighted = self._estimated(self._summed(fitting, "group"), _REWEIGHTED_SHARE)
-            return materialize(reweighted.select("group", "centre", "precision"))
+            reweighted = self._estimated(self._summed(fitting, "group"), _REWEIGHTED_SHARE, margins)
+            return materialize(reweighted.select("group", "centre", "covariance", "precision"))
+
+    def blend(self, parts: DataFrame, key: str) -> DataFrame:
+        """Per ``key``, the ``centre`` and ``precision`` of a mixture of fitted ``parts``, each with its ``share``."""
+        moments = {
+            "mass": "1D",
+            **{f"sum_{i}": f"centre[{i}]" for i in range(self._size)},
+            **{f"sum_{i}_{j}": f"covariance[{i * self._size + j}] + centre[{i}] * centre[{j}]" for i, j in self._pairs},
+        }
+        sums = parts.groupBy(key).agg(*named({name: f"sum(share * ({sql}))" for name, sql in moments.items()}))
+        unraised = sums.select("*", *named(added=f"array_repeat(0D, {self._size})"))
+        return self._solved(unraised).select(key, "centre", "precision")
+
+    def _margins(self, points: DataFrame) -> DataFrame:
+        """Each column's ``medians``, its ``variances`` by the quartiles, and the variance ``added`` for its ties."""
+        steps = _QUANTILE_STEPS
+        levels = doubles(step / steps for step in range(steps + 1))
+        quantiles = ", ".join(f"approx_percentile({name}, {levels})" for name in self._columns)
+        variances = f"transform(q, x -> pow((x[{3 * steps // 4}] - x[{steps // 4}]) / 1.349, 2))"
+        tied = f"({steps + 1} - size(array_distinct(x))) / {steps}"
+        stand_in = f"{doubles(self._spreads)}[i] * least(1D, greatest(2 * {tied}, {double(_LEAST_PART)}))"
+        return (
+            points.groupBy("group")
+            .agg(*named(q=f"array({quantiles})"))
+            .select("*", *named(medians=f"transform(q, x -> x[{steps // 2}])", variances=variances))
+            .select("*", *named(added=f"transform(q, (x, i) -> pow({stand_in}, 2))"))
+            .drop("q")
+        )
 
-    def _starts(self, points: DataFrame) -> DataFrame:
+    def _starts(self, points: DataFrame, margins: DataFrame) -> DataFrame:
         """The plain mean and covariance, and the medians with variances from the quartiles."""
-        plain = self._estimated(self._summed(points, "group"), 1.0)
-        quartiles = ", ".join(f"approx_percentile({name}, array(0.25, 0.5, 0.75))" for name in self._columns)
+        plain = self._estimated(self._summed(points, "group"), 1.0, margins)
         diagonal = (
-            f"1 / (pow((q[{i}][2] - q[{i}][0]) / 1.349, 2) + {double(self._spreads[i] ** 2)})" if i == j else "0D"
-            for i, j in product(range(self._size), repeat=2)
-        )
-        robust = (
-            points.groupBy("group")
-            .agg(*named(q=f"array({quartiles})"))
-            .select("group", *named(centre="transform(q, x -> x[1])", precision=f"array({', '.join(diagonal)})"))
+            f"1 / (variances[{i}] + added[{i}])" if i == j else "0D" for i, j in product(range(self._size), repeat=2)
         )
+        robust = margins.select("group", *named(centre="medians", precision=f"array({', '.join(diagonal)})"))
         first, second = (
             fits.select("group", "centre", "precision", *named(start=str(no), log_det="double('inf')", moving="true"))
             for no, fits in enumerate((plain, robust))
         )
         return first.unionByName(second)
 
-    def _concentrated(self, points: DataFrame, fits: DataFrame) -> DataFrame:
+    def _concentrated(self, points: DataFrame, fits: DataFrame, margins: DataFrame) -> DataFrame:
         """One concentration step. The shell in which the nearer half ends counts in part."""
         shell = f"floor({_SHELLS_PER_DOUBLING} * log2({self.squared_distance} + 1e-9))"
         placed = lookup(points, fits, "group").select(*_FIT, *self._columns, *named(before="log_det", shell=shell))
@@ -105,31 +137,33 @@ class RobustEstimator:
             .groupBy(*_FIT, "before")
             .agg(*named({name: f"sum(part * {name})" for name in self._moments}))
         )
-        return self._estimated(halves, 0.5).select(
+        return self._estimated(halves, 0.5, margins).select(
             *_FIT, "centre", "precision", "log_det", *named(moving=f"log_det < before - {_TOLERANCE}")
         )
 
     def _summed(self, points: DataFrame, *keys: str) -> DataFrame:
         return points.groupBy(*keys).agg(*named({name: f"sum({sql})" for name, sql in self._moments.items()}))
 
-    def _estimated(self, sums: DataFrame, share: float) -> DataFrame:
-        """Add ``centre``, ``precision`` and ``log_det`` to sums over the nearest ``share`` of the points.
-
-        The covariance is scaled up by what that trimming takes from normal data, and inverted by
-        Gauss-Jordan elimination.
-        """
+    def _estimated(self, sums: DataFrame, share: float, margins: DataFrame) -> DataFrame:
+        """Estimates from sums over the nearest ``share`` of the points, scaled up as normal data would need."""
         size = self._size
         factor = share / (1 - chi_squared_tail(chi_squared_quantile(share, size), size + 2)) if share < 1 else 1
+        ridge = size / (_MAX_CONDITION - 1)
+        return self._solved(lookup(sums, margins.select("group", "added"), "group"), factor, ridge)
+
+    def _solved(self, sums: DataFrame, factor: float = 1.0, ridge: float = 0.0) -> DataFrame:
+        """Add ``centre`` and ``covariance``, and by Gauss-Jordan elimination ``precision`` and ``log_det``."""
+        size = self._size
         means = [f"sum_{i} / mass" for i in range(size)]
         covariances = (
             f"{double(factor)} * (sum_{min(i, j)}_{max(i, j)} / mass - {means[i]} * {means[j]})"
-            + (f" + {double(self._spreads[i] ** 2)}" if i == j else "")
+            + (f" * {double(1 + ridge)} + added[{i}]" if i == j else "")
             for i, j in product(range(size), repeat=2)
         )
         pivot = f"m.precision[k * {size + 1}]"
         inverse = f"""aggregate(
             sequence(0, {size - 1}),
-            struct(array({", ".join(covariances)}) AS precision, 0D AS log_det),
+            struct(covariance AS precision, 0D AS log_det),
             (m, k) -> struct(
                 transform(m.precision, (cell, n) -> CASE
                     WHEN n = k * {size + 1} THEN 1 / cell
@@ -138,4 +172,5 @@ class RobustEstimator:
                     ELSE cell - m.precision[n - n % {size} + k] * m.precision[k * {size} + n % {size}] / {pivot}
                 END) AS precision,
                 m.log_det + ln({pivot}) AS log_det))"""
-        return sums.selectExpr("*", f"array({', '.join(means)}) AS centre", f"inline(array({inverse}))")
+        moments = named(centre=f"array({', '.join(means)})", covariance=f"array({', '.join(covariances)})")
+        return sums.select("*", *moments).selectExpr("*", f"inline(array({inverse}))")

@@ -9,7 +9,7 @@ from oddsloom.llm import jobs
 from oddsloom.llm.quality_rules import COUNTS, judge_quality
 from oddsloom.llm.robust_estimates import RobustEstimator
 from oddsloom.sources.tables import small_table
-from tests.llm import plain
+from tests.llm import plain, plain_estimates
 from tests.support import assert_rows, tuples
 
 
@@ -79,6 +79,49 @@ def test_an_extreme_share_of_repeats_is_rejected_by_itself(spark):
     assert_rows(verdicts.select("doc_id", "base_failed", "kept"), expected)
 
 
+def _punctuated(random: Random, capitalised: float, stopped: float) -> str:
+    """600 made-up words, of which the given shares begin with a capital and end with a full stop."""
+    words = plain.prose(random, 600).lower().replace(",", "").replace(".", "").split()
+    words = [word.capitalize() if no < capitalised * len(words) else word for no, word in enumerate(words)]
+    return " ".join(word + "." * (no < stopped * len(words)) for no, word in enumerate(words))
+
+
+def test_a_text_that_is_usual_in_each_statistic_but_breaks_their_correlation_is_rejected(spark):
+    random = Random(5)
+    shares = [random.gauss(0.5, 0.1) ** 2 for _ in range(300)]
+    # In one source capitals and full stops go together. In the other they are just as common, but unrelated.
+    linked = [_punctuated(random, share, share) for share in shares]
+    unlinked = [_punctuated(random, *pair) for pair in zip(shares, reversed(shares), strict=True)]
+    odd = _punctuated(random, 0.7**2, 0.3**2)
+    usual, own = np.array([plain_estimates.statistics(text) for text in linked]), plain_estimates.statistics(odd)
+    assert (usual.min(axis=0) <= own).all() and (own <= usual.max(axis=0)).all()
+
+    rows = [(0, text, "en", "linked") for text in linked] + [(0, text, "en", "unlinked") for text in unlinked]
+    verdicts = judge_quality(plain.documents(spark, [*rows, (1, odd, "en", "linked"), (2, odd, "en", "unlinked")]))
+    assert_rows(verdicts.where("NOT kept").select("doc_id", "judged_by"), [(1, '["en","linked"]')])
+
+
+def test_distances_equal_a_plain_estimate_and_small_groups_lean_on_wider_ones(spark):
+    random = Random(6)
+    sizes = {("en", "web"): 400, ("en", "blog"): 40, ("en", "memo"): 10, ("fi", "web"): 20}
+    groups = [group for group, size in sizes.items() for _ in range(size)]
+    texts = [plain.prose(random, random.randint(200, 700), 50_000 if lang == "en" else 90_000) for lang, _ in groups]
+    points = np.array([plain_estimates.statistics(text) for text in texts])
+    rows = [(no, text, *group) for no, (text, group) in enumerate(zip(texts, groups, strict=True))]
+    verdicts = judge_quality(plain.documents(spark, rows)).orderBy("doc_id").collect()
+
+    peers = dict(zip(sizes, ['["en","web"]', '["en","blog"]', '["en"]', "[]"], strict=True))
+    assert [verdict.judged_by for verdict in verdicts] == [peers[group] for group in groups]
+    circles = {own: [points[[group[:n] == own[:n] for group in groups]] for n in (2, 1, 0)] for own in sizes}
+    for in_shells, tolerance in ((True, 1e-6), (False, 0.1)):
+        norms = {own: plain_estimates.blended(circles[own], in_shells) for own in sizes}
+        expected = [
+            plain_estimates.distance(point, verdict.n_words, *norms[group])
+            for verdict, point, group in zip(verdicts, points, groups, strict=True)
+        ]
+        assert [verdict.distance for verdict in verdicts] == pytest.approx(expected, abs=tolerance)
+
+
 def test_empty_table(no_documents):
     assert judge_quality(no_documents).isEmpty()
 
@@ -86,7 +129,7 @@ def test_empty_table(no_documents):
 def test_job_counts_exactly_and_agrees_with_the_labels(spark, sample_dir):
     verdicts = jobs.quality_verdicts(spark, sample_dir).toArrow()
     rows = plain.stored_rows(sample_dir, "documents", "doc_id", "text")
-    assert_rows(verdicts.drop_columns(["kept", "distance"]), _base_rows(rows))
+    assert_rows(verdicts.drop_columns(["kept", "distance", "judged_by"]), _base_rows(rows))
     quality = dict(plain.stored_rows(sample_dir, "labels", "doc_id", "quality"))
     judged = tuples(verdicts.select(["doc_id", "base_failed", "kept"]))
     for label, least in ((1, 0.99), (0, 0.9)):
