@@ -85,21 +85,21 @@ def apply_edits(
     characters that went through the tokenizer. Only edited documents and a few others are shuffled. The rest
     pass by in a second scan of ``trees``, which should therefore be a stored table.
     """
-    scripts = _scripts(edits)
+    scripts = materialize(_scripts(edits))
     touched = may_meet(scripts, "doc_id")
     trees = trees.withColumn("doc_id", trees["doc_id"].cast("bigint"))
-    return _updated(trees.where(touched), trees.where(~touched), scripts, tokenizer, segment_chars)
+    as_before = named(n_tokens_before="n_tokens", n_edits="0L", n_chars_encoded="0L")
+    passed_by = trees.where(~touched).select("doc_id", "text", "n_tokens", "char_sums", "token_sums", *as_before)
+    return _updated(trees.where(touched), scripts, tokenizer, segment_chars).unionByName(passed_by)
 
 
 def count_under_edits(documents: DataFrame, edits: DataFrame, tokenizer: tiktoken.Encoding) -> DataFrame:
     """Each document's tokens before and after its ``edits``, and how much of it had to be encoded again.
 
-    Odd documents and edits are treated as by :func:`build_token_trees` and :func:`apply_edits`.
+    Odd documents and edits are treated as by :func:`build_token_trees` and :func:`apply_edits`. This takes one
+    pass and joins every document. Where few are edited, store the trees and use those two instead.
     """
-    documents, scripts = as_documents(documents), _scripts(edits)
-    touched = may_meet(scripts, "doc_id")
-    sides = (build_token_trees(documents.where(side), tokenizer) for side in (touched, ~touched))
-    return _updated(*sides, scripts, tokenizer, SEGMENT_CHARS).select(
+    return _updated(build_token_trees(documents, tokenizer), _scripts(edits), tokenizer, SEGMENT_CHARS).select(
         "doc_id",
         *named(n_tokens="n_tokens_before", n_edits="n_edits", n_tokens_edited="n_tokens"),
         *named(n_chars_edited="bigint(length(text))", n_chars_reencoded="n_chars_encoded"),
@@ -110,23 +110,18 @@ def _scripts(edits: DataFrame) -> DataFrame:
     """Each ``doc_id``'s edits in the order in which they apply."""
     edit = """struct(bigint(edit_no) AS edit_no, bigint(start) AS start, coalesce(bigint(length), 0) AS length,
         coalesce(string(replacement), '') AS replacement)"""
-    return materialize(
-        edits.where("start IS NOT NULL AND doc_id IS NOT NULL")
+    return (
+        edits.where("start IS NOT NULL")
         .groupBy(*named(doc_id="bigint(doc_id)"))
         .agg(*named(script=f"sort_array(collect_list({edit}))"))
     )
 
 
-def _updated(
-    touched: DataFrame, untouched: DataFrame, scripts: DataFrame, tokenizer: tiktoken.Encoding, segment_chars: int
-) -> DataFrame:
-    """All trees after their ``scripts``, which only ``touched`` ones may have."""
-    scripted = lookup(touched.select("doc_id", "text", "char_sums", "token_sums"), scripts, "doc_id", how="left")
+def _updated(trees: DataFrame, scripts: DataFrame, tokenizer: tiktoken.Encoding, segment_chars: int) -> DataFrame:
+    scripted = lookup(trees.select("doc_id", "text", "char_sums", "token_sums"), scripts, "doc_id", how="left")
     update = partial(_edit_block, tokenizer=tokenizer, segment_chars=segment_chars)
     columns = f"{_TREES}, n_tokens_before bigint, n_edits bigint, n_chars_encoded bigint"
-    as_before = named(n_tokens_before="n_tokens", n_edits="0L", n_chars_encoded="0L")
-    passed_by = untouched.select("doc_id", "text", "n_tokens", "char_sums", "token_sums", *as_before)
-    return map_blocks(scripted, "text", update, columns).unionByName(passed_by)
+    return map_blocks(scripted, "text", update, columns)
 
 
 class TokenTree:
