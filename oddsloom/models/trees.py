@@ -86,7 +86,10 @@ def _training_users(users: DataFrame, target: str, predictors: Sequence[str]) ->
 def _fit_forest(learner: JavaEstimator, users: DataFrame, predictors: Sequence[str]) -> JavaModel | None:
     # Every row feeds all trees in each pass, so few rows already keep a task busy.
     rows, count = repeatable_layout(users, "userId", rows_for_one_task=300)
-    return learner.fit(_with_features(rows, predictors)) if count else None
+    if not count:
+        return None
+    # A copy drops the training summary, whose session cannot be sent to tasks once it has observed metrics.
+    return learner.fit(_with_features(rows, predictors)).copy()
 
 
 def train_forest_regressor(
