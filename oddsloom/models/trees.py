@@ -13,11 +13,14 @@ from pyspark.ml.wrapper import JavaEstimator, JavaModel
 from pyspark.sql import DataFrame
 
 from oddsloom.functions.expressions import double, named
+from oddsloom.models.deep_forest import CROWN_DEPTH, DeepForest, deepen
 from oddsloom.models.layout import repeatable_layout
 
 FOREST_TREES = 100
 # With some thousand users, held-out error is least at depths 5 to 7. ``forest_depth_selection`` measures it.
 FOREST_DEPTH = 7
+# Deeper forests have too many nodes for MLlib alone, and become a ``DeepForest``.
+MAX_MLLIB_DEPTH = 8
 BOOSTED_TREES = 100
 BOOSTED_DEPTH = 6
 LEARNING_RATE = 0.3
@@ -31,26 +34,32 @@ class TreeModel:
 
     target: str
     predictors: Sequence[str]
-    ensemble: JavaModel | None
+    ensemble: JavaModel | DeepForest | None
 
     def predict(self, users: DataFrame) -> DataFrame:
         """Each user's ``split``, their ``actual`` target and the ``prediction``."""
         if self.ensemble is None:
             scored = users.select("*", *named(prediction=double(None)))
+        elif isinstance(self.ensemble, DeepForest):
+            scored = self.ensemble.with_mean(_with_features(users, self.predictors), "prediction")
         else:
             scored = self.ensemble.transform(_with_features(users, self.predictors))
         return scored.select("userId", "split", *named(actual=self.target), "prediction")
 
     def save(self, path: str) -> None:
-        """Overwrite ``path`` with the ensemble in MLlib's format, if there is one."""
-        if self.ensemble is not None:
+        """Overwrite ``path`` with the ensemble, if there is one. All but a deep forest are in MLlib's format."""
+        if isinstance(self.ensemble, DeepForest):
+            self.ensemble.save(path)
+        elif self.ensemble is not None:
             self.ensemble.write().overwrite().save(path)
 
     def importances(self) -> list[tuple[str, float]]:
         """The predictors with their share of the impurity that the splits remove, largest first."""
         if self.ensemble is None:
             return []
-        shares = zip(self.predictors, self.ensemble.featureImportances.toArray().tolist(), strict=True)
+        is_deep = isinstance(self.ensemble, DeepForest)
+        removed = self.ensemble.importances() if is_deep else self.ensemble.featureImportances.toArray()
+        shares = zip(self.predictors, removed.tolist(), strict=True)
         return sorted(shares, key=lambda share: (-share[1], share[0]))
 
 
@@ -61,6 +70,8 @@ class TreeClassifier(TreeModel):
         """As for a regressor, and with the ``probability`` of class 1."""
         if self.ensemble is None:
             scored = users.select("*", *named(probability=double(None)))
+        elif isinstance(self.ensemble, DeepForest):
+            scored = self.ensemble.with_mean(_with_features(users, self.predictors), "probability")
         else:
             scored = self.ensemble.transform(_with_features(users, self.predictors))
             scored = scored.withColumn("probability", vector_to_array("probability")[1])
@@ -83,13 +94,16 @@ def _training_users(users: DataFrame, target: str, predictors: Sequence[str]) ->
     )
 
 
-def _fit_forest(learner: JavaEstimator, users: DataFrame, predictors: Sequence[str]) -> JavaModel | None:
+def _fit_forest(learner: JavaEstimator, users: DataFrame, predictors: Sequence[str]) -> JavaModel | DeepForest | None:
     # Every row feeds all trees in each pass, so few rows already keep a task busy.
     rows, count = repeatable_layout(users, "userId", rows_for_one_task=300)
     if not count:
         return None
+    rows, depth = _with_features(rows, predictors), learner.getMaxDepth()
+    is_deep = depth > MAX_MLLIB_DEPTH
     # A copy drops the training summary, whose session cannot be sent to tasks once it has observed metrics.
-    return learner.fit(_with_features(rows, predictors)).copy()
+    forest = learner.fit(rows, {learner.maxDepth: CROWN_DEPTH} if is_deep else None).copy()
+    return deepen(forest, rows, depth) if is_deep else forest
 
 
 def train_forest_regressor(
