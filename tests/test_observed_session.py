@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from oddsloom.models import evaluation, trees
+from oddsloom.models import evaluation, selection, trees
 
 
 @pytest.fixture(scope="module")
@@ -20,3 +22,8 @@ def users(spark):
 def test_a_confusion_matrix_counts_every_held_out_user(users):
     scored = trees.train_forest_classifier(users, "y", ["x"]).predict(users).where("split = 'test'")
     assert sorted(row[2] for row in evaluation.confusion_matrix(scored).collect()) == [0, 0, 10, 10]
+
+
+def test_shallow_and_deep_classifiers_can_be_compared(users):
+    forests = {"forest": partial(trees.train_forest_classifier, target="y", predictors=["x"])}
+    assert selection.compare_depths(users, forests, [3, 30]).where("prediction = actual").count() == 200
