@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import partial
 
 import pytest
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
@@ -27,3 +28,10 @@ def test_a_confusion_matrix_counts_every_held_out_user(users):
 def test_shallow_and_deep_classifiers_can_be_compared(users):
     forests = {"forest": partial(trees.train_forest_classifier, target="y", predictors=["x"])}
     assert selection.compare_depths(users, forests, [3, 30]).where("prediction = actual").count() == 200
+
+
+def test_a_classifier_is_saved_and_still_scores(users, tmp_path):
+    model = trees.train_forest_classifier(users, "y", ["x"])
+    model.save(str(tmp_path / "model"))
+    assert model.predict(users).where("prediction = actual").count() == 100
+    assert RandomForestClassificationModel.load(str(tmp_path / "model")).getNumTrees == trees.FOREST_TREES
