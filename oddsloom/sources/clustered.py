@@ -1,9 +1,9 @@
 """Parquet files laid out so that a scan for some keys skips the others, however scattered those keys are.
 
 Rows are gathered and sorted by a fine hash *bucket* of their key, and written in small row groups. A scan is
-given the buckets of the keys that it wants, a list that can never be longer than ``NUM_BUCKETS``. Parquet
-compares that list with the dictionary of each row group, and reads only those that hold one. So the share that is
-read grows smoothly with the number of keys, and tens of thousands of them read most of a table.
+given the buckets of the keys that it wants, as a list. Parquet compares that list with the dictionary of each
+row group, and reads only those that hold one. So the share that is read grows smoothly with the number of keys,
+and thousands of them read a table whole.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from oddsloom.schemas import INT, schema_of
 NUM_BUCKETS = 1 << 16
 BUCKET = schema_of(_bucket=INT)
 ROW_GROUP_ROWS = 8192
+# A longer list skips few row groups, and preparing it for each file costs more than reading the file.
+MAX_LISTED_BUCKETS = 4096
 
 
 def _bucket_of(key: str) -> str:
@@ -47,4 +49,5 @@ def in_buckets_of(keys: DataFrame, key: str, *others: str) -> str:
     if not buckets or any(low is None for low, _ in bounds):
         return "false"
     within = (f"{name} BETWEEN {low}L AND {high}L" for name, (low, high) in zip(others, bounds, strict=True))
-    return " AND ".join([f"_bucket IN ({', '.join(map(str, buckets))})", *within])
+    listed = f"_bucket IN ({', '.join(map(str, buckets))})" if len(buckets) <= MAX_LISTED_BUCKETS else "true"
+    return " AND ".join([listed, *within])
