@@ -5,6 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from oddsloom.functions.expressions import named
+
+# The 64-bit words of a Bloom filter, which is all that a sieve broadcasts however many keys there are.
+SIEVE_WORDS = 1 << 20
+
 
 def lookup(facts: DataFrame, dimension: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
     """Join ``facts`` to a ``dimension`` that has one row per value of ``keys``.
@@ -30,3 +35,17 @@ def with_market(
 ) -> DataFrame:
     """Add ``columns``, SQL over the market table, to events that name one in ``contractId``."""
     return lookup(events, contracts.selectExpr("id AS contractId", *columns), "contractId", how=how)
+
+
+def sifted(facts: DataFrame, wanted: DataFrame, *keys: str, how: str = "left_semi") -> DataFrame:
+    """All ``facts`` whose ``keys`` occur in ``wanted``, and a few others, without shuffling any of them.
+
+    Put before an exact join, this keeps most rows without a partner out of its shuffle. With ``left_anti`` it gives
+    the remaining facts, which surely have none. The keys must have the same types on both sides. Beyond some tens
+    of millions of them the Bloom filter fills up, and then only lets more rows through.
+    """
+    hashed = f"xxhash64({', '.join(keys)})"
+    word = f"shiftrightunsigned({hashed}, 18) % {SIEVE_WORDS}"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12))
+    words = wanted.groupBy(*named(_sieve_word=word)).agg(*named(_sieve_bits=f"bit_or({bits})"))
+    return facts.join(F.broadcast(words), F.expr(f"{word} = _sieve_word AND (({bits}) & ~_sieve_bits) = 0"), how)

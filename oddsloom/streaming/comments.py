@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from oddsloom.functions.expressions import named
 from oddsloom.functions.times import HOUR_MS, period_no
-from oddsloom.operators.joins import lookup
+from oddsloom.operators.joins import lookup, sifted
 from oddsloom.operators.running import with_trailing
 from oddsloom.schemas import DOUBLE, LONG, TEXT, schema_of
 from oddsloom.sources.batch_log import BatchLog
@@ -49,8 +49,7 @@ class CommentLinks(LiveTable):
         self.links = KeyedTable(spark, f"{folder}/links", _LINKS, ["id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        trades = batch.where("id IS NULL").groupBy(*_INSTANT)
-        self.trades.append(trades.agg(*named(bets="count(*)", amount="sum(amount)")), batch_id)
+        self.trades.append(batch.where("id IS NULL").select(*_INSTANT, *named(bets="1L", amount="amount")), batch_id)
         stored = self.links.read(before=batch_id).select("id", *_INSTANT)
         comments = (
             batch.where("id IS NOT NULL")
@@ -64,17 +63,22 @@ class CommentLinks(LiveTable):
     def _near(self, rows: DataFrame, others: DataFrame, direction: int) -> DataFrame:
         """The ``rows`` in the period of one of ``others``, or in the next (1) or previous (-1).
 
-        A filter on the overall range of times comes first, so that older files are skipped unread.
+        A filter on the overall range of times comes first, so that older files are skipped unread. Few bets are
+        near a comment, so their side is sifted before it is shuffled: ``others`` for 1, and ``rows`` for -1.
         """
         first, last = others.selectExpr("min(createdTime)", "max(createdTime)").first()
         if first is None:
             return rows.limit(0)
         period = period_no("createdTime", self.span_ms)
         adjacent = f"explode(array({period}, {period} + {direction}))"
-        periods = others.select(*_PLACE, *named(period=adjacent)).distinct()
+        periods = others.select(*_PLACE, *named(period=adjacent))
         in_range = rows.where(f"createdTime BETWEEN {first - self.span_ms} AND {last + self.span_ms}")
         placed = in_range.select("*", *named(period=period))
-        return lookup(placed, periods, *_PLACE, "period", how="left_semi").drop("period")
+        if direction > 0:
+            periods = sifted(periods, placed, *_PLACE, "period")
+        else:
+            placed = sifted(placed, periods, *_PLACE, "period")
+        return lookup(placed, periods.distinct(), *_PLACE, "period", how="left_semi").drop("period")
 
     def _link(self, comments: DataFrame) -> DataFrame:
         """Comments read running sums on a shared timeline, so none is paired with single bets."""

@@ -76,5 +76,5 @@ def _stage(feed: Feed, folder: str) -> DataFrame:
             raise ChangedInputError(f"the input lacks {lost} of the rows in {inbox}; replay it into a new folder")
         rows = rows.exceptAll(delivered)
     writer = rows.select("*", *named(delivery=feed.delivery)).write.partitionBy("delivery")
-    writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(f"{folder}/waiting")
+    writer.options(partitionOverwriteMode="static", compression="zstd").mode("overwrite").parquet(f"{folder}/waiting")
     return spark.readStream.schema(feed.rows.schema).parquet(inbox, recursiveFileLookup=True)

@@ -191,3 +191,17 @@ def rows_scanned(rows: DataFrame) -> int:
 def file_versions(folder: Path) -> dict[str, int]:
     """The data files below ``folder``, with the time at which each was written."""
     return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in folder.rglob("part-*")}
+
+
+@contextmanager
+def shuffled_bytes(spark: SparkSession):
+    """Gives a function that tells, after the ``with`` block, how much a local session shuffled inside it."""
+    context, written = spark.sparkContext._jsc.sc(), []
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    yield lambda: written[0]
+    written.append(so_far() - before)
