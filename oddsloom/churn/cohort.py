@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame
 
 from oddsloom.functions.expressions import named
 from oddsloom.functions.markets import IS_DATED_BET
-from oddsloom.functions.times import period_no, whole_days
-from oddsloom.operators.joins import with_market
+from oddsloom.functions.times import days, period_no, whole_days
+from oddsloom.operators.joins import lookup, sifted, with_market
 from oddsloom.operators.running import EARLIER_ROWS, over
 from oddsloom.sources.scratch import materialize
 from oddsloom.study import DEFAULT_STUDY, Study
 
+_SLOTS = 8
+
 
 def lifespans(bets: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Each bettor's first and last bet, the days since them, and whether they are in the cohort."""
@@ -42,7 +44,7 @@ def user_anchors(bets: DataFrame, contracts: DataFrame, study: Study = DEFAULT_S
     heavier than a daily visitor. The result is stored, because joining it back to all events can
     only avoid shuffling them if its size is known.
     """
-    flagged = with_market(bets.where(IS_DATED_BET), contracts, "true AS known", how="left")
+    flagged = _with_known(bets.where(IS_DATED_BET).select("userId", "contractId", "createdTime"), contracts)
     periods = flagged.groupBy(
         "userId", *named(period=period_no("createdTime", study.streak_gap_ms))
     ).agg(
@@ -70,3 +72,31 @@ def user_anchors(bets: DataFrame, contracts: DataFrame, study: Study = DEFAULT_S
     streak = f"CAST({whole_days('anchor - streak_start')} AS DOUBLE)"
     anchored = users.where(f"{in_cohort} AND anchor IS NOT NULL")
     return materialize(anchored.select("userId", "first_time", "anchor", *named(dailyStreak=streak)))
+
+
+def _with_known(bets: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Add whether each bet's market is ``known``. Only bets that may name an absent market are joined."""
+    absent = materialize(with_market(bets.select("contractId").dropna().distinct(), contracts, how="left_anti"))
+    doubtful = sifted(bets, absent, "contractId")
+    return (
+        lookup(doubtful, absent.select("*", *named(is_absent="true")), "contractId", how="left")
+        .unionByName(sifted(bets, absent, "contractId", how="left_anti"), allowMissingColumns=True)
+        .select(*bets.columns, *named(known="contractId IS NOT NULL AND is_absent IS NULL"))
+    )
+
+
+def near_windows(events: DataFrame, anchors: DataFrame, window_days: int) -> DataFrame:
+    """All ``events`` from the start of their user's window on, and some earlier ones, without shuffling any.
+
+    Time is cut into a few slots, and events are sifted by user and slot. Where the cuts lie decides only how
+    many needless events are left for the exact join.
+    """
+    start = f"anchor - {days(window_days)}"
+    low, high = anchors.selectExpr(f"approx_percentile({start}, array(0.01D, 0.99D))").first()[0] or (0, 0)
+
+    def slot(time: str) -> str:
+        return f"IF({time} < {low}L, -1L, (least({time}, {high}L) - {low}L) DIV {(high - low) // _SLOTS + 1}L)"
+
+    covered = anchors.select("userId", *named(_slot=f"explode(sequence({slot(start)}, {_SLOTS - 1}L))"))
+    placed = events.select("*", *named(_slot=slot("createdTime")))
+    return sifted(placed, covered, "userId", "_slot").drop("_slot")

@@ -11,7 +11,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 
-from oddsloom.churn.cohort import user_anchors
+from oddsloom.churn.cohort import near_windows, user_anchors
 from oddsloom.functions.expressions import named
 from oddsloom.functions.times import DAY_MS, count_lookback_dates, in_lookback, whole_days
 from oddsloom.operators.joins import lookup, with_market
@@ -73,13 +73,15 @@ def recent_events(history: History, study: Study = DEFAULT_STUDY) -> DataFrame:
 
     Bets on unknown markets are left out. ``age_ms`` is how old a bet's market was at the time.
     """
-    periods = _periods_to_read(user_anchors(history.bets, history.contracts, study), study)
+    cohort = user_anchors(history.bets, history.contracts, study)
+    periods = _periods_to_read(cohort, study)
 
     def anchored(events: DataFrame) -> DataFrame:
         parts = (lookup(events.where(period), anchors, "userId") for period, anchors in periods.items())
         return reduce(DataFrame.unionByName, parts).where(_in_window(max(study.windows)))
 
     bets = history.bets.selectExpr("userId", "createdTime", f"{_BET} AS kind", "contractId")
+    bets = near_windows(bets, cohort, max(study.windows))
     comments = history.comments.selectExpr("userId", "createdTime", f"{_COMMENT} AS kind", "likes")
     markets = history.contracts.selectExpr("creatorId AS userId", "createdTime", f"{_MARKET} AS kind")
     return (
