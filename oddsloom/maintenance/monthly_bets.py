@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from oddsloom import schemas
 from oddsloom.functions.expressions import named
 from oddsloom.functions.times import utc_date
-from oddsloom.maintenance.exports import first_deliveries, not_yet_stored, replace_partitions
+from oddsloom.maintenance.exports import first_deliveries, not_yet_stored
 from oddsloom.sources import files
 from oddsloom.sources.clustered import BUCKET, clustered, in_buckets_of
 from oddsloom.sources.scratch import materialize
@@ -76,10 +76,11 @@ class MonthlyBets:
         rows = conform(bets, schemas.BETS, StructType([*_OPTIONAL, _FOLDERS["delivery"]]))
         rows = rows.select("*", *named(bet_month=_BET_MONTH))
         if deliveries == [HISTORY]:
-            replace_partitions(rows, self.path, _FOLDERS.names)
+            # A task holds few months, so the history gives files of a good size without being shuffled.
+            writer = rows.write.partitionBy(*_FOLDERS.names).option("compression", "zstd")
         else:
             writer = clustered(rows, "id", folders=tuple(_FOLDERS.names))
-            writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
+        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
         for delivery in deliveries:
             files.touch(self.spark, f"{self.path}/_loaded/{delivery}")
 

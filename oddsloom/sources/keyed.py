@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from oddsloom.functions.expressions import named
-from oddsloom.operators.joins import lookup
+from oddsloom.operators.joins import lookup, sifted
 from oddsloom.schemas import FLAG, LONG, schema_of
 from oddsloom.sources import files
 from oddsloom.sources.clustered import BUCKET, clustered, in_buckets_of
@@ -29,6 +29,8 @@ _FOLDER_NAME = re.compile(r"(\d+)\.(full|changes|since(\d+))")
 _BOOKKEEPING = schema_of(_version=LONG, _deleted=FLAG)
 # An older folder is rewritten with the newer ones if it is at most this many times their size.
 _SIZE_RATIO = 2
+# From this size on, a read keeps the rows that nothing has replaced out of its shuffle.
+_SIFT_FROM_BYTES = 8 << 20
 
 
 class _Folder(NamedTuple):
@@ -172,9 +174,27 @@ class KeyedTable:
         rows = self._scan(folders, buckets)
         if len(folders) < 2:
             return rows if only is None else lookup(rows, only, *self.key, how="left_semi")
-        newest = self._scan(folders[1:], buckets).groupBy(*self.key).agg(*named(_newest="max(_version)"))
-        if only is None:
-            rows = lookup(rows, newest, *self.key, how="left")
+        later = self._scan(folders[1:], buckets)
+
+        def newest(changes: DataFrame) -> DataFrame:
+            return changes.groupBy(*self.key).agg(*named(_newest="max(_version)"))
+
+        if only is not None:
+            rows = lookup(rows, only.join(newest(later), list(self.key), "left"), *self.key)
+        elif files.size(self.spark, folders[0].path) < _SIFT_FROM_BYTES:
+            rows = lookup(rows, newest(later), *self.key, how="left")
         else:
-            rows = lookup(rows, only.join(newest, list(self.key), "left"), *self.key)
+            # A key is wanted once for each folder before its own, so that no row is let through by itself.
+            older, marks = self._scan(folders[:-1], buckets), [*self.key, "_folder"]
+            ends = f"array({', '.join(f'{folder.version}L' for folder in folders)})"
+            own_end = " ".join(f"WHEN _version <= {folder.version} THEN {folder.version}L" for folder in folders)
+            older = older.select("*", *named(_folder=f"CASE {own_end} END"))
+            replaced = later.select("*", *named(_folder=f"explode({ends})")).where("_folder < _version")
+            doubtful = sifted(older, replaced, *marks)
+            rows = (
+                lookup(doubtful, newest(sifted(later, doubtful, *self.key)), *self.key, how="left")
+                .unionByName(sifted(older, replaced, *marks, how="left_anti"), allowMissingColumns=True)
+                .drop("_folder")
+                .unionByName(self._scan(folders[-1:], buckets), allowMissingColumns=True)
+            )
         return rows.where("_newest IS NULL OR _version = _newest").drop("_newest")
