@@ -13,6 +13,8 @@ from oddsloom.maintenance.exports import latest_states
 from oddsloom.maintenance.monthly_bets import HISTORY, MonthlyBets
 from oddsloom.maintenance.refresh import FeatureSnapshots, refresh_profits, with_changed_terms
 from oddsloom.maintenance.upserts import start_from, upsert
+from oddsloom.operators.joins import sifted
+from oddsloom.profit.lanes import MarketLanes
 from oddsloom.profit.positions import binary_profits, holdings, require_unique_markets
 from oddsloom.session import concurrently
 from oddsloom.sources.batch_log import BatchLog
@@ -83,7 +85,10 @@ class MaintainedTables:
                 lambda: require_unique_markets(contracts.where(IS_BINARY)),
                 lambda: self.ledger.append(holdings(bets), 0),
             )
-            profits = binary_profits(self.ledger.written_in(0), contracts)
+            binary = contracts.where(IS_BINARY).selectExpr("id AS contractId")
+            held = sifted(self.ledger.written_in(0), binary, "contractId")
+            lanes = MarketLanes(self.ledger.written_in(0))
+            profits = binary_profits(lanes.deal(held), lanes.markets(contracts))
             self.profits.merge(profits, note={"deliveries": [], "markets": 0})
 
     def update_profits(self) -> None:

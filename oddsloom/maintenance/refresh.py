@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from oddsloom.churn.features import feature_table
 from oddsloom.functions.expressions import named
 from oddsloom.functions.markets import IS_BINARY, RESOLVE_TIME
-from oddsloom.operators.joins import lookup, with_market
+from oddsloom.operators.joins import lookup, sifted, with_market
 from oddsloom.profit.positions import POSITION_KEY, binary_profits
 from oddsloom.sources.keyed import KeyedTable
 from oddsloom.sources.scratch import materialize
@@ -42,10 +42,14 @@ def refresh_profits(
     """
     markets = materialize(markets)
     traded = new_bets.select(*POSITION_KEY, *named(traded="true")).distinct()
-    candidates = with_market(bets, markets.where(IS_BINARY), "changed")
+    changed = markets.where("changed").selectExpr("id AS contractId")
+    elsewhere = sifted(bets, changed, "contractId", how="left_anti")
+    concerned = sifted(bets, changed, "contractId").unionByName(sifted(elsewhere, new_bets, *POSITION_KEY))
+    candidates = with_market(concerned, markets.where(IS_BINARY), "changed")
     affected = lookup(candidates, traded, *POSITION_KEY, how="left").where("changed OR traded")
     dropped = markets.where(f"was_binary AND ({IS_BINARY}) IS NOT TRUE")
-    deleted = with_market(bets.where("userId IS NOT NULL"), dropped, how="left_semi")
+    on_dropped = sifted(bets.where("userId IS NOT NULL"), dropped.selectExpr("id AS contractId"), "contractId")
+    deleted = with_market(on_dropped, dropped, how="left_semi")
     table.merge(binary_profits(affected, markets), deleted, note=note)
 
 

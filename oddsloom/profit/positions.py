@@ -14,6 +14,7 @@ from oddsloom.functions.markets import (
     RESOLVE_TIME,
 )
 from oddsloom.operators.joins import lookup, with_market
+from oddsloom.profit.lanes import LANE
 
 POSITION_KEY = ("userId", "contractId")
 
@@ -36,11 +37,22 @@ def require_unique_markets(contracts: DataFrame) -> None:
         raise RepeatedMarketError(f"{number} market ids are repeated, such as {example!r}")
 
 
+def _position_key(rows: DataFrame) -> tuple[str, ...]:
+    return (*POSITION_KEY, LANE) if LANE in rows.columns else POSITION_KEY
+
+
+def _with_terms(rows: DataFrame, markets: DataFrame, *columns: str) -> DataFrame:
+    """Add ``columns`` of the market. If both sides come from ``MarketLanes``, the rows stay where they are."""
+    if LANE not in rows.columns:
+        return with_market(rows, markets, *columns)
+    return rows.join(markets.selectExpr("id AS contractId", LANE, *columns), ["contractId", LANE])
+
+
 def _by_position(bets: DataFrame, markets: DataFrame, **carried: str) -> GroupedData:
     """Bets on ``markets`` grouped by position, with narrow ``carried`` columns of the market alongside."""
     columns = [f"{sql} AS {name}" for name, sql in carried.items()]
-    placed = with_market(bets.where("userId IS NOT NULL"), markets, "resolution", *columns)
-    return placed.groupBy(*POSITION_KEY, *carried)
+    placed = _with_terms(bets.where("userId IS NOT NULL"), markets, "resolution", *columns)
+    return placed.groupBy(*_position_key(bets), *carried)
 
 
 def position_totals(bets: DataFrame, markets: DataFrame) -> DataFrame:
@@ -61,7 +73,7 @@ def holdings(bets: DataFrame) -> DataFrame:
 def combine_totals(parts: DataFrame) -> DataFrame:
     """The :func:`position_totals` of several sets of bets together, from the totals of each set."""
     profit = "IF(count(profit) = count(*), sum(profit), NULL)"
-    return parts.groupBy(*POSITION_KEY).agg(*named(profit=profit, lastBetTime="max(lastBetTime)"))
+    return parts.groupBy(*_position_key(parts)).agg(*named(profit=profit, lastBetTime="max(lastBetTime)"))
 
 
 def as_profit_rows(totals: DataFrame, markets: DataFrame, **extra: str) -> DataFrame:
@@ -70,7 +82,7 @@ def as_profit_rows(totals: DataFrame, markets: DataFrame, **extra: str) -> DataF
     Tag lists can be long, so they are joined to the finished positions and not to every bet.
     """
     columns = {"groupSlugs": "groupSlugs", "resolveTime": RESOLVE_TIME, **extra}
-    described = with_market(totals, markets, *(f"{sql} AS {name}" for name, sql in columns.items()))
+    described = _with_terms(totals, markets, *(f"{sql} AS {name}" for name, sql in columns.items()))
     return described.select(*schemas.PROFITS.names, *extra)
 
 

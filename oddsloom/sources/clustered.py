@@ -35,6 +35,7 @@ def clustered(rows: DataFrame, key: str, *order: str, folders: tuple[str, ...] =
         .sortWithinPartitions(*folders, "_bucket", key, *order)
         .write.partitionBy(*folders)
         .option("parquet.block.row.count.limit", ROW_GROUP_ROWS)
+        .option("compression", "zstd")
     )
 
 
