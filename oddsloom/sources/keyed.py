@@ -73,6 +73,13 @@ class KeyedTable:
         rows = self._newest_rows(self._current_folders(before), only, buckets)
         return rows.where("NOT _deleted").select(*self.schema.names)
 
+    def versions(self, before: int, buckets: str) -> DataFrame:
+        """The rows stored ``before`` a version, superseded ones too, with their ``_version`` and ``_deleted``.
+
+        This shuffles nothing, so a caller that groups by the key anyway can pick the newest itself.
+        """
+        return self._scan(self._current_folders(before), buckets)
+
     def keys_written_after(self, version: int) -> DataFrame:
         """The keys that later versions upserted or deleted, perhaps several times. Older folders are not read."""
         folders = [folder for folder in self._current_folders() if folder.version > version]

@@ -7,9 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from oddsloom.functions.expressions import named
 from oddsloom.functions.markets import IS_BINARY, IS_REDEMPTION
 from oddsloom.functions.times import HOUR_MS
+from oddsloom.operators.joins import sifted
+from oddsloom.operators.running import over
+from oddsloom.profit.lanes import LANE, MarketLanes
 from oddsloom.profit.positions import POSITION_KEY, as_profit_rows, combine_totals, position_totals
 from oddsloom.schemas import DOUBLE, LONG, PROFITS, TEXT, schema_of
 from oddsloom.sources.batch_log import BatchLog
+from oddsloom.sources.clustered import in_buckets_of
 from oddsloom.sources.keyed import KeyedTable
 from oddsloom.sources.scratch import cached
 from oddsloom.streaming.base import LiveTable
@@ -36,10 +40,23 @@ class PositionProfits(LiveTable):
         self.positions = KeyedTable(spark, f"{folder}/profits", PROFITS, POSITION_KEY)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self.positions.read(before=batch_id, only=batch.select(*POSITION_KEY).distinct())
-        arrived = position_totals(batch, self.markets)
-        totals = combine_totals(arrived.unionByName(stored.select(*arrived.columns)))
-        self.positions.merge(as_profit_rows(totals, self.markets), version=batch_id)
+        lanes = MarketLanes(batch)
+        bets = sifted(batch, self.markets.selectExpr("id AS contractId"), "contractId")
+        markets = lanes.markets(self.markets)
+        parts = position_totals(lanes.deal(bets), markets)
+        if self.positions.latest_version() is not None:
+            parts = self._with_stored(parts.drop(LANE), batch, batch_id, lanes)
+        self.positions.merge(as_profit_rows(combine_totals(parts), markets), version=batch_id)
+
+    def _with_stored(self, arrived: DataFrame, batch: DataFrame, batch_id: int, lanes: MarketLanes) -> DataFrame:
+        """The totals that have ``arrived``, and the newest stored ones of the same positions."""
+        stored = sifted(self.positions.versions(batch_id, in_buckets_of(batch, "userId")), batch, *POSITION_KEY)
+        arrived = arrived.select("*", *named(_version=f"{batch_id}L", _deleted="false"))
+        parts = lanes.deal(arrived.unionByName(stored.select(*arrived.columns)))
+        following = f"lead(_version) {over(['contractId', LANE, 'userId'], ['_version'])}"
+        return parts.select("*", *named(following=following)).where(
+            f"{batch_id}L IN (_version, following) AND NOT _deleted"
+        )
 
     def read(self) -> DataFrame:
         return self.positions.read()
