@@ -13,7 +13,7 @@ from oddsloom.functions.markets import (
     NEGLIGIBLE,
 )
 from oddsloom.functions.times import in_lookback
-from oddsloom.operators.joins import lookup, with_market
+from oddsloom.operators.joins import lookup, sifted, with_market
 from oddsloom.operators.ranks import value_ranks
 from oddsloom.profit.positions import settled_positions
 from oddsloom.sources.scratch import materialize
@@ -26,15 +26,23 @@ def recent_resolutions(
 
     A market went as predicted if the user held more winning than losing shares.
     """
+    first, last = anchors.selectExpr("coalesce(min(anchor), 0)", "coalesce(max(anchor), 0)").first()
+    in_any_window = f"{in_lookback('resolutionTime', f'{first}L', window_days)} AND resolutionTime <= {last}L"
+    markets = contracts.where(f"isResolved AND {in_any_window}")
+    placed = sifted(bets.where(IS_DATED_BET), markets.selectExpr("id AS contractId"), "contractId")
+    positions = (
+        sifted(placed, anchors, "userId")
+        .groupBy("userId", "contractId")
+        .agg(*named(net_yes="sum(CASE outcome WHEN 'YES' THEN shares WHEN 'NO' THEN -shares ELSE 0D END)"))
+    )
     resolved = with_market(
-        bets.where(IS_DATED_BET),
-        contracts.where("isResolved AND resolutionTime IS NOT NULL"),
+        positions,
+        markets,
         "resolution",
         "resolutionTime",
         f"{IS_BINARY} AND {IS_SETTLED} AS two_sided",
     )
-    edge = """IF(two_sided AND outcome IN ('YES', 'NO'),
-                 IF(outcome = resolution, shares, -shares), 0D)"""
+    edge = "IF(two_sided, IF(resolution = 'YES', net_yes, -net_yes), 0D)"
     counts = {
         "num_resolved": "count(*)",
         "num_cancelled": "count_if(cancelled)",
