@@ -62,6 +62,8 @@ def recent_resolutions(
 
 def with_realised_profit(users: DataFrame, bets: DataFrame, contracts: DataFrame) -> DataFrame:
     """Add ``realised_profit``: that of the positions settled by a user's ``anchor``, else null."""
+    settled = contracts.where(f"{IS_BINARY} AND {IS_SETTLED}").selectExpr("id AS contractId")
+    bets = sifted(sifted(bets, users, "userId"), settled, "contractId")
     realised = (
         lookup(settled_positions(bets, contracts), users.select("userId", "anchor"), "userId")
         .where("resolveTime BETWEEN 0 AND anchor")
