@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from oddsloom.churn.cohort import near_windows
 from oddsloom.functions.expressions import named
 from oddsloom.functions.markets import DISTINCT_TAGS
 from oddsloom.functions.times import days, in_lookback, whole_days
@@ -16,7 +17,7 @@ def tag_profiles(
 ) -> DataFrame:
     """Per user, with their ``anchor``: how their recent markets spread over tags, and the top one."""
     recent = (
-        lookup(bets, anchors.select("userId", "anchor"), "userId")
+        lookup(near_windows(bets, anchors, window_days), anchors.select("userId", "anchor"), "userId")
         .where(in_lookback("createdTime", "anchor", window_days))
         .select("userId", "anchor", "contractId")
         .distinct()
