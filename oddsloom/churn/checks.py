@@ -10,7 +10,8 @@ from oddsloom.churn.cohort import lifespans
 from oddsloom.churn.features import user_totals
 from oddsloom.churn.frame import Frame
 from oddsloom.functions.expressions import named
-from oddsloom.operators.joins import with_market
+from oddsloom.operators.joins import lookup, sifted, with_market
+from oddsloom.sources.scratch import materialize
 from oddsloom.sources.tables import History, small_table
 from oddsloom.study import DEFAULT_STUDY, Study
 
@@ -38,20 +39,31 @@ def _checks(rows: DataFrame, checked: str, failed: dict[str, str]) -> DataFrame:
 
 
 def _bet_checks(bets: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Bets are counted per market before the join. Only markets whose first bet came too early are looked into."""
     markets = contracts.groupBy("id").agg(*named(opened="min(createdTime)"))
     distinct = bets.groupBy(*bets.columns).agg(*named(copies="count(*)"))
-    faults = {
-        "bet_null_key": "userId IS NULL OR contractId IS NULL OR createdTime IS NULL",
-        "bet_null_amount": "amount IS NULL",
-        "bet_unknown_market": "contractId IS NOT NULL AND known IS NULL",
-        "bet_before_market": "createdTime < opened",
-    }
+    totals = distinct.groupBy("contractId").agg(
+        *named(
+            bets="sum(copies)",
+            null_keys="sum(IF(userId IS NULL OR contractId IS NULL OR createdTime IS NULL, copies, 0))",
+            null_amounts="sum(IF(amount IS NULL, copies, 0))",
+            repeats="sum(copies - 1)",
+            first_time="min(createdTime)",
+        )
+    )
+    totals = materialize(with_market(totals, markets, "true AS known", "opened", how="left"))
+    preceded = totals.where("first_time < opened").select("contractId", "opened")
+    suspects = sifted(bets.select("contractId", "createdTime"), preceded, "contractId")
+    early = lookup(suspects, preceded, "contractId").where("createdTime < opened")
     return _checks(
-        with_market(distinct, markets, "true AS known", "opened", how="left"),
-        "sum(copies)",
+        totals.unionByName(early.select(*named(early="1L")), allowMissingColumns=True),
+        "sum(bets)",
         {
-            **{name: f"sum(IF({fault}, copies, 0))" for name, fault in faults.items()},
-            "bet_repeated": "sum(copies - 1)",
+            "bet_null_key": "sum(null_keys)",
+            "bet_null_amount": "sum(null_amounts)",
+            "bet_unknown_market": "sum(IF(contractId IS NOT NULL AND known IS NULL, bets, 0))",
+            "bet_before_market": "sum(early)",
+            "bet_repeated": "sum(repeats)",
         },
     )
 
