@@ -29,8 +29,8 @@ _FOLDER_NAME = re.compile(r"(\d+)\.(full|changes|since(\d+))")
 _BOOKKEEPING = schema_of(_version=LONG, _deleted=FLAG)
 # An older folder is rewritten with the newer ones if it is at most this many times their size.
 _SIZE_RATIO = 2
-# From this size on, a read keeps the rows that nothing has replaced out of its shuffle.
-_SIFT_FROM_BYTES = 8 << 20
+# From this size on, a read keeps unwanted rows, and those that nothing has replaced, out of its shuffle.
+_SIFT_FROM_BYTES = 2 << 20
 
 
 class _Folder(NamedTuple):
@@ -178,17 +178,20 @@ class KeyedTable:
         if folders and only is not None and buckets is None:
             first, *others = self.key
             buckets = in_buckets_of(only, first, *(name for name in others if self.schema[name].dataType == LONG))
-        rows = self._scan(folders, buckets)
+        rows, later = self._scan(folders, buckets), self._scan(folders[1:], buckets)
+        is_large = bool(folders) and files.size(self.spark, folders[0].path) >= _SIFT_FROM_BYTES
+        if is_large and only is not None:
+            wanted = conform(only, StructType([self.schema[name] for name in self.key]))
+            rows, later = sifted(rows, wanted, *self.key), sifted(later, wanted, *self.key)
         if len(folders) < 2:
             return rows if only is None else lookup(rows, only, *self.key, how="left_semi")
-        later = self._scan(folders[1:], buckets)
 
         def newest(changes: DataFrame) -> DataFrame:
             return changes.groupBy(*self.key).agg(*named(_newest="max(_version)"))
 
         if only is not None:
             rows = lookup(rows, only.join(newest(later), list(self.key), "left"), *self.key)
-        elif files.size(self.spark, folders[0].path) < _SIFT_FROM_BYTES:
+        elif not is_large:
             rows = lookup(rows, newest(later), *self.key, how="left")
         else:
             # A key is wanted once for each folder before its own, so that no row is let through by itself.

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import MapType
 
 from oddsloom.activity.timeline import STREAK_DAYS
+from oddsloom.churn.cohort import near_windows
 from oddsloom.functions.expressions import named
 from oddsloom.functions.markets import IS_DATED_BET
 from oddsloom.functions.times import DAY_MS, in_lookback, whole_days
@@ -79,13 +80,15 @@ class UserActivity(_UserTable):
         bets = bets.select("*", *named(day=whole_days("createdTime"), bets="1L"))
         with cached(self._combined(bets, self.users.read(before=batch_id, only=bettors))) as users:
             anchors = users.select("userId", "lastBetTime")
-            recent = lookup(bets, anchors, "userId").where(_in_window(max(self.study.windows))).drop("lastBetTime")
-            known = self.instants.read(before=batch_id, only=recent.select(*_USER_DAY).distinct())
-            self.instants.merge(
-                recent.unionByName(known).groupBy(*_USER_DAY, "createdTime").agg(*named(bets="sum(bets)")),
-                deleted=users.select("userId", *named(day="explode(expired)")),
-                version=batch_id,
-            )
+            widest = max(self.study.windows)
+            near = near_windows(bets, anchors.withColumnRenamed("lastBetTime", "anchor"), widest)
+            with cached(lookup(near, anchors, "userId").where(_in_window(widest)).drop("lastBetTime")) as recent:
+                known = self.instants.read(before=batch_id, only=recent.select(*_USER_DAY).distinct())
+                self.instants.merge(
+                    recent.unionByName(known).groupBy(*_USER_DAY, "createdTime").agg(*named(bets="sum(bets)")),
+                    deleted=users.select("userId", *named(day="explode(expired)")),
+                    version=batch_id,
+                )
             self.users.merge(self._with_window_counts(users, anchors), version=batch_id)
 
     def _combined(self, bets: DataFrame, stored: DataFrame) -> DataFrame:
