@@ -28,6 +28,8 @@ _QUOTE, _BACKSLASH, _COMMA = b'"\\,'
 _IS_MARK = bytes(code in b'"[]{},' for code in range(256))
 _NESTING = np.array([(code in b"[{") - (code in b"]}") for code in range(256)], np.int8)
 _ROWS_PER_BATCH = 10_000
+# Text becomes Python objects in slices of this many rows, so a batch is never held twice.
+_ROWS_PER_SLICE = 64
 
 
 def read_body(segment: dict, start: int, stop: int | None) -> bytes:
@@ -103,7 +105,8 @@ def _scan(body: bytes) -> list[_Scan]:
 
 def _rows(batches: Batches) -> Iterator[dict]:
     for batch in batches:
-        yield from batch.to_pylist()
+        for start in range(0, len(batch), _ROWS_PER_SLICE):
+            yield from batch.slice(start, _ROWS_PER_SLICE).to_pylist()
 
 
 def _place(segment: dict) -> dict:
@@ -121,11 +124,12 @@ def scan_segments(read: Reader, batches: Batches) -> Batches:
 def scan_chunk_runs(batches: Batches) -> Batches:
     """The same for each run of consecutive chunks of one segment, with its first ``chunk_no``."""
     for batch in filter(len, batches):
-        chunks = sorted(batch.to_pylist(), key=itemgetter("kind", "file_name", "chunk_no"))
+        places = batch.drop_columns("body").append_column("row", pa.array(np.arange(len(batch))))
+        chunks = sorted(places.to_pylist(), key=itemgetter("kind", "file_name", "chunk_no"))
         scanned = []
         for _, numbered in groupby(enumerate(chunks), lambda item: (_place(item[1]), item[1]["chunk_no"] - item[0])):
             run = [chunk for _, chunk in numbered]
-            body = b"".join(chunk["body"] for chunk in run)
+            body = b"".join(batch["body"][chunk["row"]].as_py() for chunk in run)
             scans = [list(scan) for scan in _scan(body)]
             scanned.append({"chunk_no": run[0]["chunk_no"], **_place(run[0]), "size": len(body), "scans": scans})
         yield pa.RecordBatch.from_pylist(scanned)
