@@ -20,15 +20,16 @@ def numbered_bets(bets: DataFrame, contracts: DataFrame) -> DataFrame:
     """All dated bets, sorted by user and time, with their number, preceding pause and market age.
 
     The input split that a bet came from breaks ties, which lets even a flood of identical bets
-    spread over many tasks, and is the same when a task is retried.
+    spread over many tasks, and is the same whenever the bets are read.
     """
     dated = bets.where(IS_DATED_BET).select("userId", *_BET_ORDER, *named(split="spark_partition_id()"))
     return with_preceding(
-        with_market(dated, contracts, "createdTime AS opened", how="left"),
+        with_market(dated, contracts, "createdTime AS opened", how="left", busiest_in=dated),
         ["userId"],
         [*_BET_ORDER, "split"],
         sums={"num_earlier": "1L"},
         maxima={"previous_time": "createdTime"},
+        outline=dated,
     ).select(
         "userId",
         *named(bet_no="num_earlier + 1"),

@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsloom.functions.expressions import named
+from oddsloom.session import broadcast_limit
+from oddsloom.sources.scratch import materialize
 
 # The 64-bit words of a Bloom filter, which is all that a sieve broadcasts however many keys there are.
 SIEVE_WORDS = 1 << 20
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+def lookup(
+    facts: DataFrame, dimension: DataFrame, *keys: str, how: str = "inner", busiest: DataFrame | None = None
+) -> DataFrame:
     """Join ``facts`` to a ``dimension`` that has one row per value of ``keys``.
 
     There is no hint: Spark broadcasts the dimension only if its size is within the session's limit.
@@ -20,8 +24,13 @@ def lookup(facts: DataFrame, dimension: DataFrame, *keys: str, how: str = "inner
     an aggregate on the same key before or after it. Comparing a key as bytes gives the join its own
     partitioning. Two lookups in a row on the same keys would share theirs, so join such dimensions first.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Given the dimension's :func:`busiest_entries`,
+    the facts that name one of those are joined where they lie, and only the others are shuffled.
     """
+    if busiest is not None:
+        busiest, is_entry = F.broadcast(busiest), F.expr(f"xxhash64({', '.join(keys)}) = _entry")
+        rest = lookup(*(side.join(busiest, is_entry, "left_anti") for side in (facts, dimension)), *keys, how=how)
+        return rest if how == "left_anti" else facts.join(busiest, is_entry).select(*rest.columns).union(rest)
     aliases = {key: f"_lookup_{key}" for key in keys}
     first, *others = keys
     conditions = [f"binary(string({first})) = binary(string({aliases[first]}))"]
@@ -31,10 +40,46 @@ def lookup(facts: DataFrame, dimension: DataFrame, *keys: str, how: str = "inner
 
 
 def with_market(
-    events: DataFrame, contracts: DataFrame, *columns: str, how: str = "inner"
+    events: DataFrame, contracts: DataFrame, *columns: str, how: str = "inner", busiest_in: DataFrame | None = None
 ) -> DataFrame:
-    """Add ``columns``, SQL over the market table, to events that name one in ``contractId``."""
-    return lookup(events, contracts.selectExpr("id AS contractId", *columns), "contractId", how=how)
+    """Add ``columns``, SQL over the market table, to events that name one in ``contractId``.
+
+    Given ``busiest_in``, a table that holds at least these events, those on its busiest markets are not shuffled.
+    """
+    markets = contracts.selectExpr("id AS contractId", *columns)
+    busiest = None if busiest_in is None else busiest_entries(busiest_in, markets, "contractId")
+    return lookup(events, markets, "contractId", how=how, busiest=busiest)
+
+
+def busiest_entries(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame | None:
+    """The rows of ``dimension`` that most ``facts`` name, as many as fit the session's broadcast limit.
+
+    None if all or none of them fit, which leaves nothing to gain. The ``key`` is text and the other columns are
+    numbers. To fit more rows, a 64-bit hash takes the key's place. That is exact for these facts and any part of
+    them, since a key is left out if another on either side has its hash, or if the dimension repeats it.
+    """
+    values = [name for name in dimension.columns if name != key]
+    limit, entry_bytes = broadcast_limit(facts.sparkSession), 8 * (1 + len(values))
+    room = limit // entry_bytes
+    if room < 1 or (dimension.selectExpr(f"sum(octet_length({key}) + {entry_bytes})").first()[0] or 0) <= limit:
+        return None
+    totals = named({name: f"max({name})" for name in values}, _uses="sum(_uses)", _rows="sum(_rows)")
+    entries = materialize(
+        facts.select(key, *named(_uses="1L"))
+        .unionByName(dimension.dropna(subset=key).select("*", *named(_rows="1L")), allowMissingColumns=True)
+        .groupBy(key)
+        .agg(*totals)
+        .groupBy(*named(_entry=f"xxhash64({key})"))
+        .agg(*totals, *named(_keys="count(*)"))
+        .where("_keys = 1 AND _rows = 1 AND _uses > 0")
+        .select("_entry", "_uses", *values)
+    )
+    # Counts that add up to N take at most sqrt(2N) different values.
+    for uses, count in sorted(entries.groupBy("_uses").count().collect(), reverse=True):
+        room -= count
+        if room < 0:
+            return entries.where(f"_uses > {uses}").drop("_uses")
+    return entries.drop("_uses")
 
 
 def sifted(facts: DataFrame, wanted: DataFrame, *keys: str, how: str = "left_semi") -> DataFrame:

@@ -17,6 +17,10 @@ from oddsloom.sources.scratch import materialize
 
 EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
+# Whole blocks are dealt to the tasks, which are the more even the more blocks each gets.
+_BLOCKS_PER_TASK = 4
+_SAMPLED_PER_BLOCK = 20
+
 
 def over(keys: Sequence[str], order: Sequence[str] = (), frame: str = "") -> str:
     """The OVER clause of a window function."""
@@ -33,6 +37,7 @@ def with_preceding(
     sums: Mapping[str, str] | None = None,
     maxima: Mapping[str, str] | None = None,
     totals: Mapping[str, str] | None = None,
+    outline: DataFrame | None = None,
 ) -> DataFrame:
     """Add, to each row, aggregates of the rows of its group that come before it.
 
@@ -43,30 +48,27 @@ def with_preceding(
 
     The blocks are range partitions, so they are even however skewed the groups are, as long as few
     rows agree in all of ``keys`` and ``order``. The result is sorted by these columns.
+
+    To learn their blocks, the rows are shuffled and stored first. An ``outline`` saves both: a table that is cheap
+    to read, with about the same ``keys`` and ``order``. It only decides how even the blocks are. The rows are then
+    read more than once, so they must come out the same each time.
     """
     sums, maxima, totals = sums or {}, maxima or {}, totals or {}
-    blocks = materialize(
-        rows.repartitionByRange(*keys, *order).select("*", *named(_block="spark_partition_id()"))
+    blocks, spanning = (
+        _stored_blocks(rows, keys, order) if outline is None else _outlined_blocks(rows, outline, keys, order)
     )
-    # Every block was written by a task of its own, so there is at least one file for each.
-    num_blocks = max(len(blocks.inputFiles()), 1)
-
     local = [*keys, "_block"]
     earlier = over(local, order, EARLIER_ROWS)
-    within_blocks = (
-        blocks.repartitionById(num_blocks, "_block")
-        .sortWithinPartitions(*local, *order)
-        .select(
-            "*",
-            *named({name: f"coalesce(sum({sql}) {earlier}, 0)" for name, sql in sums.items()}),
-            *named({name: f"max({sql}) {earlier}" for name, sql in maxima.items()}),
-            *named({name: f"sum({sql}) {over(local)}" for name, sql in totals.items()}),
-        )
+    within_blocks = blocks.sortWithinPartitions(*local, *order).select(
+        "*",
+        *named({name: f"coalesce(sum({sql}) {earlier}, 0)" for name, sql in sums.items()}),
+        *named({name: f"max({sql}) {earlier}" for name, sql in maxima.items()}),
+        *named({name: f"sum({sql}) {over(local)}" for name, sql in totals.items()}),
     )
-    if num_blocks == 1:
+    if spanning is None:
         return within_blocks.drop("_block")
     # Only a block's first and last group can reach into another block: two rows per block at most.
-    carried = F.broadcast(_carried_between_blocks(blocks, keys, sums, maxima, totals))
+    carried = F.broadcast(_carried_between_blocks(spanning, keys, sums, maxima, totals))
     return within_blocks.join(carried, local, "left").select(
         *rows.columns,
         *named({name: f"coalesce(_carried_{name}, 0) + {name}" for name in sums}),
@@ -75,6 +77,42 @@ def with_preceding(
     )
 
 
+def _stored_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows partitioned by ``_block``, and the same rows unshuffled if there are several blocks."""
+    blocks = materialize(
+        rows.repartitionByRange(*keys, *order).select("*", *named(_block="spark_partition_id()"))
+    )
+    # Every block was written by a task of its own, so there is at least one file for each.
+    num_blocks = max(len(blocks.inputFiles()), 1)
+    return blocks.repartitionById(num_blocks, "_block"), blocks if num_blocks > 1 else None
+
+
+def _outlined_blocks(
+    rows: DataFrame, outline: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows in ranges of group and ``_block``, and, unshuffled, those of the groups that are cut.
+
+    Groups are cut at evenly spaced rows of a sample, whose size depends only on the number of tasks. A row's
+    block is the number of its group's cuts that it has reached, found by bisection.
+    """
+    place = f"struct({', '.join(order)})"
+    num_blocks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _BLOCKS_PER_TASK
+    share = min(1.0, num_blocks * _SAMPLED_PER_BLOCK / max(outline.count(), 1))
+    cuts = materialize(
+        outline.sample(share, seed=0)
+        .select(*keys, *named(_place=place, _rank=f"row_number() {over([], [*keys, *order])}"))
+        .where(f"_rank % {_SAMPLED_PER_BLOCK} = 0")
+        .groupBy(*keys)
+        .agg(*named(_cuts="sort_array(collect_set(_place))"))
+    )
+    most_cuts = cuts.selectExpr("max(size(_cuts))").first()[0] or 0
+    blocks = rows.join(F.broadcast(cuts), list(keys) or None, "left").select("*", *named(_block="0"))
+    for power in reversed(range(most_cuts.bit_length())):
+        reached = f"get(_cuts, _block + {2**power - 1}) <= {place}"
+        blocks = blocks.withColumn("_block", F.expr(f"_block + IF({reached}, {2**power}, 0)"))
+    return blocks.drop("_cuts").repartitionByRange(*keys, "_block"), blocks.where("_cuts IS NOT NULL")
+
+
 def _carried_between_blocks(
     blocks: DataFrame,
     keys: Sequence[str],
