@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from oddsloom.churn.cohort import near_windows, user_anchors
 from oddsloom.functions.expressions import named
 from oddsloom.functions.times import DAY_MS, count_lookback_dates, in_lookback, whole_days
-from oddsloom.operators.joins import lookup, with_market
+from oddsloom.operators.joins import busiest_entries, lookup, with_market
 from oddsloom.sources.scratch import materialize
 from oddsloom.sources.tables import History
 from oddsloom.study import DEFAULT_STUDY, Study
@@ -75,19 +75,28 @@ def recent_events(history: History, study: Study = DEFAULT_STUDY) -> DataFrame:
     """
     cohort = user_anchors(history.bets, history.contracts, study)
     periods = _periods_to_read(cohort, study)
-
-    def anchored(events: DataFrame) -> DataFrame:
-        parts = (lookup(events.where(period), anchors, "userId") for period, anchors in periods.items())
-        return reduce(DataFrame.unionByName, parts).where(_in_window(max(study.windows)))
-
     bets = history.bets.selectExpr("userId", "createdTime", f"{_BET} AS kind", "contractId")
     bets = near_windows(bets, cohort, max(study.windows))
     comments = history.comments.selectExpr("userId", "createdTime", f"{_COMMENT} AS kind", "likes")
     markets = history.contracts.selectExpr("creatorId AS userId", "createdTime", f"{_MARKET} AS kind")
+    others = comments.unionByName(markets, True)
+    is_read = " OR ".join(periods)
+    busiest = {
+        period: busiest_entries(bets.unionByName(others, True).where(period), anchors, "userId")
+        for period, anchors in periods.items()
+    }
+
+    def anchored(events: DataFrame) -> DataFrame:
+        parts = (
+            lookup(events.where(period), anchors, "userId", busiest=busiest[period])
+            for period, anchors in periods.items()
+        )
+        return reduce(DataFrame.unionByName, parts).where(_in_window(max(study.windows)))
+
     return (
-        with_market(anchored(bets), history.contracts, "createdTime AS opened")
+        with_market(anchored(bets), history.contracts, "createdTime AS opened", busiest_in=bets.where(is_read))
         .selectExpr("* EXCEPT (opened)", "createdTime - opened AS age_ms")
-        .unionByName(anchored(comments.unionByName(markets, True)), allowMissingColumns=True)
+        .unionByName(anchored(others), allowMissingColumns=True)
     )
 
 
