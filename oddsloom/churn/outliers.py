@@ -38,7 +38,8 @@ def outlier_counts(frame: Frame) -> DataFrame:
 def tame_tails(users: DataFrame, columns: Sequence[str], cap_quantile: float = 0.99) -> DataFrame:
     """Per user and count column: its logarithm, standardised logarithm, capped value and rank.
 
-    The transforms are worked out once per distinct value, and then looked up for each user.
+    The transforms are worked out once per distinct value, and then looked up for each user. They are stored
+    first, so that Spark knows how few they are and need not shuffle the users.
     """
     values = long_form(users, columns, keep=["userId"], value="raw_value")
     feature = over(["feature"])
@@ -66,7 +67,7 @@ def tame_tails(users: DataFrame, columns: Sequence[str], cap_quantile: float = 0
             ),
         )
     )
-    return lookup(values, transforms, "feature", "raw_value", how="left")
+    return lookup(values, materialize(transforms), "feature", "raw_value", how="left")
 
 
 def trim_until_settled(users: DataFrame, columns: Sequence[str], sigmas: float = 3.0) -> DataFrame:
