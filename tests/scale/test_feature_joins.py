@@ -10,6 +10,7 @@ from tests.support import assert_rows, query, settings, shuffled_bytes
 JOBS_ON_THE_FRAME = [
     "predictor_collinearity",
     "comment_value_frequencies",
+    "class_balance",
 ]
 
 
