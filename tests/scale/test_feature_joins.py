@@ -11,6 +11,7 @@ JOBS_ON_THE_FRAME = [
     "predictor_collinearity",
     "comment_value_frequencies",
     "class_balance",
+    "feature_correlations",
 ]
 
 
