@@ -12,6 +12,7 @@ JOBS_ON_THE_FRAME = [
     "comment_value_frequencies",
     "class_balance",
     "feature_correlations",
+    "outlier_report",
 ]
 
 
