@@ -13,6 +13,7 @@ JOBS_ON_THE_FRAME = [
     "class_balance",
     "feature_correlations",
     "outlier_report",
+    "recency_curve",
 ]
 
 
