@@ -14,6 +14,7 @@ JOBS_ON_THE_FRAME = [
     "feature_correlations",
     "outlier_report",
     "recency_curve",
+    "ols_coefficients",
 ]
 
 
