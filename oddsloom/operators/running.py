@@ -105,12 +105,14 @@ def _outlined_blocks(
         .groupBy(*keys)
         .agg(*named(_cuts="sort_array(collect_set(_place))"))
     )
-    most_cuts = cuts.selectExpr("max(size(_cuts))").first()[0] or 0
+    most_cuts = cuts.selectExpr("max(size(_cuts))").first()[0] or 1
     blocks = rows.join(F.broadcast(cuts), list(keys) or None, "left").select("*", *named(_block="0"))
     for power in reversed(range(most_cuts.bit_length())):
         reached = f"get(_cuts, _block + {2**power - 1}) <= {place}"
         blocks = blocks.withColumn("_block", F.expr(f"_block + IF({reached}, {2**power}, 0)"))
-    return blocks.drop("_cuts").repartitionByRange(*keys, "_block"), blocks.where("_cuts IS NOT NULL")
+    # Spark drops constant keys from a window, and then shuffles again, out of order. So no key may look constant.
+    opaque = blocks.withColumns({key: F.expr(f"IF(size(_cuts) = 0, NULL, {key})") for key in keys})
+    return opaque.drop("_cuts").repartitionByRange(*keys, "_block"), blocks.where("_cuts IS NOT NULL")
 
 
 def _carried_between_blocks(

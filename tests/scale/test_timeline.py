@@ -49,3 +49,9 @@ def test_an_outline_spreads_a_hot_group_over_the_tasks(skewed):
     rows = found.selectExpr("k", "place", "s", "spark_partition_id() AS task").collect()
     assert rows == sorted(rows)
     assert max(Counter(row.task for row in rows).values()) < len(rows) / 2
+
+
+def test_rows_too_few_to_be_cut_are_still_sorted(skewed):
+    few = skewed.where("place < 15")
+    rows = with_preceding(few, ["place"], ["k"], sums={"s": "1L"}, outline=few).select("place", "s").collect()
+    assert len(rows) > 10 and rows == sorted(rows)
