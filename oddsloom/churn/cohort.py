@@ -7,13 +7,16 @@ from pyspark.sql import DataFrame
 from oddsloom.functions.expressions import named
 from oddsloom.functions.markets import IS_DATED_BET
 from oddsloom.functions.times import days, period_no, whole_days
-from oddsloom.operators.joins import lookup, sifted, with_market
+from oddsloom.operators.joins import lookup, sifted
 from oddsloom.operators.running import EARLIER_ROWS, over
+from oddsloom.operators.spans import partial_spans
 from oddsloom.sources.scratch import materialize
 from oddsloom.study import DEFAULT_STUDY, Study
 
 _SLOTS = 8
 
+USER_COLUMNS = ("userId", "first_time", "anchor", "dailyStreak")
+
 
 def lifespans(bets: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Each bettor's first and last bet, the days since them, and whether they are in the cohort."""
@@ -40,48 +43,61 @@ def user_anchors(bets: DataFrame, contracts: DataFrame, study: Study = DEFAULT_S
     the ``anchor``, which is the latest of them, and ``dailyStreak``, the whole days spanned by the
     streak that ends there.
 
-    The window runs over one row per user and day, not over bets, so a very busy account is no
-    heavier than a daily visitor. The result is stored, because joining it back to all events can
-    only avoid shuffling them if its size is known.
+    The result is stored, because joining it back to all events can only avoid shuffling them if
+    its size is known.
     """
-    flagged = _with_known(bets.where(IS_DATED_BET).select("userId", "contractId", "createdTime"), contracts)
-    periods = flagged.groupBy(
-        "userId", *named(period=period_no("createdTime", study.streak_gap_ms))
-    ).agg(
-        *named(
-            first_any="min(createdTime)",
-            last_any="max(createdTime)",
-            first_known="min(IF(known, createdTime, NULL))",
-            last_known="max(IF(known, createdTime, NULL))",
-        )
+    spans = anchored_spans(weighted_bets(bets, contracts), study)
+    return materialize(spans.where("end_time = anchor").select(*USER_COLUMNS).distinct())
+
+
+def weighted_bets(bets: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Each dated bet's user, time and ``weight``: the rows that its market has in ``contracts``, 0 if unknown.
+
+    Only bets that may name an absent or repeated market are joined.
+    """
+    irregular = materialize(
+        bets.selectExpr("contractId", "0L AS copies")
+        .union(contracts.selectExpr("id", "1L"))
+        .groupBy("contractId")
+        .agg(*named(copies="sum(copies)"))
+        .where("contractId IS NOT NULL AND copies != 1")
     )
-    pause = f"first_known - max(last_known) {over(['userId'], ['period'], EARLIER_ROWS)}"
-    users = (
-        periods.select("*", *named(opens=f"IF({pause} <= {study.streak_gap_ms}L, NULL, first_known)"))
-        .groupBy("userId")
-        .agg(
-            *named(
-                first_time="min(first_any)",
-                last_time="max(last_any)",
-                anchor="max(last_known)",
-                streak_start="max(opens)",
-            )
-        )
+    dated = bets.where(IS_DATED_BET).select("userId", "contractId", "createdTime")
+    return (
+        lookup(sifted(dated, irregular, "contractId"), irregular, "contractId", how="left")
+        .unionByName(sifted(dated, irregular, "contractId", how="left_anti"), allowMissingColumns=True)
+        .select("userId", "createdTime", *named(weight="IF(contractId IS NULL, 0L, coalesce(copies, 1L))"))
     )
-    in_cohort = study.in_cohort(study.days_since("first_time"), study.days_since("last_time"))
-    streak = f"CAST({whole_days('anchor - streak_start')} AS DOUBLE)"
-    anchored = users.where(f"{in_cohort} AND anchor IS NOT NULL")
-    return materialize(anchored.select("userId", "first_time", "anchor", *named(dailyStreak=streak)))
 
 
-def _with_known(bets: DataFrame, contracts: DataFrame) -> DataFrame:
-    """Add whether each bet's market is ``known``. Only bets that may name an absent market are joined."""
-    absent = materialize(with_market(bets.select("contractId").dropna().distinct(), contracts, how="left_anti"))
-    doubtful = sifted(bets, absent, "contractId")
+def anchored_spans(events: DataFrame, study: Study = DEFAULT_STUDY, is_bet: str = "true") -> DataFrame:
+    """The :func:`partial_spans` of the cohort's ``events``, each with its user's columns of :func:`user_anchors`.
+
+    The events are :func:`weighted_bets`, and any others that ``is_bet`` tells apart from them. They are shuffled
+    once, as spans of a day, so a very busy account is hardly heavier than a daily visitor.
+    """
+    periods = events.select("*", *named(_period=period_no("createdTime", study.streak_gap_ms)))
+    last_known, of_user = f"max(IF({is_bet} AND weight > 0, end_time, NULL))", over(["userId"])
+    pause = f"start_time - {last_known} {over(['userId'], ['start_time'], EARLIER_ROWS)}"
+    opens = f"IF({is_bet} AND weight > 0, IF({pause} <= {study.streak_gap_ms}L, NULL, start_time), NULL)"
+    in_cohort = study.in_cohort(study.days_since("first_time"), study.days_since("_last_time"))
     return (
-        lookup(doubtful, absent.select("*", *named(is_absent="true")), "contractId", how="left")
-        .unionByName(sifted(bets, absent, "contractId", how="left_anti"), allowMissingColumns=True)
-        .select(*bets.columns, *named(known="contractId IS NOT NULL AND is_absent IS NULL"))
+        partial_spans(periods)
+        # Ids are most of a span's bytes, and compress in the shuffle only where they repeat close together.
+        .sortWithinPartitions("userId", "start_time")
+        .select("*", *named(_opens=opens))
+        .select(
+            "*",
+            *named(
+                first_time=f"min(IF({is_bet}, start_time, NULL)) {of_user}",
+                anchor=f"{last_known} {of_user}",
+                _last_time=f"max(IF({is_bet}, end_time, NULL)) {of_user}",
+                _streak_start=f"max(_opens) {of_user}",
+            ),
+        )
+        .where(f"{in_cohort} AND anchor IS NOT NULL")
+        .select("*", *named(dailyStreak=f"CAST({whole_days('anchor - _streak_start')} AS DOUBLE)"))
+        .drop("_period", "_opens", "_last_time", "_streak_start")
     )
 
 

@@ -1,20 +1,21 @@
 """What each user did in the days before their last bet.
 
 Bets, comments and newly created markets are joined to the users' anchors, cut to the widest window,
-and form one table of events. All windows are then conditional aggregates over it.
+and form one table of events. All windows are then conditional aggregates over it. Only market ages
+and per-market figures need every single bet in that table; for the counts, most rows stand for a day.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 
-from oddsloom.churn.cohort import near_windows, user_anchors
+from oddsloom.churn.cohort import USER_COLUMNS, anchored_spans, near_windows, user_anchors, weighted_bets
 from oddsloom.functions.expressions import named
-from oddsloom.functions.times import DAY_MS, count_lookback_dates, in_lookback, whole_days
-from oddsloom.operators.joins import busiest_entries, lookup, with_market
+from oddsloom.functions.times import DAY_MS, count_lookback_dates, days, in_lookback, whole_days
+from oddsloom.operators.joins import busiest_entries, lookup, sifted, with_market
 from oddsloom.sources.scratch import materialize
 from oddsloom.sources.tables import History
 from oddsloom.study import DEFAULT_STUDY, Study
@@ -117,37 +118,79 @@ def _periods_to_read(anchors: DataFrame, study: Study) -> dict[str, DataFrame]:
     return periods
 
 
+def bundled_events(history: History, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """The :func:`recent_events` without their markets, as rows that each stand for ``weight`` of them.
+
+    A user's events of one kind and UTC day count alike in all windows, and come as one row with their latest time
+    and total ``likes``. They meet their anchor in the shuffle that finds it. Only where a window starts in the midst
+    of them, or the anchor lies there, are they read again and joined one by one.
+    """
+    bets = weighted_bets(history.bets, history.contracts).selectExpr("*", f"{_BET} AS kind", "0L AS likes")
+    comments = history.comments.selectExpr("userId", "createdTime", f"{_COMMENT} AS kind", "likes")
+    markets = history.contracts.selectExpr("creatorId AS userId", "createdTime", f"{_MARKET} AS kind", "0L AS likes")
+    others = comments.unionByName(markets).dropna(subset=["userId", "createdTime"]).selectExpr("*", "1L AS weight")
+    events = bets.unionByName(others).select("*", *named(day=whole_days("createdTime")))
+    first_day, keys = whole_days(f"anchor - {days(max(study.windows))}"), ("userId", "kind", "day")
+    starts = ["anchor + 1", *(f"anchor - {days(n)}" for n in study.windows)]
+    is_cut = " OR ".join(f"(min(start_time) < {start} AND max(end_time) >= {start})" for start in starts)
+    bundles = materialize(
+        anchored_spans(events, study, is_bet=f"kind = {_BET}")
+        .where(f"weight > 0 AND day >= {first_day}")
+        .groupBy(*USER_COLUMNS, "kind", "day")
+        .agg(
+            *named(
+                createdTime="max(end_time)",
+                weight="sum(weight * num_events)",
+                likes="sum(likes * num_events)",
+                cut_from=f"IF({is_cut}, min(start_time), NULL)",
+            )
+        )
+    )
+    rows = bundles.where("cut_from IS NULL").drop("cut_from")
+    earliest = bundles.selectExpr("min(cut_from)").first()[0]
+    if earliest is not None:
+        cut = bundles.where("cut_from IS NOT NULL").select(*USER_COLUMNS, "kind", "day")
+        candidates = sifted(events.where(f"createdTime >= {earliest}L AND weight > 0"), cut, *keys)
+        rows = rows.unionByName(lookup(candidates, cut, *keys))
+    return rows.where(_in_window(max(study.windows))).selectExpr("* EXCEPT (day)", "CAST(NULL AS BIGINT) AS age_ms")
+
+
 def window_totals(
     events: DataFrame, study: Study = DEFAULT_STUDY, cap_at_anchor: bool = False
 ) -> DataFrame:
     """The features that one aggregate per user gives: all counts, and the range of market ages.
 
     A window has no end unless ``cap_at_anchor`` is set, so comments and markets from after the last
-    bet count in it. The :data:`LEAKAGE_COLUMNS` count those on their own.
+    bet count in it. The :data:`LEAKAGE_COLUMNS` count those on their own. If ``events`` has a
+    ``weight``, each row counts that many times.
     """
+    weight = "weight" if "weight" in events.columns else "1L"
+
+    def count(kind: int, condition: str) -> str:
+        return f"coalesce(sum(IF(kind = {kind} AND {condition}, {weight}, NULL)), 0L)"
 
     def totals(n: int) -> dict[str, str]:
         inside = _in_window(n) + (" AND createdTime <= anchor" if cap_at_anchor else "")
         return {
-            f"numContractsCreatedLast{n}Days": f"count_if(kind = {_MARKET} AND {inside})",
+            f"numContractsCreatedLast{n}Days": count(_MARKET, inside),
             f"numCommentLikesLast{n}Days": f"sum(IF({inside}, coalesce(likes, 0), 0))",
-            f"numCommentsLast{n}Days": f"count_if(kind = {_COMMENT} AND {inside})",
+            f"numCommentsLast{n}Days": count(_COMMENT, inside),
             f"bettingDaysLast{n}Days": count_lookback_dates(
                 "createdTime", "anchor", n, only=f"kind = {_BET}"
             ),
-            f"numBetsLast{n}Days": f"count_if(kind = {_BET} AND {inside})",
+            f"numBetsLast{n}Days": count(_BET, inside),
             # Rounded to microseconds, so that a deviation of exactly k days never floors to k - 1.
             f"stdMarketAgeLast{n}Days": _in_days(f"round(stddev_samp({_age_in_window(n)}), 3)"),
             f"minMarketAgeLast{n}Days": _in_days(f"min({_age_in_window(n)})"),
             f"maxMarketAgeLast{n}Days": _in_days(f"max({_age_in_window(n)})"),
         }
 
-    return events.groupBy("userId", "first_time", "anchor", "dailyStreak").agg(
+    return events.groupBy(*USER_COLUMNS).agg(
         *_for_windows(study, totals),
         *named(
             daysSinceLastBet=study.days_since("anchor"),
-            numCommentsAfterLastBet=f"count_if(kind = {_COMMENT} AND createdTime > anchor)",
-            numContractsCreatedAfterLastBet=f"count_if(kind = {_MARKET} AND createdTime > anchor)",
+            numCommentsAfterLastBet=count(_COMMENT, "createdTime > anchor"),
+            numContractsCreatedAfterLastBet=count(_MARKET, "createdTime > anchor"),
         ),
     )
 
@@ -220,6 +263,11 @@ def feature_table(history: History, study: Study = DEFAULT_STUDY) -> DataFrame:
     return user_features(history, study).select(*feature_columns(study))
 
 
-def user_totals(history: History, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Only the features of :func:`window_totals`, which is all that most models need."""
-    return window_totals(recent_events(history, study), study)
+def user_totals(history: History, study: Study = DEFAULT_STUDY, columns: Sequence[str] = ("*",)) -> DataFrame:
+    """Only the features of :func:`window_totals`, which is all that most models need, or some ``columns`` of them.
+
+    Bets are joined to their markets one by one only if a market age is among the columns.
+    """
+    counted = {*USER_COLUMNS, *count_columns(study), *LEAKAGE_COLUMNS}
+    events = (bundled_events if counted.issuperset(columns) else recent_events)(history, study)
+    return window_totals(events, study).select(*columns)

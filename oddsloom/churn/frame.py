@@ -62,7 +62,8 @@ class Frame:
     @classmethod
     def of_counts(cls, history: History, study: Study = DEFAULT_STUDY) -> Frame:
         """The same users with only the counting features and their ``anchor``, at far less cost."""
-        counts = user_totals(history, study).select(*count_columns(study), "anchor", *_tenure(study))
+        columns = [*count_columns(study), "anchor"]
+        counts = user_totals(history, study, [*columns, "first_time"]).select(*columns, *_tenure(study))
         return cls(materialize(counts), study)
 
     @classmethod

@@ -6,7 +6,11 @@ number of rows per user that the calendar limits, however much the user trades.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from oddsloom.functions.expressions import named
 from oddsloom.functions.markets import IS_DATED_BET
@@ -16,6 +20,9 @@ from oddsloom.schemas import LONG, TEXT, schema_of
 
 SPANS = schema_of(userId=TEXT, start_time=LONG, end_time=LONG, num_bets=LONG)
 
+# The events that a task holds before it reduces them to spans.
+HELD_EVENTS = 1 << 19
+
 
 def bet_spans(bets: DataFrame, max_gap_ms: int) -> DataFrame:
     """One span per user and period of ``max_gap_ms``, which cannot contain a longer pause."""
@@ -27,6 +34,34 @@ def bet_spans(bets: DataFrame, max_gap_ms: int) -> DataFrame:
     )
 
 
+def partial_spans(events: DataFrame, held_events: int = HELD_EVENTS) -> DataFrame:
+    """Reduce events that differ only in ``createdTime`` to their ``start_time``, ``end_time`` and ``num_events``.
+
+    Nothing is shuffled, so events in different tasks, or far apart in one, give several spans, which may overlap.
+    Unlike the result of a ``groupBy``, the spans can thus reach a window on some of their columns in one shuffle.
+    """
+    alike = events.drop("createdTime").schema
+    schema = StructType([*alike, *schema_of(start_time=LONG, end_time=LONG, num_events=LONG)])
+
+    def spans(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        groups = pa.Table.from_batches(batches).group_by(alike.names, use_threads=False)
+        totals = groups.aggregate([("createdTime", name) for name in ("min", "max", "count")])
+        return totals.rename_columns(schema.names).to_batches()
+
+    def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, count = [], 0
+        for batch in batches:
+            held.append(batch)
+            count += len(batch)
+            if count >= held_events:
+                yield from spans(held)
+                held, count = [], 0
+        if held:
+            yield from spans(held)
+
+    return events.mapInArrow(in_task, schema)
+
+
 def merge_spans(spans: DataFrame, max_gap_ms: int) -> DataFrame:
     """Join each user's spans that overlap or lie at most ``max_gap_ms`` apart."""
     order = ["start_time", "end_time"]
