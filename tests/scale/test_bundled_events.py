@@ -14,6 +14,7 @@ from tests.support import DAY, NOW, assert_rows, bet, comment, frame, history, m
 
 JOBS_ON_THE_COUNTS = [
     "comment_value_frequencies",
+    "class_balance",
 ]
 
 
