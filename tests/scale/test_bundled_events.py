@@ -16,6 +16,7 @@ JOBS_ON_THE_COUNTS = [
     "comment_value_frequencies",
     "class_balance",
     "feature_correlations",
+    "outlier_report",
 ]
 
 
