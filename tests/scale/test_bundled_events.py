@@ -17,6 +17,7 @@ JOBS_ON_THE_COUNTS = [
     "class_balance",
     "feature_correlations",
     "outlier_report",
+    "recency_curve",
 ]
 
 
