@@ -18,6 +18,7 @@ JOBS_ON_THE_COUNTS = [
     "feature_correlations",
     "outlier_report",
     "recency_curve",
+    "ols_coefficients",
 ]
 
 
