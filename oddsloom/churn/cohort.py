@@ -9,7 +9,7 @@ from oddsloom.functions.markets import IS_DATED_BET
 from oddsloom.functions.times import days, period_no, whole_days
 from oddsloom.operators.joins import lookup, sifted
 from oddsloom.operators.running import EARLIER_ROWS, over
-from oddsloom.operators.spans import partial_spans
+from oddsloom.operators.spans import in_long_tasks, partial_spans
 from oddsloom.sources.scratch import materialize
 from oddsloom.study import DEFAULT_STUDY, Study
 
@@ -55,6 +55,7 @@ def weighted_bets(bets: DataFrame, contracts: DataFrame) -> DataFrame:
 
     Only bets that may name an absent or repeated market are joined.
     """
+    bets = in_long_tasks(bets)
     irregular = materialize(
         bets.selectExpr("contractId", "0L AS copies")
         .union(contracts.selectExpr("id", "1L"))

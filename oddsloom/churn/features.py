@@ -16,6 +16,7 @@ from oddsloom.churn.cohort import USER_COLUMNS, anchored_spans, near_windows, us
 from oddsloom.functions.expressions import named
 from oddsloom.functions.times import DAY_MS, count_lookback_dates, days, in_lookback, whole_days
 from oddsloom.operators.joins import busiest_entries, lookup, sifted, with_market
+from oddsloom.operators.spans import in_long_tasks
 from oddsloom.sources.scratch import materialize
 from oddsloom.sources.tables import History
 from oddsloom.study import DEFAULT_STUDY, Study
@@ -128,7 +129,8 @@ def bundled_events(history: History, study: Study = DEFAULT_STUDY) -> DataFrame:
     bets = weighted_bets(history.bets, history.contracts).selectExpr("*", f"{_BET} AS kind", "0L AS likes")
     comments = history.comments.selectExpr("userId", "createdTime", f"{_COMMENT} AS kind", "likes")
     markets = history.contracts.selectExpr("creatorId AS userId", "createdTime", f"{_MARKET} AS kind", "0L AS likes")
-    others = comments.unionByName(markets).dropna(subset=["userId", "createdTime"]).selectExpr("*", "1L AS weight")
+    others = in_long_tasks(comments.unionByName(markets))
+    others = others.dropna(subset=["userId", "createdTime"]).selectExpr("*", "1L AS weight")
     events = bets.unionByName(others).select("*", *named(day=whole_days("createdTime")))
     first_day, keys = whole_days(f"anchor - {days(max(study.windows))}"), ("userId", "kind", "day")
     starts = ["anchor + 1", *(f"anchor - {days(n)}" for n in study.windows)]

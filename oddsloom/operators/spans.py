@@ -6,6 +6,7 @@ number of rows per user that the calendar limits, however much the user trades.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -22,6 +23,8 @@ SPANS = schema_of(userId=TEXT, start_time=LONG, end_time=LONG, num_bets=LONG)
 
 # The events that a task holds before it reduces them to spans.
 HELD_EVENTS = 1 << 19
+# The events up to which splits are merged into one task, whose partial results should still fit in memory.
+TASK_EVENTS = 1 << 24
 
 
 def bet_spans(bets: DataFrame, max_gap_ms: int) -> DataFrame:
@@ -34,6 +37,17 @@ def bet_spans(bets: DataFrame, max_gap_ms: int) -> DataFrame:
     )
 
 
+def in_long_tasks(events: DataFrame, task_events: int = TASK_EVENTS) -> DataFrame:
+    """The same ``events``, unshuffled, in one task per core, or in several where that would exceed ``task_events``.
+
+    Every task of an aggregate passes on each id that it meets. The more users and markets share a stretch of time,
+    the less often they repeat within one split, so with a task per split the shuffle grows faster than the events.
+    The events are counted first, so they should be a stored table.
+    """
+    cores = events.sparkSession.sparkContext.defaultParallelism
+    return events.coalesce(cores * max(math.ceil(events.count() / (cores * task_events)), 1))
+
+
 def partial_spans(events: DataFrame, held_events: int = HELD_EVENTS) -> DataFrame:
     """Reduce events that differ only in ``createdTime`` to their ``start_time``, ``end_time`` and ``num_events``.
 
