@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from oddsloom.functions.expressions import named
 from oddsloom.functions.markets import IS_DATED_BET
 from oddsloom.functions.times import days, period_no, whole_days
-from oddsloom.operators.joins import lookup, sifted
+from oddsloom.operators.joins import lookup, marked, sifted
 from oddsloom.operators.running import EARLIER_ROWS, over
 from oddsloom.operators.spans import in_long_tasks, partial_spans
 from oddsloom.sources.scratch import materialize
@@ -53,7 +53,8 @@ def user_anchors(bets: DataFrame, contracts: DataFrame, study: Study = DEFAULT_S
 def weighted_bets(bets: DataFrame, contracts: DataFrame) -> DataFrame:
     """Each dated bet's user, time and ``weight``: the rows that its market has in ``contracts``, 0 if unknown.
 
-    Only bets that may name an absent or repeated market are joined.
+    One sieve finds the bets that may name an absent or repeated market. A second holds the known markets that pass
+    the first, so a bet that passes only the first surely names an absent one. Only those that pass both are joined.
     """
     bets = in_long_tasks(bets)
     irregular = materialize(
@@ -64,9 +65,13 @@ def weighted_bets(bets: DataFrame, contracts: DataFrame) -> DataFrame:
         .where("contractId IS NOT NULL AND copies != 1")
     )
     dated = bets.where(IS_DATED_BET).select("userId", "contractId", "createdTime")
+    known = sifted(contracts.selectExpr("id AS contractId"), irregular, "contractId")
+    dated = marked(dated, irregular, "contractId", flag="maybe_irregular")
+    dated = marked(dated, known, "contractId", flag="maybe_known")
+    unsure = "(maybe_irregular AND maybe_known)"
     return (
-        lookup(sifted(dated, irregular, "contractId"), irregular, "contractId", how="left")
-        .unionByName(sifted(dated, irregular, "contractId", how="left_anti"), allowMissingColumns=True)
+        lookup(dated.where(unsure), irregular, "contractId", how="left")
+        .unionByName(dated.where(f"NOT {unsure}").select("*", *named(copies="IF(maybe_irregular, 0L, 1L)")))
         .select("userId", "createdTime", *named(weight="IF(contractId IS NULL, 0L, coalesce(copies, 1L))"))
     )
 

@@ -94,3 +94,8 @@ def sifted(facts: DataFrame, wanted: DataFrame, *keys: str, how: str = "left_sem
     bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12))
     words = wanted.groupBy(*named(_sieve_word=word)).agg(*named(_sieve_bits=f"bit_or({bits})"))
     return facts.join(F.broadcast(words), F.expr(f"{word} = _sieve_word AND (({bits}) & ~_sieve_bits) = 0"), how)
+
+
+def marked(facts: DataFrame, wanted: DataFrame, *keys: str, flag: str) -> DataFrame:
+    """All ``facts``, with a column ``flag`` that is true for those that :func:`sifted` lets through."""
+    return sifted(facts, wanted, *keys, how="left").select(*facts.columns, *named({flag: "_sieve_word IS NOT NULL"}))

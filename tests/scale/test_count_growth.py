@@ -1,10 +1,14 @@
 from __future__ import annotations
 
+import pytest
+
+from oddsloom.churn.cohort import weighted_bets
 from oddsloom.functions.expressions import named
-from oddsloom.operators import spans
+from oddsloom.operators import joins, spans
 from oddsloom.plans.catalog import JOBS
+from oddsloom.sources.scratch import materialize
 from oddsloom.sources.tables import Tables
-from tests.support import DAY, NOW, frame, market, settings, shuffled_bytes
+from tests.support import DAY, NOW, assert_rows, bet, frame, market, settings, shuffled_bytes
 
 ONE_FILE_PER_SPLIT = {"spark.sql.files.maxPartitionBytes": "4m", "spark.sql.files.openCostInBytes": "4m"}
 
@@ -46,3 +50,19 @@ def test_long_tasks_keep_every_event_and_multiply_beyond_their_size(spark):
         assert merged.rdd.getNumPartitions() == tasks_per_core * cores
         assert sorted(merged.collect()) == events.collect()
     assert spans.in_long_tasks(events.where("id < 0")).isEmpty()
+
+
+def test_bets_on_absent_markets_are_not_shuffled(spark, busy, all_bets):
+    with shuffled_bytes(spark) as moved:
+        weighted = materialize(weighted_bets(busy.bets, busy.contracts.where("id > '8'")))
+    assert weighted.where("weight = 0").count() == busy.bets.where("contractId <= '8'").count() > 0
+    assert moved() < all_bets / 50
+
+
+@pytest.mark.parametrize("sieve_words", [1, 8, joins.SIEVE_WORDS])
+def test_weights_are_exact_however_full_the_sieves_are(spark, monkeypatch, sieve_words):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", sieve_words)
+    bets = [bet(market=str(n), time=n) for n in range(600)] + [bet(market=None, time=600)]
+    contracts = [market(str(n)) for n in range(600) for _ in range(n % 3)] + [market(None)]
+    weighted = weighted_bets(frame(spark, "bets", bets), frame(spark, "contracts", contracts))
+    assert_rows(weighted, [("u", n, n % 3) for n in range(601)])
