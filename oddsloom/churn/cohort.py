@@ -89,8 +89,12 @@ def anchored_spans(events: DataFrame, study: Study = DEFAULT_STUDY, is_bet: str
     in_cohort = study.in_cohort(study.days_since("first_time"), study.days_since("_last_time"))
     return (
         partial_spans(periods)
+        .selectExpr("* EXCEPT (end_time)", "end_time - start_time AS _length")
         # Ids are most of a span's bytes, and compress in the shuffle only where they repeat close together.
         .sortWithinPartitions("userId", "start_time")
+        # Left to the windows, the shuffle would also carry their arguments.
+        .repartition("userId")
+        .selectExpr("* EXCEPT (_length)", "start_time + _length AS end_time")
         .select("*", *named(_opens=opens))
         .select(
             "*",

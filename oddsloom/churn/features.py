@@ -137,6 +137,8 @@ def bundled_events(history: History, study: Study = DEFAULT_STUDY) -> DataFrame:
     is_cut = " OR ".join(f"(min(start_time) < {start} AND max(end_time) >= {start})" for start in starts)
     bundles = materialize(
         anchored_spans(events, study, is_bet=f"kind = {_BET}")
+        # Worked out again, so that it is not shuffled.
+        .selectExpr("* EXCEPT (day)", f"{whole_days('start_time')} AS day")
         .where(f"weight > 0 AND day >= {first_day}")
         .groupBy(*USER_COLUMNS, "kind", "day")
         .agg(

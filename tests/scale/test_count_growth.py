@@ -22,8 +22,9 @@ def _daily_visitors(spark, folder, users: int, files_per_core: int) -> str:
     """Made-up tables in order of time: each user bets once a day on a market of their own, for 8 days per core."""
     cores, tables = spark.sparkContext.defaultParallelism, Tables(spark, str(folder))
     bets = spark.range(0, users * 8 * cores, numPartitions=files_per_core * cores).select(
-        *named(userId=f"md5(string(id % {users}))", contractId=f"md5(string(id % {users}))", amount="1D"),
-        *named(outcome="'YES'", shares="2D", createdTime=f"{NOW - DAY} - id DIV {users} * {DAY}L"),
+        *named(userId=f"md5(string(id % {users}))", contractId=f"md5(string(id % {users}))"),
+        *named(amount="1D", outcome="'YES'", shares="2D"),
+        *named(createdTime=f"{NOW - DAY} - id DIV {users} * {DAY}L + pmod(hash(id), {DAY})"),
     )
     comments = frame(spark, "market_comments", [])
     for kind, rows in {"bets": bets, "contracts": _markets(spark, users), "comments": comments}.items():
@@ -66,3 +67,11 @@ def test_weights_are_exact_however_full_the_sieves_are(spark, monkeypatch, sieve
     contracts = [market(str(n)) for n in range(600) for _ in range(n % 3)] + [market(None)]
     weighted = weighted_bets(frame(spark, "bets", bets), frame(spark, "contracts", contracts))
     assert_rows(weighted, [("u", n, n % 3) for n in range(601)])
+
+
+def test_a_day_of_a_user_costs_less_than_twice_a_bare_id_and_time(spark, tmp_path):
+    data_dir = _daily_visitors(spark, tmp_path, 1000, 1)
+    visits = Tables(spark, data_dir).bets.select("userId", "createdTime")
+    with settings(spark, ONE_FILE_PER_SPLIT), shuffled_bytes(spark) as bare:
+        materialize(visits.sortWithinPartitions(*visits.columns).repartition("userId"))
+    assert _shuffled_by(spark, "outlier_report", data_dir) < 2 * bare()
