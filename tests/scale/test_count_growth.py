@@ -77,7 +77,7 @@ def test_a_day_of_a_user_costs_less_than_twice_a_bare_id_and_time(spark, tmp_pat
     assert _shuffled_by(spark, "outlier_report", data_dir) < 2 * bare()
 
 
-@pytest.mark.parametrize("name", ["recency_curve"])
+@pytest.mark.parametrize("name", ["recency_curve", "ols_coefficients"])
 def test_the_shuffle_grows_no_faster_than_the_users_of_the_same_days(spark, tmp_path, name):
     small, large = (_daily_visitors(spark, tmp_path / str(times), 500 * times, times) for times in (1, 8))
     assert _shuffled_by(spark, name, large) <= 8 * _shuffled_by(spark, name, small)
